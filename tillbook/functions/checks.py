@@ -16,7 +16,7 @@ def rate_failure(rate: str) -> str:
 
 def typed_amount_failure(op: str, amount: str) -> str:
     """The failure of a command's amount field, which holds a rate when ``op`` records one."""
-    return f"IF({op} = 'record_rate', {rate_failure(amount)}, {amount_failure(amount)})"
+    return when(f"NOT {is_positive(amount)}", f"IF({op} = 'record_rate', 'BAD_RATE', 'BAD_AMOUNT')")
 
 
 def days_failure(days: str) -> str:

@@ -10,9 +10,8 @@ RATE_COLUMNS = {code: f"{code.lower()}_rate" for code in FOREIGN_CODES}
 
 # These spellings are nearly all of the input, so they are looked up before any cleaning is tried.
 _PLAIN_CODES = {spelling: code for code in CODES for spelling in (code, code.lower())}
-_PLAIN_SELECTIONS = {
-    spelling: code for number, code in enumerate(CODES, 1) for spelling in (f"{number}", code, code.lower(), f"[{number}]")
-}
+_MENU_NUMBERS = {spelling: code for number, code in enumerate(CODES, 1) for spelling in (f"{number}", f"[{number}]")}
+_PLAIN_SELECTIONS = _MENU_NUMBERS | _PLAIN_CODES
 
 
 def normalise_code(text: str) -> str:
@@ -32,14 +31,15 @@ def code_failure(text: str, code: str) -> str:
 
 def clean_selection(text: str) -> str:
     """A typed currency choice without outer white space, control characters and brackets."""
-    return rf"translate({trim(text)}, '\t\r\n[]', '')"
+    return _without_brackets(trim(text))
 
 
 def selected_code(text: str) -> str:
     """The code that a typed choice picks, by the whole part of a menu number or by name, or null."""
-    cleaned = clean_selection(text)
-    by_number = f"get(array(NULL, {literals(CODES)}), try_cast({parse_number(cleaned)} AS int))"
-    return f"coalesce({_spelled(text, _PLAIN_SELECTIONS)}, {by_number}, {_spelled(normalise_code(cleaned), _PLAIN_CODES)})"
+    bare = _without_brackets(text)
+    by_number = f"get(array(NULL, {literals(CODES)}), try_cast({parse_number(bare)} AS int))"
+    by_name = _spelled(normalise_code(bare), _PLAIN_CODES)
+    return f"coalesce({_spelled(text, _PLAIN_SELECTIONS)}, {by_number}, {by_name})"
 
 
 def selection_failure(text: str, code: str) -> str:
@@ -72,6 +72,10 @@ def convert(amount: str, src_rate: str, dst_rate: str) -> str:
     return f"({amount} * ({src_rate} / {dst_rate}))"
 
 
+def _without_brackets(text: str) -> str:
+    return rf"translate({text}, '\t\r\n[]', '')"
+
+
 def _spelled(text: str, spellings: dict[str, str]) -> str:
     entries = literals(value for entry in spellings.items() for value in entry)
     return f"try_element_at(map({entries}), {text})"

@@ -22,13 +22,13 @@ def walk(rows: DataFrame, order: Ordering, step: str, n_states: int) -> DataFram
     blocks = order.pack(rows).selectExpr(*order.block, "sort_array(_rows) AS items")
     entry = "0"
     if order.levels:
-        split = blocks if order.split_blocks is None else order.join_blocks(blocks, order.split_blocks, "left_semi")
         exits = f"transform(sequence(0, {n_states - 1}), entry -> aggregate(items, entry, (state, item) -> {step}))"
-        entered = walk(split.selectExpr(*order.block, f"{exits} AS exits"), order.of_blocks, "item.exits[state]", n_states)
+        tables = order.only_split(blocks).selectExpr(*order.block, f"{exits} AS exits")
+        entered = walk(tables, order.of_blocks, "item.exits[state]", n_states)
         blocks = order.join_blocks(blocks, entered.selectExpr(*order.block, "state AS _entry"))
         entry = "coalesce(_entry, 0)"
     run = f"""aggregate(slice(items, first, {_RUN}), slice(trail, -1, 1), (run, item) ->
-        concat(run, transform(slice(run, -1, 1), state -> {step})))"""
+        array_append(run, transform(array(element_at(run, -1)), state -> {step})[0]))"""
     trail = f"""aggregate(sequence(1, size(items), {_RUN}), array({entry}), (trail, first) ->
         concat(trail, slice({run}, 2, {_RUN})))"""
     return (

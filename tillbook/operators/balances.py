@@ -14,6 +14,7 @@ to leg, each stored before the next begins, so a lost executor costs one leg.
 
 import sys
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -28,7 +29,7 @@ from tillbook.sources.workspace import new_folder
 
 BLOCKS_PER_LEG = 1024
 
-_FOLD_INPUTS = ["_starts", "opening", "growth", "movement"]
+_FOLD_INPUTS = ["opening", "growth", "movement"]
 
 # The fold travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,9 +49,10 @@ def carry_balances(rows: DataFrame, order: Ordering) -> DataFrame:
     if order.levels:
         rows = order.join_blocks(rows, _block_openings(rows, order))
         rows = rows.withColumns(columns(opening="IF(period = _relayed.period, _relayed.carried, opening)")).drop("_relayed")
-    marked = rows.selectExpr("*", f"NOT (period <=> lag(period) OVER ({order.window()})) AS _starts")
-    ordered = marked.sortWithinPartitions(*order.block, *order.by).drop("period", *order.levels)
-    return ordered.mapInArrow(_fold_rows, _folded_schema(ordered, "carried"))
+    # Spark drops the shuffle and the sort where the rows already lie this way.
+    ordered = rows.repartition(*order.block).sortWithinPartitions(*order.block, *order.by)
+    fold = partial(_fold_rows, [*order.block, "period"])
+    return ordered.mapInArrow(fold, _folded_schema(ordered, "carried")).drop("period", *order.levels)
 
 
 def _block_openings(rows: DataFrame, order: Ordering) -> DataFrame:
@@ -58,7 +60,7 @@ def _block_openings(rows: DataFrame, order: Ordering) -> DataFrame:
     periods = order.within("period")
     step = when("growth != 1 OR movement != 0", f"struct({', '.join(order.by)}, growth, movement)")
     pieces = (
-        order.join_blocks(rows, order.split_blocks, "left_semi")
+        order.only_split(rows)
         .groupBy(*periods.block)
         .agg(*named(opening="first(opening)", steps=f"sort_array(collect_list({step}))"))
         .selectExpr(*periods.block, "opening", "steps.growth", "steps.movement")
@@ -73,7 +75,7 @@ def _block_openings(rows: DataFrame, order: Ordering) -> DataFrame:
 def _relay(pieces: DataFrame, periods: Ordering) -> DataFrame:
     """Run each period's pieces in order, giving each the balance ``carried`` in and the one ``closing`` it."""
     place = f"row_number() OVER (PARTITION BY {', '.join(periods.key)} ORDER BY {', '.join(periods.levels)})"
-    ordered = pieces.selectExpr("*", f"{place} AS _place", f"{place} = 1 AS _starts").sortWithinPartitions(*periods.block)
+    ordered = pieces.selectExpr("*", f"{place} AS _place").sortWithinPartitions(*periods.block)
     return ordered.mapInArrow(_fold_pieces, _folded_schema(ordered, "carried", "closing"))
 
 
@@ -111,27 +113,30 @@ def _run(balance: float, growths: list[float], movements: list[float], before: l
     return balance
 
 
-def _fold_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    balance = 0.0
-    for batch in batches:
-        starts, openings, growths, movements = (np.asarray(batch[name]) for name in _FOLD_INPUTS)
-        growths, movements, before = growths.tolist(), movements.tolist(), []
-        for first, end in pairwise([0, *np.flatnonzero(starts).tolist(), len(starts)]):
-            if first < end and starts[first]:
-                balance = float(openings[first])
-            balance = _run(balance, growths[first:end], movements[first:end], before)
-        yield batch.drop_columns(_FOLD_INPUTS).append_column("carried", pa.array(before, pa.float64()))
+def _fold_rows(piece_columns: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold sorted rows, starting afresh wherever ``piece_columns`` change; a piece may span batches."""
+    balance, piece = 0.0, None
+    for batch in filter(len, batches):
+        pieces = np.column_stack([batch[name] for name in piece_columns])
+        changes = np.flatnonzero((pieces[1:] != pieces[:-1]).any(axis=1)) + 1
+        openings, growths, movements = (np.asarray(batch[name]).tolist() for name in _FOLD_INPUTS)
+        carried = []
+        for first, end in pairwise([0, *changes.tolist(), len(batch)]):
+            if first or not np.array_equal(pieces[0], piece):
+                balance = openings[first]
+            balance = _run(balance, growths[first:end], movements[first:end], carried)
+        piece = pieces[-1]
+        yield batch.drop_columns(_FOLD_INPUTS).append_column("carried", pa.array(carried))
 
 
 def _fold_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold sorted pieces, whose steps are packed in lists, starting afresh at each period's first."""
     balance = 0.0
-    for batch in batches:
-        starts, openings = (np.asarray(batch[name]).tolist() for name in ("_starts", "opening"))
-        growths, movements = (np.asarray(batch[name].values) for name in ("growth", "movement"))
+    for batch in filter(len, batches):
         carried, closing = [], []
-        for start, opening, (first, end) in zip(starts, openings, pairwise(np.asarray(batch["movement"].offsets).tolist())):
-            carried.append(opening if start else balance)
-            balance = _run(carried[-1], growths[first:end].tolist(), movements[first:end].tolist(), [])
+        for place, opening, *steps in zip(batch["_place"], *(batch[name] for name in _FOLD_INPUTS)):
+            carried.append(opening.as_py() if place.as_py() == 1 else balance)
+            balance = _run(carried[-1], *(np.asarray(packed.values).tolist() for packed in steps), [])
             closing.append(balance)
-        kept = batch.drop_columns(_FOLD_INPUTS).append_column("carried", pa.array(carried, pa.float64()))
-        yield kept.append_column("closing", pa.array(closing, pa.float64()))
+        kept = batch.drop_columns(_FOLD_INPUTS)
+        yield kept.append_column("carried", pa.array(carried)).append_column("closing", pa.array(closing))

@@ -26,13 +26,13 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the higher neighbours of every node to the lowest node around it."""
-    around = with_group_totals(edges.selectExpr(_BOTH_ENDS), "node", "neighbour", lowest=("min", "least(node, neighbour)"))
+    around = with_group_totals(edges.selectExpr(_BOTH_ENDS), ["node"], "neighbour", lowest=("min", "least(node, neighbour)"))
     return around.where("neighbour > node").selectExpr("neighbour AS node", "lowest AS root").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of them."""
-    around = with_group_totals(edges, "node", "root", lowest=("min", "root"))
+    around = with_group_totals(edges, ["node"], "root", lowest=("min", "root"))
     return around.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.functions.aggregates import first_set, last_set
 from tillbook.functions.sql import named, when
@@ -22,6 +23,9 @@ from tillbook.sources.workspace import checkpoint
 BLOCK_BITS = 15
 LEVEL_BITS = 17
 
+# A list of integer keys is broadcast only after a count has shown it to be no longer than this.
+MAX_BROADCAST_KEYS = 1_000_000
+
 # For each kind of measure: its window function, and how a block's own part joins that of the other blocks.
 _KINDS = {
     "nearest": ("last({}, true)", "coalesce({near}, {far})"),
@@ -101,14 +105,14 @@ class Ordering:
 
     ``levels`` names the block-number columns from coarse to fine, each with the bits of the position
     that it drops, or ``None`` if the rows bring it along. Without levels, each key is one block.
-    ``split_blocks`` lists the blocks of the keys that have several.
+    ``split_keys`` lists the keys that have several, if they are few enough to broadcast.
     """
 
     key: tuple[str, ...]
     by: tuple[str, ...]
     levels: dict[str, int | None] = field(default_factory=dict)
-    max_blocks: int | None = None
-    split_blocks: DataFrame | None = None
+    max_blocks: int = 1
+    split_keys: DataFrame | None = None
 
     @property
     def block(self) -> list[str]:
@@ -128,8 +132,8 @@ class Ordering:
     def renamed(self, **names: str) -> "Ordering":
         """The same order for rows whose key or position columns have other names."""
         key, by = (tuple(names.get(name, name) for name in old) for old in (self.key, self.by))
-        split_blocks = None if self.split_blocks is None else self.split_blocks.withColumnsRenamed(names)
-        return replace(self, key=key, by=by, split_blocks=split_blocks)
+        split_keys = None if self.split_keys is None else self.split_keys.withColumnsRenamed(names)
+        return replace(self, key=key, by=by, split_keys=split_keys)
 
     def window(self, backward: bool = False) -> str:
         """The specification of a window over one block."""
@@ -174,21 +178,32 @@ class Ordering:
         """Checkpoint costly ``rows`` if this ordering is going to read them more than once."""
         return checkpoint(rows) if self.levels else rows
 
-    def join_blocks(self, rows: DataFrame, per_block: DataFrame, how: str = "left") -> DataFrame:
-        """Join a table with at most one row per block, without sorting ``rows``."""
-        return rows.join(per_block.hint("shuffle_hash"), self.block, how)
+    def only_split(self, rows: DataFrame) -> DataFrame:
+        """Leave out the keys known to be a single block, which need nothing from any other."""
+        return rows if self.split_keys is None else rows.join(self.split_keys, self.split_keys.columns, "left_semi")
+
+    def only_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """The rows of the distinct, stored ``keys``: by broadcast if they are few, else block by block."""
+        if keys.count() <= MAX_BROADCAST_KEYS:
+            return rows.join(F.broadcast(keys), list(self.key), "left_semi")
+        return self.join_keys(rows, keys.selectExpr("*", "true AS _listed")).where("_listed").select(rows.columns)
+
+    def join_blocks(self, rows: DataFrame, per_block: DataFrame) -> DataFrame:
+        """Left-join a table with at most one row per block, without sorting ``rows``."""
+        return rows.join(per_block.hint("shuffle_hash"), self.block, "left")
 
-    def join_keys(self, rows: DataFrame, per_key: DataFrame, how: str = "left") -> DataFrame:
-        """Join a table with at most one row per key, copied to each block so that no key piles up."""
+    def join_keys(self, rows: DataFrame, per_key: DataFrame) -> DataFrame:
+        """Left-join a table with at most one row per key, copied to each block so that no key piles up."""
         rows = self.cut(rows)
         if self.levels:
             per_key = rows.selectExpr(*self.block).distinct().join(per_key, list(self.key))
-        return self.join_blocks(rows, per_key, how)
+        return self.join_blocks(rows, per_key)
 
     def _carries(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         order = f"struct({', '.join(self.by)})" if len(self.by) > 1 else self.by[0]
         far = {f"_{name}_far": measure for name, measure in measures.items()}
-        summaries = rows.groupBy(*self.block).agg(*named(**{name: m.over_block(order) for name, m in far.items()}))
+        totals = named(**{name: measure.over_block(order) for name, measure in far.items()})
+        summaries = self.only_split(rows).groupBy(*self.block).agg(*totals)
         carries = self.of_blocks.running(summaries, **{name: m.across_blocks(name) for name, m in far.items()})
         return carries.where(" OR ".join(f"{name} IS NOT NULL" for name in far))
 
@@ -196,20 +211,24 @@ class Ordering:
 def by_sequence(rows: DataFrame, key: Sequence[str], position: str) -> Ordering:
     """Order by an integer that is unique within its key, such as a line number.
 
-    A block is a fixed range of positions, which bounds its size without looking at the keys. One
-    scan of ``position`` finds how many levels of blocks its range calls for. The ordering also
-    serves for any subset of ``rows`` and for results derived from them row by row.
+    A block is a fixed range of positions, which bounds its size whatever the keys are. A scan of
+    ``position`` shows whether any key can outgrow a block; if so, a count of each key's blocks decides
+    on the levels. The ordering also serves for subsets of ``rows`` and for what is derived from them.
     """
+    whole_keys = Ordering(tuple(key), (position,))
     lowest, highest = rows.selectExpr(f"min({position})", f"max({position})").first()
     span = (highest or 0) - (lowest or 0)
-    shifts = [shift for shift in range(BLOCK_BITS, 64, LEVEL_BITS) if span >> shift]
-    levels = {f"_block{shift}": shift for shift in reversed(shifts)}
-    order = Ordering(tuple(key), (position,), levels, max_blocks=(span >> BLOCK_BITS) + 2)
-    if not levels or not key:
-        return order
-    blocks = order.cut(rows).selectExpr(*order.block).distinct()
-    split_keys = blocks.groupBy(*key).count().where("count > 1")
-    return replace(order, split_blocks=blocks.join(split_keys, list(key), "left_semi"))
+    if span < 2**BLOCK_BITS:
+        return whole_keys
+    counts = rows.groupBy(*key).agg(*named(n_blocks=f"count(DISTINCT shiftright({position}, {BLOCK_BITS}))"))
+    split = checkpoint(counts.where("n_blocks > 1"))
+    n_split, max_blocks = split.selectExpr("count(*)", "max(n_blocks)").first()
+    if not n_split:
+        return whole_keys
+    top_bits = span.bit_length() if max_blocks > 2**LEVEL_BITS else BLOCK_BITS + 1
+    levels = {f"_block{bits}": bits for bits in reversed(range(BLOCK_BITS, top_bits, LEVEL_BITS))}
+    split_keys = F.broadcast(split.drop("n_blocks")) if key and n_split <= MAX_BROADCAST_KEYS else None
+    return replace(whole_keys, levels=levels, max_blocks=max_blocks, split_keys=split_keys)
 
 
 def by_range(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> tuple[DataFrame, Ordering]:

@@ -27,16 +27,17 @@ def expand(rows: DataFrame, name: str, first: str, last: str, sort_by: Sequence[
     return chunks.selectExpr(*rows.columns, f"explode(sequence(_first, least(_first + {CHUNK_SIZE - 1}, _last))) AS {name}")
 
 
-def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: tuple[str, str]) -> DataFrame:
+def with_group_totals(rows: DataFrame, key: Sequence[str], spread_by: str, **totals: tuple[str, str]) -> DataFrame:
     """Give each row aggregates over its whole non-null ``key``, like an unordered window but salted.
 
     A total is a pair of 'sum', 'min' or 'max' and the expression to aggregate. ``spread_by`` is a
     column that varies within a large group.
     """
     salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {_partitions(rows)}) AS _salt")
-    parts = salted.groupBy(key, "_salt").agg(*named(**{name: f"{how}({value})" for name, (how, value) in totals.items()}))
-    whole = [f"{how}({name}) OVER (PARTITION BY {key}) AS {name}" for name, (how, _) in totals.items()]
-    return salted.join(parts.selectExpr(key, "_salt", *whole), [key, "_salt"]).drop("_salt")
+    partial = named(**{name: f"{how}({value})" for name, (how, value) in totals.items()})
+    whole = [f"{how}({name}) OVER (PARTITION BY {', '.join(key)}) AS {name}" for name, (how, _) in totals.items()]
+    parts = salted.groupBy(*key, "_salt").agg(*partial).selectExpr(*key, "_salt", *whole)
+    return salted.join(parts, [*key, "_salt"]).drop("_salt")
 
 
 def _partitions(rows: DataFrame) -> int:

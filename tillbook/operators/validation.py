@@ -51,22 +51,24 @@ def check_commands(commands: DataFrame) -> DataFrame:
             {when("op = 'exchange'", selection_failure("currency2_raw", "code2"))},
             {checks.typed_amount_failure("op", "amount")})
     END"""
-    return (
-        commands.withColumns(fields)
-        .withColumns(columns(reason=reason, amount=when(f"NOT {skips_amount}", "amount")))
-        .withColumns(columns(**{name: when("reason IS NULL", name) for name in TYPED_FIELDS}))
-    )
+    accepted = {name: when("reason IS NULL", name) for name in TYPED_FIELDS}
+    accepted["amount"] = when(f"reason IS NULL AND NOT {skips_amount}", "amount")
+    return _with_reason(commands.withColumns(fields), reason).withColumns(columns(**accepted))
 
 
 def check_conversions(conversions: DataFrame) -> DataFrame:
     """Make ``src`` and ``dst`` canonical, keep their text as ``src_raw`` and ``dst_raw``, and add ``bad_field``."""
     codes = columns(src_raw="src", dst_raw="dst", src=canonical_code("src"), dst=canonical_code("dst"))
-    bad_amount = checks.amount_failure("amount")
-    verdict = columns(
-        reason=f"coalesce({bad_amount}, {code_failure('src_raw', 'src')}, {code_failure('dst_raw', 'dst')})",
-        bad_field=f"CASE WHEN {bad_amount} IS NOT NULL THEN 'amount' WHEN src IS NULL THEN 'src' WHEN dst IS NULL THEN 'dst' END",
-    )
-    return conversions.withColumns(codes).withColumns(verdict)
+    reason = f"""coalesce(
+        {checks.amount_failure("amount")},
+        {code_failure("src_raw", "src")},
+        {code_failure("dst_raw", "dst")})"""
+    bad_field = """CASE
+        WHEN reason = 'BAD_AMOUNT' THEN 'amount'
+        WHEN src IS NULL THEN 'src'
+        WHEN dst IS NULL THEN 'dst'
+    END"""
+    return _with_reason(conversions.withColumns(codes), reason).selectExpr("*", f"{bad_field} AS bad_field")
 
 
 def check_quotes(quotes: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ def check_quotes(quotes: DataFrame) -> DataFrame:
         {code_failure("code_raw", "code")},
         {when("code = 'PHP'", "'PHP_FIXED'")},
         {checks.rate_failure("rate")})"""
-    return quotes.withColumns(columns(code_raw="code", code=canonical_code("code"))).withColumns(columns(reason=reason))
+    return _with_reason(quotes.withColumns(columns(code_raw="code", code=canonical_code("code"))), reason)
 
 
 def check_accounts(accounts: DataFrame) -> DataFrame:
@@ -89,3 +91,12 @@ def check_accounts(accounts: DataFrame) -> DataFrame:
         {checks.annual_rate_failure("annual_rate")})"""
     named = accounts.withColumns(columns(name_raw="holder_name", holder_name=clean_name("holder_name")))
     return named.withColumns(columns(reason=reason, name_reason=checks.name_failure("holder_name")))
+
+
+def _with_reason(rows: DataFrame, reason: str) -> DataFrame:
+    """Add ``reason`` through a one-row generator, which filters are not pushed past.
+
+    From a plain projection, all of the parsing would be copied into every filter on the reason, and
+    the generated method would grow too large for the JVM to compile.
+    """
+    return rows.selectExpr("*", f"explode_outer(array({reason})) AS reason")

@@ -116,7 +116,7 @@ def linked_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     per session rather than one per pair.
     """
     names = COMMANDS.read(spark, data_dir).where(is_op("register")).selectExpr("session_id", f"{clean_name('name_raw')} AS name")
-    names = checkpoint(with_group_totals(names.dropna().distinct(), "name", "session_id", root=("min", "session_id")))
+    names = checkpoint(with_group_totals(names.dropna().distinct(), ["name"], "session_id", root=("min", "session_id")))
     roots = lowest_connected(names.where("root < session_id").selectExpr("session_id AS node", "root"))
     members = (
         names.groupBy("session_id")
@@ -124,5 +124,5 @@ def linked_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(roots.toDF("session_id", "root"), "session_id", "left")
         .selectExpr("session_id", "n_names_first", "coalesce(root, session_id) AS group_id")
     )
-    groups = with_group_totals(members, "group_id", "session_id", n_sessions=("sum", "1"), n_names=("sum", "n_names_first"))
+    groups = with_group_totals(members, ["group_id"], "session_id", n_sessions=("sum", "1"), n_names=("sum", "n_names_first"))
     return groups.select("session_id", "group_id", "n_sessions", "n_names")

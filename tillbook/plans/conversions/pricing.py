@@ -14,13 +14,13 @@ from tillbook.sources.workspace import checkpoint
 def convert_amounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert every request at the posted rate card. Publishes 'converted' and 'quarantine'."""
     priced = price_at_card(check_conversions(CONVERSIONS.read(spark, data_dir)), RATE_CARD.read(spark, data_dir))
-    stored = publish_checked(priced, out_dir, "converted", PRICED_REQUEST_COLUMNS, BAD_REQUEST_COLUMNS, CONVERSIONS)
+    stored = publish_checked(priced, out_dir, "converted", PRICED_REQUEST_COLUMNS, BAD_REQUEST_COLUMNS, drop_repeats=True)
     return stored.selectExpr("conversion_id", "src", "dst", "converted", "reason")
 
 
 def convert_at_quote_time(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Price every request at the bank rates in force when it was made. Publishes 'priced' and 'quarantine'."""
-    requests = CONVERSIONS.distinct(check_conversions(CONVERSIONS.read(spark, data_dir)))
+    requests = check_conversions(CONVERSIONS.read(spark, data_dir).distinct())
     priced = checkpoint(price_at_quotes(requests, good_quotes(RATE_QUOTES.read(spark, data_dir))))
     stored = publish_checked(priced, out_dir, "priced", PRICED_REQUEST_COLUMNS, BAD_REQUEST_COLUMNS)
     return stored.selectExpr("conversion_id", "src", "dst", "src_rate", "dst_rate", "converted", "amount_php", "reason")

@@ -1,3 +1,4 @@
-SELECT account_key, if(isfinite(balance_php), printf('%.2f', balance_php), 'NA') AS balance_text,
+WITH figures AS (SELECT *, balance_php AS figure FROM accounts)
+SELECT account_key, shown AS balance_text,
     if(isfinite(annual_rate * 100), printf('%.0f', annual_rate * 100), 'NA') || '%' AS rate_text
-FROM accounts
+FROM {money_texts}

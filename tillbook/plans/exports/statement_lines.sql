@@ -1,7 +1,12 @@
 WITH accepted AS (
-    SELECT *, CASE op WHEN 'exchange' THEN converted WHEN 'record_rate' THEN amount ELSE balance_after END AS figure,
-        if(isfinite(figure), printf('%.2f', figure), 'NA') AS shown
-    FROM {full_ledger} WHERE reason IS NULL
+    WITH figures AS (
+        SELECT *, CASE op WHEN 'exchange' THEN converted WHEN 'record_rate' THEN amount ELSE balance_after END AS figure
+        FROM {full_ledger} WHERE reason IS NULL
+    )
+    FROM {money_texts}
+), cells AS (
+    WITH figures AS (SELECT *, unnest([1, 2]) AS cell, unnest([interest, balance]) AS figure FROM {interest_on_balance})
+    FROM {money_texts}
 )
 SELECT session_id, seq, 1::BIGINT AS line_no,
     CASE WHEN op = 'register' THEN 'Registered: ' || holder_name
@@ -14,7 +19,5 @@ FROM accepted
 UNION ALL
 SELECT session_id, seq, 2, 'Day | Interest | Balance |' FROM accepted WHERE op = 'show_interest'
 UNION ALL
-SELECT session_id, seq, day + 2,
-    day || ' | ' || if(isfinite(interest), printf('%.2f', interest), 'NA')
-        || ' | ' || if(isfinite(balance), printf('%.2f', balance), 'NA') || ' |'
-FROM {interest_on_balance}
+SELECT session_id, seq, day + 2, day || ' | ' || string_agg(shown, ' | ' ORDER BY cell) || ' |'
+FROM cells GROUP BY session_id, seq, day

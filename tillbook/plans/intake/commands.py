@@ -1,5 +1,7 @@
 """Checks of typed commands: field by field, as a whole, and as a delivery."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.domain import AMOUNT_OPS
@@ -23,7 +25,7 @@ BAD_COMMAND_COLUMNS = [*COMMAND_KEY, "op", *RAW_FIELDS, "entered_at", "received_
 def resolve_currency_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every typed currency choice, a menu number or a code, into a code or the reason why not."""
     fields = (
-        COMMANDS.distinct(COMMANDS.read(spark, data_dir).where(is_op(*AMOUNT_OPS)))
+        _typed(spark, data_dir, AMOUNT_OPS, "currency_raw", "currency2_raw")
         .unpivot([*COMMAND_KEY, "op"], ["currency_raw", "currency2_raw"], "field_name", "text")
         .where("field_name = 'currency_raw' OR op = 'exchange'")
     )
@@ -33,7 +35,7 @@ def resolve_currency_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every typed amount or rate as a number and check that it is finite and positive."""
-    typed = COMMANDS.distinct(COMMANDS.read(spark, data_dir).where(is_op(*AMOUNT_OPS)))
+    typed = _typed(spark, data_dir, AMOUNT_OPS, "amount_raw")
     reason = f"coalesce({unreadable('amount_raw', 'amount', 'NOT_A_NUMBER')}, {checks.typed_amount_failure('op', 'amount')})"
     parsed = typed.selectExpr("*", f"{parse_number('amount_raw')} AS amount")
     return parsed.selectExpr(*COMMAND_KEY, "amount", f"{reason} AS reason")
@@ -41,7 +43,7 @@ def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every typed day count as a plain integer and check that it is at least 1."""
-    typed = COMMANDS.distinct(COMMANDS.read(spark, data_dir).where(is_op("show_interest")))
+    typed = _typed(spark, data_dir, ["show_interest"], "days_raw")
     reason = f"coalesce({unreadable('days_raw', 'n_days', 'NOT_AN_INTEGER')}, {checks.days_failure('n_days')})"
     parsed = typed.selectExpr("*", f"{parse_integer('days_raw')} AS n_days")
     return parsed.selectExpr(*COMMAND_KEY, "n_days", f"{reason} AS reason")
@@ -49,7 +51,7 @@ def parse_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim the name typed for every registration and refuse the blank ones."""
-    typed = COMMANDS.distinct(COMMANDS.read(spark, data_dir).where(is_op("register")))
+    typed = _typed(spark, data_dir, ["register"], "name_raw")
     cleaned = typed.selectExpr(*COMMAND_KEY, f"{clean_name('name_raw')} AS holder_name")
     return cleaned.selectExpr("*", f"{checks.name_failure('holder_name')} AS reason")
 
@@ -60,7 +62,7 @@ def validate_commands(spark: SparkSession, data_dir: str, out_dir: str | None =
     Publishes the good ones as 'commands' and the rest, with their raw text, as 'quarantine'.
     """
     checked = check_commands(COMMANDS.read(spark, data_dir))
-    stored = publish_checked(checked, out_dir, "commands", GOOD_COMMAND_COLUMNS, BAD_COMMAND_COLUMNS, COMMANDS)
+    stored = publish_checked(checked, out_dir, "commands", GOOD_COMMAND_COLUMNS, BAD_COMMAND_COLUMNS, drop_repeats=True)
     return stored.selectExpr(*COMMAND_KEY, "op", "reason", *TYPED_FIELDS)
 
 
@@ -81,3 +83,8 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             n_undated="count_if(is_undated)",
         )
     )
+
+
+def _typed(spark: SparkSession, data_dir: str, ops: Sequence[str], *fields: str) -> DataFrame:
+    """The raw ``fields`` of each distinct command with one of ``ops``."""
+    return COMMANDS.read(spark, data_dir).where(is_op(*ops)).selectExpr(*COMMAND_KEY, "op", *fields).distinct()

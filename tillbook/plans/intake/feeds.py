@@ -30,8 +30,8 @@ def validate_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the amount of every conversion request is finite and positive, whatever its currencies."""
-    requests = CONVERSIONS.read_distinct(spark, data_dir)
-    return requests.selectExpr("conversion_id", "amount", f"{checks.amount_failure('amount')} AS reason")
+    requests = CONVERSIONS.read(spark, data_dir).select("conversion_id", "amount").distinct()
+    return requests.selectExpr("*", f"{checks.amount_failure('amount')} AS reason")
 
 
 def validate_conversions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def validate_conversions(spark: SparkSession, data_dir: str, out_dir: str | None
     Publishes 'conversions' and 'quarantine'.
     """
     checked = check_conversions(CONVERSIONS.read(spark, data_dir))
-    stored = publish_checked(checked, out_dir, "conversions", _REQUEST, BAD_REQUEST_COLUMNS, CONVERSIONS)
+    stored = publish_checked(checked, out_dir, "conversions", _REQUEST, BAD_REQUEST_COLUMNS, drop_repeats=True)
     return stored.selectExpr("conversion_id", "src", "dst", "reason", "bad_field")
 
 
@@ -50,15 +50,16 @@ def validate_rates(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Publishes 'quotes' and 'quarantine'.
     """
     checked = check_quotes(RATE_QUOTES.read(spark, data_dir))
-    stored = publish_checked(checked, out_dir, "quotes", _QUOTE, BAD_QUOTE_COLUMNS, RATE_QUOTES)
+    stored = publish_checked(checked, out_dir, "quotes", _QUOTE, BAD_QUOTE_COLUMNS, drop_repeats=True)
     return stored.selectExpr("quote_id", "code", f"{when('reason IS NULL', 'rate')} AS rate", "reason")
 
 
 def _code_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    requested = CONVERSIONS.read_distinct(spark, data_dir).selectExpr(
-        "'conversions' AS feed", "conversion_id AS record_id", "stack(2, 'src', src, 'dst', dst) AS (field_name, raw_text)"
-    )
-    return requested.union(RATE_QUOTES.read_distinct(spark, data_dir).selectExpr("'rate_quotes'", "quote_id", "'code'", "code"))
+    requests = CONVERSIONS.read(spark, data_dir).selectExpr("conversion_id AS record_id", "src", "dst").distinct()
+    quotes = RATE_QUOTES.read(spark, data_dir).select("quote_id", "code").distinct()
+    requested = requests.unpivot("record_id", ["src", "dst"], "field_name", "raw_text")
+    quoted = quotes.selectExpr("'rate_quotes'", "quote_id", "'code'", "code")
+    return requested.selectExpr("'conversions' AS feed", "*").union(quoted)
 
 
 def _with_code(texts: DataFrame) -> DataFrame:

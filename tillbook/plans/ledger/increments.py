@@ -35,13 +35,13 @@ def ledger_increment(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     moved = states.with_rate_list(outcome.where("action IN ('inserted', 'updated')")).selectExpr(*SAVED_COLUMNS)
     first_seen = known.where("NOT is_stored").join(moved, "session_id", "left_anti").selectExpr(*SAVED_COLUMNS)
-    held_back = order.join_keys(COMMANDS.distinct(commands), unsound.select("session_id"), "left_semi")
+    held_back = order.only_keys(commands, unsound.select("session_id"))
     with output.new_run() as run:
         run.upsert("states", moved.union(first_seen), ["session_id"])
         run.write_all(
             ledger=ledger.selectExpr(*LEDGER_COLUMNS),
             quarantined_states=unsound.selectExpr(*SAVED_COLUMNS, "violations"),
-            quarantined_commands=held_back.selectExpr(*commands.columns),
+            quarantined_commands=held_back.distinct(),
         )
     return outcome.drop("annual_rate")
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from tillbook.operators.validation import failing, passing
 from tillbook.sources.outputs import OutputFolder
-from tillbook.sources.tables import Table
 
 
 def publish_checked(
@@ -15,17 +14,16 @@ def publish_checked(
     table: str,
     good_columns: Sequence[str],
     bad_columns: Sequence[str],
-    repeats_of: Table | None = None,
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """Store the passing rows as ``table`` and the failing ones as 'quarantine'; returns both together.
 
-    With ``repeats_of``, each side drops that table's repeated deliveries after the split, so every
-    row is shuffled once.
+    Repeated deliveries are dropped after the split, so that every row is shuffled once.
     """
     good = passing(checked).selectExpr(*good_columns)
     bad = failing(checked).selectExpr(*bad_columns, "reason")
-    if repeats_of:
-        good, bad = repeats_of.distinct(good), repeats_of.distinct(bad)
+    if drop_repeats:
+        good, bad = good.distinct(), bad.distinct()
     with OutputFolder(checked.sparkSession, out_dir).new_run() as run:
         stored = run.write_all(**{table: good}, quarantine=bad)
     return stored[table].unionByName(stored["quarantine"], allowMissingColumns=True)

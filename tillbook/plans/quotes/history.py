@@ -19,7 +19,7 @@ def rate_card_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Publishes 'card', in which a stored rate gives way to a later quote only, and 'quarantine'.
     """
     quotes = RATE_QUOTES.read(spark, data_dir)
-    winners = bank_rates.greatest_quotes(RATE_QUOTES.distinct(bank_rates.good_quotes(quotes)), n_quotes="count(*)")
+    winners = bank_rates.greatest_quotes(bank_rates.good_quotes(quotes).distinct(), n_quotes="count(*)")
     posted = bank_rates.card_rates(RATE_CARD.read(spark, data_dir)).withColumnRenamed("rate", "old_rate")
     merged = checkpoint(
         posted.join(winners, "code", "left").selectExpr(
@@ -37,7 +37,7 @@ def rate_card_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
     with output.new_run() as run:
         run.write_all(
             card=card if stored is None else bank_rates.greatest_quotes(card.unionByName(stored)),
-            quarantine=RATE_QUOTES.distinct(failing(check_quotes(quotes)).selectExpr(*BAD_QUOTE_COLUMNS, "reason")),
+            quarantine=failing(check_quotes(quotes)).selectExpr(*BAD_QUOTE_COLUMNS, "reason").distinct(),
         )
     return merged
 

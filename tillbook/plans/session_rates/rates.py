@@ -40,7 +40,7 @@ def record_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     with output.new_run() as run:
         run.upsert("rates", changes, _RATE_KEY)
         failed = failing(_rate_entries(commands)).selectExpr(*COMMAND_KEY, "currency_raw", "amount_raw", "reason")
-        run.write("quarantine", COMMANDS.distinct(failed))
+        run.write("quarantine", failed.distinct())
     return rates
 
 

@@ -23,10 +23,6 @@ class Table:
         """All rows as they were delivered, repeats included."""
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
-    def read_distinct(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Each row once."""
-        return self.distinct(self.read(spark, data_dir))
-
     def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, oldest first."""
         reader = spark.readStream.schema(self.schema)
@@ -35,9 +31,9 @@ class Table:
         # The file source takes a single file only when it is named through a glob.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
-    def distinct(self, rows: DataFrame) -> DataFrame:
-        """Drop repeated deliveries from ``rows``, which come from this table."""
-        return rows.dropDuplicates(list(self.key))
+    def first_deliveries(self, stream: DataFrame) -> DataFrame:
+        """Drop repeated deliveries from a stream of this table; only the keys go into the state store."""
+        return stream.dropDuplicates(list(self.key))
 
 
 COMMANDS = Table(

@@ -18,7 +18,7 @@ def stream_command_intake(spark: SparkSession, data_dir: str, out_dir: str | Non
     seen stay in Spark's state store without a watermark.
     """
     deliveries = COMMANDS.read_stream(spark, data_dir, pace.files_per_batch)
-    first_seen = check_commands(COMMANDS.distinct(deliveries)).selectExpr("*", "true AS is_command")
+    first_seen = check_commands(COMMANDS.first_deliveries(deliveries)).selectExpr("*", "true AS is_command")
     ticks = deliveries.selectExpr("received_at", "false AS is_command")
     counts = {
         "n_good": "count_if(is_command AND reason IS NULL)",

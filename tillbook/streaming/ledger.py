@@ -43,7 +43,7 @@ def stream_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None
         )
         run.upsert("states", states.closing_states(outcomes.where("NOT (reason <=> 'LATE_COMMAND')")), ["session_id"])
 
-    run_stream(COMMANDS.distinct(COMMANDS.read_stream(spark, data_dir, pace.files_per_batch)), output, publish, pace)
+    run_stream(COMMANDS.first_deliveries(COMMANDS.read_stream(spark, data_dir, pace.files_per_batch)), output, publish, pace)
     return output.appended("ledger")
 
 
@@ -68,7 +68,7 @@ def stream_balances(spark: SparkSession, data_dir: str, out_dir: str | None = No
         run.upsert("stretches", stretches, _STRETCH_KEY)
         run.upsert("balances", _balances(stretches if standing is None else stretches.unionByName(standing)), ["session_id"])
 
-    checked = check_commands(COMMANDS.distinct(COMMANDS.read_stream(spark, data_dir, pace.files_per_batch)))
+    checked = check_commands(COMMANDS.first_deliveries(COMMANDS.read_stream(spark, data_dir, pace.files_per_batch)))
     typed = checked.selectExpr(*COMMAND_KEY, "op", "reason", *TYPED_FIELDS, f"shiftright(seq, {STRETCH_BITS}) AS stretch")
     run_stream(typed, output, publish, pace)
     return output.merged("balances", ["session_id"])

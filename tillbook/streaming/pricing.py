@@ -26,7 +26,7 @@ def stream_conversion_pricing(
     holds if no further quote comes; the result includes these. 'known_quotes' keeps the quotes that
     a request may still need, and 'frontier' how far each feed has come.
     """
-    requests = check_conversions(CONVERSIONS.distinct(CONVERSIONS.read_stream(spark, data_dir, pace.files_per_batch)))
+    requests = check_conversions(CONVERSIONS.first_deliveries(CONVERSIONS.read_stream(spark, data_dir, pace.files_per_batch)))
     quotes = check_quotes(RATE_QUOTES.read_stream(spark, data_dir, pace.files_per_batch))
     output = OutputFolder(spark, out_dir)
 

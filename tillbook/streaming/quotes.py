@@ -23,7 +23,7 @@ def stream_rate_card(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     checked = check_quotes(RATE_QUOTES.read_stream(spark, data_dir, pace.files_per_batch))
     current = greatest_quotes(passing(checked), "desk")
-    refused = RATE_QUOTES.distinct(failing(checked))
+    refused = RATE_QUOTES.first_deliveries(failing(checked))
 
     def publish(batch: DataFrame, run: Run) -> None:
         run.upsert("rates", passing(batch).select(current.columns), _DESK_KEY)
