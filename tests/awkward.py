@@ -4,6 +4,7 @@ Positions are negative, huge and far apart, so that sequences span every level o
 fall on a coarse grid, so that ties and exact boundaries are common.
 """
 
+from datetime import datetime
 from math import inf, nan
 from random import Random
 
@@ -14,7 +15,7 @@ CHOICES = [*CODES, "1", "1", "1", "php", "2", "[2]", " usd ", "U\t[S]D", "2.9",
 BAD_CHOICES = [None, "", " ", "[]", "[ ]", "0", "0.9", "7", "-2147483648", "inf", "1e99", "xau", "\xa0usd", "ＵＳＤ", "é"]
 AMOUNTS = ["0.1", "0.2", "0.3", "0.30000000000000004", "1", "5.", ".5", "10", "+25", " 40\r\n", "1E2", "0.005", "2.675"]
 EXTREME_AMOUNTS = ["1e308", "1.7e308", "1e-320", "1e23", "9007199254740993"]
-BAD_AMOUNTS = [None, "", " ", "0", "-0", "-1", "1e-999", "1e999", "-Inf", "\tINFINITY ", "NaN", "1d", "1_0", "5 ", "."]
+BAD_AMOUNTS = [None, "", " ", "0", "-0", "-1", "1e-999", "1e999", "-Inf", "\tINFINITY ", "NaN", "1d", "1_0", "5\u2028", "."]
 DAYS = ["1", "2", " 3\t", "30", None, "", " ", "0", "-0", "-5", "05", "+5", "2.5", "2147483648", "-2147483648", "３"]
 NAMES = ["Ana", " Ana\r", "ana", "Ana\xa0", "Bo\nLee", "C\\D", "(not registered)", "𝒵oë", None, "", " \t\r\n"]
 FEED_CODES = [*CODES * 4, "usd", " Eur\t", None, "", "2", "[USD]", "\xa0USD"]
@@ -46,6 +47,10 @@ def _mostly(random: Random, usual, unusual, chance: float = 0.12):
     return random.choice(unusual if random.random() < chance else usual)
 
 
+def _near(random: Random, minutes: int) -> datetime:
+    return at(minutes=minutes, microseconds=_mostly(random, [0], [1, -1]))
+
+
 def _positions(random: Random, count: int) -> list[int]:
     position, positions = random.choice([0, 0, 0, -70_000, 2**32 - 50_000]), []
     for _ in range(count):
@@ -71,7 +76,7 @@ def _commands(random: Random) -> list[dict]:
         count, minutes = 700 if session_id == 0 else random.choice([1, 2, 10, 30, 60]), random.randrange(40, 70) * 1440
         for seq in _positions(random, count):
             minutes += random.choice([0, 0, 15, 15, 30, 30, 45, 60, 720])
-            entered_at = at(minutes=minutes + _mostly(random, [0], [480, -1440]), microseconds=_mostly(random, [0], [1, -1]))
+            entered_at = _near(random, minutes + _mostly(random, [0], [480, -1440]))
             rows.append(
                 _typed_fields(random, extreme=0.3 if session_id % 7 == 3 else 0)
                 | {
@@ -94,9 +99,11 @@ def _console_lines(random: Random) -> list[dict]:
             if script_id == 0:
                 currency, amount = random.choice(CODES[1:]), random.choice(AMOUNTS)
             money = [currency, amount] if currency in CHOICES else [currency]
-            typed = {" 1": [name], "2": money, "2\r": money, "3": money, "4": [*money, target], "5": money, "6": [days], "9": []}
+            typed = {" 1": [name], "2": money, "2\r": money, "3": money, "4": [*money, target], "5": money}
+            typed |= {"6": [days], "9": []}
             choice = random.choice(list(typed))
-            lines += [choice, *typed[choice], _mostly(random, ["Y", " y\r"], ["N", None, "yes"], 0.04 * bool(script_id))]
+            answer = _mostly(random, ["Y", " y\r"], ["N", None, "yes"], 0.04 * bool(script_id))
+            lines += [choice, *typed[choice], answer]
         lines += ["0", "2"]
         lines = lines[: max(1, len(lines) - random.randrange(7))]
         rows += [
@@ -127,12 +134,13 @@ def _states(random: Random) -> list[dict]:
 
 def _accounts(random: Random) -> list[dict]:
     balances = [1000.0] * 6 + [0.125, 0.375, 0.005, 1.005, 2.675, 0.995, -0.001, 1e13, 1e15 + 0.125, 1e23, 1e150]
+    rates = [0.05, 0.05, 0.025, 0.005, 0.01, 0.995]
     return [
         {
             "account_key": key,
             "holder_name": random.choice([*NAMES, "A name that is much wider than its field of the export"]),
             "balance_php": _mostly(random, [*balances, random.randrange(10**8) / 100], ODD_NUMBERS),
-            "annual_rate": _mostly(random, [0.05, 0.05, 0.025, 0.005, 0.01, 0.995], [*ODD_NUMBERS, 1.0, 5.0, 1e307, 1e9]),
+            "annual_rate": _mostly(random, rates, [*ODD_NUMBERS, 1.0, 5.0, 1e307, 1e9]),
             "term_days": _mostly(random, [1, 2, 30, 31, 90, 91, 365, 366], [None, 0, -3]) if key else 9000,
         }
         for key in range(-3, 150)
@@ -150,7 +158,7 @@ def _conversions(random: Random) -> list[dict]:
                 "amount": _mostly(random, [1.0, 0.1, 250.75, 1e6], ODD_NUMBERS),
                 "src": random.choice(FEED_CODES),
                 "dst": random.choice(FEED_CODES),
-                "requested_at": at(minutes=minutes, microseconds=_mostly(random, [0], [1, -1])),
+                "requested_at": _near(random, minutes),
                 "received_at": at(minutes=minutes + _mostly(random, [0], [30, 20_160, 200_000])),
             }
         )
@@ -162,13 +170,14 @@ def _quotes(random: Random) -> list[dict]:
     for quote_id in random.sample(range(-100, 5000), 900):
         minutes = random.choice([day for day in range(70) if day % 7 < 5]) * 1440 + random.choice([0, 0, 30, 60, 1410])
         code = random.choice(FEED_CODES)
+        rates = [7.0] if code == "CNY" else [100.0, 100.0, 105.0, 95.0, 90 + quote_id / 250]
         rows.append(
             {
                 "quote_id": quote_id,
                 "desk": random.choice(["north", "North", "south", None]),
                 "code": code,
-                "rate": _mostly(random, [7.0] if code == "CNY" else [100.0, 100.0, 105.0, 95.0, 90 + quote_id / 250], ODD_NUMBERS),
-                "quoted_at": at(minutes=minutes, microseconds=_mostly(random, [0], [1, -1])),
+                "rate": _mostly(random, rates, ODD_NUMBERS),
+                "quoted_at": _near(random, minutes),
                 "received_at": at(minutes=minutes + _mostly(random, [0], [30, 20_160])),
             }
         )

@@ -42,7 +42,8 @@ def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: Path |
     """A result has the columns, types and rows of the SQL statement ``name``."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result
     expected = sql_result(name, data_dir)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
 
 

@@ -1,5 +1,6 @@
 """Transcripts and other printed text."""
 
+from collections import defaultdict
 from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
@@ -11,6 +12,7 @@ from tillbook.plans.console.scripts import console_transcripts
 from tillbook.plans.exports.accounts import fixed_width_export
 from tillbook.plans.exports.statements import error_lines, statement_lines
 from tillbook.sources.outputs import OutputFolder
+from tillbook.sources.scripts import read_console_lines
 
 MENU = """Main Menu
 Select Transaction:
@@ -58,7 +60,8 @@ def stored_text(spark, out_dir: Path, name: str) -> list[str]:
 
 def test_transcripts_worked_out_by_hand(spark, tmp_path):
     lines = script(1, "2", "PHP", "1000", "y", "6", "2", "N", "unread") + script(2, "0") + script(3, "1")
-    printed = printed_by_script(console_transcripts(spark, write_tables(tmp_path, console_lines=lines), tmp_path / "out"))
+    data_dir = write_tables(tmp_path, console_lines=lines)
+    printed = printed_by_script(console_transcripts(spark, data_dir, tmp_path / "out"))
     assert printed == {
         1: WORKED_TRANSCRIPT,
         2: f"\n{MENU}Goodbye!\n",
@@ -70,8 +73,10 @@ def test_transcripts_worked_out_by_hand(spark, tmp_path):
 
 
 def test_awkward_scripts_print_what_the_teller_prints(spark, awkward_dir, awkward_rows):
-    lines = sorted({(row["script_id"], row["line_no"]): row["line_text"] for row in awkward_rows["console_lines"]}.items())
-    expected = {key: transcript([text for _, text in own]) for key, own in groupby(lines, lambda line: line[0][0])}
+    scripts = defaultdict(dict)
+    for row in sorted(awkward_rows["console_lines"], key=itemgetter("line_no")):
+        scripts[row["script_id"]][row["line_no"]] = row["line_text"]
+    expected = {script_id: transcript(list(lines.values())) for script_id, lines in scripts.items()}
     assert printed_by_script(console_transcripts(spark, awkward_dir)) == expected
 
 
@@ -97,3 +102,15 @@ def test_statement_and_error_files_keep_one_labelled_line_per_row(spark, tmp_pat
 def test_the_export_file_has_one_line_per_account(spark, tmp_path, awkward_dir):
     lines = records(fixed_width_export(spark, awkward_dir, tmp_path))
     assert sorted(stored_text(spark, tmp_path, "accounts")) == sorted(row["line_text"] for row in lines)
+
+
+def test_text_files_are_read_in_order_across_splits(spark, tmp_path):
+    scripts = {7: [""] * 300 + [str(number) for number in range(500)], 8: ["2", " usd"]}
+    (tmp_path / "scripts").mkdir()
+    for script_id, lines in scripts.items():
+        (tmp_path / "scripts" / f"{script_id}.txt").write_text("\n".join(lines))
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", 100)
+    read = records(read_console_lines(splitting, str(tmp_path)).sort("script_id", "line_no"))
+    assert len({(row["script_id"], row["line_no"]) for row in read}) == len(read)
+    assert [row["line_text"] for row in read] == scripts[7] + scripts[8]

@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from itertools import pairwise, permutations
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -50,7 +51,7 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
 
 def test_routes_are_the_best_of_all_permutations(spark, data_dir):
     cards, steps = defaultdict(lambda: {"PHP": 1.0}), defaultdict(lambda: defaultdict(float))
-    for quote in records(sql_result("good_quotes", data_dir).sort_by([("quoted_at", "ascending"), ("quote_id", "ascending")])):
+    for quote in sorted(records(sql_result("good_quotes", data_dir)), key=itemgetter("quoted_at", "quote_id")):
         if quote["desk"] is not None:
             cards[quote["quote_date"], quote["desk"]][quote["code"]] = quote["rate"]
     for (day, _), card in cards.items():
@@ -92,14 +93,18 @@ def test_effective_rate_reproduces_the_maturity_value(spark, data_dir):
 
 def test_effective_rate_survives_candidates_that_overflow(spark, tmp_path):
     terms = [(1.0, 1e-4, 2_000_000), (1e6, 0.99, 30), (1e308, 0.5, 3650), (0.0, 0.3, 5)]
-    accounts = [dict(zip(["account_key", "balance_php", "annual_rate", "term_days"], (key, *row))) for key, row in enumerate(terms)]
+    accounts = [
+        {"account_key": key, "balance_php": balance, "annual_rate": rate, "term_days": days}
+        for key, (balance, rate, days) in enumerate(terms)
+    ]
     assert_rate_reproduces_maturity(spark, write_tables(tmp_path, accounts=accounts))
 
 
 def test_sessions_lie_nearest_to_their_own_segment(spark, data_dir):
     sessions = session_segments(spark, data_dir).toArrow().to_pandas().set_index("session_id").sort_index()
     ledger = sql_result("ledger_replay", data_dir).to_pandas()
-    flags = [ledger.op == op for op in ("deposit", "withdraw", "exchange", "record_rate")] + [ledger.status == "rejected"]
+    flags = [ledger.op == op for op in ("deposit", "withdraw", "exchange", "record_rate")]
+    flags.append(ledger.status == "rejected")
     features = np.column_stack([flag.groupby(ledger.session_id).mean() for flag in flags])
     assert sessions[list(SHARES)].to_numpy() == pytest.approx(features)
 
@@ -140,14 +145,16 @@ def test_risk_beats_the_baseline_on_later_withdrawals_and_can_be_reloaded(spark,
     assert log_loss(scored.risk, scored.refused) < log_loss(scored.baseline, scored.refused) - 0.05
 
     ledger = sql_result("full_ledger", sample_dir).to_pandas().sort_values("seq")
-    attempts = ledger[(ledger.op == "withdraw") & ledger.amount_php.notna()].assign(refused=lambda rows: rows.reason.notna())
+    attempts = ledger[(ledger.op == "withdraw") & ledger.amount_php.notna()].copy()
+    attempts["refused"] = attempts.reason.notna()
     earlier = attempts.groupby("session_id").refused
     attempts["baseline"] = (earlier.cumsum() - attempts.refused + 1) / (earlier.cumcount() + 2)
     expected = attempts[attempts.received_at >= at(days=60)][["session_id", "seq", "refused", "baseline"]]
     assert_same_rows(result.drop_columns("risk"), list(expected.itertuples(index=False, name=None)))
 
-    examples = overdraft_risk.withdrawal_examples(COMMANDS.read(spark, sample_dir)).where("received_date >= '2024-03-01'")
-    again = overdraft_risk.with_risk(examples, overdraft_risk.load_weights(spark, tmp_path))
+    examples = overdraft_risk.withdrawal_examples(COMMANDS.read(spark, sample_dir))
+    later = examples.where("received_date >= '2024-03-01'")
+    again = overdraft_risk.with_risk(later, overdraft_risk.load_weights(spark, tmp_path))
     assert_same_rows(again.select(result.column_names), result, tolerance=0)
 
 
@@ -159,7 +166,8 @@ def test_risks_are_repeatable_probabilities_on_awkward_data(spark, awkward_dir):
 
 def test_features_know_nothing_of_the_withdrawal_or_what_follows(spark, tmp_path):
     past = [("record_rate", "USD", "50"), ("deposit", "PHP", "100"), ("withdraw", "PHP", "500")]
-    commands = session(1, *past, ("withdraw", "PHP", "1")) + session(2, *past, ("withdraw", "USD", "9"), ("deposit", "PHP", "7"))
+    commands = session(1, *past, ("withdraw", "PHP", "1"))
+    commands += session(2, *past, ("withdraw", "USD", "9"), ("deposit", "PHP", "7"))
     examples = overdraft_risk.withdrawal_examples(COMMANDS.read(spark, write_tables(tmp_path, commands=commands)))
     one, other = records(examples.where("seq = 4").select("baseline", *overdraft_risk.FEATURES))
     assert one == other

@@ -2,6 +2,7 @@
 
 import math
 import struct
+import sys
 from datetime import date
 from random import Random
 
@@ -34,8 +35,9 @@ def read_as(field: str) -> str:
     """The value of a typed field as text, or the reason why it has none."""
     if field == "currency_raw":
         return f"coalesce({currency.selected_code('x')}, {currency.selection_failure('x', 'NULL')})"
-    parse, reason = (numbers.parse_number, "NOT_A_NUMBER") if field == "amount_raw" else (numbers.parse_integer, "NOT_AN_INTEGER")
-    return f"coalesce(string({parse('x')}), {numbers.unreadable('x', 'NULL', reason)})"
+    if field == "amount_raw":
+        return f"coalesce(string({numbers.parse_number('x')}), {numbers.unreadable('x', 'NULL', 'NOT_A_NUMBER')})"
+    return f"coalesce(string({numbers.parse_integer('x')}), {numbers.unreadable('x', 'NULL', 'NOT_AN_INTEGER')})"
 
 
 # The broken text in these cases is made up for the test.
@@ -45,7 +47,7 @@ TYPED_CASES = {
         "USD": ["[2]", "2", " usd ", "U[S]D", "2.9", "\tusd", "U\tSD", "02"],
         "CNY": ["6.999"],
         "BLANK_SELECTION": [None, "", "   ", "[]", "[\t]"],
-        "INVALID_CURRENCY": ["[ ]", "0", "0.9", "7", "-2", "XAU", "inf", "2d", "２", "\xa0usd", "2 "],
+        "INVALID_CURRENCY": ["[ ]", "0", "0.9", "7", "-2", "XAU", "inf", "2d", "２", "\xa0usd", "2\u2028"],
     },
     "amount_raw": {
         "12.0": [" 12 ", "+12.", "1.2E1"],
@@ -53,7 +55,7 @@ TYPED_CASES = {
         "Infinity": ["inf", " INFINITY\r", "1e999", "9" * 400],
         "0.0": ["1e-999"],
         "EOF": [None, ""],
-        "NOT_A_NUMBER": ["abc", "NaN", "   ", "1d", "2.5f", "1_0", "0x1A", "1,000", ".", "1e", "5\x85", "\x0b5", "9" * 9999 + "x"],
+        "NOT_A_NUMBER": [*"abc NaN 1d 2.5f 1_0 0x1A 1,000 . 1e".split(), "   ", "5\x85", "\x0b5", "9" * 9999 + "x"],
     },
     "days_raw": {
         "5": ["5", " 5 "],
@@ -94,7 +96,8 @@ def test_conversion_takes_the_cross_rate_first(evaluate):
 
 def test_interest_formulas(evaluate):
     assert evaluate(one_day_interest("x", "0.05D"), [5200.0]) == [0.7123287671232877]
-    assert evaluate(compound("1000D", "0.05D", "x"), [0, 1, 2, 3]) == [1000, 1000.1369863013698, 1000.2739913679864, 1000.4110152024203]
+    balances = evaluate(compound("1000D", "0.05D", "x"), [0, 1, 2, 3])
+    assert balances == [1000, 1000.1369863013698, 1000.2739913679864, 1000.4110152024203]
     assert evaluate(compound("x", "0.9D", "2000000000"), [0.0, 1.0]) == [0, math.inf]
 
 
@@ -102,9 +105,10 @@ def hard_to_round() -> list[float]:
     random = Random(7)
     halves = [(cents + 0.5) / 100 for scale in (10**2, 10**6, 10**14) for cents in random.sample(range(scale), 100)]
     powers = [2.0**exponent for exponent in (-1074, -3, -1, 52, 53, 62, 63, 64, 85, 86, 1023)]
+    halves += [0.995, 0.999999995]
     bit_patterns = struct.unpack("300d", random.randbytes(2400))
     near = [math.nextafter(value, side) for value in halves + powers for side in (0, math.inf)]
-    named = [0.0, -0.0, -0.001, 0.005, 0.375, 1.005, 2.5, 2.675, 99.995, 1e15 + 0.125, 1e20, 1e23, 1.7976931348623157e308]
+    named = [0.0, -0.0, -0.001, 0.005, 0.375, 1.005, 2.5, 2.675, 99.995, 1e15 + 0.125, 1e20, 1e23, sys.float_info.max]
     return [value for value in (*halves, *powers, *bit_patterns, *near, *named) if math.isfinite(value)]
 
 

@@ -86,12 +86,13 @@ def test_a_hot_key_and_its_copies_are_split_into_bounded_blocks(spark):
 def test_walk_follows_a_machine_that_never_forgets(spark, extent):
     rows = sequences(POSITIONS[extent])
     frame = spark.createDataFrame(rows + rows[::3], SCHEMA)
-    walked = walk(frame, by_sequence(frame, ["key"], "position"), "int(pmod(state * 3 + coalesce(item.value, 1), 7))", 7)
+    step = "int(pmod(state * 3 + coalesce(item.value, 1), 7))"
+    walked = walk(frame, by_sequence(frame, ["key"], "position"), step, 7)
     expected = []
     for key in range(4):
         own = [row for row in rows if row[0] == key]
         states = accumulate(own, lambda state, row: (state * 3 + (1 if row[2] is None else row[2])) % 7, initial=0)
-        expected += [(*row, *step) for row, step in zip(own, pairwise(states))]
+        expected += [(*row, *move) for row, move in zip(own, pairwise(states))]
     assert_same_rows(walked.select("key", "position", "value", "state", "next_state"), expected)
 
 
@@ -111,7 +112,8 @@ def test_expand_can_sort_without_shuffling_its_result(spark):
 def test_group_totals_equal_a_window(spark):
     rows = spark.range(500).selectExpr("least(id, 20) AS key", "id")
     salted = with_group_totals(rows, ["key"], "id", size=("sum", "1"), lowest=("min", "id"))
-    assert_same_rows(salted, rows.selectExpr("*", "count(*) OVER (PARTITION BY key)", "min(id) OVER (PARTITION BY key)"))
+    windowed = rows.selectExpr("*", "count(*) OVER (PARTITION BY key)", "min(id) OVER (PARTITION BY key)")
+    assert_same_rows(salted, windowed)
 
 
 def test_keys_too_many_to_broadcast_give_the_same_results(spark, monkeypatch):
@@ -126,6 +128,7 @@ def test_keys_too_many_to_broadcast_give_the_same_results(spark, monkeypatch):
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = Random(5).sample(range(100, 400), 300)
-    edges = [(max(pair), min(pair)) for pair in pairwise(chain)] + [(99, leaf) for leaf in range(10, 60)] + [(2, -1)] * 2
+    edges = [(max(pair), min(pair)) for pair in pairwise(chain)]
+    edges += [(99, leaf) for leaf in range(10, 60)] + [(2, -1)] * 2
     expected = [(node, 100) for node in range(101, 400)] + [(node, 10) for node in [*range(11, 60), 99]] + [(2, -1)]
     assert_same_rows(lowest_connected(spark.createDataFrame(edges, "node bigint, root bigint")), expected)

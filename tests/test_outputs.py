@@ -35,8 +35,9 @@ def test_upserts_replace_whole_keys_also_across_compaction(spark, tmp_path):
     for version in range(MAX_CHANGE_SETS + 2):
         key = [None, 1, 2, version][version % 4]
         expected[key] = [(key, version, row) for row in range(1 + version % 3)]
+        changes = spark.createDataFrame(expected[key], "key int, version int, row int")
         with output.new_run() as run:
-            run.upsert("rows", spark.createDataFrame(expected[key], "key int, version int, row int").coalesce(1), ["key"])
+            run.upsert("rows", changes, ["key"])
     assert len(output.change_sets("rows")) == 2
     assert_same_rows(output.merged("rows", ["key"]), [row for rows in expected.values() for row in rows])
 
@@ -114,7 +115,8 @@ def test_restatement_corrects_the_stored_ledger_once(spark, tmp_path, sample_dir
 
 def test_an_older_write_does_not_displace_a_stored_rate(spark, tmp_path, awkward_dir, awkward_rows):
     for part in range(2):
-        record_rates(spark, write_tables(tmp_path / str(part), commands=awkward_rows["commands"][part::2]), tmp_path / "out")
+        data_dir = write_tables(tmp_path / str(part), commands=awkward_rows["commands"][part::2])
+        record_rates(spark, data_dir, tmp_path / "out")
     stored = OutputFolder(spark, tmp_path / "out").merged("rates", ["session_id", "code"])
     assert_same_rows(stored, sql_result("record_rates", awkward_dir).drop_columns("n_writes"))
 

@@ -36,17 +36,19 @@ FILE_BY_FILE = Pace(files_per_batch=1)
 def instalments(rows: list[dict], order: list[str]) -> list[list[dict]]:
     """Three consecutive parts, each of which also delivers some earlier rows again."""
     rows = sorted(rows, key=itemgetter(*order)) if order else rows
-    return [rows[start:end] + rows[:start:40] for start, end in pairwise([0, len(rows) // 3, len(rows) * 3 // 5, len(rows)])]
+    cuts = [0, len(rows) // 3, len(rows) * 3 // 5, len(rows)]
+    return [rows[start:end] + rows[:start:40] for start, end in pairwise(cuts)]
 
 
 @pytest.fixture(scope="module")
 def crashing_outputs():
     """In a folder named 'crashing', batch 1 dies once just before it is published and batch 2 once just after."""
-    mark_complete, crashed = outputs._touch, set()
+    mark_complete, crashed = outputs.touch, set()
 
     def touch(spark, name):
         folder, _, run = name.partition("/crashing/")
-        moment = next((batch for batch in ("batch-1", "batch-2") if batch in run and (folder, batch) not in crashed), None)
+        due = (batch for batch in ("batch-1", "batch-2") if batch in run and (folder, batch) not in crashed)
+        moment = next(due, None)
         if moment != "batch-1":
             mark_complete(spark, name)
         if moment:
@@ -54,7 +56,7 @@ def crashing_outputs():
             raise InterruptedError("staged crash")
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(outputs, "_touch", touch)
+        patch.setattr(outputs, "touch", touch)
         yield
 
 
@@ -94,20 +96,31 @@ def test_a_stream_without_files_has_an_empty_result(spark, tmp_path):
 
 def test_a_command_acts_once_as_soon_as_its_last_field_arrives(spark, tmp_path):
     lines = script(1, "2", "PHP", "10", "N", "2", "PHP", "99")
-    for arrived, expected in [(lines[:2], (0.0, 0, True)), (lines[2:3], (10.0, 1, True)), (lines[1:], (10.0, 1, False))]:
+    stages = [(lines[:2], (0.0, 0, True)), (lines[2:3], (10.0, 1, True)), (lines[1:], (10.0, 1, False))]
+    for arrived, expected in stages:
         scripts = stream_console_scripts(spark, write_tables(tmp_path, console_lines=arrived), tmp_path / "out")
         assert_same_rows(scripts.select("balance_php", "n_applied", "is_open"), [expected])
 
 
-def test_a_request_waits_until_the_quotes_have_passed_it(spark, tmp_path):
+def test_a_request_waits_until_the_quotes_have_passed_it_or_ended(spark, tmp_path):
     def quote(quote_id, minute):
-        return {"quote_id": quote_id, "code": "USD", "rate": 10.0 * quote_id, "quoted_at": at(), "received_at": at(minutes=minute)}
-
-    request = {"conversion_id": 1, "amount": 1.0, "src": "USD", "dst": "PHP", "requested_at": at(), "received_at": at(minutes=5)}
-    write_tables(tmp_path, conversions=[request])
-    for quotes, final in [([], []), ([quote(1, 5)], []), ([quote(2, 5), quote(3, 6)], [(20.0, 2)])]:
-        stream_conversion_pricing(spark, write_tables(tmp_path, rate_quotes=quotes), tmp_path / "out")
-        assert_same_rows(OutputFolder(spark, tmp_path / "out").appended("priced").select("converted", "src_quote_id"), final)
+        times = {"quoted_at": at(), "received_at": at(minutes=minute)}
+        return {"quote_id": quote_id, "code": "USD", "rate": 10.0 * quote_id} | times
+
+    def request(conversion_id, minute):
+        times = {"requested_at": at(), "received_at": at(minutes=minute)}
+        return {"conversion_id": conversion_id, "amount": 1.0, "src": "USD", "dst": "PHP"} | times
+
+    def final_prices_after(*quotes, quotes_ended=False):
+        data_dir = write_tables(tmp_path, rate_quotes=list(quotes))
+        stream_conversion_pricing(spark, data_dir, tmp_path / "out", quotes_ended=quotes_ended)
+        return OutputFolder(spark, tmp_path / "out").appended("priced").select("conversion_id", "converted")
+
+    write_tables(tmp_path, conversions=[request(1, 5), request(2, 9)])
+    assert_same_rows(final_prices_after(), [])
+    assert_same_rows(final_prices_after(quote(1, 5)), [])
+    assert_same_rows(final_prices_after(quote(2, 5), quote(3, 6)), [(1, 20.0)])
+    assert_same_rows(final_prices_after(quotes_ended=True), [(1, 20.0), (2, 30.0)])
 
 
 def test_a_late_command_joins_two_stored_visits(spark, tmp_path):

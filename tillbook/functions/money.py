@@ -5,13 +5,14 @@ which is stored just below the half, as 2.67. Spark's own formatters start from
 decimal form of a double instead, so they misprint some half cents and most values above 1e15.
 """
 
+import math
+
 from tillbook.functions.numbers import is_finite
 from tillbook.functions.sql import literal
 
 MAX_DIGITS = 8
 
 _LONG_LIMIT = literal(2.0**63)
-_SPLITTER = literal(2.0**27 + 1)
 _LIMB_DIGITS = 9
 _LIMB = 10**_LIMB_DIGITS
 _LIMB_BITS = 29
@@ -24,14 +25,15 @@ def money(value: str, digits: int = 2, missing: str = "NA") -> str:
     """
     if not 0 <= digits <= MAX_DIGITS:
         raise ValueError(f"digits must lie between 0 and {MAX_DIGITS}, not {digits}")
-    size, scale = f"abs({value})", 10**digits
+    size = f"abs({value})"
     ordinary, huge = f"string(bigint(rint({size})))", _all_digits(size)
     if digits:
-        decimals = _rounded_decimals(size, scale)
-        ordinary = f"concat(floor({size}) + {decimals} DIV {scale}, '.', lpad({decimals} % {scale}, {digits}, '0'))"
+        whole = f"floor({size}) + int({size} % 1 >= {literal(_least_rounding_to_one(digits))})"
+        ordinary = f"concat({whole}, '.', lpad({_rounded_decimals(size, 10**digits)} % {10**digits}, {digits}, '0'))"
         huge = f"concat({huge}, '.', repeat('0', {digits}))"
     sign = f"IF({value} < 0 OR {value} = 0 AND string({value}) = '-0.0', '-', '')"
-    return f"IF({is_finite(value)}, concat({sign}, IF({size} < {_LONG_LIMIT}, {ordinary}, {huge})), {literal(missing)})"
+    text = f"concat({sign}, IF({size} < {_LONG_LIMIT}, {ordinary}, {huge}))"
+    return f"IF({is_finite(value)}, {text}, {literal(missing)})"
 
 
 def percent(proportion: str) -> str:
@@ -47,14 +49,19 @@ def printed_cents(value: str) -> str:
 def _rounded_decimals(size: str, scale: int) -> str:
     """The exact product of the fraction of ``size`` and ``scale``, rounded to an integer.
 
-    The double product misleads only where it lands on a half. There its rounding error, which
-    Dekker's splitting yields exactly, tells on which side the true product lies.
+    The double product misleads only where it lands on a half. There its rounding error tells on
+    which side the true product lies. The error is exact because the fraction is split into two parts
+    short enough to be multiplied without rounding.
     """
-    fraction = f"({size} - floor({size}))"
-    product = f"({fraction} * {scale})"
-    high = f"({fraction} * {_SPLITTER} - ({fraction} * {_SPLITTER} - {fraction}))"
+    fraction = f"({size} % 1)"
+    product, high = f"({fraction} * {scale})", f"double(float({fraction}))"
     error = f"({high} * {scale} - {product}) + ({fraction} - {high}) * {scale}"
-    return f"bigint(rint({product} + IF({product} - floor({product}) = 0.5D, signum({error}) / 4, 0)))"
+    return f"bigint(rint({product} + IF({product} % 1 = 0.5D, signum({error}) / 4, 0)))"
+
+
+def _least_rounding_to_one(digits: int) -> float:
+    nearest = float(f"0.{'9' * digits}5")
+    return nearest if round(nearest, digits) == 1 else math.nextafter(nearest, 1)
 
 
 def _all_digits(size: str) -> str:

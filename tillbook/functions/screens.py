@@ -51,12 +51,13 @@ ECHOED_FIGURE = "CASE op WHEN 'exchange' THEN converted WHEN 'record_rate' THEN
 def confirmation(figure_text: str) -> str:
     """The line with which a successful command answers; ``figure_text`` is its ``ECHOED_FIGURE`` as money."""
     balance = _fill("Updated Balance: {} PHP", figure_text)
+    saved = _fill("Saved: 1 {} = {} PHP", "code", figure_text)
     lines = {
         "register": _fill("Registered: {}", "holder_name"),
         "deposit": balance,
         "withdraw": balance,
         "exchange": _fill("Exchange Amount: {}", figure_text),
-        "record_rate": f"IF(code = 'PHP', 'PHP is fixed at 1.00.', {_fill('Saved: 1 {} = {} PHP', 'code', figure_text)})",
+        "record_rate": f"IF(code = 'PHP', 'PHP is fixed at 1.00.', {saved})",
         "show_interest": _days_echo("n_days"),
     }
     return look_up("op", lines)

@@ -20,8 +20,3 @@ def date_of_micros(micros: str) -> str:
 def utc_date(instant: str) -> str:
     """The UTC date of a timestamp."""
     return date_of_micros(f"unix_micros({instant})")
-
-
-def midnight_micros(date: str) -> str:
-    """The first instant of a UTC date, in microseconds since 1970."""
-    return f"(unix_date({date}) * {DAY})"

@@ -48,7 +48,8 @@ def carry_balances(rows: DataFrame, order: Ordering) -> DataFrame:
     rows = order.cut(rows)
     if order.levels:
         rows = order.join_blocks(rows, _block_openings(rows, order))
-        rows = rows.withColumns(columns(opening="IF(period = _relayed.period, _relayed.carried, opening)")).drop("_relayed")
+        opening = "IF(period = _relayed.period, _relayed.carried, opening)"
+        rows = rows.withColumns(columns(opening=opening)).drop("_relayed")
     # Spark drops the shuffle and the sort where the rows already lie this way.
     ordered = rows.repartition(*order.block).sortWithinPartitions(*order.block, *order.by)
     fold = partial(_fold_rows, [*order.block, "period"])

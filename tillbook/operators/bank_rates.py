@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.currency import RATE_COLUMNS
 from tillbook.functions.numbers import is_positive
-from tillbook.functions.sql import literal, named, when
+from tillbook.functions.sql import named, when
 from tillbook.functions.utc import utc_date
 from tillbook.operators.ordering import AFTER, BEFORE, Measure, by_range
 from tillbook.operators.validation import check_quotes, passing
@@ -23,7 +23,8 @@ QUOTE = "struct(quoted_at, quote_id, rate)"
 def card_rates(card: DataFrame) -> DataFrame:
     """Exactly one ``rate`` per currency: 1 for PHP, else the card's if it is usable, else null."""
     posted = card.where(is_positive("rate")).groupBy("code").agg(*named(rate="max(rate)"))
-    return currencies(card.sparkSession).join(posted, "code", "left").selectExpr("code", "IF(is_base, 1D, rate) AS rate")
+    listed = currencies(card.sparkSession).join(posted, "code", "left")
+    return listed.selectExpr("code", "IF(is_base, 1D, rate) AS rate")
 
 
 def good_quotes(quotes: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def join_as_of(rows: DataFrame, at: str, key: Sequence[str], updates: DataFrame,
     known = updates.selectExpr("instant AS _instant", "false AS _asks", "code AS _code", "value AS _value")
     asking = rows.selectExpr("*", f"{at} AS _instant", "true AS _asks")
     timeline, order = by_range(asking.unionByName(known, allowMissingColumns=True), [], ["_instant", "_asks", *key])
-    latest = {name: Measure(BEFORE, pick, when(f"_code = {literal(code)}", "_value")) for code, name in RATE_COLUMNS.items()}
+    latest = {name: Measure(BEFORE, pick, when(f"_code = '{code}'", "_value")) for code, name in RATE_COLUMNS.items()}
     return order.running(timeline, **latest).where("_asks").selectExpr(*rows.columns, *latest)
 
 

@@ -26,7 +26,8 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the higher neighbours of every node to the lowest node around it."""
-    around = with_group_totals(edges.selectExpr(_BOTH_ENDS), ["node"], "neighbour", lowest=("min", "least(node, neighbour)"))
+    both_ways = edges.selectExpr(_BOTH_ENDS)
+    around = with_group_totals(both_ways, ["node"], "neighbour", lowest=("min", "least(node, neighbour)"))
     return around.where("neighbour > node").selectExpr("neighbour AS node", "lowest AS root").distinct()
 
 

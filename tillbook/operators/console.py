@@ -82,25 +82,12 @@ def cut_turns(lines: DataFrame, order: Ordering) -> DataFrame:
     read and the prompt that is ``awaiting`` input after them. ``lines_unread`` counts what follows
     a turn that ended the script. A field that was asked for when no line was left is empty.
     """
-    # Only the earlier lines tell what a line is, so it is first read in every way it could be meant.
-    readings = (
-        lines.selectExpr("script_id", "line_no", "coalesce(line_text, '') AS line_text", f"{trim('line_text')} AS word")
-        .selectExpr(
-            "script_id",
-            "line_no",
-            "line_text",
-            f"{look_up('word', MENU_CHOICES, literal('invalid'))} AS op",
-            "word IN ('Y', 'y') AS is_yes",
-            f"{selected_code('line_text')} AS code",
-            f"{parse_number('line_text')} IS NOT NULL AS is_number",
-        )
-        .selectExpr("*", f"{look_up('op', FIRST_PROMPTS, Prompt.EXITED)} AS first_prompt")
-    )
-    walked = walk(readings, order, NEXT_PROMPT, len(Prompt))
+    walked = walk(_read_every_way(lines), order, NEXT_PROMPT, len(Prompt))
     placed = order.running(walked, seq=THROUGH.max(when(f"state = {Prompt.MENU}", "line_no")))
+    line_read = when(f"state NOT IN ({ENDED})", "struct(line_no, line_text, state, op)")
     turns = placed.groupBy("script_id", "seq").agg(
         *named(
-            lines=f"sort_array(collect_list({when(f'state NOT IN ({ENDED})', 'struct(line_no, line_text, state, op)')}))",
+            lines=f"sort_array(collect_list({line_read}))",
             awaiting="max_by(next_state, line_no)",
             lines_unread=f"count_if(state IN ({ENDED}))",
         )
@@ -130,7 +117,22 @@ def script_endings(turns: DataFrame) -> DataFrame:
     )
 
 
+def _read_every_way(lines: DataFrame) -> DataFrame:
+    """Only the earlier lines tell what a line is, so it is read as a choice, an answer, a currency and a number."""
+    readings = lines.withColumns(columns(word=trim("line_text"))).withColumns(
+        columns(
+            line_text="coalesce(line_text, '')",
+            op=look_up("word", MENU_CHOICES, literal("invalid")),
+            is_yes="word IN ('Y', 'y')",
+            code=selected_code("line_text"),
+            is_number=f"{parse_number('line_text')} IS NOT NULL",
+        )
+    )
+    return readings.withColumns(columns(first_prompt=look_up("op", FIRST_PROMPTS, Prompt.EXITED))).drop("word")
+
+
 def _field(prompts: list[Prompt]) -> str:
     """The line that a turn read at one of ``prompts``; a command reads at most three after its choice."""
-    read = " ".join(f"WHEN get(lines, {at}).state IN ({literals(prompts)}) THEN lines[{at}].line_text" for at in (1, 2, 3))
-    return f"CASE {read} WHEN awaiting IN ({literals(prompts)}) THEN '' END"
+    asked = f"IN ({literals(prompts)})"
+    read = " ".join(f"WHEN get(lines, {place}).state {asked} THEN lines[{place}].line_text" for place in (1, 2, 3))
+    return f"CASE {read} WHEN awaiting {asked} THEN '' END"

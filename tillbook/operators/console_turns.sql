@@ -4,7 +4,7 @@ texts AS (SELECT text FROM lines), choices AS (SELECT text AS choice FROM lines)
 ahead AS (
     SELECT script_id, line_no AS seq, trim(text, E' \t\r\n') AS word,
         row_number() OVER script AS place, count(*) OVER (PARTITION BY script_id) AS n_lines,
-        [lead(text) OVER script, lead(text, 2) OVER script, lead(text, 3) OVER script, lead(text, 4) OVER script] AS next,
+        list(text) OVER (script ROWS BETWEEN 1 FOLLOWING AND 4 FOLLOWING) AS next,
         lead(code) OVER script AS next_code, lead(number, 2) OVER script AS next_number
     FROM lines JOIN {typed_numbers} USING (text) JOIN {typed_selections} ON choice = text
     WINDOW script AS (PARTITION BY script_id ORDER BY line_no)
@@ -13,7 +13,8 @@ ahead AS (
         CASE word WHEN '0' THEN NULL WHEN '1' THEN 'register' WHEN '2' THEN 'deposit' WHEN '3' THEN 'withdraw'
             WHEN '4' THEN 'exchange' WHEN '5' THEN 'record_rate' WHEN '6' THEN 'show_interest' ELSE 'invalid' END AS op,
         CASE WHEN op IS NULL OR op = 'invalid' THEN 0
-            WHEN op IN ('register', 'show_interest') OR next_code IS NULL OR op = 'record_rate' AND next_code = 'PHP' THEN 1
+            WHEN op IN ('register', 'show_interest') THEN 1
+            WHEN next_code IS NULL OR op = 'record_rate' AND next_code = 'PHP' THEN 1
             WHEN op != 'exchange' OR next_number IS NULL THEN 2
             ELSE 3 END AS n_fields,
         CASE WHEN op IS NULL THEN 'exit'

@@ -9,6 +9,8 @@ from tillbook.operators.validation import TYPED_FIELDS
 # The first arrival of any command with a higher seq. A command that was received after it is late.
 OVERTAKEN_AT = AFTER.min("received_at")
 
+ON_TIME = "NOT (reason <=> 'LATE_COMMAND')"
+
 
 def refuse_late(gathered: DataFrame, order: Ordering) -> DataFrame:
     """Refuse as LATE_COMMAND what a higher ``seq`` overtook, be it among these rows or in the ``saved`` state."""
@@ -20,5 +22,4 @@ def refuse_late(gathered: DataFrame, order: Ordering) -> DataFrame:
 
 def blank_late_balances(ledger: DataFrame) -> DataFrame:
     """A late command has no place in the sequence, so it shows no balances."""
-    on_time = "NOT (reason <=> 'LATE_COMMAND')"
-    return ledger.withColumns(columns(**{name: when(on_time, name) for name in ("balance_before", "balance_after")}))
+    return ledger.withColumns(columns(**{name: when(ON_TIME, name) for name in ("balance_before", "balance_after")}))

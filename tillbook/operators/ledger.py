@@ -19,7 +19,29 @@ from tillbook.operators.validation import TYPED_FIELDS, check_commands
 COMMAND_KEY = ["session_id", "seq"]
 LEDGER_COLUMNS = [*COMMAND_KEY, "op", "status", "reason", "amount_php", "balance_before", "balance_after"]
 
-MOVEMENT = f"CASE WHEN {succeeded('deposit')} THEN amount_php WHEN {succeeded('withdraw')} THEN -amount_php ELSE 0D END"
+_MOVEMENT = f"""CASE
+    WHEN {succeeded("deposit")} THEN amount_php
+    WHEN {succeeded("withdraw")} THEN -amount_php
+    ELSE 0D
+END"""
+
+# The refusals that depend on the balance. A bad balance outranks bad days but no other fault.
+_FINAL_REASON = f"""CASE
+    WHEN {succeeded("withdraw")} AND (amount_php > balance_before OR isnan(balance_before))
+        THEN 'INSUFFICIENT_FUNDS'
+    WHEN op = 'show_interest' AND NOT {is_finite("balance_before")} AND (reason IS NULL OR reason = 'BAD_DAYS')
+        THEN 'BAD_BALANCE'
+    ELSE reason
+END"""
+
+_STATUS = """CASE
+    WHEN reason IS NOT NULL THEN 'rejected'
+    WHEN op IN ('exchange', 'show_interest') THEN 'read'
+    WHEN op = 'record_rate' AND is_php THEN 'noop'
+    ELSE 'applied'
+END"""
+
+_BALANCE_AFTER = f"IF({succeeded('register')}, 0D, balance_before + {_MOVEMENT})"
 
 
 def balance_commands(commands: DataFrame) -> DataFrame:
@@ -44,7 +66,7 @@ def rates_in_force(gathered: DataFrame, order: Ordering, **measures: Measure) ->
 
 
 def price(gathered: DataFrame, order: Ordering, **measures: Measure) -> DataFrame:
-    """Settle all that does not depend on the balance; further ``measures`` share the same pass.
+    """Work out all that does not depend on the balance; further ``measures`` share the same pass.
 
     ``reason`` gains the refusals for unset rates. New are the ``RATE_COLUMNS``, ``src_rate``,
     ``dst_rate``, ``amount_php`` (deposits and withdrawals), ``converted`` (exchanges), ``generation``
@@ -54,7 +76,8 @@ def price(gathered: DataFrame, order: Ordering, **measures: Measure) -> DataFram
     rated = rates_in_force(gathered, order, period=BEFORE.count(succeeded("register")), **measures)
     opening = "0D"
     if "saved" in gathered.columns:
-        rated = rated.withColumns(columns(**{name: f"coalesce({name}, saved.{name})" for name in RATE_COLUMNS.values()}))
+        or_saved = {name: f"coalesce({name}, saved.{name})" for name in RATE_COLUMNS.values()}
+        rated = rated.withColumns(columns(**or_saved))
         opening = "IF(period = 0, coalesce(saved.balance_php, 0D), 0D)"
     unset = when(is_op(*PRICED_OPS), f"coalesce({rate_unset('code', 'src_rate')}, {rate_unset('code2', 'dst_rate')})")
     return rated.withColumns(columns(src_rate=rate_of("code"), dst_rate=rate_of("code2"))).withColumns(
@@ -74,31 +97,20 @@ def settle(priced: DataFrame, order: Ordering, *keep: str, growth: str | None =
     With ``growth``, each command first multiplies the balance by that factor, and a further column
     ``credited_php`` tells what this added.
     """
-    needed = [*order.block, "seq", "op", "reason", "amount_php", *keep, "op = 'record_rate' AND code = 'PHP' AS is_noop"]
-    steps = ["period", "opening", f"{MOVEMENT} AS movement", f"{growth or '1D'} AS growth"]
-    opened = {"balance_before": "carried"}
+    # Columns are not pruned through the fold, so only those that are needed enter it.
+    passing = [*order.block, "seq", "op", "reason", "amount_php", "code = 'PHP' AS is_php", *keep]
+    steps = ["period", "opening", f"{_MOVEMENT} AS movement", f"{growth or '1D'} AS growth"]
+    before, results = "carried", [*LEDGER_COLUMNS, *keep]
     if growth:
-        needed.append(f"{growth} AS factor")
-        opened = {"balance_before": "carried * factor", "credited_php": when(is_finite("carried"), "carried * factor - carried")}
-        keep = (*keep, "credited_php")
-    reason = f"""CASE
-        WHEN {succeeded("withdraw")} AND (amount_php > balance_before OR isnan(balance_before)) THEN 'INSUFFICIENT_FUNDS'
-        WHEN op = 'show_interest' AND NOT {is_finite("balance_before")} AND (reason IS NULL OR reason = 'BAD_DAYS')
-            THEN 'BAD_BALANCE'
-        ELSE reason
-    END"""
-    status = """CASE
-        WHEN reason IS NOT NULL THEN 'rejected'
-        WHEN op IN ('exchange', 'show_interest') THEN 'read'
-        WHEN is_noop THEN 'noop'
-        ELSE 'applied'
-    END"""
+        passing.append(f"{growth} AS factor")
+        before = "carried * factor"
+        results.append(f"IF({is_finite('carried')}, balance_before - carried, 0) AS credited_php")
     return (
-        carry_balances(order.cut(priced).selectExpr(*needed, *steps), order)
-        .withColumns(columns(**opened))
-        .withColumns(columns(reason=reason))
-        .withColumns(columns(status=status, balance_after=f"IF({succeeded('register')}, 0D, balance_before + {MOVEMENT})"))
-        .selectExpr(*LEDGER_COLUMNS, *keep)
+        carry_balances(order.cut(priced).selectExpr(*passing, *steps), order)
+        .withColumns(columns(balance_before=before))
+        .withColumns(columns(reason=_FINAL_REASON))
+        .withColumns(columns(status=_STATUS, balance_after=_BALANCE_AFTER))
+        .selectExpr(*results)
     )
 
 

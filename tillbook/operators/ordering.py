@@ -26,12 +26,12 @@ LEVEL_BITS = 17
 # A list of integer keys is broadcast only after a count has shown it to be no longer than this.
 MAX_BROADCAST_KEYS = 1_000_000
 
-# For each kind of measure: its window function, and how a block's own part joins that of the other blocks.
-_KINDS = {
-    "nearest": ("last({}, true)", "coalesce({near}, {far})"),
-    "sum": ("sum({})", "coalesce({near} + {far}, {near}, {far})"),
-    "max": ("max({})", "greatest({near}, {far})"),
-    "min": ("min({})", "least({near}, {far})"),
+# For each kind of measure, how the part from a row's own block merges with that from the other blocks.
+_MERGES = {
+    "nearest": "coalesce({near}, {far})",
+    "sum": "coalesce({near} + {far}, {near}, {far})",
+    "max": "greatest({near}, {far})",
+    "min": "least({near}, {far})",
 }
 
 
@@ -81,12 +81,12 @@ class Measure:
         """The aggregate over the part of the frame that lies in the row's own block."""
         # Looking ahead is done by sorting backward, as Spark's forward-open frames take quadratic time.
         last_row = "CURRENT ROW" if self.frame.inclusive else "1 PRECEDING"
-        return f"{_KINDS[self.kind][0].format(self.value)} OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND {last_row})"
+        return f"{self._aggregate} OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND {last_row})"
 
     def over_block(self, order: str) -> str:
         """The aggregate over a whole block whose rows sort by ``order``."""
         if self.kind != "nearest":
-            return _KINDS[self.kind][0].format(self.value)
+            return self._aggregate
         return (first_set if self.frame.backward else last_set)(self.value, order)
 
     def across_blocks(self, summary: str) -> "Measure":
@@ -95,9 +95,13 @@ class Measure:
 
     def result(self, near: str, far: str | None) -> str:
         """The final value from the own block's part and, if there are other blocks, theirs."""
-        value = _KINDS[self.kind][1].format(near=near, far=far) if far else near
+        value = _MERGES[self.kind].format(near=near, far=far) if far else near
         return f"coalesce({value}, 0)" if self.zero_if_empty else value
 
+    @property
+    def _aggregate(self) -> str:
+        return f"last({self.value}, true)" if self.kind == "nearest" else f"{self.kind}({self.value})"
+
 
 @dataclass(frozen=True)
 class Ordering:
@@ -170,9 +174,12 @@ class Ordering:
         kept = [name for name in rows.columns if name not in measures]
         if self.levels:
             rows = self.join_blocks(rows, self._carries(rows, measures))
-        near = [f"{m.over_rows(self.window(m.frame.backward))} AS _{name}_near" for name, m in measures.items()]
-        results = [f"{m.result(f'_{name}_near', self.levels and f'_{name}_far')} AS {name}" for name, m in measures.items()]
-        return rows.selectExpr("*", *near).selectExpr(*kept, *results)
+        windows, results = [], []
+        for name, measure in measures.items():
+            near, far = f"_{name}_near", f"_{name}_far" if self.levels else None
+            windows.append(f"{measure.over_rows(self.window(measure.frame.backward))} AS {near}")
+            results.append(f"{measure.result(near, far)} AS {name}")
+        return rows.selectExpr("*", *windows).selectExpr(*kept, *results)
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Checkpoint costly ``rows`` if this ordering is going to read them more than once."""
@@ -204,7 +211,8 @@ class Ordering:
         far = {f"_{name}_far": measure for name, measure in measures.items()}
         totals = named(**{name: measure.over_block(order) for name, measure in far.items()})
         summaries = self.only_split(rows).groupBy(*self.block).agg(*totals)
-        carries = self.of_blocks.running(summaries, **{name: m.across_blocks(name) for name, m in far.items()})
+        across = {name: measure.across_blocks(name) for name, measure in far.items()}
+        carries = self.of_blocks.running(summaries, **across)
         return carries.where(" OR ".join(f"{name} IS NOT NULL" for name in far))
 
 
@@ -234,9 +242,20 @@ def by_sequence(rows: DataFrame, key: Sequence[str], position: str) -> Ordering:
 def by_range(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> tuple[DataFrame, Ordering]:
     """Order by any columns, such as a timestamp and an id; returns the rows to use with the ordering.
 
-    A block is a key's share of one range partition, so blocks are even whatever the values are, and
-    a key has no more of them than there are partitions. The ranges come from a random sample, so
-    the rows are checkpointed to keep their block numbers fixed when a task is retried.
+    A block is a key's share of one range partition, so tasks are even whatever the values are. The
+    ranges come from a random sample, so the rows are checkpointed to keep their block numbers fixed
+    when a task is retried.
     """
-    ranged = rows.repartitionByRange(*key, *by).selectExpr("*", "spark_partition_id() AS _range")
-    return checkpoint(ranged), Ordering(tuple(key), tuple(by), {"_range": None})
+    ranged = checkpoint(rows.repartitionByRange(*key, *by).selectExpr("*", "spark_partition_id() AS _range"))
+    n_ranges = max(1, ranged.rdd.getNumPartitions())
+    return ranged, _RangeOrdering(tuple(key), tuple(by), {"_range": None}, max_blocks=n_ranges)
+
+
+class _RangeOrdering(Ordering):
+    def join_blocks(self, rows: DataFrame, per_block: DataFrame) -> DataFrame:
+        """Keep each range in a partition of its own and broadcast what it needs from the others.
+
+        Only a key that crosses a boundary between ranges needs anything, so there are at most two
+        such rows per partition.
+        """
+        return rows.repartitionById(self.max_blocks, "_range").join(F.broadcast(per_block), self.block, "left")

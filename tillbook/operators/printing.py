@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tillbook.functions import screens
 from tillbook.functions.interest import STANDARD_RATE
 from tillbook.functions.money import money
-from tillbook.functions.sql import literal, when
+from tillbook.functions.sql import columns, literal, named, when
 from tillbook.functions.text import escape_line_breaks
 from tillbook.operators.ledger import COMMAND_KEY
 from tillbook.operators.schedules import with_day_figures
@@ -16,16 +16,13 @@ from tillbook.operators.spreading import expand
 # What a ledger must keep so that its confirmations can be printed.
 PRINTED_COLUMNS = ("code", "amount", "holder_name", "n_days", "converted")
 
-_SHOWS_TABLE = "op = 'show_interest' AND reason IS NULL"
 
-
-def statements(ledger: DataFrame) -> DataFrame:
-    """The confirmations and interest tables of the successful commands, sorted by command and ``line_no``."""
-    figures = ledger.where("reason IS NULL").selectExpr("*", f"{screens.ECHOED_FIGURE} AS figure")
-    passages = figures.selectExpr("*", f"{money('figure')} AS figure_text").selectExpr(
+def statements(ledger: DataFrame, in_order: bool = False) -> DataFrame:
+    """The confirmations and interest tables of the successful commands; ``in_order`` sorts them for printing."""
+    passages = _with_figure_text(ledger.where("reason IS NULL")).selectExpr(
         *COMMAND_KEY, f"array({screens.confirmation('figure_text')}) AS lines", "balance_before", "n_days"
     )
-    return _print(passages, COMMAND_KEY)
+    return _print(passages, COMMAND_KEY, in_order)
 
 
 def transcripts(ledger: DataFrame, endings: DataFrame) -> DataFrame:
@@ -40,18 +37,13 @@ def transcripts(ledger: DataFrame, endings: DataFrame) -> DataFrame:
         {screens.screen("holder", "balance_text")},
         IF(reason IS NULL, {screens.confirmation("figure_text")}, {screens.error_message()}))"""
     commands = (
-        ledger.selectExpr("*", f"{screens.ECHOED_FIGURE} AS figure")
-        .selectExpr("*", f"{money('figure')} AS figure_text", f"{money('balance_before')} AS balance_text")
-        .selectExpr(
-            "session_id AS script_id",
-            "step",
-            rf"split({text}, '\n') AS lines",
-            "balance_before",
-            f"{when(_SHOWS_TABLE, 'n_days')} AS n_days",
-        )
+        _with_figure_text(ledger)
+        .withColumns(columns(balance_text=money("balance_before")))
+        .withColumns(columns(lines=_lines_of(text), n_days=when("reason IS NULL", "n_days")))
+        .selectExpr("session_id AS script_id", "step", "lines", "balance_before", "n_days")
     )
-    farewells = endings.selectExpr("script_id", "n_commands + 1 AS step", rf"split({screens.farewell()}, '\n') AS lines")
-    return _print(commands.unionByName(farewells, allowMissingColumns=True), ["script_id", "step"])
+    farewells = endings.select("script_id", *named(step="n_commands + 1", lines=_lines_of(screens.farewell())))
+    return _print(commands.unionByName(farewells, allowMissingColumns=True), ["script_id", "step"], in_order=True)
 
 
 def labelled_text(rows: DataFrame, labels: Sequence[str], text: str) -> DataFrame:
@@ -59,13 +51,25 @@ def labelled_text(rows: DataFrame, labels: Sequence[str], text: str) -> DataFram
     return rows.selectExpr(rf"concat_ws('\t', {', '.join(labels)}, {escape_line_breaks(text)}) AS value")
 
 
-def _print(passages: DataFrame, key: Sequence[str]) -> DataFrame:
+def _print(passages: DataFrame, key: Sequence[str], in_order: bool) -> DataFrame:
     """Each passage's ``lines``, then its interest table if it has ``n_days``, as ``line_no`` and ``line_text``."""
-    numbered = expand(passages, "line_no", "1", "size(lines) + coalesce(n_days + 1L, 0)", sort_by=key)
-    fixed_text = f"IF(line_no = size(lines) + 1, {literal(screens.INTEREST_HEADER)}, get(lines, try_cast(line_no - 1 AS int)))"
+    n_lines = "size(lines) + coalesce(n_days + 1L, 0)"
+    numbered = expand(passages, "line_no", "1", n_lines, sort_by=key if in_order else ())
+    fixed_text = f"""CASE
+        WHEN line_no <= size(lines) THEN element_at(lines, int(line_no))
+        WHEN line_no = size(lines) + 1 THEN {literal(screens.INTEREST_HEADER)}
+    END"""
     day = when("line_no > size(lines) + 1", "line_no - size(lines) - 1")
-    rows = numbered.selectExpr(*key, "line_no", "balance_before", f"{fixed_text} AS fixed_text", f"{day} AS day")
+    rows = numbered.withColumns(columns(fixed_text=fixed_text, day=day))
     day_text = screens.interest_line("day", money("interest"), money("balance"))
     return with_day_figures(rows, "balance_before", STANDARD_RATE).selectExpr(
         *key, "line_no", f"coalesce(fixed_text, {day_text}) AS line_text"
     )
+
+
+def _with_figure_text(ledger: DataFrame) -> DataFrame:
+    return ledger.withColumns(columns(figure=screens.ECHOED_FIGURE)).withColumns(columns(figure_text=money("figure")))
+
+
+def _lines_of(text: str) -> str:
+    return rf"split({text}, '\n')"

@@ -16,9 +16,8 @@ def final_rates(commands: DataFrame) -> DataFrame:
     entries = ["struct('PHP' AS code, 1D AS rate, bigint(NULL) AS seq, 0L AS n_writes)"]
     for code in RATE_COLUMNS:
         seq = when(writes_rate(code), "seq")
-        entries.append(
-            f"struct({literal(code)} AS code, max_by(amount, {seq}) AS rate, max({seq}) AS seq, count({seq}) AS n_writes)"
-        )
+        last_write = f"max_by(amount, {seq}) AS rate, max({seq}) AS seq"
+        entries.append(f"struct({literal(code)} AS code, {last_write}, count({seq}) AS n_writes)")
     return commands.groupBy("session_id").agg(*named(rates=f"array({', '.join(entries)})"))
 
 

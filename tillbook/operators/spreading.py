@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillbook.functions.sql import named
+from tillbook.functions.sql import named, when
+from tillbook.sources.workspace import checkpoint
 
 CHUNK_SIZE = 4096
 
@@ -14,17 +15,18 @@ def expand(rows: DataFrame, name: str, first: str, last: str, sort_by: Sequence[
 
     The ranges are cut into chunks and dealt out before they are unrolled, so the shuffle is small
     and a range of any length is shared by all tasks. With ``sort_by``, which must identify a row,
-    the result comes out sorted by those columns and ``name``; ``rows`` is then read twice.
+    the result comes out sorted by those columns and ``name``.
     """
-    chunks = rows.where(f"{first} <= {last}").selectExpr(
-        "*", f"bigint({last}) AS _last", f"explode(sequence(bigint({first}), bigint({last}), {CHUNK_SIZE}L)) AS _first"
-    )
+    starts = when(f"{first} <= {last}", f"sequence(bigint({first}), bigint({last}), {CHUNK_SIZE}L)")
+    chunks = rows.selectExpr("*", f"bigint({last}) AS _last", f"explode({starts}) AS _first")
     if sort_by:
-        chunks = chunks.repartitionByRange(_partitions(rows), *sort_by, "_first")
+        # Range partitioning samples its input first, which would compute all of it twice.
+        chunks = checkpoint(chunks).repartitionByRange(_partitions(rows), *sort_by, "_first")
         chunks = chunks.sortWithinPartitions(*sort_by, "_first")
     else:
         chunks = chunks.repartition(_partitions(rows))
-    return chunks.selectExpr(*rows.columns, f"explode(sequence(_first, least(_first + {CHUNK_SIZE - 1}, _last))) AS {name}")
+    numbers = f"sequence(_first, least(_first + {CHUNK_SIZE - 1}, _last))"
+    return chunks.selectExpr(*rows.columns, f"explode({numbers}) AS {name}")
 
 
 def with_group_totals(rows: DataFrame, key: Sequence[str], spread_by: str, **totals: tuple[str, str]) -> DataFrame:

@@ -90,9 +90,8 @@ def off_market_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = ["code", "amount", "acted_at"]
     applied = replay(commands, *kept, order=order).where(_APPLIED_IN_FOREIGN_CURRENCY)
     records = "op = 'record_rate'"
-    traced = order.within("code").running(
-        order.hold(applied.selectExpr(*COMMAND_KEY, "op", "amount_php", *kept)), rate_seq=THROUGH.max(when(records, "seq"))
-    )
+    applied = order.hold(applied.selectExpr(*COMMAND_KEY, "op", "amount_php", *kept))
+    traced = order.within("code").running(applied, rate_seq=THROUGH.max(when(records, "seq")))
     recorded = traced.groupBy("session_id", *named(seq="rate_seq"), "code").agg(
         *named(
             rate=f"max({when(records, 'amount')})",
@@ -115,14 +114,16 @@ def linked_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     Each session is linked only to the lowest one with the same name, so a common name adds one edge
     per session rather than one per pair.
     """
-    names = COMMANDS.read(spark, data_dir).where(is_op("register")).selectExpr("session_id", f"{clean_name('name_raw')} AS name")
-    names = checkpoint(with_group_totals(names.dropna().distinct(), ["name"], "session_id", root=("min", "session_id")))
-    roots = lowest_connected(names.where("root < session_id").selectExpr("session_id AS node", "root"))
+    registrations = COMMANDS.read(spark, data_dir).where(is_op("register"))
+    names = registrations.select("session_id", *named(name=clean_name("name_raw"))).dropna().distinct()
+    links = checkpoint(with_group_totals(names, ["name"], "session_id", root=("min", "session_id")))
+    roots = lowest_connected(links.where("root < session_id").selectExpr("session_id AS node", "root"))
+    # A name is counted at its lowest session only, so a group's names add up without a distinct count.
     members = (
-        names.groupBy("session_id")
-        .agg(*named(n_names_first="count_if(root = session_id)"))
+        links.groupBy("session_id")
+        .agg(*named(n_own_names="count_if(root = session_id)"))
         .join(roots.toDF("session_id", "root"), "session_id", "left")
-        .selectExpr("session_id", "n_names_first", "coalesce(root, session_id) AS group_id")
+        .selectExpr("session_id", "n_own_names", "coalesce(root, session_id) AS group_id")
     )
-    groups = with_group_totals(members, ["group_id"], "session_id", n_sessions=("sum", "1"), n_names=("sum", "n_names_first"))
-    return groups.select("session_id", "group_id", "n_sessions", "n_names")
+    sizes = {"n_sessions": ("sum", "1"), "n_names": ("sum", "n_own_names")}
+    return with_group_totals(members, ["group_id"], "session_id", **sizes).select("session_id", "group_id", *sizes)

@@ -1,4 +1,5 @@
-WITH RECURSIVE names AS MATERIALIZED (SELECT DISTINCT session_id, holder_name FROM {validate_names} WHERE reason IS NULL),
+WITH RECURSIVE names AS MATERIALIZED
+    (SELECT DISTINCT session_id, holder_name FROM {validate_names} WHERE reason IS NULL),
 reach(session_id, origin) AS (
     SELECT session_id, session_id FROM names
     UNION

@@ -5,7 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.commands import FUNDS_CHECKED, LACKS_FUNDS, succeeded
-from tillbook.functions.sql import columns, literal, literals, when
+from tillbook.functions.sql import columns, literal, literals
 from tillbook.functions.utc import utc_date
 from tillbook.operators.ledger import COMMAND_KEY, balance_commands, replay, session_order
 from tillbook.operators.ordering import BEFORE
@@ -50,7 +50,8 @@ def overdraft_risk_model(
     entries = ", ".join(f"({literals(entry)})" for entry in weights.items())
     with OutputFolder(spark, out_dir).new_run() as run:
         run.write("model", spark.sql(f"VALUES {entries}").toDF("feature", "weight").coalesce(1))
-    return with_risk(examples.where(f"NOT {is_training}"), weights).selectExpr(*COMMAND_KEY, "refused", "baseline", "risk")
+    scored = with_risk(examples.where(f"NOT {is_training}"), weights)
+    return scored.selectExpr(*COMMAND_KEY, "refused", "baseline", "risk")
 
 
 def withdrawal_examples(commands: DataFrame) -> DataFrame:
@@ -92,7 +93,8 @@ def fit_weights(examples: DataFrame) -> dict[str, float]:
     if not examples.selectExpr("min(refused) < max(refused)").first()[0]:
         return {"intercept": 0.0, "refusal_odds": 1.0}
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
-    model = LogisticRegression(regParam=REGULARISATION, tol=TOLERANCE).fit(vectors.selectExpr("features", "double(refused) AS label"))
+    labelled = vectors.selectExpr("features", "double(refused) AS label")
+    model = LogisticRegression(regParam=REGULARISATION, tol=TOLERANCE).fit(labelled)
     weights = {"intercept": model.intercept} | dict(zip(FEATURES, model.coefficients, strict=True))
     return {name: round(float(weight), WEIGHT_DECIMALS) for name, weight in weights.items()}
 

@@ -28,7 +28,9 @@ def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     commands = COMMANDS.read(spark, data_dir)
     order = session_order(commands)
     ledger = order.hold(replay(commands, order=order).selectExpr(*COMMAND_KEY, "op", "reason"))
-    followed = order.running(ledger, next_op=AFTER.nearest("coalesce(op, '')"), next_fails=AFTER.nearest("isnotnull(reason)"))
+    followed = order.running(
+        ledger, next_op=AFTER.nearest("coalesce(op, '')"), next_fails=AFTER.nearest("reason IS NOT NULL")
+    )
     outcomes = named(
         n_rejected="count(*)",
         n_fixed="count_if(next_op = op AND NOT next_fails)",

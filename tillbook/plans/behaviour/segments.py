@@ -14,8 +14,8 @@ N_SEGMENTS = 4
 MAX_ITERATIONS = 100
 MAX_STARTS = 10
 
-# Training stops once no centre moves further than this; the shares run from 0 to 1.
-CENTRE_TOLERANCE = 1e-3
+# Training stops once no centre moves by more than this share of the sessions' overall spread.
+CENTRE_TOLERANCE = 0.002
 PROFILES_PER_PARTITION = 100_000
 
 # Each feature is the share of a session's commands that meet its condition.
@@ -36,7 +36,8 @@ def session_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     means = assigned.groupBy("segment").agg(*named(**{f"mean_{name}": f"avg({name})" for name in SHARES}))
     distance = f"sqrt({_squared_distance([f'mean_{name}' for name in SHARES])})"
     # There is one mean per segment to broadcast.
-    return assigned.join(F.broadcast(means), "segment").selectExpr("session_id", *SHARES, "segment", f"{distance} AS distance")
+    compared = assigned.join(F.broadcast(means), "segment")
+    return compared.selectExpr("session_id", *SHARES, "segment", f"{distance} AS distance")
 
 
 def _fit_centres(sessions: DataFrame) -> list[list[float]]:
@@ -46,13 +47,15 @@ def _fit_centres(sessions: DataFrame) -> list[list[float]]:
     the input happened to be partitioned or ordered.
     """
     profiles = sessions.groupBy(*SHARES).count()
-    n_profiles = profiles.count()
+    variance = " + ".join(f"var_pop({name})" for name in SHARES)
+    n_profiles, spread = sessions.selectExpr(f"count(DISTINCT {', '.join(SHARES)})", f"sqrt({variance})").first()
     if n_profiles <= N_SEGMENTS:
         return sorted(list(row) for row in profiles.drop("count").take(N_SEGMENTS))
     laid_out = profiles.repartition(1 + n_profiles // PROFILES_PER_PARTITION, *SHARES).sortWithinPartitions(*SHARES)
     vectors = checkpoint(VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(laid_out))
+    k_means = KMeans(k=N_SEGMENTS, weightCol="count", maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE * spread)
     for seed in range(MAX_STARTS):
-        model = KMeans(k=N_SEGMENTS, weightCol="count", maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE, seed=seed).fit(vectors)
+        model = k_means.setSeed(seed).fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == N_SEGMENTS:
             break
     return sorted(centre.tolist() for centre in model.clusterCenters())

@@ -11,13 +11,13 @@ from tillbook.operators.printing import PRINTED_COLUMNS, labelled_text, transcri
 from tillbook.operators.states import closing_states, run_with_states
 from tillbook.operators.validation import RAW_FIELDS, failing
 from tillbook.sources.outputs import OutputFolder
-from tillbook.sources.tables import CONSOLE_LINES
-from tillbook.sources.workspace import checkpoint, stage
+from tillbook.sources.scripts import read_console_lines
+from tillbook.sources.workspace import stage
 
 
 def console_commands(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cut each script's input lines into commands, as the console's prompts would read them. Publishes 'commands'."""
-    lines = CONSOLE_LINES.read(spark, data_dir)
+    lines = read_console_lines(spark, data_dir)
     commands = typed_commands(cut_turns(lines, script_order(lines)))
     with OutputFolder(spark, out_dir).new_run() as run:
         return run.write("commands", commands.withColumnRenamed("session_id", "script_id"))
@@ -28,7 +28,7 @@ def console_script_run(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Publishes 'ledger', 'rejects' and 'states', the final states with their rates.
     """
-    lines = CONSOLE_LINES.read(spark, data_dir)
+    lines = read_console_lines(spark, data_dir)
     line_order = script_order(lines)
     turns, order = stage(cut_turns(lines, line_order).drop("lines")), as_session_order(line_order)
     ledger = run_with_states(gather_commands(typed_commands(turns), order, *RAW_FIELDS), order, *RAW_FIELDS)
@@ -56,7 +56,7 @@ def console_transcripts(spark: SparkSession, data_dir: str, out_dir: str | None
     A script's output is its ``line_text`` in order of ``step`` and ``line_no``. Piped input is not
     echoed, so what follows a prompt continues its line. Publishes the text as 'transcripts'.
     """
-    lines = CONSOLE_LINES.read(spark, data_dir)
+    lines = read_console_lines(spark, data_dir)
     line_order = script_order(lines)
     turns = stage(cut_turns(lines, line_order).drop("lines"))
     ledger = replay(
@@ -67,7 +67,7 @@ def console_transcripts(spark: SparkSession, data_dir: str, out_dir: str | None
         holder=BEFORE.nearest("holder_name"),
         step=THROUGH.count(),
     )
-    printed = transcripts(checkpoint(ledger), script_endings(turns))
+    printed = transcripts(ledger, script_endings(turns))
     with OutputFolder(spark, out_dir).new_run() as run:
         run.write_text("transcripts", labelled_text(printed, ["script_id"], "line_text"))
     return printed

@@ -7,4 +7,5 @@ WITH judged AS (
     LEFT JOIN {card_rates} AS source ON source.code = src
     LEFT JOIN {card_rates} AS target ON target.code = dst
 )
-SELECT conversion_id, src, dst, if(failure IS NULL, amount * cross_rate, NULL) AS converted, failure AS reason FROM judged
+SELECT conversion_id, src, dst, if(failure IS NULL, amount * cross_rate, NULL) AS converted, failure AS reason
+FROM judged

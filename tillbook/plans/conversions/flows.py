@@ -28,7 +28,8 @@ def currency_pair_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     )
-    return pairs.selectExpr("*", "try_divide(volume_php, sum(volume_php) OVER (PARTITION BY month_start)) AS month_share")
+    month_share = "try_divide(volume_php, sum(volume_php) OVER (PARTITION BY month_start))"
+    return pairs.withColumns(columns(month_share=month_share))
 
 
 def net_currency_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +49,12 @@ def net_currency_positions(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*named(units_in="sum(units_in)", units_out="sum(units_out)", rate="max(rate)"))
     )
     to_date = "OVER (PARTITION BY code ORDER BY trade_date)"
-    positions = columns(net_units=f"sum(units_in - units_out) {to_date}", rate=f"IF(code = 'PHP', 1, last(rate, true) {to_date})")
-    traded = days.withColumns(positions).where("units_in IS NOT NULL")
-    return traded.selectExpr("code", "trade_date", "units_in", "units_out", "net_units", "net_units * rate AS value_php")
+    last_rate = f"IF(code = 'PHP', 1, last(rate, true) {to_date})"
+    return (
+        days.withColumns(columns(net_units=f"sum(units_in - units_out) {to_date}", rate=last_rate))
+        .where("units_in IS NOT NULL")
+        .selectExpr("code", "trade_date", "units_in", "units_out", "net_units", "net_units * rate AS value_php")
+    )
 
 
 def account_fx_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +120,6 @@ def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _priced_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    checked = check_conversions(CONVERSIONS.read(spark, data_dir))
-    requests = checked.select("conversion_id", "account_key", "amount", "src", "dst", "requested_at", "reason").distinct()
-    return price_at_quotes(requests, good_quotes(RATE_QUOTES.read(spark, data_dir)))
+    requests = check_conversions(CONVERSIONS.read(spark, data_dir).drop("received_at").distinct())
+    quotes = good_quotes(RATE_QUOTES.read(spark, data_dir))
+    return price_at_quotes(requests.drop("src_raw", "dst_raw", "bad_field"), quotes)

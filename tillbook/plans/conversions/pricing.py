@@ -14,7 +14,9 @@ from tillbook.sources.workspace import checkpoint
 def convert_amounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert every request at the posted rate card. Publishes 'converted' and 'quarantine'."""
     priced = price_at_card(check_conversions(CONVERSIONS.read(spark, data_dir)), RATE_CARD.read(spark, data_dir))
-    stored = publish_checked(priced, out_dir, "converted", PRICED_REQUEST_COLUMNS, BAD_REQUEST_COLUMNS, drop_repeats=True)
+    stored = publish_checked(
+        priced, out_dir, "converted", PRICED_REQUEST_COLUMNS, BAD_REQUEST_COLUMNS, drop_repeats=True
+    )
     return stored.selectExpr("conversion_id", "src", "dst", "converted", "reason")
 
 

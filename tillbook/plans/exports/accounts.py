@@ -27,7 +27,8 @@ def money_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def fixed_width_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export all accounts as aligned lines, which grow rather than cut a value. Publishes the text as 'accounts'."""
     fields = ", ".join(align(name, width) for name, align, width in LINE_LAYOUT)
-    lines = _with_texts(ACCOUNTS.read(spark, data_dir)).selectExpr("account_key", f"concat_ws(' ', {fields}) AS line_text")
+    accounts = _with_texts(ACCOUNTS.read(spark, data_dir))
+    lines = accounts.selectExpr("account_key", f"concat_ws(' ', {fields}) AS line_text")
     with OutputFolder(spark, out_dir).new_run() as run:
         run.write_text("accounts", lines.select("line_text"))
     return lines

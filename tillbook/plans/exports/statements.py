@@ -19,7 +19,7 @@ def statement_lines(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Publishes the text as 'statements', sorted by session, ``seq`` and ``line_no`` across its files.
     """
-    lines = statements(checkpoint(replay(COMMANDS.read(spark, data_dir), *PRINTED_COLUMNS)))
+    lines = statements(replay(COMMANDS.read(spark, data_dir), *PRINTED_COLUMNS), in_order=True)
     with OutputFolder(spark, out_dir).new_run() as run:
         run.write_text("statements", labelled_text(lines, [*COMMAND_KEY, "line_no"], "line_text"))
     return lines

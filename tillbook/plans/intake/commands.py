@@ -36,7 +36,9 @@ def resolve_currency_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every typed amount or rate as a number and check that it is finite and positive."""
     typed = _typed(spark, data_dir, AMOUNT_OPS, "amount_raw")
-    reason = f"coalesce({unreadable('amount_raw', 'amount', 'NOT_A_NUMBER')}, {checks.typed_amount_failure('op', 'amount')})"
+    reason = f"""coalesce(
+        {unreadable("amount_raw", "amount", "NOT_A_NUMBER")},
+        {checks.typed_amount_failure("op", "amount")})"""
     parsed = typed.selectExpr("*", f"{parse_number('amount_raw')} AS amount")
     return parsed.selectExpr(*COMMAND_KEY, "amount", f"{reason} AS reason")
 

@@ -1,5 +1,6 @@
 WITH deliveries AS (
-    SELECT session_id, seq, entered_at, count(*) AS copies, seq - lag(seq) OVER (PARTITION BY session_id ORDER BY seq) AS step
+    SELECT session_id, seq, entered_at, count(*) AS copies,
+        seq - lag(seq) OVER (PARTITION BY session_id ORDER BY seq) AS step
     FROM commands GROUP BY session_id, seq, entered_at
 )
 SELECT session_id, count(*) AS n_commands, sum(copies - 1)::BIGINT AS n_repeats,

@@ -5,5 +5,6 @@ WITH typed AS (
 )
 SELECT session_id, seq,
     CASE WHEN value::VARCHAR = bare AND value >= -2147483647 THEN value END AS n_days,
-    CASE WHEN text = '' THEN 'EOF' WHEN n_days IS NULL THEN 'NOT_AN_INTEGER' WHEN n_days < 1 THEN 'BAD_DAYS' END AS reason
+    CASE WHEN text = '' THEN 'EOF' WHEN n_days IS NULL THEN 'NOT_AN_INTEGER'
+        WHEN n_days < 1 THEN 'BAD_DAYS' END AS reason
 FROM typed

@@ -1 +1,2 @@
-SELECT DISTINCT conversion_id, amount, if(isfinite(amount) AND amount > 0, NULL, 'BAD_AMOUNT') AS reason FROM conversions
+SELECT DISTINCT conversion_id, amount, if(isfinite(amount) AND amount > 0, NULL, 'BAD_AMOUNT') AS reason
+FROM conversions

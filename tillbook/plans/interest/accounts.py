@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions import checks
 from tillbook.functions.interest import compound, one_day_interest
 from tillbook.functions.money import printed_cents
-from tillbook.functions.sql import literal, named, when
+from tillbook.functions.sql import columns, literal, named, when
 from tillbook.operators.schedules import compound_daily
 from tillbook.operators.validation import check_accounts, failing, passing
 from tillbook.plans.intake.accounts import BAD_ACCOUNT_COLUMNS
@@ -46,10 +46,11 @@ def interest_schedule(spark: SparkSession, data_dir: str, out_dir: str | None =
 def interest_rounding_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by how many cents each account's printed daily interest misses the printed growth of its balance."""
     accounts = passing(check_accounts(ACCOUNTS.read(spark, data_dir)))
-    matured = accounts.selectExpr("*", f"{compound('balance_php', 'annual_rate', 'term_days')} AS maturity_php")
-    growth = when(f"maturity_php < {literal(CENTS_LIMIT)}", f"{printed_cents('maturity_php')} - {printed_cents('balance_php')}")
+    growth = f"{printed_cents('maturity_php')} - {printed_cents('balance_php')}"
+    matured = accounts.withColumns(columns(maturity_php=compound("balance_php", "annual_rate", "term_days")))
+    grown = matured.withColumns(columns(growth_cents=when(f"maturity_php < {literal(CENTS_LIMIT)}", growth)))
     return (
-        compound_daily(matured.selectExpr("*", f"{growth} AS growth_cents"), "account_key", "growth_cents")
+        compound_daily(grown, "account_key", "growth_cents")
         .groupBy("account_key", "growth_cents")
         .agg(*named(daily_cents=f"sum({when('growth_cents IS NOT NULL', printed_cents('interest'))})"))
         .selectExpr("account_key", "daily_cents", "growth_cents", "daily_cents - growth_cents AS gap_cents")

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions.aggregates import sum_if
 from tillbook.functions.interest import compound, daily_rate, growth_factor, one_day_interest
 from tillbook.functions.numbers import is_finite, is_proportion
-from tillbook.functions.sql import literal, literals, named
+from tillbook.functions.sql import literal, literals, named, when
 from tillbook.operators.ordering import AFTER, BEFORE, THROUGH, by_range, by_sequence
 from tillbook.operators.schedules import compound_daily
 from tillbook.operators.validation import check_accounts, passing
 from tillbook.sources.tables import ACCOUNTS
 from tillbook.sources.workspace import checkpoint
 
+# A larger balance is projected on its own, as a pool of them could overflow where none of them does.
+POOL_LIMIT = literal(1e290)
+
 RATE_SHIFTS_BP = (-100, -50, 0, 50, 100)
 TERM_BAND = """CASE
     WHEN term_days <= 30 THEN '1-30'
@@ -32,7 +35,7 @@ def portfolio_interest_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     """
     pools = (
         _valid_accounts(spark, data_dir)
-        .groupBy("annual_rate", "term_days")
+        .groupBy("annual_rate", "term_days", *named(loner=when(f"balance_php > {POOL_LIMIT}", "account_key")))
         .agg(*named(n_accounts="count(*)", balance_php="sum(balance_php)"))
     )
     totals = named(

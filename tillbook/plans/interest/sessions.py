@@ -25,12 +25,13 @@ def monthly_interest_accrual(spark: SparkSession, data_dir: str) -> DataFrame:
     A balance is weighted by the days that it stood, so idle days never become rows.
     """
     n_months = "int(months_between(trunc(last_date, 'month'), trunc(first_date, 'month')))"
+    days_in_month = "datediff(least(last_date, last_day(month_start)), greatest(first_date, month_start)) + 1"
     stretches = (
         balance_spans(COMMANDS.read(spark, data_dir))
         .where(is_finite("balance_php"))
         .selectExpr("*", f"explode(sequence(0, {n_months})) AS month_no")
         .selectExpr("*", "add_months(trunc(first_date, 'month'), month_no) AS month_start")
-        .selectExpr("*", "datediff(least(last_date, last_day(month_start)), greatest(first_date, month_start)) + 1 AS days")
+        .selectExpr("*", f"{days_in_month} AS days")
     )
     # Weights are in 32nds of a month, so the weighted sum cannot overflow where the mean would not.
     return stretches.groupBy("session_id", "month_start").agg(

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.interest import STANDARD_RATE
-from tillbook.functions.sql import literal
+from tillbook.functions.sql import literal, named
 from tillbook.operators.ledger import COMMAND_KEY, LEDGER_COLUMNS, replay
 from tillbook.operators.printing import PRINTED_COLUMNS, statements
 from tillbook.operators.schedules import requested_schedules
@@ -57,8 +57,6 @@ def close_books(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         stored = run.write_all(**books)
         states = stored["balances"].join(final_rates(ledger), "session_id")
         run.write("violations", list_violations(states.selectExpr("*", f"{STANDARD_RATE} AS annual_rate")))
-    totals = [
-        rows.selectExpr(f"{literal(name)} AS output_name", "count(*) AS n_rows", "count(DISTINCT session_id) AS n_sessions")
-        for name, rows in stored.items()
-    ]
+    counts = named(n_rows="count(*)", n_sessions="count(DISTINCT session_id)")
+    totals = (rows.select(*named(output_name=literal(name)), *counts) for name, rows in stored.items())
     return reduce(DataFrame.union, totals)

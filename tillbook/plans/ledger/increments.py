@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.functions.sql import columns, when
+from tillbook.functions.sql import columns
 from tillbook.operators import states
 from tillbook.operators.lateness import blank_late_balances, refuse_late
 from tillbook.operators.ledger import COMMAND_KEY, LEDGER_COLUMNS, gather_commands, price, session_order, settle
@@ -29,8 +29,10 @@ def ledger_increment(spark: SparkSession, data_dir: str, out_dir: str | None = N
     unsound = known.where("NOT is_sound")
     commands = COMMANDS.read(spark, data_dir)
     order = session_order(commands)
-    gathered = states.with_saved_state(gather_commands(commands, order), order, known.selectExpr(*STATE_COLUMNS, "is_sound"))
-    ledger = stage(states.run_with_states(gathered.where("saved IS NULL OR saved.is_sound AND seq > saved.last_seq"), order))
+    saved = known.selectExpr(*STATE_COLUMNS, "is_sound")
+    gathered = states.with_saved_state(gather_commands(commands, order), order, saved)
+    due = gathered.where("saved IS NULL OR saved.is_sound AND seq > saved.last_seq")
+    ledger = stage(states.run_with_states(due, order))
     outcome = checkpoint(_merge_states(known, states.closing_states(ledger)))
 
     moved = states.with_rate_list(outcome.where("action IN ('inserted', 'updated')")).selectExpr(*SAVED_COLUMNS)
@@ -56,7 +58,8 @@ def late_command_restatement(spark: SparkSession, data_dir: str, out_dir: str |
     order = session_order(commands)
     gathered = gather_commands(commands, order, "received_at")
     live = blank_late_balances(settle(price(refuse_late(gathered, order), order), order))
-    compared = stage(settle(price(gathered, order), order).join(_as_struct(live, "live"), COMMAND_KEY))
+    restated = settle(price(gathered, order), order)
+    compared = stage(restated.join(_as_struct(live, COMMAND_KEY, "live").hint("merge"), COMMAND_KEY))
 
     output = OutputFolder(spark, out_dir)
     stored = output.merged("ledger", COMMAND_KEY)
@@ -65,8 +68,9 @@ def late_command_restatement(spark: SparkSession, data_dir: str, out_dir: str |
             run.upsert("ledger", compared.select("live.*"), COMMAND_KEY)
         against_stored = compared.withColumnRenamed("live", "stored")
     else:
-        against_stored = compared.join(_as_struct(stored, "stored"), COMMAND_KEY, "left")
-    corrections = against_stored.where(f"NOT (stored <=> struct({', '.join(LEDGER_COLUMNS)}))").selectExpr(*LEDGER_COLUMNS)
+        against_stored = compared.join(_as_struct(stored, COMMAND_KEY, "stored"), COMMAND_KEY, "left")
+    differs = f"NOT (stored <=> struct({', '.join(LEDGER_COLUMNS)}))"
+    corrections = against_stored.where(differs).selectExpr(*LEDGER_COLUMNS)
     if not corrections.isEmpty():
         with output.new_run("restatement") as run:
             run.upsert("ledger", corrections, COMMAND_KEY)
@@ -93,16 +97,22 @@ def _known_states(opening: DataFrame, stored: DataFrame | None) -> DataFrame:
 
 def _merge_states(known: DataFrame, closing: DataFrame) -> DataFrame:
     """Every session's ``action`` and its flat state afterwards, which is null for a quarantined one."""
-    both = _as_struct(known, "old", "session_id").join(_as_struct(closing, "new", "session_id"), "session_id", "full")
+    key = ["session_id"]
+    both = _as_struct(known, key, "old").join(_as_struct(closing, key, "new"), key, "full")
     action = """CASE
         WHEN old IS NULL THEN 'inserted'
         WHEN NOT old.is_sound THEN 'quarantined'
         WHEN new IS NULL THEN 'unchanged'
         ELSE 'updated'
     END"""
-    state = {name: f"IF(new IS NULL, {when('old.is_sound', f'old.{name}')}, new.{name})" for name in STATE_COLUMNS[1:]}
+    state = {
+        name: f"CASE WHEN new IS NOT NULL THEN new.{name} WHEN old.is_sound THEN old.{name} END"
+        for name in STATE_COLUMNS
+        if name not in key
+    }
     return both.withColumns(columns(action=action, **state)).drop("old", "new")
 
 
-def _as_struct(rows: DataFrame, name: str, *key: str) -> DataFrame:
-    return rows.selectExpr(*(key or COMMAND_KEY), f"struct(*) AS {name}")
+def _as_struct(rows: DataFrame, key: list[str], name: str) -> DataFrame:
+    """The ``key`` and the whole row in one column ``name``, for a join with rows that have the same columns."""
+    return rows.selectExpr(*key, f"struct(*) AS {name}")

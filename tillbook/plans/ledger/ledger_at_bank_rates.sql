@@ -4,7 +4,8 @@ WITH booked AS {full_ledger}, priced AS (
     FROM booked ASOF LEFT JOIN {rate_history} AS bank
         ON bank.code = booked.code AND coalesce(entered_at, received_at) >= valid_from
 )
-SELECT session_id, arg_max(booked.balance_after, seq) AS booked_php, arg_max(repriced.balance_after, seq) AS repriced_php,
+SELECT session_id, arg_max(booked.balance_after, seq) AS booked_php,
+    arg_max(repriced.balance_after, seq) AS repriced_php,
     count(*) FILTER (booked.op IN ('deposit', 'withdraw') AND booked.reason IS NULL AND repriced.reason IS NOT NULL)
         AS n_newly_rejected,
     count(*) FILTER (booked.op IN ('deposit', 'withdraw') AND booked.reason IS NOT NULL AND repriced.reason IS NULL)

@@ -18,7 +18,8 @@ def register_accounts(spark: SparkSession, data_dir: str, out_dir: str | None =
     Publishes 'registrations', and those with a blank name as 'quarantine'.
     """
     commands = balance_commands(COMMANDS.read(spark, data_dir))
-    ledger = replay(commands, "generation", "holder_name", "name_raw", next_seq=AFTER.min(when(succeeded("register"), "seq")))
+    next_registration = AFTER.min(when(succeeded("register"), "seq"))
+    ledger = replay(commands, "generation", "holder_name", "name_raw", next_seq=next_registration)
     attempts = checkpoint(ledger.where(is_op("register")).withColumnRenamed("balance_before", "cleared_php"))
     listed = [*COMMAND_KEY, "generation", "holder_name", "cleared_php", "next_seq"]
     stored = publish_checked(attempts, out_dir, "registrations", listed, [*COMMAND_KEY, "name_raw"])

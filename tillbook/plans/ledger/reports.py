@@ -7,7 +7,7 @@ from tillbook.domain import MOVEMENT_OPS
 from tillbook.functions.aggregates import sum_if
 from tillbook.functions.commands import succeeded
 from tillbook.functions.numbers import is_finite
-from tillbook.functions.sql import literal, named, when
+from tillbook.functions.sql import columns, literal, named, when
 from tillbook.functions.utc import utc_date
 from tillbook.operators.calendar import balance_spans
 from tillbook.operators.ledger import COMMAND_KEY, balance_commands, replay
@@ -66,16 +66,17 @@ def top_daily_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of deposit and withdrawal sizes per currency, by a sketch."""
     ledger = replay(balance_commands(COMMANDS.read(spark, data_dir)), "code")
-    sketched = (
+    sketch = f"approx_percentile(amount_php, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
+    return (
         ledger.where(f"{succeeded(*MOVEMENT_OPS)} AND {is_finite('amount_php')}")
         .groupBy("op", "code")
-        .agg(*named(n_amounts="count(*)", cuts=f"approx_percentile(amount_php, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"))
+        .agg(*named(n_amounts="count(*)", cuts=sketch))
+        .selectExpr("op", "code", "n_amounts", "cuts[0] AS p50_php", "cuts[1] AS p90_php", "cuts[2] AS p99_php")
     )
-    return sketched.selectExpr("op", "code", "n_amounts", "cuts[0] AS p50_php", "cuts[1] AS p90_php", "cuts[2] AS p99_php")
 
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prove for every registration, and the time before any, that deposits less withdrawals give its closing balance."""
+    """Prove for each period between registrations that deposits less withdrawals give its closing balance."""
     figures = {
         "deposited_php": sum_if(succeeded("deposit"), "amount_php"),
         "withdrawn_php": sum_if(succeeded("withdraw"), "amount_php"),
@@ -101,5 +102,5 @@ def holder_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dated_movements(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    commands = balance_commands(COMMANDS.read(spark, data_dir)).selectExpr("*", f"{utc_date('entered_at')} AS entry_date")
+    commands = balance_commands(COMMANDS.read(spark, data_dir)).withColumns(columns(entry_date=utc_date("entered_at")))
     return replay(commands, "entry_date", *keep).where(succeeded(*MOVEMENT_OPS))

@@ -59,7 +59,7 @@ def ledger_with_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     growth = f"IF(entry_date > kept_date, {growth_factor(STANDARD_RATE, 'datediff(entry_date, kept_date)')}, 1D)"
     totals = named(
         balance_php="max_by(balance_after, seq)",
-        interest_php="coalesce(sum(credited_php), 0)",
+        interest_php="sum(credited_php)",
         n_refused=f"count_if({LACKS_FUNDS})",
     )
     return settle(priced, order, growth=growth).groupBy("session_id").agg(*totals)

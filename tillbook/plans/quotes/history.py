@@ -34,11 +34,11 @@ def rate_card_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
     output = OutputFolder(spark, out_dir)
     card, stored = merged.select("code", "rate", "quote_id", "quoted_at"), output.latest("card")
+    if stored is not None:
+        card = bank_rates.greatest_quotes(card.unionByName(stored.where("quote_id IS NOT NULL")))
+    refused = failing(check_quotes(quotes)).selectExpr(*BAD_QUOTE_COLUMNS, "reason")
     with output.new_run() as run:
-        run.write_all(
-            card=card if stored is None else bank_rates.greatest_quotes(card.unionByName(stored)),
-            quarantine=failing(check_quotes(quotes)).selectExpr(*BAD_QUOTE_COLUMNS, "reason").distinct(),
-        )
+        run.write_all(card=card, quarantine=refused.distinct())
     return merged
 
 
@@ -64,7 +64,7 @@ def time_weighted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     stands = (
         bank_rates.with_next_instant(bank_rates.rate_points(quotes))
         .withColumn("horizon", horizon)
-        .selectExpr("code", "rate", "unix_micros(quoted_at) AS since", "coalesce(unix_micros(valid_to), horizon) AS until")
+        .selectExpr("*", "unix_micros(quoted_at) AS since", "coalesce(unix_micros(valid_to), horizon) AS until")
     )
     shares = expand(stands, "day", interval_number("since", DAY), interval_number("until - 1", DAY)).selectExpr(
         "*",

@@ -1,5 +1,6 @@
 WITH returns AS (
-    SELECT code, quote_date, ln(median_rate / lag(median_rate) OVER (PARTITION BY code ORDER BY quote_date)) AS log_return
+    SELECT code, quote_date,
+        ln(median_rate / lag(median_rate) OVER (PARTITION BY code ORDER BY quote_date)) AS log_return
     FROM {daily_rate_bars}
 )
 SELECT code, quote_date, log_return,

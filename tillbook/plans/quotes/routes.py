@@ -8,10 +8,12 @@ from tillbook.functions.utc import utc_date
 from tillbook.operators.bank_rates import good_quotes, greatest_quotes
 from tillbook.sources.tables import RATE_QUOTES
 
-# A route as it is, and each way to lengthen it by a step to a currency that it has not visited.
+# A route as it is and, if it has the given length, each way to go on to a currency that it has not visited.
 _LONGER_ROUTES = """inline(array_prepend(
     transform(
-        filter(steps, step -> size(codes) = {length} AND step.src = element_at(codes, -1) AND NOT array_contains(codes, step.dst)),
+        filter(
+            IF(size(codes) = {length}, steps, array()),
+            step -> step.src = element_at(codes, -1) AND NOT array_contains(codes, step.dst)),
         step -> struct(array_append(codes, step.dst) AS codes, factor * step.factor AS factor)),
     struct(codes, factor)))"""
 
@@ -36,7 +38,8 @@ def best_conversion_routes(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*named(factor="max(source.rate / target.rate)"))
         .groupBy("quote_date")
         .agg(*named(steps="collect_list(struct(src, dst, factor))"))
-        .selectExpr("*", "inline(transform(steps, step -> struct(array(step.src, step.dst) AS codes, step.factor AS factor)))")
+        .selectExpr("*", "inline(steps)")
+        .selectExpr("*", "array(src, dst) AS codes")
     )
     for length in range(2, len(CODES)):
         routes = routes.selectExpr("quote_date", "steps", _LONGER_ROUTES.format(length=length))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.functions.sql import literal, when
+from tillbook.functions.sql import literal, named, when
 from tillbook.operators.bank_rates import daily_bars, good_quotes
 from tillbook.sources.tables import RATE_QUOTES
 
@@ -32,7 +32,7 @@ def rate_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("code", "quote_date", f"ln(median_rate / {_PREVIOUS_MEDIAN}) AS log_return")
         .selectExpr("*", "max(IF(code = 'USD', log_return, NULL)) OVER (PARTITION BY quote_date) AS usd_return")
         .selectExpr("*", "nvl2(usd_return, log_return, NULL) AS own", "nvl2(log_return, usd_return, NULL) AS usd")
-        .selectExpr("code", "quote_date", "log_return", f"{volatility} AS volatility", f"{correlation} AS usd_correlation")
+        .select("code", "quote_date", "log_return", *named(volatility=volatility, usd_correlation=correlation))
     )
 
 

@@ -20,6 +20,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.sources.files import matching, touch
 from tillbook.sources.workspace import new_folder
 
 COMPLETE = "_COMPLETE"
@@ -41,16 +42,16 @@ class OutputFolder:
         """Start a run; its tables become visible together if the block ends without an error."""
         folder = f"{self.path}/{len(self.runs()) + 1:06d}_{label}_{uuid.uuid4().hex[:8]}"
         yield Run(self, folder)
-        _touch(self.spark, f"{folder}/{COMPLETE}")
+        touch(self.spark, f"{folder}/{COMPLETE}")
 
     def runs(self, label: str = "*") -> list[str]:
         """The folders of the complete runs, oldest first; all of them, or those with ``label``."""
-        names = [marker.split("/")[-2] for marker in _glob(self.spark, f"{self.path}/*_{label}_*/{COMPLETE}")]
+        names = [marker.split("/")[-2] for marker in matching(self.spark, f"{self.path}/*_{label}_*/{COMPLETE}")]
         return [f"{self.path}/{name}" for name in sorted(names, key=lambda name: int(name.partition("_")[0]))]
 
     def folders(self, table: str) -> list[str]:
         """The folders that complete runs have written for ``table``, oldest first."""
-        written = {folder.split("/")[-2] for folder in _glob(self.spark, f"{self.path}/*/{table}")}
+        written = {folder.split("/")[-2] for folder in matching(self.spark, f"{self.path}/*/{table}")}
         return [f"{run}/{table}" for run in self.runs() if run.split("/")[-1] in written]
 
     def latest(self, table: str) -> DataFrame | None:
@@ -85,7 +86,7 @@ class OutputFolder:
         """The folders that make up an upserted table: its last whole copy and all changes since."""
         folders = self.folders(table)
         for start in reversed(range(len(folders))):
-            if _glob(self.spark, f"{folders[start]}/{WHOLE}"):
+            if matching(self.spark, f"{folders[start]}/{WHOLE}"):
                 return folders[start:]
         return folders
 
@@ -125,19 +126,4 @@ class Run:
         same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"changed.{name}")) for name in key]
         untouched = stored.join(changes.select(*key).alias("changed"), same_key, "left_anti")
         self.write(table, changes.unionByName(untouched))
-        _touch(self.output.spark, f"{self.folder}/{table}/{WHOLE}")
-
-
-def _locate(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
-
-
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
-    file_system, path = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
-
-
-def _touch(spark: SparkSession, name: str) -> None:
-    file_system, path = _locate(spark, name)
-    file_system.create(path, False).close()
+        touch(self.output.spark, f"{self.folder}/{table}/{WHOLE}")

@@ -19,9 +19,13 @@ class Table:
     schema: str
     key: tuple[str, ...]
 
+    def path(self, data_dir: str) -> str:
+        """Where the table lies in a data folder."""
+        return f"{data_dir}/{self.name}.parquet"
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All rows as they were delivered, repeats included."""
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, oldest first."""
@@ -76,5 +80,6 @@ TABLES = (COMMANDS, CONSOLE_LINES, OPENING_STATE, ACCOUNTS, CONVERSIONS, RATE_QU
 
 def currencies(spark: SparkSession) -> DataFrame:
     """The six currencies: ``code``, menu number ``idx``, ``label`` and ``is_base``."""
-    entries = ", ".join(f"({literals([code, idx, label])})" for idx, (code, label) in enumerate(CURRENCY_LABELS.items(), 1))
+    rows = ([code, idx, label] for idx, (code, label) in enumerate(CURRENCY_LABELS.items(), 1))
+    entries = ", ".join(f"({literals(row)})" for row in rows)
     return spark.sql(f"SELECT *, code = 'PHP' AS is_base FROM VALUES {entries} AS currencies(code, idx, label)")

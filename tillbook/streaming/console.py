@@ -8,35 +8,30 @@ from tillbook.operators import console, states
 from tillbook.operators.console import AWAITING_FIELD, ENDED, Prompt
 from tillbook.operators.ledger import gather_commands
 from tillbook.operators.ordering import Ordering
-from tillbook.sources.outputs import OutputFolder, Run
+from tillbook.sources.outputs import Run
 from tillbook.sources.tables import CONSOLE_LINES
 from tillbook.sources.workspace import checkpoint
-from tillbook.streaming.runner import CATCH_UP, Pace, run_stream
+from tillbook.streaming.runner import CATCH_UP, Pace, no_rows, run_stream
 
 # What is kept of a script between batches. ``open_lines`` are those of a turn that is not finished.
-SCRIPT_SCHEMA = f"""script_id bigint, is_open boolean, last_line_no bigint,
-    open_lines array<struct<line_no: bigint, line_text: string>>, account struct<{states.STATE_SCHEMA}>, n_applied bigint"""
+SCRIPT_SCHEMA = f"""
+    script_id bigint,
+    is_open boolean,
+    last_line_no bigint,
+    open_lines array<struct<line_no: bigint, line_text: string>>,
+    account struct<{states.STATE_SCHEMA}>,
+    n_applied bigint"""
 
 
-def stream_console_scripts(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_console_scripts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep each script's account current as its lines arrive in order. Upserts 'scripts'.
 
     A batch may end inside a command. The few lines of the unfinished turn are then kept and read
     again with the next batch, and the command acts once, as soon as its last field is there.
     """
-    output = OutputFolder(spark, out_dir)
-
-    def publish(arrived: DataFrame, run: Run) -> None:
-        scripts = output.merged("scripts", ["script_id"], only=arrived.select("script_id").distinct())
-        if scripts is None:
-            scripts, lines = spark.createDataFrame([], SCRIPT_SCHEMA).limit(0), arrived
-        else:
-            scripts = checkpoint(scripts)
-            lines = checkpoint(_lines_to_read(arrived, scripts))
-        order = console.script_order(lines)
-        run.upsert("scripts", _advance(scripts, checkpoint(console.cut_turns(lines, order)), order), ["script_id"])
-
-    run_stream(CONSOLE_LINES.read_stream(spark, data_dir, pace.files_per_batch), output, publish, pace)
+    output = run_stream(CONSOLE_LINES.read_stream(spark, data_dir, pace.files_per_batch), _advance, out_dir, pace)
     return output.merged("scripts", ["script_id"]).selectExpr(
         "script_id",
         f"{holder_label('account.holder_name')} AS holder_name",
@@ -46,6 +41,31 @@ def stream_console_scripts(spark: SparkSession, data_dir: str, out_dir: str | No
     )
 
 
+def _advance(arrived: DataFrame, run: Run) -> None:
+    scripts = run.output.merged("scripts", ["script_id"], only=arrived.select("script_id").distinct())
+    if scripts is None:
+        scripts, lines = no_rows(arrived.sparkSession, SCRIPT_SCHEMA), arrived
+    else:
+        scripts = checkpoint(scripts)
+        lines = checkpoint(_lines_to_read(arrived, scripts))
+    order = console.script_order(lines)
+    turns = checkpoint(console.cut_turns(lines, order))
+    advanced = (
+        _reading_positions(turns)
+        .join(_new_accounts(turns, scripts, console.as_session_order(order)), "script_id", "left")
+        .join(scripts.select("script_id", "account", "n_applied"), "script_id", "left")
+        .selectExpr(
+            "script_id",
+            "is_open",
+            "last_line_no",
+            "open_lines",
+            "coalesce(new_account, account) AS account",
+            "coalesce(n_applied, 0) + coalesce(n_newly_applied, 0) AS n_applied",
+        )
+    )
+    run.upsert("scripts", advanced, ["script_id"])
+
+
 def _lines_to_read(arrived: DataFrame, scripts: DataFrame) -> DataFrame:
     """The unfinished turns of ``scripts`` and the arrived lines that they have not read and still wait for."""
     placed = console.script_order(arrived).join_keys(arrived, scripts.select("script_id", "is_open", "last_line_no"))
@@ -53,27 +73,24 @@ def _lines_to_read(arrived: DataFrame, scripts: DataFrame) -> DataFrame:
     return fresh.unionByName(scripts.selectExpr("script_id", "inline(open_lines)"))
 
 
-def _advance(scripts: DataFrame, turns: DataFrame, line_order: Ordering) -> DataFrame:
-    """The new row of every script that has ``turns``."""
-    order = console.as_session_order(line_order)
+def _reading_positions(turns: DataFrame) -> DataFrame:
+    """How far each script has read, from its last turn."""
+    last_turns = turns.groupBy("script_id").agg(*named(awaiting="max_by(awaiting, seq)", lines="max_by(lines, seq)"))
+    lines = "transform(lines, line -> struct(line.line_no AS line_no, line.line_text AS line_text))"
+    return last_turns.selectExpr(
+        "script_id",
+        f"awaiting NOT IN ({ENDED}) AS is_open",
+        "element_at(lines, -1).line_no AS last_line_no",
+        f"IF(awaiting IN ({Prompt.MENU}, {ENDED}), array(), {lines}) AS open_lines",
+    )
+
+
+def _new_accounts(turns: DataFrame, scripts: DataFrame, order: Ordering) -> DataFrame:
+    """The accounts after the commands that have all their fields and have not acted in an earlier batch."""
     complete = console.typed_commands(turns.where(f"awaiting NOT IN ({AWAITING_FIELD})"))
     saved = scripts.where("account IS NOT NULL").select("account.*")
-    due = states.with_saved_state(gather_commands(complete, order), order, saved).where("saved IS NULL OR seq > saved.last_seq")
-    accounts = states.closing_states(states.run_with_states(due, order), n_new="count_if(status = 'applied')").selectExpr(
-        "session_id AS script_id", f"struct({', '.join(states.STATE_COLUMNS)}) AS new_account", "n_new"
-    )
-    unfinished = f"filter(lines, line -> awaiting NOT IN ({Prompt.MENU}, {ENDED}))"
-    return (
-        turns.groupBy("script_id")
-        .agg(*named(awaiting="max_by(awaiting, seq)", lines="max_by(lines, seq)"))
-        .join(accounts, "script_id", "left")
-        .join(scripts, "script_id", "left")
-        .selectExpr(
-            "script_id",
-            f"awaiting NOT IN ({ENDED}) AS is_open",
-            "element_at(lines, -1).line_no AS last_line_no",
-            f"transform({unfinished}, line -> struct(line.line_no AS line_no, line.line_text AS line_text)) AS open_lines",
-            "coalesce(new_account, account) AS account",
-            "coalesce(n_applied, 0) + coalesce(n_new, 0) AS n_applied",
-        )
+    gathered = states.with_saved_state(gather_commands(complete, order), order, saved)
+    ledger = states.run_with_states(gathered.where("saved IS NULL OR seq > saved.last_seq"), order)
+    return states.closing_states(ledger, n_newly_applied="count_if(status = 'applied')").selectExpr(
+        "session_id AS script_id", f"struct({', '.join(states.STATE_COLUMNS)}) AS new_account", "n_newly_applied"
     )

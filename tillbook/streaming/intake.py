@@ -6,33 +6,37 @@ from tillbook.functions.sql import named
 from tillbook.functions.utc import utc_date
 from tillbook.operators.validation import check_commands, failing, passing
 from tillbook.plans.intake.commands import BAD_COMMAND_COLUMNS, GOOD_COMMAND_COLUMNS
-from tillbook.sources.outputs import OutputFolder, Run
+from tillbook.sources.outputs import Run
 from tillbook.sources.tables import COMMANDS
 from tillbook.streaming.runner import CATCH_UP, Pace, run_stream
 
+# A batch holds each new command once, and a bare tick for every delivery, repeats included.
+_COUNTS = {
+    "n_good": "count_if(is_command AND reason IS NULL)",
+    "n_quarantined": "count(reason)",
+    "n_repeats": "count_if(NOT is_command) - count_if(is_command)",
+}
 
-def stream_command_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+
+def stream_command_intake(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Store each arriving command once, and count good, quarantined and repeated ones per day received.
 
     Appends to 'commands', 'quarantine' and 'counts'. A copy may come any time later, so the keys
     seen stay in Spark's state store without a watermark.
     """
     deliveries = COMMANDS.read_stream(spark, data_dir, pace.files_per_batch)
-    first_seen = check_commands(COMMANDS.first_deliveries(deliveries)).selectExpr("*", "true AS is_command")
+    commands = check_commands(COMMANDS.first_deliveries(deliveries)).selectExpr("*", "true AS is_command")
     ticks = deliveries.selectExpr("received_at", "false AS is_command")
-    counts = {
-        "n_good": "count_if(is_command AND reason IS NULL)",
-        "n_quarantined": "count(reason)",
-        "n_repeats": "count_if(NOT is_command) - count_if(is_command)",
-    }
-
-    def publish(batch: DataFrame, run: Run) -> None:
-        run.write_all(
-            commands=passing(batch.where("is_command")).selectExpr(*GOOD_COMMAND_COLUMNS),
-            quarantine=failing(batch).selectExpr(*BAD_COMMAND_COLUMNS, "reason"),
-            counts=batch.groupBy(*named(received_date=utc_date("received_at"))).agg(*named(**counts)),
-        )
-
-    output = OutputFolder(spark, out_dir)
-    run_stream(first_seen.unionByName(ticks, allowMissingColumns=True), output, publish, pace)
-    return output.appended("counts").groupBy("received_date").agg(*named(**{name: f"sum({name})" for name in counts}))
+    output = run_stream(commands.unionByName(ticks, allowMissingColumns=True), _route, out_dir, pace)
+    totals = named(**{name: f"sum({name})" for name in _COUNTS})
+    return output.appended("counts").groupBy("received_date").agg(*totals)
+
+
+def _route(batch: DataFrame, run: Run) -> None:
+    run.write_all(
+        commands=passing(batch.where("is_command")).selectExpr(*GOOD_COMMAND_COLUMNS),
+        quarantine=failing(batch).selectExpr(*BAD_COMMAND_COLUMNS, "reason"),
+        counts=batch.groupBy(*named(received_date=utc_date("received_at"))).agg(*named(**_COUNTS)),
+    )

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions.commands import LACKS_FUNDS
 from tillbook.functions.sql import named
 from tillbook.operators import states
-from tillbook.operators.lateness import blank_late_balances, refuse_late
+from tillbook.operators.lateness import ON_TIME, blank_late_balances, refuse_late
 from tillbook.operators.ledger import COMMAND_KEY, LEDGER_COLUMNS, gather_commands, session_order
 from tillbook.operators.validation import RAW_FIELDS, TYPED_FIELDS, check_commands, failing
 from tillbook.plans.ledger.books import REJECT_COLUMNS
-from tillbook.sources.outputs import OutputFolder, Run
+from tillbook.sources.outputs import Run
 from tillbook.sources.tables import COMMANDS
 from tillbook.sources.workspace import checkpoint
 from tillbook.streaming.runner import CATCH_UP, Pace, run_stream
@@ -22,6 +22,7 @@ from tillbook.streaming.runner import CATCH_UP, Pace, run_stream
 # The self-correcting balances keep a state for every stretch of 2**12 positions of a session.
 STRETCH_BITS = 12
 
+_SESSION_KEY = ["session_id"]
 _STRETCH_KEY = ["session_id", "stretch"]
 
 
@@ -30,21 +31,8 @@ def stream_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     Appends to 'ledger' and 'rejects', and upserts each session's name, balance and rates into 'states'.
     """
-    output = OutputFolder(spark, out_dir)
-
-    def publish(commands: DataFrame, run: Run) -> None:
-        order = session_order(commands)
-        saved = output.merged("states", ["session_id"], only=commands.select("session_id").distinct())
-        gathered = states.with_saved_state(gather_commands(commands, order, "received_at", *RAW_FIELDS), order, saved)
-        outcomes = checkpoint(states.run_with_states(refuse_late(gathered, order), order, *RAW_FIELDS))
-        run.write_all(
-            ledger=blank_late_balances(outcomes).selectExpr(*LEDGER_COLUMNS),
-            rejects=failing(outcomes).selectExpr(*REJECT_COLUMNS),
-        )
-        run.upsert("states", states.closing_states(outcomes.where("NOT (reason <=> 'LATE_COMMAND')")), ["session_id"])
-
-    run_stream(COMMANDS.first_deliveries(COMMANDS.read_stream(spark, data_dir, pace.files_per_batch)), output, publish, pace)
-    return output.appended("ledger")
+    commands = COMMANDS.first_deliveries(COMMANDS.read_stream(spark, data_dir, pace.files_per_batch))
+    return run_stream(commands, _extend_ledger, out_dir, pace).appended("ledger")
 
 
 def stream_balances(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
@@ -53,40 +41,52 @@ def stream_balances(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Appends to 'commands' and upserts 'stretches' and 'balances'. A session is replayed from the stretch
     of its lowest new command, so a long session is not run from its start again.
     """
-    output = OutputFolder(spark, out_dir)
-
-    def publish(arrived: DataFrame, run: Run) -> None:
-        touched = arrived.groupBy("session_id").agg(*named(first_stretch="min(stretch)"))
-        history, due, standing = output.appended("commands"), arrived, None
-        if history is not None:
-            known = output.merged("stretches", _STRETCH_KEY, only=touched.select("session_id"))
-            known = checkpoint(known.join(touched, "session_id"))
-            standing = known.where("stretch < first_stretch").drop("first_stretch")
-            due = due.unionByName(history.join(known.where("stretch >= first_stretch"), _STRETCH_KEY, "left_semi"))
-        stretches = checkpoint(_replay_stretches(due, standing))
-        run.write("commands", arrived)
-        run.upsert("stretches", stretches, _STRETCH_KEY)
-        run.upsert("balances", _balances(stretches if standing is None else stretches.unionByName(standing)), ["session_id"])
-
-    checked = check_commands(COMMANDS.first_deliveries(COMMANDS.read_stream(spark, data_dir, pace.files_per_batch)))
-    typed = checked.selectExpr(*COMMAND_KEY, "op", "reason", *TYPED_FIELDS, f"shiftright(seq, {STRETCH_BITS}) AS stretch")
-    run_stream(typed, output, publish, pace)
-    return output.merged("balances", ["session_id"])
-
-
-def _replay_stretches(commands: DataFrame, standing: DataFrame | None) -> DataFrame:
-    """The state and the overdrafts of each stretch of ``commands``, which continue the ``standing`` stretches."""
-    order = session_order(commands)
-    gathered = states.with_saved_state(order.gather(commands), order, None if standing is None else _last_states(standing))
-    ledger = states.run_with_states(gathered, order, "stretch")
-    return states.closing_states(ledger, "stretch", n_refused=f"count_if({LACKS_FUNDS})")
+    commands = COMMANDS.first_deliveries(COMMANDS.read_stream(spark, data_dir, pace.files_per_batch))
+    stretch = f"shiftright(seq, {STRETCH_BITS}) AS stretch"
+    checked = check_commands(commands).selectExpr(*COMMAND_KEY, "op", "reason", *TYPED_FIELDS, stretch)
+    return run_stream(checked, _correct_balances, out_dir, pace).merged("balances", _SESSION_KEY)
 
 
-def _last_states(stretches: DataFrame) -> DataFrame:
-    last = {name: f"max_by({name}, stretch)" for name in states.STATE_COLUMNS if name != "session_id"}
-    return stretches.groupBy("session_id").agg(*named(**last, n_refused="sum(n_refused)"))
+def _extend_ledger(commands: DataFrame, run: Run) -> None:
+    order = session_order(commands)
+    saved = run.output.merged("states", _SESSION_KEY, only=commands.select(_SESSION_KEY).distinct())
+    gathered = states.with_saved_state(gather_commands(commands, order, "received_at", *RAW_FIELDS), order, saved)
+    outcomes = checkpoint(states.run_with_states(refuse_late(gathered, order), order, *RAW_FIELDS))
+    run.write_all(
+        ledger=blank_late_balances(outcomes).selectExpr(*LEDGER_COLUMNS),
+        rejects=failing(outcomes).selectExpr(*REJECT_COLUMNS),
+    )
+    run.upsert("states", states.closing_states(outcomes.where(ON_TIME)), _SESSION_KEY)
+
+
+def _correct_balances(arrived: DataFrame, run: Run) -> None:
+    touched = arrived.groupBy("session_id").agg(*named(first_stretch="min(stretch)"))
+    known = run.output.merged("stretches", _STRETCH_KEY, only=touched.select(_SESSION_KEY))
+    if known is None:
+        replayed = current = _replay_stretches(arrived, None)
+    else:
+        known = checkpoint(known.join(touched, "session_id"))
+        standing = known.where("stretch < first_stretch").drop("first_stretch")
+        outdated = known.where("stretch >= first_stretch")
+        again = run.output.appended("commands").join(outdated, _STRETCH_KEY, "left_semi")
+        replayed = _replay_stretches(checkpoint(arrived.unionByName(again)), _last_states(standing))
+        current = replayed.unionByName(standing)
+    balances = states.with_holder_label(_last_states(current))
+    run.write("commands", arrived)
+    run.upsert("stretches", replayed, _STRETCH_KEY)
+    run.upsert(
+        "balances", balances.select("session_id", "holder_name", "balance_php", "last_seq", "n_refused"), _SESSION_KEY
+    )
+
+
+def _replay_stretches(commands: DataFrame, saved: DataFrame | None) -> DataFrame:
+    """The closing state and the overdrafts of each stretch of checked ``commands``."""
+    order = session_order(commands)
+    ledger = states.run_with_states(states.with_saved_state(order.gather(commands), order, saved), order, "stretch")
+    return checkpoint(states.closing_states(ledger, "stretch", n_refused=f"count_if({LACKS_FUNDS})"))
 
 
-def _balances(stretches: DataFrame) -> DataFrame:
-    labelled = states.with_holder_label(_last_states(stretches))
-    return labelled.select("session_id", "holder_name", "balance_php", "last_seq", "n_refused")
+def _last_states(stretches: DataFrame) -> DataFrame:
+    """Each session's state after its last stretch, with the overdrafts of all of them."""
+    last = {name: f"max_by({name}, stretch)" for name in states.STATE_COLUMNS if name not in _SESSION_KEY}
+    return stretches.groupBy(_SESSION_KEY).agg(*named(**last, n_refused="sum(n_refused)"))

@@ -12,11 +12,13 @@ from tillbook.functions.sql import named
 from tillbook.functions.utc import HOUR, MINUTE, interval_number
 from tillbook.operators.ledger import COMMAND_KEY
 from tillbook.operators.validation import check_commands
-from tillbook.sources.outputs import OutputFolder, Run
+from tillbook.sources.outputs import Run
 from tillbook.sources.tables import COMMANDS
 from tillbook.streaming.runner import CATCH_UP, Pace, run_stream
 
+# How far a file may fall behind the order of arrival without its commands being taken for old copies.
 ARRIVAL_DISORDER = "30 days"
+
 MAX_DELAY = HOUR
 IDLE_GAP = 30 * MINUTE
 
@@ -32,15 +34,13 @@ def stream_rejection_windows(
     Commands that took over an hour to arrive are left out. Upserts 'windows'.
     """
     windows = (
-        _dated_commands(spark, data_dir, pace)
+        _dated_commands(COMMANDS.read_stream(spark, data_dir, pace.files_per_batch))
         .where(f"unix_micros(received_at) - unix_micros(entered_at) <= {MAX_DELAY}")
         .groupBy(F.window("entered_at", "1 hour", "15 minutes"))
         .agg(*named(**_COUNTS))
         .selectExpr("window.start AS window_start", *_COUNTS, "n_failed / n_commands AS failed_share")
     )
-    output = OutputFolder(spark, out_dir)
-    run_stream(windows, output, lambda batch, run: run.upsert("windows", batch, ["window_start"]), pace, mode="update")
-    return output.merged("windows", ["window_start"])
+    return run_stream(windows, _update_windows, out_dir, pace, mode="update").merged("windows", ["window_start"])
 
 
 def stream_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
@@ -50,31 +50,33 @@ def stream_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None
     then rebuilt for the sessions that changed, from at most 48 slots a day however busy they are.
     """
     slots = (
-        _dated_commands(spark, data_dir, pace)
+        _dated_commands(COMMANDS.read_stream(spark, data_dir, pace.files_per_batch))
         .groupBy("session_id", *named(slot=interval_number("unix_micros(entered_at)", IDLE_GAP)))
         .agg(*named(started_at="min(entered_at)", ended_at="max(entered_at)", **_COUNTS))
     )
-    output = OutputFolder(spark, out_dir)
-
-    def publish(changed: DataFrame, run: Run) -> None:
-        stored = output.merged("slots", _SLOT_KEY, only=changed.select("session_id").distinct())
-        current = changed if stored is None else changed.unionByName(stored.join(changed, _SLOT_KEY, "left_anti"))
-        run.upsert("slots", changed, _SLOT_KEY)
-        run.upsert("visits", _join_slots(current), ["session_id"])
+    return run_stream(slots, _update_visits, out_dir, pace, mode="update").merged("visits", ["session_id"])
 
-    run_stream(slots, output, publish, pace, mode="update")
-    return output.merged("visits", ["session_id"])
 
-
-def _dated_commands(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    checked = check_commands(COMMANDS.read_stream(spark, data_dir, pace.files_per_batch).where("entered_at IS NOT NULL"))
+def _dated_commands(deliveries: DataFrame) -> DataFrame:
     return (
-        checked.selectExpr(*COMMAND_KEY, "reason", "entered_at", "received_at")
+        check_commands(deliveries.where("entered_at IS NOT NULL"))
+        .selectExpr(*COMMAND_KEY, "reason", "entered_at", "received_at")
         .withWatermark("received_at", ARRIVAL_DISORDER)
         .dropDuplicates([*COMMAND_KEY, "received_at"])
     )
 
 
+def _update_windows(changed: DataFrame, run: Run) -> None:
+    run.upsert("windows", changed, ["window_start"])
+
+
+def _update_visits(changed: DataFrame, run: Run) -> None:
+    stored = run.output.merged("slots", _SLOT_KEY, only=changed.select("session_id").distinct())
+    slots = changed if stored is None else changed.unionByName(stored.join(changed, _SLOT_KEY, "left_anti"))
+    run.upsert("slots", changed, _SLOT_KEY)
+    run.upsert("visits", _join_slots(slots), ["session_id"])
+
+
 def _join_slots(slots: DataFrame) -> DataFrame:
     by_time = "OVER (PARTITION BY session_id ORDER BY slot)"
     totals = named(started_at="min(started_at)", ended_at="max(ended_at)", **{name: f"sum({name})" for name in _COUNTS})

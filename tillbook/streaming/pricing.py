@@ -3,72 +3,94 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.currency import RATE_COLUMNS
-from tillbook.functions.sql import columns, literal, look_up, named
+from tillbook.functions.sql import columns, literal, look_up, named, when
 from tillbook.operators.bank_rates import QUOTE, join_as_of
 from tillbook.operators.pricing import apply_rates
 from tillbook.operators.validation import check_conversions, check_quotes, failing, passing
 from tillbook.plans.intake.feeds import BAD_REQUEST_COLUMNS, PRICED_REQUEST_COLUMNS
-from tillbook.sources.outputs import OutputFolder, Run
+from tillbook.sources.outputs import Run
 from tillbook.sources.tables import CONVERSIONS, RATE_QUOTES
 from tillbook.sources.workspace import checkpoint
 from tillbook.streaming.runner import CATCH_UP, Pace, run_stream
 
-_RESULT = ["conversion_id", "converted", "src_quote_id", "dst_quote_id", "reason"]
+_QUOTE_IDS = ["src_quote_id", "dst_quote_id"]
+_RESULT = ["conversion_id", "converted", *_QUOTE_IDS, "reason"]
 
 
 def stream_conversion_pricing(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP, quotes_ended: bool = False
 ) -> DataFrame:
     """Price each arriving request with the newest quotes that had been received by then.
 
     Either feed may run ahead. A price is final, and appended to 'priced' or 'quarantine', once the
-    quote feed has passed the request. Until then the request stays in 'waiting', with the price that
-    holds if no further quote comes; the result includes these. 'known_quotes' keeps the quotes that
-    a request may still need, and 'frontier' how far each feed has come.
+    quote feed has passed the request or, with ``quotes_ended``, is over. Until then the request stays
+    in 'waiting', with the price that holds if no further quote comes; the result includes these.
+    'known_quotes' keeps the quotes that a request may still need, and 'frontier' how far each feed is.
     """
-    requests = check_conversions(CONVERSIONS.first_deliveries(CONVERSIONS.read_stream(spark, data_dir, pace.files_per_batch)))
+    deliveries = CONVERSIONS.read_stream(spark, data_dir, pace.files_per_batch)
+    requests = check_conversions(CONVERSIONS.first_deliveries(deliveries))
     quotes = check_quotes(RATE_QUOTES.read_stream(spark, data_dir, pace.files_per_batch))
-    output = OutputFolder(spark, out_dir)
-
-    def with_stored(table: str, rows: DataFrame) -> DataFrame:
-        stored = output.latest(table)
-        return rows if stored is None else rows.union(stored.select(rows.columns))
-
-    def publish(batch: DataFrame, run: Run) -> None:
-        arrivals = batch.selectExpr("conversion_id IS NOT NULL AS is_request", "unix_micros(received_at) AS micros")
-        frontier = run.write("frontier", with_stored("frontier", arrivals).groupBy("is_request").agg(*named(micros="max(micros)")))
-        reached = dict(frontier.take(2))
-        requests_reached, quotes_reached = (f"timestamp_micros({literal(reached.get(side))})" for side in (True, False))
-
-        known = with_stored("known_quotes", passing(batch).where("quote IS NOT NULL").select("code", "received_at", "quote"))
-        unpriced = with_stored("waiting", batch.where("conversion_id IS NOT NULL").select(requests.columns))
-        priced = checkpoint(_price_as_received(unpriced, known))
-        is_final = f"(bad_field IS NOT NULL OR received_at < {quotes_reached}) IS TRUE"
-        # No request to come, or waiting, is older than this, so all quotes up to it fold into one per currency.
-        oldest_need = f"IF({requests_reached} > {quotes_reached}, {quotes_reached}, {requests_reached})"
-        run.write_all(
-            priced=passing(priced.where(is_final)).selectExpr(*PRICED_REQUEST_COLUMNS, "src_quote_id", "dst_quote_id"),
-            quarantine=failing(priced.where(is_final)).selectExpr(*BAD_REQUEST_COLUMNS, "reason"),
-            waiting=priced.where(f"NOT ({is_final})"),
-            known_quotes=_greatest_per_instant(known, f"greatest(received_at, {oldest_need})"),
-        )
-
-    feeds = requests.unionByName(quotes.selectExpr("code", "received_at", "reason", f"{QUOTE} AS quote"), allowMissingColumns=True)
-    run_stream(feeds, output, publish, pace)
+    quotes = quotes.selectExpr("code", "received_at", "reason", f"{QUOTE} AS quote")
+    output = run_stream(requests.unionByName(quotes, allowMissingColumns=True), _price_batch, out_dir, pace)
+    if quotes_ended:
+        with output.new_run("end") as run:
+            run.write_all(**_outcomes(output.latest("waiting"), is_final="true"))
     final = output.appended("priced").unionByName(output.appended("quarantine"), allowMissingColumns=True)
     return final.selectExpr(*_RESULT).union(output.latest("waiting").selectExpr(*_RESULT))
 
 
+def _price_batch(batch: DataFrame, run: Run) -> None:
+    requests_reached, quotes_reached = _advance_frontier(batch, run)
+    requests = batch.where("conversion_id IS NOT NULL").selectExpr(*BAD_REQUEST_COLUMNS, "reason")
+    quotes = passing(batch.where("conversion_id IS NULL")).select("code", "received_at", "quote")
+    known = _with_stored(quotes, "known_quotes", run)
+    priced = checkpoint(_price_as_received(_with_stored(requests, "waiting", run), known))
+    # No request that waits or is yet to come is older than this, so the quotes up to it fold into one per currency.
+    oldest_need = f"IF({requests_reached} > {quotes_reached}, {quotes_reached}, {requests_reached})"
+    run.write_all(
+        known_quotes=_greatest_per_instant(known, f"greatest(received_at, {oldest_need})"),
+        **_outcomes(priced, is_final=f"bad_field IS NOT NULL OR received_at < {quotes_reached}"),
+    )
+
+
+def _advance_frontier(batch: DataFrame, run: Run) -> list[str]:
+    """Store the last arrival so far of a request and of a quote, and return both as constants."""
+    arrivals = batch.select(
+        *named(
+            requests=when("conversion_id IS NOT NULL", "unix_micros(received_at)"),
+            quotes=when("conversion_id IS NULL", "unix_micros(received_at)"),
+        )
+    )
+    frontier = _with_stored(arrivals, "frontier", run).select(*named(requests="max(requests)", quotes="max(quotes)"))
+    return [f"timestamp_micros({literal(micros)})" for micros in run.write("frontier", frontier).first()]
+
+
+def _with_stored(rows: DataFrame, table: str, run: Run) -> DataFrame:
+    stored = run.output.latest(table)
+    return rows if stored is None else rows.union(stored.select(rows.columns))
+
+
 def _greatest_per_instant(quotes: DataFrame, instant: str) -> DataFrame:
     return quotes.groupBy("code", *named(received_at=instant)).agg(*named(quote="max(quote)"))
 
 
 def _price_as_received(requests: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Price requests at the greatest quotes received up to them; an earlier lack of a rate is judged anew."""
     updates = _greatest_per_instant(quotes, "received_at").toDF("code", "instant", "value")
     quoted = join_as_of(requests, "received_at", ["conversion_id"], updates, pick="max")
-    terms, ids = {"reason": "nvl2(bad_field, reason, NULL)"}, {}
+    rates, quote_ids = {}, {}
     for side in ("src", "dst"):
         quote = f"({look_up(side, RATE_COLUMNS)})"
-        terms[f"{side}_rate"] = f"IF({side} = 'PHP', 1D, {quote}.rate)"
-        ids[f"{side}_quote_id"] = f"IF(reason IS NULL, {quote}.quote_id, NULL)"
-    return apply_rates(quoted.withColumns(columns(**terms))).withColumns(columns(**ids)).drop(*RATE_COLUMNS.values())
+        rates[f"{side}_rate"] = f"IF({side} = 'PHP', 1D, {quote}.rate)"
+        quote_ids[f"{side}_quote_id"] = when("reason IS NULL", f"{quote}.quote_id")
+    priced = apply_rates(quoted.withColumns(columns(reason=when("bad_field IS NOT NULL", "reason"), **rates)))
+    return priced.withColumns(columns(**quote_ids)).drop(*RATE_COLUMNS.values())
+
+
+def _outcomes(priced: DataFrame, is_final: str) -> dict[str, DataFrame]:
+    final = priced.where(is_final)
+    return {
+        "priced": passing(final).selectExpr(*PRICED_REQUEST_COLUMNS, *_QUOTE_IDS),
+        "quarantine": failing(final).selectExpr(*BAD_REQUEST_COLUMNS, "reason"),
+        "waiting": priced.where(f"({is_final}) IS NOT TRUE"),
+    }

@@ -7,7 +7,7 @@ from tillbook.operators.bank_rates import QUOTE, good_quotes, greatest_quotes
 from tillbook.operators.ordering import BEFORE, by_range
 from tillbook.operators.validation import check_quotes, failing, passing
 from tillbook.plans.intake.feeds import BAD_QUOTE_COLUMNS
-from tillbook.sources.outputs import OutputFolder, Run
+from tillbook.sources.outputs import Run
 from tillbook.sources.tables import RATE_QUOTES
 from tillbook.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -16,7 +16,9 @@ JUMP_TOLERANCE = 0.05
 _DESK_KEY = ["desk", "code"]
 
 
-def stream_rate_card(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_rate_card(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep every desk's current rates up to date from quotes that arrive in any order.
 
     Upserts 'rates' from a streaming aggregate, and appends each invalid quote once to 'quarantine'.
@@ -24,40 +26,40 @@ def stream_rate_card(spark: SparkSession, data_dir: str, out_dir: str | None = N
     checked = check_quotes(RATE_QUOTES.read_stream(spark, data_dir, pace.files_per_batch))
     current = greatest_quotes(passing(checked), "desk")
     refused = RATE_QUOTES.first_deliveries(failing(checked))
+    changes = current.unionByName(refused, allowMissingColumns=True)
+    return run_stream(changes, _update_card, out_dir, pace, mode="update").merged("rates", _DESK_KEY)
 
-    def publish(batch: DataFrame, run: Run) -> None:
-        run.upsert("rates", passing(batch).select(current.columns), _DESK_KEY)
-        run.write("quarantine", failing(batch).selectExpr(*BAD_QUOTE_COLUMNS, "reason"))
 
-    output = OutputFolder(spark, out_dir)
-    run_stream(current.unionByName(refused, allowMissingColumns=True), output, publish, pace, mode="update")
-    return output.merged("rates", _DESK_KEY)
-
-
-def stream_rate_jumps(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_rate_jumps(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Raise an alert when a quote, taken in order of arrival, moves a current rate by over five percent.
 
     Appends to 'alerts' and keeps each currency's quote in 'current'. Only a greater quote replaces
     the current one, so stale and repeated quotes fall away without further state.
     """
-    output = OutputFolder(spark, out_dir)
-
-    def publish(arrived: DataFrame, run: Run) -> None:
-        quotes, current = arrived.drop("desk").distinct(), output.latest("current")
-        if current is not None:
-            # These have no time of arrival, so they sort before the new quotes.
-            quotes = quotes.unionByName(current, allowMissingColumns=True)
-        quotes, order = by_range(quotes, ["code"], ["received_at", "quote_id"])
-        moves = order.running(quotes, previous=BEFORE.max(QUOTE)).where(f"{QUOTE} > previous")
-        alerts = moves.selectExpr(
-            "quote_id",
-            "code",
-            "rate",
-            "previous.quote_id AS previous_quote_id",
-            "previous.rate AS previous_rate",
-            "rate / previous.rate AS ratio",
-        )
-        run.write_all(alerts=alerts.where(strays("ratio", JUMP_TOLERANCE)), current=greatest_quotes(quotes))
-
-    run_stream(good_quotes(RATE_QUOTES.read_stream(spark, data_dir, pace.files_per_batch)), output, publish, pace)
-    return output.appended("alerts")
+    quotes = good_quotes(RATE_QUOTES.read_stream(spark, data_dir, pace.files_per_batch)).drop("desk")
+    return run_stream(quotes, _raise_alerts, out_dir, pace).appended("alerts")
+
+
+def _update_card(changes: DataFrame, run: Run) -> None:
+    run.upsert("rates", passing(changes).select(*_DESK_KEY, "rate", "quote_id", "quoted_at"), _DESK_KEY)
+    run.write("quarantine", failing(changes).selectExpr(*BAD_QUOTE_COLUMNS, "reason"))
+
+
+def _raise_alerts(arrived: DataFrame, run: Run) -> None:
+    quotes, current = arrived.distinct(), run.output.latest("current")
+    if current is not None:
+        # These have no time of arrival, so they sort before the new quotes.
+        quotes = quotes.unionByName(current, allowMissingColumns=True)
+    quotes, order = by_range(quotes, ["code"], ["received_at", "quote_id"])
+    replacing = order.running(quotes, previous=BEFORE.max(QUOTE)).where(f"{QUOTE} > previous")
+    moves = replacing.selectExpr(
+        "quote_id",
+        "code",
+        "rate",
+        "previous.quote_id AS previous_quote_id",
+        "previous.rate AS previous_rate",
+        "rate / previous.rate AS ratio",
+    )
+    run.write_all(alerts=moves.where(strays("ratio", JUMP_TOLERANCE)), current=greatest_quotes(quotes))

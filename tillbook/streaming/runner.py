@@ -3,7 +3,8 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillbook.sources.outputs import OutputFolder, Run
 from tillbook.sources.workspace import checkpoint
@@ -25,13 +26,19 @@ CATCH_UP = Pace()
 
 
 def run_stream(
-    stream: DataFrame, output: OutputFolder, publish: Callable[[DataFrame, Run], None], pace: Pace, mode: str = "append"
-) -> None:
-    """Call ``publish`` with each micro-batch and the run that takes its tables.
+    stream: DataFrame,
+    publish: Callable[[DataFrame, Run], None],
+    out_dir: str | None,
+    pace: Pace,
+    mode: str = "append",
+) -> OutputFolder:
+    """Call ``publish`` with each micro-batch and the run that takes its tables; returns their folder.
 
     Spark repeats the last batch after a stop. A batch whose run is complete is then skipped, and one
     whose run is not starts again from the tables as they were before it.
     """
+    spark = stream.sparkSession
+    output = OutputFolder(spark, out_dir)
 
     def publish_once(batch: DataFrame, batch_id: int) -> None:
         # Even a batch that is skipped must be computed, or Spark's own state would miss it.
@@ -39,14 +46,19 @@ def run_stream(
         label = f"batch-{batch_id}"
         if output.runs(label) or (output.runs() and rows.isEmpty()):
             return
-        # A batch belongs to the stream's copy of the session, which has adaptive execution switched off.
-        rows = output.spark.createDataFrame([], rows.schema).limit(0).union(rows)
         with output.new_run(label) as run:
-            publish(rows, run)
+            # The union moves the rows out of the stream's copy of the session, which lacks adaptive execution.
+            publish(no_rows(spark, rows.schema).union(rows), run)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output.path}/_progress")
     writer.foreachBatch(publish_once).trigger(**trigger).start().awaitTermination()
     if not output.runs():
         with output.new_run("empty") as run:
-            publish(output.spark.createDataFrame([], stream.schema), run)
+            publish(no_rows(spark, stream.schema), run)
+    return output
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimiser knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)

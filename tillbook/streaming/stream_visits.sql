@@ -1,5 +1,6 @@
 WITH dated AS (
-    SELECT *, epoch_us(entered_at) - lag(epoch_us(entered_at)) OVER (PARTITION BY session_id ORDER BY entered_at) AS idle
+    SELECT *,
+        epoch_us(entered_at) - lag(epoch_us(entered_at)) OVER (PARTITION BY session_id ORDER BY entered_at) AS idle
     FROM (SELECT DISTINCT session_id, seq, entered_at FROM commands WHERE entered_at IS NOT NULL)
 ), numbered AS (
     SELECT *, count(*) FILTER (idle > 1800000000) OVER (PARTITION BY session_id ORDER BY entered_at) AS visit FROM dated
