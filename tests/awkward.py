@@ -15,7 +15,8 @@ CHOICES = [*CODES, "1", "1", "1", "php", "2", "[2]", " usd ", "U\t[S]D", "2.9",
 BAD_CHOICES = [None, "", " ", "[]", "[ ]", "0", "0.9", "7", "-2147483648", "inf", "1e99", "xau", "\xa0usd", "ＵＳＤ", "é"]
 AMOUNTS = ["0.1", "0.2", "0.3", "0.30000000000000004", "1", "5.", ".5", "10", "+25", " 40\r\n", "1E2", "0.005", "2.675"]
 EXTREME_AMOUNTS = ["1e308", "1.7e308", "1e-320", "1e23", "9007199254740993"]
-BAD_AMOUNTS = [None, "", " ", "0", "-0", "-1", "1e-999", "1e999", "-Inf", "\tINFINITY ", "NaN", "1d", "1_0", "5\u2028", "."]
+BAD_AMOUNTS = [None, "", " ", "0", "-0", "-1", "1e-999", "1e999", "-Inf", "\tINFINITY "]
+BAD_AMOUNTS += ["NaN", "1d", "1_0", "5 ", "."]
 DAYS = ["1", "2", " 3\t", "30", None, "", " ", "0", "-0", "-5", "05", "+5", "2.5", "2147483648", "-2147483648", "３"]
 NAMES = ["Ana", " Ana\r", "ana", "Ana\xa0", "Bo\nLee", "C\\D", "(not registered)", "𝒵oë", None, "", " \t\r\n"]
 FEED_CODES = [*CODES * 4, "usd", " Eur\t", None, "", "2", "[USD]", "\xa0USD"]

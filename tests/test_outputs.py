@@ -27,6 +27,7 @@ def test_an_unfinished_run_is_invisible(spark, tmp_path):
     with pytest.raises(InterruptedError), output.new_run() as run:
         run.write("numbers", spark.range(50))
         raise InterruptedError
+    output = OutputFolder(spark, tmp_path)
     assert (output.latest("numbers").count(), output.appended("numbers").count()) == (2, 3)
 
 
@@ -38,10 +39,23 @@ def test_upserts_replace_whole_keys_also_across_compaction(spark, tmp_path):
         changes = spark.createDataFrame(expected[key], "key int, version int, row int")
         with output.new_run() as run:
             run.upsert("rows", changes, ["key"])
-    assert len(output.change_sets("rows")) == 2
+    output = OutputFolder(spark, tmp_path)
+    assert len(output.folders("rows")) == 2
     assert_same_rows(output.merged("rows", ["key"]), [row for rows in expected.values() for row in rows])
 
 
+def test_a_lookup_finds_its_keys_and_hands_their_ranges_to_the_scan(spark, tmp_path, capsys):
+    output = OutputFolder(spark, tmp_path)
+    with output.new_run() as run:
+        run.upsert("rows", spark.range(-5000, 5000), ["id"])
+    for wanted in ([], [-(2**63), 7, 2**63 - 1], [-4999, 4000, 4001, 4005]):
+        keys = spark.createDataFrame([(key,) for key in wanted], "id bigint")
+        found = output.merged("rows", ["id"], only=keys)
+        assert_same_rows(found, [(key,) for key in wanted if abs(key) < 5000])
+    found.explain("formatted")
+    assert "And(GreaterThanOrEqual(id,4000),LessThanOrEqual(id,4005))" in capsys.readouterr().out
+
+
 def test_working_space_is_the_configured_folder_and_never_local_on_a_cluster(spark):
     assert spark.conf.get("spark.checkpoint.dir") in OutputFolder(spark).path
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
@@ -105,12 +119,11 @@ def test_increments_apply_each_command_once(spark, tmp_path, awkward_dir, awkwar
 
 
 def test_restatement_corrects_the_stored_ledger_once(spark, tmp_path, sample_dir):
+    for _ in range(2):
+        late_command_restatement(spark, sample_dir, tmp_path)
     output = OutputFolder(spark, tmp_path)
-    late_command_restatement(spark, sample_dir, tmp_path)
+    assert [run.label for run in output.runs] == ["live", "restatement"]
     assert_matches_sql(output.merged("ledger", COMMAND_KEY), "ledger_replay", sample_dir)
-    runs = output.runs()
-    late_command_restatement(spark, sample_dir, tmp_path)
-    assert output.runs() == runs
 
 
 def test_an_older_write_does_not_displace_a_stored_rate(spark, tmp_path, awkward_dir, awkward_rows):

@@ -89,7 +89,9 @@ def test_every_stream_is_covered():
     assert set(ARRIVAL_ORDERS) == {name for name in jobs() if name.startswith("stream_")}
 
 
-def test_a_stream_without_files_has_an_empty_result(spark, tmp_path):
+def test_a_stream_needs_its_folder_but_no_files_yet(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        stream_rate_card(spark, str(tmp_path))
     (tmp_path / "rate_quotes.parquet").mkdir()
     assert stream_rate_card(spark, str(tmp_path)).collect() == []
 

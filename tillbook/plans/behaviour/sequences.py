@@ -4,22 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.domain import OPS
-from tillbook.functions.sql import named, when
+from tillbook.functions.sql import literals, named, when
 from tillbook.operators.ledger import COMMAND_KEY, replay, session_order
 from tillbook.operators.ordering import BEFORE
 from tillbook.sources.outputs import OutputFolder
 from tillbook.sources.tables import COMMANDS
 from tillbook.sources.workspace import checkpoint
 
-# Each operation, rejected or not, and the unknown ones.
+# A command's kind is its operation, rejected or not; all unknown operations are one more kind.
+KINDS = (*OPS, *(f"{op} rejected" for op in OPS), "invalid")
 KIND = "CASE WHEN reason IS NULL THEN op WHEN reason = 'INVALID_OP' THEN 'invalid' ELSE concat(op, ' rejected') END"
-N_KINDS = 2 * len(OPS) + 1
 
 
 def unusual_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn how likely each kind of command is after each other, and score every session by its mean surprise.
 
-    Publishes the probabilities of the transitions seen, with add-one smoothing, as 'transitions'.
+    Publishes the probability of each of the 169 transitions, with add-one smoothing, as 'transitions'.
     """
     commands = COMMANDS.read(spark, data_dir)
     order = session_order(commands)
@@ -30,18 +30,20 @@ def unusual_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = N
         .groupBy("session_id", *transition)
         .agg(*named(n="count(previous_kind)", first_seq="min(seq)"))
     )
-    learned = (
-        per_session.where("n > 0")
-        .groupBy(*transition)
-        .agg(*named(n_seen="sum(n)"))
-        .selectExpr("*", f"(n_seen + 1) / (sum(n_seen) OVER (PARTITION BY previous_kind) + {N_KINDS}) AS probability")
-    )
     with OutputFolder(spark, out_dir).new_run() as run:
-        learned = run.write("transitions", learned)
+        learned = run.write("transitions", _probabilities(per_session.where("n > 0").select(*transition, "n")))
     scores = named(
         n_transitions="sum(n)",
         surprise="try_divide(sum(-n * ln(probability)), sum(n))",
         rarest_seq=f"min_by(first_seq, {when('n > 0', 'struct(probability, first_seq)')})",
     )
-    # There are at most N_KINDS squared transitions to broadcast.
+    # The broadcast holds one row per pair of kinds.
     return per_session.join(F.broadcast(learned), transition, "left").groupBy("session_id").agg(*scores)
+
+
+def _probabilities(seen: DataFrame) -> DataFrame:
+    every_kind = f"explode(array({literals(KINDS)}))"
+    smoothing = seen.sparkSession.sql(f"SELECT {every_kind}").selectExpr("*", every_kind, "1")
+    weights = seen.union(smoothing).groupBy("previous_kind", "kind").agg(*named(weight="sum(n)"))
+    probability = "weight / sum(weight) OVER (PARTITION BY previous_kind)"
+    return weights.selectExpr("previous_kind", "kind", "weight - 1 AS n_seen", f"{probability} AS probability")

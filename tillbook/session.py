@@ -18,6 +18,8 @@ TUNING = {
     # Jobs and micro-batches repeat the same stages, whose compiled code can then be used again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM never compiles a larger method, so such a stage is better run operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -6,102 +6,111 @@ Every run writes its tables into a numbered folder of its own and marks it compl
     <out_dir>/000002_run_5f3a9c1e/rejects/part-*.parquet
     <out_dir>/000002_run_5f3a9c1e/_COMPLETE
 
-Readers see complete runs only. Nothing is overwritten, renamed or removed, which makes the layout
-safe on object stores. An output folder has one writer at a time.
+Readers see complete runs only. Nothing that an earlier run wrote is overwritten, moved or removed.
+An output folder has one writer at a time.
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.functions.sql import named
 from tillbook.sources.files import matching, touch
 from tillbook.sources.workspace import new_folder
 
 COMPLETE = "_COMPLETE"
-WHOLE = "_WHOLE"
+WHOLE = "_WHOLE_{table}"
 
 # After this many runs of changes, an upserted table is written whole again to keep reads short.
 MAX_CHANGE_SETS = 16
 
+# A lookup tells the Parquet reader at most this many ranges in which its keys lie.
+MAX_KEY_RANGES = 32
+
 
 class OutputFolder:
-    """The runs of one job. Without a ``path`` they go to a new folder in the shared working space."""
+    """The runs that were complete when the folder was opened, and those written through it since.
+
+    Without a ``path``, it is a new folder in the shared working space.
+    """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/") if path else new_folder(spark, "output")
+        entries = defaultdict(set)
+        for found in matching(spark, f"{self.path}/[0-9]*_*_*/*"):
+            *_, run, entry = found.split("/")
+            entries[run].add(entry)
+        complete = (Run(self, name, entries[name]) for name in entries if COMPLETE in entries[name])
+        self.runs = sorted(complete, key=lambda run: run.number)
 
     @contextmanager
     def new_run(self, label: str = "run") -> Iterator["Run"]:
         """Start a run; its tables become visible together if the block ends without an error."""
-        folder = f"{self.path}/{len(self.runs()) + 1:06d}_{label}_{uuid.uuid4().hex[:8]}"
-        yield Run(self, folder)
-        touch(self.spark, f"{folder}/{COMPLETE}")
-
-    def runs(self, label: str = "*") -> list[str]:
-        """The folders of the complete runs, oldest first; all of them, or those with ``label``."""
-        names = [marker.split("/")[-2] for marker in matching(self.spark, f"{self.path}/*_{label}_*/{COMPLETE}")]
-        return [f"{self.path}/{name}" for name in sorted(names, key=lambda name: int(name.partition("_")[0]))]
+        number = self.runs[-1].number + 1 if self.runs else 1
+        run = Run(self, f"{number:06d}_{label}_{uuid.uuid4().hex[:8]}", set())
+        yield run
+        run.mark(COMPLETE)
+        self.runs.append(run)
 
     def folders(self, table: str) -> list[str]:
-        """The folders that complete runs have written for ``table``, oldest first."""
-        written = {folder.split("/")[-2] for folder in matching(self.spark, f"{self.path}/*/{table}")}
-        return [f"{run}/{table}" for run in self.runs() if run.split("/")[-1] in written]
+        """The folders that make up ``table``, oldest first, starting with its last whole copy if it has one."""
+        folders = []
+        for run in reversed(self.runs):
+            if table in run.entries:
+                folders.append(f"{run.folder}/{table}")
+            if WHOLE.format(table=table) in run.entries:
+                break
+        return folders[::-1]
 
     def latest(self, table: str) -> DataFrame | None:
         """A table that each run replaces; ``None`` before the first."""
         folders = self.folders(table)
         return self.spark.read.parquet(folders[-1]) if folders else None
 
-    def appended(self, table: str) -> DataFrame | None:
-        """A table that each run adds rows to; ``None`` before the first."""
+    def appended(self, table: str, only: DataFrame | None = None) -> DataFrame | None:
+        """A table that each run adds rows to; ``None`` before the first. ``only`` is as for ``merged``."""
         folders = self.folders(table)
-        return self.spark.read.parquet(*folders) if folders else None
+        return _narrowed(self.spark.read.parquet(*folders), only) if folders else None
 
     def merged(self, table: str, key: Sequence[str], only: DataFrame | None = None) -> DataFrame | None:
         """An upserted table: each key's rows from the last run that wrote any; ``None`` before the first.
 
-        ``only`` holds distinct values of some key columns and narrows the result before it is merged.
+        ``only`` holds the values of some integer key columns and narrows the table to them.
         """
-        folders = self.change_sets(table)
+        folders = self.folders(table)
         if not folders:
             return None
-        reader = self.spark.read.schema(self.spark.read.parquet(folders[-1]).schema)
-        versions = [reader.parquet(folder).withColumn("_run", F.lit(run)) for run, folder in enumerate(folders)]
-        rows = reduce(DataFrame.unionByName, versions)
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi").select(rows.columns)
+        reader = self.spark.read.schema(self.latest(table).schema)
+        versions = (reader.parquet(folder).selectExpr("*", f"{run} AS _run") for run, folder in enumerate(folders))
+        rows = _narrowed(reduce(DataFrame.union, versions), only)
         if len(folders) > 1:
-            age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_run")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+            age = f"rank() OVER (PARTITION BY {', '.join(key)} ORDER BY _run DESC) AS _age"
+            rows = rows.selectExpr("*", age).where("_age = 1")
         return rows.drop("_run", "_age")
 
-    def change_sets(self, table: str) -> list[str]:
-        """The folders that make up an upserted table: its last whole copy and all changes since."""
-        folders = self.folders(table)
-        for start in reversed(range(len(folders))):
-            if matching(self.spark, f"{folders[start]}/{WHOLE}"):
-                return folders[start:]
-        return folders
-
 
 class Run:
-    """A run that is being written."""
+    """One run's folder, with the names of the tables and markers in it as ``entries``."""
 
-    def __init__(self, output: OutputFolder, folder: str):
+    def __init__(self, output: OutputFolder, name: str, entries: set[str]):
+        number, self.label, _ = name.split("_")
+        self.number = int(number)
         self.output = output
-        self.folder = folder
+        self.folder = f"{output.path}/{name}"
+        self.entries = entries
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as Parquet and return the stored table."""
         path = f"{self.folder}/{table}"
         rows.write.parquet(path)
+        self.entries.add(table)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -116,14 +125,37 @@ class Run:
     def write_text(self, name: str, lines: DataFrame) -> None:
         """Store a single string column as UTF-8 text, one line per row."""
         lines.write.text(f"{self.folder}/{name}")
+        self.entries.add(name)
 
     def upsert(self, table: str, changes: DataFrame, key: Sequence[str]) -> None:
         """Replace the stored rows of every key in ``changes``; ``OutputFolder.merged`` reads the result."""
-        if len(self.output.change_sets(table)) < MAX_CHANGE_SETS:
+        if len(self.output.folders(table)) < MAX_CHANGE_SETS:
             self.write(table, changes)
             return
-        stored = self.output.merged(table, key).alias("stored")
-        same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"changed.{name}")) for name in key]
-        untouched = stored.join(changes.select(*key).alias("changed"), same_key, "left_anti")
-        self.write(table, changes.unionByName(untouched))
-        touch(self.output.spark, f"{self.folder}/{table}/{WHOLE}")
+        # Keys are compared as structs, in which a null equals a null.
+        whole_key = f"struct({', '.join(key)}) AS _key"
+        stored = self.output.merged(table, key).selectExpr("*", whole_key)
+        untouched = stored.join(changes.selectExpr(whole_key), "_key", "left_anti").drop("_key")
+        self.write(table, changes.unionByName(untouched).sort(*key))
+        self.mark(WHOLE.format(table=table))
+
+    def mark(self, marker: str) -> None:
+        """Leave an empty marker file."""
+        touch(self.output.spark, f"{self.folder}/{marker}")
+        self.entries.add(marker)
+
+
+def _narrowed(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """The rows that match ``keys``, read without the files and row groups that lie outside their ranges.
+
+    Ids are mostly handed out in order of time, so the keys of one batch fall into a few narrow ranges.
+    """
+    if keys is None:
+        return rows
+    name = keys.columns[0]
+    lowest, highest = keys.selectExpr(f"coalesce(min({name}), 0)", f"coalesce(max({name}), 0)").first()
+    bits = ((highest - lowest) // (MAX_KEY_RANGES - 1)).bit_length()
+    buckets = keys.groupBy(*named(bucket=f"shiftright({name}, {bits})"))
+    ranges = buckets.agg(*named(low=f"min({name})", high=f"max({name})")).collect()
+    within = " OR ".join(f"{name} >= {low} AND {name} <= {high}" for _, low, high in ranges)
+    return rows.where(within or "false").join(keys, keys.columns, "left_semi").select(rows.columns)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.domain import CURRENCY_LABELS
 from tillbook.functions.sql import literals
+from tillbook.sources.files import matching
 
 
 @dataclass(frozen=True)
@@ -29,16 +30,14 @@ class Table:
 
     def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, oldest first."""
+        if not matching(spark, self.path(data_dir)):
+            raise FileNotFoundError(self.path(data_dir))
         reader = spark.readStream.schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a single file only when it is named through a glob.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
-    def first_deliveries(self, stream: DataFrame) -> DataFrame:
-        """Drop repeated deliveries from a stream of this table; only the keys go into the state store."""
-        return stream.dropDuplicates(list(self.key))
-
 
 COMMANDS = Table(
     "commands",

@@ -8,6 +8,7 @@ from tillbook.operators.validation import check_commands, failing, passing
 from tillbook.plans.intake.commands import BAD_COMMAND_COLUMNS, GOOD_COMMAND_COLUMNS
 from tillbook.sources.outputs import Run
 from tillbook.sources.tables import COMMANDS
+from tillbook.streaming.deliveries import first_deliveries
 from tillbook.streaming.runner import CATCH_UP, Pace, run_stream
 
 # A batch holds each new command once, and a bare tick for every delivery, repeats included.
@@ -27,7 +28,7 @@ def stream_command_intake(
     seen stay in Spark's state store without a watermark.
     """
     deliveries = COMMANDS.read_stream(spark, data_dir, pace.files_per_batch)
-    commands = check_commands(COMMANDS.first_deliveries(deliveries)).selectExpr("*", "true AS is_command")
+    commands = check_commands(first_deliveries(deliveries, COMMANDS.key)).selectExpr("*", "true AS is_command")
     ticks = deliveries.selectExpr("received_at", "false AS is_command")
     output = run_stream(commands.unionByName(ticks, allowMissingColumns=True), _route, out_dir, pace)
     totals = named(**{name: f"sum({name})" for name in _COUNTS})

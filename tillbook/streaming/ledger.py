@@ -17,6 +17,7 @@ from tillbook.plans.ledger.books import REJECT_COLUMNS
 from tillbook.sources.outputs import Run
 from tillbook.sources.tables import COMMANDS
 from tillbook.sources.workspace import checkpoint
+from tillbook.streaming.deliveries import first_deliveries
 from tillbook.streaming.runner import CATCH_UP, Pace, run_stream
 
 # The self-correcting balances keep a state for every stretch of 2**12 positions of a session.
@@ -31,7 +32,7 @@ def stream_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     Appends to 'ledger' and 'rejects', and upserts each session's name, balance and rates into 'states'.
     """
-    commands = COMMANDS.first_deliveries(COMMANDS.read_stream(spark, data_dir, pace.files_per_batch))
+    commands = first_deliveries(COMMANDS.read_stream(spark, data_dir, pace.files_per_batch), COMMANDS.key)
     return run_stream(commands, _extend_ledger, out_dir, pace).appended("ledger")
 
 
@@ -41,7 +42,7 @@ def stream_balances(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Appends to 'commands' and upserts 'stretches' and 'balances'. A session is replayed from the stretch
     of its lowest new command, so a long session is not run from its start again.
     """
-    commands = COMMANDS.first_deliveries(COMMANDS.read_stream(spark, data_dir, pace.files_per_batch))
+    commands = first_deliveries(COMMANDS.read_stream(spark, data_dir, pace.files_per_batch), COMMANDS.key)
     stretch = f"shiftright(seq, {STRETCH_BITS}) AS stretch"
     checked = check_commands(commands).selectExpr(*COMMAND_KEY, "op", "reason", *TYPED_FIELDS, stretch)
     return run_stream(checked, _correct_balances, out_dir, pace).merged("balances", _SESSION_KEY)
@@ -67,8 +68,7 @@ def _correct_balances(arrived: DataFrame, run: Run) -> None:
     else:
         known = checkpoint(known.join(touched, "session_id"))
         standing = known.where("stretch < first_stretch").drop("first_stretch")
-        outdated = known.where("stretch >= first_stretch")
-        again = run.output.appended("commands").join(outdated, _STRETCH_KEY, "left_semi")
+        again = run.output.appended("commands", only=known.where("stretch >= first_stretch").select(_STRETCH_KEY))
         replayed = _replay_stretches(checkpoint(arrived.unionByName(again)), _last_states(standing))
         current = replayed.unionByName(standing)
     balances = states.with_holder_label(_last_states(current))

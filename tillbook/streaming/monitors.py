@@ -1,8 +1,7 @@
 """Live views of terminal activity, by the time at which commands were entered.
 
 Terminal clocks run ahead or step back, so a watermark on them would drop good commands. The
-watermark is on ``received_at``, in whose order commands arrive, and serves only to forget old keys:
-a copy that comes after its key is forgotten lies behind the watermark and is dropped as well.
+watermark is on ``received_at``, in whose order commands arrive, and serves only to forget old keys.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.sql import named
 from tillbook.functions.utc import HOUR, MINUTE, interval_number
-from tillbook.operators.ledger import COMMAND_KEY
 from tillbook.operators.validation import check_commands
 from tillbook.sources.outputs import Run
 from tillbook.sources.tables import COMMANDS
+from tillbook.streaming.deliveries import first_deliveries
 from tillbook.streaming.runner import CATCH_UP, Pace, run_stream
 
 # How far a file may fall behind the order of arrival without its commands being taken for old copies.
@@ -58,12 +57,9 @@ def stream_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def _dated_commands(deliveries: DataFrame) -> DataFrame:
-    return (
-        check_commands(deliveries.where("entered_at IS NOT NULL"))
-        .selectExpr(*COMMAND_KEY, "reason", "entered_at", "received_at")
-        .withWatermark("received_at", ARRIVAL_DISORDER)
-        .dropDuplicates([*COMMAND_KEY, "received_at"])
-    )
+    checked = check_commands(deliveries.where("entered_at IS NOT NULL"))
+    outcomes = checked.selectExpr(*COMMANDS.key, "reason", "entered_at", "received_at")
+    return first_deliveries(outcomes, COMMANDS.key, forget_after=ARRIVAL_DISORDER)
 
 
 def _update_windows(changed: DataFrame, run: Run) -> None:

@@ -11,6 +11,7 @@ from tillbook.plans.intake.feeds import BAD_REQUEST_COLUMNS, PRICED_REQUEST_COLU
 from tillbook.sources.outputs import Run
 from tillbook.sources.tables import CONVERSIONS, RATE_QUOTES
 from tillbook.sources.workspace import checkpoint
+from tillbook.streaming.deliveries import first_deliveries
 from tillbook.streaming.runner import CATCH_UP, Pace, run_stream
 
 _QUOTE_IDS = ["src_quote_id", "dst_quote_id"]
@@ -28,7 +29,7 @@ def stream_conversion_pricing(
     'known_quotes' keeps the quotes that a request may still need, and 'frontier' how far each feed is.
     """
     deliveries = CONVERSIONS.read_stream(spark, data_dir, pace.files_per_batch)
-    requests = check_conversions(CONVERSIONS.first_deliveries(deliveries))
+    requests = check_conversions(first_deliveries(deliveries, CONVERSIONS.key))
     quotes = check_quotes(RATE_QUOTES.read_stream(spark, data_dir, pace.files_per_batch))
     quotes = quotes.selectExpr("code", "received_at", "reason", f"{QUOTE} AS quote")
     output = run_stream(requests.unionByName(quotes, allowMissingColumns=True), _price_batch, out_dir, pace)

@@ -9,6 +9,7 @@ from tillbook.operators.validation import check_quotes, failing, passing
 from tillbook.plans.intake.feeds import BAD_QUOTE_COLUMNS
 from tillbook.sources.outputs import Run
 from tillbook.sources.tables import RATE_QUOTES
+from tillbook.streaming.deliveries import first_deliveries
 from tillbook.streaming.runner import CATCH_UP, Pace, run_stream
 
 JUMP_TOLERANCE = 0.05
@@ -25,7 +26,7 @@ def stream_rate_card(
     """
     checked = check_quotes(RATE_QUOTES.read_stream(spark, data_dir, pace.files_per_batch))
     current = greatest_quotes(passing(checked), "desk")
-    refused = RATE_QUOTES.first_deliveries(failing(checked))
+    refused = first_deliveries(failing(checked), RATE_QUOTES.key)
     changes = current.unionByName(refused, allowMissingColumns=True)
     return run_stream(changes, _update_card, out_dir, pace, mode="update").merged("rates", _DESK_KEY)
 

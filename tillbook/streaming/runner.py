@@ -44,7 +44,7 @@ def run_stream(
         # Even a batch that is skipped must be computed, or Spark's own state would miss it.
         rows = checkpoint(batch)
         label = f"batch-{batch_id}"
-        if output.runs(label) or (output.runs() and rows.isEmpty()):
+        if any(run.label == label for run in output.runs) or (output.runs and rows.isEmpty()):
             return
         with output.new_run(label) as run:
             # The union moves the rows out of the stream's copy of the session, which lacks adaptive execution.
@@ -53,7 +53,7 @@ def run_stream(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output.path}/_progress")
     writer.foreachBatch(publish_once).trigger(**trigger).start().awaitTermination()
-    if not output.runs():
+    if not output.runs:
         with output.new_run("empty") as run:
             publish(no_rows(spark, stream.schema), run)
     return output
