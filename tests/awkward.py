@@ -1,6 +1,6 @@
 """Random tables that are dense in edge cases. All names and all broken text are made up for the tests.
 
-Positions are negative, huge and far apart, so that sequences span every level of blocks. Times
+Positions are negative, huge and far apart, so that short sequences span many blocks. Times
 fall on a coarse grid, so that ties and exact boundaries are common.
 """
 

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.building import write_tables
+from tillbook.operators.ordering import MAX_KEY_ROWS_SETTING
 from tillbook.session import build_session
 from tillbook.sources.tables import TABLES
 
@@ -37,6 +38,14 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def splitting(spark) -> SparkSession:
+    """A session in which keys of over 20 rows count as large, so that small data takes the path of large data."""
+    session = spark.newSession()
+    session.conf.set(MAX_KEY_ROWS_SETTING, 20)
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A data set of ordinary shape, with about 24,000 commands."""

@@ -81,7 +81,7 @@ def read_field(name: str, text: str):
 
 @dataclass
 class Teller:
-    """One session, with all that it has printed."""
+    """One session, with what its last command printed."""
 
     holder: str = "(not registered)"
     balance: float = 0.0
@@ -91,10 +91,10 @@ class Teller:
     def run(self, op: str | None, answer) -> str | None:
         """Run a command whose fields come from ``answer(field name)``; returns the reason if it is refused."""
         if op not in DIALOGUES:
-            self.printed += "Invalid choice.\n"
+            self.printed = "Invalid choice.\n"
             return "INVALID_OP"
         heading, shows_account, questions = DIALOGUES[op]
-        self.printed += f"\n{heading}\n"
+        self.printed = f"\n{heading}\n"
         self.printed += f"Account Name: {self.holder}\nCurrent Balance: {shown(self.balance)}\n" * shows_account
         try:
             values = []
@@ -162,14 +162,15 @@ def transcript(lines: list[str | None]) -> str:
     """All that the console prints for one script."""
     teller, unread = Teller(), deque(line or "" for line in lines)
     menu = {str(number): op for number, op in enumerate(OPS, 1)}
-    at_menu = True
+    printed, at_menu = "", True
     while True:
-        teller.printed += screens.MAIN_MENU if at_menu else screens.BACK_TO_MENU
+        printed += screens.MAIN_MENU if at_menu else screens.BACK_TO_MENU
         if not unread:
-            return teller.printed + "\nNo interactive input detected; exiting.\n"
+            return printed + "\nNo interactive input detected; exiting.\n"
         word = unread.popleft().strip(BLANKS)
         if word == "0" if at_menu else word not in ("Y", "y"):
-            return teller.printed + "Goodbye!\n"
+            return printed + "Goodbye!\n"
         if at_menu:
             teller.run(menu.get(word), lambda _: unread.popleft() if unread else "")
+            printed += teller.printed
         at_menu = not at_menu

@@ -72,12 +72,12 @@ def test_transcripts_worked_out_by_hand(spark, tmp_path):
     assert stored_text(spark, tmp_path / "out", "transcripts") == labelled
 
 
-def test_awkward_scripts_print_what_the_teller_prints(spark, awkward_dir, awkward_rows):
+def test_awkward_scripts_print_what_the_teller_prints(splitting, awkward_dir, awkward_rows):
     scripts = defaultdict(dict)
     for row in sorted(awkward_rows["console_lines"], key=itemgetter("line_no")):
         scripts[row["script_id"]][row["line_no"]] = row["line_text"]
     expected = {script_id: transcript(list(lines.values())) for script_id, lines in scripts.items()}
-    assert printed_by_script(console_transcripts(spark, awkward_dir)) == expected
+    assert printed_by_script(console_transcripts(splitting, awkward_dir)) == expected
 
 
 def test_statement_and_error_files_keep_one_labelled_line_per_row(spark, tmp_path):
@@ -109,8 +109,8 @@ def test_text_files_are_read_in_order_across_splits(spark, tmp_path):
     (tmp_path / "scripts").mkdir()
     for script_id, lines in scripts.items():
         (tmp_path / "scripts" / f"{script_id}.txt").write_text("\n".join(lines))
-    splitting = spark.newSession()
-    splitting.conf.set("spark.sql.files.maxPartitionBytes", 100)
-    read = records(read_console_lines(splitting, str(tmp_path)).sort("script_id", "line_no"))
+    tiny_splits = spark.newSession()
+    tiny_splits.conf.set("spark.sql.files.maxPartitionBytes", 100)
+    read = records(read_console_lines(tiny_splits, str(tmp_path)).sort("script_id", "line_no"))
     assert len({(row["script_id"], row["line_no"]) for row in read}) == len(read)
     assert [row["line_text"] for row in read] == scripts[7] + scripts[8]

@@ -115,10 +115,10 @@ def test_sessions_lie_nearest_to_their_own_segment(spark, data_dir):
     assert np.mean(sessions.distance <= distances.min(axis=1) + 1e-12) >= 0.97
 
 
-def test_segments_do_not_depend_on_the_layout_of_the_input(spark, tmp_path, awkward_dir, awkward_rows):
+def test_segments_do_not_depend_on_the_layout_of_the_input(spark, splitting, tmp_path, awkward_dir, awkward_rows):
     for part in range(3):
         write_tables(tmp_path, commands=awkward_rows["commands"][part::3][::-1])
-    assert_same_rows(session_segments(spark, str(tmp_path)), session_segments(spark, awkward_dir))
+    assert_same_rows(session_segments(splitting, str(tmp_path)), session_segments(spark, awkward_dir))
 
 
 @pytest.mark.parametrize("n_habits", [1, 3, 5])
@@ -158,8 +158,8 @@ def test_risk_beats_the_baseline_on_later_withdrawals_and_can_be_reloaded(spark,
     assert_same_rows(again.select(result.column_names), result, tolerance=0)
 
 
-def test_risks_are_repeatable_probabilities_on_awkward_data(spark, awkward_dir):
-    first, second = (overdraft_risk.overdraft_risk_model(spark, awkward_dir).toArrow() for _ in range(2))
+def test_risks_are_repeatable_probabilities_on_awkward_data(spark, splitting, awkward_dir):
+    first, second = (overdraft_risk.overdraft_risk_model(each, awkward_dir).toArrow() for each in (spark, splitting))
     assert first.num_rows and all(0 <= risk <= 1 for risk in first["risk"].to_pylist())
     assert_same_rows(first, second, tolerance=0)
 

@@ -13,10 +13,10 @@ def folders(sample_dir, awkward_dir, empty_dir):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def results(request, spark, splitting, folders):
     def run(case):
         name, data = case
-        return jobs()[name](spark, folders[data]).toArrow()
+        return jobs()[name](splitting if data == "awkward" else spark, folders[data]).toArrow()
 
     with started(run, selected(request, "name", "data")) as futures:
         yield futures

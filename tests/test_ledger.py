@@ -44,15 +44,15 @@ WORKED_SESSION = [
 
 
 @pytest.mark.parametrize("stride", [1, 2**BLOCK_BITS // 3, 2**BLOCK_BITS])
-def test_a_session_worked_out_by_hand(spark, tmp_path, stride):
+def test_a_session_worked_out_by_hand(splitting, tmp_path, stride):
     commands = session(1, *(command for command, *_ in WORKED_SESSION), stride=stride)
-    ledger = replay(COMMANDS.read(spark, write_tables(tmp_path, commands=commands[::-1])))
+    ledger = replay(COMMANDS.read(splitting, write_tables(tmp_path, commands=commands[::-1])))
     expected = [(place * stride, *outcome) for place, (_, *outcome) in enumerate(WORKED_SESSION, 1)]
     assert_same_rows(ledger.select("seq", "status", "reason", "balance_after"), expected, tolerance=0)
 
 
-def test_awkward_commands_run_like_the_teller_runs_them(spark, awkward_dir, awkward_rows):
-    ledger = replay(COMMANDS.read(spark, awkward_dir))
+def test_awkward_commands_run_like_the_teller_runs_them(splitting, awkward_dir, awkward_rows):
+    ledger = replay(COMMANDS.read(splitting, awkward_dir))
     assert_same_rows(ledger.select(OUTCOME), outcomes(awkward_rows["commands"]), tolerance=0)
 
 
@@ -68,10 +68,10 @@ def knife_edge_commands(count: int) -> list[tuple]:
     return typed
 
 
-def test_a_period_longer_than_a_leg_is_handed_on_exactly(spark, tmp_path):
+def test_a_period_longer_than_a_leg_is_handed_on_exactly(splitting, tmp_path):
     stride = 2**BLOCK_BITS // 2
     commands = session(1, *knife_edge_commands(5 * BLOCKS_PER_LEG), stride=stride)
     commands += session(2, *knife_edge_commands(2 * BLOCKS_PER_LEG - 1), stride=stride)
     commands += session(3, *knife_edge_commands(30))
-    ledger = replay(COMMANDS.read(spark, write_tables(tmp_path, commands=commands)))
+    ledger = replay(COMMANDS.read(splitting, write_tables(tmp_path, commands=commands)))
     assert_same_rows(ledger.select(OUTCOME), outcomes(commands), tolerance=0)

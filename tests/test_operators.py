@@ -50,10 +50,10 @@ MEASURES = {
 
 
 @pytest.mark.parametrize(("extent", "n_levels"), [("short", 0), ("long", 1), ("whole range", 1)])
-def test_running_values_by_sequence(spark, extent, n_levels):
+def test_running_values_by_sequence(splitting, extent, n_levels):
     rows = sequences(POSITIONS[extent])
-    frame = spark.createDataFrame(rows + rows[::3], SCHEMA)
-    order = by_sequence(frame, ["key"], "position")
+    frame = splitting.createDataFrame(rows + rows[::3], SCHEMA)
+    order = by_sequence(frame, "key", "position")
     assert len(order.levels) == n_levels
     assert_same_rows(order.running(order.gather(frame), **MEASURES).drop(*order.levels), brute_force(rows))
 
@@ -61,7 +61,7 @@ def test_running_values_by_sequence(spark, extent, n_levels):
 def test_a_key_with_very_many_blocks_has_its_summaries_split_too(spark):
     count = 2**ordering.LEVEL_BITS + 5
     rows = spark.range(count).selectExpr("0L AS key", f"(id - 70000) * {2**40} AS position", "id AS value")
-    order = by_sequence(rows, ["key"], "position")
+    order = by_sequence(rows, "key", "position")
     assert len(order.levels) == 3
     measured = order.running(rows, n_before=BEFORE.count(), following=AFTER.nearest("value"))
     assert measured.where(f"n_before = value AND coalesce(following, {count}) = value + 1").count() == count
@@ -77,17 +77,17 @@ def test_running_values_by_range(spark):
 
 def test_a_hot_key_and_its_copies_are_split_into_bounded_blocks(spark):
     rows = spark.range(300_000).selectExpr("0L AS key", "IF(id < 100000, 5, id) AS position", "1 AS value")
-    order = by_sequence(rows, ["key"], "position")
+    order = by_sequence(rows, "key", "position")
     sizes = order.pack(rows).selectExpr("max(size(_rows))", "sum(size(_rows))").first()
     assert tuple(sizes) == (2**ordering.BLOCK_BITS, 200_001)
 
 
 @pytest.mark.parametrize("extent", POSITIONS)
-def test_walk_follows_a_machine_that_never_forgets(spark, extent):
+def test_walk_follows_a_machine_that_never_forgets(splitting, extent):
     rows = sequences(POSITIONS[extent])
-    frame = spark.createDataFrame(rows + rows[::3], SCHEMA)
+    frame = splitting.createDataFrame(rows + rows[::3], SCHEMA)
     step = "int(pmod(state * 3 + coalesce(item.value, 1), 7))"
-    walked = walk(frame, by_sequence(frame, ["key"], "position"), step, 7)
+    walked = walk(frame, by_sequence(frame, "key", "position"), step, 7)
     expected = []
     for key in range(4):
         own = [row for row in rows if row[0] == key]
@@ -116,14 +116,15 @@ def test_group_totals_equal_a_window(spark):
     assert_same_rows(salted, windowed)
 
 
-def test_keys_too_many_to_broadcast_give_the_same_results(spark, monkeypatch):
+def test_keys_too_many_to_name_or_broadcast_give_the_same_results(splitting, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_NAMED_KEYS", 1)
     monkeypatch.setattr(ordering, "MAX_BROADCAST_KEYS", 1)
     rows = sequences(POSITIONS["long"])
-    frame = spark.createDataFrame(rows, SCHEMA)
-    order = by_sequence(frame, ["key"], "position")
-    assert order.split_keys is None
+    frame = splitting.createDataFrame(rows, SCHEMA)
+    order = by_sequence(frame, "key", "position")
+    assert order.levels and not order.large_keys
     assert_same_rows(order.running(frame, **MEASURES).drop(*order.levels), brute_force(rows))
-    assert_same_rows(order.only_keys(frame, spark.range(2).toDF("key")), [row for row in rows if row[0] < 2])
+    assert_same_rows(order.only_keys(frame, splitting.range(2).toDF("key")), [row for row in rows if row[0] < 2])
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):

@@ -61,7 +61,7 @@ def crashing_outputs():
 
 
 @pytest.fixture(scope="module")
-def resumed(request, spark, tmp_path_factory, awkward_rows, crashing_outputs):
+def resumed(request, splitting, tmp_path_factory, awkward_rows, crashing_outputs):
     root = tmp_path_factory.mktemp("streams")
 
     def run(case):
@@ -69,7 +69,7 @@ def resumed(request, spark, tmp_path_factory, awkward_rows, crashing_outputs):
         for table, order in ARRIVAL_ORDERS[name].items():
             for rows in instalments(awkward_rows[table], order):
                 data_dir = write_tables(root / name, **{table: rows})
-        arguments = (spark, data_dir, root / name / "crashing", FILE_BY_FILE)
+        arguments = (splitting, data_dir, root / name / "crashing", FILE_BY_FILE)
         for _ in range(2):
             with pytest.raises(StreamingQueryException, match="staged crash"):
                 jobs()[name](*arguments)

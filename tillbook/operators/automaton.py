@@ -23,7 +23,7 @@ def walk(rows: DataFrame, order: Ordering, step: str, n_states: int) -> DataFram
     entry = "0"
     if order.levels:
         exits = f"transform(sequence(0, {n_states - 1}), entry -> aggregate(items, entry, (state, item) -> {step}))"
-        tables = order.only_split(blocks).selectExpr(*order.block, f"{exits} AS exits")
+        tables = order.only_large(blocks).selectExpr(*order.block, f"{exits} AS exits")
         entered = walk(tables, order.of_blocks, "item.exits[state]", n_states)
         blocks = order.join_blocks(blocks, entered.selectExpr(*order.block, "state AS _entry"))
         entry = "coalesce(_entry, 0)"

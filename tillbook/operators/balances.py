@@ -27,7 +27,7 @@ from tillbook.functions.sql import columns, named, when
 from tillbook.operators.ordering import BEFORE, Ordering
 from tillbook.sources.workspace import new_folder
 
-BLOCKS_PER_LEG = 1024
+BLOCKS_PER_LEG = 4096
 
 _FOLD_INPUTS = ["opening", "growth", "movement"]
 
@@ -61,7 +61,7 @@ def _block_openings(rows: DataFrame, order: Ordering) -> DataFrame:
     periods = order.within("period")
     step = when("growth != 1 OR movement != 0", f"struct({', '.join(order.by)}, growth, movement)")
     pieces = (
-        order.only_split(rows)
+        order.only_large(rows)
         .groupBy(*periods.block)
         .agg(*named(opening="first(opening)", steps=f"sort_array(collect_list({step}))"))
         .selectExpr(*periods.block, "opening", "steps.growth", "steps.movement")

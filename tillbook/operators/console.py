@@ -67,7 +67,7 @@ END"""
 
 def script_order(lines: DataFrame) -> Ordering:
     """The order in which lines are read: by ``line_no`` within each script."""
-    return by_sequence(lines, ["script_id"], "line_no")
+    return by_sequence(lines, "script_id", "line_no")
 
 
 def as_session_order(order: Ordering) -> Ordering:

@@ -51,7 +51,7 @@ def balance_commands(commands: DataFrame) -> DataFrame:
 
 def session_order(commands: DataFrame) -> Ordering:
     """The order in which commands run: by ``seq`` within each session."""
-    return by_sequence(commands, ["session_id"], "seq")
+    return by_sequence(commands, "session_id", "seq")
 
 
 def gather_commands(commands: DataFrame, order: Ordering, *keep: str) -> DataFrame:

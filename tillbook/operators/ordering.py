@@ -1,11 +1,11 @@
 """Running values over ordered rows, for keys of any size.
 
-A window over a key sends all of that key's rows to one task. Here each key's rows are cut into
-consecutive blocks instead. Windows run inside a block, and one summary row per block brings in
+A window over a key sends all of that key's rows to one task. Here the rows of a large key are cut
+into consecutive blocks instead. Windows run inside a block, and one summary row per block brings in
 what the other blocks contribute. The summaries are ordered rows too, so where a key has very many
 blocks they are cut up in the same way.
 
-    order = by_sequence(commands, ["session_id"], "seq")
+    order = by_sequence(commands, "session_id", "seq")
     order.running(commands, last_op=BEFORE.nearest("op"), n_left=AFTER.count())
 """
 
@@ -16,14 +16,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.aggregates import first_set, last_set
-from tillbook.functions.sql import named, when
+from tillbook.functions.sql import literals, named, when
 from tillbook.sources.workspace import checkpoint
 
-# A block spans 2**15 positions, and each coarser level groups 2**17 blocks of the level below.
-BLOCK_BITS = 15
+# A key with more rows than this is cut into blocks. The session setting overrides the default.
+MAX_KEY_ROWS_SETTING = "spark.tillbook.maxKeyRows"
+MAX_KEY_ROWS = 32_768
+
+# A block spans 2**12 positions, and each coarser level groups 2**17 blocks of the level below.
+BLOCK_BITS = 12
 LEVEL_BITS = 17
 
-# A list of integer keys is broadcast only after a count has shown it to be no longer than this.
+# Up to this many large keys are named in the plan; with more, every key is cut.
+MAX_NAMED_KEYS = 1000
+
+# A table of integer keys is broadcast only after a count has shown it to be no longer than this.
 MAX_BROADCAST_KEYS = 1_000_000
 
 # For each kind of measure, how the part from a row's own block merges with that from the other blocks.
@@ -109,14 +116,15 @@ class Ordering:
 
     ``levels`` names the block-number columns from coarse to fine, each with the bits of the position
     that it drops, or ``None`` if the rows bring it along. Without levels, each key is one block.
-    ``split_keys`` lists the keys that have several, if they are few enough to broadcast.
+    With ``large_keys``, only those values of the first key column are cut. No key has more than
+    ``max_blocks`` blocks.
     """
 
     key: tuple[str, ...]
     by: tuple[str, ...]
     levels: dict[str, int | None] = field(default_factory=dict)
     max_blocks: int = 1
-    split_keys: DataFrame | None = None
+    large_keys: tuple[int, ...] = ()
 
     @property
     def block(self) -> list[str]:
@@ -136,8 +144,7 @@ class Ordering:
     def renamed(self, **names: str) -> "Ordering":
         """The same order for rows whose key or position columns have other names."""
         key, by = (tuple(names.get(name, name) for name in old) for old in (self.key, self.by))
-        split_keys = None if self.split_keys is None else self.split_keys.withColumnsRenamed(names)
-        return replace(self, key=key, by=by, split_keys=split_keys)
+        return replace(self, key=key, by=by)
 
     def window(self, backward: bool = False) -> str:
         """The specification of a window over one block."""
@@ -146,8 +153,11 @@ class Ordering:
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Add the block numbers that ``rows`` lacks."""
-        missing = {name: bits for name, bits in self.levels.items() if name not in rows.columns}
-        numbers = [f"shiftright(bigint({self.by[0]}), {bits}) AS {name}" for name, bits in missing.items()]
+        numbers = [
+            f"IF({self._is_large}, shiftright(bigint({self.by[0]}), {bits}), 0) AS {name}"
+            for name, bits in self.levels.items()
+            if name not in rows.columns
+        ]
         return rows.selectExpr("*", *numbers) if numbers else rows
 
     def pack(self, rows: DataFrame) -> DataFrame:
@@ -168,7 +178,8 @@ class Ordering:
     def running(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column per measure, as if computed in a window over the whole key.
 
-        ``rows`` may be read twice, so it should be gathered, cheap, or passed through ``hold``.
+        The rows of large keys are read twice. Pass ``rows`` through ``hold`` if a filter on the key
+        cannot reach their source, as after the balance fold.
         """
         rows = self.cut(rows)
         kept = [name for name in rows.columns if name not in measures]
@@ -185,9 +196,9 @@ class Ordering:
         """Checkpoint costly ``rows`` if this ordering is going to read them more than once."""
         return checkpoint(rows) if self.levels else rows
 
-    def only_split(self, rows: DataFrame) -> DataFrame:
+    def only_large(self, rows: DataFrame) -> DataFrame:
         """Leave out the keys known to be a single block, which need nothing from any other."""
-        return rows if self.split_keys is None else rows.join(self.split_keys, self.split_keys.columns, "left_semi")
+        return rows.where(self._is_large)
 
     def only_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """The rows of the distinct, stored ``keys``: by broadcast if they are few, else block by block."""
@@ -206,37 +217,44 @@ class Ordering:
             per_key = rows.selectExpr(*self.block).distinct().join(per_key, list(self.key))
         return self.join_blocks(rows, per_key)
 
+    @property
+    def _is_large(self) -> str:
+        return f"{self.key[0]} IN ({literals(self.large_keys)})" if self.large_keys else "true"
+
     def _carries(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         order = f"struct({', '.join(self.by)})" if len(self.by) > 1 else self.by[0]
         far = {f"_{name}_far": measure for name, measure in measures.items()}
         totals = named(**{name: measure.over_block(order) for name, measure in far.items()})
-        summaries = self.only_split(rows).groupBy(*self.block).agg(*totals)
+        summaries = self.only_large(rows).groupBy(*self.block).agg(*totals)
         across = {name: measure.across_blocks(name) for name, measure in far.items()}
         carries = self.of_blocks.running(summaries, **across)
         return carries.where(" OR ".join(f"{name} IS NOT NULL" for name in far))
 
 
-def by_sequence(rows: DataFrame, key: Sequence[str], position: str) -> Ordering:
-    """Order by an integer that is unique within its key, such as a line number.
+def by_sequence(rows: DataFrame, key: str | None, position: str) -> Ordering:
+    """Order by an integer that is unique within its integer ``key``, such as a line number in a script.
 
-    A block is a fixed range of positions, which bounds its size whatever the keys are. A scan of
-    ``position`` shows whether any key can outgrow a block; if so, a count of each key's blocks decides
-    on the levels. The ordering also serves for subsets of ``rows`` and for what is derived from them.
+    A block is a fixed range of positions, which bounds its size. A scan of ``position`` shows whether
+    any key can be large, and only then are the keys counted. The ordering also serves for subsets of
+    ``rows`` and for what is derived from them row by row.
     """
-    whole_keys = Ordering(tuple(key), (position,))
-    lowest, highest = rows.selectExpr(f"min({position})", f"max({position})").first()
-    span = (highest or 0) - (lowest or 0)
-    if span < 2**BLOCK_BITS:
+    whole_keys = Ordering((key,) if key else (), (position,))
+    max_rows = int(rows.sparkSession.conf.get(MAX_KEY_ROWS_SETTING, str(MAX_KEY_ROWS)))
+    lowest, highest = rows.selectExpr(f"coalesce(min({position}), 0)", f"coalesce(max({position}), 0)").first()
+    if highest - lowest < max_rows:
         return whole_keys
-    counts = rows.groupBy(*key).agg(*named(n_blocks=f"count(DISTINCT shiftright({position}, {BLOCK_BITS}))"))
-    split = checkpoint(counts.where("n_blocks > 1"))
-    n_split, max_blocks = split.selectExpr("count(*)", "max(n_blocks)").first()
-    if not n_split:
+
+    blocks_spanned = f"shiftright(max({position}), {BLOCK_BITS}) - shiftright(min({position}), {BLOCK_BITS}) + 1"
+    sizes = rows.groupBy(*whole_keys.key).agg(*named(n_rows="count(*)", n_blocks=f"least(count(*), {blocks_spanned})"))
+    large = sizes.where(f"n_rows > {max_rows} AND n_blocks > 1").sort(F.desc("n_blocks")).take(MAX_NAMED_KEYS + 1)
+    if not large:
         return whole_keys
-    top_bits = span.bit_length() if max_blocks > 2**LEVEL_BITS else BLOCK_BITS + 1
+
+    max_blocks = large[0].n_blocks
+    top_bits = (highest - lowest).bit_length() if max_blocks > 2**LEVEL_BITS else BLOCK_BITS + 1
     levels = {f"_block{bits}": bits for bits in reversed(range(BLOCK_BITS, top_bits, LEVEL_BITS))}
-    split_keys = F.broadcast(split.drop("n_blocks")) if key and n_split <= MAX_BROADCAST_KEYS else None
-    return replace(whole_keys, levels=levels, max_blocks=max_blocks, split_keys=split_keys)
+    large_keys = tuple(sorted(row[key] for row in large)) if key and len(large) <= MAX_NAMED_KEYS else ()
+    return replace(whole_keys, levels=levels, max_blocks=max_blocks, large_keys=large_keys)
 
 
 def by_range(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> tuple[DataFrame, Ordering]:

@@ -75,11 +75,12 @@ def withdrawal_examples(commands: DataFrame) -> DataFrame:
         n_attempts=BEFORE.count("is_attempt"),
         n_refused=BEFORE.count("refused"),
         n_movements=BEFORE.count(),
-        total_size=BEFORE.sum("amount_size"),
+        # Decimals add up to the same total however the session is cut into blocks.
+        total_size=BEFORE.sum("CAST(amount_size AS decimal(8, 6))"),
         last_refused=BEFORE.nearest("refused"),
     )
     # Cover is how many of the session's usual amounts the balance holds, as a logarithm.
-    cover = "IF(balance_size > 0, greatest(-4, least(6, balance_size - total_size / n_movements)), -4)"
+    cover = "IF(balance_size > 0, greatest(-4, least(6, balance_size - double(total_size) / n_movements)), -4)"
     return (
         history.where("is_attempt")
         .withColumns(columns(baseline="(n_refused + 1) / (n_attempts + 2)", cover=cover))

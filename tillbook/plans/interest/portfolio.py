@@ -45,7 +45,7 @@ def portfolio_interest_forecast(spark: SparkSession, data_dir: str) -> DataFrame
         maturing_php=sum_if("day = term_days", "balance"),
     )
     days = checkpoint(compound_daily(pools, "n_accounts", "term_days").groupBy("day").agg(*totals))
-    order = by_sequence(days, [], "day")
+    order = by_sequence(days, None, "day")
     return order.running(days, cumulative_interest_php=THROUGH.sum("interest_php")).drop(*order.levels)
 
 

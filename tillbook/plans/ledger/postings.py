@@ -39,11 +39,11 @@ def deposits(spark: SparkSession, data_dir: str) -> DataFrame:
     commands = COMMANDS.read(spark, data_dir).where(is_op("deposit", "record_rate", "register"))
     order = session_order(commands)
     priced = price(gather_commands(commands, order), order).where(succeeded("deposit"))
-    listed = [*COMMAND_KEY, "generation", "code", "amount", "amount_php"]
     totals = order.within("generation").running(
-        order.hold(priced.selectExpr(*listed)), running_php=THROUGH.sum("amount_php"), later_php=AFTER.sum("amount_php")
+        priced, running_php=THROUGH.sum("amount_php"), later_php=AFTER.sum("amount_php")
     )
-    return totals.selectExpr(*listed, "running_php", "running_php + later_php AS total_php")
+    listed = [*COMMAND_KEY, "generation", "code", "amount", "amount_php", "running_php"]
+    return totals.selectExpr(*listed, "running_php + later_php AS total_php")
 
 
 def withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.domain import AMOUNT_OPS
 from tillbook.functions.commands import is_op, writes_rate
 from tillbook.functions.currency import unset_code
-from tillbook.functions.sql import named, when
+from tillbook.functions.sql import columns, named, when
 from tillbook.operators.ledger import COMMAND_KEY, gather_commands, price, session_order
 from tillbook.operators.ordering import AFTER, THROUGH
 from tillbook.operators.session_rates import exchanges
@@ -47,14 +47,10 @@ def unset_rate_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     commands = COMMANDS.read(spark, data_dir)
     order = session_order(commands)
     priced = price(gather_commands(commands, order), order, step=THROUGH.count())
-    events = priced.selectExpr(
-        *COMMAND_KEY,
-        "op",
-        "step",
-        f"IF({writes_rate()}, code, {unset_code('reason')}) AS code",
-        f"{when(writes_rate(), 'struct(seq, step, amount AS rate)')} AS write",
-    ).where("code IS NOT NULL")
-    answered = order.within("code").running(order.hold(events), remedy=AFTER.nearest("write"))
+    code = f"IF({writes_rate()}, code, {unset_code('reason')})"
+    write = when(writes_rate(), "struct(seq, step, amount AS rate)")
+    events = priced.withColumns(columns(code=code, write=write)).where("code IS NOT NULL")
+    answered = order.within("code").running(events, remedy=AFTER.nearest("write"))
     return answered.where("write IS NULL").selectExpr(
         *COMMAND_KEY, "op", "code", "remedy.seq AS recorded_seq", "remedy.rate", "remedy.step - step - 1 AS n_between"
     )
