@@ -40,9 +40,16 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def splitting(spark) -> SparkSession:
-    """A session in which keys of over 20 rows count as large, so that small data takes the path of large data."""
+    """A session in which small data takes the path of large data.
+
+    Keys of over 20 rows are cut into blocks, and adaptive execution splits every partition that it may.
+    """
     session = spark.newSession()
     session.conf.set(MAX_KEY_ROWS_SETTING, 20)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 0)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     return session
 
 

@@ -8,10 +8,11 @@ import pytest
 from tests.building import session, write_tables
 from tests.comparing import assert_same_rows
 from tests.teller import Teller, outcomes
-from tillbook.operators.balances import BLOCKS_PER_LEG
+from tillbook.operators.balances import BLOCKS_PER_LEG, carry_balances
 from tillbook.operators.ledger import replay
-from tillbook.operators.ordering import BLOCK_BITS
+from tillbook.operators.ordering import BLOCK_BITS, by_sequence
 from tillbook.sources.tables import COMMANDS
+from tillbook.sources.workspace import checkpoint
 
 OUTCOME = ["session_id", "seq", "reason", "balance_before", "balance_after"]
 
@@ -75,3 +76,11 @@ def test_a_period_longer_than_a_leg_is_handed_on_exactly(splitting, tmp_path):
     commands += session(3, *knife_edge_commands(30))
     ledger = replay(COMMANDS.read(splitting, write_tables(tmp_path, commands=commands)))
     assert_same_rows(ledger.select(OUTCOME), outcomes(commands), tolerance=0)
+
+
+def test_adaptive_execution_never_splits_a_block_between_tasks(splitting):
+    steps = splitting.range(100_000, numPartitions=7).selectExpr(
+        "0L AS key", "id", "0L AS period", "0D AS opening", "1D AS growth", "1D AS movement"
+    )
+    steps = checkpoint(steps)
+    assert carry_balances(steps, by_sequence(steps, "key", "id")).where("carried != id").count() == 0

@@ -45,13 +45,14 @@ def carry_balances(rows: DataFrame, order: Ordering) -> DataFrame:
     * ``growth``: a factor that the row first multiplies the balance by.
     * ``movement``: an amount that it then adds, unless the balance would fall below zero.
     """
-    rows = order.cut(rows)
+    # Spark drops this shuffle where a window already holds each block together. It must come before
+    # the join, whose own shuffle adaptive execution would be free to split in the middle of a block.
+    rows = order.cut(rows).repartition(*order.block)
     if order.levels:
         rows = order.join_blocks(rows, _block_openings(rows, order))
         opening = "IF(period = _relayed.period, _relayed.carried, opening)"
         rows = rows.withColumns(columns(opening=opening)).drop("_relayed")
-    # Spark drops the shuffle and the sort where the rows already lie this way.
-    ordered = rows.repartition(*order.block).sortWithinPartitions(*order.block, *order.by)
+    ordered = rows.sortWithinPartitions(*order.block, *order.by)
     fold = partial(_fold_rows, [*order.block, "period"])
     return ordered.mapInArrow(fold, _folded_schema(ordered, "carried")).drop("period", *order.levels)
 
@@ -86,7 +87,7 @@ def _relay_in_legs(pieces: DataFrame, periods: Ordering) -> DataFrame:
     folder = new_folder(spark, "relay")
     numbered = periods.of_blocks.running(pieces, _earlier=BEFORE.count())
     legs = numbered.selectExpr("*", f"_earlier DIV {BLOCKS_PER_LEG} AS leg")
-    legs.write.partitionBy("leg").parquet(f"{folder}/pieces")
+    legs.repartition("leg", *periods.key).write.partitionBy("leg").parquet(f"{folder}/pieces")
     legs = spark.read.schema(legs.schema).parquet(f"{folder}/pieces")
     done = []
     for leg in range(legs.selectExpr("coalesce(max(leg), 0) + 1").first()[0]):
