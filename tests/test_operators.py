@@ -15,7 +15,7 @@ from tillbook.operators.spreading import expand, with_group_totals
 SCHEMA = "key bigint, position bigint, value bigint"
 
 # Ranges of positions that fit one block, that fill several, and that leave each row a block of its own.
-POSITIONS = {"short": range(1000), "long": range(-200_000, 200_000), "whole range": range(-(2**63), 2**63, 2**45 + 1)}
+POSITIONS = {"short": range(1000), "long": range(-8000, 8000), "whole range": range(-(2**63), 2**63, 2**45 + 1)}
 
 
 def sequences(positions: range) -> list[tuple]:

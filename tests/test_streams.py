@@ -1,7 +1,11 @@
 """Neither batch boundaries, repeated deliveries nor a crash change what a stream stores."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -96,6 +100,31 @@ def test_a_stream_needs_its_folder_but_no_files_yet(spark, tmp_path):
     assert stream_rate_card(spark, str(tmp_path)).collect() == []
 
 
+def test_a_running_stream_takes_new_files_whatever_their_date(spark, tmp_path):
+    def rate_after_delivering(quote_id):
+        quote = {"quote_id": quote_id, "code": "USD", "rate": 50.0 + quote_id, "quoted_at": at(), "received_at": at()}
+        (file,) = Path(write_tables(tmp_path / str(quote_id), rate_quotes=[quote])).rglob("part-*")
+        os.utime(file, (at(days=-30 * quote_id).timestamp(),) * 2)
+        os.link(file, tmp_path / "rate_quotes.parquet" / f"{quote_id}.parquet")
+        deadline = time.monotonic() + 120
+        while len(OutputFolder(spark, tmp_path / "out").runs) < quote_id and time.monotonic() < deadline:
+            query.processAllAvailable()
+        return OutputFolder(spark, tmp_path / "out").merged("rates", ["desk", "code"]).first().rate
+
+    (tmp_path / "rate_quotes.parquet").mkdir()
+    live = spark.newSession()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_rate_card, live, str(tmp_path), tmp_path / "out", Pace(interval="1 second"))
+        while not (live.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = live.streams.active
+        try:
+            assert [rate_after_delivering(1), rate_after_delivering(2)] == [51.0, 52.0]
+        finally:
+            query.stop()
+    assert running.result().count() == 1
+
+
 def test_a_command_acts_once_as_soon_as_its_last_field_arrives(spark, tmp_path):
     lines = script(1, "2", "PHP", "10", "N", "2", "PHP", "99")
     stages = [(lines[:2], (0.0, 0, True)), (lines[2:3], (10.0, 1, True)), (lines[1:], (10.0, 1, False))]

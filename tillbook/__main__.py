@@ -12,14 +12,7 @@ from tillbook.streaming.runner import Pace
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name and show the first rows of its result."""
-    parser = argparse.ArgumentParser(prog="tillbook", description="Run a ledger, rate or interest job on Spark.")
-    parser.add_argument("job", nargs="?", choices=sorted(jobs()), metavar="JOB", help="leave out to list the jobs")
-    parser.add_argument("--data", help="folder that holds the input tables")
-    parser.add_argument("--out", help="folder to publish to; a job without tables of its own publishes 'result'")
-    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    parser.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print")
-    parser.add_argument("--files-per-batch", type=int, metavar="N", help="streams: most files in a micro-batch")
-    parser.add_argument("--interval", help="streams: keep running, with a batch this often, such as '30 seconds'")
+    parser = _parser()
     arguments = parser.parse_args(argv)
     if not arguments.job:
         for name, job in jobs().items():
@@ -31,7 +24,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = jobs()[arguments.job]
     offered = {"out_dir": arguments.out, "pace": Pace(arguments.files_per_batch, arguments.interval)}
     options = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    spark = build_session(arguments.master)
+    spark = build_session(arguments.master, dict(arguments.conf))
     result = job(spark, arguments.data, **options)
     if arguments.out and "out_dir" not in options:
         with OutputFolder(spark, arguments.out).new_run() as run:
@@ -39,5 +32,23 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(arguments.show, truncate=False)
 
 
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillbook", description="Run a ledger, rate or interest job on Spark.")
+    parser.add_argument("job", nargs="?", choices=sorted(jobs()), metavar="JOB", help="leave out to list the jobs")
+    parser.add_argument("--data", help="folder that holds the input tables")
+    parser.add_argument("--out", help="folder to publish to; a job without tables of its own publishes 'result'")
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
+    parser.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print")
+    parser.add_argument("--files-per-batch", type=int, metavar="N", help="streams: most files in a micro-batch")
+    parser.add_argument("--interval", help="streams: keep running, with a batch this often, such as '30 seconds'")
+    return parser
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 if __name__ == "__main__":
     main()

@@ -12,6 +12,9 @@ from tillbook.operators.ordering import Ordering
 # Appending to an array copies it, so the states of a block are built up in runs of this length.
 _RUN = 128
 
+# Entry states that have met after this many items share the walk through the rest of the block.
+_HEAD = 32
+
 
 def walk(rows: DataFrame, order: Ordering, step: str, n_states: int) -> DataFrame:
     """Each distinct row with the ``state`` in which it is met and the ``next_state`` that it leads to.
@@ -22,17 +25,38 @@ def walk(rows: DataFrame, order: Ordering, step: str, n_states: int) -> DataFram
     blocks = order.pack(rows).selectExpr(*order.block, "sort_array(_rows) AS items")
     entry = "0"
     if order.levels:
-        exits = f"transform(sequence(0, {n_states - 1}), entry -> aggregate(items, entry, (state, item) -> {step}))"
-        tables = order.only_large(blocks).selectExpr(*order.block, f"{exits} AS exits")
-        entered = walk(tables, order.of_blocks, "item.exits[state]", n_states)
+        exits = _exit_states(order.only_large(blocks), step, n_states).selectExpr(*order.block, "exits")
+        entered = walk(exits, order.of_blocks, "item.exits[state]", n_states)
         blocks = order.join_blocks(blocks, entered.selectExpr(*order.block, "state AS _entry"))
         entry = "coalesce(_entry, 0)"
-    run = f"""aggregate(slice(items, first, {_RUN}), slice(trail, -1, 1), (run, item) ->
-        array_append(run, transform(array(element_at(run, -1)), state -> {step})[0]))"""
-    trail = f"""aggregate(sequence(1, size(items), {_RUN}), array({entry}), (trail, first) ->
-        concat(trail, slice({run}, 2, {_RUN})))"""
     return (
-        blocks.selectExpr(*order.block, "items", f"{trail} AS trail")
+        blocks.selectExpr(*order.block, "items", f"{_trail(entry, step)} AS trail")
         .selectExpr(*order.block, "trail", "posexplode_outer(items) AS (place, item)")
         .selectExpr(*order.block, "item.*", "trail[place] AS state", "trail[place + 1] AS next_state")
     )
+
+
+def _exit_states(blocks: DataFrame, step: str, n_states: int) -> DataFrame:
+    """Add ``exits``: for each state in which a block may be entered, the state in which it is left."""
+
+    def after(items: str) -> str:
+        return f"aggregate({items}, entry, (state, item) -> {step})"
+
+    head, rest = f"slice(items, 1, {_HEAD})", f"slice(items, {_HEAD + 1}, size(items))"
+    midway = f"transform(sequence(0, {n_states - 1}), entry -> {after(head)})"
+    ends = f"map_from_entries(transform(array_distinct(midway), entry -> struct(entry, {after(rest)})))"
+    exits = _naming("ends", ends, "transform(midway, reached -> ends[reached])")
+    return blocks.selectExpr("*", f"{midway} AS midway").selectExpr("*", f"{exits} AS exits")
+
+
+def _trail(entry: str, step: str) -> str:
+    """The array of the states that a block's ``items`` pass through, starting with ``entry``."""
+    run = f"""aggregate(slice(items, first, {_RUN}), slice(trail, -1, 1), (run, item) ->
+        array_append(run, {_naming("state", "element_at(run, -1)", step)}))"""
+    return f"""aggregate(sequence(1, size(items), {_RUN}), array({entry}), (trail, first) ->
+        concat(trail, slice({run}, 2, {_RUN})))"""
+
+
+def _naming(name: str, value: str, expression: str) -> str:
+    """``expression``, in which ``name`` stands for ``value``, computed once."""
+    return f"transform(array({value}), {name} -> {expression})[0]"

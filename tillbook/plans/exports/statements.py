@@ -1,6 +1,7 @@
 """What sessions were told: the statements of their successful commands and the log of their errors.
 
-In the text files, a line has its labels and its text separated by tabs.
+In the text files, a line has its labels and its text separated by tabs; line breaks and backslashes
+in the text are escaped.
 """
 
 from pyspark.sql import DataFrame, SparkSession

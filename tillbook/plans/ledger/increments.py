@@ -7,7 +7,7 @@ from tillbook.operators import states
 from tillbook.operators.lateness import blank_late_balances, refuse_late
 from tillbook.operators.ledger import COMMAND_KEY, LEDGER_COLUMNS, gather_commands, price, session_order, settle
 from tillbook.operators.states import SAVED_COLUMNS, STATE_COLUMNS
-from tillbook.sources.outputs import OutputFolder
+from tillbook.sources.outputs import Changes, OutputFolder
 from tillbook.sources.tables import COMMANDS, OPENING_STATE
 from tillbook.sources.workspace import checkpoint, stage
 
@@ -39,8 +39,8 @@ def ledger_increment(spark: SparkSession, data_dir: str, out_dir: str | None = N
     first_seen = known.where("NOT is_stored").join(moved, "session_id", "left_anti").selectExpr(*SAVED_COLUMNS)
     held_back = order.only_keys(commands, unsound.select("session_id"))
     with output.new_run() as run:
-        run.upsert("states", moved.union(first_seen), ["session_id"])
         run.write_all(
+            states=Changes(moved.union(first_seen), ["session_id"]),
             ledger=ledger.selectExpr(*LEDGER_COLUMNS),
             quarantined_states=unsound.selectExpr(*SAVED_COLUMNS, "violations"),
             quarantined_commands=held_back.distinct(),

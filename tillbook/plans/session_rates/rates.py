@@ -10,7 +10,7 @@ from tillbook.operators.ledger import COMMAND_KEY, gather_commands, rates_in_for
 from tillbook.operators.session_rates import final_rates, rate_table
 from tillbook.operators.states import saved_rate
 from tillbook.operators.validation import check_commands, failing, passing
-from tillbook.sources.outputs import OutputFolder
+from tillbook.sources.outputs import Changes, OutputFolder
 from tillbook.sources.tables import COMMANDS, OPENING_STATE
 from tillbook.sources.workspace import checkpoint
 
@@ -37,10 +37,9 @@ def record_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     if stored is not None:
         compared = changes.join(stored.selectExpr(*_RATE_KEY, "struct(seq) AS stored"), _RATE_KEY, "left")
         changes = compared.where("stored IS NULL OR struct(seq) > stored").drop("stored")
+    failed = failing(_rate_entries(commands)).selectExpr(*COMMAND_KEY, "currency_raw", "amount_raw", "reason")
     with output.new_run() as run:
-        run.upsert("rates", changes, _RATE_KEY)
-        failed = failing(_rate_entries(commands)).selectExpr(*COMMAND_KEY, "currency_raw", "amount_raw", "reason")
-        run.write("quarantine", failed.distinct())
+        run.write_all(rates=Changes(changes, _RATE_KEY), quarantine=failed.distinct())
     return rates
 
 

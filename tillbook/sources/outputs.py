@@ -15,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -34,6 +35,14 @@ MAX_CHANGE_SETS = 16
 MAX_KEY_RANGES = 32
 
 
+@dataclass(frozen=True)
+class Changes:
+    """Rows that ``Run.write_all`` is to upsert by ``key``."""
+
+    rows: DataFrame
+    key: Sequence[str]
+
+
 class OutputFolder:
     """The runs that were complete when the folder was opened, and those written through it since.
 
@@ -75,22 +84,19 @@ class OutputFolder:
         return self.spark.read.parquet(folders[-1]) if folders else None
 
     def appended(self, table: str, only: DataFrame | None = None) -> DataFrame | None:
-        """A table that each run adds rows to; ``None`` before the first. ``only`` is as for ``merged``."""
-        folders = self.folders(table)
-        return _narrowed(self.spark.read.parquet(*folders), only) if folders else None
-
-    def merged(self, table: str, key: Sequence[str], only: DataFrame | None = None) -> DataFrame | None:
-        """An upserted table: each key's rows from the last run that wrote any; ``None`` before the first.
+        """A table that each run adds rows to; ``None`` before the first.
 
         ``only`` holds the values of some integer key columns and narrows the table to them.
         """
         folders = self.folders(table)
-        if not folders:
+        return _narrowed(self.spark.read.parquet(*folders), only) if folders else None
+
+    def merged(self, table: str, key: Sequence[str], only: DataFrame | None = None) -> DataFrame | None:
+        """An upserted table: like ``appended``, but with each key's rows from the last run that wrote any."""
+        rows = self.appended(table, only)
+        if rows is None:
             return None
-        reader = self.spark.read.schema(self.latest(table).schema)
-        versions = (reader.parquet(folder).selectExpr("*", f"{run} AS _run") for run, folder in enumerate(folders))
-        rows = _narrowed(reduce(DataFrame.union, versions), only)
-        if len(folders) > 1:
+        if len(self.folders(table)) > 1:
             age = f"rank() OVER (PARTITION BY {', '.join(key)} ORDER BY _run DESC) AS _age"
             rows = rows.selectExpr("*", age).where("_age = 1")
         return rows.drop("_run", "_age")
@@ -113,14 +119,16 @@ class Run:
         self.entries.add(table)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
-        """Store independent tables side by side, so that one's last tasks do not leave the cluster idle."""
+    def write_all(self, **tables: DataFrame | Changes) -> dict[str, DataFrame | None]:
+        """Write or upsert independent tables side by side, so that one's last tasks leave no cores idle."""
+
+        def store(table: str) -> DataFrame | None:
+            rows = tables[table]
+            return self.upsert(table, rows.rows, rows.key) if isinstance(rows, Changes) else self.write(table, rows)
+
         with ThreadPoolExecutor(len(tables)) as pool:
-            writes = {
-                table: pool.submit(inheritable_thread_target(self.output.spark)(self.write), table, rows)
-                for table, rows in tables.items()
-            }
-        return {table: write.result() for table, write in writes.items()}
+            writes = [pool.submit(inheritable_thread_target(self.output.spark)(store), table) for table in tables]
+        return {table: write.result() for table, write in zip(tables, writes)}
 
     def write_text(self, name: str, lines: DataFrame) -> None:
         """Store a single string column as UTF-8 text, one line per row."""
@@ -129,15 +137,14 @@ class Run:
 
     def upsert(self, table: str, changes: DataFrame, key: Sequence[str]) -> None:
         """Replace the stored rows of every key in ``changes``; ``OutputFolder.merged`` reads the result."""
-        if len(self.output.folders(table)) < MAX_CHANGE_SETS:
-            self.write(table, changes)
-            return
-        # Keys are compared as structs, in which a null equals a null.
-        whole_key = f"struct({', '.join(key)}) AS _key"
-        stored = self.output.merged(table, key).selectExpr("*", whole_key)
-        untouched = stored.join(changes.selectExpr(whole_key), "_key", "left_anti").drop("_key")
-        self.write(table, changes.unionByName(untouched).sort(*key))
-        self.mark(WHOLE.format(table=table))
+        if len(self.output.folders(table)) >= MAX_CHANGE_SETS:
+            # Keys are compared as structs, in which a null equals a null.
+            whole_key = f"struct({', '.join(key)}) AS _key"
+            stored = self.output.merged(table, key).selectExpr("*", whole_key)
+            untouched = stored.join(changes.selectExpr(whole_key), "_key", "left_anti").drop("_key")
+            changes = changes.unionByName(untouched).sort(*key)
+            self.mark(WHOLE.format(table=table))
+        self.write(table, changes.selectExpr("*", f"{self.number} AS _run"))
 
     def mark(self, marker: str) -> None:
         """Leave an empty marker file."""

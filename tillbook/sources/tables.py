@@ -32,7 +32,8 @@ class Table:
         """The table's files as a stream, oldest first."""
         if not matching(spark, self.path(data_dir)):
             raise FileNotFoundError(self.path(data_dir))
-        reader = spark.readStream.schema(self.schema)
+        # By default Spark would skip a new file that is dated a week before the latest, such as a restored one.
+        reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a single file only when it is named through a glob.

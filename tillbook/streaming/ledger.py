@@ -14,7 +14,7 @@ from tillbook.operators.lateness import ON_TIME, blank_late_balances, refuse_lat
 from tillbook.operators.ledger import COMMAND_KEY, LEDGER_COLUMNS, gather_commands, session_order
 from tillbook.operators.validation import RAW_FIELDS, TYPED_FIELDS, check_commands, failing
 from tillbook.plans.ledger.books import REJECT_COLUMNS
-from tillbook.sources.outputs import Run
+from tillbook.sources.outputs import Changes, Run
 from tillbook.sources.tables import COMMANDS
 from tillbook.sources.workspace import checkpoint
 from tillbook.streaming.deliveries import first_deliveries
@@ -56,8 +56,8 @@ def _extend_ledger(commands: DataFrame, run: Run) -> None:
     run.write_all(
         ledger=blank_late_balances(outcomes).selectExpr(*LEDGER_COLUMNS),
         rejects=failing(outcomes).selectExpr(*REJECT_COLUMNS),
+        states=Changes(states.closing_states(outcomes.where(ON_TIME)), _SESSION_KEY),
     )
-    run.upsert("states", states.closing_states(outcomes.where(ON_TIME)), _SESSION_KEY)
 
 
 def _correct_balances(arrived: DataFrame, run: Run) -> None:
@@ -71,12 +71,9 @@ def _correct_balances(arrived: DataFrame, run: Run) -> None:
         again = run.output.appended("commands", only=known.where("stretch >= first_stretch").select(_STRETCH_KEY))
         replayed = _replay_stretches(checkpoint(arrived.unionByName(again)), _last_states(standing))
         current = replayed.unionByName(standing)
-    balances = states.with_holder_label(_last_states(current))
-    run.write("commands", arrived)
-    run.upsert("stretches", replayed, _STRETCH_KEY)
-    run.upsert(
-        "balances", balances.select("session_id", "holder_name", "balance_php", "last_seq", "n_refused"), _SESSION_KEY
-    )
+    accounts = states.with_holder_label(_last_states(current))
+    balances = accounts.select("session_id", "holder_name", "balance_php", "last_seq", "n_refused")
+    run.write_all(commands=arrived, stretches=Changes(replayed, _STRETCH_KEY), balances=Changes(balances, _SESSION_KEY))
 
 
 def _replay_stretches(commands: DataFrame, saved: DataFrame | None) -> DataFrame:

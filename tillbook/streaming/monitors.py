@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.sql import named
 from tillbook.functions.utc import HOUR, MINUTE, interval_number
 from tillbook.operators.validation import check_commands
-from tillbook.sources.outputs import Run
+from tillbook.sources.outputs import Changes, Run
 from tillbook.sources.tables import COMMANDS
 from tillbook.streaming.deliveries import first_deliveries
 from tillbook.streaming.runner import CATCH_UP, Pace, run_stream
@@ -69,8 +69,7 @@ def _update_windows(changed: DataFrame, run: Run) -> None:
 def _update_visits(changed: DataFrame, run: Run) -> None:
     stored = run.output.merged("slots", _SLOT_KEY, only=changed.select("session_id").distinct())
     slots = changed if stored is None else changed.unionByName(stored.join(changed, _SLOT_KEY, "left_anti"))
-    run.upsert("slots", changed, _SLOT_KEY)
-    run.upsert("visits", _join_slots(slots), ["session_id"])
+    run.write_all(slots=Changes(changed, _SLOT_KEY), visits=Changes(_join_slots(slots), ["session_id"]))
 
 
 def _join_slots(slots: DataFrame) -> DataFrame:

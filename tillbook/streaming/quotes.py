@@ -7,7 +7,7 @@ from tillbook.operators.bank_rates import QUOTE, good_quotes, greatest_quotes
 from tillbook.operators.ordering import BEFORE, by_range
 from tillbook.operators.validation import check_quotes, failing, passing
 from tillbook.plans.intake.feeds import BAD_QUOTE_COLUMNS
-from tillbook.sources.outputs import Run
+from tillbook.sources.outputs import Changes, Run
 from tillbook.sources.tables import RATE_QUOTES
 from tillbook.streaming.deliveries import first_deliveries
 from tillbook.streaming.runner import CATCH_UP, Pace, run_stream
@@ -44,8 +44,10 @@ def stream_rate_jumps(
 
 
 def _update_card(changes: DataFrame, run: Run) -> None:
-    run.upsert("rates", passing(changes).select(*_DESK_KEY, "rate", "quote_id", "quoted_at"), _DESK_KEY)
-    run.write("quarantine", failing(changes).selectExpr(*BAD_QUOTE_COLUMNS, "reason"))
+    run.write_all(
+        rates=Changes(passing(changes).select(*_DESK_KEY, "rate", "quote_id", "quoted_at"), _DESK_KEY),
+        quarantine=failing(changes).selectExpr(*BAD_QUOTE_COLUMNS, "reason"),
+    )
 
 
 def _raise_alerts(arrived: DataFrame, run: Run) -> None:
