@@ -15,13 +15,13 @@ from tillbook import plans, streaming
 
 @cache
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job: the public functions of ``plans`` and ``streaming`` that take a session and a data folder."""
+    """Every job: the public functions of ``plans`` and ``streaming`` that take a session and a source."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
                 parameters = list(inspect.signature(function).parameters)
-                if function.__module__ == module.name and name[0] != "_" and parameters[:2] == ["spark", "data_dir"]:
+                if function.__module__ == module.name and name[0] != "_" and parameters[:2] == ["spark", "source"]:
                     found[name] = function
     return found
 

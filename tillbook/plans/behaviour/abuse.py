@@ -15,7 +15,7 @@ from tillbook.operators.components import lowest_connected
 from tillbook.operators.ledger import COMMAND_KEY, balance_commands, gather_commands, price, replay, session_order
 from tillbook.operators.ordering import AFTER, BEFORE, THROUGH, by_range
 from tillbook.operators.spreading import with_group_totals
-from tillbook.sources.tables import COMMANDS, RATE_QUOTES
+from tillbook.sources.tables import COMMANDS, RATE_QUOTES, Source
 from tillbook.sources.workspace import checkpoint
 
 VELOCITY_SPAN = DAY
@@ -24,7 +24,7 @@ MARKET_TOLERANCE = 0.05
 _APPLIED_IN_FOREIGN_CURRENCY = "status = 'applied' AND code != 'PHP'"
 
 
-def deposit_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+def deposit_velocity(spark: SparkSession, source: Source) -> DataFrame:
     """Show at each deposit how many its session made in the 24 hours up to it, their total and the largest.
 
     A sliding window would add up the whole span again for every row. Here a span is the start of
@@ -32,7 +32,7 @@ def deposit_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     deposit therefore appears three times at its time of day: in the next day as 'before', in its own
     as 'current', and as the 'query' that reads the totals; these names are also their sort order.
     """
-    commands = COMMANDS.read(spark, data_dir).where(is_op("deposit", "record_rate"))
+    commands = COMMANDS.read(spark, source).where(is_op("deposit", "record_rate"))
     order = session_order(commands)
     entries = (
         price(gather_commands(commands, order, "entered_at"), order)
@@ -62,9 +62,13 @@ def deposit_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rate_edit_gains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find withdrawals of a foreign currency at a lower recorded rate than its last deposit, and what they gain."""
-    commands = balance_commands(COMMANDS.read(spark, data_dir))
+def rate_edit_gains(spark: SparkSession, source: Source) -> DataFrame:
+    """Find withdrawals of a foreign currency at a lower recorded rate than its last deposit, and what they gain.
+
+    A withdrawal is paired with the last deposit in its currency under the same registration. The gain is
+    the fall in the rate times the smaller of the two amounts.
+    """
+    commands = balance_commands(COMMANDS.read(spark, source))
     order = session_order(commands)
     kept = ["generation", "code", "amount", "src_rate"]
     movements = replay(commands, *kept, order=order).where(f"{_APPLIED_IN_FOREIGN_CURRENCY} AND {is_op(*MOVEMENT_OPS)}")
@@ -83,9 +87,13 @@ def rate_edit_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def off_market_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag rates recorded in sessions that stray over five percent from the bank's, with the money moved at them."""
-    commands = balance_commands(COMMANDS.read(spark, data_dir)).selectExpr("*", f"{ACTED_AT} AS acted_at")
+def off_market_rates(spark: SparkSession, source: Source) -> DataFrame:
+    """Flag rates recorded in sessions that stray over five percent from the bank's, with the money moved at them.
+
+    A rate is compared with the bank's at the time it was entered. Its uses are the deposits and withdrawals
+    applied until it is replaced.
+    """
+    commands = balance_commands(COMMANDS.read(spark, source)).selectExpr("*", f"{ACTED_AT} AS acted_at")
     order = session_order(commands)
     kept = ["code", "amount", "acted_at"]
     applied = replay(commands, *kept, order=order).where(_APPLIED_IN_FOREIGN_CURRENCY)
@@ -101,20 +109,20 @@ def off_market_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        with_bank_rates(recorded, "acted_at", COMMAND_KEY, good_quotes(RATE_QUOTES.read(spark, data_dir)))
+        with_bank_rates(recorded, "acted_at", COMMAND_KEY, good_quotes(RATE_QUOTES.read(spark, source)))
         .selectExpr("*", f"{rate_of('code')} AS bank_rate")
         .selectExpr(*COMMAND_KEY, "code", "rate", "bank_rate", "rate / bank_rate AS ratio", "n_uses", "moved_php")
         .where(strays("ratio", MARKET_TOLERANCE))
     )
 
 
-def linked_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Group the sessions that are connected, directly or through others, by a name that they ever registered.
 
     Each session is linked only to the lowest one with the same name, so a common name adds one edge
     per session rather than one per pair.
     """
-    registrations = COMMANDS.read(spark, data_dir).where(is_op("register"))
+    registrations = COMMANDS.read(spark, source).where(is_op("register"))
     names = registrations.select("session_id", *named(name=clean_name("name_raw"))).dropna().distinct()
     links = checkpoint(with_group_totals(names, ["name"], "session_id", root=("min", "session_id")))
     roots = lowest_connected(links.where("root < session_id").selectExpr("session_id AS node", "root"))

@@ -7,7 +7,7 @@ from tillbook.functions.sql import named, when
 from tillbook.functions.utc import utc_date
 from tillbook.operators.ledger import replay
 from tillbook.operators.ordering import THROUGH
-from tillbook.sources.tables import COMMANDS
+from tillbook.sources.tables import COMMANDS, Source
 
 TRAILING_DAYS = (1, 7, 30)
 
@@ -15,7 +15,7 @@ TRAILING_DAYS = (1, 7, 30)
 SKETCH_BITS = 15
 
 
-def approx_active_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the distinct sessions of each day and of its trailing 7 and 30 days.
 
     Each day is reduced to one HyperLogLog sketch, and only those are merged into the longer spans.
@@ -25,7 +25,7 @@ def approx_active_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         for days in TRAILING_DAYS
     }
     return (
-        COMMANDS.read(spark, data_dir)
+        COMMANDS.read(spark, source)
         .groupBy(*named(day=utc_date("received_at")))
         .agg(*named(sketch=f"hll_sketch_agg(session_id, {SKETCH_BITS})"))
         .selectExpr("*", f"explode(sequence(0, {max(TRAILING_DAYS) - 1})) AS age")
@@ -36,9 +36,13 @@ def approx_active_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow weekly cohorts from registering, through a recorded rate and a foreign deposit, to a withdrawal."""
-    commands = COMMANDS.read(spark, data_dir).selectExpr("*", f"{utc_date('received_at')} AS received_date")
+def session_funnel(spark: SparkSession, source: Source) -> DataFrame:
+    """Follow weekly cohorts from registering, through a recorded rate and a foreign deposit, to a withdrawal.
+
+    A session's cohort is the week, from Monday, of its first arrival. A step counts only if it was applied
+    after the step before it.
+    """
+    commands = COMMANDS.read(spark, source).selectExpr("*", f"{utc_date('received_at')} AS received_date")
     ledger = replay(
         commands,
         "code",

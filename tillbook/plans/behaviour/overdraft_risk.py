@@ -10,7 +10,7 @@ from tillbook.functions.utc import utc_date
 from tillbook.operators.ledger import COMMAND_KEY, balance_commands, replay, session_order
 from tillbook.operators.ordering import BEFORE
 from tillbook.sources.outputs import OutputFolder
-from tillbook.sources.tables import COMMANDS
+from tillbook.sources.tables import COMMANDS, Source
 from tillbook.sources.workspace import checkpoint
 
 SCORE_FROM = "2024-03-01"
@@ -37,14 +37,14 @@ FEATURES = {
 
 
 def overdraft_risk_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, score_from: str = SCORE_FROM
+    spark: SparkSession, source: Source, out_dir: str | None = None, score_from: str = SCORE_FROM
 ) -> DataFrame:
     """Train on the withdrawals received before ``score_from`` and give each later one its risk of refusal.
 
     ``baseline`` is the session's smoothed refusal rate so far, for comparison. Publishes the weights
     as 'model'; ``load_weights`` and ``with_risk`` apply them to other data.
     """
-    examples = checkpoint(withdrawal_examples(COMMANDS.read(spark, data_dir)))
+    examples = checkpoint(withdrawal_examples(COMMANDS.read(spark, source)))
     is_training = f"received_date < date({literal(score_from)})"
     weights = fit_weights(examples.where(is_training))
     entries = ", ".join(f"({literals(entry)})" for entry in weights.items())

@@ -8,24 +8,31 @@ from tillbook.functions.sql import named, when
 from tillbook.operators.ledger import COMMAND_KEY, balance_commands, replay, session_order
 from tillbook.operators.ordering import AFTER
 from tillbook.operators.validation import failing
-from tillbook.sources.tables import COMMANDS
+from tillbook.sources.tables import COMMANDS, Source
 
 MIN_STREAK = 2
 
 
-def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count refused commands and their sessions by operation and reason; unknown operations count as 'invalid'."""
+def rejection_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """Count refused commands and their sessions by operation and reason; unknown operations count as 'invalid'.
+
+    ``share_of_op`` relates a count to all commands of that operation, accepted ones included.
+    """
     outcomes = (
-        replay(COMMANDS.read(spark, data_dir))
+        replay(COMMANDS.read(spark, source))
         .groupBy(*named(op="IF(reason = 'INVALID_OP', 'invalid', op)"), "reason")
         .agg(*named(n_rejected="count(*)", n_sessions="count(DISTINCT session_id)"))
     )
     return failing(outcomes.selectExpr("*", "n_rejected / sum(n_rejected) OVER (PARTITION BY op) AS share_of_op"))
 
 
-def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what users do right after each kind of refusal: fix it, fail again, move on or leave."""
-    commands = COMMANDS.read(spark, data_dir)
+def retry_outcomes(spark: SparkSession, source: Source) -> DataFrame:
+    """Show what users do right after each kind of refusal: fix it, fail again, move on or leave.
+
+    The session's next command decides: a retry has the same op. Missing rates count as one reason, and
+    unknown ops are left out.
+    """
+    commands = COMMANDS.read(spark, source)
     order = session_order(commands)
     ledger = order.hold(replay(commands, order=order).selectExpr(*COMMAND_KEY, "op", "reason"))
     followed = order.running(
@@ -41,9 +48,13 @@ def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return followed.where("reason != 'INVALID_OP'").groupBy("op", *named(reason=reason_kind("reason"))).agg(*outcomes)
 
 
-def overdraft_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find runs of withdrawals refused for lack of funds. Refusals share a run if the same accepted one ends it."""
-    commands = balance_commands(COMMANDS.read(spark, data_dir))
+def overdraft_streaks(spark: SparkSession, source: Source) -> DataFrame:
+    """Find runs of withdrawals refused for lack of funds. Refusals share a run if the same accepted one ends it.
+
+    One row per run of at least two. Nothing but an accepted withdrawal ends a run, and ``ended_by_seq`` is
+    null while none has.
+    """
+    commands = balance_commands(COMMANDS.read(spark, source))
     order = session_order(commands)
     attempts = replay(commands, order=order).where(FUNDS_CHECKED).selectExpr(*COMMAND_KEY, "reason", "amount_php")
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.sql import literal, named
 from tillbook.operators.ledger import replay
-from tillbook.sources.tables import COMMANDS
+from tillbook.sources.tables import COMMANDS, Source
 from tillbook.sources.workspace import checkpoint
 
 N_SEGMENTS = 4
@@ -28,10 +28,13 @@ SHARES = {
 }
 
 
-def session_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put every session into one of four segments by its mix of commands, with its distance to the segment's mean."""
+def session_segments(spark: SparkSession, source: Source) -> DataFrame:
+    """Put every session into one of four segments by its mix of commands, with its distance to the segment's mean.
+
+    Sessions with equal shares always land together, and the same data gives the same segments.
+    """
     shares = named(**{name: f"count_if({condition}) / count(*)" for name, condition in SHARES.items()})
-    sessions = checkpoint(replay(COMMANDS.read(spark, data_dir)).groupBy("session_id").agg(*shares))
+    sessions = checkpoint(replay(COMMANDS.read(spark, source)).groupBy("session_id").agg(*shares))
     assigned = sessions.selectExpr("*", f"{_nearest(_fit_centres(sessions))} AS segment")
     means = assigned.groupBy("segment").agg(*named(**{f"mean_{name}": f"avg({name})" for name in SHARES}))
     distance = f"sqrt({_squared_distance([f'mean_{name}' for name in SHARES])})"

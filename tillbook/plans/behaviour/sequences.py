@@ -8,7 +8,7 @@ from tillbook.functions.sql import literals, named, when
 from tillbook.operators.ledger import COMMAND_KEY, replay, session_order
 from tillbook.operators.ordering import BEFORE
 from tillbook.sources.outputs import OutputFolder
-from tillbook.sources.tables import COMMANDS
+from tillbook.sources.tables import COMMANDS, Source
 from tillbook.sources.workspace import checkpoint
 
 # A command's kind is its operation, rejected or not; all unknown operations are one more kind.
@@ -16,12 +16,15 @@ KINDS = (*OPS, *(f"{op} rejected" for op in OPS), "invalid")
 KIND = "CASE WHEN reason IS NULL THEN op WHEN reason = 'INVALID_OP' THEN 'invalid' ELSE concat(op, ' rejected') END"
 
 
-def unusual_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def unusual_sessions(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Learn how likely each kind of command is after each other, and score every session by its mean surprise.
 
+    Surprise is the negative logarithm of a transition's probability; ``rarest_seq`` points at the least
+    likely one.
+
     Publishes the probability of each of the 169 transitions, with add-one smoothing, as 'transitions'.
     """
-    commands = COMMANDS.read(spark, data_dir)
+    commands = COMMANDS.read(spark, source)
     order = session_order(commands)
     kinds = order.hold(replay(commands, order=order).selectExpr(*COMMAND_KEY, f"{KIND} AS kind"))
     transition = ["previous_kind", "kind"]

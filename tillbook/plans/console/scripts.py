@@ -12,23 +12,27 @@ from tillbook.operators.states import closing_states, run_with_states
 from tillbook.operators.validation import RAW_FIELDS, failing
 from tillbook.sources.outputs import OutputFolder
 from tillbook.sources.scripts import read_console_lines
+from tillbook.sources.tables import Source
 from tillbook.sources.workspace import stage
 
 
-def console_commands(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def console_commands(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Cut each script's input lines into commands, as the console's prompts would read them. Publishes 'commands'."""
-    lines = read_console_lines(spark, data_dir)
+    lines = read_console_lines(spark, source)
     commands = typed_commands(cut_turns(lines, script_order(lines)))
     with OutputFolder(spark, out_dir).new_run() as run:
         return run.write("commands", commands.withColumnRenamed("session_id", "script_id"))
 
 
-def console_script_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def console_script_run(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Run every script from its raw lines to its final account, and tell how it ended.
 
+    ``end_reason`` is 'exit' for menu choice 0, 'declined' for any answer but Y, or 'end_of_input'. A failed
+    command does not end a script.
+
     Publishes 'ledger', 'rejects' and 'states', the final states with their rates.
     """
-    lines = read_console_lines(spark, data_dir)
+    lines = read_console_lines(spark, source)
     line_order = script_order(lines)
     turns, order = stage(cut_turns(lines, line_order).drop("lines")), as_session_order(line_order)
     ledger = run_with_states(gather_commands(typed_commands(turns), order, *RAW_FIELDS), order, *RAW_FIELDS)
@@ -50,13 +54,13 @@ def console_script_run(spark: SparkSession, data_dir: str, out_dir: str | None =
         return run.write_all(states=states, rejects=rejects)["states"].drop(*RATE_COLUMNS.values())
 
 
-def console_transcripts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def console_transcripts(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Reproduce all that the console prints for each script: menus, prompts, results, errors and farewell.
 
     A script's output is its ``line_text`` in order of ``step`` and ``line_no``. Piped input is not
     echoed, so what follows a prompt continues its line. Publishes the text as 'transcripts'.
     """
-    lines = read_console_lines(spark, data_dir)
+    lines = read_console_lines(spark, source)
     line_order = script_order(lines)
     turns = stage(cut_turns(lines, line_order).drop("lines"))
     ledger = replay(

@@ -8,16 +8,20 @@ from tillbook.operators.bank_rates import good_quotes, greatest_quotes
 from tillbook.operators.ordering import AFTER, by_range
 from tillbook.operators.pricing import price_at_quotes
 from tillbook.operators.validation import check_conversions, passing
-from tillbook.sources.tables import ACCOUNTS, CONVERSIONS, RATE_QUOTES
+from tillbook.sources.tables import ACCOUNTS, CONVERSIONS, RATE_QUOTES, Source
 
 ROUND_TRIP_WITHIN = HOUR
 HEAVY_SHARE = 0.002
 
 
-def currency_pair_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each currency pair's monthly turnover, realised rate and share of the month."""
+def currency_pair_volumes(spark: SparkSession, source: Source) -> DataFrame:
+    """Report each currency pair's monthly turnover, realised rate and share of the month.
+
+    Only priced requests count, and a pair has a direction. The realised rate is all units paid out over all
+    taken in.
+    """
     pairs = (
-        passing(_priced_requests(spark, data_dir))
+        passing(_priced_requests(spark, source))
         .groupBy(*named(month_start=f"trunc({utc_date('requested_at')}, 'month')"), "src", "dst")
         .agg(
             *named(
@@ -32,17 +36,20 @@ def currency_pair_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.withColumns(columns(month_share=month_share))
 
 
-def net_currency_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track what the bank holds of each currency from conversions, valued in PHP at each trading day's last rate."""
+def net_currency_positions(spark: SparkSession, source: Source) -> DataFrame:
+    """Track what the bank holds of each currency from conversions, valued in PHP at each trading day's last rate.
+
+    One row per currency and day on which it moved. Positions start at 0 and may be negative.
+    """
     legs = (
-        passing(_priced_requests(spark, data_dir))
+        passing(_priced_requests(spark, source))
         .where("src != dst")
         .selectExpr(
             f"{utc_date('requested_at')} AS trade_date",
             "stack(2, src, amount, 0D, dst, 0D, converted) AS (code, units_in, units_out)",
         )
     )
-    quotes = good_quotes(RATE_QUOTES.read(spark, data_dir)).selectExpr("*", f"{utc_date('quoted_at')} AS trade_date")
+    quotes = good_quotes(RATE_QUOTES.read(spark, source)).selectExpr("*", f"{utc_date('quoted_at')} AS trade_date")
     days = (
         legs.unionByName(greatest_quotes(quotes, "trade_date"), allowMissingColumns=True)
         .groupBy("code", "trade_date")
@@ -57,15 +64,19 @@ def net_currency_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def account_fx_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each account's conversions, including idle accounts and requests from unknown ones."""
+def account_fx_profile(spark: SparkSession, source: Source) -> DataFrame:
+    """Summarise each account's conversions, including idle accounts and requests from unknown ones.
+
+    Volume and ``top_pair`` cover the priced requests only; among equally frequent pairs the alphabetically
+    first is shown.
+    """
     per_pair = (
-        _priced_requests(spark, data_dir)
+        _priced_requests(spark, source)
         .where("account_key IS NOT NULL")
         .groupBy("account_key", *named(pair=when("reason IS NULL", "concat(src, '/', dst)")))
         .agg(*named(n_requests="count(*)", volume_php="sum(amount_php)", last_requested_at="max(requested_at)"))
     )
-    known = ACCOUNTS.read(spark, data_dir).selectExpr("account_key", "true AS is_known", "0L AS n_requests")
+    known = ACCOUNTS.read(spark, source).selectExpr("account_key", "true AS is_known", "0L AS n_requests")
     profile = named(
         is_known="count(is_known) > 0",
         n_requests="sum(n_requests)",
@@ -77,14 +88,14 @@ def account_fx_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_pair.unionByName(known, allowMissingColumns=True).groupBy("account_key").agg(*profile)
 
 
-def round_trip_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+def round_trip_conversions(spark: SparkSession, source: Source) -> DataFrame:
     """Find conversions that the same account reverses within an hour, and what one unit comes back as.
 
     Each request stands in two lanes of its account: as a candidate under its own pair, and as a
     seeker under the opposite pair. A seeker takes the next candidate, so no pairs are formed.
     """
     lanes = (
-        passing(_priced_requests(spark, data_dir))
+        passing(_priced_requests(spark, source))
         .where("account_key IS NOT NULL AND src != dst")
         .selectExpr(
             "conversion_id",
@@ -107,19 +118,19 @@ def round_trip_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Find the accounts that send at least a five-hundredth of all conversion requests.
 
     Dropping repeats takes a shuffle anyway, after which exact counts cost little more than a sketch
     would, so the estimates have no error.
     """
-    requests = CONVERSIONS.read(spark, data_dir).where("account_key IS NOT NULL")
+    requests = CONVERSIONS.read(spark, source).where("account_key IS NOT NULL")
     counts = requests.groupBy("account_key").agg(*named(estimated_requests="count(DISTINCT conversion_id)"))
     shares = counts.withColumn("total_requests", counts.selectExpr("sum(estimated_requests)").scalar())
     return shares.where(f"estimated_requests / total_requests >= {literal(HEAVY_SHARE)}")
 
 
-def _priced_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = check_conversions(CONVERSIONS.read(spark, data_dir).drop("received_at").distinct())
-    quotes = good_quotes(RATE_QUOTES.read(spark, data_dir))
+def _priced_requests(spark: SparkSession, source: Source) -> DataFrame:
+    requests = check_conversions(CONVERSIONS.read(spark, source).drop("received_at").distinct())
+    quotes = good_quotes(RATE_QUOTES.read(spark, source))
     return price_at_quotes(requests.drop("src_raw", "dst_raw", "bad_field"), quotes)

@@ -5,24 +5,31 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators.bank_rates import good_quotes
 from tillbook.operators.pricing import price_at_card, price_at_quotes
 from tillbook.operators.validation import check_conversions
-from tillbook.plans.intake.feeds import BAD_REQUEST_COLUMNS, PRICED_REQUEST_COLUMNS
-from tillbook.plans.publishing import publish_checked
-from tillbook.sources.tables import CONVERSIONS, RATE_CARD, RATE_QUOTES
+from tillbook.plans.publishing import BAD_REQUEST_COLUMNS, PRICED_REQUEST_COLUMNS, publish_checked
+from tillbook.sources.tables import CONVERSIONS, RATE_CARD, RATE_QUOTES, Source
 from tillbook.sources.workspace import checkpoint
 
 
-def convert_amounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Convert every request at the posted rate card. Publishes 'converted' and 'quarantine'."""
-    priced = price_at_card(check_conversions(CONVERSIONS.read(spark, data_dir)), RATE_CARD.read(spark, data_dir))
+def convert_amounts(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Convert every request at the posted rate card. Publishes 'converted' and 'quarantine'.
+
+    One row per request, either ``converted`` or with a ``reason``; a currency without a usable card rate is
+    refused.
+    """
+    priced = price_at_card(check_conversions(CONVERSIONS.read(spark, source)), RATE_CARD.read(spark, source))
     stored = publish_checked(
         priced, out_dir, "converted", PRICED_REQUEST_COLUMNS, BAD_REQUEST_COLUMNS, drop_repeats=True
     )
     return stored.selectExpr("conversion_id", "src", "dst", "converted", "reason")
 
 
-def convert_at_quote_time(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Price every request at the bank rates in force when it was made. Publishes 'priced' and 'quarantine'."""
-    requests = check_conversions(CONVERSIONS.read(spark, data_dir).distinct())
-    priced = checkpoint(price_at_quotes(requests, good_quotes(RATE_QUOTES.read(spark, data_dir))))
+def convert_at_quote_time(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Price every request at the bank rates in force when it was made. Publishes 'priced' and 'quarantine'.
+
+    The rate in force is that of the latest valid quote up to ``requested_at``, however old and whenever it
+    was received.
+    """
+    requests = check_conversions(CONVERSIONS.read(spark, source).distinct())
+    priced = checkpoint(price_at_quotes(requests, good_quotes(RATE_QUOTES.read(spark, source))))
     stored = publish_checked(priced, out_dir, "priced", PRICED_REQUEST_COLUMNS, BAD_REQUEST_COLUMNS)
     return stored.selectExpr("conversion_id", "src", "dst", "src_rate", "dst_rate", "converted", "amount_php", "reason")

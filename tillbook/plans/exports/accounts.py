@@ -7,7 +7,7 @@ from tillbook.functions.money import money, percent
 from tillbook.functions.sql import columns
 from tillbook.functions.text import align_centre, align_left, align_right, clean_name
 from tillbook.sources.outputs import OutputFolder
-from tillbook.sources.tables import ACCOUNTS
+from tillbook.sources.tables import ACCOUNTS, Source
 
 # The fields of an exported line, each with its alignment and width.
 LINE_LAYOUT = (
@@ -19,15 +19,18 @@ LINE_LAYOUT = (
 )
 
 
-def money_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every account's balance with two decimals and its annual rate in whole percent."""
-    return _with_texts(ACCOUNTS.read(spark, data_dir)).select("account_key", "balance_text", "rate_text")
+def money_columns(spark: SparkSession, source: Source) -> DataFrame:
+    """Show every account's balance with two decimals and its annual rate in whole percent.
 
+    Invalid accounts are included; a value that is missing or not finite shows as 'NA'.
+    """
+    return _with_texts(ACCOUNTS.read(spark, source)).select("account_key", "balance_text", "rate_text")
 
-def fixed_width_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+
+def fixed_width_export(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Export all accounts as aligned lines, which grow rather than cut a value. Publishes the text as 'accounts'."""
     fields = ", ".join(align(name, width) for name, align, width in LINE_LAYOUT)
-    accounts = _with_texts(ACCOUNTS.read(spark, data_dir))
+    accounts = _with_texts(ACCOUNTS.read(spark, source))
     lines = accounts.selectExpr("account_key", f"concat_ws(' ', {fields}) AS line_text")
     with OutputFolder(spark, out_dir).new_run() as run:
         run.write_text("accounts", lines.select("line_text"))

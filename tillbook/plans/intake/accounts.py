@@ -4,33 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions import checks
 from tillbook.operators.validation import check_accounts
-from tillbook.plans.publishing import publish_checked
-from tillbook.sources.tables import ACCOUNTS
+from tillbook.plans.publishing import BAD_ACCOUNT_COLUMNS, GOOD_ACCOUNT_COLUMNS, publish_checked
+from tillbook.sources.tables import ACCOUNTS, Source
 
-_ACCOUNT = ["account_key", "holder_name", "name_reason", "balance_php", "annual_rate", "term_days"]
-BAD_ACCOUNT_COLUMNS = [*_ACCOUNT, "name_raw"]
 
-
-def validate_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def validate_accounts(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Check every account's balance, term and annual rate, and trim its holder's name.
 
     Publishes 'accounts' and 'quarantine'.
     """
-    checked = check_accounts(ACCOUNTS.read(spark, data_dir))
-    stored = publish_checked(checked, out_dir, "accounts", _ACCOUNT, BAD_ACCOUNT_COLUMNS)
+    checked = check_accounts(ACCOUNTS.read(spark, source))
+    stored = publish_checked(checked, out_dir, "accounts", GOOD_ACCOUNT_COLUMNS, BAD_ACCOUNT_COLUMNS)
     return stored.selectExpr("account_key", "reason", "holder_name", "name_reason")
 
 
-def validate_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_balances(spark: SparkSession, source: Source) -> DataFrame:
     """Judge every account's balance and annual rate separately, so that one fault does not hide the other."""
-    return ACCOUNTS.read(spark, data_dir).selectExpr(
+    return ACCOUNTS.read(spark, source).selectExpr(
         "account_key",
         f"{checks.balance_failure('balance_php')} AS balance_reason",
         f"{checks.annual_rate_failure('annual_rate')} AS rate_reason",
     )
 
 
-def validate_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_days(spark: SparkSession, source: Source) -> DataFrame:
     """Check that every account's term is at least one day, whatever else is wrong with the account."""
-    accounts = ACCOUNTS.read(spark, data_dir)
+    accounts = ACCOUNTS.read(spark, source)
     return accounts.selectExpr("account_key", "term_days", f"{checks.days_failure('term_days')} AS reason")

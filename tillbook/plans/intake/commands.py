@@ -14,18 +14,19 @@ from tillbook.functions.text import clean_name
 from tillbook.operators.lateness import OVERTAKEN_AT
 from tillbook.operators.ledger import COMMAND_KEY, session_order
 from tillbook.operators.ordering import AFTER
-from tillbook.operators.validation import RAW_FIELDS, TYPED_FIELDS, check_commands
-from tillbook.plans.publishing import publish_checked
-from tillbook.sources.tables import COMMANDS
+from tillbook.operators.validation import TYPED_FIELDS, check_commands
+from tillbook.plans.publishing import BAD_COMMAND_COLUMNS, GOOD_COMMAND_COLUMNS, publish_checked
+from tillbook.sources.tables import COMMANDS, Source
 
-GOOD_COMMAND_COLUMNS = [*COMMAND_KEY, "op", *TYPED_FIELDS, "entered_at", "received_at"]
-BAD_COMMAND_COLUMNS = [*COMMAND_KEY, "op", *RAW_FIELDS, "entered_at", "received_at"]
 
+def resolve_currency_selection(spark: SparkSession, source: Source) -> DataFrame:
+    """Turn every typed currency choice, a menu number or a code, into a code or the reason why not.
 
-def resolve_currency_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every typed currency choice, a menu number or a code, into a code or the reason why not."""
+    One row per currency field that a command's op asks for, so two for an exchange. Each is judged on its
+    own.
+    """
     fields = (
-        _typed(spark, data_dir, AMOUNT_OPS, "currency_raw", "currency2_raw")
+        _typed(spark, source, AMOUNT_OPS, "currency_raw", "currency2_raw")
         .unpivot([*COMMAND_KEY, "op"], ["currency_raw", "currency2_raw"], "field_name", "text")
         .where("field_name = 'currency_raw' OR op = 'exchange'")
     )
@@ -33,9 +34,13 @@ def resolve_currency_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.selectExpr(*COMMAND_KEY, "field_name", "code", f"{selection_failure('text', 'code')} AS reason")
 
 
-def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every typed amount or rate as a number and check that it is finite and positive."""
-    typed = _typed(spark, data_dir, AMOUNT_OPS, "amount_raw")
+def parse_amounts(spark: SparkSession, source: Source) -> DataFrame:
+    """Read every typed amount or rate as a number and check that it is finite and positive.
+
+    One row per command with an amount field. A number that is out of range keeps its value beside its
+    reason.
+    """
+    typed = _typed(spark, source, AMOUNT_OPS, "amount_raw")
     reason = f"""coalesce(
         {unreadable("amount_raw", "amount", "NOT_A_NUMBER")},
         {checks.typed_amount_failure("op", "amount")})"""
@@ -43,34 +48,41 @@ def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.selectExpr(*COMMAND_KEY, "amount", f"{reason} AS reason")
 
 
-def parse_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every typed day count as a plain integer and check that it is at least 1."""
-    typed = _typed(spark, data_dir, ["show_interest"], "days_raw")
+def parse_days(spark: SparkSession, source: Source) -> DataFrame:
+    """Read every typed day count as a plain integer and check that it is at least 1.
+
+    One row per interest request. An integer below 1 keeps its value beside its reason.
+    """
+    typed = _typed(spark, source, ["show_interest"], "days_raw")
     reason = f"coalesce({unreadable('days_raw', 'n_days', 'NOT_AN_INTEGER')}, {checks.days_failure('n_days')})"
     parsed = typed.selectExpr("*", f"{parse_integer('days_raw')} AS n_days")
     return parsed.selectExpr(*COMMAND_KEY, "n_days", f"{reason} AS reason")
 
 
-def validate_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_names(spark: SparkSession, source: Source) -> DataFrame:
     """Trim the name typed for every registration and refuse the blank ones."""
-    typed = _typed(spark, data_dir, ["register"], "name_raw")
+    typed = _typed(spark, source, ["register"], "name_raw")
     cleaned = typed.selectExpr(*COMMAND_KEY, f"{clean_name('name_raw')} AS holder_name")
     return cleaned.selectExpr("*", f"{checks.name_failure('holder_name')} AS reason")
 
 
-def validate_commands(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def validate_commands(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Give every command its first failure or its typed values.
 
     Publishes the good ones as 'commands' and the rest, with their raw text, as 'quarantine'.
     """
-    checked = check_commands(COMMANDS.read(spark, data_dir))
+    checked = check_commands(COMMANDS.read(spark, source))
     stored = publish_checked(checked, out_dir, "commands", GOOD_COMMAND_COLUMNS, BAD_COMMAND_COLUMNS, drop_repeats=True)
     return stored.selectExpr(*COMMAND_KEY, "op", "reason", *TYPED_FIELDS)
 
 
-def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each session's repeated, missing, late and undated commands, to show which terminals deliver badly."""
-    commands = COMMANDS.read(spark, data_dir)
+def delivery_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Count each session's repeated, missing, late and undated commands, to show which terminals deliver badly.
+
+    Missing are the unused positions between a session's first and last ``seq``. A command is late if one
+    with a higher ``seq`` was received strictly before it.
+    """
+    commands = COMMANDS.read(spark, source)
     deliveries = commands.groupBy(*COMMAND_KEY, "received_at", *named(is_undated="entered_at IS NULL")).count()
     compared = session_order(commands).running(deliveries, next_seq=AFTER.min("seq"), overtaken_at=OVERTAKEN_AT)
     return compared.groupBy("session_id").agg(
@@ -87,6 +99,6 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _typed(spark: SparkSession, data_dir: str, ops: Sequence[str], *fields: str) -> DataFrame:
+def _typed(spark: SparkSession, source: Source, ops: Sequence[str], *fields: str) -> DataFrame:
     """The raw ``fields`` of each distinct command with one of ``ops``."""
-    return COMMANDS.read(spark, data_dir).where(is_op(*ops)).selectExpr(*COMMAND_KEY, "op", *fields).distinct()
+    return COMMANDS.read(spark, source).where(is_op(*ops)).selectExpr(*COMMAND_KEY, "op", *fields).distinct()

@@ -6,57 +6,62 @@ from tillbook.functions import checks
 from tillbook.functions.currency import canonical_code, code_failure
 from tillbook.functions.sql import named, when
 from tillbook.operators.validation import check_conversions, check_quotes
-from tillbook.plans.publishing import publish_checked
-from tillbook.sources.tables import CONVERSIONS, RATE_QUOTES
+from tillbook.plans.publishing import (
+    BAD_QUOTE_COLUMNS,
+    BAD_REQUEST_COLUMNS,
+    GOOD_QUOTE_COLUMNS,
+    GOOD_REQUEST_COLUMNS,
+    publish_checked,
+)
+from tillbook.sources.tables import CONVERSIONS, RATE_QUOTES, Source
 
-_REQUEST = ["conversion_id", "account_key", "amount", "src", "dst", "requested_at", "received_at"]
-BAD_REQUEST_COLUMNS = [*_REQUEST, "src_raw", "dst_raw", "bad_field"]
-PRICED_REQUEST_COLUMNS = [*_REQUEST, "src_rate", "dst_rate", "converted", "amount_php"]
 
-_QUOTE = ["quote_id", "desk", "code", "rate", "quoted_at", "received_at"]
-BAD_QUOTE_COLUMNS = [*_QUOTE, "code_raw"]
+def normalize_currency(spark: SparkSession, source: Source) -> DataFrame:
+    """List every spelling of a currency in the two feeds, with its canonical code or refusal and its uses.
 
-
-def normalize_currency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every spelling of a currency in the two feeds, with its canonical code or refusal and its uses."""
-    spellings = _code_fields(spark, data_dir).groupBy("raw_text").agg(*named(n_uses="count(*)"))
+    One row per exact spelling, null included. Feeds give codes only, so menu numbers and brackets are
+    invalid here.
+    """
+    spellings = _code_fields(spark, source).groupBy("raw_text").agg(*named(n_uses="count(*)"))
     return _with_code(spellings).selectExpr("raw_text", "code", "reason", "n_uses")
 
 
-def validate_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_currency(spark: SparkSession, source: Source) -> DataFrame:
     """Check each currency field of the two feeds on its own, so that a bad code can be traced to its record."""
-    return _with_code(_code_fields(spark, data_dir))
+    return _with_code(_code_fields(spark, source))
 
 
-def validate_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_amounts(spark: SparkSession, source: Source) -> DataFrame:
     """Check that the amount of every conversion request is finite and positive, whatever its currencies."""
-    requests = CONVERSIONS.read(spark, data_dir).select("conversion_id", "amount").distinct()
+    requests = CONVERSIONS.read(spark, source).select("conversion_id", "amount").distinct()
     return requests.selectExpr("*", f"{checks.amount_failure('amount')} AS reason")
 
 
-def validate_conversions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def validate_conversions(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Check the amount and both codes of every conversion request, naming the field that fails first.
 
     Publishes 'conversions' and 'quarantine'.
     """
-    checked = check_conversions(CONVERSIONS.read(spark, data_dir))
-    stored = publish_checked(checked, out_dir, "conversions", _REQUEST, BAD_REQUEST_COLUMNS, drop_repeats=True)
+    checked = check_conversions(CONVERSIONS.read(spark, source))
+    stored = publish_checked(
+        checked, out_dir, "conversions", GOOD_REQUEST_COLUMNS, BAD_REQUEST_COLUMNS, drop_repeats=True
+    )
     return stored.selectExpr("conversion_id", "src", "dst", "reason", "bad_field")
 
 
-def validate_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def validate_rates(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Check that every quote is for a foreign currency and has a finite, positive rate.
 
     Publishes 'quotes' and 'quarantine'.
     """
-    checked = check_quotes(RATE_QUOTES.read(spark, data_dir))
-    stored = publish_checked(checked, out_dir, "quotes", _QUOTE, BAD_QUOTE_COLUMNS, drop_repeats=True)
+    checked = check_quotes(RATE_QUOTES.read(spark, source))
+    stored = publish_checked(checked, out_dir, "quotes", GOOD_QUOTE_COLUMNS, BAD_QUOTE_COLUMNS, drop_repeats=True)
     return stored.selectExpr("quote_id", "code", f"{when('reason IS NULL', 'rate')} AS rate", "reason")
 
 
-def _code_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = CONVERSIONS.read(spark, data_dir).selectExpr("conversion_id AS record_id", "src", "dst").distinct()
-    quotes = RATE_QUOTES.read(spark, data_dir).select("quote_id", "code").distinct()
+def _code_fields(spark: SparkSession, source: Source) -> DataFrame:
+    requests = CONVERSIONS.read(spark, source).selectExpr("conversion_id AS record_id", "src", "dst").distinct()
+    quotes = RATE_QUOTES.read(spark, source).select("quote_id", "code").distinct()
     requested = requests.unpivot("record_id", ["src", "dst"], "field_name", "raw_text")
     quoted = quotes.selectExpr("'rate_quotes'", "quote_id", "'code'", "code")
     return requested.selectExpr("'conversions' AS feed", "*").union(quoted)

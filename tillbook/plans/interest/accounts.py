@@ -8,44 +8,47 @@ from tillbook.functions.money import printed_cents
 from tillbook.functions.sql import columns, literal, named, when
 from tillbook.operators.schedules import compound_daily
 from tillbook.operators.validation import check_accounts, failing, passing
-from tillbook.plans.intake.accounts import BAD_ACCOUNT_COLUMNS
-from tillbook.plans.publishing import publish_checked
+from tillbook.plans.publishing import BAD_ACCOUNT_COLUMNS, publish_checked
 from tillbook.sources.outputs import OutputFolder
-from tillbook.sources.tables import ACCOUNTS
+from tillbook.sources.tables import ACCOUNTS, Source
 
 # From this balance on, a double no longer resolves cents.
 CENTS_LIMIT = 1e13
 
 
-def daily_interest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def daily_interest(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Compute one day's interest for every account, whatever its term. Publishes 'interest' and 'quarantine'."""
-    accounts = ACCOUNTS.read(spark, data_dir)
+    accounts = ACCOUNTS.read(spark, source)
     checked = accounts.selectExpr(
         "*",
         f"coalesce({checks.balance_failure('balance_php')}, {checks.annual_rate_failure('annual_rate')}) AS reason",
         f"{one_day_interest('balance_php', 'annual_rate')} AS interest",
     )
-    stored = publish_checked(checked, out_dir, "interest", ["account_key", "interest"], accounts.columns)
+    stored = publish_checked(checked, out_dir, "interest", ["account_key", "interest"], [*accounts.columns, "reason"])
     return stored.selectExpr("account_key", "interest", "reason")
 
 
-def interest_schedule(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def interest_schedule(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Project every valid account's compound interest day by day over its term.
 
     Publishes 'schedule' and 'quarantine'.
     """
-    checked = check_accounts(ACCOUNTS.read(spark, data_dir))
+    checked = check_accounts(ACCOUNTS.read(spark, source))
     with OutputFolder(spark, out_dir).new_run() as run:
         stored = run.write_all(
             schedule=compound_daily(passing(checked), "account_key"),
-            quarantine=failing(checked).selectExpr(*BAD_ACCOUNT_COLUMNS, "reason"),
+            quarantine=failing(checked).selectExpr(*BAD_ACCOUNT_COLUMNS),
         )
     return stored["schedule"]
 
 
-def interest_rounding_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show by how many cents each account's printed daily interest misses the printed growth of its balance."""
-    accounts = passing(check_accounts(ACCOUNTS.read(spark, data_dir)))
+def interest_rounding_gap(spark: SparkSession, source: Source) -> DataFrame:
+    """Show by how many cents each account's printed daily interest misses the printed growth of its balance.
+
+    One row per valid account. The figures are null where the balance grows too large for a double to hold
+    cents.
+    """
+    accounts = passing(check_accounts(ACCOUNTS.read(spark, source)))
     growth = f"{printed_cents('maturity_php')} - {printed_cents('balance_php')}"
     matured = accounts.withColumns(columns(maturity_php=compound("balance_php", "annual_rate", "term_days")))
     grown = matured.withColumns(columns(growth_cents=when(f"maturity_php < {literal(CENTS_LIMIT)}", growth)))

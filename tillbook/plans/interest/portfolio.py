@@ -10,7 +10,7 @@ from tillbook.functions.sql import literal, literals, named, when
 from tillbook.operators.ordering import AFTER, BEFORE, THROUGH, by_range, by_sequence
 from tillbook.operators.schedules import compound_daily
 from tillbook.operators.validation import check_accounts, passing
-from tillbook.sources.tables import ACCOUNTS
+from tillbook.sources.tables import ACCOUNTS, Source
 from tillbook.sources.workspace import checkpoint
 
 # A larger balance is projected on its own, as a pool of them could overflow where none of them does.
@@ -28,13 +28,13 @@ RATE_PRECISION = 1e-9
 CANDIDATES_PER_PASS = 256
 
 
-def portfolio_interest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_interest_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """Project the whole book day by day: its interest cost, the balances outstanding and the amounts falling due.
 
     Compounding is linear in the balance, so accounts with the same rate and term are projected as one.
     """
     pools = (
-        _valid_accounts(spark, data_dir)
+        _valid_accounts(spark, source)
         .groupBy("annual_rate", "term_days", *named(loner=when(f"balance_php > {POOL_LIMIT}", "account_key")))
         .agg(*named(n_accounts="count(*)", balance_php="sum(balance_php)"))
     )
@@ -49,12 +49,16 @@ def portfolio_interest_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     return order.running(days, cumulative_interest_php=THROUGH.sum("interest_php")).drop(*order.levels)
 
 
-def interest_rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per term band how the interest owed at maturity changes if all annual rates move up or down."""
+def interest_rate_sensitivity(spark: SparkSession, source: Source) -> DataFrame:
+    """Show per term band how the interest owed at maturity changes if all annual rates move up or down.
+
+    One row per band and shift in basis points. An account whose shifted rate is not between 0 and 1 is
+    counted as excluded.
+    """
     usable = is_proportion("shifted_rate")
     interest = f"balance_php * ({growth_factor('shifted_rate', 'term_days')} - 1)"
     return (
-        _valid_accounts(spark, data_dir)
+        _valid_accounts(spark, source)
         .selectExpr("*", f"{TERM_BAND} AS term_band", f"explode(array({literals(RATE_SHIFTS_BP)})) AS shift_bp")
         .selectExpr("*", "annual_rate + shift_bp / 10000 AS shifted_rate")
         .groupBy("term_band", "shift_bp")
@@ -69,9 +73,13 @@ def interest_rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def balance_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the accounts into ten equal groups by balance, to show how concentrated deposits and interest cost are."""
-    accounts = _valid_accounts(spark, data_dir).select("account_key", "balance_php", "annual_rate")
+def balance_deciles(spark: SparkSession, source: Source) -> DataFrame:
+    """Split the accounts into ten equal groups by balance, to show how concentrated deposits and interest cost are.
+
+    Equal balances are ordered by account key and may fall into different groups, whose sizes differ by one
+    at most.
+    """
+    accounts = _valid_accounts(spark, source).select("account_key", "balance_php", "annual_rate")
     accounts, order = by_range(accounts, [], ["balance_php", "account_key"])
     deciles = (
         order.running(accounts, n_below=BEFORE.count(), n_above=AFTER.count())
@@ -89,10 +97,14 @@ def balance_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return deciles.selectExpr("*", "try_divide(total_php, sum(total_php) OVER ()) AS balance_share")
 
 
-def portfolio_effective_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the one annual rate that would cost as much at maturity as all accounts' own rates together."""
+def portfolio_effective_rate(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the one annual rate that would cost as much at maturity as all accounts' own rates together.
+
+    Always one row. Accounts whose maturity value overflows are left out, and without any principal the rate
+    is null.
+    """
     terms = checkpoint(
-        _valid_accounts(spark, data_dir)
+        _valid_accounts(spark, source)
         .selectExpr("*", f"{compound('balance_php', 'annual_rate', 'term_days')} AS maturity_php")
         .where(is_finite("maturity_php"))
         .groupBy("term_days")
@@ -138,5 +150,5 @@ def _interest_per_unit(annual_rate: str) -> str:
     return f"expm1(term_days * log1p({daily_rate(annual_rate)}))"
 
 
-def _valid_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return passing(check_accounts(ACCOUNTS.read(spark, data_dir)))
+def _valid_accounts(spark: SparkSession, source: Source) -> DataFrame:
+    return passing(check_accounts(ACCOUNTS.read(spark, source)))

@@ -10,16 +10,19 @@ from tillbook.functions.sql import named
 from tillbook.operators.calendar import balance_spans
 from tillbook.operators.ledger import replay
 from tillbook.operators.schedules import requested_schedules
-from tillbook.sources.tables import COMMANDS
+from tillbook.sources.tables import COMMANDS, Source
 
 
-def interest_on_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every interest request with a daily table that starts from the session's balance at that command."""
-    commands = COMMANDS.read(spark, data_dir).where(is_op(*BALANCE_OPS, "show_interest"))
+def interest_on_balance(spark: SparkSession, source: Source) -> DataFrame:
+    """Answer every interest request with a daily table that starts from the session's balance at that command.
+
+    One row per accepted request and day. It is a projection: the session is credited nothing.
+    """
+    commands = COMMANDS.read(spark, source).where(is_op(*BALANCE_OPS, "show_interest"))
     return requested_schedules(replay(commands, "n_days"))
 
 
-def monthly_interest_accrual(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_interest_accrual(spark: SparkSession, source: Source) -> DataFrame:
     """Accrue simple interest per session and month on the finite end-of-day balances.
 
     A balance is weighted by the days that it stood, so idle days never become rows.
@@ -27,7 +30,7 @@ def monthly_interest_accrual(spark: SparkSession, data_dir: str) -> DataFrame:
     n_months = "int(months_between(trunc(last_date, 'month'), trunc(first_date, 'month')))"
     days_in_month = "datediff(least(last_date, last_day(month_start)), greatest(first_date, month_start)) + 1"
     stretches = (
-        balance_spans(COMMANDS.read(spark, data_dir))
+        balance_spans(COMMANDS.read(spark, source))
         .where(is_finite("balance_php"))
         .selectExpr("*", f"explode(sequence(0, {n_months})) AS month_no")
         .selectExpr("*", "add_months(trunc(first_date, 'month'), month_no) AS month_start")

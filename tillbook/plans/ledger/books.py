@@ -6,44 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.interest import STANDARD_RATE
 from tillbook.functions.sql import literal, named
-from tillbook.operators.ledger import COMMAND_KEY, LEDGER_COLUMNS, replay
+from tillbook.operators.ledger import LEDGER_COLUMNS, replay
 from tillbook.operators.printing import PRINTED_COLUMNS, statements
 from tillbook.operators.schedules import requested_schedules
 from tillbook.operators.session_rates import exchanges, final_rates, rate_table
 from tillbook.operators.states import final_accounts, list_violations, with_holder_label
 from tillbook.operators.validation import RAW_FIELDS, failing
+from tillbook.plans.publishing import REJECT_COLUMNS
 from tillbook.sources.outputs import OutputFolder
-from tillbook.sources.tables import COMMANDS
+from tillbook.sources.tables import COMMANDS, Source
 from tillbook.sources.workspace import stage
 
-REJECT_COLUMNS = [*COMMAND_KEY, "op", *RAW_FIELDS, "reason"]
 
-
-def ledger_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ledger_replay(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Run every session's commands in order, giving each its outcome and the balance before and after.
 
+    One row per distinct command. Its ``status`` is 'applied', 'rejected' with a ``reason``, 'read' for
+    exchanges and interest tables, or 'noop' for a rate recorded for PHP. Only ``seq`` decides the order.
+
     Publishes 'ledger', which keeps the typed text as an audit trail, and 'rejects'.
     """
     with OutputFolder(spark, out_dir).new_run() as run:
-        ledger = run.write("ledger", replay(COMMANDS.read(spark, data_dir), *RAW_FIELDS))
+        ledger = run.write("ledger", replay(COMMANDS.read(spark, source), *RAW_FIELDS))
         run.write("rejects", failing(ledger).selectExpr(*REJECT_COLUMNS))
     return ledger.selectExpr(*LEDGER_COLUMNS)
 
 
-def closing_balances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def closing_balances(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Give every session its final holder and balance. Publishes 'balances'."""
-    accounts = final_accounts(replay(COMMANDS.read(spark, data_dir), "holder_name"))
+    accounts = final_accounts(replay(COMMANDS.read(spark, source), "holder_name"))
     with OutputFolder(spark, out_dir).new_run() as run:
         return run.write("balances", with_holder_label(accounts))
 
 
-def close_books(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def close_books(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Publish all books from a single replay, and return the rows and sessions stored in each as control totals.
 
     The books are 'ledger', 'rejects', 'balances', 'rates', 'exchanges', 'interest' and 'statements'.
     Final states that break an invariant go to 'violations'. All become visible together or not at all.
     """
-    ledger = stage(replay(COMMANDS.read(spark, data_dir), *PRINTED_COLUMNS, "code2", "src_rate", "dst_rate"))
+    ledger = stage(replay(COMMANDS.read(spark, source), *PRINTED_COLUMNS, "code2", "src_rate", "dst_rate"))
     books = {
         "ledger": ledger.selectExpr(*LEDGER_COLUMNS),
         "rejects": failing(ledger).selectExpr(*LEDGER_COLUMNS),

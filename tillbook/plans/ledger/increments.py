@@ -8,26 +8,32 @@ from tillbook.operators.lateness import blank_late_balances, refuse_late
 from tillbook.operators.ledger import COMMAND_KEY, LEDGER_COLUMNS, gather_commands, price, session_order, settle
 from tillbook.operators.states import SAVED_COLUMNS, STATE_COLUMNS
 from tillbook.sources.outputs import Changes, OutputFolder
-from tillbook.sources.tables import COMMANDS, OPENING_STATE
+from tillbook.sources.tables import COMMANDS, OPENING_STATE, Source
 from tillbook.sources.workspace import checkpoint, stage
 
 
-def audit_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every invariant that a saved state breaks: its balance, base rate, code list or annual rate."""
-    return states.list_violations(OPENING_STATE.read(spark, data_dir))
+def audit_state(spark: SparkSession, source: Source) -> DataFrame:
+    """List every invariant that a saved state breaks: its balance, base rate, code list or annual rate.
+
+    One row per session and broken invariant, and none for a sound state. Foreign rates are not audited.
+    """
+    return states.list_violations(OPENING_STATE.read(spark, source))
 
 
-def ledger_increment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ledger_increment(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Continue saved sessions with the commands above their ``last_seq``, and tell what became of each session.
 
+    One row per session in either table, with its new state and its ``action``: 'inserted', 'updated',
+    'unchanged', or 'quarantined' if the saved state fails the audit or has no ``last_seq``.
+
     The run upserts 'states', appends to 'ledger', and lists unsound states and their commands in
     'quarantined_states' and 'quarantined_commands'. A later run on the same ``out_dir`` opens from
     the stored states. States and ledger are published together, so no command is applied twice.
     """
     output = OutputFolder(spark, out_dir)
-    known = checkpoint(_known_states(OPENING_STATE.read(spark, data_dir), output.merged("states", ["session_id"])))
+    known = checkpoint(_known_states(OPENING_STATE.read(spark, source), output.merged("states", ["session_id"])))
     unsound = known.where("NOT is_sound")
-    commands = COMMANDS.read(spark, data_dir)
+    commands = COMMANDS.read(spark, source)
     order = session_order(commands)
     saved = known.selectExpr(*STATE_COLUMNS, "is_sound")
     gathered = states.with_saved_state(gather_commands(commands, order), order, saved)
@@ -48,13 +54,13 @@ def ledger_increment(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return outcome.drop("annual_rate")
 
 
-def late_command_restatement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def late_command_restatement(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Put late commands in their place, and list the commands whose outcome differs from the live ledger's.
 
     The 'ledger' in ``out_dir`` starts as the live one. Every row that the full replay gives
     differently is upserted into it, so a second run finds nothing to write.
     """
-    commands = COMMANDS.read(spark, data_dir)
+    commands = COMMANDS.read(spark, source)
     order = session_order(commands)
     gathered = gather_commands(commands, order, "received_at")
     live = blank_late_balances(settle(price(refuse_late(gathered, order), order), order))

@@ -8,35 +8,42 @@ from tillbook.functions.sql import when
 from tillbook.operators.ledger import COMMAND_KEY, balance_commands, gather_commands, price, replay, session_order
 from tillbook.operators.ordering import AFTER, THROUGH
 from tillbook.plans.publishing import publish_checked
-from tillbook.sources.tables import COMMANDS
+from tillbook.sources.tables import COMMANDS, Source
 from tillbook.sources.workspace import checkpoint
 
 
-def register_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def register_accounts(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """List every registration with its number in the session, the balance it wiped and its successor.
 
     Publishes 'registrations', and those with a blank name as 'quarantine'.
     """
-    commands = balance_commands(COMMANDS.read(spark, data_dir))
+    commands = balance_commands(COMMANDS.read(spark, source))
     next_registration = AFTER.min(when(succeeded("register"), "seq"))
     ledger = replay(commands, "generation", "holder_name", "name_raw", next_seq=next_registration)
     attempts = checkpoint(ledger.where(is_op("register")).withColumnRenamed("balance_before", "cleared_php"))
     listed = [*COMMAND_KEY, "generation", "holder_name", "cleared_php", "next_seq"]
-    stored = publish_checked(attempts, out_dir, "registrations", listed, [*COMMAND_KEY, "name_raw"])
+    stored = publish_checked(attempts, out_dir, "registrations", listed, [*COMMAND_KEY, "name_raw", "reason"])
     return stored.where("reason IS NULL").selectExpr(*listed)
 
 
-def amount_in_php(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value every deposit and withdrawal in PHP at its session's rate, or tell why it has no value."""
-    commands = COMMANDS.read(spark, data_dir).where(is_op(*MOVEMENT_OPS, "record_rate"))
+def amount_in_php(spark: SparkSession, source: Source) -> DataFrame:
+    """Value every deposit and withdrawal in PHP at its session's rate, or tell why it has no value.
+
+    The balance is not consulted, so a withdrawal that would overdraw it has a value and no reason.
+    """
+    commands = COMMANDS.read(spark, source).where(is_op(*MOVEMENT_OPS, "record_rate"))
     order = session_order(commands)
     movements = price(gather_commands(commands, order), order).where(is_op(*MOVEMENT_OPS))
     return movements.selectExpr(*COMMAND_KEY, "op", "code", "amount", "src_rate AS rate", "amount_php", "reason")
 
 
-def deposits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post deposits in PHP, with the running and final total paid in under each registration."""
-    commands = COMMANDS.read(spark, data_dir).where(is_op("deposit", "record_rate", "register"))
+def deposits(spark: SparkSession, source: Source) -> DataFrame:
+    """Post deposits in PHP, with the running and final total paid in under each registration.
+
+    One row per applied deposit. ``generation`` counts the session's registrations before it and is 0 before
+    the first. Withdrawals do not lower the totals.
+    """
+    commands = COMMANDS.read(spark, source).where(is_op("deposit", "record_rate", "register"))
     order = session_order(commands)
     priced = price(gather_commands(commands, order), order).where(succeeded("deposit"))
     totals = order.within("generation").running(
@@ -46,9 +53,12 @@ def deposits(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.selectExpr(*listed, "running_php + later_php AS total_php")
 
 
-def withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide every withdrawal against the balance at that moment, showing the shortfall of those refused."""
-    ledger = replay(balance_commands(COMMANDS.read(spark, data_dir)), "code", "amount")
+def withdrawals(spark: SparkSession, source: Source) -> DataFrame:
+    """Decide every withdrawal against the balance at that moment, showing the shortfall of those refused.
+
+    One row per withdrawal that is well typed and has its rate. The comparison allows no slack.
+    """
+    ledger = replay(balance_commands(COMMANDS.read(spark, source)), "code", "amount")
     return ledger.where(FUNDS_CHECKED).selectExpr(
         *COMMAND_KEY,
         "code",

@@ -13,16 +13,19 @@ from tillbook.operators.calendar import balance_spans
 from tillbook.operators.ledger import COMMAND_KEY, balance_commands, replay
 from tillbook.operators.spreading import expand
 from tillbook.operators.states import final_accounts
-from tillbook.sources.tables import COMMANDS
+from tillbook.sources.tables import COMMANDS, Source
 
 TOP_PLACES = 10
 QUANTILE_ACCURACY = 10_000
 RECONCILIATION_TOLERANCE = 1e-6
 
 
-def end_of_day_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every session's balance at the end of each UTC day, carried over idle days to the last day of the data."""
-    days = expand(balance_spans(COMMANDS.read(spark, data_dir)), "idle_days", "0", "datediff(last_date, first_date)")
+def end_of_day_balances(spark: SparkSession, source: Source) -> DataFrame:
+    """Give every session's balance at the end of each UTC day, carried over idle days to the last day of the data.
+
+    Days follow the terminal's clock. Undated commands move the balance but belong to no day.
+    """
+    days = expand(balance_spans(COMMANDS.read(spark, source)), "idle_days", "0", "datediff(last_date, first_date)")
     return days.selectExpr(
         "session_id",
         "date_add(first_date, int(idle_days)) AS balance_date",
@@ -32,15 +35,19 @@ def end_of_day_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the money paid in and out by day and currency, with subtotals for each and a grand total."""
+def daily_cash_flow(spark: SparkSession, source: Source) -> DataFrame:
+    """Total the money paid in and out by day and currency, with subtotals for each and a grand total.
+
+    ``grain`` tells the subtotals apart, as a null ``entry_date`` also stands for undated commands. Amounts
+    that overflowed are left out.
+    """
     flows = {
         "n_deposits": "count_if(op = 'deposit')",
         "deposited_php": sum_if("op = 'deposit'", "amount_php"),
         "n_withdrawals": "count_if(op = 'withdraw')",
         "withdrawn_php": sum_if("op = 'withdraw'", "amount_php"),
     }
-    movements = _dated_movements(spark, data_dir, "code").where(is_finite("amount_php"))
+    movements = _dated_movements(spark, source, "code").where(is_finite("amount_php"))
     per_session = movements.groupBy("session_id", "entry_date", "code").agg(*named(**flows))
     totals = per_session.cube("entry_date", "code").agg(
         *named(
@@ -52,20 +59,20 @@ def daily_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.selectExpr("grain", "entry_date", "code", *flows, "n_sessions")
 
 
-def top_daily_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_daily_movements(spark: SparkSession, source: Source) -> DataFrame:
     """List each day's ten largest deposits and ten largest withdrawals in PHP.
 
     Spark applies a limit on a row number before the shuffle too, so a busy day sends ten rows per task.
     """
     place = "row_number() OVER (PARTITION BY entry_date, op ORDER BY amount_php DESC, session_id, seq)"
-    movements = _dated_movements(spark, data_dir, "code", "amount").where("entry_date IS NOT NULL")
+    movements = _dated_movements(spark, source, "code", "amount").where("entry_date IS NOT NULL")
     ranked = movements.selectExpr("entry_date", "op", f"{place} AS place", *COMMAND_KEY, "code", "amount", "amount_php")
     return ranked.where(F.col("place") <= TOP_PLACES)
 
 
-def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of deposit and withdrawal sizes per currency, by a sketch."""
-    ledger = replay(balance_commands(COMMANDS.read(spark, data_dir)), "code")
+    ledger = replay(balance_commands(COMMANDS.read(spark, source)), "code")
     sketch = f"approx_percentile(amount_php, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
     return (
         ledger.where(f"{succeeded(*MOVEMENT_OPS)} AND {is_finite('amount_php')}")
@@ -75,8 +82,11 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prove for each period between registrations that deposits less withdrawals give its closing balance."""
+def ledger_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
+    """Prove for each period between registrations that deposits less withdrawals give its closing balance.
+
+    Generation 0 is the time before the first registration. Only an overflow leaves a period unbalanced.
+    """
     figures = {
         "deposited_php": sum_if(succeeded("deposit"), "amount_php"),
         "withdrawn_php": sum_if(succeeded("withdraw"), "amount_php"),
@@ -84,13 +94,17 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     agrees = f"abs(deposited_php - withdrawn_php - closing_php) <= {literal(RECONCILIATION_TOLERANCE)} * deposited_php"
     balanced = " AND ".join([*map(is_finite, figures), agrees])
-    ledger = replay(COMMANDS.read(spark, data_dir), "generation")
+    ledger = replay(COMMANDS.read(spark, source), "generation")
     return ledger.groupBy("session_id", "generation").agg(*named(**figures)).selectExpr("*", f"{balanced} AS balanced")
 
 
-def holder_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add up the closing balances of the sessions that are now registered to the same name."""
-    accounts = final_accounts(replay(balance_commands(COMMANDS.read(spark, data_dir)), "holder_name"))
+def holder_totals(spark: SparkSession, source: Source) -> DataFrame:
+    """Add up the closing balances of the sessions that are now registered to the same name.
+
+    Names compare exactly. Overflowed balances are counted but not summed, and the main session is the one
+    with the greatest finite balance.
+    """
+    accounts = final_accounts(replay(balance_commands(COMMANDS.read(spark, source)), "holder_name"))
     finite = is_finite("balance_php")
     totals = named(
         n_sessions="count(*)",
@@ -101,6 +115,6 @@ def holder_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.where("holder_name IS NOT NULL").groupBy("holder_name").agg(*totals)
 
 
-def _dated_movements(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    commands = balance_commands(COMMANDS.read(spark, data_dir)).withColumns(columns(entry_date=utc_date("entered_at")))
+def _dated_movements(spark: SparkSession, source: Source, *keep: str) -> DataFrame:
+    commands = balance_commands(COMMANDS.read(spark, source)).withColumns(columns(entry_date=utc_date("entered_at")))
     return replay(commands, "entry_date", *keep).where(succeeded(*MOVEMENT_OPS))

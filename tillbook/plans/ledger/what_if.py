@@ -11,13 +11,17 @@ from tillbook.functions.utc import utc_date
 from tillbook.operators.bank_rates import good_quotes, with_bank_rates
 from tillbook.operators.ledger import COMMAND_KEY, gather_commands, price, replay, session_order, settle
 from tillbook.operators.ordering import BEFORE
-from tillbook.sources.tables import COMMANDS, RATE_QUOTES
+from tillbook.sources.tables import COMMANDS, RATE_QUOTES, Source
 from tillbook.sources.workspace import stage
 
 
-def ledger_at_bank_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each session's booked balance and outcomes with what the bank's own rates would have given."""
-    commands = COMMANDS.read(spark, data_dir).selectExpr("*", f"{ACTED_AT} AS acted_at")
+def ledger_at_bank_rates(spark: SparkSession, source: Source) -> DataFrame:
+    """Compare each session's booked balance and outcomes with what the bank's own rates would have given.
+
+    Each deposit and withdrawal is repriced at the bank rate of its time and refused if there was none. The
+    balance is then run again, so other withdrawals may succeed or fail.
+    """
+    commands = COMMANDS.read(spark, source).selectExpr("*", f"{ACTED_AT} AS acted_at")
     order = session_order(commands)
     booked = stage(replay(commands, "code", "amount", "generation", "acted_at", order=order).drop("balance_before"))
 
@@ -30,7 +34,7 @@ def ledger_at_bank_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         "reason IS NULL AS was_applied",
         "generation - int(op = 'register') AS period",
     )
-    quotes = good_quotes(RATE_QUOTES.read(spark, data_dir))
+    quotes = good_quotes(RATE_QUOTES.read(spark, source))
     foreign = with_bank_rates(acting.where("code != 'PHP'"), "acted_at", COMMAND_KEY, quotes)
     rated = foreign.unionByName(acting.where("code IS NULL OR code = 'PHP'"), allowMissingColumns=True)
     terms = columns(amount_php=f"amount * {rate_of('code')}", reason=rate_unset("code", rate_of("code")), opening="0D")
@@ -48,12 +52,12 @@ def ledger_at_bank_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return closing.join(changes, "session_id", "left").withColumns(columns(**or_zero))
 
 
-def ledger_with_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_with_interest(spark: SparkSession, source: Source) -> DataFrame:
     """Replay each session with daily compound interest credited, so that it can fund later withdrawals.
 
     Interest runs by the terminal's date, and only when that date passes the latest one seen so far.
     """
-    commands = COMMANDS.read(spark, data_dir).selectExpr("*", f"{utc_date('entered_at')} AS entry_date")
+    commands = COMMANDS.read(spark, source).selectExpr("*", f"{utc_date('entered_at')} AS entry_date")
     order = session_order(commands)
     priced = price(gather_commands(commands, order, "entry_date"), order, kept_date=BEFORE.max("entry_date"))
     growth = f"IF(entry_date > kept_date, {growth_factor(STANDARD_RATE, 'datediff(entry_date, kept_date)')}, 1D)"

@@ -1,12 +1,27 @@
-"""The step that many jobs end with: storing good rows and quarantining the rest."""
+"""What batch and streaming jobs store of good and of refused rows, and the step that splits them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillbook.operators.validation import failing, passing
+from tillbook.operators.ledger import COMMAND_KEY
+from tillbook.operators.validation import RAW_FIELDS, TYPED_FIELDS, failing, passing
 from tillbook.sources.outputs import OutputFolder
 
+GOOD_COMMAND_COLUMNS = [*COMMAND_KEY, "op", *TYPED_FIELDS, "entered_at", "received_at"]
+BAD_COMMAND_COLUMNS = [*COMMAND_KEY, "op", *RAW_FIELDS, "entered_at", "received_at", "reason"]
+REJECT_COLUMNS = [*COMMAND_KEY, "op", *RAW_FIELDS, "reason"]
+
+GOOD_REQUEST_COLUMNS = ["conversion_id", "account_key", "amount", "src", "dst", "requested_at", "received_at"]
+BAD_REQUEST_COLUMNS = [*GOOD_REQUEST_COLUMNS, "src_raw", "dst_raw", "bad_field", "reason"]
+PRICED_REQUEST_COLUMNS = [*GOOD_REQUEST_COLUMNS, "src_rate", "dst_rate", "converted", "amount_php"]
+
+GOOD_QUOTE_COLUMNS = ["quote_id", "desk", "code", "rate", "quoted_at", "received_at"]
+BAD_QUOTE_COLUMNS = [*GOOD_QUOTE_COLUMNS, "code_raw", "reason"]
+
+GOOD_ACCOUNT_COLUMNS = ["account_key", "holder_name", "name_reason", "balance_php", "annual_rate", "term_days"]
+BAD_ACCOUNT_COLUMNS = [*GOOD_ACCOUNT_COLUMNS, "name_raw", "reason"]
+
 
 def publish_checked(
     checked: DataFrame,
@@ -21,7 +36,7 @@ def publish_checked(
     Repeated deliveries are dropped after the split, so that every row is shuffled once.
     """
     good = passing(checked).selectExpr(*good_columns)
-    bad = failing(checked).selectExpr(*bad_columns, "reason")
+    bad = failing(checked).selectExpr(*bad_columns)
     if drop_repeats:
         good, bad = good.distinct(), bad.distinct()
     with OutputFolder(checked.sparkSession, out_dir).new_run() as run:

@@ -7,20 +7,22 @@ from tillbook.functions.utc import DAY, SECOND, interval_number
 from tillbook.operators import bank_rates
 from tillbook.operators.spreading import expand
 from tillbook.operators.validation import check_quotes, failing
-from tillbook.plans.intake.feeds import BAD_QUOTE_COLUMNS
+from tillbook.plans.publishing import BAD_QUOTE_COLUMNS
 from tillbook.sources.outputs import OutputFolder
-from tillbook.sources.tables import RATE_CARD, RATE_QUOTES
+from tillbook.sources.tables import RATE_CARD, RATE_QUOTES, Source
 from tillbook.sources.workspace import checkpoint
 
 
-def rate_card_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rate_card_upsert(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Merge the quote feed into the posted card, keeping the latest valid rate of each currency.
 
+    Six rows, each with the posted and the new rate and the ``action``: 'inserted', 'updated' or 'kept'.
+
     Publishes 'card', in which a stored rate gives way to a later quote only, and 'quarantine'.
     """
-    quotes = RATE_QUOTES.read(spark, data_dir)
+    quotes = RATE_QUOTES.read(spark, source)
     winners = bank_rates.greatest_quotes(bank_rates.good_quotes(quotes).distinct(), n_quotes="count(*)")
-    posted = bank_rates.card_rates(RATE_CARD.read(spark, data_dir)).withColumnRenamed("rate", "old_rate")
+    posted = bank_rates.card_rates(RATE_CARD.read(spark, source)).withColumnRenamed("rate", "old_rate")
     merged = checkpoint(
         posted.join(winners, "code", "left").selectExpr(
             "code",
@@ -36,20 +38,20 @@ def rate_card_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
     card, stored = merged.select("code", "rate", "quote_id", "quoted_at"), output.latest("card")
     if stored is not None:
         card = bank_rates.greatest_quotes(card.unionByName(stored.where("quote_id IS NOT NULL")))
-    refused = failing(check_quotes(quotes)).selectExpr(*BAD_QUOTE_COLUMNS, "reason")
+    refused = failing(check_quotes(quotes)).selectExpr(*BAD_QUOTE_COLUMNS)
     with output.new_run() as run:
         run.write_all(card=card, quarantine=refused.distinct())
     return merged
 
 
-def rate_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rate_history(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Keep each currency's rates as validity periods that neither overlap nor leave gaps.
 
     Publishes 'history'. A late quote can split a period at a quote that merely repeated its rate, so
     the standing quote of every instant is kept in 'points', and later runs merge their quotes into it.
     """
     output = OutputFolder(spark, out_dir)
-    quotes, stored = bank_rates.good_quotes(RATE_QUOTES.read(spark, data_dir)), output.latest("points")
+    quotes, stored = bank_rates.good_quotes(RATE_QUOTES.read(spark, source)), output.latest("points")
     if stored is not None:
         quotes = stored.unionByName(quotes.select(stored.columns))
     with output.new_run() as run:
@@ -57,9 +59,13 @@ def rate_history(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         return run.write("history", bank_rates.rate_periods(points))
 
 
-def time_weighted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average each currency's rate over every UTC day by how long each rate stood, days without quotes included."""
-    quotes = bank_rates.good_quotes(RATE_QUOTES.read(spark, data_dir))
+def time_weighted_rates(spark: SparkSession, source: Source) -> DataFrame:
+    """Average each currency's rate over every UTC day by how long each rate stood, days without quotes included.
+
+    A currency's days run from its first quote to the last quote of any currency, so only its first day can
+    be partly covered.
+    """
+    quotes = bank_rates.good_quotes(RATE_QUOTES.read(spark, source))
     horizon = quotes.selectExpr(f"({interval_number('unix_micros(max(quoted_at))', DAY)} + 1) * {DAY}").scalar()
     stands = (
         bank_rates.with_next_instant(bank_rates.rate_points(quotes))

@@ -6,7 +6,7 @@ from tillbook.domain import CODES
 from tillbook.functions.sql import named, when
 from tillbook.functions.utc import utc_date
 from tillbook.operators.bank_rates import good_quotes, greatest_quotes
-from tillbook.sources.tables import RATE_QUOTES
+from tillbook.sources.tables import RATE_QUOTES, Source
 
 # A route as it is and, if it has the given length, each way to go on to a currency that it has not visited.
 _LONGER_ROUTES = """inline(array_prepend(
@@ -18,14 +18,14 @@ _LONGER_ROUTES = """inline(array_prepend(
     struct(codes, factor)))"""
 
 
-def best_conversion_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_conversion_routes(spark: SparkSession, source: Source) -> DataFrame:
     """Find each day's best chain of conversions for every currency pair, using each desk's last rates of the day.
 
     Desks disagree, so cycles can gain money and shortest-path methods do not apply. The desks are
     first reduced to the best one for each of the 30 possible steps; with six currencies that leaves
     at most 1,950 routes a day, and all of them are tried.
     """
-    quotes = good_quotes(RATE_QUOTES.read(spark, data_dir)).where("desk IS NOT NULL")
+    quotes = good_quotes(RATE_QUOTES.read(spark, source)).where("desk IS NOT NULL")
     closing = greatest_quotes(quotes.selectExpr("*", f"{utc_date('quoted_at')} AS quote_date"), "quote_date", "desk")
     cards = closing.groupBy("quote_date", "desk").agg(
         *named(card="array_append(collect_list(struct(code, rate)), struct('PHP' AS code, 1D AS rate))")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.sql import literal, named, when
 from tillbook.operators.bank_rates import daily_bars, good_quotes
-from tillbook.sources.tables import RATE_QUOTES
+from tillbook.sources.tables import RATE_QUOTES, Source
 
 VOLATILITY_DAYS = 20
 MIN_CORRELATED_DAYS = 10
@@ -13,14 +13,22 @@ FORECAST_FROM = "2024-03-01"
 _PREVIOUS_MEDIAN = "lag(median_rate) OVER (PARTITION BY code ORDER BY quote_date)"
 
 
-def daily_rate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each currency's quotes per UTC day: the first, highest, lowest, last and median rate."""
-    quotes = good_quotes(RATE_QUOTES.read(spark, data_dir))
+def daily_rate_bars(spark: SparkSession, source: Source) -> DataFrame:
+    """Summarise each currency's quotes per UTC day: the first, highest, lowest, last and median rate.
+
+    All valid quotes count, outliers included. The median is exact, and the lower of the two middle rates
+    for an even count.
+    """
+    quotes = good_quotes(RATE_QUOTES.read(spark, source))
     return daily_bars(quotes.select("quote_id", "code", "rate", "quoted_at").distinct())
 
 
-def rate_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each currency its daily log return, the volatility of the last twenty, and their correlation with USD's."""
+def rate_volatility(spark: SparkSession, source: Source) -> DataFrame:
+    """Give each currency its daily log return, the volatility of the last twenty, and their correlation with USD's.
+
+    Returns are between the medians of consecutive quoted days. Volatility is null until there are twenty
+    returns, and the correlation until ten fall on days on which USD has one.
+    """
     span = f"OVER (PARTITION BY code ORDER BY quote_date ROWS {VOLATILITY_DAYS - 1} PRECEDING)"
     volatility = when(f"count(log_return) {span} = {VOLATILITY_DAYS}", f"stddev_samp(log_return) {span}")
     correlation = when(
@@ -28,7 +36,7 @@ def rate_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
         f"try_divide(covar_pop(own, usd) {span}, stddev_pop(own) {span} * stddev_pop(usd) {span})",
     )
     return (
-        daily_rate_bars(spark, data_dir)
+        daily_rate_bars(spark, source)
         .selectExpr("code", "quote_date", f"ln(median_rate / {_PREVIOUS_MEDIAN}) AS log_return")
         .selectExpr("*", "max(IF(code = 'USD', log_return, NULL)) OVER (PARTITION BY quote_date) AS usd_return")
         .selectExpr("*", "nvl2(usd_return, log_return, NULL) AS own", "nvl2(log_return, usd_return, NULL) AS usd")
@@ -36,7 +44,7 @@ def rate_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rate_forecast(spark: SparkSession, data_dir: str, forecast_from: str = FORECAST_FROM) -> DataFrame:
+def rate_forecast(spark: SparkSession, source: Source, forecast_from: str = FORECAST_FROM) -> DataFrame:
     """Fit each currency's daily median to the previous one before ``forecast_from``, and forecast the days after.
 
     Where the training days show no variation, the forecast is the previous median.
@@ -44,7 +52,7 @@ def rate_forecast(spark: SparkSession, data_dir: str, forecast_from: str = FOREC
     is_training = f"quote_date < date({literal(forecast_from)})"
     fit = f"(actual_rate, {when(is_training, 'previous_rate')}) OVER (PARTITION BY code)"
     return (
-        daily_rate_bars(spark, data_dir)
+        daily_rate_bars(spark, source)
         .selectExpr("code", "quote_date", f"{_PREVIOUS_MEDIAN} AS previous_rate", "median_rate AS actual_rate")
         .where("previous_rate IS NOT NULL")
         .selectExpr(

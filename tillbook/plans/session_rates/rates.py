@@ -11,26 +11,32 @@ from tillbook.operators.session_rates import final_rates, rate_table
 from tillbook.operators.states import saved_rate
 from tillbook.operators.validation import check_commands, failing, passing
 from tillbook.sources.outputs import Changes, OutputFolder
-from tillbook.sources.tables import COMMANDS, OPENING_STATE
+from tillbook.sources.tables import COMMANDS, OPENING_STATE, Source
 from tillbook.sources.workspace import checkpoint
 
 _RATE_KEY = ["session_id", "code"]
 
 
-def rate_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every command the five foreign rates that its session had recorded before it."""
-    commands = COMMANDS.read(spark, data_dir)
+def rate_as_of(spark: SparkSession, source: Source) -> DataFrame:
+    """Give every command the five foreign rates that its session had recorded before it.
+
+    Failed commands are included. A rate is null until it is recorded, and a write does not see itself.
+    """
+    commands = COMMANDS.read(spark, source)
     order = session_order(commands)
     return rates_in_force(gather_commands(commands, order), order).selectExpr(*COMMAND_KEY, *RATE_COLUMNS.values())
 
 
-def record_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def record_rates(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Build each session's rate table, in which the last valid write wins and PHP stays at 1.
 
+    Six rows per session, each with the rate (null if unset), the ``seq`` that wrote it and the number of
+    writes.
+
     Upserts 'rates', where a write never displaces one with a higher ``seq``, and publishes the
     failed writes as 'quarantine'.
     """
-    commands = COMMANDS.read(spark, data_dir)
+    commands = COMMANDS.read(spark, source)
     rates = checkpoint(rate_table(_writes_and_sessions(commands)))
     output = OutputFolder(spark, out_dir)
     changes, stored = rates.drop("n_writes"), output.merged("rates", _RATE_KEY)
@@ -43,26 +49,30 @@ def record_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return rates
 
 
-def cross_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_rate_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Give each session the 36 cross rates between its final rates, null where either is unset."""
     return (
-        final_rates(_writes_and_sessions(COMMANDS.read(spark, data_dir)))
+        final_rates(_writes_and_sessions(COMMANDS.read(spark, source)))
         .selectExpr("*", "explode(rates) AS source")
         .selectExpr("*", "explode(rates) AS target")
         .selectExpr("session_id", "source.code AS src", "target.code AS dst", "source.rate / target.rate AS cross_rate")
     )
 
 
-def rate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up, as it was saved, the rate of every currency that a session's good commands need."""
-    asking = passing(check_commands(COMMANDS.read(spark, data_dir).where(is_op(*PRICED_OPS))))
+def rate_lookup(spark: SparkSession, source: Source) -> DataFrame:
+    """Look up, as it was saved, the rate of every currency that a session's good commands need.
+
+    One row per session and currency. The rate is not audited, and is null if the state or its entry is
+    missing.
+    """
+    asking = passing(check_commands(COMMANDS.read(spark, source).where(is_op(*PRICED_OPS))))
     needs = (
         asking.selectExpr(*COMMAND_KEY, "explode(array(code, code2)) AS code")
         .where("code IS NOT NULL")
         .groupBy(*_RATE_KEY)
         .agg(*named(n_commands="count(DISTINCT seq)"))
     )
-    saved = OPENING_STATE.read(spark, data_dir).selectExpr("session_id", "rates", "true AS has_state")
+    saved = OPENING_STATE.read(spark, source).selectExpr("session_id", "rates", "true AS has_state")
     return needs.join(saved, "session_id", "left").selectExpr(
         *_RATE_KEY, "n_commands", "has_state IS NOT NULL AS has_state", f"{saved_rate('code')} AS rate"
     )

@@ -10,7 +10,7 @@ from tillbook.operators.ledger import COMMAND_KEY, gather_commands, price, sessi
 from tillbook.operators.ordering import AFTER, THROUGH
 from tillbook.operators.session_rates import exchanges
 from tillbook.operators.validation import check_commands
-from tillbook.sources.tables import COMMANDS, currencies
+from tillbook.sources.tables import COMMANDS, Source, currencies
 
 # The count that each use of a currency adds to; an exchange also uses its target.
 _USES = {
@@ -22,17 +22,20 @@ _USES = {
 }
 
 
-def convert_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every exchange command at the rates that its session had recorded by then."""
-    commands = COMMANDS.read(spark, data_dir).where(is_op("exchange", "record_rate"))
+def convert_as_of(spark: SparkSession, source: Source) -> DataFrame:
+    """Answer every exchange command at the rates that its session had recorded by then.
+
+    Exchanging a currency for itself still needs its rate. The balance plays no part.
+    """
+    commands = COMMANDS.read(spark, source).where(is_op("exchange", "record_rate"))
     order = session_order(commands)
     return exchanges(price(gather_commands(commands, order), order))
 
 
-def currency_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def currency_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the currency list in menu order, with the well-typed commands and the sessions that use each."""
     uses = (
-        check_commands(COMMANDS.read(spark, data_dir).where(is_op(*AMOUNT_OPS)))
+        check_commands(COMMANDS.read(spark, source).where(is_op(*AMOUNT_OPS)))
         .selectExpr(*COMMAND_KEY, "inline(array(struct(op AS use, code), struct('target' AS use, code2 AS code)))")
         .where("code IS NOT NULL")
         .distinct()
@@ -42,9 +45,12 @@ def currency_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return currencies(spark).join(usage, "code", "left").fillna(0)
 
 
-def unset_rate_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each command refused for a missing rate, find when the session went on to record that rate."""
-    commands = COMMANDS.read(spark, data_dir)
+def unset_rate_recovery(spark: SparkSession, source: Source) -> DataFrame:
+    """For each command refused for a missing rate, find when the session went on to record that rate.
+
+    ``n_between`` counts the commands in between. It is null, like the rate, if that never happened.
+    """
+    commands = COMMANDS.read(spark, source)
     order = session_order(commands)
     priced = price(gather_commands(commands, order), order, step=THROUGH.count())
     code = f"IF({writes_rate()}, code, {unset_code('reason')})"

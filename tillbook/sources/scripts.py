@@ -1,19 +1,23 @@
 """Console scripts as the plain text files that would be piped into the console."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources.files import matching
-from tillbook.sources.tables import CONSOLE_LINES
+from tillbook.sources.tables import CONSOLE_LINES, Source
 from tillbook.sources.workspace import stage
 
 _SPLIT = ["script_id", "split_start"]
 
 
-def read_console_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_console_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The table of console lines or, in a data folder that has none, the text files in its 'scripts' folder."""
-    if not matching(spark, CONSOLE_LINES.path(data_dir)) and matching(spark, f"{data_dir}/scripts"):
-        return read_script_files(spark, f"{data_dir}/scripts")
-    return CONSOLE_LINES.read(spark, data_dir)
+    if isinstance(source, Mapping) or matching(spark, CONSOLE_LINES.path(source)):
+        return CONSOLE_LINES.read(spark, source)
+    if not matching(spark, f"{source}/scripts"):
+        raise FileNotFoundError(f"Neither {CONSOLE_LINES.path(source)} nor {source}/scripts exists.")
+    return read_script_files(spark, f"{source}/scripts")
 
 
 def read_script_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,16 +1,21 @@
 """The input tables, with their declared schemas.
 
-A data folder holds each table as ``<name>.parquet``, either one file or a folder of files.
+A job's ``source`` is a data folder that holds each table as ``<name>.parquet``, either one file or a
+folder of files. It may also be a mapping from table names to DataFrames, batch or streaming.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillbook.domain import CURRENCY_LABELS
 from tillbook.functions.sql import literals
 from tillbook.sources.files import matching
 
+Source = str | Mapping[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -24,20 +29,27 @@ class Table:
         """Where the table lies in a data folder."""
         return f"{data_dir}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def read(self, spark: SparkSession, source: Source) -> DataFrame:
         """All rows as they were delivered, repeats included."""
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        if isinstance(source, Mapping):
+            return self._conformed(source[self.name])
+        return spark.read.schema(self.schema).parquet(self.path(source))
 
-    def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's files as a stream, oldest first."""
-        if not matching(spark, self.path(data_dir)):
-            raise FileNotFoundError(self.path(data_dir))
+    def read_stream(self, spark: SparkSession, source: Source, files_per_batch: int | None = None) -> DataFrame:
+        """The table as a stream; a folder's files are taken oldest first."""
+        if isinstance(source, Mapping):
+            return self._conformed(source[self.name])
+        if not matching(spark, self.path(source)):
+            raise FileNotFoundError(self.path(source))
         # By default Spark would skip a new file that is dated a week before the latest, such as a restored one.
         reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a single file only when it is named through a glob.
-        return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
+        return reader.parquet(f"{source}/{{{self.name}.parquet}}")
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(rows[field.name].cast(field.dataType) for field in StructType.fromDDL(self.schema)))
 
 
 COMMANDS = Table(

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that follow the input folders as files arrive.
 
-Each job takes a session, a data folder, an ``out_dir`` and a ``Pace``. By default it works off the
+Each job takes a session, its source, an ``out_dir`` and a ``Pace``. By default it works off the
 files that are there and returns its stored result; run again on the same ``out_dir``, it resumes
 where it stopped.
 """

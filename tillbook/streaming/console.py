@@ -9,7 +9,7 @@ from tillbook.operators.console import AWAITING_FIELD, ENDED, Prompt
 from tillbook.operators.ledger import gather_commands
 from tillbook.operators.ordering import Ordering
 from tillbook.sources.outputs import Run
-from tillbook.sources.tables import CONSOLE_LINES
+from tillbook.sources.tables import CONSOLE_LINES, Source
 from tillbook.sources.workspace import checkpoint
 from tillbook.streaming.runner import CATCH_UP, Pace, no_rows, run_stream
 
@@ -24,14 +24,14 @@ SCRIPT_SCHEMA = f"""
 
 
 def stream_console_scripts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each script's account current as its lines arrive in order. Upserts 'scripts'.
 
     A batch may end inside a command. The few lines of the unfinished turn are then kept and read
     again with the next batch, and the command acts once, as soon as its last field is there.
     """
-    output = run_stream(CONSOLE_LINES.read_stream(spark, data_dir, pace.files_per_batch), _advance, out_dir, pace)
+    output = run_stream(CONSOLE_LINES.read_stream(spark, source, pace.files_per_batch), _advance, out_dir, pace)
     return output.merged("scripts", ["script_id"]).selectExpr(
         "script_id",
         f"{holder_label('account.holder_name')} AS holder_name",

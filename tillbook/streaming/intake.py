@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions.sql import named
 from tillbook.functions.utc import utc_date
 from tillbook.operators.validation import check_commands, failing, passing
-from tillbook.plans.intake.commands import BAD_COMMAND_COLUMNS, GOOD_COMMAND_COLUMNS
+from tillbook.plans.publishing import BAD_COMMAND_COLUMNS, GOOD_COMMAND_COLUMNS
 from tillbook.sources.outputs import Run
-from tillbook.sources.tables import COMMANDS
+from tillbook.sources.tables import COMMANDS, Source
 from tillbook.streaming.deliveries import first_deliveries
 from tillbook.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -20,14 +20,14 @@ _COUNTS = {
 
 
 def stream_command_intake(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Store each arriving command once, and count good, quarantined and repeated ones per day received.
 
     Appends to 'commands', 'quarantine' and 'counts'. A copy may come any time later, so the keys
     seen stay in Spark's state store without a watermark.
     """
-    deliveries = COMMANDS.read_stream(spark, data_dir, pace.files_per_batch)
+    deliveries = COMMANDS.read_stream(spark, source, pace.files_per_batch)
     commands = check_commands(first_deliveries(deliveries, COMMANDS.key)).selectExpr("*", "true AS is_command")
     ticks = deliveries.selectExpr("received_at", "false AS is_command")
     output = run_stream(commands.unionByName(ticks, allowMissingColumns=True), _route, out_dir, pace)
@@ -38,6 +38,6 @@ def stream_command_intake(
 def _route(batch: DataFrame, run: Run) -> None:
     run.write_all(
         commands=passing(batch.where("is_command")).selectExpr(*GOOD_COMMAND_COLUMNS),
-        quarantine=failing(batch).selectExpr(*BAD_COMMAND_COLUMNS, "reason"),
+        quarantine=failing(batch).selectExpr(*BAD_COMMAND_COLUMNS),
         counts=batch.groupBy(*named(received_date=utc_date("received_at"))).agg(*named(**_COUNTS)),
     )

@@ -13,9 +13,9 @@ from tillbook.operators import states
 from tillbook.operators.lateness import ON_TIME, blank_late_balances, refuse_late
 from tillbook.operators.ledger import COMMAND_KEY, LEDGER_COLUMNS, gather_commands, session_order
 from tillbook.operators.validation import RAW_FIELDS, TYPED_FIELDS, check_commands, failing
-from tillbook.plans.ledger.books import REJECT_COLUMNS
+from tillbook.plans.publishing import REJECT_COLUMNS
 from tillbook.sources.outputs import Changes, Run
-from tillbook.sources.tables import COMMANDS
+from tillbook.sources.tables import COMMANDS, Source
 from tillbook.sources.workspace import checkpoint
 from tillbook.streaming.deliveries import first_deliveries
 from tillbook.streaming.runner import CATCH_UP, Pace, run_stream
@@ -27,22 +27,24 @@ _SESSION_KEY = ["session_id"]
 _STRETCH_KEY = ["session_id", "stretch"]
 
 
-def stream_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_ledger(spark: SparkSession, source: Source, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Run the ledger as commands arrive in order of ``received_at``, refusing those that come behind a later one.
 
     Appends to 'ledger' and 'rejects', and upserts each session's name, balance and rates into 'states'.
     """
-    commands = first_deliveries(COMMANDS.read_stream(spark, data_dir, pace.files_per_batch), COMMANDS.key)
+    commands = first_deliveries(COMMANDS.read_stream(spark, source, pace.files_per_batch), COMMANDS.key)
     return run_stream(commands, _extend_ledger, out_dir, pace).appended("ledger")
 
 
-def stream_balances(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_balances(
+    spark: SparkSession, source: Source, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep every session's balance current as commands arrive in any order, each taking its place by ``seq``.
 
     Appends to 'commands' and upserts 'stretches' and 'balances'. A session is replayed from the stretch
     of its lowest new command, so a long session is not run from its start again.
     """
-    commands = first_deliveries(COMMANDS.read_stream(spark, data_dir, pace.files_per_batch), COMMANDS.key)
+    commands = first_deliveries(COMMANDS.read_stream(spark, source, pace.files_per_batch), COMMANDS.key)
     stretch = f"shiftright(seq, {STRETCH_BITS}) AS stretch"
     checked = check_commands(commands).selectExpr(*COMMAND_KEY, "op", "reason", *TYPED_FIELDS, stretch)
     return run_stream(checked, _correct_balances, out_dir, pace).merged("balances", _SESSION_KEY)

@@ -11,7 +11,7 @@ from tillbook.functions.sql import named
 from tillbook.functions.utc import HOUR, MINUTE, interval_number
 from tillbook.operators.validation import check_commands
 from tillbook.sources.outputs import Changes, Run
-from tillbook.sources.tables import COMMANDS
+from tillbook.sources.tables import COMMANDS, Source
 from tillbook.streaming.deliveries import first_deliveries
 from tillbook.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -26,14 +26,14 @@ _SLOT_KEY = ["session_id", "slot"]
 
 
 def stream_rejection_windows(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Monitor the share of badly typed commands over one-hour windows that start every quarter hour.
 
     Commands that took over an hour to arrive are left out. Upserts 'windows'.
     """
     windows = (
-        _dated_commands(COMMANDS.read_stream(spark, data_dir, pace.files_per_batch))
+        _dated_commands(COMMANDS.read_stream(spark, source, pace.files_per_batch))
         .where(f"unix_micros(received_at) - unix_micros(entered_at) <= {MAX_DELAY}")
         .groupBy(F.window("entered_at", "1 hour", "15 minutes"))
         .agg(*named(**_COUNTS))
@@ -42,14 +42,14 @@ def stream_rejection_windows(
     return run_stream(windows, _update_windows, out_dir, pace, mode="update").merged("windows", ["window_start"])
 
 
-def stream_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_visits(spark: SparkSession, source: Source, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Group each session's commands into visits separated by over 30 idle minutes; a late command may join two.
 
     The stream aggregates commands into half-hour 'slots', none of which can hold a gap. 'visits' is
     then rebuilt for the sessions that changed, from at most 48 slots a day however busy they are.
     """
     slots = (
-        _dated_commands(COMMANDS.read_stream(spark, data_dir, pace.files_per_batch))
+        _dated_commands(COMMANDS.read_stream(spark, source, pace.files_per_batch))
         .groupBy("session_id", *named(slot=interval_number("unix_micros(entered_at)", IDLE_GAP)))
         .agg(*named(started_at="min(entered_at)", ended_at="max(entered_at)", **_COUNTS))
     )

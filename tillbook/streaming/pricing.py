@@ -7,9 +7,9 @@ from tillbook.functions.sql import columns, literal, look_up, named, when
 from tillbook.operators.bank_rates import QUOTE, join_as_of
 from tillbook.operators.pricing import apply_rates
 from tillbook.operators.validation import check_conversions, check_quotes, failing, passing
-from tillbook.plans.intake.feeds import BAD_REQUEST_COLUMNS, PRICED_REQUEST_COLUMNS
+from tillbook.plans.publishing import BAD_REQUEST_COLUMNS, PRICED_REQUEST_COLUMNS
 from tillbook.sources.outputs import Run
-from tillbook.sources.tables import CONVERSIONS, RATE_QUOTES
+from tillbook.sources.tables import CONVERSIONS, RATE_QUOTES, Source
 from tillbook.sources.workspace import checkpoint
 from tillbook.streaming.deliveries import first_deliveries
 from tillbook.streaming.runner import CATCH_UP, Pace, run_stream
@@ -19,7 +19,7 @@ _RESULT = ["conversion_id", "converted", *_QUOTE_IDS, "reason"]
 
 
 def stream_conversion_pricing(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP, quotes_ended: bool = False
+    spark: SparkSession, source: Source, out_dir: str | None = None, pace: Pace = CATCH_UP, quotes_ended: bool = False
 ) -> DataFrame:
     """Price each arriving request with the newest quotes that had been received by then.
 
@@ -28,9 +28,9 @@ def stream_conversion_pricing(
     in 'waiting', with the price that holds if no further quote comes; the result includes these.
     'known_quotes' keeps the quotes that a request may still need, and 'frontier' how far each feed is.
     """
-    deliveries = CONVERSIONS.read_stream(spark, data_dir, pace.files_per_batch)
+    deliveries = CONVERSIONS.read_stream(spark, source, pace.files_per_batch)
     requests = check_conversions(first_deliveries(deliveries, CONVERSIONS.key))
-    quotes = check_quotes(RATE_QUOTES.read_stream(spark, data_dir, pace.files_per_batch))
+    quotes = check_quotes(RATE_QUOTES.read_stream(spark, source, pace.files_per_batch))
     quotes = quotes.selectExpr("code", "received_at", "reason", f"{QUOTE} AS quote")
     output = run_stream(requests.unionByName(quotes, allowMissingColumns=True), _price_batch, out_dir, pace)
     if quotes_ended:
@@ -42,7 +42,7 @@ def stream_conversion_pricing(
 
 def _price_batch(batch: DataFrame, run: Run) -> None:
     requests_reached, quotes_reached = _advance_frontier(batch, run)
-    requests = batch.where("conversion_id IS NOT NULL").selectExpr(*BAD_REQUEST_COLUMNS, "reason")
+    requests = batch.where("conversion_id IS NOT NULL").selectExpr(*BAD_REQUEST_COLUMNS)
     quotes = passing(batch.where("conversion_id IS NULL")).select("code", "received_at", "quote")
     known = _with_stored(quotes, "known_quotes", run)
     priced = checkpoint(_price_as_received(_with_stored(requests, "waiting", run), known))
@@ -92,6 +92,6 @@ def _outcomes(priced: DataFrame, is_final: str) -> dict[str, DataFrame]:
     final = priced.where(is_final)
     return {
         "priced": passing(final).selectExpr(*PRICED_REQUEST_COLUMNS, *_QUOTE_IDS),
-        "quarantine": failing(final).selectExpr(*BAD_REQUEST_COLUMNS, "reason"),
+        "quarantine": failing(final).selectExpr(*BAD_REQUEST_COLUMNS),
         "waiting": priced.where(f"({is_final}) IS NOT TRUE"),
     }

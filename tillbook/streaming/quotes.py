@@ -6,9 +6,9 @@ from tillbook.functions.numbers import strays
 from tillbook.operators.bank_rates import QUOTE, good_quotes, greatest_quotes
 from tillbook.operators.ordering import BEFORE, by_range
 from tillbook.operators.validation import check_quotes, failing, passing
-from tillbook.plans.intake.feeds import BAD_QUOTE_COLUMNS
+from tillbook.plans.publishing import BAD_QUOTE_COLUMNS
 from tillbook.sources.outputs import Changes, Run
-from tillbook.sources.tables import RATE_QUOTES
+from tillbook.sources.tables import RATE_QUOTES, Source
 from tillbook.streaming.deliveries import first_deliveries
 from tillbook.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -18,13 +18,13 @@ _DESK_KEY = ["desk", "code"]
 
 
 def stream_rate_card(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep every desk's current rates up to date from quotes that arrive in any order.
 
     Upserts 'rates' from a streaming aggregate, and appends each invalid quote once to 'quarantine'.
     """
-    checked = check_quotes(RATE_QUOTES.read_stream(spark, data_dir, pace.files_per_batch))
+    checked = check_quotes(RATE_QUOTES.read_stream(spark, source, pace.files_per_batch))
     current = greatest_quotes(passing(checked), "desk")
     refused = first_deliveries(failing(checked), RATE_QUOTES.key)
     changes = current.unionByName(refused, allowMissingColumns=True)
@@ -32,21 +32,21 @@ def stream_rate_card(
 
 
 def stream_rate_jumps(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Raise an alert when a quote, taken in order of arrival, moves a current rate by over five percent.
 
     Appends to 'alerts' and keeps each currency's quote in 'current'. Only a greater quote replaces
     the current one, so stale and repeated quotes fall away without further state.
     """
-    quotes = good_quotes(RATE_QUOTES.read_stream(spark, data_dir, pace.files_per_batch)).drop("desk")
+    quotes = good_quotes(RATE_QUOTES.read_stream(spark, source, pace.files_per_batch)).drop("desk")
     return run_stream(quotes, _raise_alerts, out_dir, pace).appended("alerts")
 
 
 def _update_card(changes: DataFrame, run: Run) -> None:
     run.write_all(
         rates=Changes(passing(changes).select(*_DESK_KEY, "rate", "quote_id", "quoted_at"), _DESK_KEY),
-        quarantine=failing(changes).selectExpr(*BAD_QUOTE_COLUMNS, "reason"),
+        quarantine=failing(changes).selectExpr(*BAD_QUOTE_COLUMNS),
     )
 
 
