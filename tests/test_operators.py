@@ -72,7 +72,7 @@ def test_running_values_by_range(spark):
     rows = sequences(POSITIONS["whole range"])
     frame, order = by_range(spark.createDataFrame(rows, SCHEMA), ["key"], ["position"])
     assert frame.where("key = 0").select(*order.levels).distinct().count() > 1
-    assert_same_rows(order.running(frame, **MEASURES).drop(*order.levels), brute_force(rows))
+    assert_same_rows(order.running(frame, **MEASURES).drop(*order.levels, order.position), brute_force(rows))
 
 
 def test_a_hot_key_and_its_copies_are_split_into_bounded_blocks(spark):

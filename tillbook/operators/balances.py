@@ -52,7 +52,7 @@ def carry_balances(rows: DataFrame, order: Ordering) -> DataFrame:
         rows = order.join_blocks(rows, _block_openings(rows, order))
         opening = "IF(period = _relayed.period, _relayed.carried, opening)"
         rows = rows.withColumns(columns(opening=opening)).drop("_relayed")
-    ordered = rows.sortWithinPartitions(*order.block, *order.by)
+    ordered = rows.sortWithinPartitions(*order.block, order.position)
     fold = partial(_fold_rows, [*order.block, "period"])
     return ordered.mapInArrow(fold, _folded_schema(ordered, "carried")).drop("period", *order.levels)
 
@@ -60,7 +60,7 @@ def carry_balances(rows: DataFrame, order: Ordering) -> DataFrame:
 def _block_openings(rows: DataFrame, order: Ordering) -> DataFrame:
     """For each block that continues a period: that period and the balance carried into it."""
     periods = order.within("period")
-    step = when("growth != 1 OR movement != 0", f"struct({', '.join(order.by)}, growth, movement)")
+    step = when("growth != 1 OR movement != 0", f"struct({order.position}, growth, movement)")
     pieces = (
         order.only_large(rows)
         .groupBy(*periods.block)

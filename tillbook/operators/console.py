@@ -1,5 +1,6 @@
 """Cutting recorded console input into turns: a menu choice, the values typed for it, and the answer after it."""
 
+from dataclasses import replace
 from enum import IntEnum
 
 from pyspark.sql import DataFrame
@@ -72,7 +73,7 @@ def script_order(lines: DataFrame) -> Ordering:
 
 def as_session_order(order: Ordering) -> Ordering:
     """The order of the scripts' commands, whose ``seq`` is a line number."""
-    return order.renamed(script_id="session_id", line_no="seq")
+    return replace(order, key=("session_id",), position="seq")
 
 
 def cut_turns(lines: DataFrame, order: Ordering) -> DataFrame:

@@ -90,11 +90,11 @@ class Measure:
         last_row = "CURRENT ROW" if self.frame.inclusive else "1 PRECEDING"
         return f"{self._aggregate} OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND {last_row})"
 
-    def over_block(self, order: str) -> str:
-        """The aggregate over a whole block whose rows sort by ``order``."""
+    def over_block(self, position: str) -> str:
+        """The aggregate over a whole block."""
         if self.kind != "nearest":
             return self._aggregate
-        return (first_set if self.frame.backward else last_set)(self.value, order)
+        return (first_set if self.frame.backward else last_set)(self.value, position)
 
     def across_blocks(self, summary: str) -> "Measure":
         """The same aggregate over the summaries of the other blocks on this side."""
@@ -112,7 +112,7 @@ class Measure:
 
 @dataclass(frozen=True)
 class Ordering:
-    """Rows grouped by ``key``, sorted without ties by the columns ``by``, and cut into blocks.
+    """Rows grouped by ``key``, sorted by an integer ``position`` without ties, and cut into blocks.
 
     ``levels`` names the block-number columns from coarse to fine, each with the bits of the position
     that it drops, or ``None`` if the rows bring it along. Without levels, each key is one block.
@@ -121,7 +121,7 @@ class Ordering:
     """
 
     key: tuple[str, ...]
-    by: tuple[str, ...]
+    position: str
     levels: dict[str, int | None] = field(default_factory=dict)
     max_blocks: int = 1
     large_keys: tuple[int, ...] = ()
@@ -135,26 +135,21 @@ class Ordering:
     def of_blocks(self) -> "Ordering":
         """The ordering of a table with one row per block."""
         *coarser, finest = self.levels
-        return Ordering(self.key, (finest,), dict.fromkeys(coarser))
+        return Ordering(self.key, finest, dict.fromkeys(coarser))
 
     def within(self, *columns: str) -> "Ordering":
         """The same order, kept apart for each non-null value of ``columns``."""
         return replace(self, key=(*self.key, *columns))
 
-    def renamed(self, **names: str) -> "Ordering":
-        """The same order for rows whose key or position columns have other names."""
-        key, by = (tuple(names.get(name, name) for name in old) for old in (self.key, self.by))
-        return replace(self, key=key, by=by)
-
     def window(self, backward: bool = False) -> str:
         """The specification of a window over one block."""
         partition = f"PARTITION BY {', '.join(self.block)} " if self.block else ""
-        return f"{partition}ORDER BY {', '.join(f'{name} DESC' if backward else name for name in self.by)}"
+        return f"{partition}ORDER BY {self.position} {'DESC' if backward else 'ASC'}"
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Add the block numbers that ``rows`` lacks."""
         numbers = [
-            f"IF({self._is_large}, shiftright(bigint({self.by[0]}), {bits}), 0) AS {name}"
+            f"IF({self._is_large}, shiftright(bigint({self.position}), {bits}), 0) AS {name}"
             for name, bits in self.levels.items()
             if name not in rows.columns
         ]
@@ -166,7 +161,8 @@ class Ordering:
         Copies collapse before the shuffle, so a block holds at most one row per position however
         often a row repeats.
         """
-        payload = ", ".join(name for name in dict.fromkeys([*self.by, *rows.columns]) if name not in self.block)
+        others = (name for name in rows.columns if name not in (*self.block, self.position))
+        payload = ", ".join([self.position, *others])
         # Joins would push null checks into some branches only, and Spark reuses only identical shuffles.
         placed = self.cut(rows).where(" AND ".join(f"{name} IS NOT NULL" for name in self.block))
         return placed.groupBy(*self.block).agg(*named(_rows=f"collect_set(struct({payload}))"))
@@ -214,7 +210,9 @@ class Ordering:
         """Left-join a table with at most one row per key, copied to each block so that no key piles up."""
         rows = self.cut(rows)
         if self.levels:
-            per_key = rows.selectExpr(*self.block).distinct().join(per_key, list(self.key))
+            small = per_key.where(f"NOT {self._is_large}").selectExpr("*", *(f"0L AS {name}" for name in self.levels))
+            large_blocks = self.only_large(rows).selectExpr(*self.block).distinct()
+            per_key = small.unionByName(large_blocks.join(per_key, list(self.key)))
         return self.join_blocks(rows, per_key)
 
     @property
@@ -222,9 +220,8 @@ class Ordering:
         return f"{self.key[0]} IN ({literals(self.large_keys)})" if self.large_keys else "true"
 
     def _carries(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        order = f"struct({', '.join(self.by)})" if len(self.by) > 1 else self.by[0]
         far = {f"_{name}_far": measure for name, measure in measures.items()}
-        totals = named(**{name: measure.over_block(order) for name, measure in far.items()})
+        totals = named(**{name: measure.over_block(self.position) for name, measure in far.items()})
         summaries = self.only_large(rows).groupBy(*self.block).agg(*totals)
         across = {name: measure.across_blocks(name) for name, measure in far.items()}
         carries = self.of_blocks.running(summaries, **across)
@@ -238,7 +235,7 @@ def by_sequence(rows: DataFrame, key: str | None, position: str) -> Ordering:
     any key can be large, and only then are the keys counted. The ordering also serves for subsets of
     ``rows`` and for what is derived from them row by row.
     """
-    whole_keys = Ordering((key,) if key else (), (position,))
+    whole_keys = Ordering((key,) if key else (), position)
     max_rows = int(rows.sparkSession.conf.get(MAX_KEY_ROWS_SETTING, str(MAX_KEY_ROWS)))
     lowest, highest = rows.selectExpr(f"coalesce(min({position}), 0)", f"coalesce(max({position}), 0)").first()
     if highest - lowest < max_rows:
@@ -261,12 +258,14 @@ def by_range(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> tuple[Da
     """Order by any columns, such as a timestamp and an id; returns the rows to use with the ordering.
 
     A block is a key's share of one range partition, so tasks are even whatever the values are. The
-    ranges come from a random sample, so the rows are checkpointed to keep their block numbers fixed
-    when a task is retried.
+    ranges come from a random sample, so the rows are checkpointed to keep their blocks and places
+    fixed when a task is retried.
     """
-    ranged = checkpoint(rows.repartitionByRange(*key, *by).selectExpr("*", "spark_partition_id() AS _range"))
+    ranges = rows.repartitionByRange(*key, *by).sortWithinPartitions(*key, *by)
+    placed = ranges.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _place")
+    ranged = checkpoint(placed)
     n_ranges = max(1, ranged.rdd.getNumPartitions())
-    return ranged, _RangeOrdering(tuple(key), tuple(by), {"_range": None}, max_blocks=n_ranges)
+    return ranged, _RangeOrdering(tuple(key), "_place", {"_range": None}, max_blocks=n_ranges)
 
 
 class _RangeOrdering(Ordering):
