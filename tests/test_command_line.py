@@ -1,5 +1,7 @@
 """The command line lists the jobs and runs them."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.comparing import assert_matches_sql
@@ -15,6 +17,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(purpose.endswith(".") for purpose in listed.values())
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in jobs() if f"`{name}`" not in readme] == []
+
+
 def test_a_job_needs_its_data():
     with pytest.raises(SystemExit):
         main(["audit_state"])
@@ -22,5 +29,6 @@ def test_a_job_needs_its_data():
 
 @pytest.mark.parametrize(("job", "table"), [("audit_state", "result"), ("interest_schedule", "schedule")])
 def test_a_job_publishes_to_the_output_folder(spark, tmp_path, awkward_dir, job, table):
-    main([job, "--data", awkward_dir, "--out", str(tmp_path)])
+    main([job, "--data", awkward_dir, "--out", str(tmp_path), "--conf", "spark.tillbook.note=a=b"])
+    assert spark.conf.get("spark.tillbook.note") == "a=b"
     assert_matches_sql(OutputFolder(spark, tmp_path).latest(table), job, awkward_dir)

@@ -19,7 +19,7 @@ def validate_accounts(spark: SparkSession, source: Source, out_dir: str | None =
 
 
 def validate_balances(spark: SparkSession, source: Source) -> DataFrame:
-    """Judge every account's balance and annual rate separately, so that one fault does not hide the other."""
+    """Check every account's balance and annual rate separately, so that one fault does not hide the other."""
     return ACCOUNTS.read(spark, source).selectExpr(
         "account_key",
         f"{checks.balance_failure('balance_php')} AS balance_reason",

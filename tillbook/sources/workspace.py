@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,16 +12,17 @@ SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only in local mode may the setting be absent; a temporary folder then stands in for it.
+    Only where Spark runs on one machine may a temporary folder stand in for the setting.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SETTING, None)
-        if not folder:
-            if context.master.partition("[")[0] != "local":
-                raise RuntimeError(f"Set {SETTING} to a folder that all executors share.")
-            folder = tempfile.mkdtemp(prefix="tillbook-")
-        context.setCheckpointDir(folder)
+    configured, current = spark.conf.get(SETTING, None), context.getCheckpointDir()
+    if configured:
+        if current is None or urlsplit(configured).path.rstrip("/") not in current:
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SETTING} to a folder that all executors share.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
     return context.getCheckpointDir()
 
 

@@ -42,13 +42,12 @@ def run_stream(
 
     def publish_once(batch: DataFrame, batch_id: int) -> None:
         # Even a batch that is skipped must be computed, or Spark's own state would miss it.
-        rows = checkpoint(batch)
+        rows = _detached(batch, spark)
         label = f"batch-{batch_id}"
         if any(run.label == label for run in output.runs) or (output.runs and rows.isEmpty()):
             return
         with output.new_run(label) as run:
-            # The union moves the rows out of the stream's copy of the session, which lacks adaptive execution.
-            publish(no_rows(spark, rows.schema).union(rows), run)
+            publish(rows, run)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output.path}/_progress")
@@ -62,3 +61,11 @@ def run_stream(
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimiser knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
+
+
+def _detached(batch: DataFrame, spark: SparkSession) -> DataFrame:
+    """Compute a micro-batch once, as an ordinary DataFrame of ``spark``."""
+    # Coalescing makes Spark forget the state store's partitioning, above which it would reuse no shuffle.
+    rows = checkpoint(batch.coalesce(max(1, batch.rdd.getNumPartitions())))
+    # The union moves the rows out of the stream's copy of the session, which lacks adaptive execution.
+    return no_rows(spark, rows.schema).union(rows)
