@@ -38,18 +38,13 @@ def ledger_increment(spark: SparkSession, source: Source, out_dir: str | None =
     saved = known.selectExpr(*STATE_COLUMNS, "is_sound")
     gathered = states.with_saved_state(gather_commands(commands, order), order, saved)
     due = gathered.where("saved IS NULL OR saved.is_sound AND seq > saved.last_seq")
-    ledger = stage(states.run_with_states(due, order))
-    outcome = checkpoint(_merge_states(known, states.closing_states(ledger)))
-
-    moved = states.with_rate_list(outcome.where("action IN ('inserted', 'updated')")).selectExpr(*SAVED_COLUMNS)
-    first_seen = known.where("NOT is_stored").join(moved, "session_id", "left_anti").selectExpr(*SAVED_COLUMNS)
-    held_back = order.only_keys(commands, unsound.select("session_id"))
     with output.new_run() as run:
+        ledger = run.write("ledger", states.run_with_states(due, order))
+        outcome = checkpoint(_merge_states(known, states.closing_states(ledger)))
         run.write_all(
-            states=Changes(moved.union(first_seen), ["session_id"]),
-            ledger=ledger.selectExpr(*LEDGER_COLUMNS),
+            states=Changes(_states_to_store(known, outcome), ["session_id"]),
             quarantined_states=unsound.selectExpr(*SAVED_COLUMNS, "violations"),
-            quarantined_commands=held_back.distinct(),
+            quarantined_commands=order.only_keys(commands, unsound.select("session_id")).distinct(),
         )
     return outcome.drop("annual_rate")
 
@@ -119,6 +114,13 @@ def _merge_states(known: DataFrame, closing: DataFrame) -> DataFrame:
     return both.withColumns(columns(action=action, **state)).drop("old", "new")
 
 
+def _states_to_store(known: DataFrame, outcome: DataFrame) -> DataFrame:
+    """The states that have moved on, and the opening states that the store does not hold yet."""
+    moved = states.with_rate_list(outcome.where("action IN ('inserted', 'updated')"))
+    first_seen = known.where("NOT is_stored").join(moved, "session_id", "left_anti")
+    return moved.selectExpr(*SAVED_COLUMNS).union(first_seen.selectExpr(*SAVED_COLUMNS))
+
+
 def _as_struct(rows: DataFrame, key: list[str], name: str) -> DataFrame:
     """The ``key`` and the whole row in one column ``name``, for a join with rows that have the same columns."""
     return rows.selectExpr(*key, f"struct(*) AS {name}")

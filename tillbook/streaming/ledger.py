@@ -31,9 +31,10 @@ def stream_ledger(spark: SparkSession, source: Source, out_dir: str | None = Non
     """Run the ledger as commands arrive in order of ``received_at``, refusing those that come behind a later one.
 
     Appends to 'ledger' and 'rejects', and upserts each session's name, balance and rates into 'states'.
+    The stored ledger keeps the typed text and the state after each command as an audit trail.
     """
     commands = first_deliveries(COMMANDS.read_stream(spark, source, pace.files_per_batch), COMMANDS.key)
-    return run_stream(commands, _extend_ledger, out_dir, pace).appended("ledger")
+    return run_stream(commands, _extend_ledger, out_dir, pace).appended("ledger").selectExpr(*LEDGER_COLUMNS)
 
 
 def stream_balances(
@@ -54,11 +55,11 @@ def _extend_ledger(commands: DataFrame, run: Run) -> None:
     order = session_order(commands)
     saved = run.output.merged("states", _SESSION_KEY, only=commands.select(_SESSION_KEY).distinct())
     gathered = states.with_saved_state(gather_commands(commands, order, "received_at", *RAW_FIELDS), order, saved)
-    outcomes = checkpoint(states.run_with_states(refuse_late(gathered, order), order, *RAW_FIELDS))
+    outcomes = states.run_with_states(refuse_late(gathered, order), order, *RAW_FIELDS)
+    ledger = run.write("ledger", blank_late_balances(outcomes))
     run.write_all(
-        ledger=blank_late_balances(outcomes).selectExpr(*LEDGER_COLUMNS),
-        rejects=failing(outcomes).selectExpr(*REJECT_COLUMNS),
-        states=Changes(states.closing_states(outcomes.where(ON_TIME)), _SESSION_KEY),
+        rejects=failing(ledger).selectExpr(*REJECT_COLUMNS),
+        states=Changes(states.closing_states(ledger.where(ON_TIME)), _SESSION_KEY),
     )
 
 
