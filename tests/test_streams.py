@@ -3,6 +3,7 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from itertools import pairwise
 from operator import itemgetter
 from pathlib import Path
@@ -161,3 +162,9 @@ def test_a_late_command_joins_two_stored_visits(spark, tmp_path):
     assert stream_visits(spark, write_tables(tmp_path, commands=commands[:2]), tmp_path / "out").count() == 2
     visits = stream_visits(spark, write_tables(tmp_path, commands=commands[2:]), tmp_path / "out")
     assert_same_rows(visits, [(1, at(), at(minutes=60), 3, 1)])
+
+
+def test_the_watermark_keeps_commands_from_a_clock_that_was_never_set(spark, tmp_path):
+    epoch = datetime.fromtimestamp(0, UTC)
+    commands = [command | {"entered_at": epoch, "received_at": epoch} for command in session(1, (None,))]
+    assert_same_rows(stream_visits(spark, write_tables(tmp_path, commands=commands * 2)), [(1, epoch, epoch, 1, 1)])

@@ -16,7 +16,9 @@ def first_deliveries(stream: DataFrame, key: Sequence[str], forget_after: str |
     stream = _thin_out(stream, list(key))
     if forget_after is None:
         return stream.dropDuplicates(list(key))
-    return stream.withWatermark("received_at", forget_after).dropDuplicates([*key, "received_at"])
+    # The first watermark is the start of 1970, which would drop rows from a clock that was never set.
+    stamped = stream.selectExpr("*", "greatest(received_at, timestamp_seconds(1)) AS _arrival")
+    return stamped.withWatermark("_arrival", forget_after).dropDuplicates([*key, "_arrival"]).drop("_arrival")
 
 
 def _thin_out(stream: DataFrame, key: list[str]) -> DataFrame:
