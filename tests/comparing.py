@@ -21,7 +21,9 @@ def sql_result(name: str, data_dir: Path | str) -> pa.Table:
         for table in TABLES:
             path = Path(data_dir, f"{table.name}.parquet")
             if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
+                # Parquet statistics leave out NaN, and DuckDB would otherwise decide conditions by them alone.
+                files = path / "*.parquet" if path.is_dir() else path
+                database.sql(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}', can_have_nan = true)")
         return database.sql(duckdb_sql(name)).to_arrow_table()
 
 
