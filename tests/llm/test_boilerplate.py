@@ -1,6 +1,7 @@
 """A line goes exactly if enough distinct sites carry it."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -54,5 +55,5 @@ def test_odd_rows(spark):
     cleaned = remove_boilerplate(docs, min_sites=2)
     found = cleaned.collect()
     assert cleaned.columns == [*docs.columns, "n_lines", "n_removed"]
-    assert sorted((row.text for row in found), key=repr) == sorted([*ODD_TEXTS, "mine", "mine", "\n".join(own)], key=repr)
+    assert Counter(row.text for row in found) == Counter([*ODD_TEXTS, "mine", "mine", "\n".join(own)])
     assert {(row.lines, row.document, row.site) for row in found} == {("mine",) * 3}

@@ -17,9 +17,10 @@ def similarities(spark, layout: MinHash, pairs: list[tuple[str, str]]) -> list[f
 
 @pytest.mark.parametrize("layout", [MinHash(), MinHash(bins=1024, bits=1), MinHash(bins=200, bits=32)], ids=str)
 def test_estimates_follow_the_true_similarity(spark, layout):
+    splits = [(n * tenths // 10, n - n * tenths // 10) for n in (10, 30, 300, 3000) * 3 for tenths in range(11)]
     pairs = [
-        tuple(f"{prose('aa', n * common // 10, seed)} {prose(lang, n - n * common // 10, seed)}" for lang in ("bb", "cc"))
-        for seed, (n, common) in enumerate((n, common) for n in (10, 30, 300, 3000) * 3 for common in range(11))
+        tuple(f"{prose('aa', n_common, seed)} {prose(lang, n_own, seed)}" for lang in ("bb", "cc"))
+        for seed, (n_common, n_own) in enumerate(splits)
     ]
     exact = [plain.jaccard(*map(plain.shingles, pair)) for pair in pairs]
     errors = [estimate - true for estimate, true in zip(similarities(spark, layout, pairs), exact)]

@@ -100,7 +100,8 @@ def test_lengths_out_of_range_are_refused(spark):
 
 
 def test_the_sample_packs_within_a_percent_of_the_least_possible(spark, sample_dir):
-    wanted = library_pieces(PACKING_TOKENIZER, dict(row[:2] for row in DOCUMENTS.read(spark, sample_dir).collect()), 4096)
+    texts = dict(DOCUMENTS.read(spark, sample_dir).select("doc_id", "text").collect())
+    wanted = library_pieces(PACKING_TOKENIZER, texts, 4096)
     packed = packed_pieces(spark, sample_dir).collect()
     assert sorted(row[:5] for row in packed) == sorted((*piece[:4], zlib.crc32(piece[4])) for piece in wanted)
     assert n_sequences(packed, 4096) <= 1 + 1.01 * sum(row.length for row in packed) / 4096

@@ -29,7 +29,8 @@ MASKED = {
 
 def test_base_spans_equal_those_of_the_plain_patterns(spark):
     rng = random.Random(9)
-    bits = [*"a.@+- ()é😀\n019", "a@b.c", "1.2.3.4", "255.", "256", "0000000000255", "4111111111111111", "+1 202 555 0143"]
+    bits = [*"a.@+- ()é😀\n019", "a@b.c", "1.2.3.4", "255.", "256", "0000000000255"]
+    bits += ["4111111111111111", "+1 202 555 0143"]
     texts = [*ODD_TEXTS, *MASKED, *("".join(rng.choices(bits, k=rng.randint(1, 14))) for _ in range(3000))]
     found = by_id(personal_data_report(spark, {"documents": texts_table(spark, texts)}))
     for doc_id, text in enumerate(texts):

@@ -53,5 +53,6 @@ def test_without_a_reference_the_base_rules_decide(spark):
 
 def test_verdicts_agree_with_the_labels_of_the_sample(spark, sample_dir):
     judged = quality_verdicts(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
-    kept = dict(judged.where("NOT base_failed").selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    verdicts = judged.where("NOT base_failed").selectExpr("quality", "int(kept)")
+    kept = dict(verdicts.groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.98 and kept[0] < 0.2

@@ -7,7 +7,8 @@ WITH lines AS (
     FROM lines
 )
 SELECT doc_id,
-    CASE WHEN text IS NOT NULL THEN coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT removed), '') END AS text,
+    CASE WHEN text IS NOT NULL
+        THEN coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT removed), '') END AS text,
     count(line) AS n_lines, count(*) FILTER (removed) AS n_removed
 FROM documents LEFT JOIN spread USING (doc_id)
 GROUP BY doc_id, documents.text

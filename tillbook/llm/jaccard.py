@@ -55,7 +55,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
 
     alike = named(node="min(doc_id)", n_twins="count(*)", bundles="first(bundles)")
     twins = stage(listed.where("likeness IS NOT NULL").groupBy("likeness", "size", "shared").agg(*alike))
-    found = stage(_tiles(twins, percent).mapInArrow(partial(_join_tiles, percent), "node long, root long, n_links long"))
+    tiles = _tiles(twins, percent)
+    found = stage(tiles.mapInArrow(partial(_join_tiles, percent), "node bigint, root bigint, n_links bigint"))
     linked = stage(_linked_twins(twins, found, percent))
     return join_spread(listed, linked, "likeness", "doc_id", "left").selectExpr(
         "doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links"

@@ -23,7 +23,8 @@ COUNTING_TOKENIZER = "piece_bpe_32k.model"
 
 def packed_pieces(spark: SparkSession, source: Source, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    pieces = cut_pieces(DOCUMENTS.read(spark, source), tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), SEQUENCE_LENGTH)
+    docs = DOCUMENTS.read(spark, source)
+    pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), SEQUENCE_LENGTH)
     return pack_pieces(pieces.selectExpr("* EXCEPT (token_ids)", "crc32(token_ids) AS ids_crc32"), SEQUENCE_LENGTH)
 
 

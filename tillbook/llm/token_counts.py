@@ -40,7 +40,8 @@ def with_token_counts(docs: DataFrame, model_path: str) -> DataFrame:
 def _read_model(path: str) -> dict:
     """The lookup tables of a model file, whose size is bounded by its vocabulary."""
     model = sentencepiece_model_pb2.ModelProto.FromString(Path(path).read_bytes())
-    scores = {entry.piece.replace(_SPACE_MARK, " "): entry.score for entry in model.pieces if entry.type == entry.NORMAL}
+    ordinary = (entry for entry in model.pieces if entry.type == entry.NORMAL)
+    scores = {entry.piece.replace(_SPACE_MARK, " "): entry.score for entry in ordinary}
     trainer, normalizer = model.trainer_spec, model.normalizer_spec
     if not (trainer.model_type == trainer.BPE and trainer.byte_fallback):
         raise ValueError(f"{path} is not a byte-pair model with byte fallback.")
