@@ -1,12 +1,12 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
-import re
 import struct
 from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -22,10 +22,10 @@ _PIECES = pa.schema(
 )
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
 _PUNCTUATION = ".,;:!?"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_PUNCTUATION}]*)")
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_PUNCTUATION}]*$"
 
 # Only a tokenizer that gives this text the same ids word by word is used word by word.
-_TRIAL_TEXT = f" Lead-in,  THEN\ttabs.\r\nÉté: l'été isn't 3.14!? {_LETTERS}{_PUNCTUATION} Done \n\n".encode()
+_TRIAL_TEXT = f" Lead-in,  THEN\ttabs.\r\nÉté: l'été isn't 3.14!? {_LETTERS}{_PUNCTUATION} Done \n\n"
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, max_length: int = 4096, end_id: int = 1) -> DataFrame:
@@ -37,7 +37,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, max_length: int = 4096, end
     are ignored.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    texts = docs.select(docs["doc_id"].cast("bigint"), valid_text("text").cast("binary").alias("text"))
+    texts = docs.select(docs["doc_id"].cast("bigint"), valid_text("text").alias("text"))
     schema = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
     return texts.mapInArrow(partial(_cut, definition, max_length, end_id), schema)
 
@@ -50,54 +50,72 @@ def _cut(
         encode = encode or _encoder(definition.value)
         for part in slices(batch["text"]):
             pieces = []
-            for doc_id, text in zip(*batch[part].to_pydict().values()):
-                ids = encode(text) + ending
+            for doc_id, ids in zip(batch["doc_id"][part].to_pylist(), encode(batch["text"][part])):
+                ids += ending
                 for number, start in enumerate(range(0, len(ids) // _ID_BYTES, max_length)):
                     piece = ids[start * _ID_BYTES : (start + max_length) * _ID_BYTES]
                     pieces.append((doc_id, number, start, len(piece) // _ID_BYTES, piece))
             yield pa.record_batch(list(zip(*pieces)), schema=_PIECES)
 
 
-def _encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to packed ids."""
+def _encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
+    """A function from texts to their packed ids."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    whole, by_words = partial(_encode_whole, tokenizer), _WordIds(tokenizer).encode
-    return by_words if by_words(_TRIAL_TEXT) == whole(_TRIAL_TEXT) else whole
 
+    def whole(texts: pa.Array) -> list[bytes]:
+        return [_encode_whole(tokenizer, text) for text in texts.to_pylist()]
 
-def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return _packed(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+    if any(not added.content.strip(_LETTERS + _PUNCTUATION) for added in tokenizer.get_added_tokens_decoder().values()):
+        return whole
+    by_words, trial = _word_encoder(tokenizer), pa.array([_TRIAL_TEXT])
+    return by_words if by_words(trial) == whole(trial) else whole
 
 
-class _WordIds(dict):
-    """The packed ids of the words met so far, for tokenizers that ignore case and drop white space.
+def _encode_whole(tokenizer: Tokenizer, text: str) -> bytes:
+    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
-    Most words have been met before. A new one of Latin letters is a single pre-token, so it goes
-    straight to the tokenizer's model; any other passes through the whole tokenizer.
+
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], list[bytes]]:
+    """An encoder that takes each distinct word once, for tokenizers that ignore case and drop white space.
+
+    The stem of a plain word is a single pre-token, so it goes straight to the tokenizer's model. Its
+    closing punctuation, and all of any other word, pass through the whole tokenizer.
     """
+    splitter, tokenize = tokenizer.pre_tokenizer, tokenizer.model.tokenize
+    spelling = {ord(letter): splitter.pre_tokenize_str(letter)[0][0] for letter in _LETTERS} if splitter else {}
+    stems = _Memo(lambda stem: _packed([t.id for t in tokenize(stem if stem.isascii() else stem.translate(spelling))]))
+    others = _Memo(partial(_encode_whole, tokenizer))
+
+    def encode(texts: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        is_plain = pc.match_substring_regex(words.dictionary, _PLAIN_WORD)
+        stem = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words.dictionary, _PUNCTUATION)), "")
+        rest = pc.if_else(is_plain, pc.utf8_ltrim(words.dictionary, _LETTERS), words.dictionary)
+        ids = pc.binary_join_element_wise(stems.of_each(stem), others.of_each(rest), b"")
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"").to_pylist()
+
+    return encode
 
-    def __init__(self, tokenizer: Tokenizer):
+
+class _Memo(dict):
+    """The packed ids of the words met so far."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
-        self.tokenizer, self.model = tokenizer, tokenizer.model
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self.spelling = {ord(c): splitter.pre_tokenize_str(c)[0][0] for c in _LETTERS} if splitter else {}
-        self.adds_plain_tokens = any(not token.content.strip(_LETTERS + _PUNCTUATION) for token in added)
+        self.encode = encode
 
-    def encode(self, text: bytes) -> bytes:
+    def of_each(self, words: pa.Array) -> pa.Array:
         if len(self) > MAX_REMEMBERED_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode())
-        if plain and not self.adds_plain_tokens:
-            tokens = self.model.tokenize(plain[1].lower().translate(self.spelling))
-            ids = _packed([token.id for token in tokens]) + self[plain[2].encode()]
-        else:
-            ids = _encode_whole(self.tokenizer, word)
-        self[word] = ids
+        coded = words.dictionary_encode()
+        ids = [self[word] for word in coded.dictionary.to_numpy(zero_copy_only=False)]
+        return pa.array(ids, pa.binary()).take(coded.indices)
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = ids = self.encode(word)
         return ids
 
 
