@@ -5,15 +5,16 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A dollar sign is escaped too, as Spark would put its settings in place of "${...}".
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "\t": r"\t", "\r": r"\r", "\n": r"\n", "$": r"\u0024"})
+
 
 def literal(value: str | float | int | None) -> str:
     """``value`` as a constant. A float becomes a double, where bare digits would be a decimal."""
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        for character, escape in (("\\", r"\\"), ("'", r"\'"), ("\t", r"\t"), ("\r", r"\r"), ("\n", r"\n")):
-            value = value.replace(character, escape)
-        return f"'{value}'"
+        return f"'{value.translate(_ESCAPES)}'"
     return f"{value!r}D" if isinstance(value, float) else str(value)
 
 
