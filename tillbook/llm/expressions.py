@@ -3,7 +3,6 @@
 from tillbook.functions.sql import literal
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-WORD = r"[^\x20\x09-\x0D]+"
 
 
 def matches(text: str, pattern: str) -> str:
@@ -11,6 +10,11 @@ def matches(text: str, pattern: str) -> str:
     return f"regexp_extract_all({text}, {literal(pattern)}, 0)"
 
 
+def words(text: str) -> str:
+    """The array of the runs between ASCII white space. Splitting at a single space needs no pattern matching."""
+    return rf"array_remove(split(regexp_replace({text}, '[\t-\r]', ' '), ' '), '')"
+
+
 def has_word(text: str) -> str:
     """Whether ``text`` holds anything but white space."""
     return f"btrim({text}, {literal(WHITE_SPACE)}) != ''"

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillbook.functions.sql import columns, literal, literals, named
-from tillbook.llm.expressions import WORD, matches
+from tillbook.llm.expressions import words
 from tillbook.llm.frames import boxed, join_spread, unboxed
 from tillbook.operators.ordering import BEFORE, by_range
 from tillbook.sources.workspace import stage
@@ -103,7 +103,7 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 def _measure(docs: DataFrame, preference: str | None, seed: int) -> DataFrame:
     """The boxed rows with their ``origin``, uniform ``draw``, ``size`` and ``preference``."""
     draw = f"(shiftrightunsigned(xxhash64({seed}L, doc_id, text), 12) + 0.5D) / {2**52}"
-    size = f"bigint(coalesce(array_size({matches('text', WORD)}), 0))"
+    size = f"bigint(coalesce(array_size({words('text')}), 0))"
     rows = boxed(docs, *named(origin="struct(source)", draw=draw, size=size, preference=preference or "NULL"))
     stated = "double(greatest(0, try_cast(preference AS decimal(24, 12))))"
     return rows.withColumns(columns(preference=stated if preference else "ln(1 + size)"))

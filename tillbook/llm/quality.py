@@ -13,17 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.sql import columns, literal, literals, named
-from tillbook.llm.expressions import WORD, has_word, let, matches, record, total
+from tillbook.llm.expressions import has_word, let, matches, record, total, words
 from tillbook.llm.frames import fields_of, unboxed
 from tillbook.sources.workspace import stage
 
-# Lower case, white space, letters without case, upper case, digits, and the punctuation of prose.
-# All other characters make one more class.
-CHARACTER_CLASSES = (r"\p{Ll}", r"\s\p{Z}", r"\p{Lo}\p{Lm}\p{M}", r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:?'\"()\p{Pd}")
+# Lower case, ASCII white space, letters without case, upper case, digits, and the punctuation of prose.
+# All other characters, among them the symbols, make one more class.
+CHARACTER_CLASSES = (r"\p{Ll}", r"\s", r"\p{Lo}\p{Lm}\p{M}", r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:?'\"()\p{Pd}\p{Z}")
+
+# A word of more bytes than this is never among a language's commonest, which bounds the references.
+MAX_COMMON_WORD_BYTES = 128
 
-# A term is a lower-cased run of letters. Longer ones than this are never among a language's commonest.
-MAX_TERM_LENGTH = 32
-_TERM = r"[\p{L}\p{M}]+"
 _SYMBOL = "[#*$%&|<>]"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -59,7 +59,7 @@ def check_quality(docs: DataFrame, rules: QualityRules = QualityRules(), keep_te
     """
     common = _common_words(docs, rules)
     carried = F.struct("*") if keep_text else F.struct("*").dropFields("text")
-    vocabulary = sorted({word for words in common.values() for word in words})
+    vocabulary = sorted({word for listed in common.values() for word in listed})
     measured = docs.select(carried.alias("row"), "lang", fields_of(F.expr(_measures(vocabulary))))
     failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     measured = stage(measured.withColumns(columns(base_failed=failed)))
@@ -72,90 +72,105 @@ def check_quality(docs: DataFrame, rules: QualityRules = QualityRules(), keep_te
 
 
 def _common_words(docs: DataFrame, rules: QualityRules) -> dict[str | None, list[str]]:
-    """Each language's most widely used terms. A text counts once per term, so no single one can skew the list."""
+    """Each language's most widely used words, as written. A text counts once per word, so none can skew the list."""
     languages = docs.groupBy("lang").count().sort(F.desc("count"), "lang").take(rules.max_languages)
     chosen = docs.where(F.col("lang").isNull() | F.col("lang").isin([row.lang for row in languages]))
-    uses = chosen.selectExpr("lang", f"explode(array_distinct({matches('lower(text)', _TERM)})) AS term")
-    counts = uses.where(f"length(term) <= {MAX_TERM_LENGTH}").groupBy("lang", "term").count()
+    uses = chosen.selectExpr("lang", f"explode(array_distinct({words('text')})) AS word")
+    counts = uses.where(f"octet_length(word) <= {MAX_COMMON_WORD_BYTES}").groupBy("lang", "word").count()
     # Spark keeps only each task's leaders before it shuffles by language.
-    place = "row_number() OVER (PARTITION BY lang ORDER BY count DESC, term) AS place"
+    place = "row_number() OVER (PARTITION BY lang ORDER BY count DESC, word) AS place"
     leaders = counts.selectExpr("*", place).where(f"place <= {rules.n_common_words}")
-    return dict(leaders.groupBy("lang").agg(F.expr("sort_array(collect_list(term))")).collect())
+    return dict(leaders.groupBy("lang").agg(F.expr("sort_array(collect_list(word))")).collect())
 
 
 def _measures(vocabulary: list[str]) -> str:
-    """The base counts of ``text``, its characters by class, and how often it uses each term of ``vocabulary``."""
-    uses = "transform(used, term -> size(hits) - size(array_remove(hits, term)))"
+    """The base counts of ``text``, its characters by class, and how often it uses each word of ``vocabulary``."""
+    uses = "transform(used, word -> size(hits) - size(array_remove(hits, word)))"
     result = record(
-        n_words="bigint(size(words))",
-        word_chars="bigint(length(array_join(words, '')))",
-        n_symbols=f"bigint(size({matches('body', _SYMBOL)}))",
+        n_words="bigint(size(said))",
+        word_chars=f"{total('characters.by_class')} - characters.by_class[1]",
+        n_symbols=f"bigint(size({matches('characters.others', _SYMBOL)}))",
         n_dup_lines="bigint(size(lines) - size(array_distinct(lines)))",
-        n_repeat_words=_repeat_words("words"),
-        by_class=_by_class("body"),
-        n_terms="size(terms)",
-        by_term=let(f"map_from_arrays(used, {uses})", used="array_distinct(hits)"),
+        n_repeat_words=_repeat_words("said"),
+        by_class="characters.by_class",
+        uses=let(f"map_from_arrays(used, {uses})", used="array_distinct(hits)"),
     )
     return let(
         result,
         body="coalesce(text, '')",
-        words=matches("body", WORD),
+        said=words("body"),
         lines=rf"filter(split(body, '\n'), line -> {has_word('line')})",
-        terms=matches("lower(body)", _TERM),
-        hits=f"filter(terms, term -> term IN ({literals(['', *vocabulary])}))",
+        characters=_characters("body"),
+        hits=f"filter(said, word -> word IN ({literals(['', *vocabulary])}))",
     )
 
 
-def _repeat_words(words: str) -> str:
-    """The number of ``words`` in repeated runs of three. Sorting the runs puts equal ones side by side."""
+def _repeat_words(said: str) -> str:
+    """The number of words in repeated runs of three.
+
+    Sorting numbers, each a run's hash and place, quickly finds the few runs that may repeat. Only those
+    are then sorted and compared as text.
+    """
+    hashed = f"shiftleft(xxhash64({said}[at], {said}[at + 1], third), 32) + at"
+    same_hash = "shiftrightunsigned(key ^ keys[at], 32) = 0"
+    pairs = f"transform(slice(keys, 2, size(keys)), (key, at) -> IF({same_hash}, array(key, keys[at]), array()))"
+    run = record(run=f"concat_ws(' ', slice({said}, place + 1, 3))", place="place")
     twice = "one.run = get(sorted, at - 1).run OR one.run = get(sorted, at + 1).run"
-    covered = let(
+    return let(
         total("transform(places, (place, at) -> least(3, get(places, at + 1) - place))"),
-        sorted=f"sort_array(transform(runs, (run, place) -> {record(run='run', place='place')}))",
+        keys=f"sort_array(transform(slice({said}, 3, size({said})), (third, at) -> {hashed}))",
+        suspects=f"array_distinct(transform(flatten({pairs}), key -> int(key & {2**32 - 1})))",
+        sorted=f"sort_array(transform(suspects, place -> {run}))",
         places=f"sort_array(filter(sorted, (one, at) -> {twice}).place)",
     )
-    run = f"concat({words}[at], ' ', {words}[at + 1], ' ', third)"
-    runs = f"transform(slice({words}, 3, size({words})), (third, at) -> {run})"
-    return let(f"IF(size(array_distinct(runs)) = size(runs), 0L, {covered})", runs=runs)
 
 
-def _by_class(text: str) -> str:
-    """The number of characters in each class. Classes are struck out in turn, so each scan is shorter."""
+def _characters(text: str) -> str:
+    """The number of characters ``by_class``, and the ``others`` of the last class as a text.
+
+    Classes are struck out in turn. Spaces and a to z go first and together, as they make up long runs.
+    """
     remains, struck = [text], {}
-    for members in CHARACTER_CLASSES:
+    for members in (f"a-z {CHARACTER_CLASSES[0]}", *CHARACTER_CLASSES[1:]):
         struck[f"rest{len(remains)}"] = f"regexp_replace({remains[-1]}, {literal(f'[{members}]+')}, '')"
         remains.append(f"rest{len(remains)}")
-    lengths = f"transform(array({', '.join(remains)}), rest -> length(rest))"
-    return let("transform(lengths, (n, at) -> n - coalesce(get(lengths, at + 1), 0))", **struck, lengths=lengths)
+    spaces_moved = "CASE at WHEN 0 THEN -n_spaces WHEN 1 THEN n_spaces ELSE 0 END"
+    by_class = f"transform(lengths, (n, at) -> n - coalesce(get(lengths, at + 1), 0) + {spaces_moved})"
+    return let(
+        record(by_class=by_class, others=remains[-1]),
+        **struck,
+        lengths=f"transform(array({', '.join(remains)}), rest -> length(rest))",
+        n_spaces=f"octet_length({text}) - octet_length(replace({text}, ' '))",
+    )
 
 
 def _references(measured: DataFrame, common: dict[str | None, list[str]], rules: QualityRules) -> Column:
-    """A constant array of each language's ``words`` and its usual shares of ``characters`` and of those ``terms``.
+    """A constant array of each language's ``words``, with its usual shares of ``characters`` and of word ``uses``.
 
-    A class's usual share is its median over the texts, which junk does not move. A term is missing from
-    many texts, so its share is its mean. The last share of terms is that of all the others.
+    A class's usual share is its median over the texts, which junk does not move. A word is missing from
+    many texts, so its share is its mean. The last share is that of all other words.
     """
-    listed = _constant([{"lang": lang, "words": words} for lang, words in common.items()], "")
-    passing = measured.where("NOT base_failed AND n_terms > 0").withColumn("listed", listed)
+    listed = _constant([{"lang": lang, "words": own} for lang, own in common.items()], "")
+    passing = measured.where("NOT base_failed AND n_words > 0").withColumn("listed", listed)
     passing = passing.selectExpr("*", "explode(filter(listed, each -> each.lang <=> lang).words) AS words")
     passing = passing.selectExpr("*", f"{total('by_class')} AS n_chars", f"{_by_word('words')} AS by_word")
     # Shares are whole ten-thousandths, so their exact medians are small to merge and their means are exact.
     medians = (f"median(10000L * by_class[{at}] DIV n_chars)" for at in range(len(CHARACTER_CLASSES) + 1))
-    means = (f"avg(10000L * get(by_word, {at}) DIV n_terms)" for at in range(rules.n_common_words + 1))
-    usual = named(n="count(*)", characters=f"array({', '.join(medians)})", terms=f"array({', '.join(means)})")
+    means = (f"avg(10000L * get(by_word, {at}) DIV n_words)" for at in range(rules.n_common_words + 1))
+    usual = named(n="count(*)", characters=f"array({', '.join(medians)})", uses=f"array({', '.join(means)})")
     found = passing.groupBy("lang", "words").agg(*usual).where(f"n >= {rules.min_reference_docs}")
-    found = found.selectExpr("lang", "words", "characters", "array_compact(terms) AS terms")
-    return _constant([row.asDict() for row in found.collect()], ", characters: array<double>, terms: array<double>")
+    found = found.selectExpr("lang", "words", "characters", "array_compact(uses) AS uses")
+    return _constant([row.asDict() for row in found.collect()], ", characters: array<double>, uses: array<double>")
 
 
 def _constant(languages: list[dict], more_fields: str) -> Column:
     return F.from_json(F.lit(json.dumps(languages)), f"array<struct<lang: string, words: array<string>{more_fields}>>")
 
 
-def _by_word(words: str) -> str:
-    """How often a measured text uses each of ``words``, and then any other term."""
-    counts = f"transform({words}, word -> bigint(coalesce(try_element_at(by_term, word), 0)))"
-    return let(f"array_append(counts, n_terms - {total('counts')})", counts=counts)
+def _by_word(listed: str) -> str:
+    """How often a measured text uses each ``listed`` word, and then any other term."""
+    counts = f"transform({listed}, word -> bigint(coalesce(try_element_at(uses, word), 0)))"
+    return let(f"array_append(counts, n_words - {total('counts')})", counts=counts)
 
 
 def _distances(references: str, rules: QualityRules) -> str:
@@ -168,7 +183,7 @@ def _distances(references: str, rules: QualityRules) -> str:
     to_reference = let(
         distances,
         of_characters=jensen_shannon("by_class", "usual.characters", rules.noise_allowance),
-        of_words=jensen_shannon(_by_word("usual.words"), "usual.terms", rules.noise_allowance),
+        of_words=jensen_shannon(_by_word("usual.words"), "usual.uses", rules.noise_allowance),
     )
     nearest = f"array_min(transform(IF(size(own) > 0, own, {references}), usual -> {to_reference}))"
     return let(nearest, own=f"filter({references}, usual -> usual.lang = lang)")
