@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.domain import MOVEMENT_OPS
 from tillbook.functions.commands import FUNDS_CHECKED, is_op, succeeded
 from tillbook.functions.sql import when
+from tillbook.operators.balances import carry_balances
 from tillbook.operators.ledger import COMMAND_KEY, balance_commands, gather_commands, price, replay, session_order
 from tillbook.operators.ordering import AFTER, THROUGH
 from tillbook.plans.publishing import publish_checked
@@ -41,16 +42,22 @@ def deposits(spark: SparkSession, source: Source) -> DataFrame:
     """Post deposits in PHP, with the running and final total paid in under each registration.
 
     One row per applied deposit. ``generation`` counts the session's registrations before it and is 0 before
-    the first. Withdrawals do not lower the totals.
+    the first. Withdrawals do not lower the totals. Amounts are added strictly in order of ``seq``,
+    and a generation's total is its last running sum.
     """
     commands = COMMANDS.read(spark, source).where(is_op("deposit", "record_rate", "register"))
     order = session_order(commands)
     priced = price(gather_commands(commands, order), order).where(succeeded("deposit"))
-    totals = order.within("generation").running(
-        priced, running_php=THROUGH.sum("amount_php"), later_php=AFTER.sum("amount_php")
-    )
-    listed = [*COMMAND_KEY, "generation", "code", "amount", "amount_php", "running_php"]
-    return totals.selectExpr(*listed, "running_php + later_php AS total_php")
+    listed, generations = [*COMMAND_KEY, "generation", "code", "amount", "amount_php"], order.within("generation")
+    if order.levels:
+        # A window would add up each block first, which changes the last digits. The fold adds one by one.
+        steps = ["generation AS period", "0D AS opening", "1D AS growth", "amount_php AS movement"]
+        folded = carry_balances(priced.selectExpr(*listed, *order.levels, *steps), order)
+        summed = checkpoint(folded.selectExpr(*listed, "carried + amount_php AS running_php"))
+    else:
+        summed = generations.running(priced, running_php=THROUGH.sum("amount_php"))
+    totals = generations.running(summed, last_php=AFTER.max("running_php"))
+    return totals.selectExpr(*listed, "running_php", "coalesce(last_php, running_php) AS total_php")
 
 
 def withdrawals(spark: SparkSession, source: Source) -> DataFrame:
