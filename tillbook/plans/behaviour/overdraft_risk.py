@@ -1,5 +1,7 @@
 """A logistic model of whether a withdrawal will be refused, judged before its amount is typed."""
 
+import sys
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -20,18 +22,19 @@ TOLERANCE = 1e-5
 # Weights are rounded, so that the order in which tasks finish cannot show in the last digits of a risk.
 WEIGHT_DECIMALS = 5
 
-# Sums of money enter as logarithms, capped so that an overflowed amount stays a usable number.
-_SIZE_CAP = literal(1e9)
+# Sums of money enter as logarithms, and one that has overflowed counts as the largest finite number.
+_LARGEST = literal(sys.float_info.max)
 
 # What the model knows of a withdrawal. All of it comes from the commands before it.
+# Wide ranges are squeezed by rising functions, so that extremes stay apart without swamping the fit.
 FEATURES = {
     "is_empty": "double(balance_size = 0)",
-    "balance_size": "balance_size",
-    "cover": "cover",
+    "balance_size": "asinh(balance_size)",
+    "cover": "asinh(cover)",
     "near_cover": "tanh(cover)",
     "ample_cover": "tanh(cover - 2)",
     "refusal_odds": "ln(baseline / (1 - baseline))",
-    "experience": "ln(1 + least(n_attempts, 20))",
+    "experience": "n_attempts / (n_attempts + 5)",
     "just_refused": "double(last_refused <=> true)",
 }
 
@@ -66,8 +69,8 @@ def withdrawal_examples(commands: DataFrame) -> DataFrame:
             "received_date",
             "op = 'withdraw' AS is_attempt",
             f"{LACKS_FUNDS} AS refused",
-            f"log1p(least(amount_php, {_SIZE_CAP})) AS amount_size",
-            f"log1p(least(nanvl(balance_before, 0), {_SIZE_CAP})) AS balance_size",
+            f"log1p(least(amount_php, {_LARGEST})) AS amount_size",
+            f"log1p(least(nanvl(balance_before, 0), {_LARGEST})) AS balance_size",
         )
     )
     history = order.running(
@@ -76,11 +79,11 @@ def withdrawal_examples(commands: DataFrame) -> DataFrame:
         n_refused=BEFORE.count("refused"),
         n_movements=BEFORE.count(),
         # Decimals add up to the same total however the session is cut into blocks.
-        total_size=BEFORE.sum("CAST(amount_size AS decimal(8, 6))"),
+        total_size=BEFORE.sum("CAST(amount_size AS decimal(9, 6))"),
         last_refused=BEFORE.nearest("refused"),
     )
     # Cover is how many of the session's usual amounts the balance holds, as a logarithm.
-    cover = "IF(balance_size > 0, greatest(-4, least(6, balance_size - double(total_size) / n_movements)), -4)"
+    cover = "balance_size - double(total_size) / greatest(n_movements, 1)"
     return (
         history.where("is_attempt")
         .withColumns(columns(baseline="(n_refused + 1) / (n_attempts + 2)", cover=cover))

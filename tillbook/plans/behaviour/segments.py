@@ -14,6 +14,9 @@ N_SEGMENTS = 4
 MAX_ITERATIONS = 100
 MAX_STARTS = 10
 
+# A fit counts only if this share of the sessions lies nearest to its own segment's mean. Each retry runs longer.
+SETTLED_SHARE = 0.97
+
 # Training stops once no centre moves by more than this share of the sessions' overall spread.
 CENTRE_TOLERANCE = 0.002
 PROFILES_PER_PARTITION = 100_000
@@ -32,6 +35,7 @@ def session_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Put every session into one of four segments by its mix of commands, with its distance to the segment's mean.
 
     Sessions with equal shares always land together, and the same data gives the same segments.
+    Raises ``RuntimeError`` rather than return segments that have not settled.
     """
     shares = named(**{name: f"count_if({condition}) / count(*)" for name, condition in SHARES.items()})
     sessions = checkpoint(replay(COMMANDS.read(spark, source)).groupBy("session_id").agg(*shares))
@@ -58,10 +62,19 @@ def _fit_centres(sessions: DataFrame) -> list[list[float]]:
     vectors = checkpoint(VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(laid_out))
     k_means = KMeans(k=N_SEGMENTS, weightCol="count", maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE * spread)
     for seed in range(MAX_STARTS):
-        model = k_means.setSeed(seed).fit(vectors)
-        if sum(size > 0 for size in model.summary.clusterSizes) == N_SEGMENTS:
-            break
-    return sorted(centre.tolist() for centre in model.clusterCenters())
+        centres = sorted(centre.tolist() for centre in k_means.setSeed(seed).fit(vectors).clusterCenters())
+        if _has_settled(sessions, centres):
+            return centres
+        k_means.setMaxIter(2 * k_means.getMaxIter()).setTol(k_means.getTol() / 2)
+    raise RuntimeError(f"None of {MAX_STARTS} starts gave {N_SEGMENTS} settled segments.")
+
+
+def _has_settled(sessions: DataFrame, centres: list[list[float]]) -> bool:
+    """Whether all segments are used and enough sessions lie nearest to the mean of their own."""
+    assigned = sessions.selectExpr("*", f"{_nearest(centres)} AS segment")
+    means = [list(row[1:]) for row in sorted(assigned.groupBy("segment").avg(*SHARES).take(N_SEGMENTS))]
+    staying = assigned.selectExpr(f"avg(int(segment = {_nearest(means)}))").first()[0]
+    return len(means) == N_SEGMENTS and staying >= SETTLED_SHARE
 
 
 def _nearest(centres: list[list[float]]) -> str:
