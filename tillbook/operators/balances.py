@@ -115,6 +115,19 @@ def _run(balance: float, growths: list[float], movements: list[float], before: l
     return balance
 
 
+def _closing(balance: float, growths: np.ndarray, movements: np.ndarray) -> float:
+    """The last balance alone. Up to the first refusal or growth, NumPy's running sum adds in the same order."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        sums = np.add.accumulate(np.append(balance, movements))
+    plain = np.append((sums[1:] < 0) | (growths != 1), True).argmax()
+    balance = float(sums[plain])
+    for growth, movement in zip(growths[plain:].tolist(), movements[plain:].tolist()):
+        balance *= growth
+        if not (moved := balance + movement) < 0.0:
+            balance = moved
+    return balance
+
+
 def _fold_rows(piece_columns: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fold sorted rows, starting afresh wherever ``piece_columns`` change; a piece may span batches."""
     balance, piece = 0.0, None
@@ -138,7 +151,7 @@ def _fold_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried, closing = [], []
         for place, opening, *steps in zip(batch["_place"], *(batch[name] for name in _FOLD_INPUTS)):
             carried.append(opening.as_py() if place.as_py() == 1 else balance)
-            balance = _run(carried[-1], *(np.asarray(packed.values).tolist() for packed in steps), [])
+            balance = _closing(carried[-1], *(np.asarray(packed.values) for packed in steps))
             closing.append(balance)
         kept = batch.drop_columns(_FOLD_INPUTS)
         yield kept.append_column("carried", pa.array(carried)).append_column("closing", pa.array(closing))

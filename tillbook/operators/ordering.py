@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.aggregates import first_set, last_set
 from tillbook.functions.sql import literals, named, when
-from tillbook.sources.workspace import checkpoint
+from tillbook.sources.workspace import checkpoint, stage
 
 # A key with more rows than this is cut into blocks. The session setting overrides the default.
 MAX_KEY_ROWS_SETTING = "spark.tillbook.maxKeyRows"
@@ -27,7 +27,7 @@ MAX_KEY_ROWS = 32_768
 BLOCK_BITS = 12
 LEVEL_BITS = 17
 
-# Up to this many large keys are named in the plan; with more, every key is cut.
+# Up to this many large keys are named in the plan; more are listed in a table.
 MAX_NAMED_KEYS = 1000
 
 # A table of integer keys is broadcast only after a count has shown it to be no longer than this.
@@ -116,8 +116,8 @@ class Ordering:
 
     ``levels`` names the block-number columns from coarse to fine, each with the bits of the position
     that it drops, or ``None`` if the rows bring it along. Without levels, each key is one block.
-    With ``large_keys``, only those values of the first key column are cut. No key has more than
-    ``max_blocks`` blocks.
+    With ``large_keys``, only those values of the first key column are cut. Where they are too many
+    to name, ``large_table`` may list them. No key has more than ``max_blocks`` blocks.
     """
 
     key: tuple[str, ...]
@@ -125,6 +125,7 @@ class Ordering:
     levels: dict[str, int | None] = field(default_factory=dict)
     max_blocks: int = 1
     large_keys: tuple[int, ...] = ()
+    large_table: DataFrame | None = None
 
     @property
     def block(self) -> list[str]:
@@ -196,6 +197,13 @@ class Ordering:
         """Leave out the keys known to be a single block, which need nothing from any other."""
         return rows.where(self._is_large)
 
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the keys known to be small, which need no blocks at all, and the rest."""
+        if self.large_table is None:
+            return rows.where(f"NOT {self._is_large}"), self.only_large(rows)
+        large = F.broadcast(self.large_table.toDF(self.key[0]))
+        return rows.join(large, self.key[0], "left_anti"), rows.join(large, self.key[0], "left_semi")
+
     def only_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """The rows of the distinct, stored ``keys``: by broadcast if they are few, else block by block."""
         if keys.count() <= MAX_BROADCAST_KEYS:
@@ -243,15 +251,21 @@ def by_sequence(rows: DataFrame, key: str | None, position: str) -> Ordering:
 
     blocks_spanned = f"shiftright(max({position}), {BLOCK_BITS}) - shiftright(min({position}), {BLOCK_BITS}) + 1"
     sizes = rows.groupBy(*whole_keys.key).agg(*named(n_rows="count(*)", n_blocks=f"least(count(*), {blocks_spanned})"))
-    large = sizes.where(f"n_rows > {max_rows} AND n_blocks > 1").sort(F.desc("n_blocks")).take(MAX_NAMED_KEYS + 1)
+    large_sizes = sizes.where(f"n_rows > {max_rows} AND n_blocks > 1")
+    large = large_sizes.sort(F.desc("n_blocks")).take(MAX_NAMED_KEYS + 1)
     if not large:
         return whole_keys
 
     max_blocks = large[0].n_blocks
     top_bits = (highest - lowest).bit_length() if max_blocks > 2**LEVEL_BITS else BLOCK_BITS + 1
     levels = {f"_block{bits}": bits for bits in reversed(range(BLOCK_BITS, top_bits, LEVEL_BITS))}
-    large_keys = tuple(sorted(row[key] for row in large)) if key and len(large) <= MAX_NAMED_KEYS else ()
-    return replace(whole_keys, levels=levels, max_blocks=max_blocks, large_keys=large_keys)
+    every_key_cut = replace(whole_keys, levels=levels, max_blocks=max_blocks)
+    if not key:
+        return every_key_cut
+    if len(large) <= MAX_NAMED_KEYS:
+        return replace(every_key_cut, large_keys=tuple(sorted(row[key] for row in large)))
+    listed = stage(large_sizes.select(key))
+    return replace(every_key_cut, large_table=listed) if listed.count() <= MAX_BROADCAST_KEYS else every_key_cut
 
 
 def by_range(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> tuple[DataFrame, Ordering]:
