@@ -58,6 +58,27 @@ def with_flat_rates(saved: DataFrame) -> DataFrame:
     return stored.withColumns(columns(**{name: when(is_positive(name), name) for name in RATE_COLUMNS.values()}))
 
 
+def audited(saved: DataFrame) -> DataFrame:
+    """Make saved states flat, and add their ``violations`` and whether each ``is_sound`` to resume from."""
+    checked = with_violations(with_flat_rates(saved))
+    return checked.selectExpr("*", "size(violations) = 0 AND last_seq IS NOT NULL AS is_sound")
+
+
+def due_commands(gathered: DataFrame, order: Ordering, known: DataFrame) -> DataFrame:
+    """The commands that are still to run after the ``audited`` states in ``known``, each with its ``saved`` state."""
+    resumed = with_saved_state(gathered, order, known.selectExpr(*STATE_COLUMNS, "is_sound"))
+    return resumed.where("saved IS NULL OR saved.is_sound AND seq > saved.last_seq")
+
+
+def quarantine(known: DataFrame, commands: DataFrame, order: Ordering) -> dict[str, DataFrame]:
+    """The tables of the unsound states among the stored, ``audited`` ones in ``known``, and of their commands."""
+    unsound = known.where("NOT is_sound")
+    return {
+        "quarantined_states": unsound.selectExpr(*SAVED_COLUMNS, "violations"),
+        "quarantined_commands": order.only_keys(commands, unsound.select("session_id")).distinct(),
+    }
+
+
 def with_rate_list(states: DataFrame) -> DataFrame:
     """Add the ``rates`` list to flat states, which makes them fit for saving."""
     entries = ", ".join(f"struct({literal(code)} AS code, {RATE_COLUMNS.get(code, '1D')} AS rate)" for code in CODES)

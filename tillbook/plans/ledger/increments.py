@@ -32,20 +32,14 @@ def ledger_increment(spark: SparkSession, source: Source, out_dir: str | None =
     """
     output = OutputFolder(spark, out_dir)
     known = checkpoint(_known_states(OPENING_STATE.read(spark, source), output.merged("states", ["session_id"])))
-    unsound = known.where("NOT is_sound")
     commands = COMMANDS.read(spark, source)
     order = session_order(commands)
-    saved = known.selectExpr(*STATE_COLUMNS, "is_sound")
-    gathered = states.with_saved_state(gather_commands(commands, order), order, saved)
-    due = gathered.where("saved IS NULL OR saved.is_sound AND seq > saved.last_seq")
+    due = states.due_commands(gather_commands(commands, order), order, known)
     with output.new_run() as run:
         ledger = run.write("ledger", states.run_with_states(due, order))
         outcome = checkpoint(_merge_states(known, states.closing_states(ledger)))
-        run.write_all(
-            states=Changes(_states_to_store(known, outcome), ["session_id"]),
-            quarantined_states=unsound.selectExpr(*SAVED_COLUMNS, "violations"),
-            quarantined_commands=order.only_keys(commands, unsound.select("session_id")).distinct(),
-        )
+        to_store = Changes(_states_to_store(known, outcome), ["session_id"])
+        run.write_all(states=to_store, **states.quarantine(known, commands, order))
     return outcome.drop("annual_rate")
 
 
@@ -92,8 +86,7 @@ def _known_states(opening: DataFrame, stored: DataFrame | None) -> DataFrame:
     known = opening.selectExpr("*", "false AS is_stored")
     if stored is not None:
         known = stored.selectExpr("*", "true AS is_stored").unionByName(known.join(stored, "session_id", "left_anti"))
-    audited = states.with_violations(states.with_flat_rates(known))
-    return audited.selectExpr("*", "size(violations) = 0 AND last_seq IS NOT NULL AS is_sound")
+    return states.audited(known)
 
 
 def _merge_states(known: DataFrame, closing: DataFrame) -> DataFrame:
@@ -115,9 +108,12 @@ def _merge_states(known: DataFrame, closing: DataFrame) -> DataFrame:
 
 
 def _states_to_store(known: DataFrame, outcome: DataFrame) -> DataFrame:
-    """The states that have moved on, and the opening states that the store does not hold yet."""
+    """The states that have moved on, and the sound opening states that the store does not hold yet.
+
+    An unsound one stays out, as it would hide its repaired version from later runs.
+    """
     moved = states.with_rate_list(outcome.where("action IN ('inserted', 'updated')"))
-    first_seen = known.where("NOT is_stored").join(moved, "session_id", "left_anti")
+    first_seen = known.where("is_sound AND NOT is_stored").join(moved, "session_id", "left_anti")
     return moved.selectExpr(*SAVED_COLUMNS).union(first_seen.selectExpr(*SAVED_COLUMNS))
 
 
