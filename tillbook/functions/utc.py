@@ -17,6 +17,11 @@ def date_of_micros(micros: str) -> str:
     return f"date_from_unix_date(int({interval_number(micros, DAY)}))"
 
 
+def utc_day(instant: str) -> str:
+    """The number of the UTC day of a timestamp, counted from 1970."""
+    return interval_number(f"unix_micros({instant})", DAY)
+
+
 def utc_date(instant: str) -> str:
     """The UTC date of a timestamp."""
     return date_of_micros(f"unix_micros({instant})")

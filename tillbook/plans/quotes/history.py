@@ -1,16 +1,21 @@
 """The bank's rates as stored tables: the current card and the periods for which each rate stood."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.functions.sql import named
-from tillbook.functions.utc import DAY, SECOND, interval_number
+from tillbook.functions.sql import columns, look_up, named, when
+from tillbook.functions.utc import DAY, SECOND, interval_number, utc_day
 from tillbook.operators import bank_rates
 from tillbook.operators.spreading import expand
 from tillbook.operators.validation import check_quotes, failing
 from tillbook.plans.publishing import BAD_QUOTE_COLUMNS
 from tillbook.sources.outputs import OutputFolder
 from tillbook.sources.tables import RATE_CARD, RATE_QUOTES, Source
-from tillbook.sources.workspace import checkpoint
+from tillbook.sources.workspace import checkpoint, stage
+
+_POINT_KEY = ["code", "quoted_at"]
+_PERIOD_KEY = ["code", "valid_from"]
+_NO_END = 2**63 - 1
 
 
 def rate_card_upsert(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
@@ -47,16 +52,46 @@ def rate_card_upsert(spark: SparkSession, source: Source, out_dir: str | None =
 def rate_history(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Keep each currency's rates as validity periods that neither overlap nor leave gaps.
 
-    Publishes 'history'. A late quote can split a period at a quote that merely repeated its rate, so
-    the standing quote of every instant is kept in 'points', and later runs merge their quotes into it.
+    Upserts 'history' by currency and ``valid_from``. A late quote can split a period at a quote that
+    merely repeated its rate, so the standing quote of every instant is kept in 'points'. Both tables
+    are stored by day, and a later run rebuilds only the periods that its quotes fall into or border on.
     """
     output = OutputFolder(spark, out_dir)
-    quotes, stored = bank_rates.good_quotes(RATE_QUOTES.read(spark, source)), output.latest("points")
-    if stored is not None:
-        quotes = stored.unionByName(quotes.select(stored.columns))
+    points = arrived = stage(bank_rates.rate_points(bank_rates.good_quotes(RATE_QUOTES.read(spark, source))))
+    history, ends, outdated = output.merged("history", _PERIOD_KEY), {"PHP": "timestamp(NULL)"}, None
+    if history is not None and (spans := _spans_to_rebuild(arrived, history)):
+        days = range(min(span.since for span in spans) // DAY, max(span.until for span in spans) // DAY + 1)
+        stored = output.merged("points", _POINT_KEY, parts=days)
+        if stored is not None:
+            points = stage(bank_rates.rate_points(arrived.unionByName(stored.where(_within(spans, "quoted_at")))))
+        ends |= {code: f"timestamp_micros({until})" for code, _, until in spans if until != _NO_END}
+        outdated = history.where(_within(spans, "valid_from")).select(_PERIOD_KEY)
+    closed = columns(valid_to=f"coalesce(valid_to, {look_up('code', ends)})")
+    periods = bank_rates.rate_periods(points).withColumns(closed)
     with output.new_run() as run:
-        points = run.write("points", bank_rates.rate_points(quotes))
-        return run.write("history", bank_rates.rate_periods(points))
+        run.upsert("points", points.join(arrived, _POINT_KEY, "left_semi"), _POINT_KEY, utc_day("quoted_at"))
+        removed = None if outdated is None else outdated.join(periods, _PERIOD_KEY, "left_anti")
+        run.upsert("history", periods, _PERIOD_KEY, utc_day("valid_from"), removed)
+    return output.merged("history", _PERIOD_KEY)
+
+
+def _spans_to_rebuild(arrived: DataFrame, history: DataFrame) -> list[Row]:
+    """For each of the few currencies in ``arrived``: the microseconds ``since`` and ``until`` which periods may change.
+
+    That is from the period before its first new quote through the one after its last.
+    """
+    reach = arrived.groupBy("code").agg(*named(earliest="min(quoted_at)", latest="max(quoted_at)"))
+    bounds = named(
+        since=f"unix_micros(coalesce(max({when('valid_from < earliest', 'valid_from')}), min(earliest)))",
+        until=f"coalesce(unix_micros(min({when('valid_from > latest', 'valid_to')})), {_NO_END})",
+    )
+    around = history.join(F.broadcast(reach), "code").unionByName(reach, allowMissingColumns=True)
+    return around.groupBy("code").agg(*bounds).collect()
+
+
+def _within(spans: list[Row], instant: str) -> str:
+    micros = f"unix_micros({instant})"
+    return look_up("code", {code: f"{micros} >= {since} AND {micros} < {until}" for code, since, until in spans})
 
 
 def time_weighted_rates(spark: SparkSession, source: Source) -> DataFrame:

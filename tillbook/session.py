@@ -2,8 +2,6 @@
 
 from pyspark.sql import SparkSession
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 # The jobs give the same results without any of these.
 TUNING = {
     "spark.ui.enabled": "false",
@@ -12,9 +10,6 @@ TUNING = {
     # Checkpoints are compressed, and Spark lets go of them once no DataFrame needs them.
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A stream remembers every key that it has seen, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Jobs and micro-batches repeat the same stages, whose compiled code can then be used again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

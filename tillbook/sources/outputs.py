@@ -8,11 +8,14 @@ Every run writes its tables into a numbered folder of its own and marks it compl
 
 Readers see complete runs only. Nothing that an earlier run wrote is overwritten, moved or removed.
 An output folder has one writer at a time.
+
+An upserted table is stored in parts, such as days or hash buckets of its key. A run reads, writes and
+compacts only the parts that it touches.
 """
 
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,21 +28,31 @@ from tillbook.sources.files import matching, touch
 from tillbook.sources.workspace import new_folder
 
 COMPLETE = "_COMPLETE"
-WHOLE = "_WHOLE_{table}"
 
-# After this many runs of changes, an upserted table is written whole again to keep reads short.
+# After this many runs of changes, a part is written whole again, under this name, to keep reads short.
 MAX_CHANGE_SETS = 16
+WHOLE = "{table}.whole"
+
+# An output folder depends on this number for as long as it is in use.
+KEY_BUCKETS = 16
+_PART = "_part"
 
 # A lookup tells the Parquet reader at most this many ranges in which its keys lie.
 MAX_KEY_RANGES = 32
 
 
+def bucket_of(column: str) -> str:
+    """The part for a key that has no useful order."""
+    return f"pmod(xxhash64({column}), {KEY_BUCKETS})"
+
+
 @dataclass(frozen=True)
 class Changes:
-    """Rows that ``Run.write_all`` is to upsert by ``key``."""
+    """Rows that ``Run.write_all`` is to upsert, with the arguments of ``Run.upsert``."""
 
-    rows: DataFrame
+    changes: DataFrame
     key: Sequence[str]
+    part: str | None = None
 
 
 class OutputFolder:
@@ -55,6 +68,9 @@ class OutputFolder:
         for found in matching(spark, f"{self.path}/[0-9]*_*_*/*"):
             *_, run, entry = found.split("/")
             entries[run].add(entry)
+        for found in matching(spark, f"{self.path}/[0-9]*_*_*/*/{_PART}=*"):
+            *_, run, table, part = found.split("/")
+            entries[run].add(f"{table}/{part}")
         complete = (Run(self, name, entries[name]) for name in entries if COMPLETE in entries[name])
         self.runs = sorted(complete, key=lambda run: run.number)
 
@@ -67,38 +83,32 @@ class OutputFolder:
         run.mark(COMPLETE)
         self.runs.append(run)
 
-    def folders(self, table: str) -> list[str]:
-        """The folders that make up ``table``, oldest first, starting with its last whole copy if it has one."""
-        folders = []
-        for run in reversed(self.runs):
-            if table in run.entries:
-                folders.append(f"{run.folder}/{table}")
-            if WHOLE.format(table=table) in run.entries:
-                break
-        return folders[::-1]
+    def folders(self, table: str, parts: Container[int] | None = None) -> list[str]:
+        """The folders that make up ``table`` or some of its ``parts``, oldest first."""
+        return _folders(self.runs, table, parts)
 
     def latest(self, table: str) -> DataFrame | None:
         """A table that each run replaces; ``None`` before the first."""
         folders = self.folders(table)
         return self.spark.read.parquet(folders[-1]) if folders else None
 
-    def appended(self, table: str, only: DataFrame | None = None) -> DataFrame | None:
-        """A table that each run adds rows to; ``None`` before the first.
+    def appended(self, table: str, parts: Container[int] | None = None) -> DataFrame | None:
+        """A table that each run adds rows to, or some of its ``parts``; ``None`` if no run wrote any."""
+        return _read(self.spark, self.folders(table, parts))
+
+    def merged(
+        self, table: str, key: Sequence[str], only: DataFrame | None = None, parts: Container[int] | None = None
+    ) -> DataFrame | None:
+        """An upserted table: like ``appended``, but with each key's rows from the last run that wrote any.
 
         ``only`` holds the values of some integer key columns and narrows the table to them.
         """
-        folders = self.folders(table)
-        return _narrowed(self.spark.read.parquet(*folders), only) if folders else None
+        folders = self.folders(table, parts)
+        return _current(_narrowed(_read(self.spark, folders), only), key, folders) if folders else None
 
-    def merged(self, table: str, key: Sequence[str], only: DataFrame | None = None) -> DataFrame | None:
-        """An upserted table: like ``appended``, but with each key's rows from the last run that wrote any."""
-        rows = self.appended(table, only)
-        if rows is None:
-            return None
-        if len(self.folders(table)) > 1:
-            age = f"rank() OVER (PARTITION BY {', '.join(key)} ORDER BY _run DESC) AS _age"
-            rows = rows.selectExpr("*", age).where("_age = 1")
-        return rows.drop("_run", "_age")
+    def look_up(self, table: str, key: Sequence[str], only: DataFrame, part: str) -> DataFrame | None:
+        """``merged`` for the keys in ``only``, read from just the parts in which they lie."""
+        return self.merged(table, key, only, parts_of(only, part)) if self.folders(table) else None
 
 
 class Run:
@@ -123,7 +133,7 @@ class Run:
 
         def store(table: str) -> DataFrame | None:
             rows = tables[table]
-            return self.upsert(table, rows.rows, rows.key) if isinstance(rows, Changes) else self.write(table, rows)
+            return self.upsert(table, **vars(rows)) if isinstance(rows, Changes) else self.write(table, rows)
 
         with ThreadPoolExecutor(len(tables)) as pool:
             writes = [pool.submit(inheritable_thread_target(self.output.spark)(store), table) for table in tables]
@@ -134,16 +144,45 @@ class Run:
         lines.write.text(f"{self.folder}/{name}")
         self.entries.add(name)
 
-    def upsert(self, table: str, changes: DataFrame, key: Sequence[str]) -> None:
-        """Replace the stored rows of every key in ``changes``; ``OutputFolder.merged`` reads the result."""
-        if len(self.output.folders(table)) >= MAX_CHANGE_SETS:
-            # Keys are compared as structs, in which a null equals a null.
-            whole_key = f"struct({', '.join(key)}) AS _key"
-            stored = self.output.merged(table, key).selectExpr("*", whole_key)
-            untouched = stored.join(changes.selectExpr(whole_key), "_key", "left_anti").drop("_key")
-            changes = changes.unionByName(untouched).sort(*key)
-            self.mark(WHOLE.format(table=table))
-        self.write(table, changes.selectExpr("*", f"{self.number} AS _run"))
+    def upsert(
+        self,
+        table: str,
+        changes: DataFrame,
+        key: Sequence[str],
+        part: str | None = None,
+        removed: DataFrame | None = None,
+    ) -> None:
+        """Replace the stored rows of every key in ``changes``, and drop those of the other keys in ``removed``.
+
+        ``part`` is an integer expression that is the same for all rows of a key.
+        """
+        changes = changes.selectExpr("*", "true AS _stands")
+        if removed is not None:
+            changes = changes.unionByName(removed, allowMissingColumns=True)
+        self._write_parts(table, changes, key, part)
+        runs = [*self.output.runs, self]
+        due = {number for number in self.parts(table) if len(_folders(runs, table, {number})) > MAX_CHANGE_SETS}
+        if folders := _folders(runs, table, due):
+            whole = _current(_read(self.output.spark, folders), key, folders).selectExpr("*", "true AS _stands")
+            self._write_parts(WHOLE.format(table=table), whole, key, part)
+
+    def parts(self, table: str) -> set[int]:
+        """The parts of an upserted table that this run wrote."""
+        prefix = f"{table}/{_PART}="
+        return {int(entry.removeprefix(prefix)) for entry in self.entries.copy() if entry.startswith(prefix)}
+
+    def _write_parts(self, table: str, rows: DataFrame, key: Sequence[str], part: str | None) -> None:
+        path, found = f"{self.folder}/{table}", []
+        rows = rows.selectExpr("*", f"{self.number} AS _run")
+        if part:
+            dealt = rows.selectExpr("*", f"{part} AS {_PART}").hint("rebalance", _PART)
+            dealt.sortWithinPartitions(_PART, *key).write.partitionBy(_PART).parquet(path)
+            found = [folder.rpartition("/")[2] for folder in matching(self.output.spark, f"{path}/{_PART}=*")]
+        if not part or not (found or self.output.folders(table) or table.endswith(WHOLE.format(table=""))):
+            # A table without parts is all part 0, where an empty one also leaves its schema.
+            found = [f"{_PART}=0"]
+            (rows.limit(0) if part else rows).write.parquet(f"{path}/{found[0]}")
+        self.entries.update(f"{table}/{folder}" for folder in found)
 
     def mark(self, marker: str) -> None:
         """Leave an empty marker file."""
@@ -151,6 +190,36 @@ class Run:
         self.entries.add(marker)
 
 
+def parts_of(rows: DataFrame, part: str) -> set[int]:
+    """The parts in which ``rows`` lie; there are only as many as there are days or buckets."""
+    return {number for (number,) in rows.selectExpr(part).distinct().collect()}
+
+
+def _folders(runs: Sequence[Run], table: str, parts: Container[int] | None) -> list[str]:
+    """The folders of ``table``, oldest first; those of a part start with its last whole copy."""
+    folders, compacted, whole = [], set(), WHOLE.format(table=table)
+    for run in reversed(runs):
+        for name in (whole, table):
+            wanted = (number for number in run.parts(name) - compacted if parts is None or number in parts)
+            folders += [f"{run.folder}/{name}/{_PART}={number}" for number in wanted]
+            compacted |= run.parts(whole)
+    if folders or parts is not None:
+        return folders[::-1]
+    return [f"{run.folder}/{table}" for run in runs if table in run.entries]
+
+
+def _read(spark: SparkSession, folders: Sequence[str]) -> DataFrame | None:
+    return spark.read.parquet(*folders) if folders else None
+
+
+def _current(rows: DataFrame, key: Sequence[str], folders: Sequence[str]) -> DataFrame:
+    """Each key's rows from the last run that wrote it. Where every part has one folder, all rows are current."""
+    if len({folder.rpartition("/")[2] for folder in folders}) < len(folders):
+        age = f"rank() OVER (PARTITION BY {', '.join(key)} ORDER BY _run DESC) AS _age"
+        rows = rows.selectExpr("*", age).where("_age = 1")
+    return rows.where("_stands").drop("_run", "_age", "_stands")
+
+
 def _narrowed(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     """The rows that match ``keys``, read without the files and row groups that lie outside their ranges.
 

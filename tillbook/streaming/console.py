@@ -8,7 +8,7 @@ from tillbook.operators import console, states
 from tillbook.operators.console import AWAITING_FIELD, ENDED, Prompt
 from tillbook.operators.ledger import gather_commands
 from tillbook.operators.ordering import Ordering
-from tillbook.sources.outputs import Run
+from tillbook.sources.outputs import Run, bucket_of
 from tillbook.sources.tables import CONSOLE_LINES, Source
 from tillbook.sources.workspace import checkpoint
 from tillbook.streaming.runner import CATCH_UP, Pace, no_rows, run_stream
@@ -22,6 +22,8 @@ SCRIPT_SCHEMA = f"""
     account struct<{states.STATE_SCHEMA}>,
     n_applied bigint"""
 
+_BY_SCRIPT = bucket_of("script_id")
+
 
 def stream_console_scripts(
     spark: SparkSession, source: Source, out_dir: str | None = None, pace: Pace = CATCH_UP
@@ -42,7 +44,7 @@ def stream_console_scripts(
 
 
 def _advance(arrived: DataFrame, run: Run) -> None:
-    scripts = run.output.merged("scripts", ["script_id"], only=arrived.select("script_id").distinct())
+    scripts = run.output.look_up("scripts", ["script_id"], arrived.select("script_id").distinct(), _BY_SCRIPT)
     if scripts is None:
         scripts, lines = no_rows(arrived.sparkSession, SCRIPT_SCHEMA), arrived
     else:
@@ -63,7 +65,7 @@ def _advance(arrived: DataFrame, run: Run) -> None:
             "coalesce(n_applied, 0) + coalesce(n_newly_applied, 0) AS n_applied",
         )
     )
-    run.upsert("scripts", advanced, ["script_id"])
+    run.upsert("scripts", advanced, ["script_id"], _BY_SCRIPT)
 
 
 def _lines_to_read(arrived: DataFrame, scripts: DataFrame) -> DataFrame:

@@ -1,37 +1,25 @@
 """Dropping repeated deliveries from a stream."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillbook.functions.utc import utc_day
+from tillbook.sources.outputs import Run, parts_of
+from tillbook.sources.workspace import stage
 
-def first_deliveries(stream: DataFrame, key: Sequence[str], forget_after: str | None = None) -> DataFrame:
-    """Each row of ``stream`` the first time that its ``key`` is seen.
-
-    The keys stay in Spark's state store for good, or until ``received_at`` has moved on by
-    ``forget_after``. A copy that comes later than that lies behind the watermark and is dropped too.
-    """
-    stream = _thin_out(stream, list(key))
-    if forget_after is None:
-        return stream.dropDuplicates(list(key))
-    # The first watermark is the start of 1970, which would drop rows from a clock that was never set.
-    stamped = stream.selectExpr("*", "greatest(received_at, timestamp_seconds(1)) AS _arrival")
-    return stamped.withWatermark("_arrival", forget_after).dropDuplicates([*key, "_arrival"]).drop("_arrival")
+_DAY_RECEIVED = utc_day("received_at")
 
 
-def _thin_out(stream: DataFrame, key: list[str]) -> DataFrame:
-    """Drop the copies within each Arrow batch.
+def first_deliveries(batch: DataFrame, run: Run, key: Sequence[str]) -> DataFrame:
+    """The distinct rows of a micro-batch whose ``key`` no earlier batch had. Adds their keys to 'seen'.
 
-    Unlike in a batch job, Spark shuffles every row of a stream before it drops any, so a terminal
-    that is stuck resending one command would send all those copies to a single task.
+    Copies of a row share its ``received_at``, so the keys are stored by that day and a batch looks up
+    only its own days. No key is ever forgotten, so a row may come however late or early.
     """
-
-    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            places = pa.table(batch.select(key)).append_column("place", pa.array(np.arange(len(batch))))
-            first = places.group_by(key, use_threads=False).aggregate([("place", "min")])
-            yield batch.take(first["place_min"].combine_chunks())
-
-    return stream.mapInArrow(firsts, stream.schema)
+    fresh = batch.distinct()
+    if run.output.runs and (seen := run.output.appended("seen", parts_of(batch, _DAY_RECEIVED))) is not None:
+        fresh = fresh.join(seen, list(key), "left_anti")
+    fresh = stage(fresh)
+    run.upsert("seen", fresh.select(*key, "received_at"), key, _DAY_RECEIVED)
+    return fresh

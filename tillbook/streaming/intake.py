@@ -11,7 +11,7 @@ from tillbook.sources.tables import COMMANDS, Source
 from tillbook.streaming.deliveries import first_deliveries
 from tillbook.streaming.runner import CATCH_UP, Pace, run_stream
 
-# A batch holds each new command once, and a bare tick for every delivery, repeats included.
+# These count over each new command once, and a bare tick for every delivery, repeats included.
 _COUNTS = {
     "n_good": "count_if(is_command AND reason IS NULL)",
     "n_quarantined": "count(reason)",
@@ -24,20 +24,19 @@ def stream_command_intake(
 ) -> DataFrame:
     """Store each arriving command once, and count good, quarantined and repeated ones per day received.
 
-    Appends to 'commands', 'quarantine' and 'counts'. A copy may come any time later, so the keys
-    seen stay in Spark's state store without a watermark.
+    Appends to 'commands', 'quarantine' and 'counts'. A copy may come any time later.
     """
-    deliveries = COMMANDS.read_stream(spark, source, pace.files_per_batch)
-    commands = check_commands(first_deliveries(deliveries, COMMANDS.key)).selectExpr("*", "true AS is_command")
-    ticks = deliveries.selectExpr("received_at", "false AS is_command")
-    output = run_stream(commands.unionByName(ticks, allowMissingColumns=True), _route, out_dir, pace)
+    output = run_stream(COMMANDS.read_stream(spark, source, pace.files_per_batch), _route, out_dir, pace)
     totals = named(**{name: f"sum({name})" for name in _COUNTS})
     return output.appended("counts").groupBy("received_date").agg(*totals)
 
 
 def _route(batch: DataFrame, run: Run) -> None:
+    checked = check_commands(first_deliveries(batch, run, COMMANDS.key))
+    ticks = batch.selectExpr("received_at", "string(NULL) AS reason", "false AS is_command")
+    counted = checked.selectExpr("received_at", "reason", "true AS is_command").union(ticks)
     run.write_all(
-        commands=passing(batch.where("is_command")).selectExpr(*GOOD_COMMAND_COLUMNS),
-        quarantine=failing(batch).selectExpr(*BAD_COMMAND_COLUMNS),
-        counts=batch.groupBy(*named(received_date=utc_date("received_at"))).agg(*named(**_COUNTS)),
+        commands=passing(checked).selectExpr(*GOOD_COMMAND_COLUMNS),
+        quarantine=failing(checked).selectExpr(*BAD_COMMAND_COLUMNS),
+        counts=counted.groupBy(*named(received_date=utc_date("received_at"))).agg(*named(**_COUNTS)),
     )

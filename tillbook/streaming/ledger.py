@@ -2,7 +2,7 @@
 
 A keyed stateful operator would hand all of a session's new commands to one task. These jobs keep
 the session states in a table instead and run each micro-batch through the batch replay, which
-splits busy sessions. Spark's state store only remembers which commands have been seen.
+splits busy sessions. A batch reads and compacts only the hash buckets of the states that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +14,9 @@ from tillbook.operators.lateness import ON_TIME, blank_late_balances, refuse_lat
 from tillbook.operators.ledger import COMMAND_KEY, LEDGER_COLUMNS, gather_commands, session_order
 from tillbook.operators.validation import RAW_FIELDS, TYPED_FIELDS, check_commands, failing
 from tillbook.plans.publishing import REJECT_COLUMNS
-from tillbook.sources.outputs import Changes, Run
+from tillbook.sources.outputs import Changes, Run, bucket_of
 from tillbook.sources.tables import COMMANDS, Source
-from tillbook.sources.workspace import checkpoint
+from tillbook.sources.workspace import checkpoint, stage
 from tillbook.streaming.deliveries import first_deliveries
 from tillbook.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -25,15 +25,17 @@ STRETCH_BITS = 12
 
 _SESSION_KEY = ["session_id"]
 _STRETCH_KEY = ["session_id", "stretch"]
+_BY_SESSION = bucket_of("session_id")
 
 
 def stream_ledger(spark: SparkSession, source: Source, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
-    """Run the ledger as commands arrive in order of ``received_at``, refusing those that come behind a later one.
+    """Run the ledger as commands arrive, refusing those that come behind a later one.
 
+    Batches must come in order of ``received_at`` and, where that ties, of ``seq``.
     Appends to 'ledger' and 'rejects', and upserts each session's name, balance and rates into 'states'.
     The stored ledger keeps the typed text and the state after each command as an audit trail.
     """
-    commands = first_deliveries(COMMANDS.read_stream(spark, source, pace.files_per_batch), COMMANDS.key)
+    commands = COMMANDS.read_stream(spark, source, pace.files_per_batch)
     return run_stream(commands, _extend_ledger, out_dir, pace).appended("ledger").selectExpr(*LEDGER_COLUMNS)
 
 
@@ -42,41 +44,49 @@ def stream_balances(
 ) -> DataFrame:
     """Keep every session's balance current as commands arrive in any order, each taking its place by ``seq``.
 
-    Appends to 'commands' and upserts 'stretches' and 'balances'. A session is replayed from the stretch
+    Upserts 'commands', 'stretches' and 'balances'. A session is replayed from the stretch
     of its lowest new command, so a long session is not run from its start again.
     """
-    commands = first_deliveries(COMMANDS.read_stream(spark, source, pace.files_per_batch), COMMANDS.key)
+    commands = COMMANDS.read_stream(spark, source, pace.files_per_batch)
     stretch = f"shiftright(seq, {STRETCH_BITS}) AS stretch"
-    checked = check_commands(commands).selectExpr(*COMMAND_KEY, "op", "reason", *TYPED_FIELDS, stretch)
+    checked = check_commands(commands).selectExpr(*COMMAND_KEY, "op", "reason", *TYPED_FIELDS, stretch, "received_at")
     return run_stream(checked, _correct_balances, out_dir, pace).merged("balances", _SESSION_KEY)
 
 
-def _extend_ledger(commands: DataFrame, run: Run) -> None:
+def _extend_ledger(batch: DataFrame, run: Run) -> None:
+    commands = first_deliveries(batch, run, COMMAND_KEY)
     order = session_order(commands)
-    saved = run.output.merged("states", _SESSION_KEY, only=commands.select(_SESSION_KEY).distinct())
+    saved = run.output.look_up("states", _SESSION_KEY, commands.select(_SESSION_KEY).distinct(), _BY_SESSION)
     gathered = states.with_saved_state(gather_commands(commands, order, "received_at", *RAW_FIELDS), order, saved)
     outcomes = states.run_with_states(refuse_late(gathered, order), order, *RAW_FIELDS)
     ledger = run.write("ledger", blank_late_balances(outcomes))
     run.write_all(
         rejects=failing(ledger).selectExpr(*REJECT_COLUMNS),
-        states=Changes(states.closing_states(ledger.where(ON_TIME)), _SESSION_KEY),
+        states=Changes(states.closing_states(ledger.where(ON_TIME)), _SESSION_KEY, _BY_SESSION),
     )
 
 
-def _correct_balances(arrived: DataFrame, run: Run) -> None:
+def _correct_balances(batch: DataFrame, run: Run) -> None:
+    arrived = first_deliveries(batch, run, COMMAND_KEY).drop("received_at")
     touched = arrived.groupBy("session_id").agg(*named(first_stretch="min(stretch)"))
-    known = run.output.merged("stretches", _STRETCH_KEY, only=touched.select(_SESSION_KEY))
+    known = run.output.look_up("stretches", _STRETCH_KEY, touched.select(_SESSION_KEY), _BY_SESSION)
     if known is None:
         replayed = current = _replay_stretches(arrived, None)
     else:
         known = checkpoint(known.join(touched, "session_id"))
         standing = known.where("stretch < first_stretch").drop("first_stretch")
-        again = run.output.appended("commands", only=known.where("stretch >= first_stretch").select(_STRETCH_KEY))
-        replayed = _replay_stretches(checkpoint(arrived.unionByName(again)), _last_states(standing))
+        outdated = known.where("stretch >= first_stretch").select(_STRETCH_KEY)
+        again = run.output.look_up("commands", COMMAND_KEY, outdated, _BY_SESSION)
+        due = arrived if again is None else stage(arrived.unionByName(again))
+        replayed = _replay_stretches(due, _last_states(standing))
         current = replayed.unionByName(standing)
     accounts = states.with_holder_label(_last_states(current))
     balances = accounts.select("session_id", "holder_name", "balance_php", "last_seq", "n_refused")
-    run.write_all(commands=arrived, stretches=Changes(replayed, _STRETCH_KEY), balances=Changes(balances, _SESSION_KEY))
+    run.write_all(
+        commands=Changes(arrived, COMMAND_KEY, _BY_SESSION),
+        stretches=Changes(replayed, _STRETCH_KEY, _BY_SESSION),
+        balances=Changes(balances, _SESSION_KEY, _BY_SESSION),
+    )
 
 
 def _replay_stretches(commands: DataFrame, saved: DataFrame | None) -> DataFrame:

@@ -1,28 +1,30 @@
 """Live views of terminal activity, by the time at which commands were entered.
 
-Terminal clocks run ahead or step back, so a watermark on them would drop good commands. The
-watermark is on ``received_at``, in whose order commands arrive, and serves only to forget old keys.
+Terminal clocks run ahead or step back, so any watermark would drop good commands. The totals are kept
+in tables instead, and each micro-batch adds to those that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.sql import named
-from tillbook.functions.utc import HOUR, MINUTE, interval_number
+from tillbook.functions.utc import HOUR, MINUTE, interval_number, utc_day
 from tillbook.operators.validation import check_commands
-from tillbook.sources.outputs import Changes, Run
+from tillbook.sources.outputs import Changes, Run, bucket_of, parts_of
 from tillbook.sources.tables import COMMANDS, Source
+from tillbook.sources.workspace import stage
 from tillbook.streaming.deliveries import first_deliveries
 from tillbook.streaming.runner import CATCH_UP, Pace, run_stream
 
-# How far a file may fall behind the order of arrival without its commands being taken for old copies.
-ARRIVAL_DISORDER = "30 days"
-
 MAX_DELAY = HOUR
 IDLE_GAP = 30 * MINUTE
 
 _COUNTS = {"n_commands": "count(*)", "n_failed": "count(reason)"}
+_TOTALS = {name: f"sum({name})" for name in _COUNTS}
+_SPAN = {"started_at": "min(started_at)", "ended_at": "max(ended_at)"}
 _SLOT_KEY = ["session_id", "slot"]
+_BY_SESSION = bucket_of("session_id")
+_BY_DAY = utc_day("window_start")
 
 
 def stream_rejection_windows(
@@ -32,14 +34,9 @@ def stream_rejection_windows(
 
     Commands that took over an hour to arrive are left out. Upserts 'windows'.
     """
-    windows = (
-        _dated_commands(COMMANDS.read_stream(spark, source, pace.files_per_batch))
-        .where(f"unix_micros(received_at) - unix_micros(entered_at) <= {MAX_DELAY}")
-        .groupBy(F.window("entered_at", "1 hour", "15 minutes"))
-        .agg(*named(**_COUNTS))
-        .selectExpr("window.start AS window_start", *_COUNTS, "n_failed / n_commands AS failed_share")
-    )
-    return run_stream(windows, _update_windows, out_dir, pace, mode="update").merged("windows", ["window_start"])
+    commands = _dated_commands(COMMANDS.read_stream(spark, source, pace.files_per_batch))
+    prompt = commands.where(f"unix_micros(received_at) - unix_micros(entered_at) <= {MAX_DELAY}")
+    return run_stream(prompt, _update_windows, out_dir, pace).merged("windows", ["window_start"])
 
 
 def stream_visits(spark: SparkSession, source: Source, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
@@ -48,37 +45,45 @@ def stream_visits(spark: SparkSession, source: Source, out_dir: str | None = Non
     The stream aggregates commands into half-hour 'slots', none of which can hold a gap. 'visits' is
     then rebuilt for the sessions that changed, from at most 48 slots a day however busy they are.
     """
-    slots = (
-        _dated_commands(COMMANDS.read_stream(spark, source, pace.files_per_batch))
-        .groupBy("session_id", *named(slot=interval_number("unix_micros(entered_at)", IDLE_GAP)))
-        .agg(*named(started_at="min(entered_at)", ended_at="max(entered_at)", **_COUNTS))
-    )
-    return run_stream(slots, _update_visits, out_dir, pace, mode="update").merged("visits", ["session_id"])
+    commands = _dated_commands(COMMANDS.read_stream(spark, source, pace.files_per_batch))
+    return run_stream(commands, _update_visits, out_dir, pace).merged("visits", ["session_id"])
 
 
 def _dated_commands(deliveries: DataFrame) -> DataFrame:
     checked = check_commands(deliveries.where("entered_at IS NOT NULL"))
-    outcomes = checked.selectExpr(*COMMANDS.key, "reason", "entered_at", "received_at")
-    return first_deliveries(outcomes, COMMANDS.key, forget_after=ARRIVAL_DISORDER)
-
-
-def _update_windows(changed: DataFrame, run: Run) -> None:
-    run.upsert("windows", changed, ["window_start"])
-
-
-def _update_visits(changed: DataFrame, run: Run) -> None:
-    stored = run.output.merged("slots", _SLOT_KEY, only=changed.select("session_id").distinct())
-    slots = changed if stored is None else changed.unionByName(stored.join(changed, _SLOT_KEY, "left_anti"))
-    run.write_all(slots=Changes(changed, _SLOT_KEY), visits=Changes(_join_slots(slots), ["session_id"]))
+    return checked.selectExpr(*COMMANDS.key, "reason", "entered_at", "received_at")
+
+
+def _update_windows(batch: DataFrame, run: Run) -> None:
+    sliding = first_deliveries(batch, run, COMMANDS.key).groupBy(F.window("entered_at", "1 hour", "15 minutes"))
+    windows = added = sliding.agg(*named(**_COUNTS)).selectExpr("window.start AS window_start", *_COUNTS)
+    stored = run.output.merged("windows", ["window_start"], parts=parts_of(added, _BY_DAY))
+    if stored is not None:
+        both = stage(added.unionByName(stored.join(added, "window_start", "left_semi").select(added.columns)))
+        windows = both.groupBy("window_start").agg(*named(**_TOTALS))
+    run.upsert("windows", windows.selectExpr("*", "n_failed / n_commands AS failed_share"), ["window_start"], _BY_DAY)
+
+
+def _update_visits(batch: DataFrame, run: Run) -> None:
+    fresh = first_deliveries(batch, run, COMMANDS.key)
+    by_slot = fresh.groupBy("session_id", *named(slot=interval_number("unix_micros(entered_at)", IDLE_GAP)))
+    slots = by_slot.agg(*named(started_at="min(entered_at)", ended_at="max(entered_at)", **_COUNTS, changed="true"))
+    stored = run.output.look_up("slots", _SLOT_KEY, fresh.select("session_id").distinct(), _BY_SESSION)
+    if stored is not None:
+        both = stage(slots.unionByName(stored, allowMissingColumns=True))
+        slots = both.groupBy(_SLOT_KEY).agg(*named(**_SPAN, **_TOTALS, changed="any(changed)"))
+    run.write_all(
+        slots=Changes(slots.where("changed").drop("changed"), _SLOT_KEY, _BY_SESSION),
+        visits=Changes(_join_slots(slots), ["session_id"], _BY_SESSION),
+    )
 
 
 def _join_slots(slots: DataFrame) -> DataFrame:
     by_time = "OVER (PARTITION BY session_id ORDER BY slot)"
-    totals = named(started_at="min(started_at)", ended_at="max(ended_at)", **{name: f"sum({name})" for name in _COUNTS})
     return (
         slots.selectExpr("*", f"unix_micros(started_at) - unix_micros(lag(ended_at) {by_time}) AS idle")
         .selectExpr("*", f"count_if(idle > {IDLE_GAP}) {by_time} AS visit")
         .groupBy("session_id", "visit")
-        .agg(*totals)
+        .agg(*named(**_SPAN, **_TOTALS))
         .drop("visit")
     )

@@ -25,24 +25,25 @@ def stream_conversion_pricing(
 
     Either feed may run ahead. A price is final, and appended to 'priced' or 'quarantine', once the
     quote feed has passed the request or, with ``quotes_ended``, is over. Until then the request stays
-    in 'waiting', with the price that holds if no further quote comes; the result includes these.
+    in 'waiting' and is not in the result, so no price is ever revised. A run without ``out_dir``
+    cannot be resumed, so its quotes end with it.
     'known_quotes' keeps the quotes that a request may still need, and 'frontier' how far each feed is.
     """
-    deliveries = CONVERSIONS.read_stream(spark, source, pace.files_per_batch)
-    requests = check_conversions(first_deliveries(deliveries, CONVERSIONS.key))
+    requests = check_conversions(CONVERSIONS.read_stream(spark, source, pace.files_per_batch))
     quotes = check_quotes(RATE_QUOTES.read_stream(spark, source, pace.files_per_batch))
     quotes = quotes.selectExpr("code", "received_at", "reason", f"{QUOTE} AS quote")
     output = run_stream(requests.unionByName(quotes, allowMissingColumns=True), _price_batch, out_dir, pace)
-    if quotes_ended:
+    if quotes_ended or not out_dir:
         with output.new_run("end") as run:
             run.write_all(**_outcomes(output.latest("waiting"), is_final="true"))
     final = output.appended("priced").unionByName(output.appended("quarantine"), allowMissingColumns=True)
-    return final.selectExpr(*_RESULT).union(output.latest("waiting").selectExpr(*_RESULT))
+    return final.selectExpr(*_RESULT)
 
 
 def _price_batch(batch: DataFrame, run: Run) -> None:
     requests_reached, quotes_reached = _advance_frontier(batch, run)
-    requests = batch.where("conversion_id IS NOT NULL").selectExpr(*BAD_REQUEST_COLUMNS)
+    deliveries = batch.where("conversion_id IS NOT NULL").selectExpr(*BAD_REQUEST_COLUMNS)
+    requests = first_deliveries(deliveries, run, CONVERSIONS.key)
     quotes = passing(batch.where("conversion_id IS NULL")).select("code", "received_at", "quote")
     known = _with_stored(quotes, "known_quotes", run)
     priced = checkpoint(_price_as_received(_with_stored(requests, "waiting", run), known))

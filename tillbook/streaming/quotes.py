@@ -26,8 +26,7 @@ def stream_rate_card(
     """
     checked = check_quotes(RATE_QUOTES.read_stream(spark, source, pace.files_per_batch))
     current = greatest_quotes(passing(checked), "desk")
-    refused = first_deliveries(failing(checked), RATE_QUOTES.key)
-    changes = current.unionByName(refused, allowMissingColumns=True)
+    changes = current.unionByName(failing(checked), allowMissingColumns=True)
     return run_stream(changes, _update_card, out_dir, pace, mode="update").merged("rates", _DESK_KEY)
 
 
@@ -46,7 +45,7 @@ def stream_rate_jumps(
 def _update_card(changes: DataFrame, run: Run) -> None:
     run.write_all(
         rates=Changes(passing(changes).select(*_DESK_KEY, "rate", "quote_id", "quoted_at"), _DESK_KEY),
-        quarantine=failing(changes).selectExpr(*BAD_QUOTE_COLUMNS),
+        quarantine=first_deliveries(failing(changes).selectExpr(*BAD_QUOTE_COLUMNS), run, RATE_QUOTES.key),
     )
 
 
