@@ -35,15 +35,19 @@ def run_stream(
     """Call ``publish`` with each micro-batch and the run that takes its tables; returns their folder.
 
     Spark repeats the last batch after a stop. A batch whose run is complete is then skipped, and one
-    whose run is not starts again from the tables as they were before it.
+    whose run is not starts again from the tables as they were before it. Batch numbers mean
+    nothing without Spark's progress folder, so the stream fails if that has been lost or replaced.
     """
     spark = stream.sparkSession
     output = OutputFolder(spark, out_dir)
 
     def publish_once(batch: DataFrame, batch_id: int) -> None:
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")[:8]
+        if any(run.label.startswith("batch-") and not run.label.endswith(stream_id) for run in output.runs):
+            raise RuntimeError(f"{output.path} holds batches that its _progress folder does not know. Restore both.")
         # Even a batch that is skipped must be computed, or Spark's own state would miss it.
         rows = _detached(batch, spark)
-        label = f"batch-{batch_id}"
+        label = f"batch-{batch_id}-{stream_id}"
         if any(run.label == label for run in output.runs) or (output.runs and rows.isEmpty()):
             return
         with output.new_run(label) as run:
