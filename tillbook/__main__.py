@@ -9,6 +9,8 @@ from tillbook.session import build_session
 from tillbook.sources.outputs import OutputFolder
 from tillbook.streaming.runner import Pace
 
+JOB_OPTIONS = ("quotes_ended", "digits", "placeholder", "width")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name and show the first rows of its result."""
@@ -23,6 +25,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     job = jobs()[arguments.job]
     offered = {"out_dir": arguments.out, "pace": Pace(arguments.files_per_batch, arguments.interval)}
+    offered |= {name: value for name in JOB_OPTIONS if (value := getattr(arguments, name)) is not None}
     options = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
     spark = build_session(arguments.master, dict(arguments.conf))
     result = job(spark, arguments.data, **options)
@@ -42,6 +45,10 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print")
     parser.add_argument("--files-per-batch", type=int, metavar="N", help="streams: most files in a micro-batch")
     parser.add_argument("--interval", help="streams: keep running, with a batch this often, such as '30 seconds'")
+    parser.add_argument("--quotes-ended", action="store_true", help="live pricing: settle the requests that still wait")
+    parser.add_argument("--digits", type=int, metavar="N", help="text exports: decimals of a figure")
+    parser.add_argument("--placeholder", metavar="TEXT", help="text exports: what stands for a missing figure")
+    parser.add_argument("--width", type=int, metavar="N", help="text exports: width of a column of figures")
     return parser
 
 

@@ -36,9 +36,9 @@ def money(value: str, digits: int = 2, missing: str = "NA") -> str:
     return f"IF({is_finite(value)}, {text}, {literal(missing)})"
 
 
-def percent(proportion: str) -> str:
+def percent(proportion: str, missing: str = "NA") -> str:
     """A proportion as whole percent, such as '5%'."""
-    return f"concat({money(f'({proportion} * 100)', digits=0)}, '%')"
+    return f"concat({money(f'({proportion} * 100)', 0, missing)}, '%')"
 
 
 def printed_cents(value: str) -> str:

@@ -4,46 +4,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.commands import holder_label
 from tillbook.functions.money import money, percent
-from tillbook.functions.sql import columns
+from tillbook.functions.sql import columns, literal
 from tillbook.functions.text import align_centre, align_left, align_right, clean_name
 from tillbook.sources.outputs import OutputFolder
 from tillbook.sources.tables import ACCOUNTS, Source
 
-# The fields of an exported line, each with its alignment and width.
+# The fields of an exported line, each with its alignment and width. The figures' width is an option.
 LINE_LAYOUT = (
     ("key_text", align_right, 20),
     ("name_text", align_left, 32),
-    ("balance_text", align_right, 10),
-    ("rate_text", align_centre, 10),
-    ("term_text", align_right, 10),
+    ("balance_text", align_right, None),
+    ("rate_text", align_centre, None),
+    ("term_text", align_right, None),
 )
 
 
-def money_columns(spark: SparkSession, source: Source) -> DataFrame:
-    """Show every account's balance with two decimals and its annual rate in whole percent.
+def money_columns(spark: SparkSession, source: Source, digits: int = 2, placeholder: str = "NA") -> DataFrame:
+    """Show every account's balance with ``digits`` decimals and its annual rate in whole percent.
 
-    Invalid accounts are included; a value that is missing or not finite shows as 'NA'.
+    Invalid accounts are included; a value that is missing or not finite shows as ``placeholder``.
     """
-    return _with_texts(ACCOUNTS.read(spark, source)).select("account_key", "balance_text", "rate_text")
-
-
-def fixed_width_export(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    accounts = _with_texts(ACCOUNTS.read(spark, source), digits, placeholder)
+    return accounts.select("account_key", "balance_text", "rate_text")
+
+
+def fixed_width_export(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    digits: int = 2,
+    placeholder: str = "NA",
+    width: int = 10,
+) -> DataFrame:
     """Export all accounts as aligned lines, which grow rather than cut a value. Publishes the text as 'accounts'."""
-    fields = ", ".join(align(name, width) for name, align, width in LINE_LAYOUT)
-    accounts = _with_texts(ACCOUNTS.read(spark, source))
+    fields = ", ".join(align(name, fixed or width) for name, align, fixed in LINE_LAYOUT)
+    accounts = _with_texts(ACCOUNTS.read(spark, source), digits, placeholder)
     lines = accounts.selectExpr("account_key", f"concat_ws(' ', {fields}) AS line_text")
     with OutputFolder(spark, out_dir).new_run() as run:
         run.write_text("accounts", lines.select("line_text"))
     return lines
 
 
-def _with_texts(accounts: DataFrame) -> DataFrame:
+def _with_texts(accounts: DataFrame, digits: int, placeholder: str) -> DataFrame:
     return accounts.withColumns(
         columns(
             key_text="string(account_key)",
             name_text=rf"translate({holder_label(clean_name('holder_name'))}, '\r\n', '  ')",
-            balance_text=money("balance_php"),
-            rate_text=percent("annual_rate"),
-            term_text="coalesce(string(term_days), 'NA')",
+            balance_text=money("balance_php", digits, placeholder),
+            rate_text=percent("annual_rate", placeholder),
+            term_text=f"coalesce(string(term_days), {literal(placeholder)})",
         )
     )
