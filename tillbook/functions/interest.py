@@ -22,5 +22,5 @@ def growth_factor(annual_rate: str, days: str) -> str:
 
 
 def compound(balance: str, annual_rate: str, days: str) -> str:
-    """``balance`` after ``days`` of daily compounding; 0 stays 0 even where the factor overflows."""
-    return f"IF({balance} = 0, {balance}, {balance} * {growth_factor(annual_rate, days)})"
+    """``balance`` after ``days`` of daily compounding; where the factor overflows, 0 becomes NaN."""
+    return f"({balance} * {growth_factor(annual_rate, days)})"

@@ -25,6 +25,14 @@ ERROR_MESSAGES = {
     "BAD_BALANCE": "Starting balance must be a non-negative number.",
 }
 
+# The further messages for refused accounts, quotes and requests, and that for a bad balance in one day's interest.
+FEED_MESSAGES = {
+    "MISSING_CURRENCY": "Currency code is missing.",
+    "PHP_FIXED": "PHP rate is fixed to 1.00.",
+    "BAD_ANNUAL_RATE": "Annual rate must be a proportion in (0,1), e.g., 0.05 for 5%.",
+}
+DAILY_INTEREST_MESSAGES = FEED_MESSAGES | {"BAD_BALANCE": "Balance must be a non-negative number."}
+
 # The fixed texts of the dialogue, exactly as printed. Prompts end without a line break.
 MAIN_MENU = """
 Main Menu
@@ -71,8 +79,14 @@ def interest_line(day: str, interest_text: str, balance_text: str) -> str:
 def error_message() -> str:
     """The line that a rejected command shows; it needs the raw currency fields."""
     refused = f"IF({selected_code('currency_raw')} IS NULL, currency_raw, currency2_raw)"
-    currencies = {"INVALID_CURRENCY": [normalise_code(clean_selection(refused))], "RATE_UNSET": [unset_code("reason")]}
-    messages = {reason: _fill(f"Error: {text}", *currencies.get(reason, [])) for reason, text in ERROR_MESSAGES.items()}
+    return refusal_message(clean_selection(refused), {})
+
+
+def refusal_message(refused_code: str, more: dict[str, str]) -> str:
+    """The message for ``reason``, from ``ERROR_MESSAGES`` and ``more``; an unknown currency is ``refused_code``."""
+    currencies = {"INVALID_CURRENCY": [normalise_code(refused_code)], "RATE_UNSET": [unset_code("reason")]}
+    texts = ERROR_MESSAGES | more
+    messages = {reason: _fill(f"Error: {text}", *currencies.get(reason, [])) for reason, text in texts.items()}
     return look_up(reason_kind("reason"), messages, literal(INVALID_CHOICE))
 
 

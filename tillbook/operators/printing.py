@@ -9,6 +9,7 @@ from tillbook.functions.interest import STANDARD_RATE
 from tillbook.functions.money import money
 from tillbook.functions.sql import columns, literal, named, when
 from tillbook.functions.text import escape_line_breaks
+from tillbook.operators.lateness import ON_TIME
 from tillbook.operators.ledger import COMMAND_KEY
 from tillbook.operators.schedules import with_day_figures
 from tillbook.operators.spreading import expand
@@ -25,6 +26,22 @@ def statements(ledger: DataFrame, in_order: bool = False) -> DataFrame:
     return _print(passages, COMMAND_KEY, in_order)
 
 
+def replies(ledger: DataFrame) -> DataFrame:
+    """The lines that answer each command, with its ``reason``; a late command has one without text.
+
+    ``ledger`` has the raw currency fields and the ``state``, whose annual rate the interest tables use.
+    """
+    answer = f"IF(reason IS NULL, {screens.confirmation('figure_text')}, {when(ON_TIME, screens.error_message())})"
+    passages = _with_figure_text(ledger).select(
+        *COMMAND_KEY,
+        "reason",
+        "balance_before",
+        *named(lines=f"array({answer})", n_days=when("reason IS NULL", "n_days"), annual_rate="state.annual_rate"),
+    )
+    printed = _print(passages, [*COMMAND_KEY, "reason"], in_order=False, annual_rate="annual_rate")
+    return printed.select(*COMMAND_KEY, "line_no", "reason", "line_text")
+
+
 def transcripts(ledger: DataFrame, endings: DataFrame) -> DataFrame:
     """Every line that scripts print, sorted by ``script_id``, ``step`` and ``line_no``.
 
@@ -51,7 +68,7 @@ def labelled_text(rows: DataFrame, labels: Sequence[str], text: str) -> DataFram
     return rows.selectExpr(rf"concat_ws('\t', {', '.join(labels)}, {escape_line_breaks(text)}) AS value")
 
 
-def _print(passages: DataFrame, key: Sequence[str], in_order: bool) -> DataFrame:
+def _print(passages: DataFrame, key: Sequence[str], in_order: bool, annual_rate: str = STANDARD_RATE) -> DataFrame:
     """Each passage's ``lines``, then its interest table if it has ``n_days``, as ``line_no`` and ``line_text``."""
     n_lines = "size(lines) + coalesce(n_days + 1L, 0)"
     numbered = expand(passages, "line_no", "1", n_lines, sort_by=key if in_order else ())
@@ -62,7 +79,7 @@ def _print(passages: DataFrame, key: Sequence[str], in_order: bool) -> DataFrame
     day = when("line_no > size(lines) + 1", "line_no - size(lines) - 1")
     rows = numbered.withColumns(columns(fixed_text=fixed_text, day=day))
     day_text = screens.interest_line("day", money("interest"), money("balance"))
-    return with_day_figures(rows, "balance_before", STANDARD_RATE).selectExpr(
+    return with_day_figures(rows, "balance_before", annual_rate).selectExpr(
         *key, "line_no", f"coalesce(fixed_text, {day_text}) AS line_text"
     )
 

@@ -93,6 +93,12 @@ def check_accounts(accounts: DataFrame) -> DataFrame:
     return named.withColumns(columns(reason=reason, name_reason=checks.name_failure("holder_name")))
 
 
+def check_interest_terms(accounts: DataFrame) -> DataFrame:
+    """Check the balance and the annual rate, which is all that one day's interest needs."""
+    reason = f"coalesce({checks.balance_failure('balance_php')}, {checks.annual_rate_failure('annual_rate')})"
+    return accounts.selectExpr("*", f"{reason} AS reason")
+
+
 def _with_reason(rows: DataFrame, reason: str) -> DataFrame:
     """Add ``reason`` through a one-row generator, which filters are not pushed past.
 

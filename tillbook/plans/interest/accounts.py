@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.functions import checks
 from tillbook.functions.interest import compound, one_day_interest
 from tillbook.functions.money import printed_cents
 from tillbook.functions.sql import columns, literal, named, when
 from tillbook.operators.schedules import compound_daily
-from tillbook.operators.validation import check_accounts, failing, passing
+from tillbook.operators.validation import check_accounts, check_interest_terms, failing, passing
 from tillbook.plans.publishing import BAD_ACCOUNT_COLUMNS, publish_checked
 from tillbook.sources.outputs import OutputFolder
 from tillbook.sources.tables import ACCOUNTS, Source
@@ -19,11 +18,8 @@ CENTS_LIMIT = 1e13
 def daily_interest(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Compute one day's interest for every account, whatever its term. Publishes 'interest' and 'quarantine'."""
     accounts = ACCOUNTS.read(spark, source)
-    checked = accounts.selectExpr(
-        "*",
-        f"coalesce({checks.balance_failure('balance_php')}, {checks.annual_rate_failure('annual_rate')}) AS reason",
-        f"{one_day_interest('balance_php', 'annual_rate')} AS interest",
-    )
+    interest = columns(interest=one_day_interest("balance_php", "annual_rate"))
+    checked = check_interest_terms(accounts).withColumns(interest)
     stored = publish_checked(checked, out_dir, "interest", ["account_key", "interest"], [*accounts.columns, "reason"])
     return stored.selectExpr("account_key", "interest", "reason")
 

@@ -27,6 +27,8 @@ END"""
 RATE_PRECISION = 1e-9
 CANDIDATES_PER_PASS = 256
 
+_MATURITY = compound("balance_php", "annual_rate", "term_days")
+
 
 def portfolio_interest_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """Project the whole book day by day: its interest cost, the balances outstanding and the amounts falling due.
@@ -105,7 +107,7 @@ def portfolio_effective_rate(spark: SparkSession, source: Source) -> DataFrame:
     """
     terms = checkpoint(
         _valid_accounts(spark, source)
-        .selectExpr("*", f"{compound('balance_php', 'annual_rate', 'term_days')} AS maturity_php")
+        .selectExpr("*", f"IF(balance_php = 0, 0, {_MATURITY}) AS maturity_php")
         .where(is_finite("maturity_php"))
         .groupBy("term_days")
         .agg(
