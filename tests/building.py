@@ -7,6 +7,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tillbook.domain import CODES
+
 _ID, _TEXT, _NUMBER, _TIME = pa.int64(), pa.string(), pa.float64(), pa.timestamp("us", "UTC")
 _RATES = pa.list_(pa.struct({"code": _TEXT, "rate": _NUMBER}))
 _TYPED = dict.fromkeys(["op", "currency_raw", "currency2_raw", "amount_raw", "name_raw", "days_raw"], _TEXT)
@@ -52,6 +54,13 @@ def session(session_id: int, *typed: tuple, stride: int = 1) -> list[dict]:
     ]
 
 
+def saved_state(session_id: int, balance: float, last_seq: int = 0, annual_rate: float = 0.05, **rates: float) -> dict:
+    """An opening state without a holder, with foreign ``rates`` by code."""
+    listed = [{"code": code, "rate": ({"PHP": 1.0} | rates).get(code)} for code in CODES]
+    account = {"balance_php": balance, "rates": listed, "annual_rate": annual_rate}
+    return {"session_id": session_id, "last_seq": last_seq} | account
+
+
 def script(script_id: int, *lines: str | None) -> list[dict]:
     """The console lines of one script."""
     return [{"script_id": script_id, "line_no": number, "line_text": line} for number, line in enumerate(lines, 1)]

@@ -16,7 +16,7 @@ from tillbook.sources.tables import TABLES
 # Test runs are short, so the JVM's quick compiler alone beats its optimising one.
 JVM_OPTIONS = (
     "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
-    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g"
+    "-XX:+UseParallelGC"
 )
 
 
@@ -56,6 +56,8 @@ def splitting(spark) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A data set of ordinary shape, with about 24,000 commands."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder that holds sf0.01.")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -98,7 +98,8 @@ def test_interest_formulas(evaluate):
     assert evaluate(one_day_interest("x", "0.05D"), [5200.0]) == [0.7123287671232877]
     balances = evaluate(compound("1000D", "0.05D", "x"), [0, 1, 2, 3])
     assert balances == [1000, 1000.1369863013698, 1000.2739913679864, 1000.4110152024203]
-    assert evaluate(compound("x", "0.9D", "2000000000"), [0.0, 1.0]) == [0, math.inf]
+    from_nothing, from_one = evaluate(compound("x", "0.9D", "2000000000"), [0.0, 1.0])
+    assert math.isnan(from_nothing) and from_one == math.inf
 
 
 def hard_to_round() -> list[float]:

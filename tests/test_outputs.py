@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.building import write_tables
+from tests.building import at, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, records, sql_result
 from tillbook.operators.ledger import COMMAND_KEY, LEDGER_COLUMNS
 from tillbook.plans.intake.commands import validate_commands
@@ -13,7 +13,7 @@ from tillbook.plans.ledger.books import close_books, ledger_replay
 from tillbook.plans.ledger.increments import late_command_restatement, ledger_increment
 from tillbook.plans.quotes.history import rate_card_upsert, rate_history
 from tillbook.plans.session_rates.rates import record_rates
-from tillbook.sources.outputs import MAX_CHANGE_SETS, OutputFolder
+from tillbook.sources.outputs import MAX_CHANGE_SETS, OutputFolder, bucket_of
 from tillbook.sources.tables import COMMANDS
 from tillbook.sources.workspace import shared_folder
 
@@ -44,6 +44,31 @@ def test_upserts_replace_whole_keys_also_across_compaction(spark, tmp_path):
     assert_same_rows(output.merged("rows", ["key"]), [row for rows in expected.values() for row in rows])
 
 
+def test_the_files_that_a_lookup_reads_stop_growing(spark, tmp_path):
+    output, part, n_files = OutputFolder(spark, tmp_path), bucket_of("id"), []
+    for version in range(40):
+        with output.new_run() as run:
+            changes = spark.range(1 if version else 500, numPartitions=1).selectExpr("id", f"{version} AS version")
+            run.upsert("rows", changes, ["id"], part)
+        assert version == 0 or len(run.parts("rows") | run.parts("rows.whole")) == 1
+        n_files.append(len(output.appended("rows", run.parts("rows")).inputFiles()))
+    assert max(n_files[1:]) == MAX_CHANGE_SETS
+    found = OutputFolder(spark, tmp_path).look_up("rows", ["id"], spark.range(500), part)
+    assert_same_rows(found, [(key, 0 if key else 39) for key in range(500)])
+
+
+def test_a_late_quote_rewrites_only_the_periods_around_it(spark, tmp_path):
+    def quote(day, rate):
+        return {"quote_id": int(day * 2), "code": "USD", "rate": rate, "quoted_at": at(days=day), "received_at": at()}
+
+    quotes, late = [quote(day, 50.0 + day) for day in range(20)], quote(9.5, 60.0)
+    rate_history(spark, write_tables(tmp_path / "first", rate_quotes=quotes), tmp_path / "out")
+    history = rate_history(spark, write_tables(tmp_path / "late", rate_quotes=[late]), tmp_path / "out")
+    assert_matches_sql(history, "rate_history", write_tables(tmp_path / "all", rate_quotes=[*quotes, late]))
+    first, second = OutputFolder(spark, tmp_path / "out").runs
+    assert [len(run.parts(table)) for run in (first, second) for table in ("points", "history")] == [20, 20, 1, 2]
+
+
 def test_a_lookup_finds_its_keys_and_hands_their_ranges_to_the_scan(spark, tmp_path, capsys):
     output = OutputFolder(spark, tmp_path)
     with output.new_run() as run:

@@ -1,6 +1,7 @@
 """Neither batch boundaries, repeated deliveries nor a crash change what a stream stores."""
 
 import os
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
@@ -12,13 +13,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.building import at, script, session, write_tables
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, records, sql_result
 from tests.running import selected, started
-from tillbook.catalog import jobs
+from tillbook.catalog import jobs, statements
 from tillbook.sources import outputs
 from tillbook.sources.outputs import OutputFolder
 from tillbook.streaming.console import stream_console_scripts
-from tillbook.streaming.monitors import stream_visits
+from tillbook.streaming.monitors import stream_rejection_windows, stream_visits
 from tillbook.streaming.pricing import stream_conversion_pricing
 from tillbook.streaming.quotes import stream_rate_card
 from tillbook.streaming.runner import Pace
@@ -27,6 +28,7 @@ from tillbook.streaming.runner import Pace
 ARRIVAL_ORDERS = {
     "stream_balances": {"commands": []},
     "stream_ledger": {"commands": ["received_at", "seq"]},
+    "stream_session_replies": {"commands": ["received_at", "seq"]},
     "stream_console_scripts": {"console_lines": ["line_no"]},
     "stream_conversion_pricing": {"conversions": ["received_at"], "rate_quotes": ["received_at"]},
     "stream_visits": {"commands": ["received_at"]},
@@ -71,6 +73,7 @@ def resumed(request, splitting, tmp_path_factory, awkward_rows, crashing_outputs
 
     def run(case):
         (name,) = case
+        write_tables(root / name, opening_state=awkward_rows["opening_state"])
         for table, order in ARRIVAL_ORDERS[name].items():
             for rows in instalments(awkward_rows[table], order):
                 data_dir = write_tables(root / name, **{table: rows})
@@ -78,16 +81,57 @@ def resumed(request, splitting, tmp_path_factory, awkward_rows, crashing_outputs
         for _ in range(2):
             with pytest.raises(StreamingQueryException, match="staged crash"):
                 jobs()[name](*arguments)
-        return jobs()[name](*arguments).toArrow(), data_dir
+        ending = {"quotes_ended": True} if name == "stream_conversion_pricing" else {}
+        return jobs()[name](*arguments, **ending).toArrow(), data_dir
 
     with started(run, selected(request, "name")) as futures:
         yield futures
 
 
 @pytest.mark.parametrize("name", ARRIVAL_ORDERS)
-def test_stream_survives_crashes_around_publishing(resumed, name):
+def test_stream_survives_crashes_around_publishing(spark, resumed, name):
     result, delivered_dir = resumed[name,].result()
-    assert_matches_sql(result, name, delivered_dir)
+    if name in statements():
+        assert_matches_sql(result, name, delivered_dir)
+    else:
+        assert_same_rows(result, jobs()[name](spark, delivered_dir))
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "judge", "refused"),
+    [
+        ("stream_command_intake", "commands", "validate_commands", False),
+        ("stream_command_intake", "quarantine", "validate_commands", True),
+        ("stream_ledger", "rejects", "stream_ledger", True),
+        ("stream_rate_card", "quarantine", "validate_rates", True),
+    ],
+)
+def test_side_tables_hold_each_row_once_after_crashes(spark, resumed, name, table, judge, refused):
+    _, delivered_dir = resumed[name,].result()
+    stored = OutputFolder(spark, f"{delivered_dir}/crashing").appended(table)
+    names = [name for name in ("session_id", "seq", "quote_id", "reason") if name in stored.columns]
+    judged = [row for row in records(sql_result(judge, delivered_dir)) if bool(row["reason"]) == refused]
+    assert judged
+    assert_same_rows(stored.select(names), [tuple(row[name] for name in names) for row in judged])
+
+
+@pytest.mark.parametrize(("job", "rows_per_command"), [(stream_visits, 1), (stream_rejection_windows, 4)])
+def test_no_command_is_too_late_or_too_early_for_the_monitors(spark, tmp_path, job, rows_per_command):
+    recent, far_ahead, old = (
+        command | dict.fromkeys(["entered_at", "received_at"], at(days=day))
+        for command, day in zip(session(1, *[("show_interest", "1")] * 3), [60, 36_500, 1])
+    )
+    for commands in ([recent, far_ahead], [old], [recent, old]):
+        data_dir = write_tables(tmp_path, commands=commands)
+    assert job(spark, data_dir, pace=FILE_BY_FILE).select("n_commands").collect() == [(1,)] * 3 * rows_per_command
+
+
+def test_a_stream_that_has_lost_its_progress_fails(spark, tmp_path):
+    quote = {"quote_id": 1, "code": "USD", "rate": 50.0, "quoted_at": at(), "received_at": at()}
+    stream_rate_card(spark, write_tables(tmp_path, rate_quotes=[quote]), tmp_path / "out")
+    shutil.copytree(tmp_path / "out", tmp_path / "restored", ignore=shutil.ignore_patterns("_progress"))
+    with pytest.raises(StreamingQueryException, match="_progress folder does not know"):
+        stream_rate_card(spark, write_tables(tmp_path, rate_quotes=[quote | {"quote_id": 2}]), tmp_path / "restored")
 
 
 def test_every_stream_is_covered():
@@ -145,8 +189,10 @@ def test_a_request_waits_until_the_quotes_have_passed_it_or_ended(spark, tmp_pat
 
     def final_prices_after(*quotes, quotes_ended=False):
         data_dir = write_tables(tmp_path, rate_quotes=list(quotes))
-        stream_conversion_pricing(spark, data_dir, tmp_path / "out", quotes_ended=quotes_ended)
-        return OutputFolder(spark, tmp_path / "out").appended("priced").select("conversion_id", "converted")
+        returned = stream_conversion_pricing(spark, data_dir, tmp_path / "out", quotes_ended=quotes_ended)
+        stored = OutputFolder(spark, tmp_path / "out").appended("priced").select("conversion_id", "converted")
+        assert_same_rows(returned.select(stored.columns), stored)
+        return stored
 
     write_tables(tmp_path, conversions=[request(1, 5), request(2, 9)])
     assert_same_rows(final_prices_after(), [])
@@ -164,7 +210,7 @@ def test_a_late_command_joins_two_stored_visits(spark, tmp_path):
     assert_same_rows(visits, [(1, at(), at(minutes=60), 3, 1)])
 
 
-def test_the_watermark_keeps_commands_from_a_clock_that_was_never_set(spark, tmp_path):
+def test_visits_keep_commands_from_a_clock_that_was_never_set(spark, tmp_path):
     epoch = datetime.fromtimestamp(0, UTC)
     commands = [command | {"entered_at": epoch, "received_at": epoch} for command in session(1, (None,))]
     assert_same_rows(stream_visits(spark, write_tables(tmp_path, commands=commands * 2)), [(1, epoch, epoch, 1, 1)])
