@@ -1,5 +1,7 @@
 """Handing texts to NumPy in slices of bounded size, and hashing their word shingles there."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -7,11 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A task's working arrays are a few dozen times the size of the text that it holds at once.
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # 2**64 divided by the golden ratio: an odd multiplier whose bits are well mixed.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -29,13 +32,39 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise([*firsts, len(texts)]))
 
 
+def map_batches(rows: DataFrame, work: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+    """``mapInArrow`` in small batches, by workers that give their memory back afterwards."""
+    _keep_batches_small(rows.sparkSession)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        give_back_memory()
+
+    return rows.mapInArrow(task, schema)
+
+
 def map_texts(compute: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:
     """The column that ``compute`` makes of ``text``, one slice at a time."""
+    _keep_batches_small(SparkSession.active())
+
+    def task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from (pa.concat_arrays([compute(texts[part]) for part in slices(texts)]) for texts in batches)
+        give_back_memory()
+
+    return F.arrow_udf(task, result_type)(valid_text(text))
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system. An idle worker would otherwise keep the peak of each of its allocators."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
-    def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
 
-    return F.arrow_udf(over_slices, result_type)(valid_text(text))
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Lower the size of Arrow batches unless the session has set one; each is copied several times off the heap."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
 
 
 def code_points(text: str) -> np.ndarray:

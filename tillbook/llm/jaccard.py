@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillbook.functions.sql import columns, named, when
-from tillbook.llm.batches import run_starts
+from tillbook.llm.batches import map_batches, run_starts
 from tillbook.llm.expressions import record, total
 from tillbook.llm.frames import boxed, join_spread, unboxed
 from tillbook.llm.shared_shingles import shared_bundles
@@ -56,7 +56,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
     alike = named(node="min(doc_id)", n_twins="count(*)", bundles="first(bundles)")
     twins = stage(listed.where("likeness IS NOT NULL").groupBy("likeness", "size", "shared").agg(*alike))
     tiles = _tiles(twins, percent)
-    found = stage(tiles.mapInArrow(partial(_join_tiles, percent), "node bigint, root bigint, n_links bigint"))
+    found = stage(map_batches(tiles, partial(_join_tiles, percent), "node bigint, root bigint, n_links bigint"))
     linked = stage(_linked_twins(twins, found, percent))
     return join_spread(listed, linked, "likeness", "doc_id", "left").selectExpr(
         "doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links"

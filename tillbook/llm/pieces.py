@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tillbook.llm.batches import slices, valid_text
+from tillbook.llm.batches import map_batches, slices, valid_text
 
 # A task forgets the words that it has encoded once it holds this many.
 MAX_REMEMBERED_WORDS = 600_000
@@ -39,7 +39,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, max_length: int = 4096, end
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     texts = docs.select(docs["doc_id"].cast("bigint"), valid_text("text").alias("text"))
     schema = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
-    return texts.mapInArrow(partial(_cut, definition, max_length, end_id), schema)
+    return map_batches(texts, partial(_cut, definition, max_length, end_id), schema)
 
 
 def _cut(

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillbook.functions.sql import named
-from tillbook.llm.batches import run_starts, scramble, shingle_hashes, slices, valid_text
+from tillbook.llm.batches import give_back_memory, map_batches, run_starts, scramble, shingle_hashes, slices, valid_text
 from tillbook.llm.frames import shuffle_partitions
 from tillbook.sources.workspace import stage
 
@@ -42,8 +42,8 @@ def shared_bundles(docs: DataFrame, width: int) -> DataFrame:
     n_buckets = n_partitions * max(1, round(text_bytes / BUCKET_TEXT_BYTES / n_partitions))
     # Sorting fixes the slices, so a task that is run again sends what it sent before.
     texts = docs.select("doc_id", valid_text("text").alias("text")).sortWithinPartitions("doc_id")
-    parcels = texts.mapInArrow(
-        partial(_deal, width, n_buckets), "bucket int, shingles binary, parties binary, members binary"
+    parcels = map_batches(
+        texts, partial(_deal, width, n_buckets), "bucket int, shingles binary, parties binary, members binary"
     )
     buckets = parcels.repartitionById(n_partitions, "bucket").groupBy("bucket")
     met = buckets.applyInArrow(_meet, ", ".join(f"{name} bigint" for name in _FACTS.names))
@@ -104,6 +104,13 @@ def _parties(ids: np.ndarray, texts: pa.Array, width: int) -> tuple[np.ndarray,
 
 def _meet(parcels: pa.Table) -> pa.Table:
     """For one bucket: each party's share of the bundles with several holders, then the members that came along."""
+    members = _joined(parcels["members"], _MEMBER)
+    found = [_FACTS.empty_table(), _shares(parcels), pa.table({name: members[name] for name in _MEMBER.names})]
+    give_back_memory()
+    return pa.concat_tables(found, promote_options="default")
+
+
+def _shares(parcels: pa.Table) -> pa.Table:
     shingles, parties = _joined(parcels["shingles"], np.dtype("<i8")), _joined(parcels["parties"], _PARTY)
     by_hash = shingles.argsort()
     shingles, senders = shingles[by_hash], np.repeat(np.arange(len(parties)), parties["n_shingles"])[by_hash]
@@ -124,13 +131,7 @@ def _meet(parcels: pa.Table) -> pa.Table:
     }
     grouped = pa.table(shares | {"shingle": shingles}).group_by(list(shares), use_threads=False)
     summed = grouped.aggregate([("shingle", "min"), ("shingle", "count")])
-    members = _joined(parcels["members"], _MEMBER)
-    found = [
-        _FACTS.empty_table(),
-        summed.rename_columns({"shingle_min": "bundle", "shingle_count": "weight"}),
-        pa.table({name: members[name] for name in _MEMBER.names}),
-    ]
-    return pa.concat_tables(found, promote_options="default")
+    return summed.rename_columns({"shingle_min": "bundle", "shingle_count": "weight"})
 
 
 def _distinct(records: np.ndarray, *names: str) -> np.ndarray:
