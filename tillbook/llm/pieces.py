@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 
 from tillbook.llm.batches import map_batches, slices, valid_text
 
-# A task forgets the words that it has encoded once it holds this many.
-MAX_REMEMBERED_WORDS = 600_000
+# A worker that remembers more words than this forgets the latest tenth, as the common ones were met early.
+MAX_REMEMBERED_WORDS = 650_000
 
 _ID_BYTES = 4
 _PIECES = pa.schema(
@@ -36,18 +36,20 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, max_length: int = 4096, end
     holds ``end_id`` alone. Every row is a document, even if it repeats or its id is null. Other columns
     are ignored.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
     texts = docs.select(docs["doc_id"].cast("bigint"), valid_text("text").alias("text"))
     schema = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
-    return map_batches(texts, partial(_cut, definition, max_length, end_id), schema)
+    return map_batches(texts, partial(_cut, shared, max_length, end_id), schema)
 
 
 def _cut(
-    definition: Broadcast, max_length: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, max_length: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encode, ending = None, _packed([end_id])
+    # A worker keeps a broadcast's value for as long as its tasks use it, so they can share one encoder there.
+    if "encode" not in shared.value:
+        shared.value["encode"] = _encoder(shared.value["definition"])
+    encode, ending = shared.value["encode"], _packed([end_id])
     for batch in batches:
-        encode = encode or _encoder(definition.value)
         for part in slices(batch["text"]):
             pieces = []
             for doc_id, ids in zip(batch["doc_id"][part].to_pylist(), encode(batch["text"][part])):
@@ -109,9 +111,10 @@ class _Memo(dict):
 
     def of_each(self, words: pa.Array) -> pa.Array:
         if len(self) > MAX_REMEMBERED_WORDS:
-            self.clear()
+            for _ in range(len(self) - MAX_REMEMBERED_WORDS * 9 // 10):
+                self.popitem()
         coded = words.dictionary_encode()
-        ids = [self[word] for word in coded.dictionary.to_numpy(zero_copy_only=False)]
+        ids = list(map(self.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)))
         return pa.array(ids, pa.binary()).take(coded.indices)
 
     def __missing__(self, word: str) -> bytes:
