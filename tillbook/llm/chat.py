@@ -45,8 +45,13 @@ def format_conversations(
     plain = turns.selectExpr(
         "conv_id", "turn IS NULL AS unnumbered", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
     )
-    in_order = f"sort_array(collect_list(struct({', '.join(_TURN_ORDER)})))"
-    parts = _with_parts(plain, max_turns).groupBy("conv_id", "part").agg(*named(turns=in_order))
+    in_order = named(turns=f"sort_array(collect_list(struct({', '.join(_TURN_ORDER)})))")
+    keyed = plain.selectExpr("*", "struct(conv_id) AS conversation")
+    long_ones = stage(keyed.groupBy("conversation").count().where(f"count > {max_turns}"))
+    if long_ones.isEmpty():
+        parts = plain.groupBy("conv_id").agg(*in_order, F.expr("0L AS part"))
+    else:
+        parts = _with_parts(keyed, long_ones, max_turns).groupBy("conv_id", "part").agg(*in_order)
     return parts.select("conv_id", "part", fields_of(F.expr(_rendered("turns", trained_roles))))
 
 
@@ -64,13 +69,9 @@ def masked_texts(text: str, spans: str) -> str:
     return f"transform({spans}, span -> {_unescaped(f'substr({text}, span.start + 1, span.end - span.start)')})"
 
 
-def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:
+def _with_parts(turns: DataFrame, long_ones: DataFrame, max_turns: int) -> DataFrame:
     """Add each turn's ``part``. Only the turns of long conversations need numbering, which is done in ranges."""
-    keyed = turns.selectExpr("*", "struct(conv_id) AS conversation")
-    long_ones = stage(keyed.groupBy("conversation").count().where(f"count > {max_turns}"))
-    if long_ones.isEmpty():
-        return turns.selectExpr("*", "0L AS part")
-    marked = join_spread(keyed, long_ones, "conversation", "turn, text", "left")
+    marked = join_spread(turns, long_ones, "conversation", "turn, text", "left")
     ranged, order = by_range(marked.where("count IS NOT NULL"), ["conversation"], _TURN_ORDER)
     numbered = order.running(ranged, n_before=BEFORE.count())
     short_ones = marked.where("count IS NULL").selectExpr(*turns.columns, "0L AS part")
