@@ -213,3 +213,68 @@ def test_batch_jobs_store_what_they_refuse(run):
     _, output = run("console_script_run", console_lines=script(1, "5", "USD", "50", "y", "3", "PHP", "1", "n"))
     assert_same_rows(output.latest("rejects").select("seq", "amount_raw", "reason"), [(5, "1", "INSUFFICIENT_FUNDS")])
     assert_same_rows(output.latest("states").select("usd_rate", "eur_rate"), [(50.0, None)])
+    _, output = run("rate_card_upsert", "card", rate_quotes=[usd_quote(1, 0.0)] * 2, rate_card=[])
+    assert_same_rows(output.latest("quarantine").select("quote_id", "reason"), [(1, "BAD_RATE")])
+
+
+def usd_quote(quote_id: int, rate: float, **offset: float) -> dict:
+    return {"quote_id": quote_id, "code": "USD", "rate": rate, "quoted_at": at(**offset), "received_at": at()}
+
+
+def timed_session(*timed: tuple) -> list[dict]:
+    """Commands of session 1 from tuples of the hour at which each was entered and received, its op and its fields."""
+    commands = session(1, *(command[1:] for command in timed))
+    return [row | dict.fromkeys(["entered_at", "received_at"], at(hours=t[0])) for row, t in zip(commands, timed)]
+
+
+def conversion(conversion_id: int, src: str, dst: str, minutes: int) -> dict:
+    times = dict.fromkeys(["requested_at", "received_at"], at(minutes=minutes))
+    return {"conversion_id": conversion_id, "account_key": 7, "amount": 1.0, "src": src, "dst": dst} | times
+
+
+# Each job's input and result.
+TIMED_CASES = {
+    # A day's interest on 7,300 is 1, which funds the withdrawal that was refused the day before.
+    "ledger_with_interest": (
+        {"commands": timed_session((0, "deposit", "1", "7300"), *((h, "withdraw", "1", "7300.5") for h in (23, 24)))},
+        [(1, 0.5, 1.0, 1)],
+    ),
+    # The session values a dollar at 60 and the bank at 50, which does not cover the withdrawal.
+    "ledger_at_bank_rates": (
+        {
+            "commands": timed_session(
+                (1, "record_rate", "USD", "60"), (2, "deposit", "USD", "1"), (3, "withdraw", "PHP", "55")
+            ),
+            "rate_quotes": [usd_quote(1, 50.0), usd_quote(2, 70.0, hours=3)],
+        },
+        [(1, 5.0, 50.0, 1, 0)],
+    ),
+    # A deposit of exactly 24 hours ago is out of the span, and those of the same instant are in it.
+    "deposit_velocity": (
+        {"commands": timed_session(*((h, "deposit", "1", a) for h, a in [(0, "9"), (23, "2"), (24, "3"), (24, "4")]))},
+        [(1, 1, 1, 9.0, 9.0), (1, 2, 2, 11.0, 9.0), (1, 3, 3, 9.0, 4.0), (1, 4, 3, 9.0, 4.0)],
+    ),
+    # A reversal counts after exactly an hour, but not a minute later.
+    "round_trip_conversions": (
+        {
+            "conversions": [
+                conversion(1, "PHP", "USD", 0),
+                conversion(2, "USD", "PHP", 60),
+                conversion(3, "PHP", "USD", 121),
+            ],
+            "rate_quotes": [usd_quote(1, 50.0), usd_quote(2, 55.0, minutes=30)],
+        },
+        [(1, 7, "PHP", "USD", 2, 3600.0, 1.1)],
+    ),
+    # The idle second day repeats the first.
+    "end_of_day_balances": (
+        {"commands": timed_session((1, "deposit", "1", "9"), (23, "withdraw", "1", "99"), (48, "withdraw", "1", "4"))},
+        [(1, at().date(), 2, 9.0, 2), (1, at(days=1).date(), 2, 9.0, 0), (1, at(days=2).date(), 3, 5.0, 1)],
+    ),
+}
+
+
+@pytest.mark.parametrize("name", TIMED_CASES)
+def test_a_job_that_depends_on_time(spark, tmp_path, name):
+    tables, expected = TIMED_CASES[name]
+    assert_same_rows(jobs()[name](spark, write_tables(tmp_path, **tables)), expected)
