@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.sql import named
 from tillbook.operators.spreading import with_group_totals
-from tillbook.sources.workspace import checkpoint
+from tillbook.sources.workspace import stage_compactly
 
 _BOTH_ENDS = "inline(array(struct(node, root AS neighbour), struct(root AS node, node AS neighbour)))"
 
@@ -18,9 +18,9 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
 
     The lowest node of a component gets no row.
     """
-    edges = checkpoint(edges.distinct())
+    edges = stage_compactly(edges.distinct())
     while not _is_forest_of_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = stage_compactly(_small_star(_large_star(edges)))
     return edges
 
 

@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 SETTING = "spark.checkpoint.dir"
 
+# A file of fewer rows than this costs more to create, commit and open than to fill.
+MIN_FILE_ROWS = 16_384
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -43,3 +48,21 @@ def stage(rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "stage")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def stage_compactly(rows: DataFrame) -> DataFrame:
+    """``stage`` for the result of a shuffle that may leave only a few rows in each partition.
+
+    The rows are computed with all their partitions and counted, and thin partitions then share a file.
+    """
+    with cached(rows):
+        return stage(rows.coalesce(1 + rows.count() // MIN_FILE_ROWS))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors while the block runs. The lineage stays, so lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
