@@ -26,7 +26,7 @@ from tillbook.llm.frames import boxed, join_spread, unboxed
 from tillbook.llm.shared_shingles import shared_bundles
 from tillbook.llm.trie import WeightedSets, similar_sets
 from tillbook.operators.components import lowest_connected
-from tillbook.sources.workspace import stage
+from tillbook.sources.workspace import stage_compactly
 
 # A block holds about this many lists or this many bundles, whichever comes first.
 BLOCK_LISTS = 512
@@ -47,17 +47,17 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100.")
-    listed = shared_bundles(_one_per_id(docs.select(docs["doc_id"].cast("bigint"), "text")), width)
-    listed = listed.withColumns(columns(shared=total("bundles.weight")))
     may_link = f"shared > 0 AND 100 * shared >= {percent} * size"
     likeness = record(rarest="bundles[0].bundle", digest="xxhash64(size, bundles)")
-    listed = stage(listed.selectExpr("*", f"{when(may_link, likeness)} AS likeness"))
+    with shared_bundles(_one_per_id(docs.select(docs["doc_id"].cast("bigint"), "text")), width) as bundled:
+        weighed = bundled.withColumns(columns(shared=total("bundles.weight")))
+        listed = stage_compactly(weighed.selectExpr("*", f"{when(may_link, likeness)} AS likeness"))
 
     alike = named(node="min(doc_id)", n_twins="count(*)", bundles="first(bundles)")
-    twins = stage(listed.where("likeness IS NOT NULL").groupBy("likeness", "size", "shared").agg(*alike))
+    twins = stage_compactly(listed.where("likeness IS NOT NULL").groupBy("likeness", "size", "shared").agg(*alike))
     tiles = _tiles(twins, percent)
-    found = stage(map_batches(tiles, partial(_join_tiles, percent), "node bigint, root bigint, n_links bigint"))
-    linked = stage(_linked_twins(twins, found, percent))
+    found = map_batches(tiles, partial(_join_tiles, percent), "node bigint, root bigint, n_links bigint")
+    linked = stage_compactly(_linked_twins(twins, stage_compactly(found), percent))
     return join_spread(listed, linked, "likeness", "doc_id", "left").selectExpr(
         "doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links"
     )
@@ -67,7 +67,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     """Keep one row, with all its columns, of each of the ``similar_groups``: the one with the lowest ``doc_id``."""
     docs = _one_per_id(docs)
     later = similar_groups(docs, width, percent).where("component_id != doc_id").select("doc_id")
-    return unboxed(join_spread(boxed(docs, "doc_id"), stage(later), "doc_id", "doc_id", "left_anti"))
+    return unboxed(join_spread(boxed(docs, "doc_id"), stage_compactly(later), "doc_id", "doc_id", "left_anti"))
 
 
 def _one_per_id(docs: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def _tiles(twins: DataFrame, percent: int) -> DataFrame:
 
     fullness = f"sum(greatest({BLOCK_BUNDLES // BLOCK_LISTS}, size(bundles))) / {BLOCK_BUNDLES}"
     loads = sent.groupBy("anchor").agg(*named(n_lists="count(*)", n_blocks=f"least(count(*), ceil({fullness}))"))
-    dealt = join_spread(sent, stage(loads.where("n_lists > 1").drop("n_lists")), "anchor", "node")
+    dealt = join_spread(sent, stage_compactly(loads.where("n_lists > 1").drop("n_lists")), "anchor", "node")
     paired = dealt.selectExpr(
         "*", "pmod(xxhash64(node), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS other"
     )

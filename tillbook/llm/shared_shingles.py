@@ -10,6 +10,7 @@ once, with its party's signature, so even a shingle in every document makes litt
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from tillbook.functions.sql import named
 from tillbook.llm.batches import give_back_memory, map_batches, run_starts, scramble, shingle_hashes, slices, valid_text
 from tillbook.llm.frames import shuffle_partitions
-from tillbook.sources.workspace import stage
+from tillbook.sources.workspace import cached
 
 # Shingles meet in buckets by hash. A bucket takes the shingles of about this much text, whatever the corpus's size.
 BUCKET_TEXT_BYTES = 8 << 20
@@ -31,11 +32,13 @@ _SHARE = ("leader", "others", "signature", "n_holders", "anchor", "bundle", "wei
 _FACTS = pa.schema(dict.fromkeys((*_MEMBER.names, *_SHARE), pa.int64()))
 
 
-def shared_bundles(docs: DataFrame, width: int) -> DataFrame:
+@contextmanager
+def shared_bundles(docs: DataFrame, width: int) -> Iterator[DataFrame]:
     """For rows with a unique ``doc_id``: the ``size`` of the text's shingle set, and its shared ``bundles``.
 
     The bundles are in one global order, rarest first. Each has ``n_holders``, its least shingle hash
-    as ``bundle``, its ``weight``, and its lowest holder as ``anchor``.
+    as ``bundle``, its ``weight``, and its lowest holder as ``anchor``. Store the result within the
+    ``with`` block, which caches the step that it reads twice.
     """
     n_partitions = shuffle_partitions(docs)
     text_bytes = docs.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
@@ -48,14 +51,15 @@ def shared_bundles(docs: DataFrame, width: int) -> DataFrame:
     buckets = parcels.repartitionById(n_partitions, "bucket").groupBy("bucket")
     met = buckets.applyInArrow(_meet, ", ".join(f"{name} bigint" for name in _FACTS.names))
     over_buckets = {"bundle": "min(bundle)", "weight": "sum(weight)"}
-    facts = stage(met.groupBy(*met.drop(*over_buckets).columns).agg(*named(**over_buckets)))
+    facts = met.groupBy(*met.drop(*over_buckets).columns).agg(*named(**over_buckets))
 
     members = facts.where("doc_id IS NOT NULL").select(*_MEMBER.names)
     shares = facts.where("doc_id IS NULL").selectExpr(
         "leader", "others", "struct(n_holders, bundle, weight, anchor) AS share"
     )
     held = members.join(shares, ["leader", "others"], "left")
-    return held.groupBy("doc_id", "size").agg(*named(bundles="sort_array(collect_list(share))"))
+    with cached(facts):
+        yield held.groupBy("doc_id", "size").agg(*named(bundles="sort_array(collect_list(share))"))
 
 
 def _deal(width: int, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
