@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
-from tillbook.llm import frames, jaccard, trie
+from tillbook.llm import frames, jaccard, shared_shingles, trie
 from tillbook.llm.jaccard import drop_near_duplicates, similar_groups
 
 
@@ -44,6 +44,12 @@ def test_many_tiles_salted_joins_and_other_thresholds_lose_nothing(splitting, mo
     assert groups(splitting, texts, width=2, percent=88) == plain.groups(texts, width=2, percent=88)
 
 
+def test_many_buckets_with_sparse_parcels_lose_nothing(spark, monkeypatch):
+    monkeypatch.setattr(shared_shingles, "BUCKET_TEXT_BYTES", 300)
+    texts = families(random.Random(9))
+    assert groups(spark, texts) == plain.groups(texts)
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_tree_finds_the_owned_pairs(monkeypatch, seed):
     monkeypatch.setattr(trie, "MAX_PROBE_CELLS", 100)

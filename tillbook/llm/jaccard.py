@@ -39,8 +39,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
     """Link the documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
 
     Returns for each ``doc_id``: ``n_shingles``, ``component_id`` (the lowest id that links lead to,
-    its own included) and ``n_links``. Shingles are compared by 64-bit hashes. A ``text`` of fewer words
-    is one shingle, a null or blank one has none and links with nothing, and a long one is read whole.
+    its own included) and ``n_links``. Shingles are compared by hashes, of 55 bits in the smallest corpus
+    and 64 in a large one. A ``text`` of fewer words is one shingle, a null or blank one has none and links
+    with nothing, and a long one is read whole.
 
     Rows that repeat an id are one document, with the greatest of their texts, and rows without an id
     are left out. Other columns are ignored, and an empty table gives no rows.

@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillbook.functions.sql import named
@@ -26,11 +27,14 @@ from tillbook.sources.workspace import cached
 BUCKET_TEXT_BYTES = 8 << 20
 
 # A party is known by its lowest id and the signature of its other members, which is usually 0 and compresses well.
-_PARTY = np.dtype([("leader", "<i8"), ("others", "<i8"), ("n_members", "<i4"), ("n_shingles", "<i4")])
+_PARTY = np.dtype([("leader", "<i8"), ("others", "<i8"), ("n_members", "<i4")])
 _MEMBER = np.dtype([("leader", "<i8"), ("others", "<i8"), ("doc_id", "<i8"), ("size", "<i8")])
 _SHARE = ("leader", "others", "signature", "n_holders", "anchor", "bundle", "weight")
 _FACTS = pa.schema(dict.fromkeys((*_MEMBER.names, *_SHARE), pa.int64()))
 
+# The top of a hash picks its bucket, so only the lower 55 bits are sent, with a bit that marks a change of party.
+_SHINGLE = np.dtype([("sent", "V7"), ("bucket", "u1")])
+
 
 @contextmanager
 def shared_bundles(docs: DataFrame, width: int) -> Iterator[DataFrame]:
@@ -71,14 +75,12 @@ def _deal(width: int, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iter
             by_party = np.lexsort((parties["leader"], buckets))
             shingles, parties = shingles[by_party], parties.take(by_party)
             firsts = run_starts(buckets, parties["leader"], parties["others"])
-            parties = parties.take(firsts)
-            parties["n_shingles"] = np.diff(firsts, append=len(shingles))
 
             homes = (scramble(members["doc_id"]) % n_buckets).astype(np.int32)
             used = np.union1d(buckets[run_starts(buckets)], homes)
             contents = {
-                "shingles": _split(shingles, buckets, used),
-                "parties": _split(parties, buckets[firsts], used),
+                "shingles": _split(_pack_shingles(shingles, firsts), buckets, used),
+                "parties": _split(_pack_parties(parties.take(firsts), buckets[firsts]), buckets[firsts], used),
                 "members": _split(members.take(homes.argsort()), np.sort(homes), used),
             }
             yield pa.record_batch({"bucket": used} | contents)
@@ -115,9 +117,9 @@ def _meet(parcels: pa.Table) -> pa.Table:
 
 
 def _shares(parcels: pa.Table) -> pa.Table:
-    shingles, parties = _joined(parcels["shingles"], np.dtype("<i8")), _joined(parcels["parties"], _PARTY)
-    by_hash = shingles.argsort()
-    shingles, senders = shingles[by_hash], np.repeat(np.arange(len(parties)), parties["n_shingles"])[by_hash]
+    shingles, senders = _unpack_shingles(parcels["shingles"], parcels["bucket"][0].as_py())
+    parties, by_hash = _unpack_parties(parcels["parties"]), shingles.argsort()
+    shingles, senders = shingles[by_hash], senders[by_hash]
     n_senders = np.diff(run_starts(shingles), append=len(shingles))
     shared = np.repeat(n_senders > 1, n_senders) | (parties["n_members"] > 1)[senders]
     shingles, parties = shingles[shared], parties.take(senders[shared])
@@ -143,6 +145,37 @@ def _distinct(records: np.ndarray, *names: str) -> np.ndarray:
     return records.take(run_starts(*(records[name] for name in names)))
 
 
+def _pack_shingles(shingles: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The hashes as they are sent; another party's begin at each of ``firsts``."""
+    marked = shingles << 1
+    marked[firsts] |= 1
+    return marked.view(_SHINGLE)["sent"].copy()
+
+
+def _unpack_shingles(packed: pa.ChunkedArray, bucket: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in one bucket's parcels, and the number of the party that sent each."""
+    sent = _joined(packed, _SHINGLE["sent"])
+    whole = np.empty(len(sent), _SHINGLE)
+    whole["sent"], whole["bucket"] = sent, bucket % 256
+    marked = whole.view("<i8")
+    return marked >> 1, np.cumsum(marked & 1) - 1
+
+
+def _pack_parties(parties: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    """Give each leader as the step from the one before it in its parcel, so that most records are the same."""
+    stepped, firsts = parties.copy(), run_starts(buckets)
+    stepped["leader"][1:] -= parties["leader"][:-1]
+    stepped["leader"][firsts] = parties["leader"][firsts]
+    return stepped
+
+
+def _unpack_parties(packed: pa.ChunkedArray) -> np.ndarray:
+    parties, counts = _joined(packed, _PARTY).copy(), pc.binary_length(packed).to_numpy() // _PARTY.itemsize
+    reached = np.append(0, np.cumsum(parties["leader"]))
+    parties["leader"] = reached[1:] - np.repeat(reached[np.cumsum(counts) - counts], counts)
+    return parties
+
+
 def _split(values: np.ndarray, buckets: np.ndarray, used: np.ndarray) -> pa.Array:
     """The bytes of ``values``, which lie in order of ``buckets``, for each bucket in ``used``."""
     bounds = np.append(buckets.searchsorted(used), len(values)) * values.itemsize
