@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tillbook.functions.sql import columns, literal, named, when
 from tillbook.llm.expressions import WHITE_SPACE, let
 from tillbook.llm.frames import boxed, join_spread, unboxed
-from tillbook.sources.workspace import stage
+from tillbook.sources.workspace import stage, stage_compactly
 
 # An estimate is trusted only if it lies this many standard errors, and one site, clear of the threshold.
 TRUSTED_ERRORS = 6
@@ -42,7 +42,8 @@ def remove_boilerplate(
     hashed = stage(docs.select(*named(document=_DOCUMENT, site=site_hash, lines=hashes)))
     sightings = hashed.selectExpr("document", "site", "posexplode(lines) AS (place, line)").where("line IS NOT NULL")
 
-    hits = join_spread(sightings, stage(_widespread(sightings, min_sites, sketch_bits)), "line", "document")
+    widespread = stage_compactly(_widespread(sightings, min_sites, sketch_bits))
+    hits = join_spread(sightings, widespread, "line", "document")
     if spare_first:
         hits = hits.where("document != first_document")
     unwanted = hits.groupBy("document").agg(*named(unwanted="sort_array(collect_set(place))"))
@@ -60,7 +61,7 @@ def _widespread(sightings: DataFrame, min_sites: int, sketch_bits: int) -> DataF
     """Each ``line`` that is on at least ``min_sites`` sites, with the ``first_document`` that has it."""
     doubt = math.ceil(TRUSTED_ERRORS * 1.04 / math.sqrt(2**sketch_bits) * min_sites)
     spread = named(estimate=f"hll_sketch_estimate(hll_sketch_agg(site, {sketch_bits}))", first_document="min(document)")
-    likely = stage(sightings.groupBy("line").agg(*spread).where(f"estimate >= {min_sites - doubt}"))
+    likely = stage_compactly(sightings.groupBy("line").agg(*spread).where(f"estimate >= {min_sites - doubt}"))
     is_clear = f"estimate > {min_sites + doubt}"
     doubtful = join_spread(sightings, likely.where(f"NOT {is_clear}"), "line", "document")
     counted = doubtful.groupBy("line", "first_document").agg(*named(n_sites="count(DISTINCT site)"))

@@ -19,7 +19,7 @@ from tillbook.functions.sql import named
 from tillbook.llm.batches import map_batches, map_texts, slices, valid_text
 from tillbook.llm.frames import join_spread, with_fields
 from tillbook.llm.kneser_ney import CharacterModel, character_grams, estimate, surprisals
-from tillbook.sources.workspace import stage
+from tillbook.sources.workspace import stage, stage_compactly
 
 UNDETERMINED = "und"
 
@@ -53,7 +53,7 @@ def learn_languages(
     labelled = docs.where("lang IS NOT NULL").select("lang", valid_text("text").alias("text"))
     labelled = labelled.withColumn("calibrates", F.expr(_CALIBRATES))
     counted = map_batches(labelled, partial(_count_grams, order), "lang string, gram binary, n_all long, n_fit long")
-    counts = stage(counted.groupBy("lang", "gram").agg(*named(n_all="sum(n_all)", n_fit="sum(n_fit)")))
+    counts = stage_compactly(counted.groupBy("lang", "gram").agg(*named(n_all="sum(n_all)", n_fit="sum(n_fit)")))
     common = _commonest(counts, max_grams).toArrow()
     trial = LanguageModels(order, _estimate_each(common, "n_fit"))
     limits = _calibrate(labelled.where("calibrates"), trial, false_rejection)
