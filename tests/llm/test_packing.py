@@ -53,6 +53,12 @@ def test_fitted_patterns_find_what_longest_first_misses():
     assert plan_layouts({4: 100, 3: 200}, 10) == [(100, Counter({4: 1, 3: 2}))]
 
 
+def test_sequences_that_rounding_leaves_loose_are_packed_again():
+    rng = random.Random(2)
+    lengths = [min(4096, 1 + int(rng.lognormvariate(6.4, 0.9))) for _ in range(10_000)]
+    assert sum(layout.repeats for layout in plan_layouts(Counter(lengths), 4096)) <= 1.001 * sum(lengths) / 4096
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.data(), st.sampled_from([1, 2, 7, 64, 300]))
 def test_layouts_hold_exactly_the_histogram(data, capacity):

@@ -19,6 +19,9 @@ LENGTH_CLASSES = 128
 MAX_MIXED_PIECES = 4
 MAX_REPEATED_PIECES = 16
 
+# The shares of padding that are tried as the most that a sequence made from a pattern may keep.
+PADDING_LIMITS = (1, 1 / 128, 1 / 512, 0)
+
 
 class Layout(NamedTuple):
     """So many sequences that each hold the same number of pieces of each length."""
@@ -30,8 +33,9 @@ class Layout(NamedTuple):
 def plan_layouts(histogram: Mapping[int, int], capacity: int) -> list[Layout]:
     """Layouts that hold exactly the pieces counted by length in ``histogram``, none of them over ``capacity``.
 
-    The rounded counts of the fitted patterns are filled with real lengths first. What remains is
-    packed longest first, each gap taking the piece that fits it best.
+    The rounded counts of the fitted patterns are filled with real lengths first. The residual pieces are
+    packed longest first, each gap taking the piece that fits it best. Sequences that rounding has left
+    loose join the residuals, by whichever of the ``PADDING_LIMITS`` needs the fewest sequences in all.
     """
     n_classes = min(capacity, LENGTH_CLASSES)
     stock, layouts = _Stock(histogram, capacity), []
@@ -39,7 +43,8 @@ def plan_layouts(histogram: Mapping[int, int], capacity: int) -> list[Layout]:
         # The last place is left to the best fit, which takes up what rounding the other lengths has left over.
         longest = [((2 * size + 1) * capacity - 1) // (2 * n_classes) for size in pattern[:-1]]
         layouts += stock.fill(longest, repeats)
-    return layouts + list(stock.fill([], inf))
+    plans = (_with_residuals(layouts, stock.counts, capacity, limit * capacity) for limit in PADDING_LIMITS)
+    return min(plans, key=lambda plan: sum(layout.repeats for layout in plan))
 
 
 def fit_patterns(histogram: Mapping[int, int], capacity: int, n_classes: int) -> list[tuple[tuple[int, ...], int]]:
@@ -78,6 +83,17 @@ def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.nda
     return np.bincount(free, values, matrix.shape[1])
 
 
+def _with_residuals(layouts: list[Layout], unplaced: Counter[int], capacity: int, max_padding: float) -> list[Layout]:
+    """The ``layouts`` with at most ``max_padding``, then new ones for the others' pieces and the ``unplaced``."""
+    tight, residuals = [], +unplaced
+    for layout in layouts:
+        if capacity - sum(layout.pieces.elements()) <= max_padding:
+            tight.append(layout)
+        else:
+            residuals.update({length: count * layout.repeats for length, count in layout.pieces.items()})
+    return [*tight, *_Stock(residuals, capacity).fill([], inf)]
+
+
 def _patterns(size: int) -> Iterator[tuple[int, ...]]:
     yield from _partitions(size, MAX_MIXED_PIECES, size)
     for times in range(MAX_MIXED_PIECES, MAX_REPEATED_PIECES):
