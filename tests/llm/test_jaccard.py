@@ -1,6 +1,7 @@
 """The join finds exactly the links that comparing all pairs finds."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tillbook.llm import frames, jaccard, shared_shingles, trie
 from tillbook.llm.jaccard import drop_near_duplicates, similar_groups
+from tillbook.sources import workspace
 
 
 def groups(spark, texts: dict, **options) -> dict:
@@ -50,6 +52,21 @@ def test_many_buckets_with_sparse_parcels_lose_nothing(spark, monkeypatch):
     assert groups(spark, texts) == plain.groups(texts)
 
 
+def test_cached_blocks_and_shuffles_that_are_lost_are_computed_again(spark, monkeypatch):
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+
+    def after_a_loss(store, rows):
+        for rdd_id in context.getPersistentRDDs().keySet().toArray():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        return store(rows)
+
+    monkeypatch.setattr(workspace, "stage", partial(after_a_loss, workspace.stage))
+    texts = families(random.Random(10))
+    assert groups(spark, texts) == plain.groups(texts)
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_tree_finds_the_owned_pairs(monkeypatch, seed):
     monkeypatch.setattr(trie, "MAX_PROBE_CELLS", 100)
