@@ -55,9 +55,14 @@ def session_order(commands: DataFrame) -> Ordering:
     return by_sequence(commands, "session_id", "seq")
 
 
+def read_commands(commands: DataFrame, *keep: str) -> DataFrame:
+    """Raw commands checked, with the columns named in ``keep``. If none repeats, they are ready for ``price``."""
+    return check_commands(commands).selectExpr(*COMMAND_KEY, "op", "reason", *TYPED_FIELDS, *keep)
+
+
 def gather_commands(commands: DataFrame, order: Ordering, *keep: str) -> DataFrame:
     """Each raw command once, checked and laid out in blocks, with the raw columns named in ``keep``."""
-    return order.gather(check_commands(commands).selectExpr(*COMMAND_KEY, "op", "reason", *TYPED_FIELDS, *keep))
+    return order.gather(read_commands(commands, *keep))
 
 
 def rates_in_force(gathered: DataFrame, order: Ordering, **measures: Measure) -> DataFrame:

@@ -13,8 +13,9 @@ from tillbook.functions.currency import RATE_COLUMNS
 from tillbook.functions.interest import STANDARD_RATE
 from tillbook.functions.numbers import is_positive, is_proportion
 from tillbook.functions.sql import columns, literal, literals, named, when
-from tillbook.operators.ledger import price, settle
+from tillbook.operators.ledger import COMMAND_KEY, price, read_commands, settle
 from tillbook.operators.ordering import THROUGH, Ordering
+from tillbook.operators.validation import RAW_FIELDS
 
 _STATE_TYPES = {
     "session_id": "bigint",
@@ -64,10 +65,15 @@ def audited(saved: DataFrame) -> DataFrame:
     return checked.selectExpr("*", "size(violations) = 0 AND last_seq IS NOT NULL AS is_sound")
 
 
-def due_commands(gathered: DataFrame, order: Ordering, known: DataFrame) -> DataFrame:
-    """The commands that are still to run after the ``audited`` states in ``known``, each with its ``saved`` state."""
+def due_commands(commands: DataFrame, order: Ordering, known: DataFrame) -> DataFrame:
+    """Those raw ``commands`` that are still to run after the ``audited`` states in ``known``.
+
+    Each comes once, checked and with its ``saved`` state. The text of the others is never parsed.
+    """
+    gathered = order.gather(commands.select(*COMMAND_KEY, "op", *RAW_FIELDS))
     resumed = with_saved_state(gathered, order, known.selectExpr(*STATE_COLUMNS, "is_sound"))
-    return resumed.where("saved IS NULL OR saved.is_sound AND seq > saved.last_seq")
+    due = resumed.where("saved IS NULL OR saved.is_sound AND seq > saved.last_seq")
+    return read_commands(due, *order.levels, "saved")
 
 
 def quarantine(known: DataFrame, commands: DataFrame, order: Ordering) -> dict[str, DataFrame]:

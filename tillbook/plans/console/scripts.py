@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions.commands import holder_label
 from tillbook.functions.currency import RATE_COLUMNS
 from tillbook.operators.console import as_session_order, cut_turns, script_endings, script_order, typed_commands
-from tillbook.operators.ledger import gather_commands, replay
+from tillbook.operators.ledger import read_commands, replay
 from tillbook.operators.ordering import BEFORE, THROUGH
 from tillbook.operators.printing import PRINTED_COLUMNS, labelled_text, transcripts
 from tillbook.operators.states import closing_states, run_with_states
@@ -35,7 +35,7 @@ def console_script_run(spark: SparkSession, source: Source, out_dir: str | None
     lines = read_console_lines(spark, source)
     line_order = script_order(lines)
     turns, order = stage(cut_turns(lines, line_order).drop("lines")), as_session_order(line_order)
-    ledger = run_with_states(gather_commands(typed_commands(turns), order, *RAW_FIELDS), order, *RAW_FIELDS)
+    ledger = run_with_states(read_commands(typed_commands(turns), *RAW_FIELDS), order, *RAW_FIELDS)
     with OutputFolder(spark, out_dir).new_run() as run:
         ledger = run.write("ledger", ledger.withColumnRenamed("session_id", "script_id"))
         closing = closing_states(ledger.withColumnRenamed("script_id", "session_id"), n_rejected="count(reason)")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.commands import is_op, succeeded
 from tillbook.operators import states
-from tillbook.operators.ledger import COMMAND_KEY, gather_commands, session_order
+from tillbook.operators.ledger import COMMAND_KEY, session_order
 from tillbook.operators.schedules import compound_daily
 from tillbook.operators.validation import failing
 from tillbook.sources.outputs import OutputFolder
@@ -25,7 +25,7 @@ def resumed_session_answers(spark: SparkSession, source: Source, out_dir: str |
     known = checkpoint(states.audited(OPENING_STATE.read(spark, source)))
     commands = COMMANDS.read(spark, source)
     order = session_order(commands)
-    due = states.due_commands(gather_commands(commands, order), order, known)
+    due = states.due_commands(commands, order, known)
     ledger = states.run_with_states(due, order, "code", "code2", "converted", "n_days")
     requests = checkpoint(ledger.where(is_op("exchange", "show_interest")))
     asked = [*COMMAND_KEY, "op"]

@@ -34,7 +34,7 @@ def ledger_increment(spark: SparkSession, source: Source, out_dir: str | None =
     known = checkpoint(_known_states(OPENING_STATE.read(spark, source), output.merged("states", ["session_id"])))
     commands = COMMANDS.read(spark, source)
     order = session_order(commands)
-    due = states.due_commands(gather_commands(commands, order), order, known)
+    due = states.due_commands(commands, order, known)
     with output.new_run() as run:
         ledger = run.write("ledger", states.run_with_states(due, order))
         outcome = checkpoint(_merge_states(known, states.closing_states(ledger)))
