@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
-from tillbook.llm import frames, jaccard, shared_shingles, trie
+from tillbook.llm import frames, shared_shingles, tiles, trie
 from tillbook.llm.jaccard import drop_near_duplicates, similar_groups
 from tillbook.sources import workspace
 
@@ -40,12 +40,44 @@ def test_groups_equal_those_of_all_pairs(spark):
 
 
 def test_many_tiles_salted_joins_and_other_thresholds_lose_nothing(splitting, monkeypatch):
-    monkeypatch.setattr(jaccard, "BLOCK_LISTS", 16)
+    monkeypatch.setattr(tiles, "BLOCK_LISTS", 16)
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
     texts = families(random.Random(8))
     assert groups(splitting, texts, width=2, percent=88) == plain.groups(texts, width=2, percent=88)
 
 
+@pytest.mark.parametrize("percent", [30, 75])
+def test_circles_change_neither_the_groups_nor_the_counts(spark, monkeypatch, percent):
+    monkeypatch.setattr(tiles, "BLOCK_LISTS", 4)
+    monkeypatch.setattr(tiles, "CROWDED_BLOCKS", 1)
+    texts = families(random.Random(percent))
+    wanted = plain.groups(texts, percent=percent)
+    assert groups(spark, texts, percent=percent) == wanted
+    assert groups(spark, texts, percent=percent, count_links=False) == {key: row[:2] for key, row in wanted.items()}
+
+
+@pytest.mark.parametrize(("n_edits", "count_links"), [(2, True), (5, False)])
+def test_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch, n_edits, count_links):
+    monkeypatch.setattr(tiles, "BLOCK_LISTS", 16)
+    rng, original, n_copies = random.Random(11), [f"w{n}" for n in range(200)], 1600
+    edits = [(), *(rng.sample(range(len(original)), n_edits) for _ in range(n_copies - 1))]
+    texts = {
+        doc_id: " ".join(f"own{doc_id}" if at in edited else word for at, word in enumerate(original))
+        for doc_id, edited in enumerate(edits)
+    }
+    n_sent = []
+
+    def counted(make_tiles, dealt):
+        n_sent.append(make_tiles(dealt).selectExpr("explode(members.node)").count())
+        return make_tiles(dealt)
+
+    monkeypatch.setattr(tiles, "_tiles", partial(counted, tiles._tiles))
+    found = groups(spark, texts, count_links=count_links)
+    assert set(found.values()) == {(196, 0, n_copies - 1) if count_links else (196, 0)}
+    # Pairing all blocks would send each copy to a hundred tiles.
+    assert sum(n_sent) < 5 * n_copies
+
+
 def test_many_buckets_with_sparse_parcels_lose_nothing(spark, monkeypatch):
     monkeypatch.setattr(shared_shingles, "BUCKET_TEXT_BYTES", 300)
     texts = families(random.Random(9))

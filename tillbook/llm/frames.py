@@ -32,15 +32,19 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return unboxed(both, *both.columns[1:])
 
 
-def join_spread(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+def join_spread(
+    rows: DataFrame, per_key: DataFrame, key: str, spread_by: str | None = None, how: str = "inner"
+) -> DataFrame:
     """Join a stored table that has one row per ``key``, however many of ``rows`` share a key.
 
     A small table is broadcast. Otherwise ``rows`` are salted by ``spread_by``, which varies within a
-    key, and the table's row is copied to each salt at which its key occurs.
+    key, and the table's row is copied to each salt at which its key occurs. Rows with unique keys need no salt.
     """
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
     if (per_key.select(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(per_key), key, how)
+    if spread_by is None:
+        return rows.join(per_key, key, how)
     salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {shuffle_partitions(rows)})"))
     copies = salted.select(key, "_salt").distinct().join(per_key, key)
     return salted.join(copies, [key, "_salt"], how).drop("_salt")

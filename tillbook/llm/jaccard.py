@@ -2,44 +2,34 @@
 
 1. Each document becomes a short list of the bundles of shingles that it shares, rarest first.
 2. Documents with equal lists and sizes are *twins*, such as exact copies. One stands for them all.
-3. Two linked lists have their first common bundle near the start of both. Each list goes to the
-   anchors of the bundles in that prefix, and a pair is compared at the anchor of that first bundle.
-4. An anchor's lists are cut into blocks of bounded size. Each pair of blocks is a tile, joined in a
-   prefix tree. A tile returns only link counts and a spanning forest, never its pairs.
-5. Connected components merge the forests.
-
-No link is missed. Counting all links among g different near copies does take g * g / 2 comparisons,
-which the tiles spread over the cluster.
-"""
+3. Where thousands of lists crowd together, a first pass in linear time finds *circles*: lists that
+   need not be compared with one another, as the outcome is already known.
+4. All other pairs that may link are joined in prefix trees, tile by tile.
+5. Connected components merge what the tiles and the circles have found.
 
-from collections.abc import Iterator
-from functools import partial
+No link is missed. A circle of g near copies, with f others around it, takes about g * f comparisons.
+"""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillbook.functions.sql import columns, named, when
-from tillbook.llm.batches import map_batches, run_starts
 from tillbook.llm.expressions import record, total
 from tillbook.llm.frames import boxed, join_spread, unboxed
 from tillbook.llm.shared_shingles import shared_bundles
-from tillbook.llm.trie import WeightedSets, similar_sets
+from tillbook.llm.tiles import crowded_anchors, links_across_circles, links_in_crowds
 from tillbook.operators.components import lowest_connected
+from tillbook.operators.spreading import with_group_totals
 from tillbook.sources.workspace import stage_compactly
 
-# A block holds about this many lists or this many bundles, whichever comes first.
-BLOCK_LISTS = 512
-BLOCK_BUNDLES = 1 << 18
+_MERGED = {"root": "min(root)", "n_links": "sum(n_links)"}
 
-_FOUND = pa.schema({"node": pa.int64(), "root": pa.int64(), "n_links": pa.int64()})
 
-
-def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, count_links: bool = True) -> DataFrame:
     """Link the documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
 
     Returns for each ``doc_id``: ``n_shingles``, ``component_id`` (the lowest id that links lead to,
-    its own included) and ``n_links``. Shingles are compared by hashes, of 55 bits in the smallest corpus
+    its own included) and, with ``count_links``, ``n_links``. Without the counts, a large group of loose
+    near copies is found much faster. Shingles are compared by hashes, of 55 bits in the smallest corpus
     and 64 in a large one. A ``text`` of fewer words is one shingle, a null or blank one has none and links
     with nothing, and a long one is read whole.
 
@@ -56,19 +46,19 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFr
 
     alike = named(node="min(doc_id)", n_twins="count(*)", bundles="first(bundles)")
     twins = stage_compactly(listed.where("likeness IS NOT NULL").groupBy("likeness", "size", "shared").agg(*alike))
-    tiles = _tiles(twins, percent)
-    found = map_batches(tiles, partial(_join_tiles, percent), "node bigint, root bigint, n_links bigint")
-    linked = stage_compactly(_linked_twins(twins, stage_compactly(found), percent))
-    return join_spread(listed, linked, "likeness", "doc_id", "left").selectExpr(
+    found = stage_compactly(_links(twins, percent, count_links))
+    linked = stage_compactly(_linked_twins(twins, found, percent))
+    groups = join_spread(listed, linked, "likeness", "doc_id", "left").selectExpr(
         "doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS component_id", "coalesce(n_links, 0) AS n_links"
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Keep one row, with all its columns, of each of the ``similar_groups``: the one with the lowest ``doc_id``."""
     docs = _one_per_id(docs)
-    later = similar_groups(docs, width, percent).where("component_id != doc_id").select("doc_id")
-    return unboxed(join_spread(boxed(docs, "doc_id"), stage_compactly(later), "doc_id", "doc_id", "left_anti"))
+    later = similar_groups(docs, width, percent, count_links=False).where("component_id != doc_id").select("doc_id")
+    return unboxed(join_spread(boxed(docs, "doc_id"), stage_compactly(later), "doc_id", how="left_anti"))
 
 
 def _one_per_id(docs: DataFrame) -> DataFrame:
@@ -79,73 +69,54 @@ def _one_per_id(docs: DataFrame) -> DataFrame:
     return unboxed(boxed(docs, "doc_id").groupBy("doc_id").agg(*named(row="max_by(row, (row.text, to_json(row)))")))
 
 
-def _tiles(twins: DataFrame, percent: int) -> DataFrame:
-    """A row per tile, whose ``members`` are the lists of one block (``stored``) and of another or the same one."""
-    in_prefix = f"100 * so_far.to_come >= {percent} * size"
-    step = record(to_come="so_far.to_come - weight", length=f"so_far.length + int({in_prefix})")
-    prefix = f"aggregate(bundles.weight, {record(to_come='shared', length='0')}, (so_far, weight) -> {step}).length"
-    sent = twins.selectExpr("*", f"explode(array_distinct(slice(bundles.anchor, 1, {prefix}))) AS anchor")
+def _links(twins: DataFrame, percent: int, count_links: bool) -> DataFrame:
+    """Rows of ``node``, ``root`` and ``n_links`` that together connect, and with ``count_links`` count, every link.
 
-    fullness = f"sum(greatest({BLOCK_BUNDLES // BLOCK_LISTS}, size(bundles))) / {BLOCK_BUNDLES}"
-    loads = sent.groupBy("anchor").agg(*named(n_lists="count(*)", n_blocks=f"least(count(*), ceil({fullness}))"))
-    dealt = join_spread(sent, stage_compactly(loads.where("n_lists > 1").drop("n_lists")), "anchor", "node")
-    paired = dealt.selectExpr(
-        "*", "pmod(xxhash64(node), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS other"
-    )
-    member = record(
-        node="node",
-        size="size",
-        n_twins="n_twins",
-        stored="block <= other",
-        probes="block >= other",
-        n_holders="bundles.n_holders",
-        bundles="bundles.bundle",
-        weights="bundles.weight",
-        owned="transform(bundles.anchor, each -> each = anchor)",
-    )
-    tiles = paired.groupBy("anchor", *named(low="least(block, other)", high="greatest(block, other)"))
-    return tiles.agg(*named(members=f"collect_list({member})")).select("members")
+    Lists that the first pass has connected are a circle. For the counts, it shrinks to those that all link.
+    """
+    crowded = stage_compactly(crowded_anchors(twins, percent))
+    if crowded.isEmpty():
+        return links_across_circles(twins.selectExpr("*", "bigint(NULL) AS circle"), percent)
+    scouted = stage_compactly(links_in_crowds(twins, crowded, percent))
+    circles = stage_compactly(_with_lowest_roots(scouted).groupBy("node").agg(*named(**_MERGED)))
+    if count_links:
+        circles = stage_compactly(_cliques(_with_circles(twins, circles, "inner"), percent))
+    return links_across_circles(_with_circles(twins, circles, "left"), percent).unionByName(circles)
 
 
-def _join_tiles(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        found = np.concatenate([_join_tile(tile.values, percent) for tile in batch["members"]], axis=1)
-        yield pa.record_batch(list(found), schema=_FOUND)
+def _with_circles(twins: DataFrame, circles: DataFrame, how: str) -> DataFrame:
+    return join_spread(twins, circles.selectExpr("node", "root AS circle"), "node", how=how)
 
 
-def _join_tile(members: pa.StructArray, percent: int) -> np.ndarray:
-    """For each member with links here: its id, the lowest id that they lead to, and their number of documents."""
-    nodes, sizes, n_twins, stored, probes = (
-        np.asarray(members.field(name)) for name in ("node", "size", "n_twins", "stored", "probes")
-    )
-    n_holders, bundles, weights, owned = (
-        np.asarray(members.field(name).flatten()) for name in ("n_holders", "bundles", "weights", "owned")
-    )
-    in_order = np.lexsort((bundles, n_holders))
-    firsts = run_starts(bundles[in_order])
-    elements = np.empty(len(bundles), np.intp)
-    elements[in_order] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(bundles)))
-    paths = np.split(elements, np.cumsum(members.field("bundles").value_lengths())[:-1])
-    sets = WeightedSets(paths, sizes, weights[in_order[firsts]], owned[in_order[firsts]])
-
-    roots, n_links = nodes.copy(), np.zeros(len(nodes), np.int64)
-    for member, partners in similar_sets(sets, np.flatnonzero(stored), np.flatnonzero(probes), percent):
-        # A block that is joined with itself finds every pair twice, and each list with itself.
-        partners = partners[partners < member] if probes[member] else partners
-        n_links[member] += n_twins[partners].sum()
-        n_links[partners] += n_twins[member]
-        if (roots[partners] != roots[member]).any():
-            merging = np.unique(np.append(roots[partners], roots[member]))
-            roots[np.isin(roots, merging)] = merging[0]
-    return np.stack([nodes, roots, n_links])[:, n_links > 0]
+def _cliques(members: DataFrame, percent: int) -> DataFrame:
+    """The ``root`` and ``n_links`` of those members of each ``circle`` that are sure to link with one another.
+
+    A circle's core is the bundles that most of its members hold, so it is less than twice as long as their
+    average. Two sets that hold a and b of the core's c shingles share at least a + b - c. A member stays if
+    its half of that bound makes up its half of what a link needs.
+    """
+    sizes = stage_compactly(members.groupBy("circle").agg(*named(n_members="count(*)")))
+    member = ["circle", "node", "n_twins", "size"]
+    held = members.selectExpr(*member, "inline(bundles)").withColumns(columns(part="struct(circle, bundle)"))
+    holders = join_spread(held.groupBy("circle", "part", "weight").count(), sizes, "circle", "part")
+    cores = holders.where("2 * count > n_members").selectExpr("part", "sum(weight) OVER (PARTITION BY circle) AS core")
+
+    overlaps = join_spread(held, stage_compactly(cores), "part", "node").groupBy(*member, "core")
+    is_sure = f"{100 + percent} * (2 * in_core - core) >= {2 * percent} * size"
+    sure = stage_compactly(overlaps.agg(*named(in_core="sum(weight)")).where(is_sure))
+    cliques = with_group_totals(sure, ["circle"], "node", root=("min", "node"), n_docs=("sum", "n_twins"))
+    return cliques.selectExpr("node", "root", "n_docs - n_twins AS n_links")
+
+
+def _with_lowest_roots(found: DataFrame) -> DataFrame:
+    """Add a row for each node with the lowest ``root`` that the rows of ``found`` lead it to."""
+    roots = lowest_connected(found.where("node != root").select("node", "root"))
+    return found.unionByName(roots, allowMissingColumns=True)
 
 
 def _linked_twins(twins: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """The ``root`` and ``n_links`` of each ``likeness`` that has links. Twins link to each other if alike enough."""
-    roots = lowest_connected(found.where("node != root").select("node", "root"))
     among_twins = f"IF(100 * shared >= {percent} * (2 * size - shared), n_twins - 1, 0) AS n_links"
     parts = twins.selectExpr("node", "node AS root", among_twins, "likeness")
-    for more in (found, roots):
-        parts = parts.unionByName(more, allowMissingColumns=True)
-    merged = parts.groupBy("node").agg(*named(likeness="max(likeness)", root="min(root)", n_links="sum(n_links)"))
-    return merged.where("n_links > 0").drop("node")
+    parts = parts.unionByName(_with_lowest_roots(found), allowMissingColumns=True)
+    return parts.groupBy("node").agg(*named(likeness="max(likeness)", **_MERGED)).where("n_links > 0").drop("node")
