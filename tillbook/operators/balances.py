@@ -47,7 +47,7 @@ def carry_balances(rows: DataFrame, order: Ordering) -> DataFrame:
     """
     # Spark drops this shuffle where a window already holds each block together. It must come before
     # the join, whose own shuffle adaptive execution would be free to split in the middle of a block.
-    rows = order.cut(rows).repartition(*order.block)
+    rows = order.staged(order.cut(rows)).repartition(*order.block)
     if order.levels:
         rows = order.join_blocks(rows, _block_openings(rows, order))
         opening = "IF(period = _relayed.period, _relayed.carried, opening)"

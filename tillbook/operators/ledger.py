@@ -15,7 +15,6 @@ from tillbook.functions.sql import columns, when
 from tillbook.operators.balances import carry_balances
 from tillbook.operators.ordering import BEFORE, Measure, Ordering, by_sequence
 from tillbook.operators.validation import TYPED_FIELDS, check_commands
-from tillbook.sources.workspace import stage
 
 COMMAND_KEY = ["session_id", "seq"]
 LEDGER_COLUMNS = [*COMMAND_KEY, "op", "status", "reason", "amount_php", "balance_before", "balance_after"]
@@ -126,15 +125,11 @@ def replay(commands: DataFrame, *keep: str, order: Ordering | None = None, **mea
     Besides the ``LEDGER_COLUMNS`` it has the ``measures`` and the columns in ``keep``, which may be
     raw columns, typed fields or columns added by ``price``.
 
-    Small sessions take one shuffle. The work across the blocks of a large session reads each step's
-    result again, so those results are staged and the session's text is parsed once.
+    Small sessions take one shuffle, and the text of large ones is parsed once.
     """
-    order = order or session_order(commands)
-    raw, kept = [name for name in keep if name in commands.columns], [*keep, *measures]
-    uncut = Ordering(order.key, order.position)
-    small, large = order.separate(commands) if order.levels else (commands, None)
-    ledger = settle(price(gather_commands(small, uncut, *raw), uncut, **measures), uncut, *kept)
-    if large is None:
-        return ledger
-    priced = stage(price(stage(gather_commands(large, order, *raw)), order, **measures))
-    return ledger.union(settle(priced, order, *kept))
+    raw = [name for name in keep if name in commands.columns]
+
+    def run(part: DataFrame, order: Ordering) -> DataFrame:
+        return settle(price(gather_commands(part, order, *raw), order, **measures), order, *keep, *measures)
+
+    return (order or session_order(commands)).apart(commands, run)

@@ -9,7 +9,7 @@ blocks they are cut up in the same way.
     order.running(commands, last_op=BEFORE.nearest("op"), n_left=AFTER.count())
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
@@ -117,7 +117,8 @@ class Ordering:
     ``levels`` names the block-number columns from coarse to fine, each with the bits of the position
     that it drops, or ``None`` if the rows bring it along. Without levels, each key is one block.
     With ``large_keys``, only those values of the first key column are cut. Where they are too many
-    to name, ``large_table`` may list them. No key has more than ``max_blocks`` blocks.
+    to name, ``large_table`` may list them. No key has more than ``max_blocks`` blocks. With
+    ``stages_steps``, the results that the work across blocks reads again are staged.
     """
 
     key: tuple[str, ...]
@@ -126,6 +127,7 @@ class Ordering:
     max_blocks: int = 1
     large_keys: tuple[int, ...] = ()
     large_table: DataFrame | None = None
+    stages_steps: bool = False
 
     @property
     def block(self) -> list[str]:
@@ -170,7 +172,7 @@ class Ordering:
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Drop exact copies and bring each block together; later steps on blocks reuse this one shuffle."""
-        return self.pack(rows).selectExpr(*self.block, "inline_outer(_rows)")
+        return self.staged(self.pack(rows).selectExpr(*self.block, "inline_outer(_rows)"))
 
     def running(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column per measure, as if computed in a window over the whole key.
@@ -193,16 +195,29 @@ class Ordering:
         """Checkpoint costly ``rows`` if this ordering is going to read them more than once."""
         return checkpoint(rows) if self.levels else rows
 
+    def staged(self, rows: DataFrame) -> DataFrame:
+        """Stage ``rows`` if they are the large keys' side of ``apart``."""
+        return stage(rows) if self.stages_steps else rows
+
     def only_large(self, rows: DataFrame) -> DataFrame:
         """Leave out the keys known to be a single block, which need nothing from any other."""
         return rows.where(self._is_large)
 
-    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of the keys known to be small, which need no blocks at all, and the rest."""
+    def apart(self, rows: DataFrame, work: Callable[[DataFrame, "Ordering"], DataFrame]) -> DataFrame:
+        """Do ``work`` on the small keys and on the large ones apart, each with an ordering of its own.
+
+        Small keys need no blocks at all. Each step across the blocks of large keys reads its input
+        twice, which would double the plan every time, so their ordering stages the steps.
+        """
+        if not self.levels:
+            return work(rows, self)
         if self.large_table is None:
-            return rows.where(f"NOT {self._is_large}"), self.only_large(rows)
-        large = F.broadcast(self.large_table.toDF(self.key[0]))
-        return rows.join(large, self.key[0], "left_anti"), rows.join(large, self.key[0], "left_semi")
+            small, large = rows.where(f"NOT {self._is_large}"), self.only_large(rows)
+        else:
+            listed = F.broadcast(self.large_table.toDF(self.key[0]))
+            small, large = (rows.join(listed, self.key[0], how) for how in ("left_anti", "left_semi"))
+        in_blocks = replace(self, large_keys=(), large_table=None, stages_steps=True)
+        return work(small, Ordering(self.key, self.position)).union(work(large, in_blocks))
 
     def only_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """The rows of the distinct, stored ``keys``: by broadcast if they are few, else block by block."""

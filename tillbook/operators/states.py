@@ -65,15 +65,19 @@ def audited(saved: DataFrame) -> DataFrame:
     return checked.selectExpr("*", "size(violations) = 0 AND last_seq IS NOT NULL AS is_sound")
 
 
-def due_commands(commands: DataFrame, order: Ordering, known: DataFrame) -> DataFrame:
-    """Those raw ``commands`` that are still to run after the ``audited`` states in ``known``.
+def resume(commands: DataFrame, order: Ordering, known: DataFrame, *keep: str) -> DataFrame:
+    """``run_with_states`` for those raw ``commands`` that are still due after the ``audited`` states in ``known``.
 
-    Each comes once, checked and with its ``saved`` state. The text of the others is never parsed.
+    The text of the others is never parsed.
     """
-    gathered = order.gather(commands.select(*COMMAND_KEY, "op", *RAW_FIELDS))
-    resumed = with_saved_state(gathered, order, known.selectExpr(*STATE_COLUMNS, "is_sound"))
-    due = resumed.where("saved IS NULL OR saved.is_sound AND seq > saved.last_seq")
-    return read_commands(due, *order.levels, "saved")
+    saved = known.selectExpr(*STATE_COLUMNS, "is_sound")
+
+    def run(part: DataFrame, order: Ordering) -> DataFrame:
+        resumed = with_saved_state(order.gather(part), order, saved)
+        due = resumed.where("saved IS NULL OR saved.is_sound AND seq > saved.last_seq")
+        return run_with_states(order.staged(read_commands(due, *order.levels, "saved")), order, *keep)
+
+    return order.apart(commands.select(*COMMAND_KEY, "op", *RAW_FIELDS), run)
 
 
 def quarantine(known: DataFrame, commands: DataFrame, order: Ordering) -> dict[str, DataFrame]:

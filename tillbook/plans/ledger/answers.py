@@ -25,8 +25,7 @@ def resumed_session_answers(spark: SparkSession, source: Source, out_dir: str |
     known = checkpoint(states.audited(OPENING_STATE.read(spark, source)))
     commands = COMMANDS.read(spark, source)
     order = session_order(commands)
-    due = states.due_commands(commands, order, known)
-    ledger = states.run_with_states(due, order, "code", "code2", "converted", "n_days")
+    ledger = states.resume(commands, order, known, "code", "code2", "converted", "n_days")
     requests = checkpoint(ledger.where(is_op("exchange", "show_interest")))
     asked = [*COMMAND_KEY, "op"]
     exchanges = requests.where(succeeded("exchange")).selectExpr(*asked, "code AS src", "code2 AS dst", "converted")

@@ -6,6 +6,7 @@ from tillbook.functions.sql import columns
 from tillbook.operators import states
 from tillbook.operators.lateness import blank_late_balances, refuse_late
 from tillbook.operators.ledger import COMMAND_KEY, LEDGER_COLUMNS, gather_commands, price, session_order, settle
+from tillbook.operators.ordering import Ordering
 from tillbook.operators.states import SAVED_COLUMNS, STATE_COLUMNS
 from tillbook.sources.outputs import Changes, OutputFolder
 from tillbook.sources.tables import COMMANDS, OPENING_STATE, Source
@@ -34,9 +35,8 @@ def ledger_increment(spark: SparkSession, source: Source, out_dir: str | None =
     known = checkpoint(_known_states(OPENING_STATE.read(spark, source), output.merged("states", ["session_id"])))
     commands = COMMANDS.read(spark, source)
     order = session_order(commands)
-    due = states.due_commands(commands, order, known)
     with output.new_run() as run:
-        ledger = run.write("ledger", states.run_with_states(due, order))
+        ledger = run.write("ledger", states.resume(commands, order, known))
         outcome = checkpoint(_merge_states(known, states.closing_states(ledger)))
         to_store = Changes(_states_to_store(known, outcome), ["session_id"])
         run.write_all(states=to_store, **states.quarantine(known, commands, order))
@@ -50,11 +50,7 @@ def late_command_restatement(spark: SparkSession, source: Source, out_dir: str |
     differently is upserted into it, so a second run finds nothing to write.
     """
     commands = COMMANDS.read(spark, source)
-    order = session_order(commands)
-    gathered = gather_commands(commands, order, "received_at")
-    live = blank_late_balances(settle(price(refuse_late(gathered, order), order), order))
-    restated = settle(price(gathered, order), order)
-    compared = stage(restated.join(_as_struct(live, COMMAND_KEY, "live").hint("merge"), COMMAND_KEY))
+    compared = stage(session_order(commands).apart(commands, _beside_live))
 
     output = OutputFolder(spark, out_dir)
     stored = output.merged("ledger", COMMAND_KEY)
@@ -81,6 +77,13 @@ def late_command_restatement(spark: SparkSession, source: Source, out_dir: str |
     )
 
 
+def _beside_live(commands: DataFrame, order: Ordering) -> DataFrame:
+    """The full replay of ``commands``, with each one's row of the live ledger in ``live``."""
+    gathered = gather_commands(commands, order, "received_at")
+    live = blank_late_balances(settle(price(refuse_late(gathered, order), order), order))
+    return settle(price(gathered, order), order).join(_as_struct(live, COMMAND_KEY, "live").hint("merge"), COMMAND_KEY)
+
+
 def _known_states(opening: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Each session's stored state, or else its opening state, audited and with flat rates."""
     known = opening.selectExpr("*", "false AS is_stored")

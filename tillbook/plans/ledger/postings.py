@@ -7,7 +7,7 @@ from tillbook.functions.commands import FUNDS_CHECKED, is_op, succeeded
 from tillbook.functions.sql import when
 from tillbook.operators.balances import carry_balances
 from tillbook.operators.ledger import COMMAND_KEY, balance_commands, gather_commands, price, replay, session_order
-from tillbook.operators.ordering import AFTER, THROUGH
+from tillbook.operators.ordering import AFTER, THROUGH, Ordering
 from tillbook.plans.publishing import publish_checked
 from tillbook.sources.tables import COMMANDS, Source
 from tillbook.sources.workspace import checkpoint
@@ -46,18 +46,7 @@ def deposits(spark: SparkSession, source: Source) -> DataFrame:
     and a generation's total is its last running sum.
     """
     commands = COMMANDS.read(spark, source).where(is_op("deposit", "record_rate", "register"))
-    order = session_order(commands)
-    priced = price(gather_commands(commands, order), order).where(succeeded("deposit"))
-    listed, generations = [*COMMAND_KEY, "generation", "code", "amount", "amount_php"], order.within("generation")
-    if order.levels:
-        # A window would add up each block first, which changes the last digits. The fold adds one by one.
-        steps = ["generation AS period", "0D AS opening", "1D AS growth", "amount_php AS movement"]
-        folded = carry_balances(priced.selectExpr(*listed, *order.levels, *steps), order)
-        summed = checkpoint(folded.selectExpr(*listed, "carried + amount_php AS running_php"))
-    else:
-        summed = generations.running(priced, running_php=THROUGH.sum("amount_php"))
-    totals = generations.running(summed, last_php=AFTER.max("running_php"))
-    return totals.selectExpr(*listed, "running_php", "coalesce(last_php, running_php) AS total_php")
+    return session_order(commands).apart(commands, _totalled_deposits)
 
 
 def withdrawals(spark: SparkSession, source: Source) -> DataFrame:
@@ -76,3 +65,17 @@ def withdrawals(spark: SparkSession, source: Source) -> DataFrame:
         "balance_after",
         "IF(reason IS NULL, 0, amount_php - balance_before) AS shortfall_php",
     )
+
+
+def _totalled_deposits(commands: DataFrame, order: Ordering) -> DataFrame:
+    priced = price(gather_commands(commands, order), order).where(succeeded("deposit"))
+    listed, generations = [*COMMAND_KEY, "generation", "code", "amount", "amount_php"], order.within("generation")
+    if order.levels:
+        # A window would add up each block first, which changes the last digits. The fold adds one by one.
+        steps = ["generation AS period", "0D AS opening", "1D AS growth", "amount_php AS movement"]
+        folded = carry_balances(priced.selectExpr(*listed, *order.levels, *steps), order)
+        summed = checkpoint(folded.selectExpr(*listed, "carried + amount_php AS running_php"))
+    else:
+        summed = generations.running(priced, running_php=THROUGH.sum("amount_php"))
+    totals = generations.running(summed, last_php=AFTER.max("running_php"))
+    return totals.selectExpr(*listed, "running_php", "coalesce(last_php, running_php) AS total_php")

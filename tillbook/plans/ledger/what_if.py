@@ -10,7 +10,7 @@ from tillbook.functions.sql import columns, named
 from tillbook.functions.utc import utc_date
 from tillbook.operators.bank_rates import good_quotes, with_bank_rates
 from tillbook.operators.ledger import COMMAND_KEY, gather_commands, price, replay, session_order, settle
-from tillbook.operators.ordering import BEFORE
+from tillbook.operators.ordering import BEFORE, Ordering
 from tillbook.sources.tables import COMMANDS, RATE_QUOTES, Source
 from tillbook.sources.workspace import stage
 
@@ -58,12 +58,15 @@ def ledger_with_interest(spark: SparkSession, source: Source) -> DataFrame:
     Interest runs by the terminal's date, and only when that date passes the latest one seen so far.
     """
     commands = COMMANDS.read(spark, source).selectExpr("*", f"{utc_date('entered_at')} AS entry_date")
-    order = session_order(commands)
-    priced = price(gather_commands(commands, order, "entry_date"), order, kept_date=BEFORE.max("entry_date"))
-    growth = f"IF(entry_date > kept_date, {growth_factor(STANDARD_RATE, 'datediff(entry_date, kept_date)')}, 1D)"
     totals = named(
         balance_php="max_by(balance_after, seq)",
         interest_php="sum(credited_php)",
         n_refused=f"count_if({LACKS_FUNDS})",
     )
-    return settle(priced, order, growth=growth).groupBy("session_id").agg(*totals)
+    return session_order(commands).apart(commands, _with_interest).groupBy("session_id").agg(*totals)
+
+
+def _with_interest(commands: DataFrame, order: Ordering) -> DataFrame:
+    priced = price(gather_commands(commands, order, "entry_date"), order, kept_date=BEFORE.max("entry_date"))
+    growth = f"IF(entry_date > kept_date, {growth_factor(STANDARD_RATE, 'datediff(entry_date, kept_date)')}, 1D)"
+    return settle(priced, order, growth=growth)

@@ -12,6 +12,7 @@ from tillbook.functions.sql import named
 from tillbook.operators import states
 from tillbook.operators.lateness import ON_TIME, blank_late_balances, refuse_late
 from tillbook.operators.ledger import COMMAND_KEY, LEDGER_COLUMNS, gather_commands, session_order
+from tillbook.operators.ordering import Ordering
 from tillbook.operators.validation import RAW_FIELDS, TYPED_FIELDS, check_commands, failing
 from tillbook.plans.publishing import REJECT_COLUMNS
 from tillbook.sources.outputs import Changes, Run, bucket_of
@@ -55,11 +56,13 @@ def stream_balances(
 
 def _extend_ledger(batch: DataFrame, run: Run) -> None:
     commands = first_deliveries(batch, run, COMMAND_KEY)
-    order = session_order(commands)
     saved = run.output.look_up("states", _SESSION_KEY, commands.select(_SESSION_KEY).distinct(), _BY_SESSION)
-    gathered = states.with_saved_state(gather_commands(commands, order, "received_at", *RAW_FIELDS), order, saved)
-    outcomes = states.run_with_states(refuse_late(gathered, order), order, *RAW_FIELDS)
-    ledger = run.write("ledger", blank_late_balances(outcomes))
+
+    def outcomes(part: DataFrame, order: Ordering) -> DataFrame:
+        gathered = states.with_saved_state(gather_commands(part, order, "received_at", *RAW_FIELDS), order, saved)
+        return states.run_with_states(refuse_late(gathered, order), order, *RAW_FIELDS)
+
+    ledger = run.write("ledger", blank_late_balances(session_order(commands).apart(commands, outcomes)))
     run.write_all(
         rejects=failing(ledger).selectExpr(*REJECT_COLUMNS),
         states=Changes(states.closing_states(ledger.where(ON_TIME)), _SESSION_KEY, _BY_SESSION),
@@ -91,8 +94,11 @@ def _correct_balances(batch: DataFrame, run: Run) -> None:
 
 def _replay_stretches(commands: DataFrame, saved: DataFrame | None) -> DataFrame:
     """The closing state and the overdrafts of each stretch of checked ``commands``."""
-    order = session_order(commands)
-    ledger = states.run_with_states(states.with_saved_state(order.gather(commands), order, saved), order, "stretch")
+
+    def outcomes(part: DataFrame, order: Ordering) -> DataFrame:
+        return states.run_with_states(states.with_saved_state(order.gather(part), order, saved), order, "stretch")
+
+    ledger = session_order(commands).apart(commands, outcomes)
     return checkpoint(states.closing_states(ledger, "stretch", n_refused=f"count_if({LACKS_FUNDS})"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators import states
 from tillbook.operators.lateness import ON_TIME, refuse_late
 from tillbook.operators.ledger import gather_commands, session_order
+from tillbook.operators.ordering import Ordering
 from tillbook.operators.printing import PRINTED_COLUMNS, replies
 from tillbook.sources.outputs import Changes, Run, bucket_of
 from tillbook.sources.tables import COMMANDS, OPENING_STATE, Source
@@ -46,10 +47,7 @@ def _reply(opening: DataFrame, batch: DataFrame, run: Run) -> None:
     if stored is not None:
         saved = saved.unionByName(stored.selectExpr("*", "true AS is_sound"))
 
-    gathered = states.with_saved_state(gather_commands(commands, order, "received_at", *_CURRENCY_FIELDS), order, saved)
-    due = gathered.where("(NOT saved.is_sound OR seq <= saved.resumed_after) IS NOT TRUE")
-    due = refuse_late(due.selectExpr("*", "saved.resumed_after"), order)
-    ledger = stage(states.run_with_states(due, order, *PRINTED_COLUMNS, *_CURRENCY_FIELDS, "resumed_after"))
+    ledger = stage(order.apart(commands, partial(_outcomes, saved)))
     closing = states.closing_states(ledger.where(ON_TIME), resumed_after="max(resumed_after)")
     held = states.quarantine(opened, commands, order)
     run.write_all(
@@ -58,3 +56,10 @@ def _reply(opening: DataFrame, batch: DataFrame, run: Run) -> None:
         quarantined_states=Changes(held["quarantined_states"], _SESSION_KEY),
         quarantined_commands=held["quarantined_commands"],
     )
+
+
+def _outcomes(saved: DataFrame, commands: DataFrame, order: Ordering) -> DataFrame:
+    gathered = states.with_saved_state(gather_commands(commands, order, "received_at", *_CURRENCY_FIELDS), order, saved)
+    due = gathered.where("(NOT saved.is_sound OR seq <= saved.resumed_after) IS NOT TRUE")
+    due = refuse_late(due.selectExpr("*", "saved.resumed_after"), order)
+    return states.run_with_states(due, order, *PRINTED_COLUMNS, *_CURRENCY_FIELDS, "resumed_after")
