@@ -20,7 +20,7 @@ ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "x", "12 34", "😀 é́ İ ß ǅ 
 # Names that the operators use for their own working columns and variables.
 WORKING_NAMES = (
     "row _salt count size length lines line words terms body at span spans draw origin document site place "
-    "serial number score kept weight bundles fingerprint n_tokens"
+    "serial number score kept weight bundles fingerprint n_tokens node bucket depth path band vector is_anchor x"
 ).split()
 
 

@@ -1,9 +1,12 @@
 """Slow, plain versions of the text operators, to hold the Spark ones against."""
 
+import hashlib
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
+from operator import mul
+from types import SimpleNamespace
 
 BASE_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -94,3 +97,58 @@ def targets(sizes: dict, weights: dict, share: float = 1.0, cap: int = 3) -> dic
         if not above:
             return capped | open_ones
         capped |= above
+
+
+def hard_negatives(
+    rows: list[tuple], is_anchor, n_positives: int = 5, n_negatives: int = 5, percents: tuple = (80, 100)
+) -> list[tuple]:
+    """The triples among rows of id, vector and label, by scoring every row against every anchor."""
+    usable = {
+        vec_id: ([math.floor(256 * x) for x in vector], label)
+        for vec_id, vector, label in rows
+        if None not in (vec_id, vector, label) and all(x is not None and math.isfinite(x) for x in vector)
+    }
+    triples = []
+    for anchor_id in filter(is_anchor, usable):
+        anchor, own = usable[anchor_id]
+        others = [(sum(map(mul, anchor, v)), i, label) for i, (v, label) in usable.items() if i != anchor_id]
+        others.sort(key=lambda other: (-other[0], other[1]))
+        for positive, positive_id, _ in [other for other in others if other[2] == own][:n_positives]:
+            low, high = (percent * positive for percent in percents)
+            hard = [(i, score) for score, i, label in others if label != own and low <= 100 * score <= high]
+            ranked = enumerate(hard[:n_negatives], 1)
+            triples += [(anchor_id, positive_id, rank, i, positive, score) for rank, (i, score) in ranked]
+    return sorted(triples)
+
+
+def conversations(turns: list[tuple]) -> dict[int, list[tuple[str, str]]]:
+    """The roles and texts of each id, in order, from rows of id, turn, role and text."""
+    found = defaultdict(list)
+    keyed = ((c, n is not None, n or 0, role or "", text or "") for c, n, role, text in turns if c is not None)
+    for conv_id, _, _, role, text in sorted(keyed):
+        found[conv_id].append((role, text))
+    return dict(found)
+
+
+def trie_nodes(spoken: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """The rows of the prefix trie, by inserting one conversation after another from the root down."""
+    nodes = [SimpleNamespace(parent=None, depth=0, size=0, members=[], ends=[], children={})] if spoken else []
+    for conv_id, turns in sorted(spoken.items()):
+        node = nodes[0]
+        node.members.append(conv_id)
+        for depth, turn in enumerate(turns, 1):
+            if turn not in node.children:
+                size = len(turn[1].encode())
+                nodes.append(SimpleNamespace(parent=node, depth=depth, size=size, members=[], ends=[], children={}))
+                node.children[turn] = nodes[-1]
+            node = node.children[turn]
+            node.members.append(conv_id)
+        node.ends.append(str(conv_id))
+    rows = []
+    for node in reversed(nodes):
+        node.n_leaves = sum(child.n_leaves for child in node.children.values()) or 1
+        node.saved = (len(node.members) - 1) * node.size + sum(child.saved for child in node.children.values())
+        place = (node.members[0], node.depth, node.parent and node.parent.members[0])
+        digest = hashlib.sha256(",".join(node.ends).encode()).hexdigest()
+        rows.append((*place, len(node.members), len(node.children), node.n_leaves, node.saved, digest))
+    return sorted(rows)

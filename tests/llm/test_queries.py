@@ -10,7 +10,7 @@ import pytest
 import corpus_pipeline
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashes
-from tillbook.catalog import duckdb_sql
+from tillbook.catalog import duckdb_sql, statements
 from tillbook.llm import queries
 from tillbook.llm.chat import format_conversations
 from tillbook.llm.tables import CONVERSATIONS, DOCUMENTS
@@ -29,7 +29,7 @@ def runs_python(rows) -> bool:
     return bool(re.search("Python|Arrow|Pandas", rows._jdf.queryExecution().sparkPlan().toString()))
 
 
-@pytest.mark.parametrize("job", [queries.boilerplate_free_texts, queries.near_duplicate_groups])
+@pytest.mark.parametrize("job", [job for job in JOBS if job.__name__ in statements()])
 def test_a_job_matches_its_sql(spark, sample_dir, job):
     with duckdb.connect() as database:
         database.read_parquet(DOCUMENTS.path(sample_dir)).create_view("documents")

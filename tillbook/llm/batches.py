@@ -2,7 +2,7 @@
 
 import ctypes
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -11,6 +11,9 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillbook.llm.frames import shuffle_partitions
 
 # A task's working arrays are a few dozen times the size of the text that it holds at once.
 SLICE_BYTES = 2 << 20
@@ -32,7 +35,7 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise([*firsts, len(texts)]))
 
 
-def map_batches(rows: DataFrame, work: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, work: Callable[[Iterator], Iterator], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` in small batches, by workers that give their memory back afterwards."""
     _keep_batches_small(rows.sparkSession)
 
@@ -43,6 +46,35 @@ def map_batches(rows: DataFrame, work: Callable[[Iterator], Iterator], schema: s
     return rows.mapInArrow(task, schema)
 
 
+def map_groups(
+    rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], np.ndarray], names: Sequence[str]
+) -> DataFrame:
+    """Turn the rows of each integer ``key`` into a matrix of integers, whose columns get these ``names``.
+
+    Unlike in ``applyInArrow``, many small groups share a batch on their way to Python and back.
+    """
+
+    def results(groups: list[list[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+        if groups:
+            matrices = [work(pa.concat_batches(parts) if parts[1:] else parts[0]) for parts in groups]
+            yield pa.record_batch(list(np.vstack(matrices).T), names=list(names))
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups, last_key = [], None
+        for batch in filter(len, batches):
+            keys = batch[key].to_numpy()
+            runs = [[batch[first:end]] for first, end in pairwise([*run_starts(keys).tolist(), len(keys)])]
+            if keys[0] == last_key:
+                groups[-1] += runs.pop(0)
+            *complete, unfinished = groups + runs
+            yield from results(complete)
+            groups, last_key = [unfinished], keys[-1]
+        yield from results(groups)
+
+    in_order = rows.repartition(shuffle_partitions(rows), key).sortWithinPartitions(key)
+    return map_batches(in_order, task, ", ".join(f"{name} bigint" for name in names))
+
+
 def map_texts(compute: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:
     """The column that ``compute`` makes of ``text``, one slice at a time."""
     _keep_batches_small(SparkSession.active())
@@ -67,6 +99,17 @@ def _keep_batches_small(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
 
 
+def packed_rows(matrix: np.ndarray) -> pa.Array:
+    """The bytes of each row of ``matrix``."""
+    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix.tobytes())]).cast(pa.binary())
+
+
+def matrix_of(packed: pa.Array | pa.ChunkedArray, value_type: type | np.dtype) -> np.ndarray:
+    """The matrix of at least one of these ``packed_rows``."""
+    return np.frombuffer(b"".join(packed.to_pylist()), value_type).reshape(len(packed), -1)
+
+
 def code_points(text: str) -> np.ndarray:
     """The characters of ``text`` as numbers."""
     return np.frombuffer(text.encode("utf-32-le"), "<u4")

@@ -21,6 +21,14 @@ def unboxed(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
+def one_per_id(rows: DataFrame, key: str, greatest: str) -> DataFrame:
+    """For each non-null ``key``, its row with the ``greatest`` value. Rows are shuffled only if a key repeats."""
+    rows = rows.where(f"{key} IS NOT NULL")
+    if rows.groupBy(key).count().where("count > 1").isEmpty():
+        return rows
+    return unboxed(boxed(rows, key).groupBy(key).agg(F.expr(f"max_by(row, (row.{greatest}, to_json(row))) AS row")))
+
+
 def fields_of(struct: Column) -> Column:
     """The fields of a costly struct as columns. As a generator it is computed once, whatever reads or filters it."""
     return F.inline(F.array(struct))

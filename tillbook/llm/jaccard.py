@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.sql import columns, named, when
 from tillbook.llm.expressions import record, total
-from tillbook.llm.frames import boxed, join_spread, unboxed
+from tillbook.llm.frames import boxed, join_spread, one_per_id, unboxed
 from tillbook.llm.shared_shingles import shared_bundles
 from tillbook.llm.tiles import crowded_anchors, links_across_circles, links_in_crowds
 from tillbook.operators.components import lowest_connected
@@ -40,7 +40,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, count_lin
         raise ValueError("percent must be above 0 and at most 100.")
     may_link = f"shared > 0 AND 100 * shared >= {percent} * size"
     likeness = record(rarest="bundles[0].bundle", digest="xxhash64(size, bundles)")
-    with shared_bundles(_one_per_id(docs.select(docs["doc_id"].cast("bigint"), "text")), width) as bundled:
+    texts = one_per_id(docs.select(docs["doc_id"].cast("bigint"), "text"), "doc_id", "text")
+    with shared_bundles(texts, width) as bundled:
         weighed = bundled.withColumns(columns(shared=total("bundles.weight")))
         listed = stage_compactly(weighed.selectExpr("*", f"{when(may_link, likeness)} AS likeness"))
 
@@ -56,19 +57,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, count_lin
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Keep one row, with all its columns, of each of the ``similar_groups``: the one with the lowest ``doc_id``."""
-    docs = _one_per_id(docs)
+    docs = one_per_id(docs, "doc_id", "text")
     later = similar_groups(docs, width, percent, count_links=False).where("component_id != doc_id").select("doc_id")
     return unboxed(join_spread(boxed(docs, "doc_id"), stage_compactly(later), "doc_id", how="left_anti"))
 
 
-def _one_per_id(docs: DataFrame) -> DataFrame:
-    """One row for each id. The texts are shuffled for that only if a scan of the ids finds a repeat."""
-    docs = docs.where("doc_id IS NOT NULL")
-    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return docs
-    return unboxed(boxed(docs, "doc_id").groupBy("doc_id").agg(*named(row="max_by(row, (row.text, to_json(row)))")))
-
-
 def _links(twins: DataFrame, percent: int, count_links: bool) -> DataFrame:
     """Rows of ``node``, ``root`` and ``n_links`` that together connect, and with ``count_links`` count, every link.
 

@@ -7,6 +7,7 @@ from tillbook.llm.jaccard import similar_groups
 from tillbook.llm.labelers import SHAPES
 from tillbook.llm.language import learn_languages, with_language
 from tillbook.llm.mixing import cyclic_weights, draw_mix
+from tillbook.llm.near_dedup import minhash_classes
 from tillbook.llm.packing import pack_pieces
 from tillbook.llm.personal_data import learn_span_model, with_personal_spans
 from tillbook.llm.pieces import cut_pieces
@@ -72,6 +73,11 @@ def near_duplicate_groups(spark: SparkSession, source: Source) -> DataFrame:
     return similar_groups(DOCUMENTS.read(spark, source))
 
 
+def word_pair_duplicates(spark: SparkSession, source: Source) -> DataFrame:
+    """Each document's class of copies that share four fifths of their word pairs, and whether it is the one kept."""
+    return minhash_classes(DOCUMENTS.read(spark, source), width=2, percent=80)
+
+
 def quality_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     """Each document's quality measures, and whether it is kept."""
     return check_quality(DOCUMENTS.read(spark, source).select("doc_id", "text", "lang")).drop("lang")

@@ -1,4 +1,4 @@
-"""The inputs of the text jobs: two tables and the tokenizers' vocabulary files."""
+"""The inputs of the text jobs: three tables and the tokenizers' vocabulary files."""
 
 import os
 from pathlib import Path
@@ -15,6 +15,7 @@ CONVERSATIONS = Table(
     "conv_id bigint, turn bigint, role string, text string",
     key=("conv_id", "turn", "role", "text"),
 )
+EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>, label int", key=("vec_id",))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
