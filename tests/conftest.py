@@ -29,6 +29,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.execution.arrow.maxRecordsPerBatch": "257",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.log.level": "OFF",
@@ -74,5 +75,8 @@ def awkward_dir(tmp_path_factory, awkward_rows) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
-    """Every table without rows."""
-    return write_tables(tmp_path_factory.mktemp("empty"), **{table.name: [] for table in TABLES})
+    """Every table without rows, and every folder of text files without any."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in ("scripts", "conversions.csv", "conversions.json"):
+        (folder / name).mkdir()
+    return write_tables(folder, **{table.name: [] for table in TABLES})

@@ -135,7 +135,8 @@ def test_a_stream_that_has_lost_its_progress_fails(spark, tmp_path):
 
 
 def test_every_stream_is_covered():
-    assert set(ARRIVAL_ORDERS) == {name for name in jobs() if name.startswith("stream_")}
+    """The stream of script files has no table to be cut up, and is crashed in a test of its own."""
+    assert {*ARRIVAL_ORDERS, "stream_script_files"} == {name for name in jobs() if name.startswith("stream_")}
 
 
 def test_a_stream_needs_its_folder_but_no_files_yet(spark, tmp_path):

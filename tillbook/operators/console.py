@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 
 from tillbook.domain import OPS
 from tillbook.functions.currency import selected_code
-from tillbook.functions.numbers import parse_number
+from tillbook.functions.numbers import is_positive, parse_number
 from tillbook.functions.sql import columns, literal, literals, look_up, named, when
-from tillbook.functions.text import trim
+from tillbook.functions.text import clean_name, trim
 from tillbook.operators.automaton import walk
 from tillbook.operators.ordering import THROUGH, Ordering, by_sequence
 from tillbook.operators.validation import RAW_FIELDS
@@ -118,6 +118,21 @@ def script_endings(turns: DataFrame) -> DataFrame:
     )
 
 
+def prepared_lines(lines: DataFrame) -> DataFrame:
+    """Each line with all that it could mean, for a reader that takes one line at a time.
+
+    It is an ``op`` at the menu, and a usable ``code``, ``amount`` or ``holder_name`` at the prompts for those.
+    For each prompt, ``moves`` has the one that would come next.
+    """
+    readings = _read_every_way(lines).selectExpr("*", "struct(*) AS item", f"{parse_number('line_text')} AS number")
+    meanings = named(
+        amount=when(is_positive("number"), "number"),
+        holder_name=clean_name("line_text"),
+        moves=f"transform(sequence(0, {len(Prompt) - 1}), state -> {NEXT_PROMPT})",
+    )
+    return readings.select(*lines.columns, "op", "code", *meanings)
+
+
 def _read_every_way(lines: DataFrame) -> DataFrame:
     """Only the earlier lines tell what a line is, so it is read as a choice, an answer, a currency and a number."""
     readings = lines.withColumns(columns(word=trim("line_text"))).withColumns(

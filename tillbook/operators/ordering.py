@@ -12,7 +12,7 @@ blocks they are cut up in the same way.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.aggregates import first_set, last_set
@@ -251,6 +251,11 @@ class Ordering:
         return carries.where(" OR ".join(f"{name} IS NOT NULL" for name in far))
 
 
+def max_key_rows(spark: SparkSession) -> int:
+    """The most rows of one key that a task is given."""
+    return int(spark.conf.get(MAX_KEY_ROWS_SETTING, str(MAX_KEY_ROWS)))
+
+
 def by_sequence(rows: DataFrame, key: str | None, position: str) -> Ordering:
     """Order by an integer that is unique within its integer ``key``, such as a line number in a script.
 
@@ -259,7 +264,7 @@ def by_sequence(rows: DataFrame, key: str | None, position: str) -> Ordering:
     ``rows`` and for what is derived from them row by row.
     """
     whole_keys = Ordering((key,) if key else (), position)
-    max_rows = int(rows.sparkSession.conf.get(MAX_KEY_ROWS_SETTING, str(MAX_KEY_ROWS)))
+    max_rows = max_key_rows(rows.sparkSession)
     lowest, highest = rows.selectExpr(f"coalesce(min({position}), 0)", f"coalesce(max({position}), 0)").first()
     if highest - lowest < max_rows:
         return whole_keys

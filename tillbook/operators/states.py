@@ -17,14 +17,7 @@ from tillbook.operators.ledger import COMMAND_KEY, price, read_commands, settle
 from tillbook.operators.ordering import THROUGH, Ordering
 from tillbook.operators.validation import RAW_FIELDS
 
-_STATE_TYPES = {
-    "session_id": "bigint",
-    "holder_name": "string",
-    **dict.fromkeys(["balance_php", *RATE_COLUMNS.values(), "annual_rate"], "double"),
-    "last_seq": "bigint",
-}
-STATE_COLUMNS = list(_STATE_TYPES)
-STATE_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in _STATE_TYPES.items())
+STATE_COLUMNS = ["session_id", "holder_name", "balance_php", *RATE_COLUMNS.values(), "annual_rate", "last_seq"]
 SAVED_COLUMNS = ["session_id", "holder_name", "balance_php", "rates", "annual_rate", "last_seq"]
 
 
@@ -80,11 +73,16 @@ def resume(commands: DataFrame, order: Ordering, known: DataFrame, *keep: str) -
     return order.apart(commands.select(*COMMAND_KEY, "op", *RAW_FIELDS), run)
 
 
+def unsound_states(known: DataFrame) -> DataFrame:
+    """Those ``audited`` states that cannot be resumed from, as they were saved and with their ``violations``."""
+    return known.where("NOT is_sound").selectExpr(*SAVED_COLUMNS, "violations")
+
+
 def quarantine(known: DataFrame, commands: DataFrame, order: Ordering) -> dict[str, DataFrame]:
     """The tables of the unsound states among the stored, ``audited`` ones in ``known``, and of their commands."""
-    unsound = known.where("NOT is_sound")
+    unsound = unsound_states(known)
     return {
-        "quarantined_states": unsound.selectExpr(*SAVED_COLUMNS, "violations"),
+        "quarantined_states": unsound,
         "quarantined_commands": order.only_keys(commands, unsound.select("session_id")).distinct(),
     }
 

@@ -53,6 +53,7 @@ class Changes:
     changes: DataFrame
     key: Sequence[str]
     part: str | None = None
+    compacts: bool = True
 
 
 class OutputFolder:
@@ -96,6 +97,10 @@ class OutputFolder:
         """A table that each run adds rows to, or some of its ``parts``; ``None`` if no run wrote any."""
         return _read(self.spark, self.folders(table, parts))
 
+    def appended_by(self, table: str, numbers: Container[int]) -> DataFrame | None:
+        """The rows that the runs with these ``numbers`` added to a table; ``None`` if they added none."""
+        return _read(self.spark, _folders([run for run in self.runs if run.number in numbers], table, None))
+
     def merged(
         self, table: str, key: Sequence[str], only: DataFrame | None = None, parts: Container[int] | None = None
     ) -> DataFrame | None:
@@ -151,18 +156,27 @@ class Run:
         key: Sequence[str],
         part: str | None = None,
         removed: DataFrame | None = None,
+        compacts: bool = True,
     ) -> None:
         """Replace the stored rows of every key in ``changes``, and drop those of the other keys in ``removed``.
 
-        ``part`` is an integer expression that is the same for all rows of a key.
+        ``part`` is an integer expression that is the same for all rows of a key. Unless it ``compacts``,
+        the run writes its changes alone, and ``compact`` is left to a run of its own.
         """
         changes = changes.selectExpr("*", "true AS _stands")
         if removed is not None:
             changes = changes.unionByName(removed, allowMissingColumns=True)
         self._write_parts(table, changes, key, part)
-        runs = [*self.output.runs, self]
-        due = {number for number in self.parts(table) if len(_folders(runs, table, {number})) > MAX_CHANGE_SETS}
-        if folders := _folders(runs, table, due):
+        if compacts:
+            runs = [*self.output.runs, self]
+            due = {number for number in self.parts(table) if len(_folders(runs, table, {number})) > MAX_CHANGE_SETS}
+            self.compact(table, key, part, due)
+
+    def compact(
+        self, table: str, key: Sequence[str], part: str | None = None, parts: Container[int] | None = None
+    ) -> None:
+        """Write an upserted table, or some of its ``parts``, whole, so that its readers need no earlier run."""
+        if folders := _folders([*self.output.runs, self], table, parts):
             whole = _current(_read(self.output.spark, folders), key, folders).selectExpr("*", "true AS _stands")
             self._write_parts(WHOLE.format(table=table), whole, key, part)
 

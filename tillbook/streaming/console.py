@@ -1,4 +1,4 @@
-"""Following console scripts line by line."""
+"""Following console scripts line by line, from a table of lines or from the script files as they grow."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,22 +7,16 @@ from tillbook.functions.sql import named
 from tillbook.operators import console, states
 from tillbook.operators.console import AWAITING_FIELD, ENDED, Prompt
 from tillbook.operators.ledger import gather_commands
-from tillbook.operators.ordering import Ordering
-from tillbook.sources.outputs import Run, bucket_of
+from tillbook.operators.ordering import THROUGH, Ordering
+from tillbook.sources.growing import follow_script_files
+from tillbook.sources.outputs import Changes, OutputFolder, Run
 from tillbook.sources.tables import CONSOLE_LINES, Source
 from tillbook.sources.workspace import checkpoint
-from tillbook.streaming.runner import CATCH_UP, Pace, no_rows, run_stream
+from tillbook.streaming.keyed import KeyedBatch, run_keyed
+from tillbook.streaming.machines import ACCOUNT_FIELDS, ScriptReader
+from tillbook.streaming.runner import CATCH_UP, Pace
 
-# What is kept of a script between batches. ``open_lines`` are those of a turn that is not finished.
-SCRIPT_SCHEMA = f"""
-    script_id bigint,
-    is_open boolean,
-    last_line_no bigint,
-    open_lines array<struct<line_no: bigint, line_text: string>>,
-    account struct<{states.STATE_SCHEMA}>,
-    n_applied bigint"""
-
-_BY_SCRIPT = bucket_of("script_id")
+_FILE_LINE = ("script_id", "file_line", "line_no AS byte_offset", "line_text")
 
 
 def stream_console_scripts(
@@ -30,69 +24,104 @@ def stream_console_scripts(
 ) -> DataFrame:
     """Keep each script's account current as its lines arrive in order. Upserts 'scripts'.
 
-    A batch may end inside a command. The few lines of the unfinished turn are then kept and read
-    again with the next batch, and the command acts once, as soon as its last field is there.
+    A batch may end inside a command. The command acts once, as soon as its last field is there.
     """
-    output = run_stream(CONSOLE_LINES.read_stream(spark, source, pace.files_per_batch), _advance, out_dir, pace)
+    lines = console.prepared_lines(CONSOLE_LINES.read_stream(spark, source, pace.files_per_batch))
+    return script_accounts(run_keyed(lines, ScriptReader(), _keep_scripts, out_dir, pace))
+
+
+def stream_script_files(
+    spark: SparkSession, source: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Follow the files ``scripts/<script_id>.txt`` of a data folder as they grow, and take each completed line once.
+
+    A line counts when its LF or CRLF has arrived, so a file may be cut anywhere, even inside a character.
+    Returns every line so far, with its ``file_line`` from 1 and the ``byte_offset`` at which it starts.
+    A batch takes all that has been appended, whatever ``files_per_batch`` says.
+
+    Appends to 'lines', and upserts 'scripts', from which ``script_accounts`` reads the current accounts.
+    """
+    lines = follow_script_files(spark, f"{source}/scripts").withColumnRenamed("byte_offset", "line_no")
+    output = run_keyed(console.prepared_lines(lines), ScriptReader(returns_lines=True), _keep_lines, out_dir, pace)
+    return output.appended("lines")
+
+
+def script_accounts(output: OutputFolder) -> DataFrame:
+    """The holder and balance of each script that a stream has followed, its applied commands and whether it is open."""
     return output.merged("scripts", ["script_id"]).selectExpr(
         "script_id",
         f"{holder_label('account.holder_name')} AS holder_name",
-        "coalesce(account.balance_php, 0) AS balance_php",
+        "account.balance_php",
         "n_applied",
         "is_open",
     )
 
 
-def _advance(arrived: DataFrame, run: Run) -> None:
-    scripts = run.output.look_up("scripts", ["script_id"], arrived.select("script_id").distinct(), _BY_SCRIPT)
-    if scripts is None:
-        scripts, lines = no_rows(arrived.sparkSession, SCRIPT_SCHEMA), arrived
-    else:
-        scripts = checkpoint(scripts)
-        lines = checkpoint(_lines_to_read(arrived, scripts))
+def _keep_scripts(batch: KeyedBatch, run: Run) -> None:
+    run.write_all(scripts=_changed_scripts(batch, run))
+
+
+def _keep_lines(batch: KeyedBatch, run: Run) -> None:
+    lines = batch.rows.selectExpr(*_FILE_LINE)
+    if batch.long_rows is not None:
+        order = console.script_order(batch.long_rows)
+        counted = order.running(batch.long_rows, n_new=THROUGH.count())
+        placed = order.join_keys(counted, batch.saved_states(run).select("script_id", "n_lines"))
+        lines = lines.union(placed.selectExpr("*", "n_lines + n_new AS file_line").selectExpr(*_FILE_LINE))
+    run.write_all(lines=lines, scripts=_changed_scripts(batch, run))
+
+
+def _changed_scripts(batch: KeyedBatch, run: Run) -> Changes:
+    scripts = batch.states
+    if batch.long_rows is not None:
+        arrived = batch.long_rows.select("script_id", "line_no", "line_text")
+        scripts = scripts.unionByName(batch.save_states(run, _advance(arrived, batch.saved_states(run))))
+    return Changes(scripts, ["script_id"], compacts=False)
+
+
+def _advance(arrived: DataFrame, scripts: DataFrame) -> DataFrame:
+    """The states of long ``scripts`` after the lines that have ``arrived``. An unfinished turn is read again."""
+    lines = checkpoint(_lines_to_read(arrived, scripts))
     order = console.script_order(lines)
     turns = checkpoint(console.cut_turns(lines, order))
-    advanced = (
-        _reading_positions(turns)
+    return (
+        scripts.join(arrived.groupBy("script_id").count(), "script_id")
+        .join(_reading_positions(turns), "script_id", "left")
         .join(_new_accounts(turns, scripts, console.as_session_order(order)), "script_id", "left")
-        .join(scripts.select("script_id", "account", "n_applied"), "script_id", "left")
         .selectExpr(
             "script_id",
-            "is_open",
-            "last_line_no",
-            "open_lines",
+            *(f"coalesce(reading.{name}, {name}) AS {name}" for name in ("is_open", "last_line_no", "open_lines")),
             "coalesce(new_account, account) AS account",
-            "coalesce(n_applied, 0) + coalesce(n_newly_applied, 0) AS n_applied",
+            "n_applied + coalesce(n_newly_applied, 0) AS n_applied",
+            "n_lines + count AS n_lines",
         )
     )
-    run.upsert("scripts", advanced, ["script_id"], _BY_SCRIPT)
 
 
 def _lines_to_read(arrived: DataFrame, scripts: DataFrame) -> DataFrame:
-    """The unfinished turns of ``scripts`` and the arrived lines that they have not read and still wait for."""
+    """The unfinished turns of ``scripts`` and the arrived lines that they have not passed and still wait for."""
     placed = console.script_order(arrived).join_keys(arrived, scripts.select("script_id", "is_open", "last_line_no"))
-    fresh = placed.where("is_open IS NULL OR is_open AND line_no > last_line_no").select(arrived.columns)
+    fresh = placed.where("is_open AND (line_no <= last_line_no) IS NOT TRUE").select(arrived.columns)
     return fresh.unionByName(scripts.selectExpr("script_id", "inline(open_lines)"))
 
 
 def _reading_positions(turns: DataFrame) -> DataFrame:
-    """How far each script has read, from its last turn."""
+    """How far each script has got with its ``reading``, from its last turn."""
     last_turns = turns.groupBy("script_id").agg(*named(awaiting="max_by(awaiting, seq)", lines="max_by(lines, seq)"))
     lines = "transform(lines, line -> struct(line.line_no AS line_no, line.line_text AS line_text))"
-    return last_turns.selectExpr(
-        "script_id",
-        f"awaiting NOT IN ({ENDED}) AS is_open",
-        "element_at(lines, -1).line_no AS last_line_no",
-        f"IF(awaiting IN ({Prompt.MENU}, {ENDED}), array(), {lines}) AS open_lines",
-    )
+    reading = f"""struct(
+        awaiting NOT IN ({ENDED}) AS is_open,
+        element_at(lines, -1).line_no AS last_line_no,
+        IF(awaiting IN ({Prompt.MENU}, {ENDED}), array(), {lines}) AS open_lines)"""
+    return last_turns.selectExpr("script_id", f"{reading} AS reading")
 
 
 def _new_accounts(turns: DataFrame, scripts: DataFrame, order: Ordering) -> DataFrame:
     """The accounts after the commands that have all their fields and have not acted in an earlier batch."""
     complete = console.typed_commands(turns.where(f"awaiting NOT IN ({AWAITING_FIELD})"))
-    saved = scripts.where("account IS NOT NULL").select("account.*")
+    saved = scripts.selectExpr("script_id AS session_id", "account.*")
     gathered = states.with_saved_state(gather_commands(complete, order), order, saved)
-    ledger = states.run_with_states(gathered.where("saved IS NULL OR seq > saved.last_seq"), order)
+    ledger = states.run_with_states(gathered.where("(seq <= saved.last_seq) IS NOT TRUE"), order)
     return states.closing_states(ledger, n_newly_applied="count_if(status = 'applied')").selectExpr(
-        "session_id AS script_id", f"struct({', '.join(states.STATE_COLUMNS)}) AS new_account", "n_newly_applied"
+        "session_id AS script_id", f"struct({', '.join(ACCOUNT_FIELDS)}) AS new_account", "n_newly_applied"
     )

@@ -1,8 +1,7 @@
 """The ledger and the balances, kept live.
 
-A keyed stateful operator would hand all of a session's new commands to one task. These jobs keep
-the session states in a table instead and run each micro-batch through the batch replay, which
-splits busy sessions. A batch reads and compacts only the hash buckets of the states that it touches.
+Ordinary sessions are run from their states in RocksDB, and long ones through the block replay. The
+published tables only take each batch's changes, and are never read back for an ordinary session.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +10,20 @@ from tillbook.functions.commands import LACKS_FUNDS
 from tillbook.functions.sql import named
 from tillbook.operators import states
 from tillbook.operators.lateness import ON_TIME, blank_late_balances, refuse_late
-from tillbook.operators.ledger import COMMAND_KEY, LEDGER_COLUMNS, gather_commands, session_order
+from tillbook.operators.ledger import LEDGER_COLUMNS, read_commands, session_order
 from tillbook.operators.ordering import Ordering
-from tillbook.operators.validation import RAW_FIELDS, TYPED_FIELDS, check_commands, failing
+from tillbook.operators.validation import RAW_FIELDS, failing
 from tillbook.plans.publishing import REJECT_COLUMNS
 from tillbook.sources.outputs import Changes, Run, bucket_of
 from tillbook.sources.tables import COMMANDS, Source
 from tillbook.sources.workspace import checkpoint, stage
-from tillbook.streaming.deliveries import first_deliveries
-from tillbook.streaming.runner import CATCH_UP, Pace, run_stream
+from tillbook.streaming.keyed import KeyedBatch, run_keyed
+from tillbook.streaming.machines import CorrectedBalance, LiveLedger
+from tillbook.streaming.runner import CATCH_UP, Pace
 
-# The self-correcting balances keep a state for every stretch of 2**12 positions of a session.
+RECEIVED = "unix_micros(received_at) AS received"
+
+# The self-correcting balances keep a state for every stretch of 2**12 positions of a long session.
 STRETCH_BITS = 12
 
 _SESSION_KEY = ["session_id"]
@@ -36,8 +38,9 @@ def stream_ledger(spark: SparkSession, source: Source, out_dir: str | None = Non
     Appends to 'ledger' and 'rejects', and upserts each session's name, balance and rates into 'states'.
     The stored ledger keeps the typed text and the state after each command as an audit trail.
     """
-    commands = COMMANDS.read_stream(spark, source, pace.files_per_batch)
-    return run_stream(commands, _extend_ledger, out_dir, pace).appended("ledger").selectExpr(*LEDGER_COLUMNS)
+    commands = read_commands(COMMANDS.read_stream(spark, source, pace.files_per_batch), *RAW_FIELDS, RECEIVED)
+    output = run_keyed(commands, LiveLedger(), _extend_ledger, out_dir, pace)
+    return output.appended("ledger").selectExpr(*LEDGER_COLUMNS)
 
 
 def stream_balances(
@@ -45,32 +48,53 @@ def stream_balances(
 ) -> DataFrame:
     """Keep every session's balance current as commands arrive in any order, each taking its place by ``seq``.
 
-    Upserts 'commands', 'stretches' and 'balances'. A session is replayed from the stretch
-    of its lowest new command, so a long session is not run from its start again.
+    Upserts 'balances'. An ordinary session is run again only if a command comes out of order. A long one
+    is replayed from the stretch of its lowest new command, with the help of 'stretches' and 'long_commands'.
     """
-    commands = COMMANDS.read_stream(spark, source, pace.files_per_batch)
-    stretch = f"shiftright(seq, {STRETCH_BITS}) AS stretch"
-    checked = check_commands(commands).selectExpr(*COMMAND_KEY, "op", "reason", *TYPED_FIELDS, stretch, "received_at")
-    return run_stream(checked, _correct_balances, out_dir, pace).merged("balances", _SESSION_KEY)
+    commands = read_commands(COMMANDS.read_stream(spark, source, pace.files_per_batch))
+    return run_keyed(commands, CorrectedBalance(), _correct_balances, out_dir, pace).merged("balances", _SESSION_KEY)
+
 
+def live_outcomes(batch: KeyedBatch, run: Run, *keep: str) -> tuple[DataFrame, Changes]:
+    """The ledger of a ``LiveLedger`` batch, with ``state`` and the columns in ``keep``, and the changed states."""
+    ledger = batch.rows.where("status IS NOT NULL").select(*LEDGER_COLUMNS, "state", *keep)
+    closing = batch.states.where("is_sound")
+    if batch.long_rows is not None:
+        replayed = stage(_replay_live(batch.long_rows, batch.saved_states(run), *keep))
+        last = states.closing_states(replayed.where(ON_TIME), resumed_after="max(resumed_after)", is_sound="true")
+        ledger = ledger.unionByName(replayed.drop("resumed_after"))
+        closing = closing.unionByName(batch.save_states(run, last))
+    return ledger, Changes(closing.select(states.STATE_COLUMNS), _SESSION_KEY, compacts=False)
 
-def _extend_ledger(batch: DataFrame, run: Run) -> None:
-    commands = first_deliveries(batch, run, COMMAND_KEY)
-    saved = run.output.look_up("states", _SESSION_KEY, commands.select(_SESSION_KEY).distinct(), _BY_SESSION)
 
+def _replay_live(commands: DataFrame, saved: DataFrame, *keep: str) -> DataFrame:
     def outcomes(part: DataFrame, order: Ordering) -> DataFrame:
-        gathered = states.with_saved_state(gather_commands(part, order, "received_at", *RAW_FIELDS), order, saved)
-        return states.run_with_states(refuse_late(gathered, order), order, *RAW_FIELDS)
+        gathered = states.with_saved_state(order.gather(part), order, saved)
+        due = gathered.where("saved.is_sound AND (seq <= saved.resumed_after) IS NOT TRUE")
+        due = due.selectExpr("*", "saved.resumed_after", "received AS received_at")
+        return states.run_with_states(refuse_late(due, order), order, *keep, "resumed_after")
+
+    return blank_late_balances(session_order(commands).apart(commands, outcomes))
+
 
-    ledger = run.write("ledger", blank_late_balances(session_order(commands).apart(commands, outcomes)))
-    run.write_all(
-        rejects=failing(ledger).selectExpr(*REJECT_COLUMNS),
-        states=Changes(states.closing_states(ledger.where(ON_TIME)), _SESSION_KEY, _BY_SESSION),
-    )
+def _extend_ledger(batch: KeyedBatch, run: Run) -> None:
+    ledger, closing = live_outcomes(batch, run, *RAW_FIELDS)
+    run.write_all(ledger=ledger, rejects=failing(ledger).selectExpr(*REJECT_COLUMNS), states=closing)
 
 
-def _correct_balances(batch: DataFrame, run: Run) -> None:
-    arrived = first_deliveries(batch, run, COMMAND_KEY).drop("received_at")
+def _correct_balances(batch: KeyedBatch, run: Run) -> None:
+    accounts = batch.states
+    if batch.long_rows is not None:
+        accounts = accounts.unionByName(_correct_long_sessions(batch.long_rows, run).select(accounts.columns))
+    run.upsert("balances", states.with_holder_label(accounts), _SESSION_KEY, compacts=False)
+
+
+def _correct_long_sessions(commands: DataFrame, run: Run) -> DataFrame:
+    """Store the new commands of long sessions, and return the states of those sessions.
+
+    Each stretch notes the runs that stored its commands, and no others are opened to replay it.
+    """
+    arrived = commands.selectExpr("*", f"shiftright(seq, {STRETCH_BITS}) AS stretch", f"{run.number} AS run")
     touched = arrived.groupBy("session_id").agg(*named(first_stretch="min(stretch)"))
     known = run.output.look_up("stretches", _STRETCH_KEY, touched.select(_SESSION_KEY), _BY_SESSION)
     if known is None:
@@ -78,28 +102,27 @@ def _correct_balances(batch: DataFrame, run: Run) -> None:
     else:
         known = checkpoint(known.join(touched, "session_id"))
         standing = known.where("stretch < first_stretch").drop("first_stretch")
-        outdated = known.where("stretch >= first_stretch").select(_STRETCH_KEY)
-        again = run.output.look_up("commands", COMMAND_KEY, outdated, _BY_SESSION)
-        due = arrived if again is None else stage(arrived.unionByName(again))
+        outdated = known.where("stretch >= first_stretch")
+        runs = {number for (number,) in outdated.selectExpr("explode(runs)").distinct().collect()}
+        due, stored = arrived, run.output.appended_by("long_commands", runs)
+        if stored is not None:
+            due = stage(arrived.unionByName(stored.join(outdated, _STRETCH_KEY, "left_semi")))
         replayed = _replay_stretches(due, _last_states(standing))
         current = replayed.unionByName(standing)
-    accounts = states.with_holder_label(_last_states(current))
-    balances = accounts.select("session_id", "holder_name", "balance_php", "last_seq", "n_refused")
-    run.write_all(
-        commands=Changes(arrived, COMMAND_KEY, _BY_SESSION),
-        stretches=Changes(replayed, _STRETCH_KEY, _BY_SESSION),
-        balances=Changes(balances, _SESSION_KEY, _BY_SESSION),
-    )
+    run.write_all(long_commands=arrived, stretches=Changes(replayed, _STRETCH_KEY, _BY_SESSION))
+    return _last_states(current)
 
 
 def _replay_stretches(commands: DataFrame, saved: DataFrame | None) -> DataFrame:
-    """The closing state and the overdrafts of each stretch of checked ``commands``."""
+    """The closing state, the overdrafts and the ``runs`` of each stretch of checked ``commands``."""
 
     def outcomes(part: DataFrame, order: Ordering) -> DataFrame:
-        return states.run_with_states(states.with_saved_state(order.gather(part), order, saved), order, "stretch")
+        gathered = states.with_saved_state(order.gather(part), order, saved)
+        return states.run_with_states(gathered, order, "stretch", "run")
 
     ledger = session_order(commands).apart(commands, outcomes)
-    return checkpoint(states.closing_states(ledger, "stretch", n_refused=f"count_if({LACKS_FUNDS})"))
+    totals = {"n_refused": f"count_if({LACKS_FUNDS})", "runs": "collect_set(run)"}
+    return checkpoint(states.closing_states(ledger, "stretch", **totals))
 
 
 def _last_states(stretches: DataFrame) -> DataFrame:

@@ -1,19 +1,23 @@
 """Live views of terminal activity, by the time at which commands were entered.
 
-Terminal clocks run ahead or step back, so any watermark would drop good commands. The totals are kept
-in tables instead, and each micro-batch adds to those that it touches.
+Terminal clocks run ahead or step back, so any watermark would drop good commands. No total ever expires
+instead, and each micro-batch adds to those that it touches.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.sql import named
 from tillbook.functions.utc import HOUR, MINUTE, interval_number, utc_day
 from tillbook.operators.validation import check_commands
-from tillbook.sources.outputs import Changes, Run, bucket_of, parts_of
+from tillbook.sources.outputs import Run, parts_of
 from tillbook.sources.tables import COMMANDS, Source
 from tillbook.sources.workspace import stage
 from tillbook.streaming.deliveries import first_deliveries
+from tillbook.streaming.keyed import KeyedBatch, run_keyed
+from tillbook.streaming.machines import Visits
 from tillbook.streaming.runner import CATCH_UP, Pace, run_stream
 
 MAX_DELAY = HOUR
@@ -21,9 +25,7 @@ IDLE_GAP = 30 * MINUTE
 
 _COUNTS = {"n_commands": "count(*)", "n_failed": "count(reason)"}
 _TOTALS = {name: f"sum({name})" for name in _COUNTS}
-_SPAN = {"started_at": "min(started_at)", "ended_at": "max(ended_at)"}
-_SLOT_KEY = ["session_id", "slot"]
-_BY_SESSION = bucket_of("session_id")
+_MERGED_SPAN = {"started": "min(started)", "ended": "max(ended)"} | _TOTALS
 _BY_DAY = utc_day("window_start")
 
 
@@ -42,11 +44,12 @@ def stream_rejection_windows(
 def stream_visits(spark: SparkSession, source: Source, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Group each session's commands into visits separated by over 30 idle minutes; a late command may join two.
 
-    The stream aggregates commands into half-hour 'slots', none of which can hold a gap. 'visits' is
-    then rebuilt for the sessions that changed, from at most 48 slots a day however busy they are.
+    Upserts into 'visits' all visits of the sessions that changed.
     """
     commands = _dated_commands(COMMANDS.read_stream(spark, source, pace.files_per_batch))
-    return run_stream(commands, _update_visits, out_dir, pace).merged("visits", ["session_id"])
+    instant = dict.fromkeys(["started", "ended"], "unix_micros(entered_at)")
+    spans = commands.select(*COMMANDS.key, *named(**instant, n_commands="1L", n_failed="bigint(reason IS NOT NULL)"))
+    return run_keyed(spans, Visits(IDLE_GAP), _update_visits, out_dir, pace).merged("visits", ["session_id"])
 
 
 def _dated_commands(deliveries: DataFrame) -> DataFrame:
@@ -64,26 +67,29 @@ def _update_windows(batch: DataFrame, run: Run) -> None:
     run.upsert("windows", windows.selectExpr("*", "n_failed / n_commands AS failed_share"), ["window_start"], _BY_DAY)
 
 
-def _update_visits(batch: DataFrame, run: Run) -> None:
-    fresh = first_deliveries(batch, run, COMMANDS.key)
-    by_slot = fresh.groupBy("session_id", *named(slot=interval_number("unix_micros(entered_at)", IDLE_GAP)))
-    slots = by_slot.agg(*named(started_at="min(entered_at)", ended_at="max(entered_at)", **_COUNTS, changed="true"))
-    stored = run.output.look_up("slots", _SLOT_KEY, fresh.select("session_id").distinct(), _BY_SESSION)
-    if stored is not None:
-        both = stage(slots.unionByName(stored, allowMissingColumns=True))
-        slots = both.groupBy(_SLOT_KEY).agg(*named(**_SPAN, **_TOTALS, changed="any(changed)"))
-    run.write_all(
-        slots=Changes(slots.where("changed").drop("changed"), _SLOT_KEY, _BY_SESSION),
-        visits=Changes(_join_slots(slots), ["session_id"], _BY_SESSION),
-    )
+def _update_visits(batch: KeyedBatch, run: Run) -> None:
+    visits = batch.states.selectExpr("session_id", "inline(visits)")
+    if batch.long_rows is not None:
+        batch = replace(batch, handed_over=batch.handed_over.selectExpr("session_id", "inline(visits)"))
+        visits = visits.unionByName(batch.save_states(run, _merge_spans(batch.long_rows, batch.saved_states(run))))
+    times = named(started_at="timestamp_micros(started)", ended_at="timestamp_micros(ended)")
+    run.upsert("visits", visits.select("session_id", *times, *_COUNTS), ["session_id"], compacts=False)
 
 
-def _join_slots(slots: DataFrame) -> DataFrame:
-    by_time = "OVER (PARTITION BY session_id ORDER BY slot)"
+def _merge_spans(commands: DataFrame, visits: DataFrame) -> DataFrame:
+    """The visits of long sessions after new ``commands``.
+
+    These are first aggregated into half-hour slots, none of which can hold a gap. The window thus sees at
+    most 48 new rows a day, however busy the session is.
+    """
+    by_slot = commands.groupBy("session_id", *named(slot=interval_number("started", IDLE_GAP)))
+    by_time = "PARTITION BY session_id ORDER BY started"
+    last_end = f"max(ended) OVER ({by_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        slots.selectExpr("*", f"unix_micros(started_at) - unix_micros(lag(ended_at) {by_time}) AS idle")
-        .selectExpr("*", f"count_if(idle > {IDLE_GAP}) {by_time} AS visit")
+        visits.unionByName(by_slot.agg(*named(**_MERGED_SPAN)).drop("slot"))
+        .selectExpr("*", f"started - {last_end} AS idle")
+        .selectExpr("*", f"count_if(idle > {IDLE_GAP}) OVER ({by_time}) AS visit")
         .groupBy("session_id", "visit")
-        .agg(*named(**_SPAN, **_TOTALS))
+        .agg(*named(**_MERGED_SPAN))
         .drop("visit")
     )

@@ -5,19 +5,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import states
-from tillbook.operators.lateness import ON_TIME, refuse_late
-from tillbook.operators.ledger import gather_commands, session_order
-from tillbook.operators.ordering import Ordering
+from tillbook.operators.ledger import COMMAND_KEY, read_commands, session_order
 from tillbook.operators.printing import PRINTED_COLUMNS, replies
-from tillbook.sources.outputs import Changes, Run, bucket_of
+from tillbook.operators.validation import RAW_FIELDS
+from tillbook.sources.outputs import Changes, Run
 from tillbook.sources.tables import COMMANDS, OPENING_STATE, Source
-from tillbook.sources.workspace import stage
-from tillbook.streaming.deliveries import first_deliveries
-from tillbook.streaming.runner import CATCH_UP, Pace, run_stream
+from tillbook.streaming.keyed import KeyedBatch, run_keyed
+from tillbook.streaming.ledger import RECEIVED, live_outcomes
+from tillbook.streaming.machines import LiveLedger
+from tillbook.streaming.runner import CATCH_UP, Pace
 
-_SESSION_KEY = ["session_id"]
-_BY_SESSION = bucket_of("session_id")
-_CURRENCY_FIELDS = ("currency_raw", "currency2_raw")
+_TIMES = ("timestamp_micros(entered) AS entered_at", "timestamp_micros(received) AS received_at")
+_AS_DELIVERED = (*COMMAND_KEY, "op", *RAW_FIELDS, *_TIMES)
 
 
 def stream_session_replies(
@@ -25,41 +24,27 @@ def stream_session_replies(
 ) -> DataFrame:
     """Reply to each arriving command with its confirmation, exchange amount, interest table or error.
 
-    Sessions go on from their opening states, at their own annual rates. Batches must come in order of
-    ``received_at`` and then ``seq``. A late command gets one row without text; those that the opening
-    state already includes, and all of an unsound state, get none.
+    Sessions go on from their opening states, at their own annual rates. The first batch audits those states
+    and loads them into the state store. Batches must come in order of ``received_at`` and then ``seq``. A late
+    command gets one row without text; those that the opening state already includes, and all of an unsound
+    state, get none.
 
     Appends to 'replies' and 'quarantined_commands', and upserts 'states' and 'quarantined_states'.
     """
-    opening = states.audited(OPENING_STATE.read(spark, source))
-    commands = COMMANDS.read_stream(spark, source, pace.files_per_batch)
-    return run_stream(commands, partial(_reply, opening), out_dir, pace).appended("replies")
-
-
-def _reply(opening: DataFrame, batch: DataFrame, run: Run) -> None:
-    commands = first_deliveries(batch, run, COMMANDS.key)
-    order, sessions = session_order(commands), commands.select(_SESSION_KEY).distinct()
-    stored = run.output.look_up("states", _SESSION_KEY, sessions, _BY_SESSION)
-    newcomers = sessions if stored is None else sessions.join(stored, _SESSION_KEY, "left_anti")
-    # The first batch audits every opening state, and later ones those that they are the first to need.
-    opened = stage(opening.join(newcomers, _SESSION_KEY, "left_semi") if run.output.runs else opening)
-    saved = opened.selectExpr(*states.STATE_COLUMNS, "last_seq AS resumed_after", "is_sound")
-    if stored is not None:
-        saved = saved.unionByName(stored.selectExpr("*", "true AS is_sound"))
-
-    ledger = stage(order.apart(commands, partial(_outcomes, saved)))
-    closing = states.closing_states(ledger.where(ON_TIME), resumed_after="max(resumed_after)")
-    held = states.quarantine(opened, commands, order)
-    run.write_all(
-        replies=replies(ledger),
-        states=Changes(closing, _SESSION_KEY, _BY_SESSION),
-        quarantined_states=Changes(held["quarantined_states"], _SESSION_KEY),
-        quarantined_commands=held["quarantined_commands"],
-    )
-
-
-def _outcomes(saved: DataFrame, commands: DataFrame, order: Ordering) -> DataFrame:
-    gathered = states.with_saved_state(gather_commands(commands, order, "received_at", *_CURRENCY_FIELDS), order, saved)
-    due = gathered.where("(NOT saved.is_sound OR seq <= saved.resumed_after) IS NOT TRUE")
-    due = refuse_late(due.selectExpr("*", "saved.resumed_after"), order)
-    return states.run_with_states(due, order, *PRINTED_COLUMNS, *_CURRENCY_FIELDS, "resumed_after")
+    audited = states.audited(OPENING_STATE.read(spark, source))
+    opening = audited.selectExpr(*states.STATE_COLUMNS, "last_seq AS resumed_after", "is_sound")
+    deliveries = COMMANDS.read_stream(spark, source, pace.files_per_batch)
+    commands = read_commands(deliveries, *RAW_FIELDS, "unix_micros(entered_at) AS entered", RECEIVED)
+    return run_keyed(commands, LiveLedger(), partial(_reply, audited), out_dir, pace, opening).appended("replies")
+
+
+def _reply(audited: DataFrame, batch: KeyedBatch, run: Run) -> None:
+    held = batch.rows.where("status IS NULL").selectExpr(*_AS_DELIVERED)
+    if batch.long_rows is not None:
+        unsound = batch.saved_states(run).where("NOT is_sound").select("session_id")
+        held = held.union(session_order(batch.long_rows).only_keys(batch.long_rows, unsound).selectExpr(*_AS_DELIVERED))
+    ledger, closing = live_outcomes(batch, run, *PRINTED_COLUMNS, "currency_raw", "currency2_raw")
+    tables = {"replies": replies(ledger), "states": closing, "quarantined_commands": held}
+    if not run.output.runs:
+        tables["quarantined_states"] = Changes(states.unsound_states(audited), ["session_id"])
+    run.write_all(**tables)

@@ -1,11 +1,14 @@
 """Running a stream so that each micro-batch is published exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillbook.sources.files import matching
 from tillbook.sources.outputs import OutputFolder, Run
 from tillbook.sources.workspace import checkpoint
 
@@ -24,6 +27,8 @@ class Pace:
 
 CATCH_UP = Pace()
 
+_STARTING = Lock()
+
 
 def run_stream(
     stream: DataFrame,
@@ -31,12 +36,14 @@ def run_stream(
     out_dir: str | None,
     pace: Pace,
     mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> OutputFolder:
     """Call ``publish`` with each micro-batch and the run that takes its tables; returns their folder.
 
     Spark repeats the last batch after a stop. A batch whose run is complete is then skipped, and one
     whose run is not starts again from the tables as they were before it. Batch numbers mean
     nothing without Spark's progress folder, so the stream fails if that has been lost or replaced.
+    ``settings`` hold for this stream alone.
     """
     spark = stream.sparkSession
     output = OutputFolder(spark, out_dir)
@@ -54,8 +61,13 @@ def run_stream(
             publish(rows, run)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output.path}/_progress")
-    writer.foreachBatch(publish_once).trigger(**trigger).start().awaitTermination()
+    progress = f"{output.path}/_progress"
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress).foreachBatch(publish_once)
+    # With a source written in Python, Spark stops once it has repeated an open batch. A second start catches up.
+    for _ in range(2 if not pace.interval and _has_open_batch(spark, progress) else 1):
+        with _STARTING, _applied(spark, settings or {}):
+            query = writer.trigger(**trigger).start()
+        query.awaitTermination()
     if not output.runs:
         with output.new_run("empty") as run:
             publish(no_rows(spark, stream.schema), run)
@@ -67,6 +79,31 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _has_open_batch(spark: SparkSession, progress: str) -> bool:
+    """Whether a batch was planned but never committed."""
+    planned, committed = (
+        max((int(path.rpartition("/")[2]) for path in matching(spark, f"{progress}/{log}/[0-9]*")), default=-1)
+        for log in ("offsets", "commits")
+    )
+    return planned > committed
+
+
+@contextmanager
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings while the block runs. A stream keeps a copy of those that it started with."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def _detached(batch: DataFrame, spark: SparkSession) -> DataFrame:
     """Compute a micro-batch once, as an ordinary DataFrame of ``spark``."""
     # Coalescing makes Spark forget the state store's partitioning, above which it would reuse no shuffle.
