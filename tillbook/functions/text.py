@@ -16,19 +16,26 @@ def clean_name(text: str) -> str:
     return f"nullif({trim(text)}, '')"
 
 
-def align_left(text: str, width: int) -> str:
-    """Pad on the right to ``width`` code points; wider text is never cut."""
-    return f"rpad({text}, greatest({width}, length({text})))"
+# Wider text is never cut. A text is as wide as it has code points, unless its ``own_width`` is given.
 
 
-def align_right(text: str, width: int) -> str:
-    """Pad on the left to ``width`` code points; wider text is never cut."""
-    return f"lpad({text}, greatest({width}, length({text})))"
+def align_left(text: str, width: int, own_width: str | None = None) -> str:
+    """Pad on the right to ``width``."""
+    return f"concat({text}, space({_room(text, width, own_width)}))"
 
 
-def align_centre(text: str, width: int) -> str:
-    """Pad both sides to ``width`` code points; an odd space goes to the right."""
-    return align_left(f"concat(space(shiftright({width} - length({text}), 1)), {text})", width)
+def align_right(text: str, width: int, own_width: str | None = None) -> str:
+    """Pad on the left to ``width``."""
+    return f"concat(space({_room(text, width, own_width)}), {text})"
+
+
+def align_centre(text: str, width: int, own_width: str | None = None) -> str:
+    """Pad both sides to ``width``; an odd space goes to the right."""
+    room = _room(text, width, own_width)
+    return f"concat(space(shiftright({room}, 1)), {text}, space(shiftright({room} + 1, 1)))"
+
+
+ALIGNMENTS = {"left": align_left, "right": align_right, "centred": align_centre}
 
 
 def escape_line_breaks(text: str) -> str:
@@ -36,3 +43,7 @@ def escape_line_breaks(text: str) -> str:
     for character, escape in (("\\", r"\\"), ("\r", r"\r"), ("\n", r"\n")):
         text = f"replace({text}, {literal(character)}, {literal(escape)})"
     return text
+
+
+def _room(text: str, width: int, own_width: str | None) -> str:
+    return f"{width} - {own_width or f'length({text})'}"

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions.commands import holder_label
 from tillbook.functions.money import money, percent
 from tillbook.functions.sql import columns, literal
-from tillbook.functions.text import align_centre, align_left, align_right, clean_name
+from tillbook.functions.text import ALIGNMENTS, align_centre, align_left, align_right, clean_name
+from tillbook.functions.width import display_width
 from tillbook.sources.outputs import OutputFolder
 from tillbook.sources.tables import ACCOUNTS, Source
 
@@ -39,8 +40,38 @@ def fixed_width_export(
     """Export all accounts as aligned lines, which grow rather than cut a value. Publishes the text as 'accounts'."""
     fields = ", ".join(align(name, fixed or width) for name, align, fixed in LINE_LAYOUT)
     accounts = _with_texts(ACCOUNTS.read(spark, source), digits, placeholder)
-    lines = accounts.selectExpr("account_key", f"concat_ws(' ', {fields}) AS line_text")
-    with OutputFolder(spark, out_dir).new_run() as run:
+    return _published(accounts.selectExpr("account_key", f"concat_ws(' ', {fields}) AS line_text"), out_dir)
+
+
+def display_width_export(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    name_width: int = 32,
+    alignment: str = "left",
+    digits: int = 2,
+    placeholder: str = "NA",
+    width: int = 10,
+) -> DataFrame:
+    """Export all accounts as lines whose columns line up on screen, whatever script the names are in.
+
+    The fields are those of ``fixed_width_export``, padded by display width: a wide character counts twice
+    and a combining one not at all. The name is set 'left', 'right' or 'centred' in ``name_width`` columns.
+    The result's ``name_width`` is that of the name itself. Publishes the text as 'accounts'.
+    """
+    if alignment not in ALIGNMENTS:
+        raise ValueError(f"alignment must be one of {', '.join(ALIGNMENTS)}, not {alignment!r}")
+    layout = {name: (align, fixed or width) for name, align, fixed in LINE_LAYOUT}
+    layout["name_text"] = (ALIGNMENTS[alignment], name_width)
+    fields = ", ".join(align(name, room, f"{name}_width") for name, (align, room) in layout.items())
+    accounts = _with_texts(ACCOUNTS.read(spark, source), digits, placeholder)
+    measured = accounts.withColumns(columns(**{f"{name}_width": display_width(name) for name in layout}))
+    line = f"concat_ws(' ', {fields}) AS line_text"
+    return _published(measured.selectExpr("account_key", "name_text_width AS name_width", line), out_dir)
+
+
+def _published(lines: DataFrame, out_dir: str | None) -> DataFrame:
+    with OutputFolder(lines.sparkSession, out_dir).new_run() as run:
         run.write_text("accounts", lines.select("line_text"))
     return lines
 
