@@ -5,11 +5,12 @@ import inspect
 from collections.abc import Sequence
 
 from tillbook.catalog import jobs
+from tillbook.functions.text import ALIGNMENTS
 from tillbook.session import build_session
 from tillbook.sources.outputs import OutputFolder
 from tillbook.streaming.runner import Pace
 
-JOB_OPTIONS = ("quotes_ended", "digits", "placeholder", "width")
+JOB_OPTIONS = ("quotes_ended", "digits", "placeholder", "width", "name_width", "alignment", "hexadecimal")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -49,6 +50,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--digits", type=int, metavar="N", help="text exports: decimals of a figure")
     parser.add_argument("--placeholder", metavar="TEXT", help="text exports: what stands for a missing figure")
     parser.add_argument("--width", type=int, metavar="N", help="text exports: width of a column of figures")
+    parser.add_argument("--name-width", type=int, metavar="N", help="display export: screen columns for the name")
+    parser.add_argument("--alignment", choices=ALIGNMENTS, help="display export: where the name stands in them")
+    parser.add_argument("--hexadecimal", action="store_true", help="ledger and balances: accept numbers like 0x1A")
     return parser
 
 

@@ -37,3 +37,8 @@ def balance_failure(balance: str) -> str:
 def annual_rate_failure(annual_rate: str) -> str:
     """BAD_ANNUAL_RATE unless ``annual_rate`` lies strictly between 0 and 1."""
     return when(f"NOT {is_proportion(annual_rate)}", "'BAD_ANNUAL_RATE'")
+
+
+def account_failure(balance: str, annual_rate: str, days: str) -> str:
+    """The first failure of an account whose interest is to be projected."""
+    return f"coalesce({balance_failure(balance)}, {days_failure(days)}, {annual_rate_failure(annual_rate)})"

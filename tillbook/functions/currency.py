@@ -34,10 +34,10 @@ def clean_selection(text: str) -> str:
     return _without_brackets(trim(text))
 
 
-def selected_code(text: str) -> str:
+def selected_code(text: str, hexadecimal: bool = False) -> str:
     """The code that a typed choice picks, by the whole part of a menu number or by name, or null."""
     bare = _without_brackets(text)
-    by_number = f"get(array(NULL, {literals(CODES)}), try_cast({parse_number(bare)} AS int))"
+    by_number = f"get(array(NULL, {literals(CODES)}), try_cast({parse_number(bare, hexadecimal)} AS int))"
     by_name = _spelled(normalise_code(bare), _PLAIN_CODES)
     return f"coalesce({_spelled(text, _PLAIN_SELECTIONS)}, {by_number}, {by_name})"
 

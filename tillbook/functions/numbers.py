@@ -1,18 +1,29 @@
 """Reading numbers from typed text, and the range checks on them."""
 
 from tillbook.functions.sql import literal, when
-from tillbook.functions.text import WHITE_SPACE
+from tillbook.functions.text import WHITE_SPACE, trim
 
 # Spark's casts also take '1d', '2.5f' and 'NaN', so text must match one of these before it is cast.
 NUMBER_PATTERN = r"(?i)[+-]?(?:(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf(?:inity)?)"
+HEXADECIMAL_PATTERN = r"(?i)[+-]?0x(?:[0-9a-f]++(?:\.[0-9a-f]*+)?|\.[0-9a-f]++)(?:p[+-]?[0-9]++)?"
 INTEGER_PATTERN = r"(?!-2147483648)(?:0|-?[1-9][0-9]*+)"
 
 INFINITY = "double('inf')"
 
 
-def parse_number(text: str) -> str:
-    """The double nearest to a typed decimal or infinity; null for any other text."""
-    return _cast_if_matches(text, NUMBER_PATTERN, "double")
+def parse_number(text: str, hexadecimal: bool = False) -> str:
+    """The double nearest to a typed decimal, infinity or, if allowed, ``hexadecimal``; null for any other text."""
+    decimal = _cast_if_matches(text, NUMBER_PATTERN, "double")
+    return f"coalesce({decimal}, {parse_hexadecimal(text)})" if hexadecimal else decimal
+
+
+def parse_hexadecimal(text: str) -> str:
+    """The double nearest to a number like '0x1A' or '-0x1.8p-3', ties to even; null for any other text.
+
+    Any number of digits is rounded once, and an overflow is infinite. The JVM does that, but insists on the exponent.
+    """
+    with_exponent = f"{trim(text)} || IF({text} RLIKE '[pP]', '', 'p0')"
+    return when(_is_wholly(text, HEXADECIMAL_PATTERN), f"try_cast({with_exponent} AS double)")
 
 
 def parse_integer(text: str) -> str:
@@ -54,5 +65,9 @@ def strays(ratio: str, tolerance: float) -> str:
 
 
 def _cast_if_matches(text: str, pattern: str, data_type: str) -> str:
+    return when(_is_wholly(text, pattern), f"try_cast({text} AS {data_type})")
+
+
+def _is_wholly(text: str, pattern: str) -> str:
     whole_text = rf"\A[{WHITE_SPACE}]*+{pattern}[{WHITE_SPACE}]*+\z"
-    return when(f"{text} RLIKE {literal(whole_text)}", f"try_cast({text} AS {data_type})")
+    return f"{text} RLIKE {literal(whole_text)}"

@@ -54,9 +54,9 @@ def session_order(commands: DataFrame) -> Ordering:
     return by_sequence(commands, "session_id", "seq")
 
 
-def read_commands(commands: DataFrame, *keep: str) -> DataFrame:
+def read_commands(commands: DataFrame, *keep: str, hexadecimal: bool = False) -> DataFrame:
     """Raw commands checked, with the columns named in ``keep``. If none repeats, they are ready for ``price``."""
-    return check_commands(commands).selectExpr(*COMMAND_KEY, "op", "reason", *TYPED_FIELDS, *keep)
+    return check_commands(commands, hexadecimal).selectExpr(*COMMAND_KEY, "op", "reason", *TYPED_FIELDS, *keep)
 
 
 def gather_commands(commands: DataFrame, order: Ordering, *keep: str) -> DataFrame:
@@ -119,17 +119,20 @@ def settle(priced: DataFrame, order: Ordering, *keep: str, growth: str | None =
     )
 
 
-def replay(commands: DataFrame, *keep: str, order: Ordering | None = None, **measures: Measure) -> DataFrame:
+def replay(
+    commands: DataFrame, *keep: str, order: Ordering | None = None, hexadecimal: bool = False, **measures: Measure
+) -> DataFrame:
     """The ledger of raw ``commands``, with every session starting fresh.
 
     Besides the ``LEDGER_COLUMNS`` it has the ``measures`` and the columns in ``keep``, which may be
-    raw columns, typed fields or columns added by ``price``.
+    raw columns, typed fields or columns added by ``price``. ``hexadecimal`` numbers are refused unless asked for.
 
     Small sessions take one shuffle, and the text of large ones is parsed once.
     """
     raw = [name for name in keep if name in commands.columns]
 
     def run(part: DataFrame, order: Ordering) -> DataFrame:
-        return settle(price(gather_commands(part, order, *raw), order, **measures), order, *keep, *measures)
+        gathered = order.gather(read_commands(part, *raw, hexadecimal=hexadecimal))
+        return settle(price(gathered, order, **measures), order, *keep, *measures)
 
     return (order or session_order(commands)).apart(commands, run)

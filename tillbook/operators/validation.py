@@ -24,16 +24,17 @@ def failing(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL")
 
 
-def check_commands(commands: DataFrame) -> DataFrame:
+def check_commands(commands: DataFrame, hexadecimal: bool = False) -> DataFrame:
     """Read the typed text of each command, in the order in which the console asks for it.
 
     Adds ``reason`` and the ``TYPED_FIELDS``, which are null where the command fails or does not
-    read them. Neither balances nor recorded rates are consulted.
+    read them. Neither balances nor recorded rates are consulted. With ``hexadecimal``, amounts,
+    rates and menu numbers may also be typed like '0x1A'; days may not.
     """
     fields = columns(
-        code=when(is_op(*AMOUNT_OPS), selected_code("currency_raw")),
-        code2=when("op = 'exchange'", selected_code("currency2_raw")),
-        amount=when(is_op(*AMOUNT_OPS), parse_number("amount_raw")),
+        code=when(is_op(*AMOUNT_OPS), selected_code("currency_raw", hexadecimal)),
+        code2=when("op = 'exchange'", selected_code("currency2_raw", hexadecimal)),
+        amount=when(is_op(*AMOUNT_OPS), parse_number("amount_raw", hexadecimal)),
         holder_name=when("op = 'register'", clean_name("name_raw")),
         n_days=when("op = 'show_interest'", parse_integer("days_raw")),
     )
@@ -85,10 +86,7 @@ def check_accounts(accounts: DataFrame) -> DataFrame:
 
     A blank name gives ``name_reason`` but fails no account.
     """
-    reason = f"""coalesce(
-        {checks.balance_failure("balance_php")},
-        {checks.days_failure("term_days")},
-        {checks.annual_rate_failure("annual_rate")})"""
+    reason = checks.account_failure("balance_php", "annual_rate", "term_days")
     named = accounts.withColumns(columns(name_raw="holder_name", holder_name=clean_name("holder_name")))
     return named.withColumns(columns(reason=reason, name_reason=checks.name_failure("holder_name")))
 

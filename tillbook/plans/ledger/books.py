@@ -18,23 +18,28 @@ from tillbook.sources.tables import COMMANDS, Source
 from tillbook.sources.workspace import stage
 
 
-def ledger_replay(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+def ledger_replay(
+    spark: SparkSession, source: Source, out_dir: str | None = None, hexadecimal: bool = False
+) -> DataFrame:
     """Run every session's commands in order, giving each its outcome and the balance before and after.
 
     One row per distinct command. Its ``status`` is 'applied', 'rejected' with a ``reason``, 'read' for
     exchanges and interest tables, or 'noop' for a rate recorded for PHP. Only ``seq`` decides the order.
+    With ``hexadecimal``, numbers like '0x1A' are accepted wherever an amount, a rate or a menu number is typed.
 
     Publishes 'ledger', which keeps the typed text as an audit trail, and 'rejects'.
     """
     with OutputFolder(spark, out_dir).new_run() as run:
-        ledger = run.write("ledger", replay(COMMANDS.read(spark, source), *RAW_FIELDS))
+        ledger = run.write("ledger", replay(COMMANDS.read(spark, source), *RAW_FIELDS, hexadecimal=hexadecimal))
         run.write("rejects", failing(ledger).selectExpr(*REJECT_COLUMNS))
     return ledger.selectExpr(*LEDGER_COLUMNS)
 
 
-def closing_balances(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+def closing_balances(
+    spark: SparkSession, source: Source, out_dir: str | None = None, hexadecimal: bool = False
+) -> DataFrame:
     """Give every session its final holder and balance. Publishes 'balances'."""
-    accounts = final_accounts(replay(COMMANDS.read(spark, source), "holder_name"))
+    accounts = final_accounts(replay(COMMANDS.read(spark, source), "holder_name", hexadecimal=hexadecimal))
     with OutputFolder(spark, out_dir).new_run() as run:
         return run.write("balances", with_holder_label(accounts))
 
