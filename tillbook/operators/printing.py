@@ -17,13 +17,19 @@ from tillbook.operators.spreading import expand
 # What a ledger must keep so that its confirmations can be printed.
 PRINTED_COLUMNS = ("code", "amount", "holder_name", "n_days", "converted")
 
+# How many lines a successful command prints: its confirmation, and then any interest table with its heading.
+N_STATEMENT_LINES = "coalesce(n_days + 2L, 1)"
 
-def statements(ledger: DataFrame, in_order: bool = False) -> DataFrame:
-    """The confirmations and interest tables of the successful commands; ``in_order`` sorts them for printing."""
+
+def statements(ledger: DataFrame, *keep: str, in_order: bool = False) -> DataFrame:
+    """The confirmations and interest tables of the successful commands, with the columns in ``keep``.
+
+    ``in_order`` sorts them for printing.
+    """
     passages = _with_figure_text(ledger.where("reason IS NULL")).selectExpr(
-        *COMMAND_KEY, f"array({screens.confirmation('figure_text')}) AS lines", "balance_before", "n_days"
+        *COMMAND_KEY, *keep, f"array({screens.confirmation('figure_text')}) AS lines", "balance_before", "n_days"
     )
-    return _print(passages, COMMAND_KEY, in_order)
+    return _print(passages, [*COMMAND_KEY, *keep], in_order)
 
 
 def replies(ledger: DataFrame) -> DataFrame:
