@@ -12,6 +12,7 @@ from tests.comparing import assert_same_rows, records
 from tests.teller import Teller, outcomes
 from tillbook.catalog import jobs
 from tillbook.operators import ordering
+from tillbook.plans.exports.board import dealers_rate_board
 from tillbook.sources.outputs import OutputFolder
 
 # At 3 percent a year, a balance of 365,000 earns 30 on the first day.
@@ -166,7 +167,7 @@ def test_exported_scripts_reproduce_their_sessions(spark, splitting, tmp_path, a
     assert_same_rows(outcomes(commands), outcomes(awkward_rows["commands"]), tolerance=0)
 
 
-def test_the_rate_board_carries_rates_over_idle_days(run):
+def test_the_rate_board_carries_rates_over_idle_days(spark, tmp_path, run):
     quotes = [
         {"quote_id": n, "code": code, "rate": rate, "quoted_at": at(days=day), "received_at": at()}
         for n, (code, rate, day) in enumerate([("USD", 40.0, 0), ("usd", 50.0, 0), ("EUR", 62.5, 2), ("EUR", -1.0, 5)])
@@ -174,6 +175,8 @@ def test_the_rate_board_carries_rates_over_idle_days(run):
     board, output = run("daily_rate_board", rate_quotes=quotes, rate_card=[{"code": "EUR", "rate": 60.0}])
     lines = [row.line_text for row in sorted(board.collect())]
     assert lines == text_lines(output, "boards") and len(lines) == 21
+    assert lines[9] == "USD       " + "".join(f"{cell:>11}" for cell in ("50.00", "1.00", "NA", "NA", "0.83", "NA"))
+    lines = [row.line_text for row in sorted(dealers_rate_board(spark, str(tmp_path)).collect())]
     assert lines[7] == "2024-01-02  " + "".join(f"{code:>13}" for code in ("PHP", "USD", "JPY", "GBP", "EUR", "CNY"))
     assert lines[9].split() == ["USD", "50.0000", "1.0000", "-", "-", "0.8333", "-"]
     assert lines[16].split() == ["USD", "50.0000", "1.0000", "-", "-", "0.8000", "-"]

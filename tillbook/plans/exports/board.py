@@ -18,31 +18,17 @@ def daily_rate_board(
     spark: SparkSession,
     source: Source,
     out_dir: str | None = None,
-    digits: int = 4,
-    placeholder: str = "-",
-    width: int = 12,
-) -> DataFrame:
-    """Print each UTC day's closing cross rates as seven aligned lines, to the precision that dealers quote.
-
-    This is ``publish_board`` with the bank's house layout. Publishes the text as 'boards'.
-    """
-    quotes, card = RATE_QUOTES.read(spark, source), RATE_CARD.read(spark, source)
-    return publish_board(quotes, card, out_dir, digits, placeholder, width)
-
-
-def publish_board(
-    quotes: DataFrame,
-    card: DataFrame,
-    out_dir: str | None = None,
     digits: int = 2,
     placeholder: str = "NA",
     width: int = 10,
 ) -> DataFrame:
-    """A board for every day from the first valid quote to the last, written in order of date and line.
+    """Print the closing cross rates of every UTC day from the first valid quote to the last, as seven aligned lines.
 
     Below a heading, each currency has a line with its price in every other. A currency that has not been
     quoted yet has its card rate, and ``placeholder`` stands where there is none. A cell is never cut.
+    Publishes the text as 'boards', in order of date and line.
     """
+    quotes, card = RATE_QUOTES.read(spark, source), RATE_CARD.read(spark, source)
     row_rates = ", ".join(f"struct({literal(code)} AS label, {code} AS rate)" for code in CODES)
     rows = _closing_rates(quotes, card).selectExpr("*", f"posexplode(array(NULL, {row_rates})) AS (place, own)")
     quotients = rows.withColumns(columns(**{code: f"own.rate / {code}" for code in CODES}))
@@ -50,11 +36,16 @@ def publish_board(
     cells = quotients.withColumns(columns(label="coalesce(own.label, string(board_date))", **texts))
     line = ", ".join([align_left("label", width), *(align_right(code, width) for code in CODES)])
     lines = checkpoint(cells.selectExpr("board_date", "place + 1 AS line_no", f"concat_ws(' ', {line}) AS line_text"))
-    with OutputFolder(quotes.sparkSession, out_dir).new_run() as run:
+    with OutputFolder(spark, out_dir).new_run() as run:
         run.write_text("boards", lines.select("line_text"))
     return lines
 
 
+def dealers_rate_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``daily_rate_board`` in the layout of the dealing room, which quotes to four decimals."""
+    return daily_rate_board(spark, data_dir, digits=4, placeholder="-", width=12)
+
+
 def _closing_rates(quotes: DataFrame, card: DataFrame) -> DataFrame:
     """Each ``board_date`` in order, with a column of rates per currency. The window sees one row per quoted day."""
     posted = dict(card_rates(card).take(len(CODES)))

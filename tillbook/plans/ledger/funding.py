@@ -36,8 +36,9 @@ def withdrawal_funding(spark: SparkSession, source: Source) -> DataFrame:
         "reached - coalesce(begun, 0) AS part_php",
     )
     fate = "CASE WHEN taken_at IS NOT NULL THEN 'withdrawn' WHEN wiped_at IS NOT NULL THEN 'wiped' ELSE 'held' END"
+    # Rounding in the two running totals can leave a sliver of a withdrawal on a deposit that came after it.
     return (
-        stretches.where("part_php > 0 AND deposit_seq IS NOT NULL")
+        stretches.where("part_php > 0 AND deposit_seq IS NOT NULL AND (taken_at < deposit_seq) IS NOT TRUE")
         .groupBy("session_id", "deposit_seq", *named(out_seq="coalesce(taken_at, wiped_at)", fate=fate))
         .agg(*named(part_php="sum(part_php)"))
     )
