@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 from operator import mul
+from statistics import mean, median
 from types import SimpleNamespace
 
 BASE_PATTERNS = {
@@ -152,3 +153,67 @@ def trie_nodes(spoken: dict[int, list[tuple[str, str]]]) -> list[tuple]:
         digest = hashlib.sha256(",".join(node.ends).encode()).hexdigest()
         rows.append((*place, len(node.members), len(node.children), node.n_leaves, node.saved, digest))
     return sorted(rows)
+
+
+def kneser_ney(texts: list[str], order: int):
+    """A function from a text to its bits per character, by a model of ``texts`` held in dictionaries."""
+
+    def grams(text: str) -> list[str]:
+        padded = " " * (order - 1) + "".join(f"{word} " for word in re.findall(r"[^\W\d_]+", text.lower()))
+        return [padded[at : at + order] for at in range(len(padded) - order + 1)]
+
+    counts = {order: Counter(gram for text in texts for gram in grams(text))}
+    for length in range(order - 1, 0, -1):
+        counts[length] = Counter(gram[1:] for gram in counts[length + 1])
+
+    def chance(gram: str) -> float:
+        if not gram:
+            return 1 / 0x110000
+        own = counts[len(gram)]
+        rivals = [count for other, count in own.items() if other[:-1] == gram[:-1]]
+        if not rivals:
+            return chance(gram[1:])
+        once, twice = (list(own.values()).count(times) for times in (1, 2))
+        discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
+        return (max(0, own[gram] - discount) + discount * len(rivals) * chance(gram[1:])) / sum(rivals)
+
+    return lambda text: mean(-math.log2(chance(gram)) for gram in grams(text))
+
+
+def quality_distances(rows: list[tuple[str, str]]) -> list[tuple[float, float]]:
+    """The character and word distance of each text from its language, where all texts pass the base rules."""
+
+    def by_class(text: str) -> list[int]:
+        tests = [str.islower, str.isspace, lambda _: False, str.isupper, str.isdigit, ".,;:?'\"()-".__contains__]
+        counts = [sum(map(test, text)) for test in tests]
+        return [*counts, len(text) - sum(counts)]
+
+    def folded(text: str) -> list[str]:
+        return [word.strip(".,;:!?'\"()").lower() for word in words(text)]
+
+    def by_word(text: str, common: list[str]) -> list[int]:
+        counts = list(map(folded(text).count, common))
+        return [*counts, len(words(text)) - sum(counts)]
+
+    def distance(counts: list[int], peers: list[list[int]], usual) -> float:
+        reference = list(map(usual, zip(*([10_000 * n // sum(peer) for n in peer] for peer in peers))))
+        by_chance = 2 * (len(counts) - 1) / (8 * math.log(2) * sum(counts))
+        return math.sqrt(max(0, jensen_shannon(counts, reference) ** 2 - by_chance))
+
+    found = []
+    for text, lang in rows:
+        peers = [other for other, own in rows if own == lang]
+        spread = Counter(word for peer in peers for word in set(folded(peer)))
+        common = sorted(spread, key=lambda word: (-spread[word], word))[:16]
+        of_words = distance(by_word(text, common), [by_word(peer, common) for peer in peers], mean)
+        found.append((distance(by_class(text), list(map(by_class, peers)), median), of_words))
+    return found
+
+
+def fewest_sequences(lengths: list[int], capacity: int) -> int:
+    """The least number of sequences that hold these lengths, by trying every order through subsets."""
+    best = [(0, capacity)]
+    for chosen in range(1, 2 ** len(lengths)):
+        before = ((*best[chosen ^ 1 << at], length) for at, length in enumerate(lengths) if chosen >> at & 1)
+        best.append(min((n, used + last) if used + last <= capacity else (n + 1, last) for n, used, last in before))
+    return best[-1][0]

@@ -1,5 +1,6 @@
 """Language identification: the smoothing, accuracy on unseen texts, and rejection."""
 
+import random
 import sys
 import zlib
 
@@ -7,7 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.llm import plain
 from tests.llm.corpus import by_id, documents, prose, texts_table, with_clashes
+from tillbook.llm import language
 from tillbook.llm.kneser_ney import character_grams, estimate, surprisals
 from tillbook.llm.language import learn_languages, with_language
 from tillbook.llm.queries import document_languages
@@ -63,11 +66,28 @@ def test_odd_rows(spark, languages):
     assert rows[5] == rows[6] and rows[5].row == rows[5]["a.b c"] == "mine"
 
 
-def test_models_stay_within_their_bound_and_ties_go_by_name(spark):
-    twins = [(doc_id, text, "zz", None) for doc_id, text, lang, _ in LABELLED if lang == "aa"]
-    small = learn_languages(documents(spark, LABELLED + twins), max_grams=800)
-    assert 400 < sum(len(model[-1][0][0]) for model in small.models.values()) <= 800
-    assert with_language(documents(spark, LABELLED), small).where("lang_pred != lang").isEmpty()
+def test_entropies_equal_those_of_a_plain_model(spark):
+    fresh = [prose(lang, 30, 777) for lang in (*KNOWN, "dd")] + ["Ka-ki, 12 KO!"]
+    found = by_id(with_language(texts_table(spark, fresh), learn_languages(documents(spark, LABELLED))))
+    models = {lang: plain.kneser_ney([row[1] for row in LABELLED if row[2] == lang], 4) for lang in KNOWN}
+    for doc_id, text in enumerate(fresh):
+        (entropy, lang), (next_best, _), _ = sorted((entropy_of(text), lang) for lang, entropy_of in models.items())
+        assert found[doc_id].lang_pred == lang
+        assert (found[doc_id].entropy, found[doc_id].margin) == pytest.approx((entropy, next_best - entropy), abs=1e-5)
+
+
+def test_a_small_sample_is_shared_fairly_and_loses_no_language(spark):
+    rng = random.Random(3)
+    ideographs = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(12_000))
+    rows = [*LABELLED, (300, ideographs, "zh", None), *((None, "qx", f"x{n}", None) for n in range(200))]
+    docs = documents(spark, rows)
+    sample = language._sampled(docs.select("lang", "text"), 30_000)
+    sizes = dict(sample.selectExpr("lang", "octet_length(text) AS size").groupBy("lang").sum().collect())
+    assert len(sizes) == 204 and sizes.pop("zh") == 36_000 and sum(sizes.values()) <= 30_000
+    assert all(sizes[lang] > 0.9 * 30_000 / 3 for lang in KNOWN)
+    judged = with_language(docs, learn_languages(docs, max_sample_bytes=30_000))
+    # The stray labels all have the same model, so their tie goes to the first by name.
+    assert judged.where("lang_pred != IF(text = 'qx', 'x0', lang)").isEmpty()
 
 
 def test_without_labels_only_letterless_texts_are_rejected(spark):

@@ -5,6 +5,7 @@ even that is more than the language's limit, which is calibrated on texts that t
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
@@ -19,13 +20,14 @@ from tillbook.functions.sql import named
 from tillbook.llm.batches import map_batches, map_texts, slices, valid_text
 from tillbook.llm.frames import join_spread, with_fields
 from tillbook.llm.kneser_ney import CharacterModel, character_grams, estimate, surprisals
-from tillbook.sources.workspace import stage, stage_compactly
 
 UNDETERMINED = "und"
 
 # One labelled text in ten calibrates the limits. Choosing by the text keeps its copies on the same side.
 _CALIBRATES = "pmod(xxhash64(text), 10) = 0"
 
+_LOT = "floor(8 * log2(1D + shiftrightunsigned(xxhash64(text), 1)))"
+
 _VERDICT = "struct<lang_pred: string, score: double, entropy: double, margin: double, rejected: boolean>"
 
 
@@ -39,25 +41,26 @@ class LanguageModels:
 
 
 def learn_languages(
-    docs: DataFrame, order: int = 4, max_grams: int = 2_000_000, false_rejection: float = 0.005
+    docs: DataFrame, order: int = 4, max_sample_bytes: int = 32 << 20, false_rejection: float = 0.005
 ) -> LanguageModels:
-    """Learn from the whole ``text`` of every row that has a ``lang`` and a letter; repeated rows count each time.
+    """Learn from the rows that have a ``lang`` and a letter in their ``text``; repeated rows count each time.
 
-    Spark counts the n-grams of all those texts. ``max_grams`` bounds the size of the models, which are
-    broadcast: each language gets an equal share and, if it has more n-grams, the count cut-off that fits.
+    The models are fitted on a sample of whole texts, of ``max_sample_bytes`` in all, and keep every n-gram
+    in it. Small languages give all their texts and the large ones share the rest equally. Each gives at least
+    one text, even if that alone is more than its share, so every label gets a model.
 
-    A language's limit lies halfway from the usual entropy of its calibration texts to what the next
-    best language makes of them. It is raised where it would reject more than ``false_rejection`` of
-    them. A language too rare to have calibration texts gets no limit.
+    A language's limit lies halfway from the usual entropy of its calibration texts, which are a tenth of all
+    its texts, to what the next best language makes of them. It is raised where it would reject more than
+    ``false_rejection`` of them. A language too rare to have calibration texts gets no limit.
     """
     labelled = docs.where("lang IS NOT NULL").select("lang", valid_text("text").alias("text"))
-    labelled = labelled.withColumn("calibrates", F.expr(_CALIBRATES))
-    counted = map_batches(labelled, partial(_count_grams, order), "lang string, gram binary, n_all long, n_fit long")
-    counts = stage_compactly(counted.groupBy("lang", "gram").agg(*named(n_all="sum(n_all)", n_fit="sum(n_fit)")))
-    common = _commonest(counts, max_grams).toArrow()
-    trial = LanguageModels(order, _estimate_each(common, "n_fit"))
+    labelled = labelled.where(F.col("text").rlike(r"\p{L}")).withColumn("calibrates", F.expr(_CALIBRATES))
+    sample = _sampled(labelled, max_sample_bytes)
+    counted = map_batches(sample, partial(_count_grams, order), "lang string, gram binary, n_all long, n_fit long")
+    counts = counted.groupBy("lang", "gram").agg(*named(n_all="sum(n_all)", n_fit="sum(n_fit)")).toArrow()
+    trial = LanguageModels(order, _estimate_each(counts, "n_fit"))
     limits = _calibrate(labelled.where("calibrates"), trial, false_rejection)
-    return LanguageModels(order, _estimate_each(common, "n_all"), limits)
+    return LanguageModels(order, _estimate_each(counts, "n_all"), limits)
 
 
 def with_language(docs: DataFrame, languages: LanguageModels) -> DataFrame:
@@ -69,7 +72,8 @@ def with_language(docs: DataFrame, languages: LanguageModels) -> DataFrame:
     * ``rejected``: whether the entropy is above the language's limit.
 
     A text that is null or has no letter is 'und', scores 0 and is rejected. If no language was learned,
-    all other texts are 'und' too but are not rejected. Repeated rows get the same verdict.
+    all other texts are 'und' too but are not rejected. Repeated rows get the same verdict, and an
+    empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast((languages.order, languages.models, languages.limits))
     return with_fields(docs, map_texts(lambda texts: _judge(*shared.value, texts), "text", _VERDICT))
@@ -89,13 +93,26 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                     yield pa.record_batch(columns, names=["lang", "gram", "n_all", "n_fit"])
 
 
-def _commonest(counts: DataFrame, max_grams: int) -> DataFrame:
-    """The n-grams that reach their language's cut-off, which is read from the short table of counts of counts."""
-    share = max_grams // max(1, counts.select("lang").distinct().count())
-    reaching = "sum(count) OVER (PARTITION BY lang ORDER BY n_all DESC) AS n_reaching"
-    levels = counts.groupBy("lang", "n_all").count().selectExpr("lang", "n_all", reaching)
-    cut_offs = stage(levels.where(f"n_reaching <= {share}").groupBy("lang").agg(*named(cut_off="min(n_all)")))
-    return join_spread(counts, cut_offs, "lang", "gram").where("n_all >= cut_off").drop("cut_off")
+def _sampled(labelled: DataFrame, max_bytes: int) -> DataFrame:
+    """Each language's share of ``max_bytes``, in texts that their hash has drawn.
+
+    The hashes fall into at most 512 lots of geometrically growing size. Only the bytes of each language's
+    lots reach the driver, which takes the lots in turn as far as they fit.
+    """
+    in_lots = labelled.selectExpr("*", f"struct(lang, {_LOT} AS number) AS lot")
+    lots = defaultdict(dict)
+    for (lang, number), size in sorted(in_lots.groupBy("lot").agg(F.expr("sum(octet_length(text))")).collect()):
+        lots[lang][number] = size
+    chosen, left = [], max_bytes
+    for n_served, (lang, sizes) in enumerate(sorted(lots.items(), key=lambda entry: sum(entry[1].values()))):
+        room, taken = left // (len(lots) - n_served), []
+        for number, size in sizes.items():
+            if size <= room:
+                taken.append(number)
+                room, left = room - size, left - size
+        chosen += [{"lang": lang, "number": number} for number in taken or [min(sizes, key=sizes.get)]]
+    listed = pa.table({"lot": pa.array(chosen, pa.struct({"lang": pa.string(), "number": pa.int64()}))})
+    return join_spread(in_lots, labelled.sparkSession.createDataFrame(listed), "lot", "text").select(labelled.columns)
 
 
 def _estimate_each(counts: pa.Table, column: str) -> dict[str, CharacterModel]:
