@@ -1,6 +1,7 @@
 """The base counts are exact, and the distances part prose from junk."""
 
 import random
+from string import ascii_letters
 
 import pytest
 
@@ -56,3 +57,30 @@ def test_verdicts_agree_with_the_labels_of_the_sample(spark, sample_dir):
     verdicts = judged.where("NOT base_failed").selectExpr("quality", "int(kept)")
     kept = dict(verdicts.groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.98 and kept[0] < 0.2
+
+
+def test_distances_and_verdicts_equal_the_plain_ones(spark):
+    rng = random.Random(7)
+    rows = [(prose(lang, 60 + 7 * seed, seed), lang) for lang in ("aa", "bb", "dd") for seed in range(12)]
+    for text, lang in rows[::2]:
+        spoil = rng.choice([str.upper, "{}x".format, "({})".format, "{}#7".format])
+        share = rng.random()
+        rows.append((" ".join(spoil(word) if rng.random() < share else word for word in text.split()), lang))
+    # Here all words are equally common, so the order of their spelling decides.
+    rows += [(" ".join(f"w{n}" for n in [*range(60), *[rng.randrange(60)] * 9]), "ties") for _ in range(6)]
+    found = by_id(check_quality(documents(spark, [(n, *row, None) for n, row in enumerate(rows)])))
+    for doc_id, distances in enumerate(plain.quality_distances(rows)):
+        assert (found[doc_id].character_distance, found[doc_id].word_distance) == pytest.approx(distances, abs=1e-6)
+        assert found[doc_id].kept == (max(distances) <= 0.2)
+    assert 5 < sum(not row.kept for row in found.values()) < 20
+
+
+def test_any_number_of_languages_get_references_and_a_rare_one_keeps_its_prose(spark):
+    ideographs = str.maketrans({letter: chr(0x4E00 + ord(letter.lower())) for letter in ascii_letters} | {".": "。"})
+    rows = [(prose("aa", 60, seed).replace("a", chr(0x4E00 + n)), f"l{n}") for n in range(300) for seed in range(5)]
+    rare = [(prose("bb", 150, seed), "bb") for seed in range(4)] + [(prose("aa", 90, 0).translate(ideographs), "zh")]
+    junk = [(prose("cc", 150, 0).upper(), "cc")]
+    docs = documents(spark, [(n, *row, None) for n, row in enumerate(rows + rare + junk)])
+    found = sorted(check_quality(docs).collect())
+    assert [row.word_distance is None for row in found] == [False] * 1500 + [True] * 6
+    assert [row.kept for row in found] == [True] * 1505 + [False]

@@ -5,24 +5,27 @@ language's commonest. Each is compared with the language's reference by Jensen-S
 Shouting, symbol soup and tables of numbers stray in the first; menus and keyword lists in the second.
 """
 
-import json
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.sql import columns, literal, literals, named
+from tillbook.functions.sql import columns, literal, literals, named, when
 from tillbook.llm.expressions import has_word, let, matches, record, total, words
-from tillbook.llm.frames import fields_of, unboxed
-from tillbook.sources.workspace import stage
+from tillbook.llm.frames import fields_of, join_spread, unboxed
+from tillbook.sources.workspace import stage, stage_compactly
 
 # Lower case, ASCII white space, letters without case, upper case, digits, and the punctuation of prose.
 # All other characters, among them the symbols, make one more class.
-CHARACTER_CLASSES = (r"\p{Ll}", r"\s", r"\p{Lo}\p{Lm}\p{M}", r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:?'\"()\p{Pd}\p{Z}")
+PUNCTUATION = r".,;:?'\"()、。，،।\p{Pd}\p{Z}"
+CHARACTER_CLASSES = (r"\p{Ll}", r"\s", r"\p{Lo}\p{Lm}\p{M}", r"\p{Lu}\p{Lt}", r"\p{N}", PUNCTUATION)
 
-# A word of more bytes than this is never among a language's commonest, which bounds the references.
-MAX_COMMON_WORD_BYTES = 128
+# Between them, so many of the first classes make up the bulk of prose in any script.
+_N_BULK_CLASSES = 3
+
+# A word is folded by taking these marks off its ends and putting it in lower case.
+OUTER_MARKS = ".,;:!?'\"()“”‘’«»¡¿"
 
 _SYMBOL = "[#*$%&|<>]"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -40,7 +43,6 @@ class QualityRules:
     noise_allowance: float = 2.0
     n_common_words: int = 16
     min_reference_docs: int = 5
-    max_languages: int = 256
 
 
 def check_quality(docs: DataFrame, rules: QualityRules = QualityRules(), keep_text: bool = False) -> DataFrame:
@@ -52,40 +54,72 @@ def check_quality(docs: DataFrame, rules: QualityRules = QualityRules(), keep_te
     * ``character_distance`` and ``word_distance``, from 0 to 1, after the allowance for chance.
     * ``kept``: the text passes the base rules and both distances are within their limits.
 
-    The references come from all of ``docs``, one for each of the ``max_languages`` commonest values of
-    ``lang`` that has ``min_reference_docs`` passing texts. A text whose language is null or has no
-    reference is held against the nearest one. Without any, the distances are null and the base rules
-    decide. A null text is empty, a repeated row is judged each time, and an empty table stays empty.
+    The references come from all of ``docs``, one for each ``lang``; of equally common words it takes those that
+    sort first. A text without a language is held against the one whose common words it uses most, if it uses
+    half of them, and the remaining such texts count as one more language. Where a language has fewer than
+    ``min_reference_docs`` passing texts, the word distance is null and the characters are held against the
+    whole corpus, whatever their script. A null distance rejects nothing.
+
+    A null text is empty, a repeated row is judged each time, and an empty table stays empty.
     """
-    common = _common_words(docs, rules)
     carried = F.struct("*") if keep_text else F.struct("*").dropFields("text")
-    vocabulary = sorted({word for listed in common.values() for word in listed})
-    measured = docs.select(carried.alias("row"), "lang", fields_of(F.expr(_measures(vocabulary))))
+    # As a struct, a null language joins like any other.
+    texts = docs.select(carried.alias("row"), "text", *named(language="struct(lang)"))
+    common = stage_compactly(_common_words(texts, rules.n_common_words))
+    listed = join_spread(_with_guesses(texts, common), common, "language", "text", "left")
+    measured = listed.select("row", "language", fields_of(F.expr(_measures("coalesce(common_words, array())"))))
     failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     measured = stage(measured.withColumns(columns(base_failed=failed)))
 
-    compared = measured.withColumn("known", _references(measured, common, rules))
-    compared = compared.select("*", fields_of(F.expr(_distances("known", rules))))
+    references = stage_compactly(_references(measured, rules))
+    overall = references.where("language IS NULL").first()
+    compared = join_spread(measured, references, "language", "by_class", "left")
+    distances = _distances(overall and overall.characters, rules.noise_allowance)
+    compared = compared.select("*", fields_of(F.expr(distances)))
     strays = f"character_distance > {rules.max_character_distance} OR word_distance > {rules.max_word_distance}"
     judged = compared.withColumns(columns(kept=f"NOT base_failed AND ({strays}) IS NOT TRUE"))
     return unboxed(judged, *_COUNTS, "base_failed", "kept", "character_distance", "word_distance")
 
 
-def _common_words(docs: DataFrame, rules: QualityRules) -> dict[str | None, list[str]]:
-    """Each language's most widely used words, as written. A text counts once per word, so none can skew the list."""
-    languages = docs.groupBy("lang").count().sort(F.desc("count"), "lang").take(rules.max_languages)
-    chosen = docs.where(F.col("lang").isNull() | F.col("lang").isin([row.lang for row in languages]))
-    uses = chosen.selectExpr("lang", f"explode(array_distinct({words('text')})) AS word")
-    counts = uses.where(f"octet_length(word) <= {MAX_COMMON_WORD_BYTES}").groupBy("lang", "word").count()
-    # Spark keeps only each task's leaders before it shuffles by language.
-    place = "row_number() OVER (PARTITION BY lang ORDER BY count DESC, word) AS place"
-    leaders = counts.selectExpr("*", place).where(f"place <= {rules.n_common_words}")
-    return dict(leaders.groupBy("lang").agg(F.expr("sort_array(collect_list(word))")).collect())
+def _folded(said: str) -> str:
+    return f"transform({said}, word -> lower(btrim(word, {literal(OUTER_MARKS)})))"
+
+
+def _vocabulary(text: str) -> str:
+    """The distinct folded words of ``text``."""
+    return f"array_remove(array_distinct({_folded(f'array_distinct({words(text)})')}), '')"
 
 
-def _measures(vocabulary: list[str]) -> str:
-    """The base counts of ``text``, its characters by class, and how often it uses each word of ``vocabulary``."""
-    uses = "transform(used, word -> size(hits) - size(array_remove(hits, word)))"
+def _common_words(texts: DataFrame, count: int) -> DataFrame:
+    """Each language's most widely used words. A text counts once per word, so none can skew the list."""
+    uses = texts.selectExpr("language", f"explode({_vocabulary('text')}) AS word")
+    # Spark keeps only each task's leaders before it shuffles by language.
+    place = "row_number() OVER (PARTITION BY lang ORDER BY count DESC, word) AS place"
+    leaders = uses.groupBy("language.lang", "word").count().selectExpr("*", place).where(f"place <= {count}")
+    listed = leaders.groupBy("lang").agg(*named(common_words="sort_array(collect_list(word))"))
+    return listed.selectExpr("struct(lang) AS language", "common_words")
+
+
+def _with_guesses(texts: DataFrame, common: DataFrame) -> DataFrame:
+    """Give the unlabelled texts their likeliest language; of equally likely ones, the first by name."""
+    if common.where("language.lang IS NULL").isEmpty():
+        return texts
+    unlabelled = texts.where("language.lang IS NULL").selectExpr("*", "xxhash64(text) AS digest")
+    owned = common.where("language.lang IS NOT NULL").selectExpr(
+        "struct(language, size(common_words) AS n_common) AS owner", "explode(common_words) AS word"
+    )
+    owners = stage_compactly(owned.groupBy("word").agg(*named(owners="collect_list(owner)")))
+    said = unlabelled.selectExpr("digest", f"explode({_vocabulary('text')}) AS word")
+    uses = join_spread(said, owners, "word", "digest").selectExpr("digest", "word", "inline(owners)").distinct()
+    likely = uses.groupBy("digest", "language", "n_common").count().where("2 * count >= n_common")
+    guesses = stage_compactly(likely.groupBy("digest").agg(*named(guess="min((-count, language)).language")))
+    guessed = join_spread(unlabelled, guesses, "digest", "to_json(row)", "left")
+    return texts.where("language.lang IS NOT NULL").union(guessed.selectExpr("row", "text", "nvl(guess, language)"))
+
+
+def _measures(common: str) -> str:
+    """The base counts of ``text``, its characters ``by_class``, and ``by_word`` its ``common`` and other words."""
+    uses = "transform(sought, one -> size(hits) - size(array_remove(hits, one)))"
     result = record(
         n_words="bigint(size(said))",
         word_chars=f"{total('characters.by_class')} - characters.by_class[1]",
@@ -93,7 +127,7 @@ def _measures(vocabulary: list[str]) -> str:
         n_dup_lines="bigint(size(lines) - size(array_distinct(lines)))",
         n_repeat_words=_repeat_words("said"),
         by_class="characters.by_class",
-        uses=let(f"map_from_arrays(used, {uses})", used="array_distinct(hits)"),
+        by_word=f"array_append({uses}, size(said) - size(hits))",
     )
     return let(
         result,
@@ -101,7 +135,8 @@ def _measures(vocabulary: list[str]) -> str:
         said=words("body"),
         lines=rf"filter(split(body, '\n'), line -> {has_word('line')})",
         characters=_characters("body"),
-        hits=f"filter(said, word -> word IN ({literals(['', *vocabulary])}))",
+        sought=f"transform({common}, word -> xxhash64(word))",
+        hits=f"filter(transform({_folded('said')}, word -> xxhash64(word)), one -> array_contains(sought, one))",
     )
 
 
@@ -144,49 +179,35 @@ def _characters(text: str) -> str:
     )
 
 
-def _references(measured: DataFrame, common: dict[str | None, list[str]], rules: QualityRules) -> Column:
-    """A constant array of each language's ``words``, with its usual shares of ``characters`` and of word ``uses``.
+def _references(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """The usual shares of ``characters`` and of word ``uses`` in each ``language``, and under null in all together.
 
     A class's usual share is its median over the texts, which junk does not move. A word is missing from
     many texts, so its share is its mean. The last share is that of all other words.
     """
-    listed = _constant([{"lang": lang, "words": own} for lang, own in common.items()], "")
-    passing = measured.where("NOT base_failed AND n_words > 0").withColumn("listed", listed)
-    passing = passing.selectExpr("*", "explode(filter(listed, each -> each.lang <=> lang).words) AS words")
-    passing = passing.selectExpr("*", f"{total('by_class')} AS n_chars", f"{_by_word('words')} AS by_word")
+    passing = measured.where("NOT base_failed AND n_words > 0").selectExpr("*", f"{total('by_class')} AS n_chars")
     # Shares are whole ten-thousandths, so their exact medians are small to merge and their means are exact.
     medians = (f"median(10000L * by_class[{at}] DIV n_chars)" for at in range(len(CHARACTER_CLASSES) + 1))
     means = (f"avg(10000L * get(by_word, {at}) DIV n_words)" for at in range(rules.n_common_words + 1))
     usual = named(n="count(*)", characters=f"array({', '.join(medians)})", uses=f"array({', '.join(means)})")
-    found = passing.groupBy("lang", "words").agg(*usual).where(f"n >= {rules.min_reference_docs}")
-    found = found.selectExpr("lang", "words", "characters", "array_compact(uses) AS uses")
-    return _constant([row.asDict() for row in found.collect()], ", characters: array<double>, uses: array<double>")
+    found = passing.rollup("language").agg(*usual).where(f"n >= {rules.min_reference_docs}")
+    return found.selectExpr("language", "characters", "array_compact(uses) AS uses")
 
 
-def _constant(languages: list[dict], more_fields: str) -> Column:
-    return F.from_json(F.lit(json.dumps(languages)), f"array<struct<lang: string, words: array<string>{more_fields}>>")
+def _distances(overall: list[float] | None, noise_allowance: float) -> str:
+    """A measured text's distances from its reference or, without one, from the ``overall`` shares of characters."""
 
+    def in_any_script(shares: str) -> str:
+        bulk = total(f"slice({shares}, 1, {_N_BULK_CLASSES})", "0D")
+        return f"concat(array({bulk}), slice({shares}, {_N_BULK_CLASSES + 1}, {len(CHARACTER_CLASSES)}))"
 
-def _by_word(listed: str) -> str:
-    """How often a measured text uses each ``listed`` word, and then any other term."""
-    counts = f"transform({listed}, word -> bigint(coalesce(try_element_at(uses, word), 0)))"
-    return let(f"array_append(counts, n_words - {total('counts')})", counts=counts)
-
-
-def _distances(references: str, rules: QualityRules) -> str:
-    """A measured text's two distances from its language's reference or, failing that, from the nearest one."""
-    distances = record(
-        strain=f"greatest(of_characters / {rules.max_character_distance}, of_words / {rules.max_word_distance})",
-        character_distance="of_characters",
-        word_distance="of_words",
-    )
-    to_reference = let(
-        distances,
-        of_characters=jensen_shannon("by_class", "usual.characters", rules.noise_allowance),
-        of_words=jensen_shannon(_by_word("usual.words"), "usual.uses", rules.noise_allowance),
+    from_own, from_all = jensen_shannon("by_class", "characters", noise_allowance), "NULL"
+    if overall:
+        from_all = jensen_shannon(*map(in_any_script, ["by_class", f"array({literals(overall)})"]), noise_allowance)
+    return record(
+        character_distance=f"IF(characters IS NOT NULL, {from_own}, {from_all})",
+        word_distance=when("uses IS NOT NULL", jensen_shannon("by_word", "uses", noise_allowance)),
     )
-    nearest = f"array_min(transform(IF(size(own) > 0, own, {references}), usual -> {to_reference}))"
-    return let(nearest, own=f"filter({references}, usual -> usual.lang = lang)")
 
 
 def jensen_shannon(counts: str, reference: str, noise_allowance: float = 0.0) -> str:
