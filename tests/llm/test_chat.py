@@ -1,15 +1,39 @@
 """Formatted conversations read back exactly. All turns here are made up for the tests."""
 
+import hashlib
 import random
+import re
+from itertools import groupby
 
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, table, with_clashes
 from tillbook.functions.sql import named
-from tillbook.llm.chat import END, LINE_FEED, SEPARATOR, START, format_conversations, masked_texts, parsed_turns
+from tillbook.llm.chat import (
+    END,
+    LINE_FEED,
+    SEPARATOR,
+    START,
+    format_conversations,
+    masked_texts,
+    parsed_turns,
+    read_back_digests,
+)
 from tillbook.llm.tables import CONVERSATIONS
 
 
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def plainly_formatted(turns: list[tuple[str, str]]) -> str:
+    escaped = ([re.sub(r"<(?=[|\\])", r"<\\", part) for part in turn] for turn in turns)
+    return "".join(
+        START + role.replace("\n", LINE_FEED) + "\n" + SEPARATOR.join(text for _, text in own) + END
+        for role, own in groupby(escaped, lambda turn: turn[0])
+    )
+
+
 def test_a_worked_conversation(spark):
     turns = [(7, 3, "assistant", "b<|"), (7, 1, "user", "hé😀"), (7, 2, "assistant", "a")]
     (row,) = format_conversations(table(spark, CONVERSATIONS.schema, turns)).collect()
@@ -18,7 +42,7 @@ def test_a_worked_conversation(spark):
     assert [row.text[start:end] for start, end in row.loss_spans] == ["a", "b<\\|"]
 
 
-@pytest.mark.parametrize("max_turns", [512, 16])
+@pytest.mark.parametrize("max_turns", [512, 16, 1])
 def test_turns_and_masked_texts_read_back(spark, max_turns):
     rng = random.Random(2)
     bits = [START, SEPARATOR, END, LINE_FEED, *"<|\\>\n😀a", "<\\|", "assistant\n"]
@@ -30,16 +54,26 @@ def test_turns_and_masked_texts_read_back(spark, max_turns):
     ]
     turns += [*turns[:20], (99, 0, "assistant", "long <| " * 100_000)]
     parts = format_conversations(with_clashes(table(spark, CONVERSATIONS.schema, turns)), max_turns=max_turns)
-    rows = parts.select("*", *named(turns=parsed_turns("text"), loss=masked_texts("text", "loss_spans"))).collect()
+    read_back = named(turns=parsed_turns("text", "open_role"), loss=masked_texts("text", "loss_bytes"))
+    rows = parts.select("*", *read_back).collect()
+    digests = {row.conv_id: row[1:] for row in read_back_digests(parts).collect()}
 
     assert all(0 < row.n_turns == len(row.turns) <= max_turns for row in rows)
-    assert all(row.text.count(START) == row.text.count(END) == row.n_messages for row in rows)
+    assert all(row.text.count(START) == row.n_messages for row in rows)
+    for row in rows:
+        in_bytes = [row.text.encode()[start:end].decode() for start, end in row.loss_bytes]
+        assert [row.text[start:end] for start, end in row.loss_spans] == in_bytes
     for conv_id in {turn[0] for turn in turns}:
         own = sorted((n is None, n or 0, role or "", text or "") for c, n, role, text in turns if c == conv_id)
         found = sorted((row for row in rows if row.conv_id == conv_id), key=lambda row: row.part)
         assert [row.part for row in found] == list(range(-(-len(own) // max_turns)))
         assert [turn for row in found for turn in row.turns] == [turn[2:] for turn in own]
         assert [text for row in found for text in row.loss] == [turn[3] for turn in own if turn[2] == "assistant"]
+        whole = plainly_formatted([turn[2:] for turn in own])
+        assert "".join(row.text for row in found) == whole
+        said = "".join(f"{role}\n{text}\n" for *_, role, text in own)
+        loss = "".join(text for *_, role, text in own if role == "assistant")
+        assert digests[conv_id] == (len(own), sha256(said), len(loss), sha256(loss), len(whole))
 
 
 def test_no_turns_give_no_rows(spark):

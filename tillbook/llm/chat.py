@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.sql import literal, literals, named, when
 from tillbook.llm.expressions import let, record, running
 from tillbook.llm.frames import fields_of, join_spread
-from tillbook.operators.ordering import BEFORE, by_range
+from tillbook.operators.ordering import AFTER, BEFORE, by_range
 from tillbook.sources.workspace import stage
 
 START = "<|im_start|>"
@@ -26,6 +26,8 @@ END = "<|im_end|>\n"
 LINE_FEED = "<|lf|>"
 
 _TURN_ORDER = ["unnumbered", "turn", "role", "text"]
+_WHOLE = {"part": "0L", "resumes": "false", "goes_on": "false"}
+_RUN = 32
 
 
 def format_conversations(
@@ -35,8 +37,11 @@ def format_conversations(
 
     Returns ``conv_id``, ``part``, ``n_turns``, ``n_messages``, ``text`` and ``loss_spans``: the ``start``
     and exclusive ``end``, in code points, of each turn's text whose role is one of ``trained_roles``.
+    ``loss_bytes`` has the same spans in UTF-8 bytes.
+
     A conversation is one row, part 0. One of over ``max_turns`` turns goes on in parts 1, 2 and so on,
-    each well formed on its own, so that no task has to hold it whole. No text is ever cut.
+    so that no task has to hold it whole. Joined up, they are the same text whatever ``max_turns`` is. A
+    part that goes on with a message of the one before has that message's ``open_role``, and does not count it.
 
     A null role or text is empty. Turns without a number come last, those with equal numbers go by
     role and then text, and a repeated row is a turn each time. Rows without ``conv_id`` form one
@@ -49,69 +54,124 @@ def format_conversations(
     keyed = plain.selectExpr("*", "struct(conv_id) AS conversation")
     long_ones = stage(keyed.groupBy("conversation").count().where(f"count > {max_turns}"))
     if long_ones.isEmpty():
-        parts = plain.groupBy("conv_id").agg(*in_order, F.expr("0L AS part"))
+        parts = plain.groupBy("conv_id").agg(*in_order, *named(**_WHOLE))
     else:
-        parts = _with_parts(keyed, long_ones, max_turns).groupBy("conv_id", "part").agg(*in_order)
+        edges = named(resumes="any(resumes)", goes_on="any(goes_on)")
+        parts = _with_parts(keyed, long_ones, max_turns).groupBy("conv_id", "part").agg(*in_order, *edges)
     return parts.select("conv_id", "part", fields_of(F.expr(_rendered("turns", trained_roles))))
 
 
-def parsed_turns(text: str) -> str:
-    """The array of the ``role`` and original ``text`` of every turn in a formatted text."""
-    role = _unescaped(f"replace(header, {literal(LINE_FEED)}, '\\n')")
-    body = f"substr(message, length(header) + 2, length(message) - length(header) - {1 + len(END)})"
-    turns = f"transform({_split(body, SEPARATOR)}, said -> {record(role=role, text=_unescaped('said'))})"
-    of_message = let(turns, header="substring_index(message, '\\n', 1)")
-    return f"flatten(transform(filter({_split(text, START)}, (message, at) -> at > 0), message -> {of_message}))"
+def parsed_turns(text: str, open_role: str = "NULL") -> str:
+    """The array of the ``role`` and original ``text`` of every turn in a formatted text, or in a part of one."""
+    named_role = _unescaped(f"replace(header, {literal(LINE_FEED)}, '\\n')")
+    of_message = let(
+        f"transform({_split('body', SEPARATOR)}, said -> {record(role='speaker', text=_unescaped('said'))})",
+        header="substring_index(message, '\\n', 1)",
+        speaker=f"IF(at = 0, {open_role}, {named_role})",
+        body=f"replace(substr(message, IF(at = 0, {len(SEPARATOR) + 1}, length(header) + 2)), {literal(END)})",
+    )
+    return f"flatten(transform({_split(text, START)}, (message, at) -> IF(message = '', array(), {of_message})))"
+
 
+def masked_texts(text: str, byte_spans: str) -> str:
+    """The array of the original texts that lie under the loss mask. Bytes are sliced without a scan from the start."""
+    sliced = _unescaped("string(substr(encoded, span.start + 1, span.end - span.start))")
+    return let(f"transform({byte_spans}, span -> {sliced})", encoded=f"binary({text})")
 
-def masked_texts(text: str, spans: str) -> str:
-    """The array of the original texts that lie under the loss mask."""
-    return f"transform({spans}, span -> {_unescaped(f'substr({text}, span.start + 1, span.end - span.start)')})"
+
+def read_back_digests(parts: DataFrame) -> DataFrame:
+    """Check sums of what formatted ``parts`` say, by which a conversation can be held against its source.
+
+    For each ``conv_id``: ``n_turns``, ``turns_sha256`` of each role and text with a line feed after it, ``loss_chars``
+    and ``loss_sha256`` of all text under the mask, and ``formatted_chars``. A SHA-256 cannot be taken in pieces,
+    so here the two strings of a conversation meet in one row, which Spark limits to 2 GB.
+    """
+    read = record(turns=parsed_turns("text", "open_role"), loss=f"array_join({masked_texts('text', 'loss_bytes')}, '')")
+    said = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
+    gathered = named(
+        n_turns="sum(size(turns))",
+        strings=f"sort_array(collect_list(struct(part, {said} AS said, loss)))",
+        loss_chars="sum(length(loss))",
+        formatted_chars="sum(length(text))",
+    )
+    whole = parts.select("conv_id", "part", "text", fields_of(F.expr(read))).groupBy("conv_id").agg(*gathered)
+    return whole.selectExpr(
+        "conv_id",
+        "n_turns",
+        "sha2(array_join(strings.said, ''), 256) AS turns_sha256",
+        "loss_chars",
+        "sha2(array_join(strings.loss, ''), 256) AS loss_sha256",
+        "formatted_chars",
+    )
 
 
 def _with_parts(turns: DataFrame, long_ones: DataFrame, max_turns: int) -> DataFrame:
-    """Add each turn's ``part``. Only the turns of long conversations need numbering, which is done in ranges."""
+    """Add each turn's ``part``, and whether its message ``resumes`` from the part before or ``goes_on`` in the next.
+
+    Only the turns of long conversations need numbering, which is done in ranges.
+    """
     marked = join_spread(turns, long_ones, "conversation", "turn, text", "left")
     ranged, order = by_range(marked.where("count IS NOT NULL"), ["conversation"], _TURN_ORDER)
-    numbered = order.running(ranged, n_before=BEFORE.count())
-    short_ones = marked.where("count IS NULL").selectExpr(*turns.columns, "0L AS part")
-    return short_ones.unionByName(numbered.selectExpr(*turns.columns, f"n_before DIV {max_turns} AS part"))
+    numbered = order.running(ranged, n_before=BEFORE.count(), above=BEFORE.nearest("role"), below=AFTER.nearest("role"))
+    placed = named(
+        part=f"n_before DIV {max_turns}",
+        resumes=f"n_before % {max_turns} = 0 AND role <=> above",
+        goes_on=f"(n_before + 1) % {max_turns} = 0 AND role <=> below",
+    )
+    short_ones = marked.where("count IS NULL").select(*turns.columns, *named(**_WHOLE))
+    return short_ones.unionByName(numbered.select(*turns.columns, *placed))
 
 
 def _merged(turns: str) -> str:
-    """Fold sorted turns into messages, each with a ``role`` and the ``texts`` of its adjacent turns."""
-    opened = f"array_append(done, {record(role='next.role', texts='array(next.text)')})"
-    longer = record(role="next.role", texts="array_append(element_at(done, -1).texts, next.text)")
-    continued = f"array_append(slice(done, 1, size(done) - 1), {longer})"
-    step = f"IF(try_element_at(done, -1).role = next.role, {continued}, {opened})"
-    none = "CAST(array() AS array<struct<role: string, texts: array<string>>>)"
-    return f"aggregate({turns}, {none}, (done, next) -> {step})"
+    """Fold sorted turns into messages, each with a ``role`` and the ``texts`` of its adjacent turns.
+
+    Appending to an array copies it, so the fold gathers only where messages begin, and in short runs.
+    """
+    step = "IF(get(roles, at - 1) = roles[at], begun, array_append(begun, at))"
+    run = f"sequence(first, least(first + {_RUN}, size(roles)) - 1)"
+    folded = f"aggregate({run}, CAST(array() AS array<int>), (begun, at) -> {step})"
+    texts = "slice(spoken, first + 1, coalesce(get(firsts, number + 1), size(roles)) - first)"
+    return let(
+        f"transform(firsts, (first, number) -> {record(role='roles[first]', texts=texts)})",
+        roles=f"{turns}.role",
+        spoken=f"{turns}.text",
+        firsts=f"flatten(transform(sequence(0, size(roles) - 1, {_RUN}), first -> {folded}))",
+    )
 
 
 def _rendered(turns: str, trained_roles: Sequence[str]) -> str:
     header = f"concat({literal(START)}, replace({_escaped('message.role')}, '\\n', {literal(LINE_FEED)}), '\\n')"
+    ends_here = "at = size(message.texts) - 1 AND NOT (goes_on AND number = size(messages) - 1)"
     segment = record(
-        opening=f"IF(at = 0, {header}, {literal(SEPARATOR)})",
+        opening=f"IF(at = 0 AND NOT (resumes AND number = 0), {header}, {literal(SEPARATOR)})",
         body=_escaped("said"),
-        closing=f"IF(at = size(message.texts) - 1, {literal(END)}, '')",
+        closing=f"IF({ends_here}, {literal(END)}, '')",
         trained=f"message.role IN ({literals([None, *trained_roles])})",
     )
-    span = record(start="reached - length(s.closing) - length(s.body)", end="reached - length(s.closing)")
     result = record(
         n_turns="bigint(size(segments))",
-        n_messages="bigint(size(messages))",
+        n_messages="size(messages) - bigint(resumes)",
         text="array_join(written, '')",
-        loss_spans=f"filter(zip_with(segments, ends, (s, reached) -> {when('s.trained', span)}), s -> s IS NOT NULL)",
+        loss_spans=_trained_spans("length"),
+        loss_bytes=_trained_spans("octet_length"),
+        open_role=when("resumes", "messages[0].role"),
     )
+    of_message = f"transform(message.texts, (said, at) -> {segment})"
     return let(
         result,
         messages=_merged(turns),
-        segments=f"flatten(transform(messages, message -> transform(message.texts, (said, at) -> {segment})))",
+        segments=f"flatten(transform(messages, (message, number) -> {of_message}))",
         written="transform(segments, s -> concat(s.opening, s.body, s.closing))",
-        ends=running("transform(written, s -> length(s))"),
     )
 
 
+def _trained_spans(size: str) -> str:
+    """Where the bodies of the trained ``segments`` lie, in the unit that the function ``size`` counts."""
+    span = record(start=f"reached - {size}(s.closing) - {size}(s.body)", end=f"reached - {size}(s.closing)")
+    ends = running(f"transform(written, s -> {size}(s))")
+    return f"filter(zip_with(segments, {ends}, (s, reached) -> {when('s.trained', span)}), s -> s IS NOT NULL)"
+
+
 def _escaped(text: str) -> str:
     return rf"replace(replace({text}, '<\\', '<\\\\'), '<|', '<\\|')"
 
