@@ -1,8 +1,10 @@
 """Fingerprints estimate the Jaccard similarity of shingle sets, without bias even where most bins are empty."""
 
+from itertools import count
 from statistics import mean
 
 import pytest
+import xxhash
 
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashes
@@ -15,6 +17,33 @@ def similarities(spark, layout: MinHash, pairs: list[tuple[str, str]]) -> list[f
     return [row[0] for row in printed.select(layout.similarity("a", "b")).collect()]
 
 
+def plain_fingerprint(text: str, bins: int) -> list[int]:
+    """The low byte of each bin, worked out one shingle and one bin at a time."""
+    golden = 0x9E3779B97F4A7C15
+
+    def mixed(value: int) -> int:
+        value = (value + golden) % 2**64
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value = (value ^ value >> shift) * factor % 2**64
+        return value
+
+    least = {}
+    for shingle in plain.shingles(text):
+        value = mixed(sum(xxhash.xxh3_64_intdigest(w.encode()) * golden ** (4 - at) for at, w in enumerate(shingle)))
+        least[value * bins >> 64] = min(value, least.get(value * bins >> 64, value))
+    probes = ((place, (mixed(probe) % bins for probe in count(place, bins))) for place in range(bins))
+    lenders = [place if place in least else next(filter(least.__contains__, path)) for place, path in probes]
+    return [mixed(least[lender] ^ mixed(place)) % 256 for place, lender in enumerate(lenders)]
+
+
+def test_fingerprints_equal_the_plain_ones(spark):
+    texts = ["Two words", *(prose("bb", n_words, 0) for n_words in (6, 40, 900))]
+    docs = documents(spark, [(n, text, None, None) for n, text in enumerate(texts)])
+    for row in with_fingerprints(docs, MinHash(bins=64, bits=8)).collect():
+        stored = b"".join(word.to_bytes(8, "little", signed=True) for word in row.fingerprint)
+        assert list(stored) == plain_fingerprint(row.text, 64)
+
+
 @pytest.mark.parametrize("layout", [MinHash(), MinHash(bins=1024, bits=1), MinHash(bins=200, bits=32)], ids=str)
 def test_estimates_follow_the_true_similarity(spark, layout):
     splits = [(n * tenths // 10, n - n * tenths // 10) for n in (10, 30, 300, 3000) * 3 for tenths in range(11)]

@@ -52,7 +52,8 @@ def with_fingerprints(docs: DataFrame, layout: MinHash = MinHash()) -> DataFrame
     """Add the ``fingerprint`` of each row's ``text``, without a shuffle.
 
     It depends on the text's set of shingles alone, so repeated rows get equal ones and nulls in other
-    columns do not matter. Null, empty and blank texts share one fingerprint. A long text is read whole.
+    columns do not matter. Null, empty and blank texts share one fingerprint. A long text is read whole,
+    and an empty table stays empty.
     """
     return docs.withColumn("fingerprint", layout.fingerprint("text"))
 

@@ -32,6 +32,7 @@ def with_token_counts(docs: DataFrame, model_path: str) -> DataFrame:
 
     No begin or end token is counted, and the names of control tokens are ordinary text. A null or
     empty text has 0 tokens. Each row is counted on its own, whether it repeats or has nulls elsewhere.
+    An empty table stays empty.
     """
     tables = docs.sparkSession.sparkContext.broadcast(_read_model(model_path))
     return docs.withColumn("n_tokens", map_texts(lambda texts: _Merger(**tables.value).count(texts), "text", "bigint"))
