@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import string
 
 import numpy as np
 import pytest
@@ -56,13 +57,39 @@ def test_long_runs_and_many_spans_take_neither_stack_nor_ages(spark):
     assert found == [(0, None), (0, None), (0, None), (1, 100_003), (5000, 39_999)]
 
 
-def test_accuracies_are_recovered_from_votes_alone():
-    rng, accuracies = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.6])
-    truth = np.where(rng.random(50_000) < 0.3, 1, -1)[:, None]
-    votes = np.where(rng.random((len(truth), 4)) < accuracies, truth, -truth) * (rng.random((len(truth), 4)) < 0.7)
+def test_each_shapes_accuracies_are_recovered_from_votes_alone():
+    rng, shapes = np.random.default_rng(0), np.arange(200_000) % 2
+    accuracies, base_rates = np.array([[0.95, 0.85, 0.7, 0.6], [0.65, 0.995, 0.9, 0.8]]), np.array([0.3, 0.7])
+    truth = np.where(rng.random(len(shapes)) < base_rates[shapes], 1, -1)[:, None]
+    is_right, is_cast = rng.random((len(truth), 4)) < accuracies[shapes], rng.random((len(truth), 4)) < 0.7
     telling_trait = (truth > 0) ^ (rng.random(truth.shape) < 0.05)
-    seen, counts = np.unique(np.hstack([votes, telling_trait]), axis=0, return_counts=True)
-    model = fit_span_model(Evidence(np.zeros(len(seen), int), seen[:, :4], seen[:, 4:], counts), 1)
+    spans = np.column_stack([shapes, np.where(is_right, truth, -truth) * is_cast, telling_trait])
+    seen, counts = np.unique(spans, axis=0, return_counts=True)
+    model = fit_span_model(Evidence(seen[:, 0], seen[:, 1:5], seen[:, 5:], counts), 2)
     assert model.accuracies == pytest.approx(accuracies, abs=0.02)
-    assert model.base_rates == pytest.approx([0.3], abs=0.02)
-    assert model.weights[0, -1] > 0.1
+    assert model.base_rates == pytest.approx(base_rates, abs=0.02)
+    assert (model.weights[:, -1] > 0.1).all()
+
+
+def test_precision_and_recall_of_planted_names_addresses_and_secrets(spark):
+    rng = random.Random(8)
+    # Each passage is what comes before a span, the span, and its kind; decoys have none.
+    personal = [("signed ", "Maria {word}", "name"), ("we met ", "Dr. {word}", "name"), ("by ", "Hans {word}", "name")]
+    personal += [("lives at ", "{n} {word} Street", "address"), ("near ", "{n} {word} Road", "address")]
+    personal += [("password: ", "{key}", "secret"), ("with ", "ghp_{key}", "secret"), ("token=", "{digest}", "secret")]
+    decoys = [("the ", "{word} River", None), ("in ", "{n} {word} Games", None), ("commit ", "{digest}", None)]
+    decoys += [("file ", "{digest}", None)]
+    texts, planted = [], set()
+    for doc_id in range(1500):
+        before, form, kind = rng.choice(personal + decoys * 8)
+        fields = {"word": prose("aa", 1, doc_id)[:-1], "n": rng.randint(1, 999), "digest": rng.randbytes(16).hex()}
+        span = form.format(**fields, key="".join(rng.choices(string.ascii_letters + string.digits, k=30)))
+        opening = f"{prose('bb', 20, doc_id).lower()} {before}"
+        texts.append(f"{opening}{span} and so on")
+        planted |= {(doc_id, kind, len(opening), len(opening + span))} if kind else set()
+    docs = texts_table(spark, texts)
+    spans = with_personal_spans(docs, learn_span_model(docs)).selectExpr("doc_id", "inline(spans)")
+    found = set(spans.select("doc_id", "kind", "start", "end").collect())
+    for kind in ("name", "address", "secret"):
+        right, listed, due = (sum(span[1] == kind for span in each) for each in (found & planted, found, planted))
+        assert right >= 0.95 * listed and right >= 0.95 * due > 0, kind

@@ -1,7 +1,7 @@
 """Learning a span classifier from labelers' votes, without any labelled span.
 
-Expectation-maximisation estimates how often each labeler is right (Dawid and Skene, 1979). That gives
-every span a probability, on which a logistic classifier is trained (Ratner et al., "Data Programming",
+Expectation-maximisation estimates how often each labeler is right about each shape (Dawid and Skene, 1979).
+That gives every span a probability, on which a logistic classifier is trained (Ratner et al., "Data Programming",
 2016). Both need only how many spans show each combination of shape, votes and traits, so their work
 does not grow with the corpus.
 """
@@ -10,13 +10,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Before any evidence a labeler is taken to be this accurate, with the weight of so many spans.
+# Before any evidence a labeler is taken to be this accurate, and a span this likely to be personal.
 PRIOR_ACCURACY = 0.9
+PRIOR_BASE_RATE = 0.4
+
+# The priors weigh as much as so many spans, and that of an accuracy also as this share of its votes. Where
+# only two labelers meet, no number of votes can tell which of them errs, and the prior must.
 PRIOR_SPANS = 10
+PRIOR_SHARE = 0.005
 
-# No labeler is infallible or worse than chance. No shape is hopeless, or personal without a vote for it.
-ACCURACY_RANGE = (0.55, 0.99)
-BASE_RATE_RANGE = (0.15, 0.45)
+MAX_ITERATIONS = 100_000
 
 _RIDGE = 0.1
 _TOLERANCE = 1e-9
@@ -34,7 +37,7 @@ class Evidence:
 
 @dataclass(frozen=True)
 class SpanModel:
-    """Each labeler's accuracy and, for each shape, its base rate and its classifier's weights.
+    """For each shape: each labeler's accuracy, the base rate of the spans that get a vote, and classifier weights.
 
     The weights are for a constant, each labeler's vote in favour, each one's vote against, and each trait.
     """
@@ -48,30 +51,40 @@ def fit_span_model(evidence: Evidence, n_shapes: int) -> SpanModel:
     """Estimate the labelers' accuracies, and train a classifier per shape on the probabilities that they give."""
     accuracies, base_rates, chances = _reliabilities(evidence, n_shapes)
     # Each span is also shown with one vote hidden at a time, so the traits learn to stand in for a silent labeler.
-    masks = np.vstack([np.ones(len(accuracies)), 1 - np.eye(len(accuracies))])
+    n_labelers = evidence.votes.shape[1]
+    masks = np.vstack([np.ones(n_labelers), 1 - np.eye(n_labelers)])
     weights = []
-    for shape, base_rate in enumerate(base_rates):
+    for shape, vote_weights in enumerate(_logit(accuracies)):
         own = evidence.shapes == shape
         features = np.vstack([_features(evidence.votes[own] * mask, evidence.traits[own]) for mask in masks])
-        counts = np.outer([1, *[1 / len(masks)] * len(accuracies)], evidence.counts[own]).ravel()
-        start = [_logit(base_rate), *_logit(accuracies), *-_logit(accuracies), *[0] * evidence.traits.shape[1]]
+        counts = np.outer([1, *[1 / len(masks)] * n_labelers], evidence.counts[own]).ravel()
+        start = [_logit(PRIOR_BASE_RATE), *vote_weights, *-vote_weights, *[0] * evidence.traits.shape[1]]
         weights.append(_logistic(features, np.tile(chances[own], len(masks)), counts, np.array(start)))
     return SpanModel(accuracies, base_rates, np.array(weights))
 
 
 def _reliabilities(evidence: Evidence, n_shapes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The labelers' accuracies, the shapes' base rates, and the chance that each combination is personal."""
-    shapes, votes, counts = evidence.shapes, evidence.votes, evidence.counts
-    accuracies, base_rates = np.full(votes.shape[1], PRIOR_ACCURACY), np.full(n_shapes, BASE_RATE_RANGE[1])
-    chances, before = np.zeros(len(counts)), np.ones(len(counts))
-    while np.abs(chances - before).max(initial=0) > _TOLERANCE:
-        before, chances = chances, _sigmoid(_logit(base_rates)[shapes] + votes @ _logit(accuracies))
-        right = (counts * chances) @ (votes > 0) + (counts * (1 - chances)) @ (votes < 0)
-        cast = counts @ (votes != 0)
-        accuracies = np.clip((right + PRIOR_SPANS * PRIOR_ACCURACY) / (cast + PRIOR_SPANS), *ACCURACY_RANGE)
-        personal, found = np.bincount(shapes, counts * chances, n_shapes), np.bincount(shapes, counts, n_shapes)
-        base_rates = np.clip((personal + 1) / (found + 2), *BASE_RATE_RANGE)
-    return accuracies, base_rates, chances
+    """Each shape's accuracies and base rate, and the chance that each combination is personal.
+
+    Labelers do not abstain at random: some speak only in favour. A span's chance therefore rests on its votes
+    alone, and only spans with several votes bear on the accuracies. One without any keeps the prior base rate.
+    """
+    shapes, votes, n_votes = evidence.shapes, evidence.votes, np.count_nonzero(evidence.votes, axis=1)
+    by_shape = (np.arange(n_shapes)[:, None] == shapes) * evidence.counts.astype(float)
+    voted, compared = by_shape * (n_votes > 0), by_shape * (n_votes > 1)
+    n_cast = compared @ (votes != 0)
+    prior = PRIOR_SPANS + PRIOR_SHARE * n_cast
+    accuracies, base_rates = np.full(n_cast.shape, PRIOR_ACCURACY), np.full(n_shapes, PRIOR_BASE_RATE)
+    for _ in range(MAX_ITERATIONS):
+        before, odds = np.append(accuracies, base_rates), (votes * _logit(accuracies)[shapes]).sum(axis=1)
+        chances = np.where(n_votes > 0, _sigmoid(odds), PRIOR_BASE_RATE)
+        n_right = compared * chances @ (votes > 0) + compared * (1 - chances) @ (votes < 0)
+        accuracies = (n_right + prior * PRIOR_ACCURACY) / (n_cast + prior)
+        n_personal = voted @ _sigmoid(odds + _logit(base_rates)[shapes])
+        base_rates = (n_personal + PRIOR_SPANS * PRIOR_BASE_RATE) / (voted.sum(axis=1) + PRIOR_SPANS)
+        if np.abs(np.append(accuracies, base_rates) - before).max() <= _TOLERANCE:
+            return accuracies, base_rates, chances
+    raise ArithmeticError(f"The labelers' accuracies did not settle in {MAX_ITERATIONS} iterations.")
 
 
 def _features(votes: np.ndarray, traits: np.ndarray) -> np.ndarray:
