@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
+from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, table, texts_table, with_clashes
 from tillbook.llm.packing import assemble_sequences, pack_pieces
 from tillbook.llm.patterns import fit_patterns, non_negative_least_squares, plan_layouts
@@ -59,6 +60,14 @@ def test_sequences_that_rounding_leaves_loose_are_packed_again():
     assert sum(layout.repeats for layout in plan_layouts(Counter(lengths), 4096)) <= 1.001 * sum(lengths) / 4096
 
 
+def test_small_cases_take_at_most_one_sequence_more_than_the_optimum():
+    rng = random.Random(1)
+    cases = [[rng.randint(5, 40) for _ in range(11)] for _ in range(25)]
+    taken = [sum(layout.repeats for layout in plan_layouts(Counter(lengths), 64)) for lengths in cases]
+    excess = Counter(n - plain.fewest_sequences(lengths, 64) for n, lengths in zip(taken, cases))
+    assert excess.keys() <= {0, 1} and excess[0] >= 20
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.data(), st.sampled_from([1, 2, 7, 64, 300]))
 def test_layouts_hold_exactly_the_histogram(data, capacity):
@@ -80,6 +89,14 @@ def test_pieces_hold_the_ids_of_the_library(spark, name):
     assert set(pieces.collect()) == library_pieces(name, dict(enumerate(texts)), 64)
 
 
+def test_a_tokenizer_that_looks_across_words_is_given_whole_texts(spark, tmp_path):
+    tokenizer, path = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)), str(tmp_path / "joining.json")
+    tokenizer.normalizer = normalizers.Sequence([tokenizer.normalizer, normalizers.Replace("ice cream", "gelato")])
+    tokenizer.save(path)
+    pieces = cut_pieces(texts_table(spark, ["more ice cream"]), path)
+    assert set(pieces.collect()) == library_pieces(path, {0: "more gelato"}, 4096)
+
+
 def test_every_row_gets_a_place_even_if_a_third_are_the_same(spark):
     rng = random.Random(6)
     rows = [(n, rng.randint(1, 200)) for n in range(2000)] + [(None, 37)] * 1000

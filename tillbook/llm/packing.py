@@ -5,49 +5,57 @@ says where the n-th piece of each length goes. Spark numbers the pieces and join
 """
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.sql import columns, named
-from tillbook.llm.frames import shuffle_partitions, unboxed
-from tillbook.llm.patterns import Layout, plan_layouts
+from tillbook.functions.sql import columns, named, when
+from tillbook.llm.frames import boxed, shuffle_partitions, unboxed
+from tillbook.llm.patterns import plan_layouts
 from tillbook.sources.workspace import stage
 
 # Pieces of a common length are numbered in lots, so many of which make an average partition.
 LOTS_PER_PARTITION = 8
 
+# Pieces that are to be kept apart go into so many piles in turn, each with a plan of its own.
+PILES = 8
 
-def pack_pieces(pieces: DataFrame, max_length: int = 4096) -> DataFrame:
+
+def pack_pieces(pieces: DataFrame, max_length: int = 4096, apart: str = "0") -> DataFrame:
     """Give each row a ``sequence_id`` and an ``offset`` there by its ``length``, which is 1 to ``max_length``.
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. Every row gets a place of its
-    own, repeated rows too; which of two equally long pieces gets which place is left open. Nulls in
-    other columns do not matter, and an empty table stays empty. A length that is null or out of range
-    raises ``ValueError``.
+    own, repeated rows too; which of two equally long pieces gets which place is left open. The integer
+    ``apart``, such as the number of a copy, deals the pieces into ``PILES`` that are packed one after another,
+    so those of different piles never share a sequence. Nulls in other columns do not matter, and an empty
+    table stays empty. A length that is null or out of range raises ``ValueError``.
     """
-    spark = pieces.sparkSession
+    # A piece's kind is its pile and its length in one number.
+    kind = f"pmod(coalesce({apart}, 0), {PILES}) * {max_length + 1} + bigint(length)"
     # The serial numbers are stored, so a retried task numbers its pieces as it did before.
-    serial = F.monotonically_increasing_id().alias("serial")
-    stored = stage(pieces.select(F.struct("*").alias("row"), F.col("length").cast("bigint"), serial))
-    counts = stored.groupBy(F.expr(f"IF(length >= 1 AND length <= {max_length}, length, NULL)")).count()
-    histogram = dict(counts.collect())
+    working = named(kind=when(f"length >= 1 AND length <= {max_length}", kind), serial="monotonically_increasing_id()")
+    stored = stage(boxed(pieces, *working))
+    histogram = dict(stored.groupBy("kind").count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {max_length}.")
 
-    slots = _slots(spark, plan_layouts(histogram, max_length))
-    placed = _numbered(stored, histogram).join(F.broadcast(slots), "length").where("first <= number AND number < end")
+    slots = _slots(pieces.sparkSession, histogram, max_length)
+    placed = _numbered(stored, histogram).join(F.broadcast(slots), "kind").where("first <= number AND number < end")
     place = columns(
         sequence_id="first_sequence + (number - first) DIV per_sequence",
-        offset="first_offset + (number - first) % per_sequence * length",
+        offset=f"first_offset + (number - first) % per_sequence * (kind % {max_length + 1})",
     )
     return unboxed(placed.withColumns(place), *place)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` of packed pieces: its ``length``, its ``token_ids`` and where its ``pieces`` lie."""
+    """One row per ``sequence_id`` of packed pieces: its ``length``, its ``token_ids`` and where its ``pieces`` lie.
+
+    Pieces with a null or repeated ``doc_id`` keep their places, other columns are ignored, and no pieces give no rows.
+    """
     in_order = "sort_array(collect_list(struct(offset, length, doc_id, piece, token_ids)))"
     sequences = packed.groupBy("sequence_id").agg(*named(length="sum(length)", held=in_order))
     return sequences.selectExpr(
@@ -59,31 +67,33 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _numbered(stored: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Add each piece's ``number`` among those of its length.
+    """Add each piece's ``number`` among those of its kind.
 
-    There is one lot per length and at most ``LOTS_PER_PARTITION`` more per partition, which bounds both broadcasts.
+    There is one lot per kind and at most ``LOTS_PER_PARTITION`` more per partition, which bounds both broadcasts.
     """
     lot_size = 1 + sum(histogram.values()) // (LOTS_PER_PARTITION * shuffle_partitions(stored))
-    n_lots = [(length, 1 + count // lot_size) for length, count in histogram.items()]
-    dealt = stored.join(F.broadcast(_table(stored.sparkSession, n_lots, "length", "n_lots")), "length")
+    n_lots = [(kind, 1 + count // lot_size) for kind, count in histogram.items()]
+    dealt = stored.join(F.broadcast(_table(stored.sparkSession, n_lots, "kind", "n_lots")), "kind")
     dealt = dealt.withColumns(columns(lot="pmod(xxhash64(serial), n_lots)"))
-    earlier = "sum(count) OVER (PARTITION BY length ORDER BY lot) - count AS n_earlier"
-    lots = dealt.groupBy("length", "lot").count().selectExpr("length", "lot", earlier)
-    number = "n_earlier + row_number() OVER (PARTITION BY length, lot ORDER BY serial) - 1"
-    return dealt.join(F.broadcast(lots), ["length", "lot"]).selectExpr("row", "length", f"{number} AS number")
+    earlier = "sum(count) OVER (PARTITION BY kind ORDER BY lot) - count AS n_earlier"
+    lots = dealt.groupBy("kind", "lot").count().selectExpr("kind", "lot", earlier)
+    number = "n_earlier + row_number() OVER (PARTITION BY kind, lot ORDER BY serial) - 1"
+    return dealt.join(F.broadcast(lots), ["kind", "lot"]).selectExpr("row", "kind", f"{number} AS number")
 
 
-def _slots(spark: SparkSession, layouts: Iterable[Layout]) -> DataFrame:
-    """For each length in each layout, the range of piece numbers that it takes and where they go."""
+def _slots(spark: SparkSession, histogram: Mapping[int, int], max_length: int) -> DataFrame:
+    """For each length in each layout of each pile, the range of piece numbers that it takes and where they go."""
     slots, placed, sequence = [], Counter(), 0
-    for repeats, pieces in layouts:
-        offset = 0
-        for length, count in pieces.items():
-            slots.append((length, placed[length], placed[length] + count * repeats, count, sequence, offset))
-            placed[length] += count * repeats
-            offset += count * length
-        sequence += repeats
-    return _table(spark, slots, "length", "first", "end", "per_sequence", "first_sequence", "first_offset")
+    for pile, kinds in groupby(sorted(histogram), lambda kind: kind - kind % (max_length + 1)):
+        for repeats, pieces in plan_layouts({kind - pile: histogram[kind] for kind in kinds}, max_length):
+            offset = 0
+            for length, count in pieces.items():
+                first = placed[pile + length]
+                slots.append((pile + length, first, first + count * repeats, count, sequence, offset))
+                placed[pile + length] += count * repeats
+                offset += count * length
+            sequence += repeats
+    return _table(spark, slots, "kind", "first", "end", "per_sequence", "first_sequence", "first_offset")
 
 
 def _table(spark: SparkSession, rows: list[tuple[int, ...]], *names: str) -> DataFrame:

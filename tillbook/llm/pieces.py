@@ -1,7 +1,8 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
+import json
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from pathlib import Path
 
@@ -17,31 +18,56 @@ from tillbook.llm.batches import map_batches, slices, valid_text
 MAX_REMEMBERED_WORDS = 650_000
 
 _ID_BYTES = 4
-_PIECES = pa.schema(
-    {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "token_ids": pa.binary()}
-)
+_PIECES = pa.schema({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "token_ids": pa.binary()})
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
 _PUNCTUATION = ".,;:!?"
 _PLAIN_WORD = f"^[{_LETTERS}]+[{_PUNCTUATION}]*$"
 
-# Only a tokenizer that gives this text the same ids word by word is used word by word.
-_TRIAL_TEXT = f" Lead-in,  THEN\ttabs.\r\nÉté: l'été isn't 3.14!? {_LETTERS}{_PUNCTUATION} Done \n\n"
-
-
-def cut_pieces(docs: DataFrame, tokenizer_path: str, max_length: int = 4096, end_id: int = 1) -> DataFrame:
+# A tokenizer is run word by word only if it prepares its text in exactly this way: it composes and lower-cases
+# the characters, drops the white space, and cuts out runs of letters, single digits and runs of other signs.
+_PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_BY_WORD = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {"type": "Split", "pattern": {"Regex": _PRE_TOKENS}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
+
+
+def cut_pieces(
+    docs: DataFrame, tokenizer_path: str, max_length: int = 4096, end_id: int = 1, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Encode each row's whole ``text`` with a Tokenizers file, add ``end_id``, and cut it every ``max_length`` ids.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and ``token_ids``
+    Returns the columns in ``keep``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and ``token_ids``
     (little-endian unsigned 32-bit integers), without a shuffle. A null or empty text is one piece that
     holds ``end_id`` alone. Every row is a document, even if it repeats or its id is null. Other columns
-    are ignored.
+    are ignored, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
-    texts = docs.select(docs["doc_id"].cast("bigint"), valid_text("text").alias("text"))
-    schema = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
+    texts = docs.select(*keep, valid_text("text").alias("text"))
+    schema = f"{texts.drop('text').schema.toDDL()}, piece int, start bigint, length bigint, token_ids binary"
     return map_batches(texts, partial(_cut, shared, max_length, end_id), schema)
 
 
+def cut_copies(docs: DataFrame, tokenizer_path: str, max_length: int = 4096, end_id: int = 1) -> DataFrame:
+    """Like ``cut_pieces``, but rows of equal ``doc_id`` and ``text`` are encoded once, and numbered by ``copy``."""
+    counted = docs.groupBy("doc_id", "text").count()
+    pieces = cut_pieces(counted, tokenizer_path, max_length, end_id, keep=("doc_id", "count"))
+    return pieces.selectExpr("* EXCEPT (count)", "explode(sequence(0, int(count) - 1)) AS copy")
+
+
 def _cut(
     shared: Broadcast, max_length: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -52,12 +78,16 @@ def _cut(
     for batch in batches:
         for part in slices(batch["text"]):
             pieces = []
-            for doc_id, ids in zip(batch["doc_id"][part].to_pylist(), encode(batch["text"][part])):
+            for row, ids in enumerate(encode(batch["text"][part]), part.start):
                 ids += ending
                 for number, start in enumerate(range(0, len(ids) // _ID_BYTES, max_length)):
                     piece = ids[start * _ID_BYTES : (start + max_length) * _ID_BYTES]
-                    pieces.append((doc_id, number, start, len(piece) // _ID_BYTES, piece))
-            yield pa.record_batch(list(zip(*pieces)), schema=_PIECES)
+                    pieces.append((row, number, start, len(piece) // _ID_BYTES, piece))
+            rows, *values = zip(*pieces)
+            cut = batch.drop_columns("text").take(list(rows))
+            for field, column in zip(_PIECES, values):
+                cut = cut.append_column(field, pa.array(column, field.type))
+            yield cut
 
 
 def _encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
@@ -69,10 +99,13 @@ def _encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
     def whole(texts: pa.Array) -> list[bytes]:
         return [_encode_whole(tokenizer, text) for text in texts.to_pylist()]
 
-    if any(not added.content.strip(_LETTERS + _PUNCTUATION) for added in tokenizer.get_added_tokens_decoder().values()):
+    # An added token must neither look like a plain word nor reach across white space.
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if any(not token.strip(_LETTERS + _PUNCTUATION) or token.split() != [token] for token in added):
         return whole
-    by_words, trial = _word_encoder(tokenizer), pa.array([_TRIAL_TEXT])
-    return by_words if by_words(trial) == whole(trial) else whole
+    settings = json.loads(definition)
+    is_by_words = all(settings.get(step) == wanted for step, wanted in _WORD_BY_WORD.items())
+    return _word_encoder(tokenizer) if is_by_words and not settings["model"].get("dropout") else whole
 
 
 def _encode_whole(tokenizer: Tokenizer, text: str) -> bytes:
