@@ -54,6 +54,6 @@ def test_odd_rows(spark):
     docs = with_clashes(documents(spark, rows))
     cleaned = remove_boilerplate(docs, min_sites=2)
     found = cleaned.collect()
-    assert cleaned.columns == [*docs.columns, "n_lines", "n_removed"]
+    assert cleaned.columns == [*docs.columns, "n_lines", "n_removed", "is_remnant"]
     assert Counter(row.text for row in found) == Counter([*ODD_TEXTS, "mine", "mine", "\n".join(own)])
     assert {(row.lines, row.document, row.site) for row in found} == {("mine",) * 3}

@@ -9,7 +9,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm import plain
-from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashes
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, with_clashes
 from tillbook.catalog import duckdb_sql, statements
 from tillbook.llm import queries
 from tillbook.llm.chat import format_conversations
@@ -77,6 +77,41 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     assert Counter(row.doc_id for row in packed if row.piece == 0) == Counter(row.doc_id for row in mixed)
 
 
+def test_a_widely_carried_article_with_edited_copies_leaves_one_document(spark):
+    lines, footer = [prose("aa", 12, n) for n in range(10)], prose("aa", 40, -1)
+    copies = ["\n".join(f"{line} ko" if at == n else line for at, line in enumerate(lines)) for n in range(12)]
+    others = [f"{prose('aa', 80 if n == 0 else 15, 100 + n)}\n{footer}" for n in range(6)]
+    docs = documents(spark, [(n, text, "aa", f"s{n}") for n, text in enumerate(copies + others)])
+    assert sorted(by_id(corpus_pipeline.strip_boilerplate(spark, docs, "unused"))) == [0, *range(12, 18)]
+
+
+def test_copies_are_numbered_and_never_share_a_sequence(spark):
+    rows = [(n, prose("aa", 20 + 37 * n, n), "aa", "s") for n in range(60) for _ in range(1 + n % 3)]
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, rows), "unused").collect()
+    numbered = sorted((row.doc_id, row.copy) for row in packed if row.piece == 0)
+    assert numbered == [(n, copy) for n in range(60) for copy in range(1 + n % 3)]
+    assert len({(row.sequence_id, row.doc_id, row.piece) for row in packed}) == len(packed)
+    assert len({row.sequence_id for row in packed}) <= sum(row.length for row in packed) / 4096 * 1.02 + 3
+
+
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("language_id", [3, 3, 4, None]),
+        ("line_dedup", [0, 1, 2, 3, 3, 4, None]),
+        ("jaccard_join", [0, 1, 2, 3, 4]),
+        ("source_mixing", [3, 3, 4, None]),
+        ("packing", [0, 1, 2, 3, 3, 4, None]),
+    ],
+)
+def test_each_stage_alone_on_odd_rows(spark, name, kept_ids):
+    rows = [(n, text, None, None) for n, text in enumerate(ODD_TEXTS[:3])] + [(3, prose("aa", 50, 0), "aa", None)] * 2
+    rows += [(4, prose("aa", 50_000, 1), "aa", None), (None, prose("aa", 50, 2), None, None)]
+    kept = dict(corpus_pipeline.STAGES)[name](spark, with_clashes(documents(spark, rows)), "unused")
+    whole = kept.where("piece = 0") if name == "packing" else kept
+    assert Counter(doc_id for (doc_id,) in whole.select("doc_id").collect()) == Counter(kept_ids)
+
+
 def test_the_pipeline_runs_on_an_empty_folder(spark, tmp_path):
     documents(spark, []).write.parquet(DOCUMENTS.path(str(tmp_path)))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

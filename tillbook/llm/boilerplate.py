@@ -10,17 +10,20 @@ import math
 from pyspark.sql import DataFrame
 
 from tillbook.functions.sql import columns, literal, named, when
-from tillbook.llm.expressions import WHITE_SPACE, let
+from tillbook.llm.expressions import WHITE_SPACE, let, record
 from tillbook.llm.frames import boxed, join_spread, unboxed
 from tillbook.sources.workspace import stage, stage_compactly
 
 # An estimate is trusted only if it lies this many standard errors, and one site, clear of the threshold.
 TRUSTED_ERRORS = 6
 
+# Lines that make up this much of two documents show the later to be an edited copy of the earlier.
+COPY_PERCENT = 60
+
 _LINE_HASH = let(when("trimmed != ''", "xxhash64(trimmed)"), trimmed=f"btrim(line, {literal(WHITE_SPACE)})")
 
 # Rows that agree in this lose the same lines, even where ids are null or repeated.
-_DOCUMENT = "struct(doc_id, xxhash64(text) AS digest)"
+_DOCUMENT = "struct(doc_id, xxhash64(text) AS digest, octet_length(text) AS size)"
 
 
 def remove_boilerplate(
@@ -31,28 +34,36 @@ def remove_boilerplate(
     Adds ``n_lines``, the number of lines before, and ``n_removed``. Lines are parted by line feeds and
     compared by a 64-bit hash, without their outer white space; blank ones always stay. However often
     one site repeats a line, it counts once. With ``spare_first``, a line stays in the document with the
-    lowest ``doc_id`` that has it, so that an article which many sites carry is not lost altogether.
+    lowest ``doc_id`` that has it, so that an article which many sites carry is not lost altogether. A
+    document ``is_remnant`` if it lost to one such first document ``COPY_PERCENT`` of the bytes of both:
+    what is left of it are the edits of a copy, which no later comparison could recognise.
 
     Every row is returned, repeated ones too, and a text of any length is read whole. A null text stays
     null and has no lines; one that loses all its lines is empty. A null site counts as none, and a
-    null ``doc_id`` as the lowest. The texts are shuffled once at most, to meet their lists of lines.
+    null ``doc_id`` as the lowest. An empty table stays empty. The texts are shuffled once at most.
     """
-    hashes = f"transform({_lines('text')}, line -> {_LINE_HASH})"
+    lines = f"transform({_lines('text')}, line -> {record(line=_LINE_HASH, size='octet_length(line) + 1')})"
     site_hash = when(f"({site}) IS NOT NULL", f"xxhash64({site})")
-    hashed = stage(docs.select(*named(document=_DOCUMENT, site=site_hash, lines=hashes)))
-    sightings = hashed.selectExpr("document", "site", "posexplode(lines) AS (place, line)").where("line IS NOT NULL")
+    hashed = stage(docs.select(*named(document=_DOCUMENT, site=site_hash, lines=lines)))
+    listed = hashed.selectExpr("document", "site", "posexplode(lines) AS (place, seen)")
+    sightings = listed.select("document", "site", "place", "seen.*").where("line IS NOT NULL")
 
     widespread = stage_compactly(_widespread(sightings, min_sites, sketch_bits))
     hits = join_spread(sightings, widespread, "line", "document")
     if spare_first:
         hits = hits.where("document != first_document")
-    unwanted = hits.groupBy("document").agg(*named(unwanted="sort_array(collect_set(place))"))
+    is_copy = f"100 * sum(size) >= {COPY_PERCENT}L * greatest(document.size, first_document.size)"
+    lost = hits.select("document", "first_document", "place", "size").distinct()
+    to_each = lost.groupBy("document", "first_document").agg(*named(places="collect_list(place)", is_copy=is_copy))
+    in_all = named(unwanted="sort_array(flatten(collect_list(places)))", is_copy="any(is_copy)")
+    unwanted = to_each.groupBy("document").agg(*in_all)
 
     marked = boxed(docs, *named(document=_DOCUMENT)).join(unwanted, "document", "left")
     outcome = columns(
         text=f"IF(unwanted IS NULL, row.text, {_without('row.text', 'unwanted')})",
         n_lines=f"bigint(coalesce(array_size({_lines('row.text')}), 0))",
         n_removed="bigint(coalesce(array_size(unwanted), 0))",
+        is_remnant=f"{spare_first} AND is_copy IS TRUE",
     )
     return unboxed(marked.withColumns(outcome), *outcome)
 

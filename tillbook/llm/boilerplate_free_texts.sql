@@ -3,7 +3,8 @@ WITH lines AS (
     FROM (SELECT *, string_split(text, chr(10)) AS split FROM documents)
 ), spread AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS trimmed,
-        trimmed != '' AND count(DISTINCT source) OVER (PARTITION BY trimmed) >= 5 AS removed
+        trimmed != '' AND count(DISTINCT source) OVER (PARTITION BY trimmed) >= 5
+            AND doc_id > min(doc_id) OVER (PARTITION BY trimmed) AS removed
     FROM lines
 )
 SELECT doc_id,

@@ -22,6 +22,5 @@ WITH RECURSIVE worded AS (
     SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
 )
 SELECT doc_id, n_shingles,
-    (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+    (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id
 FROM sizes

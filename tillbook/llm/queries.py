@@ -43,8 +43,9 @@ def document_languages(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def boilerplate_free_texts(spark: SparkSession, source: Source) -> DataFrame:
-    """Each document's text without the lines that five or more sources carry, and how many lines went."""
-    return remove_boilerplate(DOCUMENTS.read(spark, source)).select("doc_id", "text", "n_lines", "n_removed")
+    """Each document's text without the lines that five or more sources carry, unless it is the first to have them."""
+    stripped = remove_boilerplate(DOCUMENTS.read(spark, source), spare_first=True)
+    return stripped.select("doc_id", "text", "n_lines", "n_removed")
 
 
 def token_counts(spark: SparkSession, source: Source, tokenizer_dir: str | None = None) -> DataFrame:
@@ -69,8 +70,8 @@ def personal_data_report(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """Each document's group of exact and near copies, and how many documents it is linked with."""
-    return similar_groups(DOCUMENTS.read(spark, source))
+    """Each document's group of exact and near copies."""
+    return similar_groups(DOCUMENTS.read(spark, source), count_links=False)
 
 
 def word_pair_duplicates(spark: SparkSession, source: Source) -> DataFrame:
