@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, what the stage before it kept, and the data folder. All but the last return
-the columns of ``documents`` and drop any others. An empty table passes through every stage.
+the columns of ``documents`` and drop any others. Every stage reads its texts whole, however long they
+are, and passes an empty table through.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from tillbook.llm.jaccard import drop_near_duplicates
 from tillbook.llm.language import learn_languages, with_language
 from tillbook.llm.mixing import cyclic_weights, draw_mix
 from tillbook.llm.packing import pack_pieces
-from tillbook.llm.pieces import cut_pieces
+from tillbook.llm.pieces import cut_copies
 from tillbook.llm.queries import PACKING_TOKENIZER, SEQUENCE_LENGTH, SOURCE_WEIGHTS
 from tillbook.llm.tables import DOCUMENTS, tokenizer_file
 from tillbook.sources.workspace import stage
@@ -32,11 +33,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that five or more sources carry, and drop the documents that had nothing else.
 
-    Each such line stays in the first document that has it, so a widely copied article survives once.
+    Each such line stays in the first document that has it, so a widely copied article survives once. The
+    remnants of its edited copies go here, as the next stage could no longer tell what they were.
     ``n_chars`` is counted anew. Null and empty texts and repeated rows stay.
     """
-    stripped = remove_boilerplate(docs, spare_first=True).where(f"n_removed = 0 OR {has_word('text')}")
-    return _as_documents(stripped.withColumns(columns(n_chars="length(text)")))
+    stripped = remove_boilerplate(docs, spare_first=True)
+    kept = stripped.where(f"n_removed = 0 OR {has_word('text')} AND NOT is_remnant")
+    return _as_documents(kept.withColumns(columns(n_chars="length(text)")))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +62,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode and pack every row, repeats included: a row per piece, with its ``token_ids`` and its place.
 
-    A null text is empty, and one that is too long for a sequence is cut into pieces.
+    The repeats of a document are numbered by ``copy`` from 0, and the three that a mix can hold never share
+    a sequence. A null text is empty, and one that is too long for a sequence is cut into pieces.
     """
-    return pack_pieces(cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_LENGTH), SEQUENCE_LENGTH)
+    pieces = cut_copies(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_LENGTH)
+    return pack_pieces(pieces, SEQUENCE_LENGTH, apart="copy")
 
 
 STAGES = [

@@ -176,7 +176,7 @@ def test_the_rate_board_carries_rates_over_idle_days(spark, tmp_path, run):
     lines = [row.line_text for row in sorted(board.collect())]
     assert lines == text_lines(output, "boards") and len(lines) == 21
     assert lines[9] == "USD       " + "".join(f"{cell:>11}" for cell in ("50.00", "1.00", "NA", "NA", "0.83", "NA"))
-    lines = [row.line_text for row in sorted(dealers_rate_board(spark, str(tmp_path)).collect())]
+    lines = [row.line_text for row in sorted(dealers_rate_board(spark, str(tmp_path / "data-0")).collect())]
     assert lines[7] == "2024-01-02  " + "".join(f"{code:>13}" for code in ("PHP", "USD", "JPY", "GBP", "EUR", "CNY"))
     assert lines[9].split() == ["USD", "50.0000", "1.0000", "-", "-", "0.8333", "-"]
     assert lines[16].split() == ["USD", "50.0000", "1.0000", "-", "-", "0.8000", "-"]
