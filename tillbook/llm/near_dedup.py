@@ -13,7 +13,7 @@ No bucket is capped and no pair is ever listed.
 
 from pyspark.sql import DataFrame
 
-from tillbook.functions.sql import columns, named, when
+from tillbook.functions.sql import named, when
 from tillbook.llm.batches import valid_text
 from tillbook.llm.frames import boxed, join_spread, one_per_id, unboxed
 from tillbook.llm.hyper_minhash import HyperMinHash
@@ -29,6 +29,9 @@ NODE_WEIGHT = 512
 CROWD_NODES = 64
 NODES_PER_GUEST = 64
 
+# The nodes of one component in one block travel together, as a party.
+_PARTY = ["block", "component"]
+
 
 def minhash_classes(
     docs: DataFrame, width: int = 5, percent: int = 75, layout: HyperMinHash = HyperMinHash()
@@ -87,38 +90,51 @@ def _roots(members: DataFrame, texts: DataFrame, linking: Linking) -> DataFrame:
     roots = lowest_connected(linking.links(visits, described))
 
     placed = residents.join(roots, "node", "left")
-    placed = stage_compactly(placed.selectExpr("node", "bucket AS home", "block", "coalesce(root, node) AS component"))
-    unsettled = _unsettled(join_spread(members, placed, "node"))
-    crowded = unsettled.where(f"count > {CROWD_NODES}")
+    placed = stage_compactly(placed.selectExpr("node", "crowd", "block", "coalesce(root, node) AS component"))
+    members = join_spread(members, placed, "node")
+    unsettled = _unsettled(members)
+    crowded = stage_compactly(unsettled.where(f"n_nodes > {CROWD_NODES}").select("bucket").distinct())
     if not crowded.isEmpty():
-        split = _unsettled(join_spread(_by_rare_shingles(crowded, described, linking.percent), placed, "node"))
-        unsettled = unsettled.where(f"count <= {CROWD_NODES}").select(split.columns).union(split)
+        split = _by_rare_shingles(join_spread(members, crowded, "bucket", "node"), described, linking.percent)
+        unsettled = unsettled.where(f"n_nodes <= {CROWD_NODES}").union(_unsettled(join_spread(split, placed, "node")))
     if unsettled.isEmpty():
         return roots
-    return lowest_connected(roots.union(linking.links(_visits_across_blocks(unsettled), described)))
+    visits = placed.join(_calls(unsettled), _PARTY).selectExpr("tile", "node", "block AS side", "component")
+    return lowest_connected(roots.union(linking.links(visits, described)))
 
 
 def _blocks(members: DataFrame, homes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``node``, ``bucket`` and ``block`` of every resident, and of every guest."""
-    rooms = homes.groupBy("bucket").agg(*named(n_blocks=f"1 + sum(size + {NODE_WEIGHT}) DIV {BLOCK_WEIGHT}"))
-    rooms = stage_compactly(rooms)
-    invited = members.where(f"count > {CROWD_NODES} AND pmod(xxhash64(node, bucket), {NODES_PER_GUEST}) = 0")
+    """The ``node``, ``crowd`` and ``block`` of every resident, and of every guest.
+
+    Crowded buckets that overlap form one crowd, and any other bucket is its own. The residents of a crowd
+    are laid end to end, bucket by bucket, and cut into blocks, so that few blocks have to meet later.
+    """
+    crowded = members.where(f"count > {CROWD_NODES}")
+    away = join_spread(crowded, homes.selectExpr("node", "bucket AS home"), "node").where("bucket != home")
+    crowds = lowest_connected(away.selectExpr("greatest(bucket, home) AS node", "least(bucket, home) AS root"))
+    rooms = homes.groupBy("bucket").agg(*named(weight=f"sum(size + {NODE_WEIGHT})"))
+    rooms = rooms.join(crowds.toDF("bucket", "root"), "bucket", "left").selectExpr("*", "nvl(root, bucket) AS crowd")
+    rooms = stage_compactly(rooms.selectExpr("*", "sum(weight) OVER (PARTITION BY crowd ORDER BY bucket) AS reach"))
 
     def dealt(nodes: DataFrame, draw: str) -> DataFrame:
-        block = f"xxhash64(bucket, pmod(xxhash64({draw}), n_blocks)) AS block"
-        return join_spread(nodes, rooms, "bucket", "node").selectExpr("node", "bucket", block)
+        block = f"xxhash64(crowd, (reach - pmod(xxhash64({draw}), weight)) DIV {BLOCK_WEIGHT}) AS block"
+        return join_spread(nodes, rooms, "bucket", "node").selectExpr("node", "crowd", block)
 
+    invited = crowded.where(f"pmod(xxhash64(node, bucket), {NODES_PER_GUEST}) = 0")
     return dealt(homes, "node"), dealt(invited, "bucket, node")
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of the buckets that span blocks and components, and whether each ``is_main``: in the largest."""
-    span = named(count="count(*)", low="min(block)", high="max(block)")
-    parties = members.groupBy("bucket", "component").agg(*span).groupBy("bucket")
-    mixed = named(main="max(struct(count, component)).component", is_mixed="count(*) > 1 AND min(low) < max(high)")
-    mains = stage_compactly(parties.agg(*mixed).where("is_mixed").drop("is_mixed"))
-    marked = join_spread(members, mains, "bucket", "node").withColumns(columns(is_main="component = main"))
-    return stage_compactly(marked.drop("main"))
+    """The parties in each bucket that spans blocks and components, with its ``n_nodes`` and its ``main`` component."""
+    parties = stage_compactly(members.groupBy("bucket", *_PARTY).count())
+    by_component = named(count="sum(count)", low="min(block)", high="max(block)")
+    by_bucket = named(
+        n_nodes="sum(count)",
+        main="max(struct(count, component)).component",
+        is_mixed="count(*) > 1 AND min(low) < max(high)",
+    )
+    buckets = parties.groupBy("bucket", "component").agg(*by_component).groupBy("bucket").agg(*by_bucket)
+    return stage(join_spread(parties, stage_compactly(buckets.where("is_mixed")), "bucket", ", ".join(_PARTY)))
 
 
 def _by_rare_shingles(crowded: DataFrame, described: DataFrame, percent: int) -> DataFrame:
@@ -127,27 +143,25 @@ def _by_rare_shingles(crowded: DataFrame, described: DataFrame, percent: int) ->
     A link needs ``percent`` of either set, so the rarest shingle that two linked sets have in common
     comes early in both. A node with too many shingles of its own gets no bucket at all.
     """
-    overlapping = crowded.selectExpr("greatest(bucket, home) AS node", "least(bucket, home) AS root")
-    crowds = lowest_connected(overlapping.where("node != root")).toDF("home", "crowd")
-    nodes = join_spread(crowded.select("node", "home").distinct(), crowds, "home", "node", "left")
-    held = described.join(stage_compactly(nodes), "node").selectExpr("*", "explode(shingles) AS shingle")
-    shared = _with_company(held.selectExpr("node", "size", "xxhash64(coalesce(crowd, home), shingle) AS bucket"))
+    held = described.join(stage_compactly(crowded.select("node", "crowd").distinct()), "node")
+    buckets = "explode(transform(shingles, shingle -> xxhash64(crowd, shingle))) AS bucket"
+    shared = _with_company(held.selectExpr("node", "size", buckets))
     ranked = shared.groupBy("node", "size").agg(*named(rarest="sort_array(collect_list(struct(count, bucket))).bucket"))
     n_early = f"int(greatest(0, size(rarest) + 1 - (size * {percent} + 99) DIV 100))"
     return stage_compactly(ranked.selectExpr("node", f"explode(slice(rarest, 1, {n_early})) AS bucket"))
 
 
-def _visits_across_blocks(unsettled: DataFrame) -> DataFrame:
-    """Send each node to the tile of its own block and every other in which a bucket-mate may be a stranger.
+def _calls(unsettled: DataFrame) -> DataFrame:
+    """Call each party to the ``tile`` of its own block and every other in which a bucket-mate may be a stranger.
 
-    The blocks are paired before their nodes are, and a bucket's main component is never paired with itself.
+    The blocks are paired before their parties are, and a bucket's main component is never paired with itself.
     """
-    seat = ["bucket", "block", "is_main"]
+    parties, seat = unsettled.selectExpr("*", "component = main AS is_main"), ["bucket", "block", "is_main"]
     only = named(only=when("min(component) = max(component)", "min(component)"))
-    seats = stage_compactly(unsettled.groupBy(*seat).agg(*only))
+    seats = stage_compactly(parties.groupBy(*seat).agg(*only))
     callers = seats.where("NOT is_main").selectExpr("bucket", "block AS other", "only AS caller")
     meetings = seats.join(callers, "bucket").where("block != other AND (only = caller) IS NOT TRUE")
     both_ends = "array(struct(block, is_main, other), struct(other AS block, false AS is_main, block AS other))"
-    due = unsettled.join(meetings.selectExpr("bucket", f"inline({both_ends})").distinct(), seat)
+    due = parties.join(meetings.selectExpr("bucket", f"inline({both_ends})").distinct(), seat)
     tile = "xxhash64(least(block, other), greatest(block, other)) AS tile"
-    return stage_compactly(due.selectExpr(tile, "node", "block AS side", "component").distinct())
+    return stage_compactly(due.selectExpr(*_PARTY, tile).distinct())
