@@ -66,7 +66,7 @@ def _keep_lines(batch: KeyedBatch, run: Run) -> None:
     if batch.long_rows is not None:
         order = console.script_order(batch.long_rows)
         counted = order.running(batch.long_rows, n_new=THROUGH.count())
-        placed = order.join_keys(counted, batch.saved_states(run).select("script_id", "n_lines"))
+        placed = order.join_keys(counted, batch.saved_states.select("script_id", "n_lines"))
         lines = lines.union(placed.selectExpr("*", "n_lines + n_new AS file_line").selectExpr(*_FILE_LINE))
     run.write_all(lines=lines, scripts=_changed_scripts(batch, run))
 
@@ -75,7 +75,7 @@ def _changed_scripts(batch: KeyedBatch, run: Run) -> Changes:
     scripts = batch.states
     if batch.long_rows is not None:
         arrived = batch.long_rows.select("script_id", "line_no", "line_text")
-        scripts = scripts.unionByName(batch.save_states(run, _advance(arrived, batch.saved_states(run))))
+        scripts = scripts.unionByName(batch.save_states(_advance(arrived, batch.saved_states)))
     return Changes(scripts, ["script_id"], compacts=False)
 
 

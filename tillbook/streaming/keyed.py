@@ -17,6 +17,7 @@ import json
 import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from operator import itemgetter
 
 import pyarrow as pa
@@ -78,7 +79,7 @@ class Machine:
 
 @dataclass(frozen=True)
 class KeyedBatch:
-    """A micro-batch, as it leaves the keyed operator.
+    """A micro-batch, as it leaves the keyed operator for its ``run``.
 
     Of the ordinary keys it has the ``rows`` that the machine returned and the changed ``states``. Of the long
     ones it has the new ``long_rows``, or ``None``, and the states that were ``handed_over`` in this batch.
@@ -86,22 +87,24 @@ class KeyedBatch:
     """
 
     key: str
+    run: Run
     rows: DataFrame
     states: DataFrame
     long_rows: DataFrame | None
     handed_over: DataFrame
 
-    def saved_states(self, run: Run) -> DataFrame:
+    @cached_property
+    def saved_states(self) -> DataFrame:
         """The state before this batch of every key in ``long_rows``."""
         keys = self.long_rows.select(self.key).distinct()
-        stored = run.output.look_up("long_states", [self.key], keys, bucket_of(self.key))
+        stored = self.run.output.look_up("long_states", [self.key], keys, bucket_of(self.key))
         return checkpoint(self.handed_over if stored is None else self.handed_over.unionByName(stored))
 
-    def save_states(self, run: Run, closing: DataFrame) -> DataFrame:
+    def save_states(self, closing: DataFrame) -> DataFrame:
         """Store the ``closing`` states of the long keys that changed, and return them."""
         closing = checkpoint(closing)
         unchanged = self.handed_over.join(closing, self.key, "left_anti")
-        run.upsert("long_states", unchanged.unionByName(closing), [self.key], bucket_of(self.key))
+        self.run.upsert("long_states", unchanged.unionByName(closing), [self.key], bucket_of(self.key))
         return closing
 
 
@@ -134,7 +137,7 @@ def run_keyed(
         ordinary, long = (lanes.withColumnRenamed("key", key).where(side) for side in ("NOT is_long", "is_long"))
         long_rows = None if long.isEmpty() else stage(long.selectExpr(key, "inline(rows)").select(stream.columns))
         states, handed_over = (side.where("state IS NOT NULL").select(key, "state.*") for side in (ordinary, long))
-        publish(KeyedBatch(key, ordinary.selectExpr(key, "inline(rows)"), states, long_rows, handed_over), run)
+        publish(KeyedBatch(key, run, ordinary.selectExpr(key, "inline(rows)"), states, long_rows, handed_over), run)
 
     return run_stream(advanced, publish_lanes, output.path, pace, settings=STATE_STORE)
 

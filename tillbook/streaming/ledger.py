@@ -60,10 +60,10 @@ def live_outcomes(batch: KeyedBatch, run: Run, *keep: str) -> tuple[DataFrame, C
     ledger = batch.rows.where("status IS NOT NULL").select(*LEDGER_COLUMNS, "state", *keep)
     closing = batch.states.where("is_sound")
     if batch.long_rows is not None:
-        replayed = stage(_replay_live(batch.long_rows, batch.saved_states(run), *keep))
+        replayed = stage(_replay_live(batch.long_rows, batch.saved_states, *keep))
         last = states.closing_states(replayed.where(ON_TIME), resumed_after="max(resumed_after)", is_sound="true")
         ledger = ledger.unionByName(replayed.drop("resumed_after"))
-        closing = closing.unionByName(batch.save_states(run, last))
+        closing = closing.unionByName(batch.save_states(last))
     return ledger, Changes(closing.select(states.STATE_COLUMNS), _SESSION_KEY, compacts=False)
 
 

@@ -71,7 +71,7 @@ def _update_visits(batch: KeyedBatch, run: Run) -> None:
     visits = batch.states.selectExpr("session_id", "inline(visits)")
     if batch.long_rows is not None:
         batch = replace(batch, handed_over=batch.handed_over.selectExpr("session_id", "inline(visits)"))
-        visits = visits.unionByName(batch.save_states(run, _merge_spans(batch.long_rows, batch.saved_states(run))))
+        visits = visits.unionByName(batch.save_states(_merge_spans(batch.long_rows, batch.saved_states)))
     times = named(started_at="timestamp_micros(started)", ended_at="timestamp_micros(ended)")
     run.upsert("visits", visits.select("session_id", *times, *_COUNTS), ["session_id"], compacts=False)
 

@@ -41,7 +41,7 @@ def stream_session_replies(
 def _reply(audited: DataFrame, batch: KeyedBatch, run: Run) -> None:
     held = batch.rows.where("status IS NULL").selectExpr(*_AS_DELIVERED)
     if batch.long_rows is not None:
-        unsound = batch.saved_states(run).where("NOT is_sound").select("session_id")
+        unsound = batch.saved_states.where("NOT is_sound").select("session_id")
         held = held.union(session_order(batch.long_rows).only_keys(batch.long_rows, unsound).selectExpr(*_AS_DELIVERED))
     ledger, closing = live_outcomes(batch, run, *PRINTED_COLUMNS, "currency_raw", "currency2_raw")
     tables = {"replies": replies(ledger), "states": closing, "quarantined_commands": held}
