@@ -26,6 +26,7 @@ _N_BULK_CLASSES = 3
 
 # A word is folded by taking these marks off its ends and putting it in lower case.
 OUTER_MARKS = ".,;:!?'\"()“”‘’«»¡¿"
+_FOLDED_WORD = rf"[^\s{OUTER_MARKS}]\S*(?<![{OUTER_MARKS}])"
 
 _SYMBOL = "[#*$%&|<>]"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -81,13 +82,16 @@ def check_quality(docs: DataFrame, rules: QualityRules = QualityRules(), keep_te
     return unboxed(judged, *_COUNTS, "base_failed", "kept", "character_distance", "word_distance")
 
 
-def _folded(said: str) -> str:
-    return f"transform({said}, word -> lower(btrim(word, {literal(OUTER_MARKS)})))"
-
-
 def _vocabulary(text: str) -> str:
     """The distinct folded words of ``text``."""
-    return f"array_remove(array_distinct({_folded(f'array_distinct({words(text)})')}), '')"
+    return f"array_distinct({matches(f'lower({text})', _FOLDED_WORD)})"
+
+
+def _hits(text: str, sought: str) -> str:
+    """Every use of one of the folded words in the array ``sought``. One pattern finds them all in one pass."""
+    before, after = rf"\s[{OUTER_MARKS}]*+(\Q", rf"\E)[{OUTER_MARKS}]*+(?!\S)"
+    pattern = f"concat({literal(before)}, array_join({sought}, {literal(r'\E|\Q')}), {literal(after)})"
+    return f"IF(size({sought}) > 0, regexp_extract_all(' ' || lower({text}), {pattern}, 1), array())"
 
 
 def _common_words(texts: DataFrame, count: int) -> DataFrame:
@@ -119,7 +123,7 @@ def _with_guesses(texts: DataFrame, common: DataFrame) -> DataFrame:
 
 def _measures(common: str) -> str:
     """The base counts of ``text``, its characters ``by_class``, and ``by_word`` its ``common`` and other words."""
-    uses = "transform(sought, one -> size(hits) - size(array_remove(hits, one)))"
+    uses = f"transform({common}, word -> size(hits) - size(array_remove(hits, word)))"
     result = record(
         n_words="bigint(size(said))",
         word_chars=f"{total('characters.by_class')} - characters.by_class[1]",
@@ -135,8 +139,7 @@ def _measures(common: str) -> str:
         said=words("body"),
         lines=rf"filter(split(body, '\n'), line -> {has_word('line')})",
         characters=_characters("body"),
-        sought=f"transform({common}, word -> xxhash64(word))",
-        hits=f"filter(transform({_folded('said')}, word -> xxhash64(word)), one -> array_contains(sought, one))",
+        hits=_hits("body", common),
     )
 
 
