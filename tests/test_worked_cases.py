@@ -281,3 +281,7 @@ TIMED_CASES = {
 def test_a_job_that_depends_on_time(spark, tmp_path, name):
     tables, expected = TIMED_CASES[name]
     assert_same_rows(jobs()[name](spark, write_tables(tmp_path, **tables)), expected)
+
+
+def test_no_withdrawal_is_funded_by_a_later_deposit(spark, sample_dir):
+    assert jobs()["withdrawal_funding"](spark, sample_dir).where("out_seq < deposit_seq").isEmpty()
