@@ -76,14 +76,16 @@ def as_session_order(order: Ordering) -> Ordering:
     return replace(order, key=("session_id",), position="seq")
 
 
-def cut_turns(lines: DataFrame, order: Ordering) -> DataFrame:
+def cut_turns(lines: DataFrame, order: Ordering, hexadecimal: bool = False) -> DataFrame:
     """One row per menu choice, keyed by ``script_id`` and ``seq``, the line of the choice.
 
     A turn has its ``op`` (null for an exit), the ``RAW_FIELDS``, the at most five ``lines`` that it
     read and the prompt that is ``awaiting`` input after them. ``lines_unread`` counts what follows
     a turn that ended the script. A field that was asked for when no line was left is empty.
+
+    A refused value ends its command early, so accepting ``hexadecimal`` numbers can move all later cuts.
     """
-    walked = walk(_read_every_way(lines), order, NEXT_PROMPT, len(Prompt))
+    walked = walk(_read_every_way(lines, hexadecimal), order, NEXT_PROMPT, len(Prompt))
     placed = order.running(walked, seq=THROUGH.max(when(f"state = {Prompt.MENU}", "line_no")))
     line_read = when(f"state NOT IN ({ENDED})", "struct(line_no, line_text, state, op)")
     turns = placed.groupBy("script_id", "seq").agg(
@@ -118,13 +120,14 @@ def script_endings(turns: DataFrame) -> DataFrame:
     )
 
 
-def prepared_lines(lines: DataFrame) -> DataFrame:
+def prepared_lines(lines: DataFrame, hexadecimal: bool = False) -> DataFrame:
     """Each line with all that it could mean, for a reader that takes one line at a time.
 
     It is an ``op`` at the menu, and a usable ``code``, ``amount`` or ``holder_name`` at the prompts for those.
     For each prompt, ``moves`` has the one that would come next.
     """
-    readings = _read_every_way(lines).selectExpr("*", "struct(*) AS item", f"{parse_number('line_text')} AS number")
+    number = parse_number("line_text", hexadecimal)
+    readings = _read_every_way(lines, hexadecimal).selectExpr("*", "struct(*) AS item", f"{number} AS number")
     meanings = named(
         amount=when(is_positive("number"), "number"),
         holder_name=clean_name("line_text"),
@@ -133,15 +136,15 @@ def prepared_lines(lines: DataFrame) -> DataFrame:
     return readings.select(*lines.columns, "op", "code", *meanings)
 
 
-def _read_every_way(lines: DataFrame) -> DataFrame:
+def _read_every_way(lines: DataFrame, hexadecimal: bool) -> DataFrame:
     """Only the earlier lines tell what a line is, so it is read as a choice, an answer, a currency and a number."""
     readings = lines.withColumns(columns(word=trim("line_text"))).withColumns(
         columns(
             line_text="coalesce(line_text, '')",
             op=look_up("word", MENU_CHOICES, literal("invalid")),
             is_yes="word IN ('Y', 'y')",
-            code=selected_code("line_text"),
-            is_number=f"{parse_number('line_text')} IS NOT NULL",
+            code=selected_code("line_text", hexadecimal),
+            is_number=f"{parse_number('line_text', hexadecimal)} IS NOT NULL",
         )
     )
     return readings.withColumns(columns(first_prompt=look_up("op", FIRST_PROMPTS, Prompt.EXITED))).drop("word")

@@ -59,9 +59,9 @@ def read_commands(commands: DataFrame, *keep: str, hexadecimal: bool = False) ->
     return check_commands(commands, hexadecimal).selectExpr(*COMMAND_KEY, "op", "reason", *TYPED_FIELDS, *keep)
 
 
-def gather_commands(commands: DataFrame, order: Ordering, *keep: str) -> DataFrame:
+def gather_commands(commands: DataFrame, order: Ordering, *keep: str, hexadecimal: bool = False) -> DataFrame:
     """Each raw command once, checked and laid out in blocks, with the raw columns named in ``keep``."""
-    return order.gather(read_commands(commands, *keep))
+    return order.gather(read_commands(commands, *keep, hexadecimal=hexadecimal))
 
 
 def rates_in_force(gathered: DataFrame, order: Ordering, **measures: Measure) -> DataFrame:

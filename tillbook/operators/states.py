@@ -58,7 +58,7 @@ def audited(saved: DataFrame) -> DataFrame:
     return checked.selectExpr("*", "size(violations) = 0 AND last_seq IS NOT NULL AS is_sound")
 
 
-def resume(commands: DataFrame, order: Ordering, known: DataFrame, *keep: str) -> DataFrame:
+def resume(commands: DataFrame, order: Ordering, known: DataFrame, *keep: str, hexadecimal: bool = False) -> DataFrame:
     """``run_with_states`` for those raw ``commands`` that are still due after the ``audited`` states in ``known``.
 
     The text of the others is never parsed.
@@ -68,7 +68,8 @@ def resume(commands: DataFrame, order: Ordering, known: DataFrame, *keep: str) -
     def run(part: DataFrame, order: Ordering) -> DataFrame:
         resumed = with_saved_state(order.gather(part), order, saved)
         due = resumed.where("saved IS NULL OR saved.is_sound AND seq > saved.last_seq")
-        return run_with_states(order.staged(read_commands(due, *order.levels, "saved")), order, *keep)
+        checked = read_commands(due, *order.levels, "saved", hexadecimal=hexadecimal)
+        return run_with_states(order.staged(checked), order, *keep)
 
     return order.apart(commands.select(*COMMAND_KEY, "op", *RAW_FIELDS), run)
 

@@ -1,4 +1,4 @@
-"""Running recorded console scripts."""
+"""Running recorded console scripts. With ``hexadecimal``, a job accepts amounts, rates and currencies like '0x2'."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,15 +16,19 @@ from tillbook.sources.tables import Source
 from tillbook.sources.workspace import stage
 
 
-def console_commands(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+def console_commands(
+    spark: SparkSession, source: Source, out_dir: str | None = None, hexadecimal: bool = False
+) -> DataFrame:
     """Cut each script's input lines into commands, as the console's prompts would read them. Publishes 'commands'."""
     lines = read_console_lines(spark, source)
-    commands = typed_commands(cut_turns(lines, script_order(lines)))
+    commands = typed_commands(cut_turns(lines, script_order(lines), hexadecimal))
     with OutputFolder(spark, out_dir).new_run() as run:
         return run.write("commands", commands.withColumnRenamed("session_id", "script_id"))
 
 
-def console_script_run(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+def console_script_run(
+    spark: SparkSession, source: Source, out_dir: str | None = None, hexadecimal: bool = False
+) -> DataFrame:
     """Run every script from its raw lines to its final account, and tell how it ended.
 
     ``end_reason`` is 'exit' for menu choice 0, 'declined' for any answer but Y, or 'end_of_input'. A failed
@@ -34,8 +38,9 @@ def console_script_run(spark: SparkSession, source: Source, out_dir: str | None
     """
     lines = read_console_lines(spark, source)
     line_order = script_order(lines)
-    turns, order = stage(cut_turns(lines, line_order).drop("lines")), as_session_order(line_order)
-    ledger = run_with_states(read_commands(typed_commands(turns), *RAW_FIELDS), order, *RAW_FIELDS)
+    turns = stage(cut_turns(lines, line_order, hexadecimal).drop("lines"))
+    commands = read_commands(typed_commands(turns), *RAW_FIELDS, hexadecimal=hexadecimal)
+    ledger = run_with_states(commands, as_session_order(line_order), *RAW_FIELDS)
     with OutputFolder(spark, out_dir).new_run() as run:
         ledger = run.write("ledger", ledger.withColumnRenamed("session_id", "script_id"))
         closing = closing_states(ledger.withColumnRenamed("script_id", "session_id"), n_rejected="count(reason)")
@@ -54,7 +59,9 @@ def console_script_run(spark: SparkSession, source: Source, out_dir: str | None
         return run.write_all(states=states, rejects=rejects)["states"].drop(*RATE_COLUMNS.values())
 
 
-def console_transcripts(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+def console_transcripts(
+    spark: SparkSession, source: Source, out_dir: str | None = None, hexadecimal: bool = False
+) -> DataFrame:
     """Reproduce all that the console prints for each script: menus, prompts, results, errors and farewell.
 
     A script's output is its ``line_text`` in order of ``step`` and ``line_no``. Piped input is not
@@ -62,12 +69,13 @@ def console_transcripts(spark: SparkSession, source: Source, out_dir: str | None
     """
     lines = read_console_lines(spark, source)
     line_order = script_order(lines)
-    turns = stage(cut_turns(lines, line_order).drop("lines"))
+    turns = stage(cut_turns(lines, line_order, hexadecimal).drop("lines"))
     ledger = replay(
         typed_commands(turns),
         *PRINTED_COLUMNS,
         *RAW_FIELDS,
         order=as_session_order(line_order),
+        hexadecimal=hexadecimal,
         holder=BEFORE.nearest("holder_name"),
         step=THROUGH.count(),
     )

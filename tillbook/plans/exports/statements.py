@@ -15,20 +15,24 @@ from tillbook.sources.tables import COMMANDS, Source
 from tillbook.sources.workspace import checkpoint
 
 
-def statement_lines(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+def statement_lines(
+    spark: SparkSession, source: Source, out_dir: str | None = None, hexadecimal: bool = False
+) -> DataFrame:
     """Print each session's statement: the confirmations and interest tables of its successful commands.
 
     Publishes the text as 'statements', sorted by session, ``seq`` and ``line_no`` across its files.
     """
-    lines = statements(replay(COMMANDS.read(spark, source), *PRINTED_COLUMNS), in_order=True)
+    lines = statements(replay(COMMANDS.read(spark, source), *PRINTED_COLUMNS, hexadecimal=hexadecimal), in_order=True)
     with OutputFolder(spark, out_dir).new_run() as run:
         run.write_text("statements", labelled_text(lines, [*COMMAND_KEY, "line_no"], "line_text"))
     return lines
 
 
-def error_lines(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+def error_lines(
+    spark: SparkSession, source: Source, out_dir: str | None = None, hexadecimal: bool = False
+) -> DataFrame:
     """Give every rejected command the exact message that its user saw. Publishes the text as 'errors'."""
-    rejected = failing(replay(COMMANDS.read(spark, source), "currency_raw", "currency2_raw"))
+    rejected = failing(replay(COMMANDS.read(spark, source), "currency_raw", "currency2_raw", hexadecimal=hexadecimal))
     messages = checkpoint(rejected.selectExpr(*COMMAND_KEY, "reason", f"{error_message()} AS message"))
     with OutputFolder(spark, out_dir).new_run() as run:
         run.write_text("errors", labelled_text(messages, COMMAND_KEY, "message"))

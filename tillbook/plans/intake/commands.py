@@ -66,12 +66,14 @@ def validate_names(spark: SparkSession, source: Source) -> DataFrame:
     return cleaned.selectExpr("*", f"{checks.name_failure('holder_name')} AS reason")
 
 
-def validate_commands(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+def validate_commands(
+    spark: SparkSession, source: Source, out_dir: str | None = None, hexadecimal: bool = False
+) -> DataFrame:
     """Give every command its first failure or its typed values.
 
     Publishes the good ones as 'commands' and the rest, with their raw text, as 'quarantine'.
     """
-    checked = check_commands(COMMANDS.read(spark, source))
+    checked = check_commands(COMMANDS.read(spark, source), hexadecimal)
     stored = publish_checked(checked, out_dir, "commands", GOOD_COMMAND_COLUMNS, BAD_COMMAND_COLUMNS, drop_repeats=True)
     return stored.selectExpr(*COMMAND_KEY, "op", "reason", *TYPED_FIELDS)
 

@@ -44,13 +44,16 @@ def closing_balances(
         return run.write("balances", with_holder_label(accounts))
 
 
-def close_books(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+def close_books(
+    spark: SparkSession, source: Source, out_dir: str | None = None, hexadecimal: bool = False
+) -> DataFrame:
     """Publish all books from a single replay, and return the rows and sessions stored in each as control totals.
 
     The books are 'ledger', 'rejects', 'balances', 'rates', 'exchanges', 'interest' and 'statements'.
     Final states that break an invariant go to 'violations'. All become visible together or not at all.
     """
-    ledger = stage(replay(COMMANDS.read(spark, source), *PRINTED_COLUMNS, "code2", "src_rate", "dst_rate"))
+    commands = COMMANDS.read(spark, source)
+    ledger = stage(replay(commands, *PRINTED_COLUMNS, "code2", "src_rate", "dst_rate", hexadecimal=hexadecimal))
     books = {
         "ledger": ledger.selectExpr(*LEDGER_COLUMNS),
         "rejects": failing(ledger).selectExpr(*LEDGER_COLUMNS),

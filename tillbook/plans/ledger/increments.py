@@ -21,7 +21,9 @@ def audit_state(spark: SparkSession, source: Source) -> DataFrame:
     return states.list_violations(OPENING_STATE.read(spark, source))
 
 
-def ledger_increment(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+def ledger_increment(
+    spark: SparkSession, source: Source, out_dir: str | None = None, hexadecimal: bool = False
+) -> DataFrame:
     """Continue saved sessions with the commands above their ``last_seq``, and tell what became of each session.
 
     One row per session in either table, with its new state and its ``action``: 'inserted', 'updated',
@@ -36,7 +38,7 @@ def ledger_increment(spark: SparkSession, source: Source, out_dir: str | None =
     commands = COMMANDS.read(spark, source)
     order = session_order(commands)
     with output.new_run() as run:
-        ledger = run.write("ledger", states.resume(commands, order, known))
+        ledger = run.write("ledger", states.resume(commands, order, known, hexadecimal=hexadecimal))
         outcome = checkpoint(_merge_states(known, states.closing_states(ledger)))
         to_store = Changes(_states_to_store(known, outcome), ["session_id"])
         run.write_all(states=to_store, **states.quarantine(known, commands, order))

@@ -1,5 +1,7 @@
 """Following console scripts line by line, from a table of lines or from the script files as they grow."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.commands import holder_label
@@ -20,18 +22,19 @@ _FILE_LINE = ("script_id", "file_line", "line_no AS byte_offset", "line_text")
 
 
 def stream_console_scripts(
-    spark: SparkSession, source: Source, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, out_dir: str | None = None, pace: Pace = CATCH_UP, hexadecimal: bool = False
 ) -> DataFrame:
     """Keep each script's account current as its lines arrive in order. Upserts 'scripts'.
 
     A batch may end inside a command. The command acts once, as soon as its last field is there.
     """
-    lines = console.prepared_lines(CONSOLE_LINES.read_stream(spark, source, pace.files_per_batch))
-    return script_accounts(run_keyed(lines, ScriptReader(), _keep_scripts, out_dir, pace))
+    lines = console.prepared_lines(CONSOLE_LINES.read_stream(spark, source, pace.files_per_batch), hexadecimal)
+    publish = partial(_keep_scripts, hexadecimal)
+    return script_accounts(run_keyed(lines, ScriptReader(), publish, out_dir, pace, hexadecimal=hexadecimal))
 
 
 def stream_script_files(
-    spark: SparkSession, source: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: str, out_dir: str | None = None, pace: Pace = CATCH_UP, hexadecimal: bool = False
 ) -> DataFrame:
     """Follow the files ``scripts/<script_id>.txt`` of a data folder as they grow, and take each completed line once.
 
@@ -41,8 +44,9 @@ def stream_script_files(
 
     Appends to 'lines', and upserts 'scripts', from which ``script_accounts`` reads the current accounts.
     """
-    lines = follow_script_files(spark, f"{source}/scripts").withColumnRenamed("byte_offset", "line_no")
-    output = run_keyed(console.prepared_lines(lines), ScriptReader(returns_lines=True), _keep_lines, out_dir, pace)
+    arriving = follow_script_files(spark, f"{source}/scripts").withColumnRenamed("byte_offset", "line_no")
+    lines, publish = console.prepared_lines(arriving, hexadecimal), partial(_keep_lines, hexadecimal)
+    output = run_keyed(lines, ScriptReader(returns_lines=True), publish, out_dir, pace, hexadecimal=hexadecimal)
     return output.appended("lines")
 
 
@@ -57,37 +61,37 @@ def script_accounts(output: OutputFolder) -> DataFrame:
     )
 
 
-def _keep_scripts(batch: KeyedBatch, run: Run) -> None:
-    run.write_all(scripts=_changed_scripts(batch, run))
+def _keep_scripts(hexadecimal: bool, batch: KeyedBatch, run: Run) -> None:
+    run.write_all(scripts=_changed_scripts(batch, hexadecimal))
 
 
-def _keep_lines(batch: KeyedBatch, run: Run) -> None:
+def _keep_lines(hexadecimal: bool, batch: KeyedBatch, run: Run) -> None:
     lines = batch.rows.selectExpr(*_FILE_LINE)
     if batch.long_rows is not None:
         order = console.script_order(batch.long_rows)
         counted = order.running(batch.long_rows, n_new=THROUGH.count())
         placed = order.join_keys(counted, batch.saved_states.select("script_id", "n_lines"))
         lines = lines.union(placed.selectExpr("*", "n_lines + n_new AS file_line").selectExpr(*_FILE_LINE))
-    run.write_all(lines=lines, scripts=_changed_scripts(batch, run))
+    run.write_all(lines=lines, scripts=_changed_scripts(batch, hexadecimal))
 
 
-def _changed_scripts(batch: KeyedBatch, run: Run) -> Changes:
+def _changed_scripts(batch: KeyedBatch, hexadecimal: bool) -> Changes:
     scripts = batch.states
     if batch.long_rows is not None:
         arrived = batch.long_rows.select("script_id", "line_no", "line_text")
-        scripts = scripts.unionByName(batch.save_states(_advance(arrived, batch.saved_states)))
+        scripts = scripts.unionByName(batch.save_states(_advance(arrived, batch.saved_states, hexadecimal)))
     return Changes(scripts, ["script_id"], compacts=False)
 
 
-def _advance(arrived: DataFrame, scripts: DataFrame) -> DataFrame:
+def _advance(arrived: DataFrame, scripts: DataFrame, hexadecimal: bool) -> DataFrame:
     """The states of long ``scripts`` after the lines that have ``arrived``. An unfinished turn is read again."""
     lines = checkpoint(_lines_to_read(arrived, scripts))
     order = console.script_order(lines)
-    turns = checkpoint(console.cut_turns(lines, order))
+    turns = checkpoint(console.cut_turns(lines, order, hexadecimal))
     return (
         scripts.join(arrived.groupBy("script_id").count(), "script_id")
         .join(_reading_positions(turns), "script_id", "left")
-        .join(_new_accounts(turns, scripts, console.as_session_order(order)), "script_id", "left")
+        .join(_new_accounts(turns, scripts, console.as_session_order(order), hexadecimal), "script_id", "left")
         .selectExpr(
             "script_id",
             *(f"coalesce(reading.{name}, {name}) AS {name}" for name in ("is_open", "last_line_no", "open_lines")),
@@ -116,11 +120,11 @@ def _reading_positions(turns: DataFrame) -> DataFrame:
     return last_turns.selectExpr("script_id", f"{reading} AS reading")
 
 
-def _new_accounts(turns: DataFrame, scripts: DataFrame, order: Ordering) -> DataFrame:
+def _new_accounts(turns: DataFrame, scripts: DataFrame, order: Ordering, hexadecimal: bool) -> DataFrame:
     """The accounts after the commands that have all their fields and have not acted in an earlier batch."""
     complete = console.typed_commands(turns.where(f"awaiting NOT IN ({AWAITING_FIELD})"))
     saved = scripts.selectExpr("script_id AS session_id", "account.*")
-    gathered = states.with_saved_state(gather_commands(complete, order), order, saved)
+    gathered = states.with_saved_state(gather_commands(complete, order, hexadecimal=hexadecimal), order, saved)
     ledger = states.run_with_states(gathered.where("(seq <= saved.last_seq) IS NOT TRUE"), order)
     return states.closing_states(ledger, n_newly_applied="count_if(status = 'applied')").selectExpr(
         "session_id AS script_id", f"struct({', '.join(ACCOUNT_FIELDS)}) AS new_account", "n_newly_applied"

@@ -1,5 +1,7 @@
 """Taking in commands as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.sql import named
@@ -20,19 +22,20 @@ _COUNTS = {
 
 
 def stream_command_intake(
-    spark: SparkSession, source: Source, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, out_dir: str | None = None, pace: Pace = CATCH_UP, hexadecimal: bool = False
 ) -> DataFrame:
     """Store each arriving command once, and count good, quarantined and repeated ones per day received.
 
     Appends to 'commands', 'quarantine' and 'counts'. A copy may come any time later.
     """
-    output = run_stream(COMMANDS.read_stream(spark, source, pace.files_per_batch), _route, out_dir, pace)
+    deliveries = COMMANDS.read_stream(spark, source, pace.files_per_batch)
+    output = run_stream(deliveries, partial(_route, hexadecimal), out_dir, pace)
     totals = named(**{name: f"sum({name})" for name in _COUNTS})
     return output.appended("counts").groupBy("received_date").agg(*totals)
 
 
-def _route(batch: DataFrame, run: Run) -> None:
-    checked = check_commands(first_deliveries(batch, run, COMMANDS.key))
+def _route(hexadecimal: bool, batch: DataFrame, run: Run) -> None:
+    checked = check_commands(first_deliveries(batch, run, COMMANDS.key), hexadecimal)
     ticks = batch.selectExpr("received_at", "string(NULL) AS reason", "false AS is_command")
     counted = checked.selectExpr("received_at", "reason", "true AS is_command").union(ticks)
     run.write_all(

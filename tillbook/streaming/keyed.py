@@ -28,10 +28,9 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from tillbook.functions.sql import named
 from tillbook.operators.ordering import max_key_rows
-from tillbook.sources.files import matching, touch
 from tillbook.sources.outputs import OutputFolder, Run, bucket_of
 from tillbook.sources.workspace import checkpoint, stage
-from tillbook.streaming.runner import Pace, run_stream
+from tillbook.streaming.runner import Pace, first_choice, run_stream
 
 # With a changelog, a commit uploads the changed states alone.
 STATE_STORE = {
@@ -115,14 +114,22 @@ def run_keyed(
     out_dir: str | None,
     pace: Pace,
     opening: DataFrame | None = None,
+    **rules: bool,
 ) -> OutputFolder:
     """``run_stream`` through the keyed operator. ``opening`` has some keys with the fields of their first states.
 
     The columns of ``stream`` must come through JSON unchanged: no timestamps, and no numbers that are not finite.
+    ``rules`` are the options that it was read by. A restart must keep them, because a batch that is run again
+    under other rules would leave states that disagree with the rows that it had published.
     """
     key, position = machine.key, machine.position
     output = OutputFolder(stream.sparkSession, out_dir)
-    lane_size, payload = _lane_size(output), stream.drop(key).schema
+    for name, value in rules.items():
+        if first_choice(output, name, value) != value:
+            raise ValueError(f"{output.path} was started with {name}={not value}. Keep that, or use a new folder.")
+    # The states depend on the size of a lane, so a stream keeps the one that it started with.
+    lane_size = first_choice(output, "lane_size", min(max_key_rows(output.spark), MAX_LANE_SIZE))
+    payload = stream.drop(key).schema
     lane = f"{position} DIV {lane_size} - int({position} % {lane_size} < 0)"
     rows = stream.select(*named(key=key, lane=lane, position=position, row=f"to_json(struct(* EXCEPT ({key})))"))
     parcels = rows.mapInArrow(_parcels, "key bigint, lane bigint, rows string").groupBy("key", "lane")
@@ -142,16 +149,6 @@ def run_keyed(
     return run_stream(advanced, publish_lanes, output.path, pace, settings=STATE_STORE)
 
 
-def _lane_size(output: OutputFolder) -> int:
-    """The states depend on the size of a lane, so a stream keeps the one that it started with."""
-    marker = f"{output.path}/_lane_size="
-    for found in matching(output.spark, f"{marker}*"):
-        return int(found.rpartition("=")[2])
-    size = min(max_key_rows(output.spark), MAX_LANE_SIZE)
-    touch(output.spark, f"{marker}{size}")
-    return size
-
-
 def _parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, n_bytes = [], 0
     for batch in batches:

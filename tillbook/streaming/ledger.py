@@ -31,28 +31,32 @@ _STRETCH_KEY = ["session_id", "stretch"]
 _BY_SESSION = bucket_of("session_id")
 
 
-def stream_ledger(spark: SparkSession, source: Source, out_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_ledger(
+    spark: SparkSession, source: Source, out_dir: str | None = None, pace: Pace = CATCH_UP, hexadecimal: bool = False
+) -> DataFrame:
     """Run the ledger as commands arrive, refusing those that come behind a later one.
 
     Batches must come in order of ``received_at`` and, where that ties, of ``seq``.
     Appends to 'ledger' and 'rejects', and upserts each session's name, balance and rates into 'states'.
     The stored ledger keeps the typed text and the state after each command as an audit trail.
     """
-    commands = read_commands(COMMANDS.read_stream(spark, source, pace.files_per_batch), *RAW_FIELDS, RECEIVED)
-    output = run_keyed(commands, LiveLedger(), _extend_ledger, out_dir, pace)
+    deliveries = COMMANDS.read_stream(spark, source, pace.files_per_batch)
+    commands = read_commands(deliveries, *RAW_FIELDS, RECEIVED, hexadecimal=hexadecimal)
+    output = run_keyed(commands, LiveLedger(), _extend_ledger, out_dir, pace, hexadecimal=hexadecimal)
     return output.appended("ledger").selectExpr(*LEDGER_COLUMNS)
 
 
 def stream_balances(
-    spark: SparkSession, source: Source, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, out_dir: str | None = None, pace: Pace = CATCH_UP, hexadecimal: bool = False
 ) -> DataFrame:
     """Keep every session's balance current as commands arrive in any order, each taking its place by ``seq``.
 
     Upserts 'balances'. An ordinary session is run again only if a command comes out of order. A long one
     is replayed from the stretch of its lowest new command, with the help of 'stretches' and 'long_commands'.
     """
-    commands = read_commands(COMMANDS.read_stream(spark, source, pace.files_per_batch))
-    return run_keyed(commands, CorrectedBalance(), _correct_balances, out_dir, pace).merged("balances", _SESSION_KEY)
+    commands = read_commands(COMMANDS.read_stream(spark, source, pace.files_per_batch), hexadecimal=hexadecimal)
+    output = run_keyed(commands, CorrectedBalance(), _correct_balances, out_dir, pace, hexadecimal=hexadecimal)
+    return output.merged("balances", _SESSION_KEY)
 
 
 def live_outcomes(batch: KeyedBatch, run: Run, *keep: str) -> tuple[DataFrame, Changes]:

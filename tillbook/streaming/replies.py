@@ -20,7 +20,7 @@ _AS_DELIVERED = (*COMMAND_KEY, "op", *RAW_FIELDS, *_TIMES)
 
 
 def stream_session_replies(
-    spark: SparkSession, source: Source, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, source: Source, out_dir: str | None = None, pace: Pace = CATCH_UP, hexadecimal: bool = False
 ) -> DataFrame:
     """Reply to each arriving command with its confirmation, exchange amount, interest table or error.
 
@@ -34,8 +34,10 @@ def stream_session_replies(
     audited = states.audited(OPENING_STATE.read(spark, source))
     opening = audited.selectExpr(*states.STATE_COLUMNS, "last_seq AS resumed_after", "is_sound")
     deliveries = COMMANDS.read_stream(spark, source, pace.files_per_batch)
-    commands = read_commands(deliveries, *RAW_FIELDS, "unix_micros(entered_at) AS entered", RECEIVED)
-    return run_keyed(commands, LiveLedger(), partial(_reply, audited), out_dir, pace, opening).appended("replies")
+    times = ("unix_micros(entered_at) AS entered", RECEIVED)
+    commands = read_commands(deliveries, *RAW_FIELDS, *times, hexadecimal=hexadecimal)
+    reply = partial(_reply, audited)
+    return run_keyed(commands, LiveLedger(), reply, out_dir, pace, opening, hexadecimal=hexadecimal).appended("replies")
 
 
 def _reply(audited: DataFrame, batch: KeyedBatch, run: Run) -> None:

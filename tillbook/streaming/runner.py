@@ -8,7 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillbook.sources.files import matching
+from tillbook.sources.files import matching, touch
 from tillbook.sources.outputs import OutputFolder, Run
 from tillbook.sources.workspace import checkpoint
 
@@ -74,6 +74,15 @@ def run_stream(
     return output
 
 
+def first_choice(output: OutputFolder, name: str, value: int) -> int:
+    """What the stream of this ``output`` chose for ``name`` when it first started; ``value`` if that is now."""
+    marker = f"{output.path}/_{name}="
+    for found in matching(output.spark, f"{marker}*"):
+        return int(found.rpartition("=")[2])
+    touch(output.spark, f"{marker}{value:d}")
+    return value
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimiser knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
