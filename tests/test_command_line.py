@@ -27,6 +27,12 @@ def test_a_job_needs_its_data():
         main(["audit_state"])
 
 
+def test_an_option_that_a_job_would_ignore_is_refused(capsys):
+    with pytest.raises(SystemExit):
+        main(["audit_state", "--data", "anywhere", "--name-width", "0", "--hexadecimal"])
+    assert "audit_state does not take --name-width or --hexadecimal" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(("job", "table"), [("audit_state", "result"), ("interest_schedule", "schedule")])
 def test_a_job_publishes_to_the_output_folder(spark, tmp_path, awkward_dir, job, table):
     main([job, "--data", awkward_dir, "--out", str(tmp_path), "--conf", "spark.tillbook.note=a=b"])

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from functools import partial
 
 from tillbook.catalog import jobs
 from tillbook.functions.text import ALIGNMENTS
@@ -25,9 +26,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("--data is required to run a job")
 
     job = jobs()[arguments.job]
+    taken = inspect.signature(job).parameters
+    options = {name: value for name in JOB_OPTIONS if (value := getattr(arguments, name)) is not None}
+    if foreign := [f"--{name.replace('_', '-')}" for name in options if name not in taken]:
+        parser.error(f"{arguments.job} does not take {' or '.join(foreign)}")
     offered = {"out_dir": arguments.out, "pace": Pace(arguments.files_per_batch, arguments.interval)}
-    offered |= {name: value for name in JOB_OPTIONS if (value := getattr(arguments, name)) is not None}
-    options = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    options |= {name: value for name, value in offered.items() if name in taken}
     spark = build_session(arguments.master, dict(arguments.conf))
     result = job(spark, arguments.data, **options)
     if arguments.out and "out_dir" not in options:
@@ -38,6 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook", description="Run a ledger, rate or interest job on Spark.")
+    switch = partial(parser.add_argument, action="store_true", default=None)
     parser.add_argument("job", nargs="?", choices=sorted(jobs()), metavar="JOB", help="leave out to list the jobs")
     parser.add_argument("--data", help="folder that holds the input tables")
     parser.add_argument("--out", help="folder to publish to; a job without tables of its own publishes 'result'")
@@ -46,13 +51,13 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print")
     parser.add_argument("--files-per-batch", type=int, metavar="N", help="streams: most files in a micro-batch")
     parser.add_argument("--interval", help="streams: keep running, with a batch this often, such as '30 seconds'")
-    parser.add_argument("--quotes-ended", action="store_true", help="live pricing: settle the requests that still wait")
+    switch("--quotes-ended", help="live pricing: settle the requests that still wait")
     parser.add_argument("--digits", type=int, metavar="N", help="text exports: decimals of a figure")
     parser.add_argument("--placeholder", metavar="TEXT", help="text exports: what stands for a missing figure")
     parser.add_argument("--width", type=int, metavar="N", help="text exports: width of a column of figures")
     parser.add_argument("--name-width", type=int, metavar="N", help="display export: screen columns for the name")
     parser.add_argument("--alignment", choices=ALIGNMENTS, help="display export: where the name stands in them")
-    parser.add_argument("--hexadecimal", action="store_true", help="ledger and balances: accept numbers like 0x1A")
+    switch("--hexadecimal", help="ledgers, statements and scripts: accept numbers like 0x1A")
     return parser
 
 
