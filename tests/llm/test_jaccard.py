@@ -10,6 +10,7 @@ from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tillbook.llm import frames, shared_shingles, tiles, trie
 from tillbook.llm.jaccard import drop_near_duplicates, similar_groups
+from tillbook.llm.queries import near_duplicate_groups
 from tillbook.sources import workspace
 
 
@@ -56,28 +57,50 @@ def test_circles_change_neither_the_groups_nor_the_counts(spark, monkeypatch, pe
     assert groups(spark, texts, percent=percent, count_links=False) == {key: row[:2] for key, row in wanted.items()}
 
 
-@pytest.mark.parametrize(("n_edits", "count_links"), [(2, True), (5, False)])
-def test_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch, n_edits, count_links):
-    monkeypatch.setattr(tiles, "BLOCK_LISTS", 16)
-    rng, original, n_copies = random.Random(11), [f"w{n}" for n in range(200)], 1600
+def crowd(n_copies: int, n_edits: int) -> dict:
+    """A text of 200 words, and copies of it that each have ``n_edits`` words of their own."""
+    rng, original = random.Random(11), [f"w{n}" for n in range(200)]
     edits = [(), *(rng.sample(range(len(original)), n_edits) for _ in range(n_copies - 1))]
-    texts = {
+    return {
         doc_id: " ".join(f"own{doc_id}" if at in edited else word for at, word in enumerate(original))
         for doc_id, edited in enumerate(edits)
     }
-    n_sent = []
+
+
+@pytest.fixture
+def n_sent(monkeypatch) -> list[int]:
+    """Blocks are made small, and the number of lists that each pass sends to tiles is noted."""
+    counts = []
 
     def counted(make_tiles, dealt):
-        n_sent.append(make_tiles(dealt).selectExpr("explode(members.node)").count())
+        counts.append(make_tiles(dealt).selectExpr("explode(members.node)").count())
         return make_tiles(dealt)
 
+    monkeypatch.setattr(tiles, "BLOCK_LISTS", 16)
     monkeypatch.setattr(tiles, "_tiles", partial(counted, tiles._tiles))
-    found = groups(spark, texts, count_links=count_links)
+    return counts
+
+
+@pytest.mark.parametrize(("n_edits", "count_links"), [(2, True), (5, False)])
+def test_a_crowd_of_near_copies_takes_linear_work(spark, n_sent, n_edits, count_links):
+    n_copies = 1600
+    found = groups(spark, crowd(n_copies, n_edits), count_links=count_links)
     assert set(found.values()) == {(196, 0, n_copies - 1) if count_links else (196, 0)}
     # Pairing all blocks would send each copy to a hundred tiles.
     assert sum(n_sent) < 5 * n_copies
 
 
+def test_doubling_a_crowd_of_loose_copies_doubles_the_traffic_of_the_job(spark, n_sent):
+    traffic = []
+    for n_copies in (600, 1200):
+        docs = documents(spark, [(*row, None, None) for row in crowd(n_copies, 5).items()])
+        found = near_duplicate_groups(spark, {"documents": docs})
+        assert sorted(found.collect()) == [(doc_id, 196, 0) for doc_id in range(n_copies)]
+        traffic.append(sum(n_sent))
+        n_sent.clear()
+    assert 0 < traffic[1] < 2.3 * traffic[0]
+
+
 def test_many_buckets_with_sparse_parcels_lose_nothing(spark, monkeypatch):
     monkeypatch.setattr(shared_shingles, "BUCKET_TEXT_BYTES", 300)
     texts = families(random.Random(9))
