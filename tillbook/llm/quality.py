@@ -24,9 +24,11 @@ CHARACTER_CLASSES = (r"\p{Ll}", r"\s", r"\p{Lo}\p{Lm}\p{M}", r"\p{Lu}\p{Lt}", r"
 # Between them, so many of the first classes make up the bulk of prose in any script.
 _N_BULK_CLASSES = 3
 
-# A word is folded by taking these marks off its ends and putting it in lower case.
-OUTER_MARKS = ".,;:!?'\"()“”‘’«»¡¿"
-_FOLDED_WORD = rf"[^\s{OUTER_MARKS}]\S*(?<![{OUTER_MARKS}])"
+# A word is folded by taking the marks of this class off its ends and putting it in lower case.
+OUTER_MARKS = ".,;:!?'\"()«»¡¿‘-’“-”"
+
+# A whole run of them at either end of a word. The pattern opens with the mark, so other characters cost one test.
+_OUTER_RUN = r"{0}(?<!{0}{0})(?:(?<!\S{0}){0}*+|{0}*+(?!\S))".format(f"[{OUTER_MARKS}]")
 
 _SYMBOL = "[#*$%&|<>]"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -84,7 +86,8 @@ def check_quality(docs: DataFrame, rules: QualityRules = QualityRules(), keep_te
 
 def _vocabulary(text: str) -> str:
     """The distinct folded words of ``text``."""
-    return f"array_distinct({matches(f'lower({text})', _FOLDED_WORD)})"
+    folded = f"regexp_replace(lower({text}), {literal(_OUTER_RUN)}, '')"
+    return f"array_distinct({words(folded)})"
 
 
 def _hits(text: str, sought: str) -> str:
