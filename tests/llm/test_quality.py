@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, texts_table, with_clashes
+from tillbook.llm import quality
 from tillbook.llm.quality import check_quality, jensen_shannon
 from tillbook.llm.queries import quality_verdicts
 
@@ -17,6 +18,8 @@ def test_base_counts_equal_the_plain_ones(spark):
     texts = [*ODD_TEXTS, *("".join(rng.choices(bits, k=rng.randint(1, 90))) for _ in range(400))]
     texts += [" ".join(f"w{n}" for n in range(count)) + " x" * repeats for count in (49, 50) for repeats in (0, 50, 51)]
     texts += [prose("aa", 30_000, 0) * 2]
+    # Among so many runs, some that differ share their 32-bit hash.
+    texts += [" ".join(f"w{n % 400_000}" for n in range(500_000))]
     found = by_id(quality_verdicts(spark, {"documents": texts_table(spark, texts)}))
     for doc_id, text in enumerate(texts):
         wanted = plain.quality_counts(text)
@@ -25,6 +28,14 @@ def test_base_counts_equal_the_plain_ones(spark):
         assert not (failed and found[doc_id].kept)
 
 
+def test_words_are_folded_as_by_stripping_each_one(spark):
+    rng, marks = random.Random(4), ".,;:!?'\"()“”‘’«»¡¿"
+    texts = ["".join(rng.choices([*marks, *"aÉ-‚‛„\xa0   \n\t"], k=rng.randint(0, 14))) for _ in range(3000)]
+    texts += [f"a{'.' * 200_000}b {'(' * 200_000}c{')' * 200_000}"]
+    for text, found in texts_table(spark, texts).selectExpr("text", quality._vocabulary("text")).collect():
+        assert sorted(found) == sorted({word.decode().strip(marks) for word in text.lower().encode().split()} - {""})
+
+
 def test_the_distance_equals_the_plain_one(spark):
     pairs = [([1, 0], [0, 7]), ([2, 4, 0], [1, 2, 0]), ([5, 0, 9, 1], [3, 3, 1, 0])]
     distances = (jensen_shannon(*(f"array{tuple(counts)}" for counts in pair)) for pair in pairs)

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.sql import columns, literal, literals, named, when
-from tillbook.llm.expressions import has_word, let, matches, record, total, words
+from tillbook.llm.expressions import let, matches, record, total, words
 from tillbook.llm.frames import fields_of, join_spread, unboxed
 from tillbook.sources.workspace import stage, stage_compactly
 
-# Lower case, ASCII white space, letters without case, upper case, digits, and the punctuation of prose.
+# ASCII white space, lower case, letters without case, upper case, digits, and the punctuation of prose.
 # All other characters, among them the symbols, make one more class.
 PUNCTUATION = r".,;:?'\"()、。，،।\p{Pd}\p{Z}"
-CHARACTER_CLASSES = (r"\p{Ll}", r"\s", r"\p{Lo}\p{Lm}\p{M}", r"\p{Lu}\p{Lt}", r"\p{N}", PUNCTUATION)
+CHARACTER_CLASSES = (r"\s", r"a-z\p{Ll}", r"\p{Lo}\p{Lm}\p{M}", r"\p{Lu}\p{Lt}", r"\p{N}", PUNCTUATION)
 
 # Between them, so many of the first classes make up the bulk of prose in any script.
 _N_BULK_CLASSES = 3
@@ -129,7 +129,7 @@ def _measures(common: str) -> str:
     uses = f"transform({common}, word -> size(hits) - size(array_remove(hits, word)))"
     result = record(
         n_words="bigint(size(said))",
-        word_chars=f"{total('characters.by_class')} - characters.by_class[1]",
+        word_chars=f"{total('characters.by_class')} - characters.by_class[0]",
         n_symbols=f"bigint(size({matches('characters.others', _SYMBOL)}))",
         n_dup_lines="bigint(size(lines) - size(array_distinct(lines)))",
         n_repeat_words=_repeat_words("said"),
@@ -140,8 +140,8 @@ def _measures(common: str) -> str:
         result,
         body="coalesce(text, '')",
         said=words("body"),
-        lines=rf"filter(split(body, '\n'), line -> {has_word('line')})",
-        characters=_characters("body"),
+        lines=r"filter(split(body, '\n'), line -> line RLIKE r'\S')",
+        characters=_characters("body", "said"),
         hits=_hits("body", common),
     )
 
@@ -149,39 +149,44 @@ def _measures(common: str) -> str:
 def _repeat_words(said: str) -> str:
     """The number of words in repeated runs of three.
 
-    Sorting numbers, each a run's hash and place, quickly finds the few runs that may repeat. Only those
-    are then sorted and compared as text.
+    Sorting numbers, each a run's hash above its place, brings the runs that may be equal next to each other.
+    Such pairs are compared as text, and only if one differs are their runs sorted as text too.
     """
-    hashed = f"shiftleft(xxhash64({said}[at], {said}[at + 1], third), 32) + at"
-    same_hash = "shiftrightunsigned(key ^ keys[at], 32) = 0"
-    pairs = f"transform(slice(keys, 2, size(keys)), (key, at) -> IF({same_hash}, array(key, keys[at]), array()))"
-    run = record(run=f"concat_ws(' ', slice({said}, place + 1, 3))", place="place")
+
+    def run_at(place: str) -> str:
+        return f"concat_ws(' ', slice({said}, {place} + 1, 3))"
+
+    hashed = f"shiftleft(xxhash64({said}[at], seconds[at], third), 32) | at"
+    paired = f"IF(shiftright(key ^ next, 32) = 0L, shiftleft(key, 32) | next & {2**32 - 1}, 0L)"
+    first, second = "int(shiftright(pair, 32))", f"int(pair & {2**32 - 1})"
     twice = "one.run = get(sorted, at - 1).run OR one.run = get(sorted, at + 1).run"
+    confirmed = let(
+        f"filter(sorted, (one, at) -> {twice}).place",
+        sorted=f"sort_array(transform(suspects, place -> {record(run=run_at('place'), place='place')}))",
+    )
     return let(
         total("transform(places, (place, at) -> least(3, get(places, at + 1) - place))"),
+        seconds=f"slice({said}, 2, size({said}))",
         keys=f"sort_array(transform(slice({said}, 3, size({said})), (third, at) -> {hashed}))",
-        suspects=f"array_distinct(transform(flatten({pairs}), key -> int(key & {2**32 - 1})))",
-        sorted=f"sort_array(transform(suspects, place -> {run}))",
-        places=f"sort_array(filter(sorted, (one, at) -> {twice}).place)",
+        pairs=f"array_remove(zip_with(keys, slice(keys, 2, size(keys)), (key, next) -> {paired}), 0L)",
+        suspects=f"array_union(transform(pairs, pair -> {first}), transform(pairs, pair -> {second}))",
+        places=f"sort_array(IF(forall(pairs, pair -> {run_at(first)} = {run_at(second)}), suspects, {confirmed}))",
     )
 
 
-def _characters(text: str) -> str:
+def _characters(text: str, said: str) -> str:
     """The number of characters ``by_class``, and the ``others`` of the last class as a text.
 
-    Classes are struck out in turn. Spaces and a to z go first and together, as they make up long runs.
+    Classes are struck out in turn: the white space by joining the words that were ``said``, the rest by patterns.
     """
-    remains, struck = [text], {}
-    for members in (f"a-z {CHARACTER_CLASSES[0]}", *CHARACTER_CLASSES[1:]):
+    remains, struck = [text, "rest1"], {"rest1": f"array_join({said}, '')"}
+    for members in CHARACTER_CLASSES[1:]:
         struck[f"rest{len(remains)}"] = f"regexp_replace({remains[-1]}, {literal(f'[{members}]+')}, '')"
         remains.append(f"rest{len(remains)}")
-    spaces_moved = "CASE at WHEN 0 THEN -n_spaces WHEN 1 THEN n_spaces ELSE 0 END"
-    by_class = f"transform(lengths, (n, at) -> n - coalesce(get(lengths, at + 1), 0) + {spaces_moved})"
     return let(
-        record(by_class=by_class, others=remains[-1]),
+        record(by_class="transform(lengths, (n, at) -> n - coalesce(get(lengths, at + 1), 0))", others=remains[-1]),
         **struck,
         lengths=f"transform(array({', '.join(remains)}), rest -> length(rest))",
-        n_spaces=f"octet_length({text}) - octet_length(replace({text}, ' '))",
     )
 
 
