@@ -2,6 +2,8 @@
 
 from concurrent.futures import wait
 
+import pytest
+
 from tests.comparing import assert_matches_sql
 from tests.running import started
 from tillbook.catalog import jobs
@@ -9,13 +11,17 @@ from tillbook.catalog import jobs
 # Between them they use sampled ranges, chunks dealt out in turn, the balance relay and an iteration.
 JOBS = ["convert_at_quote_time", "balance_deciles", "interest_on_balance", "statement_lines", "linked_sessions"]
 
+# These store a table, a digest tree or an archive on their way, and read it back.
+STORING_JOBS = ["hex_number_impact", "ledger_difference", "statement_lookup"]
+
 # Fewer than the attempts after which Spark gives up on a stage.
 LOSSES = 3
 
 
-def test_jobs_recompute_lost_shuffle_output(splitting, awkward_dir):
+@pytest.mark.parametrize("names", [JOBS, STORING_JOBS])
+def test_jobs_recompute_lost_shuffle_output(splitting, awkward_dir, names):
     environment = splitting.sparkContext._jsc.sc().env()
-    with started(lambda name: jobs()[name](splitting, awkward_dir).toArrow(), JOBS) as results:
+    with started(lambda name: jobs()[name](splitting, awkward_dir).toArrow(), names) as results:
         for _ in range(LOSSES):
             wait(results.values(), timeout=1.5)
             environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
