@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tillbook.llm.batches import map_batches, slices, valid_text
-
-# A worker that remembers more words than this forgets the latest tenth, as the common ones were met early.
-MAX_REMEMBERED_WORDS = 650_000
+from tillbook.llm.word_memo import WordMemo
 
 _ID_BYTES = 4
 _PIECES = pa.schema({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "token_ids": pa.binary()})
@@ -120,8 +118,11 @@ def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], list[bytes]]:
     """
     splitter, tokenize = tokenizer.pre_tokenizer, tokenizer.model.tokenize
     spelling = {ord(letter): splitter.pre_tokenize_str(letter)[0][0] for letter in _LETTERS} if splitter else {}
-    stems = _Memo(lambda stem: _packed([t.id for t in tokenize(stem if stem.isascii() else stem.translate(spelling))]))
-    others = _Memo(partial(_encode_whole, tokenizer))
+
+    def encode_stem(stem: str) -> bytes:
+        return _packed([token.id for token in tokenize(stem if stem.isascii() else stem.translate(spelling))])
+
+    stems, others = WordMemo(encode_stem), WordMemo(partial(_encode_whole, tokenizer))
 
     def encode(texts: pa.Array) -> list[bytes]:
         split = pc.ascii_split_whitespace(texts)
@@ -135,25 +136,5 @@ def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], list[bytes]]:
     return encode
 
 
-class _Memo(dict):
-    """The packed ids of the words met so far."""
-
-    def __init__(self, encode: Callable[[str], bytes]):
-        super().__init__()
-        self.encode = encode
-
-    def of_each(self, words: pa.Array) -> pa.Array:
-        if len(self) > MAX_REMEMBERED_WORDS:
-            for _ in range(len(self) - MAX_REMEMBERED_WORDS * 9 // 10):
-                self.popitem()
-        coded = words.dictionary_encode()
-        ids = list(map(self.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)))
-        return pa.array(ids, pa.binary()).take(coded.indices)
-
-    def __missing__(self, word: str) -> bytes:
-        self[word] = ids = self.encode(word)
-        return ids
-
-
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
