@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.building import write_tables
-from tests.comparing import records, sql_result
+from tests.comparing import assert_matches_sql, records, sql_result
 from tillbook.functions.width import display_width, width_intervals
 from tillbook.plans.exports.accounts import display_width_export
 from tillbook.sources.outputs import OutputFolder
@@ -38,6 +38,19 @@ def test_both_ends_of_every_interval_have_their_width(spark):
     assert dict(found.collect()) == {text: plain_width(text) for text in texts} | {None: None}
 
 
+def test_the_sql_statement_gives_every_assigned_character_its_width(tmp_path):
+    stated = dict(zip(*sql_result("character_widths", tmp_path).to_pydict().values()))
+    assigned = (point for point in range(sys.maxunicode + 1) if unicodedata.category(chr(point)) not in ("Cn", "Cs"))
+    assert [hex(point) for point in assigned if stated[point] != plain_width(chr(point))] == []
+
+
+def test_names_in_any_script_give_the_lines_of_the_sql_statement(spark, tmp_path):
+    names = [*WIDTHS, "".join(WIDTHS), "\N{ZERO WIDTH SPACE}", "a\0b", "", None]
+    accounts = [{"account_key": key, "holder_name": name} for key, name in enumerate(names)]
+    data_dir = write_tables(tmp_path, accounts=accounts)
+    assert_matches_sql(display_width_export(spark, data_dir), "display_width_export", data_dir)
+
+
 @pytest.mark.parametrize(("alignment", "left_share"), [("left", 0), ("right", 1), ("centred", 0.5)])
 def test_names_in_any_script_line_up_and_none_is_cut(spark, tmp_path, alignment, left_share):
     accounts = [{"account_key": key, "holder_name": f" {name}\n"} for key, name in enumerate(WIDTHS)]

@@ -1,9 +1,4 @@
-WITH fields AS (
-    SELECT account_key, account_key::VARCHAR AS key_text, balance_text, rate_text,
-        regexp_replace(coalesce(checked.holder_name, '(not registered)'), '[\r\n]', ' ', 'g') AS name_text,
-        coalesce(term_days::VARCHAR, 'NA') AS term_text, 10 - length(rate_text) AS room
-    FROM accounts JOIN {money_columns} USING (account_key) JOIN {validate_accounts} AS checked USING (account_key)
-)
+WITH fields AS (SELECT *, 10 - length(rate_text) AS room FROM {account_fields})
 SELECT account_key, concat_ws(' ',
     repeat(' ', 20 - length(key_text)) || key_text,
     name_text || repeat(' ', 32 - length(name_text)),
