@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -46,7 +47,7 @@ HOME = 0
 MAX_LANE_SIZE = 2**20
 
 # Before the shuffle, a task gathers so many bytes of rows, drops their copies and packs them by lane.
-PARCEL_BYTES = 32 << 20
+PARCEL_BYTES = 8 << 20
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -163,13 +164,25 @@ def _parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _packed(rows: pa.Table) -> Iterator[pa.RecordBatch]:
     """One parcel of distinct rows for each lane. An empty one tells a home lane that its key is long."""
-    distinct = rows.group_by(["key", "lane", "position"], use_threads=False).aggregate([("row", "one")])
-    lanes = distinct.group_by(["key", "lane"], use_threads=False).aggregate([("row_one", "list")])
-    yield from lanes.select(["key", "lane"]).append_column("rows", pc.binary_join(lanes[2], ",")).to_batches()
-    long = lanes["key"].filter(pc.not_equal(lanes["lane"], HOME)).unique()
+    # Only the numbers are sorted, as Arrow's grouped aggregates would keep several copies of every text.
+    places = np.column_stack([rows[name] for name in ("key", "lane", "position")])
+    order = np.lexsort(places.T[::-1])
+    distinct = order[_run_starts(places[order])]
+    starts = _run_starts(places[distinct, :2])
+    texts = pa.ListArray.from_arrays(np.append(starts, len(distinct)), rows["row"].combine_chunks().take(distinct))
+    keys, lanes, _ = places[distinct[starts]].T
+    yield pa.record_batch({"key": keys, "lane": lanes, "rows": pc.binary_join(texts, ",")})
+    long = np.unique(keys[lanes != HOME])
     yield pa.record_batch({"key": long, "lane": pa.repeat(HOME, len(long)), "rows": pa.nulls(len(long), pa.string())})
 
 
+def _run_starts(places: np.ndarray) -> np.ndarray:
+    """The indices of the rows that differ from the row before them."""
+    is_start = np.ones(len(places), bool)
+    is_start[1:] = (places[1:] != places[:-1]).any(axis=1)
+    return np.flatnonzero(is_start)
+
+
 class _Lanes(StatefulProcessor):
     """The keyed operator. A lane's value is its bitmap of seen positions and, while the key is ordinary, its state."""
 
