@@ -41,6 +41,9 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A parcel holds many rows, so Spark's limit on the records in an Arrow batch says little about its size.
+ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
+
 HOME = 0
 
 # A lane keeps one bit for each position, so it is never made wider than this.
@@ -147,7 +150,7 @@ def run_keyed(
         states, handed_over = (side.where("state IS NOT NULL").select(key, "state.*") for side in (ordinary, long))
         publish(KeyedBatch(key, run, ordinary.selectExpr(key, "inline(rows)"), states, long_rows, handed_over), run)
 
-    return run_stream(advanced, publish_lanes, output.path, pace, settings=STATE_STORE)
+    return run_stream(advanced, publish_lanes, output.path, pace, settings=STATE_STORE | ARROW_BATCHES)
 
 
 def _parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
