@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tillbook.functions.sql import columns, named, when
-from tillbook.operators.ordering import BEFORE, Ordering
+from tillbook.operators.ordering import BEFORE, Ordering, tasks_for
 from tillbook.sources.workspace import new_folder
 
 BLOCKS_PER_LEG = 4096
@@ -47,7 +47,8 @@ def carry_balances(rows: DataFrame, order: Ordering) -> DataFrame:
     """
     # Spark drops this shuffle where a window already holds each block together. It must come before
     # the join, whose own shuffle adaptive execution would be free to split in the middle of a block.
-    rows = order.staged(order.cut(rows)).repartition(*order.block)
+    rows = order.staged(order.cut(rows))
+    rows = order.spread(rows) if tasks_for(rows.sparkSession, order.n_rows) else rows.repartition(*order.block)
     if order.levels:
         rows = order.join_blocks(rows, _block_openings(rows, order))
         opening = "IF(period = _relayed.period, _relayed.carried, opening)"

@@ -27,6 +27,9 @@ MAX_KEY_ROWS = 32_768
 BLOCK_BITS = 12
 LEVEL_BITS = 17
 
+# A task that sorts rows is given about this many, however well they compress in a shuffle.
+TASK_ROWS = 2**18
+
 # Up to this many large keys are named in the plan; more are listed in a table.
 MAX_NAMED_KEYS = 1000
 
@@ -118,7 +121,8 @@ class Ordering:
     that it drops, or ``None`` if the rows bring it along. Without levels, each key is one block.
     With ``large_keys``, only those values of the first key column are cut. Where they are too many
     to name, ``large_table`` may list them. No key has more than ``max_blocks`` blocks. With
-    ``stages_steps``, the results that the work across blocks reads again are staged.
+    ``stages_steps``, the results that the work across blocks reads again are staged. ``n_rows`` is
+    how many rows there are at most, or 0 if they were not counted.
     """
 
     key: tuple[str, ...]
@@ -128,6 +132,7 @@ class Ordering:
     large_keys: tuple[int, ...] = ()
     large_table: DataFrame | None = None
     stages_steps: bool = False
+    n_rows: int = 0
 
     @property
     def block(self) -> list[str]:
@@ -172,7 +177,12 @@ class Ordering:
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Drop exact copies and bring each block together; later steps on blocks reuse this one shuffle."""
-        return self.staged(self.pack(rows).selectExpr(*self.block, "inline_outer(_rows)"))
+        return self.staged(self.spread(self.pack(rows)).selectExpr(*self.block, "inline_outer(_rows)"))
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Deal whole blocks to as many tasks as the rows need, if Spark's own choice could be too few."""
+        n_tasks = tasks_for(rows.sparkSession, self.n_rows)
+        return rows.repartition(n_tasks, *self.block) if n_tasks else rows
 
     def running(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column per measure, as if computed in a window over the whole key.
@@ -183,7 +193,7 @@ class Ordering:
         rows = self.cut(rows)
         kept = [name for name in rows.columns if name not in measures]
         if self.levels:
-            rows = self.join_blocks(rows, self._carries(rows, measures))
+            rows = self.join_blocks(self.spread(rows) if self.stages_steps else rows, self._carries(rows, measures))
         windows, results = [], []
         for name, measure in measures.items():
             near, far = f"_{name}_near", f"_{name}_far" if self.levels else None
@@ -217,7 +227,7 @@ class Ordering:
             listed = F.broadcast(self.large_table.toDF(self.key[0]))
             small, large = (rows.join(listed, self.key[0], how) for how in ("left_anti", "left_semi"))
         in_blocks = replace(self, large_keys=(), large_table=None, stages_steps=True)
-        return work(small, Ordering(self.key, self.position)).union(work(large, in_blocks))
+        return work(small, Ordering(self.key, self.position, n_rows=self.n_rows)).union(work(large, in_blocks))
 
     def only_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """The rows of the distinct, stored ``keys``: by broadcast if they are few, else block by block."""
@@ -256,6 +266,18 @@ def max_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_KEY_ROWS_SETTING, str(MAX_KEY_ROWS)))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int | None:
+    """How many tasks keep ``n_rows`` to ``TASK_ROWS`` each; ``None`` if a task for each core is enough.
+
+    Adaptive execution merges partitions by their compressed bytes and never splits one for a sort.
+    """
+    n_tasks, n_partitions = -(-n_rows // TASK_ROWS), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if n_tasks <= min(n_partitions, spark.sparkContext.defaultParallelism):
+        return None
+    # Spark would drop a shuffle into its usual number of partitions as redundant, and then merge them.
+    return n_tasks + (n_tasks == n_partitions)
+
+
 def by_sequence(rows: DataFrame, key: str | None, position: str) -> Ordering:
     """Order by an integer that is unique within its integer ``key``, such as a line number in a script.
 
@@ -263,9 +285,10 @@ def by_sequence(rows: DataFrame, key: str | None, position: str) -> Ordering:
     any key can be large, and only then are the keys counted. The ordering also serves for subsets of
     ``rows`` and for what is derived from them row by row.
     """
-    whole_keys = Ordering((key,) if key else (), position)
     max_rows = max_key_rows(rows.sparkSession)
-    lowest, highest = rows.selectExpr(f"coalesce(min({position}), 0)", f"coalesce(max({position}), 0)").first()
+    extent = rows.selectExpr(f"coalesce(min({position}), 0)", f"coalesce(max({position}), 0)", "count(*)")
+    lowest, highest, n_rows = extent.first()
+    whole_keys = Ordering((key,), position, n_rows=n_rows) if key else Ordering((), position)
     if highest - lowest < max_rows:
         return whole_keys
 
