@@ -6,6 +6,7 @@ from tests.building import at, session, write_tables
 from tests.comparing import assert_matches_sql
 from tillbook.operators import ordering
 from tillbook.operators.ledger import replay
+from tillbook.plans.behaviour.abuse import deposit_velocity
 from tillbook.plans.ledger.postings import register_accounts
 from tillbook.sources.tables import COMMANDS
 
@@ -23,3 +24,9 @@ def busy_dir(tmp_path, monkeypatch) -> str:
 def test_a_replay_takes_more_tasks_for_more_rows(spark, splitting, busy_dir):
     assert replay(COMMANDS.read(spark, busy_dir)).rdd.getNumPartitions() == 8
     assert_matches_sql(register_accounts(splitting, busy_dir), "register_accounts", busy_dir)
+
+
+def test_deposit_spans_take_more_tasks_for_more_rows(spark, busy_dir):
+    spans = deposit_velocity(spark, busy_dir)
+    assert spans.rdd.getNumPartitions() == 6
+    assert_matches_sql(spans, "deposit_velocity", busy_dir)

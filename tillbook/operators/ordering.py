@@ -311,14 +311,16 @@ def by_sequence(rows: DataFrame, key: str | None, position: str) -> Ordering:
     return replace(every_key_cut, large_table=listed) if listed.count() <= MAX_BROADCAST_KEYS else every_key_cut
 
 
-def by_range(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> tuple[DataFrame, Ordering]:
+def by_range(rows: DataFrame, key: Sequence[str], by: Sequence[str], n_rows: int = 0) -> tuple[DataFrame, Ordering]:
     """Order by any columns, such as a timestamp and an id; returns the rows to use with the ordering.
 
     A block is a key's share of one range partition, so tasks are even whatever the values are. The
     ranges come from a random sample, so the rows are checkpointed to keep their blocks and places
-    fixed when a task is retried.
+    fixed when a task is retried. With ``n_rows``, a bound on their number, the ranges are kept short.
     """
-    ranges = rows.repartitionByRange(*key, *by).sortWithinPartitions(*key, *by)
+    n_tasks = tasks_for(rows.sparkSession, n_rows)
+    ranges = rows.repartitionByRange(n_tasks, *key, *by) if n_tasks else rows.repartitionByRange(*key, *by)
+    ranges = ranges.sortWithinPartitions(*key, *by)
     placed = ranges.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _place")
     ranged = checkpoint(placed)
     n_ranges = max(1, ranged.rdd.getNumPartitions())

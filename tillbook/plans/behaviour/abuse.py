@@ -45,7 +45,7 @@ def deposit_velocity(spark: SparkSession, source: Source) -> DataFrame:
             "stack(3, own_day + 1, 'before', own_day, 'current', own_day, 'query') AS (day, part)",
         )
     )
-    entries, by_time = by_range(entries, ["session_id", "day"], ["time_of_day", "part", "seq"])
+    entries, by_time = by_range(entries, ["session_id", "day"], ["time_of_day", "part", "seq"], 3 * order.n_rows)
     measures = {}
     for part, frame in (("before", AFTER), ("current", BEFORE)):
         amount = when(f"part = '{part}'", "amount_php")
