@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tests.building import script, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tillbook.sources import outputs
-from tillbook.sources.growing import GrowingScripts
+from tillbook.sources.growing import GrowingScripts, follow_script_files
 from tillbook.sources.outputs import OutputFolder
 from tillbook.streaming.console import script_accounts, stream_script_files
 
@@ -89,3 +89,18 @@ def test_files_that_grow_across_crashes_give_the_accounts_of_their_lines(spark,
     table = [row for key, own in lines.items() for row in script(key, *(text for _, text in own))]
     accounts = script_accounts(OutputFolder(spark, tmp_path / "out"))
     assert_matches_sql(accounts, "stream_console_scripts", write_tables(tmp_path / "table", console_lines=table))
+
+
+def test_short_files_share_an_arrow_batch(tmp_path):
+    for key in range(100):
+        (tmp_path / f"{key}.txt").write_text("1\nAna\nY")
+    reader = reader_of(tmp_path, 16 << 20)
+    (share,) = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    (batch,) = reader.read(share)
+    found = sorted(tuple(line.values()) for line in batch.to_pylist())
+    assert found == [(key, *line) for key in range(100) for line in [(0, "1"), (2, "Ana")]]
+
+
+def test_two_sessions_can_follow_files(spark, tmp_path):
+    for session in (spark, spark.newSession()):
+        assert follow_script_files(session, str(tmp_path)).isStreaming

@@ -11,6 +11,7 @@ The files are read through PyArrow, from a shared mount, HDFS or an object store
 
 import re
 import sys
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,6 +27,9 @@ from tillbook.sources.files import matching
 # Opening a file counts as so many bytes of a task's share.
 OPEN_COST = 32 << 10
 
+# Short files share an Arrow batch until it has so many lines.
+BATCH_LINES = 8192
+
 _FILE_NAME = re.compile(r"(0|-?[1-9][0-9]*)\.txt")
 _LINE_FEED = b"\n"
 _FIRST_LOOK_BACK = 256
@@ -43,8 +47,10 @@ def follow_script_files(spark: SparkSession, folder: str, task_bytes: int = 16 <
     found = matching(spark, folder)
     if len(found) != 1:
         raise FileNotFoundError(folder)
-    spark.dataSource.register(GrowingScripts)
-    return spark.readStream.format(GrowingScripts.name()).options(folder=found[0], task_bytes=task_bytes).load()
+    # Spark refuses a name that another session has registered, if that one is the active session.
+    source = type(f"{GrowingScripts.name()}_{uuid.uuid4().hex}", (GrowingScripts,), {})
+    spark.dataSource.register(source)
+    return spark.readStream.format(source.name()).options(folder=found[0], task_bytes=task_bytes).load()
 
 
 class GrowingScripts(DataSource):
@@ -96,6 +102,20 @@ class _Reader(DataSourceStreamReader):
         return list(map(_Ranges, shares))
 
     def read(self, partition: _Ranges) -> Iterator[pa.RecordBatch]:
+        scripts, offsets, texts = [], [], []
+        for script, first, content in self._contents(partition):
+            ends = np.flatnonzero(np.frombuffer(content, np.uint8) == ord(_LINE_FEED))
+            scripts += [script] * len(ends)
+            offsets += [first, *(first + 1 + ends[:-1]).tolist()]
+            texts += content.decode(errors="replace").replace("\r\n", "\n").split("\n")[:-1]
+            if len(texts) >= BATCH_LINES:
+                yield pa.record_batch({"script_id": scripts, "byte_offset": offsets, "line_text": texts})
+                scripts, offsets, texts = [], [], []
+        if texts:
+            yield pa.record_batch({"script_id": scripts, "byte_offset": offsets, "line_text": texts})
+
+    def _contents(self, partition: _Ranges) -> Iterator[tuple[int, int, bytes]]:
+        """For each range that completes a line: its script, where that line starts, and the bytes from there on."""
         file_system, path = self._locate()
         for script, first, end in partition.ranges:
             with file_system.open_input_file(f"{path}/{script}.txt") as file:
@@ -105,15 +125,7 @@ class _Reader(DataSourceStreamReader):
                 if _LINE_FEED not in appended:
                     continue
                 begun = _unfinished_line(file, first)
-            content = begun + appended
-            ends = np.flatnonzero(np.frombuffer(content, np.uint8) == ord(_LINE_FEED))
-            yield pa.record_batch(
-                {
-                    "script_id": np.full(len(ends), int(script)),
-                    "byte_offset": first - len(begun) + np.append(0, ends[:-1] + 1),
-                    "line_text": content.decode(errors="replace").replace("\r\n", "\n").split("\n")[:-1],
-                }
-            )
+            yield int(script), first - len(begun), begun + appended
 
     def _locate(self) -> tuple[FileSystem, str]:
         scheme, _, rest = self.folder.partition(":")
