@@ -1,24 +1,30 @@
 """Keeping a state for each session in RocksDB, so that a micro-batch costs what it brings, whatever came before.
 
 A keyed operator hands all new rows of a key to one task, which a session without end must not do. So the
-positions of a key are cut into *lanes* of ``spark.tillbook.maxKeyRows``, and the operator is keyed by both.
+positions of a key are cut into *lanes* of ``spark.tillbook.maxKeyRows``, which are dealt out separately.
 Each lane remembers the positions that it has seen, and so drops repeated deliveries.
 
 * An *ordinary* key has all its rows in the home lane, which starts at position 0. A ``Machine`` runs them
-  there, and only the keys of the batch are read and written.
+  there, and only the keys of the batch are run and published.
 * A key is *long* from its first row in any other lane on. Its home lane then hands its state over, and
   all its new rows pass through to the block operators, which share them among tasks. The states of
   these few keys are kept in the table 'long_states'.
 
 The position alone decides, so a batch that is run again takes the same way.
+
+Each call of the operator and each access to its state costs as much as dozens of rows. So the lanes are hashed
+into ``spark.tillbook.stateShards`` *shards*, which key the operator, and a shard stores its lanes in small *pages*.
+A large batch then pays by the page, and a small one for a page a key at most.
 """
 
 import json
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from operator import itemgetter
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +32,11 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import MapState, ValueState
 
 from tillbook.functions.sql import named
 from tillbook.operators.ordering import max_key_rows
+from tillbook.sources.files import matching
 from tillbook.sources.outputs import OutputFolder, Run, bucket_of
 from tillbook.sources.workspace import checkpoint, stage
 from tillbook.streaming.runner import Pace, first_choice, run_stream
@@ -52,6 +60,13 @@ MAX_LANE_SIZE = 2**20
 # Before the shuffle, a task gathers so many bytes of rows, drops their copies and packs them by lane.
 PARCEL_BYTES = 8 << 20
 
+# A task holds the new rows of one shard at a time, so batches of billions of rows need more shards.
+SHARDS_SETTING = "spark.tillbook.stateShards"
+DEFAULT_SHARDS = 2**14
+
+# A shard doubles its pages when they hold more than so many lanes on average.
+PAGE_LANES = 32
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -131,15 +146,18 @@ def run_keyed(
     for name, value in rules.items():
         if first_choice(output, name, value) != value:
             raise ValueError(f"{output.path} was started with {name}={not value}. Keep that, or use a new folder.")
-    # The states depend on the size of a lane, so a stream keeps the one that it started with.
+    # The states depend on the number of shards and the size of a lane, so a stream keeps those that it started with.
+    n_shards = _shard_count(output)
     lane_size = first_choice(output, "lane_size", min(max_key_rows(output.spark), MAX_LANE_SIZE))
     payload = stream.drop(key).schema
     lane = f"{position} DIV {lane_size} - int({position} % {lane_size} < 0)"
     rows = stream.select(*named(key=key, lane=lane, position=position, row=f"to_json(struct(* EXCEPT ({key})))"))
-    parcels = rows.mapInArrow(_parcels, "key bigint, lane bigint, rows string").groupBy("key", "lane")
+    shard = f"pmod(xxhash64(key, lane), {n_shards}) AS shard"
+    parcels = rows.mapInArrow(_parcels, "key bigint, lane bigint, rows string").selectExpr("*", shard).groupBy("shard")
     if opening is not None:
-        first_states = named(key=key, lane=f"bigint({HOME})", state=f"struct(* EXCEPT ({key}))")
-        opening = opening.select(*first_states).groupBy("key", "lane")
+        homes = opening.select(*named(key=key, lane=f"bigint({HOME})", state=f"struct(* EXCEPT ({key}))"))
+        by_shard = homes.selectExpr("*", shard).groupBy("shard")
+        opening = by_shard.agg(*named(homes="collect_list(struct(key, state))")).groupBy("shard")
     returned = ", ".join(filter(None, [payload.toNullable().toDDL(), machine.result_schema]))
     schema = f"key bigint, is_long boolean, state struct<{machine.state_schema}>, rows array<struct<{returned}>>"
     advanced = parcels.transformWithState(_Lanes(machine, lane_size), schema, "append", "none", opening)
@@ -153,6 +171,15 @@ def run_keyed(
     return run_stream(advanced, publish_lanes, output.path, pace, settings=STATE_STORE | ARROW_BATCHES)
 
 
+def _shard_count(output: OutputFolder) -> int:
+    if matching(output.spark, f"{output.path}/_lane_size=*") and not matching(output.spark, f"{output.path}/_shards=*"):
+        raise ValueError(f"{output.path} keeps its states without shards and cannot be resumed. Use a new folder.")
+    wanted = int(output.spark.conf.get(SHARDS_SETTING, str(DEFAULT_SHARDS)))
+    if wanted < 1:
+        raise ValueError(f"{SHARDS_SETTING} must be at least 1, not {wanted}")
+    return first_choice(output, "shards", wanted)
+
+
 def _parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, n_bytes = [], 0
     for batch in batches:
@@ -186,43 +213,119 @@ def _run_starts(places: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+@dataclass(slots=True)
+class _Lane:
+    """The bitmap of ``seen`` positions and, while the key is ordinary, its ``state`` and its journal's length."""
+
+    seen: int
+    state: dict | None
+    n_entries: int = 0
+
+
+class _Shard:
+    """The lanes of the operator's current shard. Only the pages of those that are asked for are read."""
+
+    def __init__(self, size: ValueState, pages: MapState):
+        self.size, self.pages = size, pages
+        (self.n_stored,) = size.get() or (0,)
+        self.n_pages, self.opened, self.changed = _pages_for(self.n_stored), {}, {}
+
+    def get(self, key: int, lane: int) -> _Lane | None:
+        """The lane as it was stored."""
+        name = f"{key}/{lane}"
+        stored = self._page(_page_of(name, self.n_pages)).get(name)
+        return stored and _Lane(int(stored[0], 16), *stored[1:])
+
+    def put(self, key: int, lane: int, value: _Lane) -> None:
+        """Note a lane for ``save``."""
+        self.changed[f"{key}/{lane}"] = [f"{value.seen:x}", value.state, value.n_entries]
+
+    def save(self) -> None:
+        """Write the pages that changed, or all if their number grows."""
+        touched = {_page_of(name, self.n_pages) for name in self.changed}
+        lanes = {name: value for number in touched for name, value in self._page(number).items()}
+        n_lanes = self.n_stored + len(self.changed.keys() - lanes.keys())
+        if (n_pages := _pages_for(n_lanes)) > self.n_pages:
+            touched = range(n_pages)
+            lanes = {name: value for number in range(self.n_pages) for name, value in self._page(number).items()}
+        pages = {number: {} for number in touched}
+        for name, value in (lanes | self.changed).items():
+            pages[_page_of(name, n_pages)][name] = value
+        for number, page in pages.items():
+            self.pages.updateValue((number,), (json.dumps(page),))
+        if n_lanes > self.n_stored:
+            self.size.update((n_lanes,))
+
+    def _page(self, number: int) -> dict[str, list]:
+        if number not in self.opened:
+            self.opened[number] = json.loads(self.pages.getValue((number,))[0]) if self.n_stored else {}
+        return self.opened[number]
+
+
+def _pages_for(n_lanes: int) -> int:
+    return 1 << (max(n_lanes - 1, 0) // PAGE_LANES).bit_length()
+
+
+def _page_of(name: str, n_pages: int) -> int:
+    return crc32(name.encode()) % n_pages
+
+
 class _Lanes(StatefulProcessor):
-    """The keyed operator. A lane's value is its bitmap of seen positions and, while the key is ordinary, its state."""
+    """The keyed operator. It is called once for each shard, and returns a row for each lane that changed."""
 
     def __init__(self, machine: Machine, lane_size: int):
         self.machine, self.lane_size = machine, lane_size
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.lane = handle.getValueState("lane", "seen binary, state string")
-        self.journal = handle.getListState("journal", "rows string") if self.machine.reorders else None
+        self.size = handle.getValueState("size", "n_lanes bigint")
+        self.pages = handle.getMapState("pages", "page bigint", "lanes string")
+        if self.machine.reorders:
+            self.journal = handle.getMapState("journal", "key bigint, entry bigint", "rows string")
 
     def handleInitialState(self, key: tuple, initialState: Row, timerValues) -> None:
-        self.lane.update((b"", json.dumps(self.machine.fresh_state() | initialState.state)))
+        shard = _Shard(self.size, self.pages)
+        for home in initialState.homes:
+            shard.put(home["key"], HOME, _Lane(0, self.machine.fresh_state() | home["state"]))
+        shard.save()
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        if stored := self.lane.get():
-            seen, state = int.from_bytes(stored[0]), json.loads(stored[1])
-        else:
-            seen, state = 0, self.machine.fresh_state() if key[1] == HOME else None
-        position_of, n_passed = itemgetter(self.machine.position), seen.bit_length()
-        is_long, fresh = state is None, []
+        shard, position_of = _Shard(self.size, self.pages), itemgetter(self.machine.position)
+        lanes, n_passed, arrived, long = {}, {}, defaultdict(list), set()
         for parcel in rows:
-            is_long |= parcel.rows is None
-            for row in json.loads(f"[{parcel.rows or ''}]"):
+            if (place := (parcel.key, parcel.lane)) not in lanes:
+                lanes[place] = shard.get(*place) or _Lane(0, self.machine.fresh_state() if place[1] == HOME else None)
+                n_passed[place] = lanes[place].seen.bit_length()
+            if (texts := parcel.rows) is None:
+                long.add(place)
+                continue
+            seen, fresh = lanes[place].seen, arrived[place]
+            for row in json.loads(f"[{texts}]"):
                 if not seen & (bit := 1 << position_of(row) % self.lane_size):
                     seen |= bit
                     fresh.append(row)
-        if not (fresh or is_long and state):
-            return
-
-        if self.journal and state:
-            starts_over = is_long or min(map(position_of, fresh)) < n_passed
-            earlier = [row for (entry,) in self.journal.get() for row in json.loads(entry)] if starts_over else []
-            if is_long:
-                self.journal.clear()
-            else:
-                self.journal.appendValue((json.dumps(fresh),))
-            state, fresh = self.machine.fresh_state() if starts_over else state, earlier + fresh
-        returned = fresh if is_long else self.machine.advance(state, sorted(fresh, key=position_of))
-        self.lane.update((seen.to_bytes(-(-seen.bit_length() // 8)), json.dumps(None if is_long else state)))
-        yield Row(key=key[0], is_long=is_long, state=state, rows=tuple(returned))
+            lanes[place].seen = seen
+
+        for place, lane in lanes.items():
+            fresh, is_long = arrived[place], lane.state is None or place in long
+            if not (fresh or is_long and lane.state):
+                continue
+            if self.machine.reorders and lane.state:
+                fresh = self._journalled(place[0], lane, fresh, is_long, n_passed[place])
+            state = lane.state
+            returned = fresh if is_long else self.machine.advance(state, sorted(fresh, key=position_of))
+            shard.put(*place, _Lane(lane.seen, None) if is_long else lane)
+            yield Row(key=place[0], is_long=is_long, state=state, rows=tuple(returned))
+        shard.save()
+
+    def _journalled(self, key: int, lane: _Lane, fresh: list[dict], is_long: bool, n_passed: int) -> list[dict]:
+        """Keep the ``fresh`` rows of an ordinary key. Returns the rows to run: all, if the ``lane`` starts over."""
+        if is_long or min(row[self.machine.position] for row in fresh) < n_passed:
+            entries = [(key, number) for number in range(lane.n_entries)]
+            fresh = [row for entry in entries for row in json.loads(self.journal.getValue(entry)[0])] + fresh
+            for entry in entries:
+                self.journal.removeKey(entry)
+            lane.state, lane.n_entries = self.machine.fresh_state(), 0
+        if not is_long:
+            self.journal.updateValue((key, lane.n_entries), (json.dumps(fresh),))
+            lane.n_entries += 1
+        return fresh
