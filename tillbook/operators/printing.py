@@ -35,17 +35,23 @@ def statements(ledger: DataFrame, *keep: str, in_order: bool = False) -> DataFra
 def replies(ledger: DataFrame) -> DataFrame:
     """The lines that answer each command, with its ``reason``; a late command has one without text.
 
-    ``ledger`` has the raw currency fields and the ``state``, whose annual rate the interest tables use.
+    ``ledger`` has the raw currency fields and the ``state``, whose annual rate the interest tables use. It is read
+    twice: only interest tables can be long enough to need dealing out, so all other replies skip that shuffle.
     """
     answer = f"IF(reason IS NULL, {screens.confirmation('figure_text')}, {when(ON_TIME, screens.error_message())})"
-    passages = _with_figure_text(ledger).select(
+    has_table = "reason IS NULL AND n_days IS NOT NULL"
+    single_lines = _with_figure_text(ledger.where(f"NOT ({has_table})")).select(
+        *COMMAND_KEY, *named(line_no="1L"), "reason", *named(line_text=answer)
+    )
+    passages = _with_figure_text(ledger.where(has_table)).select(
         *COMMAND_KEY,
         "reason",
         "balance_before",
-        *named(lines=f"array({answer})", n_days=when("reason IS NULL", "n_days"), annual_rate="state.annual_rate"),
+        "n_days",
+        *named(lines=f"array({screens.confirmation('figure_text')})", annual_rate="state.annual_rate"),
     )
-    printed = _print(passages, [*COMMAND_KEY, "reason"], in_order=False, annual_rate="annual_rate")
-    return printed.select(*COMMAND_KEY, "line_no", "reason", "line_text")
+    tables = _print(passages, [*COMMAND_KEY, "reason"], in_order=False, annual_rate="annual_rate")
+    return single_lines.unionByName(tables)
 
 
 def transcripts(ledger: DataFrame, endings: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ published tables only take each batch's changes, and are never read back for an
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.commands import LACKS_FUNDS
-from tillbook.functions.sql import named
+from tillbook.functions.sql import columns, named
 from tillbook.operators import states
 from tillbook.operators.lateness import ON_TIME, blank_late_balances, refuse_late
 from tillbook.operators.ledger import LEDGER_COLUMNS, read_commands, session_order
@@ -66,7 +66,8 @@ def live_outcomes(batch: KeyedBatch, run: Run, *keep: str) -> tuple[DataFrame, C
     if batch.long_rows is not None:
         replayed = stage(_replay_live(batch.long_rows, batch.saved_states, *keep))
         last = states.closing_states(replayed.where(ON_TIME), resumed_after="max(resumed_after)", is_sound="true")
-        ledger = ledger.unionByName(replayed.drop("resumed_after"))
+        terms = ", ".join(f"state.{name}" for name in ledger.select("state.*").columns)
+        ledger = ledger.unionByName(replayed.drop("resumed_after").withColumns(columns(state=f"struct({terms})")))
         closing = closing.unionByName(batch.save_states(last))
     return ledger, Changes(closing.select(states.STATE_COLUMNS), _SESSION_KEY, compacts=False)
 

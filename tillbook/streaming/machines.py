@@ -6,7 +6,8 @@ that depend on the state are taken here, and they give the same rows as the bloc
 
 import math
 import sys
-from itertools import accumulate
+from bisect import bisect_right
+from collections.abc import Collection
 from operator import itemgetter
 
 from pyspark import cloudpickle
@@ -21,6 +22,8 @@ _TERMS_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in _TERMS.it
 ACCOUNT_FIELDS = [*_TERMS, "balance_php", "last_seq"]
 _ACCOUNT_SCHEMA = f"{_TERMS_SCHEMA}, balance_php double, last_seq bigint"
 _NEW_ACCOUNT = dict.fromkeys(ACCOUNT_FIELDS) | {"balance_php": 0.0, "annual_rate": ANNUAL_RATE}
+_TERM_OPS = ("register", "record_rate")
+_LATE = {"status": "rejected", "reason": "LATE_COMMAND"}
 
 # Prompts as plain numbers, so that the tasks need nothing else of this package.
 _MENU = int(Prompt.MENU)
@@ -35,14 +38,18 @@ class LiveLedger(Machine):
     """Runs checked commands as they come, and refuses those that a higher ``seq`` was ``received`` before.
 
     Commands up to ``resumed_after`` get no row, and those of a state that is not sound no ``status``.
+    A row's ``state`` has those of the holder, the rates and the annual rate after it that are named in ``terms``.
     """
 
     key, position = "session_id", "seq"
     state_schema = f"{_ACCOUNT_SCHEMA}, resumed_after bigint, is_sound boolean"
-    result_schema = (
-        "status string, amount_php double, converted double, balance_before double, balance_after double, "
-        f"state struct<{_TERMS_SCHEMA}>"
-    )
+
+    def __init__(self, terms: Collection[str] = tuple(_TERMS)):
+        self.terms = terms
+        self.result_schema = (
+            "status string, amount_php double, converted double, balance_before double, balance_after double, "
+            f"state struct<{', '.join(f'{name} {_TERMS[name]}' for name in terms)}>"
+        )
 
     def fresh_state(self) -> dict:
         return _NEW_ACCOUNT | {"resumed_after": None, "is_sound": True}
@@ -50,14 +57,20 @@ class LiveLedger(Machine):
     def advance(self, state: dict, rows: list[dict]) -> list[dict]:
         if not state["is_sound"]:
             return rows
-        commands = [row for row in rows if _follows(row["seq"], state["resumed_after"])]
-        first_arrivals = list(accumulate((command["received"] for command in reversed(commands)), min))
-        for command, first_arrival in zip(commands, reversed(first_arrivals)):
-            if command["received"] == first_arrival and _follows(command["seq"], state["last_seq"]):
-                _run(state, command)
+        commands = rows[_count_through(rows, state["resumed_after"]) :]
+        n_passed, first_arrival = _count_through(commands, state["last_seq"]), math.inf
+        for command in reversed(commands[n_passed:]):
+            if command["received"] <= first_arrival:
+                first_arrival = command["received"]
             else:
-                command.update(status="rejected", reason="LATE_COMMAND")
-            command["state"] = {name: state[name] for name in _TERMS}
+                command.update(_LATE)
+        for command in commands[:n_passed]:
+            command.update(_LATE)
+        terms = {name: state[name] for name in self.terms}
+        for command in commands:
+            if "status" not in command and _run(state, command).get("op") in _TERM_OPS:
+                terms = {name: state[name] for name in self.terms}
+            command["state"] = terms
         return commands
 
 
@@ -147,6 +160,11 @@ def _follows(position: int, last: int | None) -> bool:
     return last is None or position > last
 
 
+def _count_through(commands: list[dict], last_seq: int | None) -> int:
+    """How many of the sorted ``commands`` do not follow ``last_seq``."""
+    return 0 if last_seq is None else bisect_right(commands, last_seq, key=itemgetter("seq"))
+
+
 def _run(account: dict, command: dict) -> dict:
     """Apply a checked command to ``account``, and return it with its outcome."""
     op, reason, before = command.get("op"), command.get("reason"), account["balance_php"]
@@ -168,21 +186,23 @@ def _run(account: dict, command: dict) -> dict:
         account[RATE_COLUMNS[command["code"]]] = command["amount"]
     else:
         status = "noop"
-    account.update(balance_php=after, last_seq=command["seq"])
-    command.update(status=status, reason=reason, balance_before=before, balance_after=after)
+    account["balance_php"], account["last_seq"] = after, command["seq"]
+    command["status"], command["reason"] = status, reason
+    command["balance_before"], command["balance_after"] = before, after
     return command
 
 
 def _price(account: dict, command: dict) -> str | None:
     """Give a movement its ``amount_php`` and an exchange what it ``converted``. Returns the refusal, if any."""
-    rates = []
-    for code in filter(None, [command["code"], command.get("code2")]):
-        rates.append(account[RATE_COLUMNS[code]] if code in RATE_COLUMNS else 1.0)
-        if rates[-1] is None:
-            return f"RATE_UNSET:{code}"
+    code = command["code"]
+    if (rate := account[RATE_COLUMNS[code]] if code in RATE_COLUMNS else 1.0) is None:
+        return f"RATE_UNSET:{code}"
     if command["op"] == "exchange":
-        command["converted"] = command["amount"] * (rates[0] / rates[1])
+        code = command["code2"]
+        if (target_rate := account[RATE_COLUMNS[code]] if code in RATE_COLUMNS else 1.0) is None:
+            return f"RATE_UNSET:{code}"
+        command["converted"] = command["amount"] * (rate / target_rate)
         return None
-    command["amount_php"] = command["amount"] * rates[0]
+    command["amount_php"] = command["amount"] * rate
     is_covered = command["op"] == "deposit" or command["amount_php"] <= account["balance_php"]
     return None if is_covered else "INSUFFICIENT_FUNDS"

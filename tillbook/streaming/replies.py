@@ -36,8 +36,8 @@ def stream_session_replies(
     deliveries = COMMANDS.read_stream(spark, source, pace.files_per_batch)
     times = ("unix_micros(entered_at) AS entered", RECEIVED)
     commands = read_commands(deliveries, *RAW_FIELDS, *times, hexadecimal=hexadecimal)
-    reply = partial(_reply, audited)
-    return run_keyed(commands, LiveLedger(), reply, out_dir, pace, opening, hexadecimal=hexadecimal).appended("replies")
+    machine, reply = LiveLedger(terms=["annual_rate"]), partial(_reply, audited)
+    return run_keyed(commands, machine, reply, out_dir, pace, opening, hexadecimal=hexadecimal).appended("replies")
 
 
 def _reply(audited: DataFrame, batch: KeyedBatch, run: Run) -> None:
