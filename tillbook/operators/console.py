@@ -124,14 +124,15 @@ def prepared_lines(lines: DataFrame, hexadecimal: bool = False) -> DataFrame:
     """Each line with all that it could mean, for a reader that takes one line at a time.
 
     It is an ``op`` at the menu, and a usable ``code``, ``amount`` or ``holder_name`` at the prompts for those.
-    For each prompt, ``moves`` has the one that would come next.
+    ``is_yes`` and ``is_number`` are true or null, so that they take no room where they do not hold.
     """
     number = parse_number("line_text", hexadecimal)
-    readings = _read_every_way(lines, hexadecimal).selectExpr("*", "struct(*) AS item", f"{number} AS number")
+    readings = _read_every_way(lines, hexadecimal).selectExpr("*", f"{number} AS number")
     meanings = named(
         amount=when(is_positive("number"), "number"),
         holder_name=clean_name("line_text"),
-        moves=f"transform(sequence(0, {len(Prompt) - 1}), state -> {NEXT_PROMPT})",
+        is_yes=when("is_yes", "true"),
+        is_number=when("number IS NOT NULL", "true"),
     )
     return readings.select(*lines.columns, "op", "code", *meanings)
 

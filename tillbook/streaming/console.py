@@ -14,7 +14,7 @@ from tillbook.sources.growing import follow_script_files
 from tillbook.sources.outputs import Changes, OutputFolder, Run
 from tillbook.sources.tables import CONSOLE_LINES, Source
 from tillbook.sources.workspace import checkpoint
-from tillbook.streaming.keyed import KeyedBatch, run_keyed
+from tillbook.streaming.keyed import KeyedBatch, run_keyed, shards_for_tasks
 from tillbook.streaming.machines import ACCOUNT_FIELDS, ScriptReader
 from tillbook.streaming.runner import CATCH_UP, Pace
 
@@ -46,7 +46,8 @@ def stream_script_files(
     """
     arriving = follow_script_files(spark, f"{source}/scripts").withColumnRenamed("byte_offset", "line_no")
     lines, publish = console.prepared_lines(arriving, hexadecimal), partial(_keep_lines, hexadecimal)
-    output = run_keyed(lines, ScriptReader(returns_lines=True), publish, out_dir, pace, hexadecimal=hexadecimal)
+    reader, n_shards = ScriptReader(returns_lines=True), shards_for_tasks(spark)
+    output = run_keyed(lines, reader, publish, out_dir, pace, default_shards=n_shards, hexadecimal=hexadecimal)
     return output.appended("lines")
 
 

@@ -30,7 +30,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.stateful_processor import MapState, ValueState
 
@@ -64,6 +64,9 @@ PARCEL_BYTES = 8 << 20
 SHARDS_SETTING = "spark.tillbook.stateShards"
 DEFAULT_SHARDS = 2**14
 
+# With so many shards in a task, the parsed rows of one are small beside the parcels that the task sorts anyway.
+TASK_SHARDS = 64
+
 # A shard doubles its pages when they hold more than so many lanes on average.
 PAGE_LANES = 32
 
@@ -80,6 +83,9 @@ class Machine:
     position: str
     state_schema: str
 
+    # The columns of the stream that rows still have when they leave the operator; all, if none are named.
+    kept_columns: tuple[str, ...] = ()
+
     # The columns that ``advance`` adds to the rows that it returns.
     result_schema = ""
 
@@ -133,6 +139,7 @@ def run_keyed(
     out_dir: str | None,
     pace: Pace,
     opening: DataFrame | None = None,
+    default_shards: int = DEFAULT_SHARDS,
     **rules: bool,
 ) -> OutputFolder:
     """``run_stream`` through the keyed operator. ``opening`` has some keys with the fields of their first states.
@@ -140,6 +147,7 @@ def run_keyed(
     The columns of ``stream`` must come through JSON unchanged: no timestamps, and no numbers that are not finite.
     ``rules`` are the options that it was read by. A restart must keep them, because a batch that is run again
     under other rules would leave states that disagree with the rows that it had published.
+    A new stream gets ``default_shards``, unless the session sets their number.
     """
     key, position = machine.key, machine.position
     output = OutputFolder(stream.sparkSession, out_dir)
@@ -147,9 +155,9 @@ def run_keyed(
         if first_choice(output, name, value) != value:
             raise ValueError(f"{output.path} was started with {name}={not value}. Keep that, or use a new folder.")
     # The states depend on the number of shards and the size of a lane, so a stream keeps those that it started with.
-    n_shards = _shard_count(output)
+    n_shards = _shard_count(output, default_shards)
     lane_size = first_choice(output, "lane_size", min(max_key_rows(output.spark), MAX_LANE_SIZE))
-    payload = stream.drop(key).schema
+    payload = (stream.select(*machine.kept_columns) if machine.kept_columns else stream.drop(key)).schema
     lane = f"{position} DIV {lane_size} - int({position} % {lane_size} < 0)"
     rows = stream.select(*named(key=key, lane=lane, position=position, row=f"to_json(struct(* EXCEPT ({key})))"))
     shard = f"pmod(xxhash64(key, lane), {n_shards}) AS shard"
@@ -164,17 +172,22 @@ def run_keyed(
 
     def publish_lanes(lanes: DataFrame, run: Run) -> None:
         ordinary, long = (lanes.withColumnRenamed("key", key).where(side) for side in ("NOT is_long", "is_long"))
-        long_rows = None if long.isEmpty() else stage(long.selectExpr(key, "inline(rows)").select(stream.columns))
+        long_rows = None if long.isEmpty() else stage(long.selectExpr(key, "inline(rows)").select(key, *payload.names))
         states, handed_over = (side.where("state IS NOT NULL").select(key, "state.*") for side in (ordinary, long))
         publish(KeyedBatch(key, run, ordinary.selectExpr(key, "inline(rows)"), states, long_rows, handed_over), run)
 
     return run_stream(advanced, publish_lanes, output.path, pace, settings=STATE_STORE | ARROW_BATCHES)
 
 
-def _shard_count(output: OutputFolder) -> int:
+def shards_for_tasks(spark: SparkSession) -> int:
+    """As many shards as the state store's tasks need, for a stream whose batches touch a large part of its keys."""
+    return min(DEFAULT_SHARDS, TASK_SHARDS * int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _shard_count(output: OutputFolder, default: int) -> int:
     if matching(output.spark, f"{output.path}/_lane_size=*") and not matching(output.spark, f"{output.path}/_shards=*"):
         raise ValueError(f"{output.path} keeps its states without shards and cannot be resumed. Use a new folder.")
-    wanted = int(output.spark.conf.get(SHARDS_SETTING, str(DEFAULT_SHARDS)))
+    wanted = int(output.spark.conf.get(SHARDS_SETTING, str(default)))
     if wanted < 1:
         raise ValueError(f"{SHARDS_SETTING} must be at least 1, not {wanted}")
     return first_choice(output, "shards", wanted)

@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 
 from tillbook.domain import ANNUAL_RATE, MOVEMENT_OPS, PRICED_OPS
 from tillbook.functions.currency import RATE_COLUMNS
-from tillbook.operators.console import FIELD_PROMPTS, Prompt
+from tillbook.operators.console import FIELD_PROMPTS, FIRST_PROMPTS, Prompt
 from tillbook.streaming.keyed import Machine
 
 _TERMS = {"holder_name": "string"} | dict.fromkeys([*RATE_COLUMNS.values(), "annual_rate"], "double")
@@ -26,8 +26,11 @@ _TERM_OPS = ("register", "record_rate")
 _LATE = {"status": "rejected", "reason": "LATE_COMMAND"}
 
 # Prompts as plain numbers, so that the tasks need nothing else of this package.
-_MENU = int(Prompt.MENU)
-_ENDED = (int(Prompt.EXITED), int(Prompt.DECLINED))
+_MENU, _ANSWER, _EXITED, _DECLINED = map(int, (Prompt.MENU, Prompt.ANSWER, Prompt.EXITED, Prompt.DECLINED))
+_CURRENCY, _RATE_CURRENCY, _AMOUNT = map(int, (Prompt.CURRENCY, Prompt.RATE_CURRENCY, Prompt.AMOUNT))
+_SOURCE, _SOURCE_AMOUNT, _TARGET = map(int, (Prompt.SOURCE, Prompt.SOURCE_AMOUNT, Prompt.TARGET))
+_ENDED = (_EXITED, _DECLINED)
+_FIRST_PROMPTS = {op: int(prompt) for op, prompt in FIRST_PROMPTS.items()}
 _CURRENCY_PROMPTS = tuple(map(int, FIELD_PROMPTS["currency_raw"]))
 _ACTING_FIELDS = {int(Prompt.NAME): "holder_name", int(Prompt.AMOUNT): "amount"}
 
@@ -101,6 +104,7 @@ class ScriptReader(Machine):
         "is_open boolean, last_line_no bigint, open_lines array<struct<line_no: bigint, line_text: string>>, "
         f"account struct<{_ACCOUNT_SCHEMA}>, n_applied bigint, n_lines bigint"
     )
+    kept_columns = ("line_no", "line_text")
     result_schema = "file_line bigint"
 
     def __init__(self, returns_lines: bool = False):
@@ -127,7 +131,7 @@ class ScriptReader(Machine):
         elif (field := _ACTING_FIELDS.get(prompt)) and line.get(field):
             outcome = _run(state["account"], state["command"] | {field: line[field]})
             state["n_applied"] += outcome["status"] == "applied"
-        prompt = line["moves"][prompt]
+        prompt = _next_prompt(prompt, line)
         open_lines = [] if prompt in (_MENU, *_ENDED) else [*state["open_lines"], line]
         state.update(prompt=prompt, is_open=prompt not in _ENDED, last_line_no=line["line_no"], open_lines=open_lines)
 
@@ -160,6 +164,21 @@ def _follows(position: int, last: int | None) -> bool:
     return last is None or position > last
 
 
+def _next_prompt(prompt: int, line: dict) -> int:
+    """What an open script waits for once it has read ``line`` at ``prompt``, as ``NEXT_PROMPT`` tells in the JVM."""
+    if prompt == _MENU:
+        return _FIRST_PROMPTS.get(line.get("op"), _EXITED)
+    if prompt == _ANSWER:
+        return _MENU if "is_yes" in line else _DECLINED
+    if "code" in line and (prompt == _CURRENCY or prompt == _RATE_CURRENCY and line["code"] != "PHP"):
+        return _AMOUNT
+    if prompt == _SOURCE and "code" in line:
+        return _SOURCE_AMOUNT
+    if prompt == _SOURCE_AMOUNT and "is_number" in line:
+        return _TARGET
+    return _ANSWER
+
+
 def _count_through(commands: list[dict], last_seq: int | None) -> int:
     """How many of the sorted ``commands`` do not follow ``last_seq``."""
     return 0 if last_seq is None else bisect_right(commands, last_seq, key=itemgetter("seq"))
