@@ -1,13 +1,16 @@
 """Comparing versions of the ledger: those of two days, or those under two ways of reading numbers."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.functions.currency import clean_selection
-from tillbook.functions.sql import literal
+from tillbook.functions.sql import literal, named
 from tillbook.functions.utc import utc_day
 from tillbook.operators.differences import Version, difference, digest_tree
 from tillbook.operators.ledger import COMMAND_KEY, LEDGER_COLUMNS, replay, session_order
-from tillbook.operators.ordering import BLOCK_BITS
+from tillbook.operators.ordering import BLOCK_BITS, MAX_BROADCAST_KEYS
 from tillbook.sources.outputs import OutputFolder, Run
 from tillbook.sources.tables import COMMANDS, Source
 from tillbook.sources.workspace import stage
@@ -17,6 +20,9 @@ LEDGER_RANGES = f"session_id, shiftright(seq, {BLOCK_BITS})"
 
 _OUTCOME = ["status", "reason", "amount_php"]
 
+# The versions of a session: as the old ledger has it, as the new one has it, or the same in both.
+_OLD, _NEW, _BOTH = range(3)
+
 
 def ledger_difference(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """List every row of the ledger that the commands received on the last UTC day have added or changed.
@@ -24,16 +30,15 @@ def ledger_difference(spark: SparkSession, source: Source, out_dir: str | None =
     Publishes 'old_ledger' and 'new_ledger', each with its digests, and their 'difference'.
     """
     commands, day_received = COMMANDS.read(spark, source), utc_day("received_at")
-    order, (last_day,) = session_order(commands), commands.selectExpr(f"max({day_received})").first()
-    earlier = commands.where(f"{day_received} < {literal(last_day)}")
+    replayed = _replay_versions(commands, day_received)
     with OutputFolder(spark, out_dir).new_run() as run:
-        versions = store_ledgers(run, old_ledger=replay(earlier, order=order), new_ledger=replay(commands, order=order))
+        versions = store_ledgers(run, replayed, old_ledger=f"version != {_NEW}", new_ledger=f"version != {_OLD}")
         return run.write("difference", compare_ledgers(*versions))
 
 
-def store_ledgers(run: Run, **ledgers: DataFrame) -> list[Version]:
-    """Write each ledger under its name, and its tree of digests beside it as '<name>_digests'."""
-    stored = run.write_all(**ledgers)
+def store_ledgers(run: Run, replayed: DataFrame, **conditions: str) -> list[Version]:
+    """Write the rows that meet each condition as a ledger of its name, with a tree of digests as '<name>_digests'."""
+    stored = run.write_subsets(replayed, LEDGER_COLUMNS, **conditions)
     trees = run.write_all(**{f"{name}_digests": _version(rows).tree for name, rows in stored.items()})
     return [Version(rows.select(LEDGER_COLUMNS), tree) for rows, tree in zip(stored.values(), trees.values())]
 
@@ -68,6 +73,29 @@ def hex_number_impact(spark: SparkSession, source: Source) -> DataFrame:
     return old.join(new.drop("op"), COMMAND_KEY).where(differs)
 
 
+def _replay_versions(commands: DataFrame, day: str) -> DataFrame:
+    """The ledgers without and with the commands of the last ``day``, as one table with a ``version``.
+
+    Only a session with a command of that day, or of no day, has two versions. If such sessions are too many to
+    broadcast, all get two.
+    """
+    summary = named(last_day=f"max({day})", has_undated=f"any({day} IS NULL)", n_rows="count(*)")
+    sessions = stage(commands.groupBy("session_id").agg(*summary))
+    last_day = literal(sessions.selectExpr("max(last_day)").first()[0])
+    active = sessions.where(f"last_day = {last_day} OR has_undated")
+    n_active, n_twice = active.selectExpr("count(*)", "coalesce(sum(n_rows), 0)").first()
+
+    order = session_order(commands).within("version")
+    versions = f"IF({day} < {last_day}, array({_OLD}, {_NEW}), array({_NEW}))"
+    if n_active <= MAX_BROADCAST_KEYS:
+        commands = commands.join(F.broadcast(active.selectExpr("session_id", "true AS active")), "session_id", "left")
+        versions = f"IF(active, {versions}, array({_BOTH}))"
+    else:
+        n_twice = order.n_rows
+    versioned = commands.selectExpr("*", f"explode_outer({versions}) AS version")
+    return replay(versioned, "version", order=replace(order, n_rows=order.n_rows + n_twice))
+
+
 def _version(ledger: DataFrame | Version) -> Version:
     if isinstance(ledger, Version):
         return ledger

@@ -1,6 +1,6 @@
-"""The two file operations that Spark has no API for, on any file system that it can reach."""
+"""The file operations that Spark has no API for, on any file system that it can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -9,12 +9,43 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def exists(spark: SparkSession, name: str) -> bool:
+    """Whether there is a file or folder of exactly this name."""
+    file_system, path = _locate(spark, name)
+    return file_system.exists(path)
+
+
 def touch(spark: SparkSession, name: str) -> None:
     """Create an empty file; it is an error if the file exists."""
     file_system, path = _locate(spark, name)
     file_system.create(path, False).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another name; it is an error if that name is taken."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def write_split(rows: DataFrame, path: str, column: str, n_values: int) -> None:
+    """Write Parquet partitioned by a ``column`` with very few values, with a file open for each in place of a sort.
+
+    Spark takes that choice from the session. The write runs in a copy, so that other threads' writes never see it.
+    """
+    own = rows.sparkSession.newSession()
+    settings = dict(rows.sparkSession.conf.getAll.items() - own.conf.getAll.items()) | {
+        # Spark falls back on sorting as soon as this many files are open.
+        "spark.sql.maxConcurrentOutputFileWriters": n_values + 1,
+        # Otherwise every copy would start Python workers of its own.
+        "spark.sql.artifact.isolation.enabled": False,
+    }
+    for name, value in settings.items():
+        own.conf.set(name, value)
+    # A union belongs to the session of its first side.
+    own.createDataFrame([], rows.schema).limit(0).union(rows).write.partitionBy(column).parquet(path)
+
+
 def _locate(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

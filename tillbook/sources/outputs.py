@@ -23,8 +23,8 @@ from dataclasses import dataclass
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.functions.sql import named
-from tillbook.sources.files import matching, touch
+from tillbook.functions.sql import literal, named, when
+from tillbook.sources.files import exists, matching, move, touch, write_split
 from tillbook.sources.workspace import new_folder
 
 COMPLETE = "_COMPLETE"
@@ -144,6 +144,21 @@ class Run:
             writes = [pool.submit(inheritable_thread_target(self.output.spark)(store), table) for table in tables]
         return {table: write.result() for table, write in zip(tables, writes)}
 
+    def write_subsets(self, rows: DataFrame, columns: Sequence[str], **conditions: str) -> dict[str, DataFrame]:
+        """Compute ``rows`` once, and ``write`` under each name the ``columns`` of those that meet its condition."""
+        spark, split = rows.sparkSession, f"{self.folder}/_subsets-{uuid.uuid4().hex[:8]}"
+        tables = ", ".join(when(condition, literal(table)) for table, condition in conditions.items())
+        placed = rows.selectExpr(*columns, f"explode(array({tables})) AS _table").where("_table IS NOT NULL")
+        write_split(placed, split, "_table", len(conditions))
+        empty = rows.select(*columns).limit(0)
+        for table in conditions:
+            if exists(spark, f"{split}/_table={table}"):
+                move(spark, f"{split}/_table={table}", f"{self.folder}/{table}")
+                self.entries.add(table)
+            else:
+                self.write(table, empty)
+        return {table: spark.read.schema(empty.schema).parquet(f"{self.folder}/{table}") for table in conditions}
+
     def write_text(self, name: str, lines: DataFrame) -> None:
         """Store a single string column as UTF-8 text, one line per row."""
         lines.write.text(f"{self.folder}/{name}")
