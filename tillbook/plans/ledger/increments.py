late_command_restatement: read only the changed rows again

Symptom: The comparison of the live and the replayed ledger was read in full three times: for the live ledger, the corrections and the result.
Evidence: For 2.43 million commands, the last two scans read 2.4 million rows each to keep 657,094 and 62,969, because a filter that compares two columns cannot skip any Parquet data.
Fix: Each row is classed once by what changes in it and staged in a folder for its class, without a second copy of its key. The result and a first run's corrections read only their folders; an existing stored ledger is still compared in full.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1492 -> 1603 s, shuffle 4.23 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 1.87 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6694 -> 3706 s, shuffle 25.04 -> 24.17 GB, spill 0.00 -> 0.00 GB, read 20.44 -> 11.34 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1715 -> 1273 s, shuffle 4.23 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 1.87 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,5 +1,7 @@
 """Keeping stored states and ledgers up to date as further commands come in."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.sql import columns
@@ -10,7 +12,16 @@ from tillbook.operators.ordering import Ordering
 from tillbook.operators.states import SAVED_COLUMNS, STATE_COLUMNS
 from tillbook.sources.outputs import Changes, OutputFolder
 from tillbook.sources.tables import COMMANDS, OPENING_STATE, Source
-from tillbook.sources.workspace import checkpoint, stage
+from tillbook.sources.workspace import checkpoint, stage_split
+
+_VALUES = LEDGER_COLUMNS[len(COMMAND_KEY) :]
+
+# What the full replay changes in a command's row of the live ledger.
+_CHANGE = f"""CASE
+    WHEN live.status != status OR NOT (live.reason <=> reason) THEN 'outcome'
+    WHEN NOT (live <=> struct({", ".join(_VALUES)})) THEN 'figures'
+    ELSE 'nothing'
+END"""
 
 
 def audit_state(spark: SparkSession, source: Source) -> DataFrame:
@@ -52,23 +63,24 @@ def late_command_restatement(spark: SparkSession, source: Source, out_dir: str |
     differently is upserted into it, so a second run finds nothing to write.
     """
     commands = COMMANDS.read(spark, source)
-    compared = stage(session_order(commands).apart(commands, _beside_live))
+    both = session_order(commands).apart(commands, _beside_live)
+    compared = stage_split(both.withColumns(columns(change=_CHANGE)), "change", n_values=3)
 
     output = OutputFolder(spark, out_dir)
     stored = output.merged("ledger", COMMAND_KEY)
     if stored is None:
         with output.new_run("live") as run:
-            run.upsert("ledger", compared.select("live.*"), COMMAND_KEY)
-        against_stored = compared.withColumnRenamed("live", "stored")
+            run.upsert("ledger", compared.select(*COMMAND_KEY, "live.*"), COMMAND_KEY)
+        outdated = compared.where("change != 'nothing'")
     else:
         against_stored = compared.join(_as_struct(stored, COMMAND_KEY, "stored"), COMMAND_KEY, "left")
-    differs = f"NOT (stored <=> struct({', '.join(LEDGER_COLUMNS)}))"
-    corrections = against_stored.where(differs).selectExpr(*LEDGER_COLUMNS)
+        outdated = against_stored.where(f"NOT (stored <=> struct({', '.join(LEDGER_COLUMNS)}))")
+    corrections = outdated.selectExpr(*LEDGER_COLUMNS)
     if not corrections.isEmpty():
         with output.new_run("restatement") as run:
             run.upsert("ledger", corrections, COMMAND_KEY)
 
-    return compared.where("live.status != status OR NOT (live.reason <=> reason)").selectExpr(
+    return compared.where("change = 'outcome'").selectExpr(
         *COMMAND_KEY,
         "live.reason <=> 'LATE_COMMAND' AS was_late",
         "live.status AS old_status",
@@ -80,10 +92,11 @@ def late_command_restatement(spark: SparkSession, source: Source, out_dir: str |
 
 
 def _beside_live(commands: DataFrame, order: Ordering) -> DataFrame:
-    """The full replay of ``commands``, with each one's row of the live ledger in ``live``."""
+    """The full replay of ``commands``, with each one's values in the live ledger as ``live``."""
     gathered = gather_commands(commands, order, "received_at")
     live = blank_late_balances(settle(price(refuse_late(gathered, order), order), order))
-    return settle(price(gathered, order), order).join(_as_struct(live, COMMAND_KEY, "live").hint("merge"), COMMAND_KEY)
+    live = _as_struct(live, COMMAND_KEY, "live", _VALUES)
+    return settle(price(gathered, order), order).join(live.hint("merge"), COMMAND_KEY)
 
 
 def _known_states(opening: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -122,6 +135,6 @@ def _states_to_store(known: DataFrame, outcome: DataFrame) -> DataFrame:
     return moved.selectExpr(*SAVED_COLUMNS).union(first_seen.selectExpr(*SAVED_COLUMNS))
 
 
-def _as_struct(rows: DataFrame, key: list[str], name: str) -> DataFrame:
-    """The ``key`` and the whole row in one column ``name``, for a join with rows that have the same columns."""
-    return rows.selectExpr(*key, f"struct(*) AS {name}")
+def _as_struct(rows: DataFrame, key: list[str], name: str, fields: Sequence[str] = ("*",)) -> DataFrame:
+    """The ``key`` and the row's ``fields`` in one column ``name``, for a join with rows that have the same columns."""
+    return rows.selectExpr(*key, f"struct({', '.join(fields)}) AS {name}")

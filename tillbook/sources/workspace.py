@@ -8,6 +8,8 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.sources.files import write_split
+
 SETTING = "spark.checkpoint.dir"
 
 # A file of fewer rows than this costs more to create, commit and open than to fill.
@@ -50,6 +52,14 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_split(rows: DataFrame, column: str, n_values: int) -> DataFrame:
+    """``stage`` with a folder for each of the very few values of ``column``; a filter on it reads no other folder."""
+    spark = rows.sparkSession
+    path = new_folder(spark, "stage")
+    write_split(rows, path, column, n_values)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def stage_compactly(rows: DataFrame) -> DataFrame:
     """``stage`` for the result of a shuffle that may leave only a few rows in each partition.
 
